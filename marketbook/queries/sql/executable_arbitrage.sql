@@ -1,13 +1,18 @@
 -- Every pair of levels is bought for as many shares as their stretches of the two depth curves overlap.
-WITH asks AS (SELECT * FROM depth_curve WHERE side = 'ask'),
+WITH asks AS MATERIALIZED (
+    SELECT question_id, token_id = first_token AS is_first, depth_curve.*
+    FROM (SELECT *, unnest([first_token, second_token]) AS token_id FROM binary_markets)
+    JOIN depth_curve USING (token_id)
+    WHERE side = 'ask'
+),
 matched AS (
     SELECT
-        question_id, one.retrieve_time, one.price + other.price AS price,
+        question_id, retrieve_time, one.price + other.price AS price,
         least(one.cum_shares, other.cum_shares) - greatest(one.cum_shares - one.shares, other.cum_shares - other.shares)
             AS overlap
-    FROM binary_markets
-    JOIN asks AS one ON one.token_id = first_token
-    JOIN asks AS other ON other.token_id = second_token AND other.retrieve_time = one.retrieve_time
+    FROM asks AS one
+    JOIN asks AS other USING (question_id, retrieve_time)
+    WHERE one.is_first AND NOT other.is_first
 )
 SELECT
     question_id, retrieve_time, min(price) AS best_sum, sum(overlap) AS pairs, sum(overlap * price) AS cost,

@@ -12,7 +12,7 @@ INPUTS = ("markets_raw", "books_raw", "spot_raw", "catalog_pages", "token_books"
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over views of the input tables in a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
