@@ -2,5 +2,5 @@
 
 Each function takes column names or SQL expressions and returns an expression for `selectExpr`, `where` or
 `pyspark.sql.functions.expr`. They use built-in functions only, so they run in the JVM. None of them fails on bad
-input or depends on the session's time zone or ANSI mode.
+input or depends on the session's time zone.
 """

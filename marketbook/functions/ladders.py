@@ -5,7 +5,6 @@ A ladder stays inside its row. Best prices and depth are read from the map, so m
 
 from marketbook.functions.casts import to_finite
 from marketbook.functions.json_text import last_per_key, parse_json
-from marketbook.functions.sql import let
 
 _PLAIN_NUMBER = r"[0-9]{1,30}+(?:\.[0-9]++)?+"
 _PLAIN_ENTRY = f'"{_PLAIN_NUMBER}": ?+{_PLAIN_NUMBER}'
@@ -27,18 +26,23 @@ def ladder_of(levels: str, price: str = "price", size: str = "size") -> str:
 def parse_ladder(text: str) -> str:
     """The ladder of a JSON object from price to size, under the rules of `ladder_of`.
 
-    Invalid JSON and anything but an object give null, never a part of the ladder. Nearly every ladder holds plain
-    numbers at distinct prices; those are converted as whole arrays, without a look at each level.
+    Invalid JSON and anything but an object give null, never a part of the ladder.
+    """
+    return ladder_of(f"map_entries({parse_json(text, 'map<string, string>')})", "key", "value")
+
+
+def parse_plain_ladder(text: str) -> str:
+    """A shortcut to `parse_ladder` that converts all levels at once, and gives null unless all are plain numbers.
+
+    It needs ANSI mode, and its result counts only if it `has_distinct_prices`.
     """
     parsed = f"from_json(IF({text} RLIKE r'{_PLAIN_LADDER}', {text}, NULL), 'map<string, double>')"
-    distinct = "array_size(array_distinct(prices)) = array_size(prices)"
-    converted = let(
-        "prices",
-        "cast(map_keys(plain) AS array<double>)",
-        f"IF({distinct}, map_from_arrays(prices, map_values(plain)), NULL)",
-    )
-    level_by_level = ladder_of(f"map_entries({parse_json(text, 'map<string, string>')})", "key", "value")
-    return f"coalesce({let('plain', parsed, converted)}, {level_by_level})"
+    return f"cast({parsed} AS map<double, double>)"
+
+
+def has_distinct_prices(ladder: str) -> str:
+    """Whether no price occurs twice."""
+    return f"array_size(array_distinct(map_keys({ladder}))) = {level_count(ladder)}"
 
 
 def level_count(ladder: str) -> str:

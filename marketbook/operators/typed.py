@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from marketbook import schemas
 from marketbook.functions.casts import present, to_boolean, to_epoch_seconds, to_finite, to_int, to_rounded_epoch
 from marketbook.functions.json_text import parse_json
-from marketbook.functions.ladders import level_count, parse_ladder, total_notional, total_shares
+from marketbook.functions.ladders import (
+    has_distinct_prices,
+    level_count,
+    parse_ladder,
+    parse_plain_ladder,
+    total_notional,
+    total_shares,
+)
 from marketbook.functions.sql import assign, assign_once, named
 from marketbook.functions.tags import parse_tags
 
@@ -22,10 +29,11 @@ _READER_OF_TYPE = {
     "array<string>": parse_tags,
     schemas.TOKEN_LIST: partial(parse_json, kind=schemas.TOKEN_LIST),
 }
+_BOOK_TIMES = {"timestamp_unix": to_epoch_seconds, "retrieve_time": to_epoch_seconds}
 
 # The columns of each raw table that change type, and how each is read.
 MARKET_READERS = {name: _READER_OF_TYPE[kind] for name, kind in schemas.MARKETS.items() if kind != "string"}
-BOOK_READERS = {"timestamp_unix": to_epoch_seconds, "retrieve_time": to_epoch_seconds, "orderbook": parse_ladder}
+BOOK_READERS = {**_BOOK_TIMES, "orderbook": parse_ladder}
 SPOT_READERS = {"retrieve_time": to_epoch_seconds, "price": to_finite, "volume": to_finite}
 
 
@@ -39,11 +47,19 @@ def type_markets(markets_raw: DataFrame) -> DataFrame:
     return assign(markets_raw, **_read(texts | MARKET_READERS))
 
 
+def type_ladders(rows: DataFrame) -> DataFrame:
+    """Turn the JSON text `orderbook` into a ladder. Only the few odd ones are read level by level."""
+    ladder = parse_ladder("orderbook")
+    if rows.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true":
+        rows = assign(rows, _plain=parse_plain_ladder("orderbook"))
+        ladder = f"IF({has_distinct_prices('_plain')}, _plain, {ladder})"
+    return assign_once(rows, orderbook=ladder).drop("_plain")
+
+
 def type_books(books_raw: DataFrame) -> DataFrame:
     """The book sides with the types of `schemas.BOOKS`, each ladder as a map from price to size."""
-    columns = _read(dict.fromkeys(("market", "asset_id", "hash"), present) | BOOK_READERS)
-    ladder = columns.pop("orderbook")
-    return assign_once(assign(books_raw, **columns).withColumnRenamed("market", "market_id"), orderbook=ladder)
+    columns = _read(dict.fromkeys(("market", "asset_id", "hash"), present) | _BOOK_TIMES)
+    return type_ladders(assign(books_raw, **columns).withColumnRenamed("market", "market_id"))
 
 
 def type_spot(spot_raw: DataFrame) -> DataFrame:

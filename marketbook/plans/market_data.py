@@ -1,6 +1,6 @@
 """The derived tables of a folder, wherever they have to come from."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,28 @@ from marketbook.operators.levels import explode_levels, explode_tokens, join_boo
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.snapshots import last_n_snapshots, newest_times
 from marketbook.operators.typed import type_books, type_markets, type_spot
-from marketbook.sources import warehouse
+from marketbook.sources import files, warehouse
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import NULL_PARTITION, TableSpec
 
 # To find n snapshots, look at this many times n of the newest pulls or days, before reading the whole history.
 _LOOK_BACK = (1, 8, 64)
 
+_MIDDLING_BYTES = range(1 << 20, 128 << 20)
+_BOOK = ("token_id", "timestamp_unix")
 
-def read_raw(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The text columns of a raw table, whether it is a warehouse's or one plain Parquet file."""
-    return spec.at(spark, folder).scan().drop(warehouse.DELIVERY, spec.partitioning.column)
+
+def read_raw(spark: SparkSession, folder: str, spec: TableSpec, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The text columns of a raw table, whether it is a warehouse's or one plain Parquet file.
+
+    A file of middling size has too few row groups to keep the cores busy. If its rows are costly to parse, name the
+    columns to `spread_by`, and they are dealt out first. Larger tables are never shuffled for this.
+    """
+    table = spec.at(spark, folder)
+    rows = table.scan().drop(warehouse.DELIVERY, spec.partitioning.column)
+    if spread_by and files.size_in_bytes(spark, table.path) in _MIDDLING_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by)
+    return rows
 
 
 def open_market_data(spark: SparkSession, folder: str) -> "MarketData":
@@ -62,7 +73,7 @@ class MarketData:
     @cached_property
     def books(self) -> DataFrame:
         """The typed book sides."""
-        return type_books(self.books_raw)
+        return type_books(read_raw(self.spark, self.folder, warehouse.BOOKS_RAW, spread_by=_BOOK))
 
     @cached_property
     def spot(self) -> DataFrame:

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
-from marketbook.functions.ladders import parse_ladder
-from marketbook.functions.sql import assign_once
 from marketbook.functions.tags import joined, parse_tags
 from marketbook.operators import catalog, responses
-from marketbook.operators.typed import with_ladder_totals
+from marketbook.operators.typed import type_ladders, with_ladder_totals
 from marketbook.plans import extract, intake
 from marketbook.sources.landed import read_catalog_fields, read_feed
 from marketbook.sources.scratch import scratch_folder
@@ -39,7 +37,7 @@ def extract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the bid and ask ladders of the wanted tokens, and show each staged row with its ladder's totals."""
     staged = extract.extract_books(spark, data_dir, scratch_folder(spark, "staging"))
-    return with_ladder_totals(assign_once(staged, orderbook=parse_ladder("orderbook"))).selectExpr(
+    return with_ladder_totals(type_ladders(staged)).selectExpr(
         "bigint(response_id)",
         *("side", "token_id", "market", "asset_id"),
         "bigint(timestamp_unix)",
