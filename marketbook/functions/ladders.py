@@ -11,16 +11,16 @@ _PLAIN_ENTRY = f'"{_PLAIN_NUMBER}": ?+{_PLAIN_NUMBER}'
 _PLAIN_LADDER = rf"^\{{(?:{_PLAIN_ENTRY}(?:, ?+{_PLAIN_ENTRY})*+)?+\}}\z"
 
 
-def ladder_of(levels: str, price: str = "price", size: str = "size") -> str:
-    """The ladder of a list of text levels.
-
-    Levels whose price or size is no finite number are skipped. At equal prices, such as 0.5 and 0.50, the last size
-    counts; sizes are not added.
-    """
+def valid_levels(levels: str, price: str = "price", size: str = "size") -> str:
+    """A list of text levels as numbers `price` and `size`, without the levels in which either is no finite number."""
     # Adding zero turns -0.0 into 0.0, which a map takes for the same key.
     numbers = f"named_struct('price', {to_finite(f'level.{price}')} + 0D, 'size', {to_finite(f'level.{size}')})"
-    valid = f"filter(transform({levels}, level -> {numbers}), level -> level.price + level.size IS NOT NULL)"
-    return last_per_key(valid, "price")
+    return f"filter(transform({levels}, level -> {numbers}), level -> level.price + level.size IS NOT NULL)"
+
+
+def ladder_of(levels: str, price: str = "price", size: str = "size") -> str:
+    """The ladder of the `valid_levels`. At equal prices, such as 0.5 and 0.50, the last size counts."""
+    return last_per_key(valid_levels(levels, price, size), "price")
 
 
 def parse_ladder(text: str) -> str:

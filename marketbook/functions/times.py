@@ -6,7 +6,7 @@ HOUR = 3600
 DAY = 86400
 
 # Epoch seconds of the first and the last moment that files and Python can both hold: the years 1900 to 9999.
-_CALENDAR = "BETWEEN -2208988800 AND 253402300799"
+FIRST_SECOND, LAST_SECOND = -2208988800, 253402300799
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}(?::[0-9]{2}){0,2}"
@@ -22,7 +22,7 @@ def timestamp_literal(moment: datetime) -> str:
 
 def to_timestamp(seconds: str) -> str:
     """Epoch seconds as a timestamp, or null if they lie outside the calendar."""
-    return f"timestamp_seconds(IF({seconds} {_CALENDAR}, {seconds}, NULL))"
+    return f"timestamp_seconds(IF({seconds} BETWEEN {FIRST_SECOND} AND {LAST_SECOND}, {seconds}, NULL))"
 
 
 def market_time(thousands: str) -> str:

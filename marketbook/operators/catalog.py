@@ -21,6 +21,9 @@ ENTRY_ORDER = ("retrieve_time", "page_id", "position")
 SELECTION_FIELDS = ("question_id", "end_date_iso", "accepting_orders", "tags", "tokens")
 VERSIONED_FIELDS = ("question", "tags", "end_date_iso", "accepting_orders", "closed")
 
+# The entry fields that are stored as JSON, with the text that stands for a missing one.
+JSON_DEFAULTS = {"tokens": "[]", "rewards": "{}"}
+
 _END_SECONDS = strict_iso_seconds("end_date_iso")
 _HAS_TOKENS = "exists(tokens.token_id, id -> id IS DISTINCT FROM '') IS TRUE"
 
@@ -92,7 +95,7 @@ def flatten_markets(catalog: DataFrame) -> DataFrame:
     """The unexpired entries with tokens as flat rows of the raw market table, with the columns of `ENTRY_ORDER`."""
     kept = encode_market_times(summarize_tokens(drop_tokenless(filter_unexpired(catalog))))
     flags = {name: boolean_text(name) for name, kind in schemas.MARKETS.items() if kind == "boolean"}
-    flat = nested_to_json(clean_nulls(kept), {"tokens": "[]", "rewards": "{}"})
+    flat = nested_to_json(clean_nulls(kept), JSON_DEFAULTS)
     return assign(flat, tags=format_tags("tags"), **flags).select(*ENTRY_ORDER, *schemas.MARKETS_RAW)
 
 

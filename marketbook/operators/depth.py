@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketbook.functions.ladders import total
 from marketbook.functions.sql import assign, named
-from marketbook.functions.times import period_number
-from marketbook.operators.history import KNOWN_SIDE, TOKEN_SNAPSHOT, newest_books
+from marketbook.functions.times import DAY, period_number
+from marketbook.operators.history import KNOWN_SIDE, TOKEN_SNAPSHOT
 from marketbook.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, over, with_previous
 
 BOOK_SIDE = [*TOKEN_SNAPSHOT, "side"]
@@ -16,12 +16,12 @@ ORDER_SIZES = (100, 1000, 10000)
 TRACKED_SIZES = 10_000
 
 
-def depth_curve(books: DataFrame) -> DataFrame:
-    """The levels of each token's newest book per pull, numbered and summed from the best price outwards.
+def depth_curve(pulled_books: DataFrame) -> DataFrame:
+    """The levels of each book in `newest_books`, numbered and summed from the best price outwards.
 
-    Levels without a positive size are left out. Ladders cross the one shuffle nested, and each window is one ladder.
+    Levels without a positive size are left out. Each window is one ladder, and needs no shuffle of its own.
     """
-    entries = newest_books(books).selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
+    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
     levels = entries.where("size > 0").groupBy(*BOOK_SIDE, "price").agg(*named(shares="sum(size)"))
     outwards = over(BOOK_SIDE, ["IF(side = 'bid', -price, price)"], ROWS_SO_FAR)
     return levels.selectExpr(
@@ -57,17 +57,18 @@ def fill_cost(depth: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES) -> Dat
 def book_level_changes(books: DataFrame) -> DataFrame:
     """The levels added, pulled and resized between each ladder and the one before it of the same token and side.
 
-    A token's ladders are compared day by day, so one that is captured around the clock spreads over many tasks.
+    A token's ladders are compared week by week, so one that is captured around the clock spreads over many tasks.
     """
     sides = books.where(f"timestamp_unix IS NOT NULL AND orderbook IS NOT NULL AND {KNOWN_SIDE}")
+    series = ["token_id", "side"]
     # Rows share a ladder only through other spellings of the same side or time, so there are few to merge.
     merged = """aggregate(collect_list(orderbook), cast(map() AS map<double, double>),
         (so_far, next) -> IF(cardinality(so_far) = 0, next,
                              map_zip_with(so_far, next, (price, one, other) -> greatest(one, other))))"""
-    ladders = assign(sides, side="lower(side)").groupBy("token_id", "side", "timestamp_unix").agg(*named(ladder=merged))
-    pairs = with_previous(
-        ladders, ["token_id", "side"], ["timestamp_unix"], period_number("timestamp_unix"), "struct(timestamp_unix, ladder)"
-    ).where("previous IS NOT NULL")
+    weeks = assign(sides, side="lower(side)", week=period_number("timestamp_unix", 7 * DAY)).repartition(*series, "week")
+    ladders = weeks.groupBy(*series, "week", "timestamp_unix").agg(*named(ladder=merged))
+    pairs = with_previous(ladders, series, ["timestamp_unix"], "week", "struct(timestamp_unix, ladder)")
+    pairs = pairs.where("previous IS NOT NULL")
     compared = assign(pairs, sizes="map_values(map_zip_with(previous.ladder, ladder, (price, old, new) -> struct(old, new)))")
     growth = "transform(sizes, size -> coalesce(size.new, 0) - coalesce(size.old, 0))"
     return assign(compared, growth=growth).select(

@@ -7,7 +7,7 @@ rows for a token that is captured all day as for any other.
 from pyspark.sql import DataFrame
 
 from marketbook.functions.sql import assign, named
-from marketbook.functions.times import DAY, period_number, to_timestamp
+from marketbook.functions.times import DAY, LAST_SECOND, period_number
 from marketbook.operators.levels import explode_tokens
 from marketbook.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, over
 from marketbook.operators.quotes import POOLED_SIDES, with_side_quotes
@@ -20,7 +20,7 @@ WINNER_COUNT = "array_size(filter(tokens.winner, won -> won))"
 
 def _placed_sides(books: DataFrame) -> DataFrame:
     """The bid and ask rows whose two times are known."""
-    known = " AND ".join(f"{to_timestamp(time)} IS NOT NULL" for time in ("timestamp_unix", "retrieve_time"))
+    known = " AND ".join(f"{time} <= {LAST_SECOND}" for time in ("timestamp_unix", "retrieve_time"))
     return books.where(f"{known} AND {KNOWN_SIDE}")
 
 
@@ -33,9 +33,9 @@ def newest_books(books: DataFrame) -> DataFrame:
     return assign(sides, age=f"rank() {over(TOKEN_SNAPSHOT, ['timestamp_unix DESC'])}").where("age = 1").drop("age")
 
 
-def token_prices(books: DataFrame) -> DataFrame:
-    """Best prices, shares, `mid` and `spread` of each token's newest book in each pull, even one without levels."""
-    quotes = newest_books(with_side_quotes(books)).groupBy(*TOKEN_SNAPSHOT).agg(*named(**POOLED_SIDES))
+def token_prices(pulled_books: DataFrame) -> DataFrame:
+    """Best prices, shares, `mid` and `spread` of each book in `newest_books`, even one without levels."""
+    quotes = with_side_quotes(pulled_books).groupBy(*TOKEN_SNAPSHOT).agg(*named(**POOLED_SIDES))
     return assign(quotes, mid="round((bid_price + ask_price) / 2, 6)", spread="round(ask_price - bid_price, 6)")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketbook import schemas
 from marketbook.functions.casts import to_epoch_millis
-from marketbook.functions.ladders import highest_price, ladder_of, lowest_price
+from marketbook.functions.ladders import ladder_of, valid_levels
 from marketbook.functions.sql import assign, assign_once, named
 from marketbook.functions.times import millis_to_seconds
 from marketbook.operators.flat import clean_nulls, nested_to_json
@@ -36,10 +36,9 @@ def build_ladders(responses: DataFrame) -> DataFrame:
     return assign(responses, **{side: ladder_of(f"coalesce({side}, array())") for side in ("bids", "asks")})
 
 
-def usable_books(responses: DataFrame) -> DataFrame:
-    """The responses that have a side and a time, with `timestamp_unix` and their ladders."""
-    timed = resolve_book_time(responses.where(ANSWERED)).where("book_millis IS NOT NULL")
-    return build_ladders(book_time_to_seconds(timed))
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The responses that have a side and a time, with that time as `timestamp_unix`."""
+    return book_time_to_seconds(resolve_book_time(responses.where(ANSWERED)).where("book_millis IS NOT NULL"))
 
 
 def split_book_sides(books: DataFrame) -> DataFrame:
@@ -49,16 +48,16 @@ def split_book_sides(books: DataFrame) -> DataFrame:
 
 def flatten_books(responses: DataFrame) -> DataFrame:
     """The usable responses as flat rows of the raw book table, with their `response_id`."""
-    sides = nested_to_json(split_book_sides(usable_books(responses)), {"orderbook": "{}"})
+    sides = nested_to_json(split_book_sides(build_ladders(usable_responses(responses))), {"orderbook": "{}"})
     return clean_nulls(sides.select("response_id", *schemas.BOOKS_RAW), required=PULLED_TOKEN)
 
 
 def best_prices(responses: DataFrame) -> DataFrame:
     """The highest bid, the lowest ask and their mean for each usable response."""
     prices = assign_once(
-        usable_books(responses).select("token_id", *RESPONSE_ORDER, "bids", "asks"),
-        bid_price=highest_price("bids"),
-        ask_price=lowest_price("asks"),
+        usable_responses(responses).select("token_id", *RESPONSE_ORDER, "bids", "asks"),
+        bid_price=f"array_max({valid_levels('bids')}.price)",
+        ask_price=f"array_min({valid_levels('asks')}.price)",
     )
     return assign(prices.drop("bids", "asks"), mid="(bid_price + ask_price) / 2")
 

@@ -12,7 +12,7 @@ def newest_times(rows: DataFrame, n: int) -> DataFrame:
 
 def last_n_snapshots(rows: DataFrame, n: int = 2) -> DataFrame:
     """The rows of the `n` newest snapshots. Just those `n` times are broadcast."""
-    return rows.join(F.broadcast(newest_times(rows, n)), "retrieve_time", "left_semi")
+    return rows.join(F.broadcast(newest_times(rows, n)), "retrieve_time", "left_semi").select(*rows.columns)
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:

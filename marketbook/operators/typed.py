@@ -56,10 +56,15 @@ def type_ladders(rows: DataFrame) -> DataFrame:
     return assign_once(rows, orderbook=ladder).drop("_plain")
 
 
+def type_book_columns(books_raw: DataFrame) -> DataFrame:
+    """The book sides with everything typed but their ladders."""
+    columns = _read(dict.fromkeys(("market", "asset_id", "hash"), present) | _BOOK_TIMES)
+    return assign(books_raw, **columns).withColumnRenamed("market", "market_id")
+
+
 def type_books(books_raw: DataFrame) -> DataFrame:
     """The book sides with the types of `schemas.BOOKS`, each ladder as a map from price to size."""
-    columns = _read(dict.fromkeys(("market", "asset_id", "hash"), present) | _BOOK_TIMES)
-    return type_ladders(assign(books_raw, **columns).withColumnRenamed("market", "market_id"))
+    return type_ladders(type_book_columns(books_raw))
 
 
 def type_spot(spot_raw: DataFrame) -> DataFrame:

@@ -51,8 +51,11 @@ class Load:
 
 def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: TableSpec) -> None:
     """Start a warehouse's raw table from the Parquet table of the same name in another folder, which stays unchanged."""
+    table = spec.at(spark, warehouse)
+    if table.partitions():
+        raise FileExistsError(f"{table.path} already holds rows, which an import would replace.")
     mark_refreshed(spark, warehouse, False)
-    spec.at(spark, warehouse).replace(spec.at(spark, source).scan())
+    table.replace(spec.at(spark, source).scan())
 
 
 def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False) -> Load:

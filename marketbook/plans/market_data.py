@@ -1,6 +1,6 @@
 """The derived tables of a folder, wherever they have to come from."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,33 +9,29 @@ from pyspark.sql import functions as F
 from marketbook.functions.casts import to_epoch_seconds
 from marketbook.functions.sql import assign
 from marketbook.operators.arbitrage import arbitrage_table
-from marketbook.operators.history import token_prices
+from marketbook.operators.history import newest_books, token_prices
 from marketbook.operators.levels import explode_levels, explode_tokens, join_books_to_markets
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.snapshots import last_n_snapshots, newest_times
-from marketbook.operators.typed import type_books, type_markets, type_spot
-from marketbook.sources import files, warehouse
+from marketbook.operators.typed import type_book_columns, type_books, type_ladders, type_markets, type_spot
+from marketbook.sources import warehouse
 from marketbook.sources.scratch import pin
+from marketbook.sources.spread import spread
 from marketbook.sources.table import NULL_PARTITION, TableSpec
 
 # To find n snapshots, look at this many times n of the newest pulls or days, before reading the whole history.
 _LOOK_BACK = (1, 8, 64)
 
-_MIDDLING_BYTES = range(1 << 20, 128 << 20)
-_BOOK = ("token_id", "timestamp_unix")
 
+def read_raw(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The text columns of a raw table, whether it is a warehouse's or one plain Parquet file."""
+    return spec.at(spark, folder).scan().drop(warehouse.DELIVERY, spec.partitioning.column)
 
-def read_raw(spark: SparkSession, folder: str, spec: TableSpec, spread_by: Sequence[str] = ()) -> DataFrame:
-    """The text columns of a raw table, whether it is a warehouse's or one plain Parquet file.
 
-    A file of middling size has too few row groups to keep the cores busy. If its rows are costly to parse, name the
-    columns to `spread_by`, and they are dealt out first. Larger tables are never shuffled for this.
-    """
-    table = spec.at(spark, folder)
-    rows = table.scan().drop(warehouse.DELIVERY, spec.partitioning.column)
-    if spread_by and files.size_in_bytes(spark, table.path) in _MIDDLING_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by)
-    return rows
+def ready_to_parse(raw: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
+    """Rows of a raw table, spread over the cores if they hold JSON and come from too few row groups."""
+    keys = {"markets_raw": ["question_id"], "books_raw": ["token_id", "timestamp_unix"]}.get(spec.name)
+    return spread(raw, spec.at(raw.sparkSession, folder).path, keys) if keys else raw
 
 
 def open_market_data(spark: SparkSession, folder: str) -> "MarketData":
@@ -68,12 +64,12 @@ class MarketData:
     @cached_property
     def markets(self) -> DataFrame:
         """The typed markets."""
-        return type_markets(self.markets_raw)
+        return type_markets(ready_to_parse(self.markets_raw, self.folder, warehouse.MARKETS_RAW))
 
     @cached_property
     def books(self) -> DataFrame:
         """The typed book sides."""
-        return type_books(read_raw(self.spark, self.folder, warehouse.BOOKS_RAW, spread_by=_BOOK))
+        return self._typed_books(self.books_raw)
 
     @cached_property
     def spot(self) -> DataFrame:
@@ -85,10 +81,15 @@ class MarketData:
         """One row per outcome token of each market."""
         return explode_tokens(self.markets)
 
+    @cached_property
+    def pulled_books(self) -> DataFrame:
+        """The sides of each token's newest book in each pull. The ladders of the older ones are not even parsed."""
+        return type_ladders(newest_books(type_book_columns(self.books_raw)))
+
     @cached_property
     def prices(self) -> DataFrame:
-        """The best prices of each token's newest book in each pull, whether or not a market lists the token."""
-        return token_prices(self.books)
+        """The best prices of `pulled_books`, whether or not a market lists the token."""
+        return token_prices(self.pulled_books)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -113,6 +114,9 @@ class MarketData:
         """The `n` newest snapshots of `arbitrage`, pinned."""
         return self._newest(warehouse.ARBITRAGE, n)
 
+    def _typed_books(self, raw: DataFrame) -> DataFrame:
+        return type_books(ready_to_parse(raw, self.folder, warehouse.BOOKS_RAW))
+
     def _quotes_of(self, books: DataFrame) -> DataFrame:
         return price_tracker(top_of_book(books, self.tokens))
 
@@ -139,7 +143,7 @@ class MarketData:
         times = sorted({pull.seconds for pull in pulls}, reverse=True)
         for length in _tail_lengths(n, len(times)):
             texts = [pull.retrieve_time for pull in pulls if pull.seconds >= times[length - 1]]
-            quotes = self._quotes_of(type_books(self.books_raw.where(F.col("retrieve_time").isin(texts))))
+            quotes = self._quotes_of(self._typed_books(self.books_raw.where(F.col("retrieve_time").isin(texts))))
             yield quotes if spec is warehouse.QUOTES else arbitrage_table(quotes)
 
 
@@ -152,6 +156,7 @@ class StoredMarketData(MarketData):
     levels = cached_property(lambda self: self._read(warehouse.LEVELS))
     quotes = cached_property(lambda self: self._read(warehouse.QUOTES))
     arbitrage = cached_property(lambda self: self._read(warehouse.ARBITRAGE))
+    pulled_books = cached_property(lambda self: newest_books(self.books))
 
     def _read(self, spec: TableSpec) -> DataFrame:
         return spec.at(self.spark, self.folder).read()

@@ -15,7 +15,8 @@ from marketbook.operators.arbitrage import arbitrage_table
 from marketbook.operators.levels import explode_levels, join_books_to_markets
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.market_data import StoredMarketData, open_market_data, read_raw
+from marketbook.plans.market_data import MarketData, StoredMarketData, open_market_data, read_raw, ready_to_parse
+from marketbook.session import with_settings
 from marketbook.sources import warehouse as tables
 from marketbook.sources.table import TableSpec
 
@@ -45,7 +46,8 @@ def replace_table(rows: DataFrame, warehouse: str, spec: TableSpec) -> None:
 def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typing) -> dict[str, int]:
     """Replace a typed table. Log and return how many values of each column were unreadable, counted during the write."""
     unreadable = Observation()
-    rows = step.cast(typed.keep_text(read_raw(spark, raw_folder, step.raw), step.readers))
+    raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
+    rows = step.cast(typed.keep_text(raw, step.readers))
     replace_table(rows.observe(unreadable, *typed.unreadable_counts(step.readers)), warehouse, step.table)
     counts = {column: count for column, count in unreadable.get.items() if count}
     level = logging.WARNING if counts else logging.INFO
@@ -53,10 +55,16 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
     return counts
 
 
-def store_levels(books: DataFrame, tokens: DataFrame, warehouse: str) -> None:
-    """Replace the level table. Books are sorted into its days while nested, so no level is ever shuffled."""
-    table = tables.LEVELS.at(books.sparkSession, warehouse)
-    levels = explode_levels(table.arrange(join_books_to_markets(books, tokens)))
+def store_levels(data: MarketData, warehouse: str) -> None:
+    """Replace the level table, by far the largest, without shuffling or sorting a single level.
+
+    Books are brought together by day while their ladders are nested. Each task then holds few days and can keep a
+    file open for each, where Spark would otherwise sort the exploded rows.
+    """
+    spark = with_settings(data.spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
+    data = type(data)(spark, data.folder)
+    table = tables.LEVELS.at(spark, warehouse)
+    levels = explode_levels(table.arrange(join_books_to_markets(data.books, data.tokens)))
     table.replace(levels.selectExpr(*table.spec.columns, table.spec.partitioning.column), arranged=True)
 
 
@@ -72,7 +80,7 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
     steps = (MARKET_TYPING, BOOK_TYPING, SPOT_TYPING)
     concurrently(spark, *(partial(store_typed, spark, raw_folder or warehouse, warehouse, step) for step in steps))
     stored = StoredMarketData(spark, warehouse)
-    store_levels(stored.books, stored.tokens, warehouse)
+    store_levels(stored, warehouse)
     replace_table(price_tracker(top_of_book(stored.books, stored.tokens)), warehouse, tables.QUOTES)
     replace_table(arbitrage_table(stored.quotes), warehouse, tables.ARBITRAGE)
 

@@ -10,7 +10,7 @@ from marketbook.plans.market_data import open_market_data
 def executable_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each two-outcome arbitrage: the pairs on offer under a dollar, and their profit."""
     data = open_market_data(spark, data_dir)
-    return arbitrage.executable_arbitrage(depth_curve(data.books), data.markets)
+    return arbitrage.executable_arbitrage(depth_curve(data.pulled_books), data.markets)
 
 
 def all_outcome_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:

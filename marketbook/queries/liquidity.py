@@ -10,7 +10,7 @@ from marketbook.sources.table import store_result
 
 def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative depth of every book from the best price outwards."""
-    return depth.depth_curve(open_market_data(spark, data_dir).books)
+    return depth.depth_curve(open_market_data(spark, data_dir).pulled_books)
 
 
 def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:

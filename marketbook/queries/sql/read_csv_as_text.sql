@@ -1,0 +1 @@
+SELECT nullif(COLUMNS(*), '') FROM books_raw

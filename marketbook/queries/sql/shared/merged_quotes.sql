@@ -1,6 +1,6 @@
 -- The quote history after the landed catalog and books were loaded, with each market's end date.
 WITH staged_markets AS (
-    SELECT entry.*, staged.question AS wording, staged.end_date_iso AS thousands
+    SELECT entry.*, nullif(nullif(staged.question, 'nan'), 'N/A') AS wording, staged.end_date_iso AS thousands
     FROM extract_catalog AS staged
     JOIN catalog_entries AS entry USING (page_id, position)
     WHERE staged.question_id IS NOT NULL

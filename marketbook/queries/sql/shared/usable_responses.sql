@@ -1,14 +1,2 @@
 -- The distinct book responses that have a side and a time.
-WITH timed AS (
-    SELECT
-        *,
-        coalesce(
-            list_min([
-                try_cast(regexp_extract(level."timestamp", '^[0-9]+$') AS BIGINT) FOR level IN list_concat(bids, asks)
-            ]),
-            try_cast(regexp_extract("timestamp", '^[0-9]+$') AS BIGINT)
-        ) AS millis
-    FROM (SELECT DISTINCT ON (response_id) * FROM token_books)
-    WHERE bids IS NOT NULL OR asks IS NOT NULL
-)
-SELECT *, round_even(millis / 1000, 0)::BIGINT AS timestamp_unix FROM timed WHERE millis IS NOT NULL
+SELECT * FROM timed_responses WHERE millis IS NOT NULL AND (bids IS NOT NULL OR asks IS NOT NULL)

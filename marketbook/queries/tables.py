@@ -59,8 +59,8 @@ def type_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every price level of every book, with its market's question, outcome and end date."""
-    data, warehouse = MarketData(spark, data_dir), scratch_folder(spark, "warehouse")
-    refresh.store_levels(data.books, data.tokens, warehouse)
+    warehouse = scratch_folder(spark, "warehouse")
+    refresh.store_levels(MarketData(spark, data_dir), warehouse)
     return join_lists(LEVELS.at(spark, warehouse).read())
 
 

@@ -11,7 +11,7 @@ from marketbook.defaults import PAIR
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import DAY, HOUR, epoch_date, period_number, to_timestamp, utc_date
 from marketbook.operators.ordered import ROWS_SO_FAR, over, price_as_of
-from marketbook.operators.responses import usable_books
+from marketbook.operators.responses import usable_responses
 from marketbook.operators.spot import SPOT_PULL, depth_mids
 from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
@@ -139,7 +139,7 @@ def stream_books_with_spot(
 ) -> DataFrame:
     """Keep and return every usable book with the spot price that held at its own time, whichever feed runs ahead."""
     feed = partial(stream_feed, spark, landing, files_per_batch=pace.files_per_batch)
-    books = usable_books(feed("token_books")).selectExpr(*_TIMED_BOOK)
+    books = usable_responses(feed("token_books")).selectExpr(*_TIMED_BOOK)
     pulls = depth_mids(feed("spot_depth").where(F.col("currency_pair") == pair))
     follow(books.unionByName(pulls, allowMissingColumns=True), store, STAMPED_BOOKS.name, update_stamped_books, pace)
     return STAMPED_BOOKS.at(spark, store).read()
