@@ -69,5 +69,7 @@ def plain_decimal(value: str) -> str:
 
 
 def fixed_decimal(value: str, places: int) -> str:
-    """A number with a fixed count of decimals, in any locale."""
-    return f"format_number({value}, '0.{'0' * places}')"
+    """A number with a fixed count of decimals, in any locale, rounded by its exact binary value as printf does."""
+    # `format_number` does that for all but half a unit of the last decimal, such as 0.0005, which it takes for a tie.
+    return f"""IF(abs({value}) < 1e-{places}, format_string('%.{places}f', {value}),
+                  format_number({value}, '0.{"0" * places}'))"""

@@ -5,6 +5,7 @@ coefficients. Newton's method needs one aggregation per step and about six steps
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +20,13 @@ _MAX_STEPS = 100
 _LAST_STEP = 1e-5
 
 
+class Fit(NamedTuple):
+    """The coefficient of the intercept and of each feature, and its standard error."""
+
+    coefficients: dict[str, float]
+    errors: dict[str, float]
+
+
 def linear_score(coefficients: Mapping[str, float]) -> str:
     """The log-odds that the coefficients give a row."""
     terms = (f"{float(value)!r}D" + ("" if name == INTERCEPT else f" * {name}") for name, value in coefficients.items())
@@ -30,7 +38,7 @@ def probability(coefficients: Mapping[str, float]) -> str:
     return f"1 / (1 + exp(-({linear_score(coefficients)})))"
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> dict[str, float]:
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> Fit:
     """The coefficients that minimise the weighted log loss plus half their sum of squares. Without examples, all are 0.
 
     The examples are read once per step, so they should be pinned. No feature may be null.
@@ -43,22 +51,25 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weigh
         *(f"curvature * {values[row]} * {values[column]}" for row, column in zip(*upper)),
     ]
 
-    def loss_and_step(at: np.ndarray) -> tuple[float, np.ndarray]:
+    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss, Newton's step and the inverse Hessian."""
         scored = assign(assign(examples, score=linear_score(dict(zip(names, at)))), chance="1 / (1 + exp(-score))")
         terms = assign(scored, residual=f"{weight} * (chance - {label})", curvature=f"{weight} * chance * (1 - chance)")
         loss, *totals = terms.selectExpr(*(f"coalesce(sum({term}), 0D)" for term in sums)).first()
         hessian = np.zeros((len(names), len(names)))
         hessian[upper] = hessian.T[upper] = totals[len(names) :]
-        return loss + at @ at / 2, np.linalg.solve(hessian + np.eye(len(names)), at + totals[: len(names)])
+        inverse = np.linalg.inv(hessian + np.eye(len(names)))
+        return loss + at @ at / 2, inverse @ (at + totals[: len(names)]), inverse
 
     coefficients = np.zeros(len(names))
-    loss, step = loss_and_step(coefficients)
+    loss, step, covariance = evaluate(coefficients)
     for _ in range(_MAX_STEPS):
         if np.abs(step).max() < _LAST_STEP:
-            return dict(zip(names, (coefficients - step).tolist()))
-        next_loss, next_step = loss_and_step(coefficients - step)
+            errors = np.sqrt(covariance.diagonal())
+            return Fit(dict(zip(names, (coefficients - step).tolist())), dict(zip(names, errors.tolist())))
+        next_loss, *rest = evaluate(coefficients - step)
         if next_loss <= loss * (1 + 1e-10):
-            coefficients, loss, step = coefficients - step, next_loss, next_step
+            coefficients, loss, (step, covariance) = coefficients - step, next_loss, rest
         else:
             step = step / 2
     raise RuntimeError(f"The logistic fit did not settle within {_MAX_STEPS} steps.")

@@ -27,6 +27,9 @@ FEATURES = {
     "last_move": _clipped("mid - previous_mid", 0.1),
 }
 
+# How many standard errors a coefficient must lie from zero for its feature to be kept.
+CLEAR_EFFECT = 3.0
+
 
 def move_examples(prices: DataFrame) -> DataFrame:
     """The `FEATURES` of each mid in `token_prices`, with `rose` and `next_time` from the token's next mid, if any."""
@@ -41,8 +44,16 @@ def move_examples(prices: DataFrame) -> DataFrame:
 
 
 def fit_move_model(examples: DataFrame, cutoff: datetime) -> dict[str, float]:
-    """Fit on the examples whose outcome was known before `cutoff`."""
-    return fit_logistic(examples.where(f"next_time < {timestamp_literal(cutoff)}"), list(FEATURES), "rose")
+    """Fit on the examples whose outcome was known before `cutoff`.
+
+    Moves are mostly noise, and on a short history weak features would fit just that. So the model is fitted again on
+    the strongest feature and those whose effect is clear.
+    """
+    known = examples.where(f"next_time < {timestamp_literal(cutoff)}")
+    trial = fit_logistic(known, list(FEATURES), "rose")
+    evidence = {name: abs(trial.coefficients[name]) / trial.errors[name] for name in FEATURES}
+    kept = [name for name in FEATURES if evidence[name] >= min(CLEAR_EFFECT, max(evidence.values()))]
+    return fit_logistic(known, kept, "rose").coefficients
 
 
 def predict_price_move(examples: DataFrame, coefficients: Mapping[str, float], cutoff: datetime) -> DataFrame:

@@ -18,7 +18,8 @@ def fit_winner_model(prices: DataFrame, markets: DataFrame) -> dict[str, float]:
     Prices lie on a grid, so equal quotes are counted up first and the fit's passes read few rows.
     """
     cells = decided_quotes(prices, markets).groupBy("mid", "spread", "won").agg(*named(n="count(*)"))
-    return fit_logistic(pin(assign(cells, log_odds=log_odds("mid"))), ["log_odds", "spread"], "won", weight="n")
+    examples = pin(assign(cells, log_odds=log_odds("mid")))
+    return fit_logistic(examples, ["log_odds", "spread"], "won", weight="n").coefficients
 
 
 def predict_winner(prices: DataFrame, markets: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:

@@ -85,7 +85,7 @@ def book_quality_audit(books_raw: DataFrame, tokens: DataFrame) -> DataFrame:
     sides = with_side_quotes(type_books(assign(books_raw, time_text="timestamp_unix")))
     checked = sides.select("token_id", "side", "bid_price", "ask_price", *named(timestamp_unix="time_text", **checks))
     paired = assign(checked, crossed=f"bid_price >= min(ask_price) {over(['token_id', 'timestamp_unix'])}")
-    listed = tokens.selectExpr("token_id", "true AS listed").distinct()
+    listed = assign(tokens.select("token_id").distinct(), listed="true")
     rows = assign(paired.join(listed, "token_id", "left"), orphan="listed IS NULL")
     problems = ", ".join(f"IF({problem}, '{problem}', NULL)" for problem in (*checks, "orphan", "crossed"))
     found = rows.selectExpr("token_id", "timestamp_unix", "side", f"explode(array({problems})) AS problem")

@@ -97,5 +97,7 @@ def common_order_sizes(books: DataFrame, share: float = 0.0045) -> DataFrame:
         *named(sketch=f"approx_top_k_accumulate(size + 0D, {TRACKED_SIZES})", n="count(*)")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_SIZES}), {int(1 / share) + 1})"
-    frequent = partial.agg(*named(top=top, n_total="sum(n)")).selectExpr("inline(top) AS (shares, n_levels)", "n_total")
+    # Grouping by a constant gives no row for no sketches, where a plain aggregate would fail.
+    merged = partial.groupBy(F.lit(True)).agg(*named(top=top, n_total="sum(n)"))
+    frequent = merged.selectExpr("inline(top) AS (shares, n_levels)", "n_total")
     return frequent.where(F.col("n_levels") >= F.col("n_total") * share)

@@ -82,7 +82,8 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
 
 def warn_of_overflows(staged_markets: DataFrame) -> None:
     """Log each integer column that holds a value beyond 64 bits. Such a value loads, but will be typed as null."""
-    for finding in audit_bigint_range(staged_markets, INTEGER_COLUMNS[MARKETS_RAW.name]).where("overflows").collect():
+    columns = [name for name in INTEGER_COLUMNS[MARKETS_RAW.name] if name in staged_markets.columns]
+    for finding in audit_bigint_range(staged_markets, columns).where("overflows").collect() if columns else ():
         log.warning("%s has %d values beyond 64 bits, up to %s", finding.column_name, finding.n_over, finding.max_value)
 
 

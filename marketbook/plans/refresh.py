@@ -49,7 +49,9 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
     raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
     rows = step.cast(typed.keep_text(raw, step.readers))
     replace_table(rows.observe(unreadable, *typed.unreadable_counts(step.readers)), warehouse, step.table)
-    counts = {column: count for column, count in unreadable.get.items() if count}
+    # Spark drops the observation from a plan that turns out to have no rows.
+    observed = unreadable.get if step.table.at(spark, warehouse).has_files() else {}
+    counts = {column: count for column, count in observed.items() if count}
     level = logging.WARNING if counts else logging.INFO
     log.log(level, "%s: %d values could not be read %s", step.raw.name, sum(counts.values()), counts)
     return counts

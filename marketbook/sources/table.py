@@ -52,6 +52,10 @@ class Table:
         """Whether the table has been written."""
         return files.exists(self.spark, self.path)
 
+    def has_files(self) -> bool:
+        """Whether any data file or partition is stored. A partitioned table without rows has none."""
+        return bool(files.visible_names(self.spark, self.path))
+
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as sorted text."""
         return self._partitions_in(self.path)
@@ -77,7 +81,7 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         """The declared columns, followed by any that writes have added."""
         columns = dict(self.spec.columns)
-        if files.visible_names(self.spark, self.path):
+        if self.has_files():
             found = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(self.path)
             columns |= {name: kind for name, kind in found.dtypes if name not in columns}
         return columns
