@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketbook.functions.ladders import highest_price, level_count, lowest_price, total_shares
 from marketbook.functions.sql import assign, named
 from marketbook.operators.history import KNOWN_SIDE
+from marketbook.operators.joins import splittable
 from marketbook.operators.ordered import ROWS_SO_FAR, over, with_ordinal
 from marketbook.operators.quotes import with_side_quotes
 
@@ -69,7 +70,7 @@ def book_grades(books: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     tick_decimals = "int(greatest(0, least(6, ceil(-log10(min(minimum_tick_size)) - 1e-3))))"
     ticks = tokens.where("minimum_tick_size > 0").groupBy("token_id").agg(*named(tick_decimals=tick_decimals))
-    return shapes.join(ticks, "token_id", "left").select(
+    return shapes.join(splittable(ticks), "token_id", "left").select(
         "token_id",
         "timestamp_unix",
         "retrieve_time",

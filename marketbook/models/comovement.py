@@ -20,6 +20,7 @@ from marketbook.functions.ladders import total
 from marketbook.functions.sql import assign, named
 from marketbook.functions.statistics import varies
 from marketbook.operators.history import token_price_history
+from marketbook.operators.joins import splittable
 from marketbook.operators.ordered import top_rows
 from marketbook.operators.snapshots import last_n_snapshots
 from marketbook.sources.scratch import pin
@@ -143,5 +144,5 @@ def comoving_tokens(shapes: DataFrame, k: int = 3, shapes_per_cell: int = SHAPES
     best = top_rows(matches, ["shape"], ["correlation DESC", "other_token_id"], k + 1)
     lists = best.groupBy("shape").agg(*named(best="sort_array(collect_list(struct(rank, other_token_id, correlation)))"))
     others = f"slice(filter(best, match -> match.other_token_id != token_id), 1, {k})"
-    ranked = shapes.join(lists, "shape").selectExpr("token_id", f"posexplode({others}) AS (index, match)")
+    ranked = shapes.join(splittable(lists), "shape").selectExpr("token_id", f"posexplode({others}) AS (index, match)")
     return ranked.selectExpr("token_id", "index + 1 AS rank", "match.other_token_id", "match.correlation")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketbook import schemas
 from marketbook.functions.sql import assign, named
+from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
 from marketbook.operators.ordered import ROWS_SO_FAR, over, with_running_total
 from marketbook.sources.scratch import pin
@@ -150,6 +151,6 @@ def linked_market_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
     members = exclusive_markets(markets)
     sizes = members.groupBy("neg_risk_market_id").agg(*named(n_markets="count(*)")).where("n_markets >= 2")
     legs = explode_tokens(members).where("lower(outcome) = 'yes'").select("neg_risk_market_id", "question_id", "token_id")
-    asks = prices.where("ask_price IS NOT NULL").join(legs.join(sizes, "neg_risk_market_id"), "token_id")
+    asks = prices.where("ask_price IS NOT NULL").join(legs.join(splittable(sizes), "neg_risk_market_id"), "token_id")
     offers = asks.groupBy("neg_risk_market_id", "n_markets", *MARKET_SNAPSHOT).agg(*named(ask_price="min(ask_price)"))
     return _price_baskets(offers, ["neg_risk_market_id", "retrieve_time"], "n_markets")

@@ -9,6 +9,7 @@ from marketbook.functions.ladders import highest_price, lowest_price, total_shar
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import epoch_date, market_time, utc_date
 from marketbook.operators.history import KNOWN_SIDE
+from marketbook.operators.joins import splittable
 from marketbook.operators.ordered import over
 from marketbook.operators.quotes import with_side_quotes
 from marketbook.operators.typed import type_books
@@ -85,7 +86,7 @@ def book_quality_audit(books_raw: DataFrame, tokens: DataFrame) -> DataFrame:
     sides = with_side_quotes(type_books(assign(books_raw, time_text="timestamp_unix")))
     checked = sides.select("token_id", "side", "bid_price", "ask_price", *named(timestamp_unix="time_text", **checks))
     paired = assign(checked, crossed=f"bid_price >= min(ask_price) {over(['token_id', 'timestamp_unix'])}")
-    listed = assign(tokens.select("token_id").distinct(), listed="true")
+    listed = assign(splittable(tokens.select("token_id").distinct()), listed="true")
     rows = assign(paired.join(listed, "token_id", "left"), orphan="listed IS NULL")
     problems = ", ".join(f"IF({problem}, '{problem}', NULL)" for problem in (*checks, "orphan", "crossed"))
     found = rows.selectExpr("token_id", "timestamp_unix", "side", f"explode(array({problems})) AS problem")

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from marketbook.functions.sql import assign, named
+from marketbook.operators.joins import splittable
 from marketbook.operators.ordered import over
 from marketbook.sources.scratch import pin
 
@@ -86,4 +87,4 @@ def linked_market_groups(markets: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         *named(group_id="min(question_id)", group_size="count(*)", n_open="count_if(accepting_orders)")
     )
-    return members.join(groups, "component").select("question_id", "group_id", "group_size", "n_open")
+    return members.join(splittable(groups), "component").select("question_id", "group_id", "group_size", "n_open")

@@ -21,6 +21,7 @@ from marketbook.functions.statistics import correlation, slope
 from marketbook.functions.tags import has_any_tag
 from marketbook.functions.times import DAY, timestamp_literal
 from marketbook.operators.arbitrage import exclusive_markets
+from marketbook.operators.joins import splittable
 from marketbook.operators.ordered import price_as_of
 from marketbook.operators.spot import MID_IN_CENTS, pair_prices
 from marketbook.sources.scratch import pin
@@ -182,7 +183,7 @@ def implied_price(questions: DataFrame, markets: DataFrame) -> DataFrame:
     )
     # Distances are taken from the finished mean: squaring five-digit prices first would cancel away their spread.
     variance = "sum(probability * power(target - expected_price, 2)) / total_probability"
-    spread = targets.join(centres.where("n_markets >= 2"), "neg_risk_market_id").groupBy(*centres.columns)
+    spread = targets.join(splittable(centres.where("n_markets >= 2")), "neg_risk_market_id").groupBy(*centres.columns)
     return spread.agg(*named(price_stddev=f"IF(count(*) > 1, sqrt({variance}), 0D)")).select(
         "neg_risk_market_id", "n_markets", "total_probability", "expected_price", "price_stddev", "likeliest_target"
     )

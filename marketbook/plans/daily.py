@@ -10,6 +10,7 @@ from marketbook.plans.extract import extract_books, extract_catalog, extract_spo
 from marketbook.plans.load import load_books, load_markets, load_spot
 from marketbook.plans.market_data import StoredMarketData
 from marketbook.plans.refresh import refresh_tables
+from marketbook.session import with_settings
 
 
 def staging_folder(warehouse: str) -> str:
@@ -23,11 +24,11 @@ def daily_run(spark: SparkSession, landing: str, warehouse: str, tags: Iterable[
     Nothing is rebuilt unless all three loads succeed. Every step gives the same result when it is repeated, so the way
     to resume after a stop is to run the job again.
     """
-    staging = staging_folder(warehouse)
+    session, staging = with_settings(spark), staging_folder(warehouse)
     concurrently(
         spark,
-        lambda: load_markets(extract_catalog(spark, landing, staging), warehouse),
-        lambda: load_books(extract_books(spark, landing, staging, tags), warehouse),
-        lambda: load_spot(extract_spot(spark, landing, staging), warehouse),
+        lambda: load_markets(extract_catalog(session, landing, staging), warehouse),
+        lambda: load_books(extract_books(session, landing, staging, tags), warehouse),
+        lambda: load_spot(extract_spot(session, landing, staging), warehouse),
     )
     return refresh_tables(spark, warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
 from marketbook.operators.catalog import ENTRY_ORDER, SELECTION_FIELDS, flatten_markets, market_entries, open_token_ids
+from marketbook.operators.joins import splittable
 from marketbook.operators.responses import PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.sources.landed import read_catalog_fields, read_feed
@@ -46,7 +47,7 @@ def extract_catalog(spark: SparkSession, landing: str, staging: str) -> DataFram
 def extract_books(spark: SparkSession, landing: str, staging: str, tags: Iterable[str] = WANTED_TAGS) -> DataFrame:
     """Stage both ladders of every usable response for a token that was wanted in its pull."""
     responses = read_feed(spark, landing, "token_books")
-    wanted = responses.join(wanted_tokens(spark, landing, tags), PULLED_TOKEN, "left_semi")
+    wanted = responses.join(splittable(wanted_tokens(spark, landing, tags)), PULLED_TOKEN, "left_semi")
     return STAGED_BOOKS.write(flatten_books(wanted.dropDuplicates(["response_id"])), staging)
 
 

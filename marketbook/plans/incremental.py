@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import WANTED_TAGS
+from marketbook.operators.joins import key_set
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.typed import type_books
 from marketbook.plans.concurrent import concurrently
@@ -12,6 +13,7 @@ from marketbook.plans.daily import staging_folder
 from marketbook.plans.extract import extract_books, extract_catalog
 from marketbook.plans.load import load_books, load_markets
 from marketbook.plans.market_data import MarketData
+from marketbook.session import with_settings
 from marketbook.sources.scratch import pin
 from marketbook.sources.warehouse import QUOTES
 
@@ -33,8 +35,8 @@ def update_quotes(warehouse: str, loaded_markets: DataFrame, loaded_books: DataF
 
     # The stored quotes still name the tokens that a loaded market no longer lists.
     listings = data.tokens.select("question_id", "token_id").union(stored.select("question_id", "token_id"))
-    relisted = listings.join(loaded_markets, "question_id", "left_semi").select("token_id")
-    affected = pin(relisted.union(loaded_books.select("token_id")).distinct())
+    relisted = listings.join(key_set(loaded_markets.select("question_id")), "question_id", "left_semi")
+    affected = key_set(relisted.select("token_id").union(loaded_books.select("token_id")))
 
     books = type_books(data.books_raw.join(affected, "token_id", "left_semi"))
     fresh = pin(price_tracker(top_of_book(books, data.tokens)))
@@ -49,9 +51,11 @@ def incremental_price_tracker(
 
     The stored quotes must have agreed with the raw tables before this load, as they do after a refresh or an update.
     """
-    staging = staging_folder(warehouse)
+    session, staging = with_settings(spark), staging_folder(warehouse)
     markets, books = concurrently(
-        spark, lambda: extract_catalog(spark, landing, staging), lambda: extract_books(spark, landing, staging, tags)
+        spark,
+        lambda: extract_catalog(session, landing, staging),
+        lambda: extract_books(session, landing, staging, tags),
     )
     concurrently(spark, lambda: load_markets(markets, warehouse), lambda: load_books(books, warehouse))
     update_quotes(warehouse, markets, books)

@@ -10,6 +10,7 @@ from marketbook.operators import merge
 from marketbook.operators.audits import INTEGER_COLUMNS, audit_bigint_range
 from marketbook.operators.catalog import ENTRY_ORDER
 from marketbook.plans.concurrent import concurrently
+from marketbook.session import with_settings
 from marketbook.sources.table import Table, TableSpec
 from marketbook.sources.warehouse import BOOKS_RAW, DELIVERY, MARKETS_RAW, SPOT_RAW, mark_refreshed
 
@@ -55,7 +56,7 @@ def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: Tab
     if table.partitions():
         raise FileExistsError(f"{table.path} already holds rows, which an import would replace.")
     mark_refreshed(spark, warehouse, False)
-    table.replace(spec.at(spark, source).scan())
+    table.replace(spec.at(with_settings(spark), source).scan())
 
 
 def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False) -> Load:

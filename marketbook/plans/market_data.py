@@ -1,7 +1,7 @@
 """The derived tables of a folder, wherever they have to come from."""
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from marketbook.operators.levels import explode_levels, explode_tokens, join_boo
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.snapshots import last_n_snapshots, newest_times
 from marketbook.operators.typed import type_book_columns, type_books, type_ladders, type_markets, type_spot
+from marketbook.plans.concurrent import concurrently
 from marketbook.sources import warehouse
 from marketbook.sources.scratch import pin
 from marketbook.sources.spread import spread
@@ -106,6 +107,10 @@ class MarketData:
         """One row per two-outcome market and snapshot."""
         return arbitrage_table(self.quotes)
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name. Their files are listed side by side."""
+        return dict(zip(names, concurrently(self.spark, *(partial(getattr, self, name) for name in names))))
+
     def newest_quotes(self, n: int = 1) -> DataFrame:
         """The `n` newest snapshots of `quotes`, pinned."""
         return self._newest(warehouse.QUOTES, n)

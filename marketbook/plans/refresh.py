@@ -58,14 +58,12 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
 
 
 def store_levels(data: MarketData, warehouse: str) -> None:
-    """Replace the level table, by far the largest, without shuffling or sorting a single level.
+    """Replace the level table, by far the largest, without shuffling a single level.
 
-    Books are brought together by day while their ladders are nested. Each task then holds few days and can keep a
-    file open for each, where Spark would otherwise sort the exploded rows.
+    Books are brought together by day while their ladders are nested. In a session `with_settings` the exploded rows
+    are not sorted either.
     """
-    spark = with_settings(data.spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
-    data = type(data)(spark, data.folder)
-    table = tables.LEVELS.at(spark, warehouse)
+    table = tables.LEVELS.at(data.spark, warehouse)
     levels = explode_levels(table.arrange(join_books_to_markets(data.books, data.tokens)))
     table.replace(levels.selectExpr(*table.spec.columns, table.spec.partitioning.column), arranged=True)
 
@@ -79,25 +77,22 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
     for spec in tables.RAW_TABLES:
         spec.at(spark, warehouse).finish_change()
 
+    session = with_settings(spark)
     steps = (MARKET_TYPING, BOOK_TYPING, SPOT_TYPING)
-    concurrently(spark, *(partial(store_typed, spark, raw_folder or warehouse, warehouse, step) for step in steps))
-    stored = StoredMarketData(spark, warehouse)
+    concurrently(spark, *(partial(store_typed, session, raw_folder or warehouse, warehouse, step) for step in steps))
+    stored = StoredMarketData(session, warehouse)
     store_levels(stored, warehouse)
     replace_table(price_tracker(top_of_book(stored.books, stored.tokens)), warehouse, tables.QUOTES)
     replace_table(arbitrage_table(stored.quotes), warehouse, tables.ARBITRAGE)
 
     tables.mark_refreshed(spark, warehouse, True)
-    return stored
+    return StoredMarketData(spark, warehouse)
 
 
 def query_tables(spark: SparkSession, warehouse: str, statement: str, raw_folder: str | None = None) -> DataFrame:
     """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names."""
-    data = open_market_data(spark, warehouse)
-
-    def register(spec: TableSpec) -> None:
-        raw = spec in tables.RAW_TABLES
-        rows = read_raw(spark, raw_folder or warehouse, spec) if raw else getattr(data, spec.name)
-        rows.createOrReplaceTempView(spec.name)
-
-    concurrently(spark, *(partial(register, spec) for spec in (*tables.RAW_TABLES, *tables.DERIVED_TABLES)))
+    raw = MarketData(spark, raw_folder or warehouse).tables(*(spec.name for spec in tables.RAW_TABLES))
+    derived = open_market_data(spark, warehouse).tables(*(spec.name for spec in tables.DERIVED_TABLES))
+    for name, rows in (raw | derived).items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(statement)

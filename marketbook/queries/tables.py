@@ -8,6 +8,7 @@ from marketbook.operators import audits, typed
 from marketbook.operators.flat import join_lists, nested_to_json
 from marketbook.plans import refresh
 from marketbook.plans.market_data import MarketData, open_market_data
+from marketbook.session import with_settings
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.staged_csv import read_csv_as_text, write_csv
 from marketbook.sources.table import TableSpec
@@ -32,13 +33,13 @@ QUOTES_BY_RISK_KIND = """
 
 def _typed(spark: SparkSession, data_dir: str, step: refresh.Typing) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
-    refresh.store_typed(spark, data_dir, warehouse, step)
+    refresh.store_typed(with_settings(spark), data_dir, warehouse, step)
     return step.table.at(spark, warehouse).read()
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
-    refresh.replace_table(getattr(MarketData(spark, data_dir), spec.name), warehouse, spec)
+    refresh.replace_table(getattr(MarketData(with_settings(spark), data_dir), spec.name), warehouse, spec)
     return join_lists(spec.at(spark, warehouse).read())
 
 
@@ -60,7 +61,7 @@ def type_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every price level of every book, with its market's question, outcome and end date."""
     warehouse = scratch_folder(spark, "warehouse")
-    refresh.store_levels(MarketData(spark, data_dir), warehouse)
+    refresh.store_levels(MarketData(with_settings(spark), data_dir), warehouse)
     return join_lists(LEVELS.at(spark, warehouse).read())
 
 
@@ -77,7 +78,7 @@ def arbitrage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all six derived tables, and sum up by day what was stored."""
     stored = refresh.refresh_tables(spark, scratch_folder(spark, "warehouse"), raw_folder=data_dir)
-    return audits.daily_totals({spec.name: getattr(stored, spec.name) for spec in DERIVED_TABLES})
+    return audits.daily_totals(stored.tables(*(spec.name for spec in DERIVED_TABLES)))
 
 
 def query_tables(spark: SparkSession, data_dir: str, statement: str = QUOTES_BY_RISK_KIND) -> DataFrame:

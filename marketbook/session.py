@@ -1,33 +1,44 @@
-"""A Spark session set up for these jobs. The library gives the same results in any other session."""
+"""Spark sessions set up for these jobs. The settings affect speed only: any session gives the same results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+JOB_SETTINGS = {
     # One token, pair or tag can hold a third of a table: split its join partitions even if that adds a shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes few days keeps a file open for each, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small table still has a file per day to create, which should not fall to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # One daily run compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one that spark-submit was given applies."""
-    builder = SparkSession.builder.appName("marketbook").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("marketbook")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **JOB_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like the given one but for some settings, for a step that needs them. The given one stays as it is."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+    """A session like the given one that has these settings. The given one is never changed."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return spark
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import HOUR, epoch_date, period_number
 from marketbook.operators.arbitrage import MARKET_SNAPSHOT, binary_legs
+from marketbook.operators.joins import key_set
 from marketbook.operators.ordered import newest_rows, with_previous
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, RESPONSE_ORDER, best_prices
+from marketbook.session import with_settings
 from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning, TableSpec
@@ -92,7 +94,8 @@ def update_jumps(responses: DataFrame, store: str, smallest: float = SMALLEST_JU
     settled, reopened = days[: days.index(touched[0])], days[days.index(touched[0]) :]
     mids = assign(table.read(reopened), reopened="true")
     if settled:
-        last_settled = newest_rows(table.read(settled), ["token_id"], RESPONSE_ORDER)
+        earlier = table.read(settled).join(key_set(mids.select("token_id")), "token_id", "left_semi")
+        last_settled = newest_rows(earlier, ["token_id"], RESPONSE_ORDER)
         mids = mids.unionByName(assign(last_settled, reopened="false"))
     jumps = price_jumps(mids, smallest).where("reopened").selectExpr(*JUMPS.columns)
     JUMPS.at(spark, store).replace_partitions(jumps, reopened)
@@ -121,15 +124,17 @@ def update_distinct_books(responses: DataFrame, store: str) -> None:
         table.replace(distinct_books(sightings.read()))
         return
     table.finish_change()
+    books = key_set(seen.select(*_DISTINCT_BOOK))
     # A late sighting can move a book to an earlier day. Its old row lies on the day of one of its other sightings.
-    affected = pin(sightings.read().join(seen, _DISTINCT_BOOK, "left_semi"))
+    affected = pin(sightings.read().join(books, _DISTINCT_BOOK, "left_semi"))
     days = sightings.partitions_of(affected)
-    others = table.read(days).join(affected, _DISTINCT_BOOK, "left_anti")
+    others = table.read(days).join(books, _DISTINCT_BOOK, "left_anti")
     table.replace_partitions(distinct_books(affected).unionByName(others), days)
 
 
 def _follow_books(spark: SparkSession, landing: str, store: str, result: TableSpec, update, pace: Pace) -> DataFrame:
-    follow(stream_feed(spark, landing, "token_books", pace.files_per_batch), store, result.name, update, pace)
+    responses = stream_feed(with_settings(spark), landing, "token_books", pace.files_per_batch)
+    follow(responses, store, result.name, update, pace)
     return result.at(spark, store).read()
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
 from marketbook.operators.catalog import flatten_markets, market_entries, open_token_ids
+from marketbook.operators.joins import splittable
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.load import load_books, load_markets, load_spot
+from marketbook.session import with_settings
 from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import TableSpec
@@ -29,7 +31,7 @@ def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TA
     spark, entries = pages.sparkSession, market_entries(pages)
 
     def note_wanted() -> None:
-        wanted = open_token_ids(entries, tags)
+        wanted = splittable(open_token_ids(entries, tags))
         days = keep_newest(WANTED_TOKENS.at(spark, warehouse), wanted, PULLED_TOKEN, PULLED_TOKEN)
         held = HELD_RESPONSES.at(spark, warehouse)
         held.finish_change()
@@ -75,7 +77,7 @@ def ingest_snapshots(
     """
 
     def catch_up(feed: str, fold) -> None:
-        follow(stream_feed(spark, landing, feed, files_per_batch), warehouse, feed, fold, CATCH_UP)
+        follow(stream_feed(with_settings(spark), landing, feed, files_per_batch), warehouse, feed, fold, CATCH_UP)
 
     def venue_feeds() -> None:
         catch_up("catalog_pages", partial(fold_pages, tags=tuple(tags)))

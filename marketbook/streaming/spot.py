@@ -13,6 +13,7 @@ from marketbook.functions.times import DAY, HOUR, epoch_date, period_number, to_
 from marketbook.operators.ordered import ROWS_SO_FAR, over, price_as_of
 from marketbook.operators.responses import usable_responses
 from marketbook.operators.spot import SPOT_PULL, depth_mids
+from marketbook.session import with_settings
 from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import NULL_PARTITION, Partitioning, TableSpec
@@ -124,13 +125,15 @@ def update_stamped_books(arrivals: DataFrame, store: str) -> None:
 
 def stream_spot_candles(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return hourly candles of each pair's mid. A pull that is sent again replaces its earlier version."""
-    follow(stream_feed(spark, landing, "spot_depth", pace.files_per_batch), store, CANDLES.name, update_candles, pace)
+    responses = stream_feed(with_settings(spark), landing, "spot_depth", pace.files_per_batch)
+    follow(responses, store, CANDLES.name, update_candles, pace)
     return CANDLES.at(spark, store).read()
 
 
 def stream_spot_sessions(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return each pair's uninterrupted runs of pulls, with the outage after each. A late pull can join two."""
-    follow(stream_feed(spark, landing, "spot_depth", pace.files_per_batch), store, SESSIONS.name, update_sessions, pace)
+    responses = stream_feed(with_settings(spark), landing, "spot_depth", pace.files_per_batch)
+    follow(responses, store, SESSIONS.name, update_sessions, pace)
     return SESSIONS.at(spark, store).read()
 
 
@@ -138,7 +141,7 @@ def stream_books_with_spot(
     spark: SparkSession, landing: str, store: str, pair: str = PAIR, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep and return every usable book with the spot price that held at its own time, whichever feed runs ahead."""
-    feed = partial(stream_feed, spark, landing, files_per_batch=pace.files_per_batch)
+    feed = partial(stream_feed, with_settings(spark), landing, files_per_batch=pace.files_per_batch)
     books = usable_responses(feed("token_books")).selectExpr(*_TIMED_BOOK)
     pulls = depth_mids(feed("spot_depth").where(F.col("currency_pair") == pair))
     follow(books.unionByName(pulls, allowMissingColumns=True), store, STAMPED_BOOKS.name, update_stamped_books, pace)
