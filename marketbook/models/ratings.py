@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from marketbook.functions.sql import assign, named
 from marketbook.functions.statistics import log_odds
-from marketbook.operators.catalog import filter_by_tags
 from marketbook.operators.groups import connected_components
 from marketbook.operators.history import latest_mids
 from marketbook.operators.levels import explode_tokens
@@ -31,8 +30,8 @@ _SETTLED = 1e-24
 
 
 def head_to_head(prices: DataFrame, markets: DataFrame) -> DataFrame:
-    """One row per sports market between two named teams, with the log-odds of the first from its latest mid."""
-    firsts = explode_tokens(filter_by_tags(markets, ["sports"])).where("position = 1 AND array_size(tokens) = 2")
+    """One row per market between two named teams, with the log-odds of the first from its latest mid."""
+    firsts = explode_tokens(markets).where("position = 1 AND array_size(tokens) = 2")
     matches = firsts.selectExpr("token_id", "outcome AS team", "get(tokens, 1).outcome AS opponent").where(
         "team != opponent AND lower(team) NOT IN ('yes', 'no') AND lower(opponent) NOT IN ('yes', 'no')"
     )

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketbook import schemas
+from marketbook.functions.ladders import lowest_price
 from marketbook.functions.sql import assign, named
 from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
-from marketbook.operators.ordered import ROWS_SO_FAR, over, with_running_total
+from marketbook.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, over, with_running_total
 from marketbook.sources.scratch import pin
 
 MARKET_SNAPSHOT = ["question_id", "retrieve_time"]
@@ -100,21 +101,35 @@ def binary_legs(markets: DataFrame) -> DataFrame:
     return tokens.select("question_id", "position", "token_id")
 
 
-def executable_arbitrage(depth: DataFrame, markets: DataFrame) -> DataFrame:
-    """How many pairs of a binary market's tokens the books offer under a dollar, their cost and the profit.
+def executable_arbitrage(pulled_books: DataFrame, markets: DataFrame) -> DataFrame:
+    """How many pairs of a binary market's tokens the `newest_books` offer under a dollar, their cost and the profit.
 
-    Both ask curves of `depth_curve` are laid along one axis of shares bought. Between two neighbouring level starts
-    both prices are constant, so each such stretch is bought whole or not at all. That takes one pass over the two
-    ladders, where matching their levels would take the product of their lengths.
+    Both ask ladders are laid along one axis of shares bought. Between two neighbouring level starts both prices are
+    constant, so each such stretch is bought whole or not at all. That takes one pass over the two ladders, where
+    matching their levels would take the product of their lengths.
     """
-    asks = depth.where("side = 'ask'").join(binary_legs(markets), "token_id")
-    one_leg = over(MARKET_SNAPSHOT, ["position", "level"])
-    starts = assign(asks, start=f"IF(level = 1, 0D, lag(cum_shares) {one_leg})")
-
-    along = ["start", "position", "level"]
-    prices = [f"max(IF(position = {leg}, price, NULL)) {over(MARKET_SNAPSHOT, along, ROWS_SO_FAR)}" for leg in (1, 2)]
-    ends = [f"max(IF(position = {leg}, cum_shares, NULL)) {over(MARKET_SNAPSHOT, along, ROWS_SO_FAR)}" for leg in (1, 2)]
-    stretches = assign(starts, pair_price=" + ".join(prices), bought=f"least({', '.join(ends)}) - start")
+    asks = pulled_books.where("lower(side) = 'ask'").join(binary_legs(markets), "token_id")
+
+    def of_both_legs(aggregate: str, value: str, window: str) -> list[str]:
+        return [f"{aggregate}(IF(position = {leg}, {value}, NULL)) {window}" for leg in (1, 2)]
+
+    # Few markets are cheap at their best asks, and only their ladders are exploded.
+    best_sum = " + ".join(of_both_legs("min", lowest_price("orderbook"), over(MARKET_SNAPSHOT)))
+    cheap = assign(asks, best_sum=best_sum).where("best_sum < 1")
+    levels = cheap.selectExpr(*MARKET_SNAPSHOT, "position", "explode(orderbook) AS (price, size)").where("size > 0")
+
+    one_ladder = ([*MARKET_SNAPSHOT, "position"], ["price", "size"])
+    spans = assign(
+        levels,
+        start=f"coalesce(sum(size) {over(*one_ladder, EARLIER_ROWS)}, 0)",
+        finish=f"sum(size) {over(*one_ladder, ROWS_SO_FAR)}",
+    )
+    along = over(MARKET_SNAPSHOT, ["start", "position", "price"], ROWS_SO_FAR)
+    stretches = assign(
+        spans,
+        pair_price=" + ".join(of_both_legs("max", "price", along)),
+        bought=f"least({', '.join(of_both_legs('max', 'finish', along))}) - start",
+    )
 
     deals = stretches.where("round(pair_price, 6) < 1 AND bought > 0").groupBy(*MARKET_SNAPSHOT)
     totals = deals.agg(*named(best_sum="min(pair_price)", pairs="sum(bought)", cost="sum(bought * pair_price)"))

@@ -15,43 +15,51 @@ BOOK_SIDE = [*TOKEN_SNAPSHOT, "side"]
 ORDER_SIZES = (100, 1000, 10000)
 TRACKED_SIZES = 10_000
 
+_OUTWARDS = over(BOOK_SIDE, ["distance"], ROWS_SO_FAR)
+
+
+def _offered_levels(pulled_books: DataFrame) -> DataFrame:
+    """One row per ladder entry with a positive size. `distance` grows from the best price outwards on either side."""
+    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
+    return assign(entries.where("size > 0"), distance="IF(side = 'bid', -price, price)")
+
 
 def depth_curve(pulled_books: DataFrame) -> DataFrame:
     """The levels of each book in `newest_books`, numbered and summed from the best price outwards.
 
     Levels without a positive size are left out. Each window is one ladder, and needs no shuffle of its own.
     """
-    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
-    levels = entries.where("size > 0").groupBy(*BOOK_SIDE, "price").agg(*named(shares="sum(size)"))
-    outwards = over(BOOK_SIDE, ["IF(side = 'bid', -price, price)"], ROWS_SO_FAR)
+    levels = _offered_levels(pulled_books).groupBy(*BOOK_SIDE, "price", "distance").agg(*named(shares="sum(size)"))
     return levels.selectExpr(
         *BOOK_SIDE,
-        f"row_number() {outwards} AS level",
+        f"row_number() {_OUTWARDS} AS level",
         "price",
         "shares",
-        f"sum(shares) {outwards} AS cum_shares",
-        f"sum(price * shares) {outwards} AS cum_notional",
+        f"sum(shares) {_OUTWARDS} AS cum_shares",
+        f"sum(price * shares) {_OUTWARDS} AS cum_notional",
     )
 
 
-def fill_cost(depth: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES) -> DataFrame:
-    """What an order of each size gets from each side of `depth_curve`, taking levels until it is full.
+def fill_cost(pulled_books: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES) -> DataFrame:
+    """What an order of each size gets from each side of the `newest_books`, taking levels until it is full.
 
     Running totals are compared to 6 decimals, so an order that exactly empties a level does not touch the next.
     """
-    ahead = assign(depth, ahead=f"coalesce(max(cum_shares) {over(BOOK_SIDE, ['level'], EARLIER_ROWS)}, 0D)")
-    orders = ahead.withColumn("order_size", F.explode(F.lit(list(order_sizes))))
-    touched = orders.where("ahead < order_size - 0.0000005D")
-    fills = assign(touched, taken="least(shares, order_size - ahead)").groupBy(*BOOK_SIDE, "order_size")
-    return fills.agg(
-        *named(
-            filled="sum(taken)",
-            avg_price="sum(taken * price) / sum(taken)",
-            best_price="min_by(price, level)",
-            worst_price="max_by(price, level)",
-            complete="max(cum_shares) >= order_size - 0.0000005D",
-        )
-    )
+
+    def fill(order_size: int) -> str:
+        full = f"({order_size} - 0.0000005D)"
+        taken, touched = f"least(size, {order_size} - ahead)", f"FILTER (WHERE ahead < {full})"
+        return f"""named_struct(
+            'order_size', {order_size},
+            'filled', sum({taken}) {touched},
+            'avg_price', sum({taken} * price) {touched} / sum({taken}) {touched},
+            'best_price', min_by(price, distance),
+            'worst_price', max_by(price, distance) {touched},
+            'complete', sum(size) >= {full})"""
+
+    levels = assign(_offered_levels(pulled_books), ahead=f"coalesce(sum(size) {over(BOOK_SIDE, ['distance'], EARLIER_ROWS)}, 0)")
+    fills = ", ".join(fill(int(order_size)) for order_size in order_sizes)
+    return levels.groupBy(*BOOK_SIDE).agg(*named(fills=f"array({fills})")).selectExpr(*BOOK_SIDE, "inline(fills)")
 
 
 def book_level_changes(books: DataFrame) -> DataFrame:

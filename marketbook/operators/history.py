@@ -127,9 +127,14 @@ def daily_closing_quotes(books: DataFrame) -> DataFrame:
     )
 
 
+def decided_markets(markets: DataFrame) -> DataFrame:
+    """The markets with exactly one winning token."""
+    return markets.where(f"{WINNER_COUNT} = 1")
+
+
 def decided_quotes(prices: DataFrame, markets: DataFrame) -> DataFrame:
-    """The mids of `token_prices` for each token of a market with exactly one winner, with `won` as 1 or 0."""
-    decided = explode_tokens(markets).where(f"{WINNER_COUNT} = 1")
+    """The mids of `token_prices` for each token of the `decided_markets`, with `won` as 1 or 0."""
+    decided = explode_tokens(decided_markets(markets))
     results = decided.selectExpr("question_id", "token_id", "IF(winner = 'true', 1D, 0D) AS won")
     return prices.where("mid IS NOT NULL").join(results, "token_id")
 

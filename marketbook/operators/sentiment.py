@@ -18,7 +18,6 @@ from marketbook.functions.questions import (
 )
 from marketbook.functions.sql import assign, assign_once, named
 from marketbook.functions.statistics import correlation, slope
-from marketbook.functions.tags import has_any_tag
 from marketbook.functions.times import DAY, timestamp_literal
 from marketbook.operators.arbitrage import exclusive_markets
 from marketbook.operators.joins import splittable
@@ -144,16 +143,10 @@ def sentiment_track_record(history: DataFrame, spot: DataFrame, pair: str = PAIR
     )
 
 
-def spot_sensitivity(
-    history: DataFrame, tokens: DataFrame, spot: DataFrame, tag: str = ASSET, pair: str = PAIR, min_obs: int = 3
-) -> DataFrame:
-    """Per token under `tag`, the regression of its mid changes in `token_price_history` on the pair's returns."""
-    tagged = history.join(tokens.where(has_any_tag("tags", [tag])), "token_id", "left_semi")
-    steps = pin(
-        tagged.where("mid_change IS NOT NULL").selectExpr(
-            "token_id", "unix_seconds(prev_time) AS start", "unix_seconds(retrieve_time) AS finish", "mid_change"
-        )
-    )
+def spot_sensitivity(history: DataFrame, spot: DataFrame, pair: str = PAIR, min_obs: int = 3) -> DataFrame:
+    """Per token of `token_price_history`, the regression of its mid changes on the pair's returns over the same times."""
+    ends = ("unix_seconds(prev_time) AS start", "unix_seconds(retrieve_time) AS finish")
+    steps = pin(history.where("mid_change IS NOT NULL").selectExpr("token_id", *ends, "mid_change"))
     times = steps.selectExpr("explode(array(start, finish)) AS time")
     prices = price_as_of(times, pair_prices(spot, pair).where("price > 0")).where("price IS NOT NULL")
     for end in ("start", "finish"):

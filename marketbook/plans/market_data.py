@@ -1,6 +1,6 @@
 """The derived tables of a folder, wherever they have to come from."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +84,8 @@ class MarketData:
 
     @cached_property
     def pulled_books(self) -> DataFrame:
-        """The sides of each token's newest book in each pull. The ladders of the older ones are not even parsed."""
-        return type_ladders(newest_books(type_book_columns(self.books_raw)))
+        """The sides of each token's newest book in each pull."""
+        return self._picked_books(newest_books)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -107,6 +107,11 @@ class MarketData:
         """One row per two-outcome market and snapshot."""
         return arbitrage_table(self.quotes)
 
+    def prices_of(self, markets: DataFrame) -> DataFrame:
+        """The `prices` of just the tokens that these markets list."""
+        tokens = explode_tokens(markets)
+        return token_prices(self._picked_books(lambda books: newest_books(books.join(tokens, "token_id", "left_semi"))))
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed side by side."""
         return dict(zip(names, concurrently(self.spark, *(partial(getattr, self, name) for name in names))))
@@ -119,6 +124,10 @@ class MarketData:
         """The `n` newest snapshots of `arbitrage`, pinned."""
         return self._newest(warehouse.ARBITRAGE, n)
 
+    def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The books that `pick` keeps without looking at their ladders. The others are never parsed."""
+        return type_ladders(pick(type_book_columns(self.books_raw)))
+
     def _typed_books(self, raw: DataFrame) -> DataFrame:
         return type_books(ready_to_parse(raw, self.folder, warehouse.BOOKS_RAW))
 
@@ -161,11 +170,13 @@ class StoredMarketData(MarketData):
     levels = cached_property(lambda self: self._read(warehouse.LEVELS))
     quotes = cached_property(lambda self: self._read(warehouse.QUOTES))
     arbitrage = cached_property(lambda self: self._read(warehouse.ARBITRAGE))
-    pulled_books = cached_property(lambda self: newest_books(self.books))
 
     def _read(self, spec: TableSpec) -> DataFrame:
         return spec.at(self.spark, self.folder).read()
 
+    def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return pick(self.books)
+
     def _tails(self, spec: TableSpec, n: int) -> Iterator[DataFrame]:
         table = spec.at(self.spark, self.folder)
         days = [day for day in table.partitions() if day != NULL_PARTITION]

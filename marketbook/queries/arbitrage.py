@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators import arbitrage, groups
-from marketbook.operators.depth import depth_curve
 from marketbook.plans.market_data import open_market_data
 
 
 def executable_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each two-outcome arbitrage: the pairs on offer under a dollar, and their profit."""
     data = open_market_data(spark, data_dir)
-    return arbitrage.executable_arbitrage(depth_curve(data.pulled_books), data.markets)
+    return arbitrage.executable_arbitrage(data.pulled_books, data.markets)
 
 
 def all_outcome_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def all_outcome_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_market_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of mutually exclusive markets, flagged where buying every Yes costs under a dollar."""
     data = open_market_data(spark, data_dir)
-    return arbitrage.linked_market_arbitrage(data.prices, data.markets)
+    return arbitrage.linked_market_arbitrage(data.prices_of(arbitrage.exclusive_markets(data.markets)), data.markets)
 
 
 def arbitrage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

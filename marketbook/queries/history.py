@@ -32,7 +32,7 @@ def spot_mid_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prices really read as probabilities, tested on the decided markets."""
     data = open_market_data(spark, data_dir)
-    return history.price_calibration(data.prices, data.markets)
+    return history.price_calibration(data.prices_of(history.decided_markets(data.markets)), data.markets)
 
 
 def book_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbook.models import anomalies, comovement, liquidity, price_move, ratings, topic, winner
 from marketbook.models.store import save_parameters
+from marketbook.operators.catalog import filter_by_tags
 from marketbook.plans.market_data import open_market_data
 from marketbook.sources.scratch import pin, scratch_folder
 from marketbook.sources.table import store_result
@@ -31,7 +32,8 @@ def comoving_tokens(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team strengths that best explain the prices of all head-to-head sports markets."""
     data = open_market_data(spark, data_dir)
-    return ratings.team_ratings(ratings.head_to_head(data.prices, data.markets))
+    sports = filter_by_tags(data.markets, ["sports"])
+    return ratings.team_ratings(ratings.head_to_head(data.prices_of(sports), sports))
 
 
 def predict_winner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketbook.defaults import AS_OF, ASSET, ASSET_PAIRS, PAIR
 from marketbook.models import strike_curve
 from marketbook.operators import sentiment
+from marketbook.operators.catalog import filter_by_tags
 from marketbook.operators.flat import join_lists
 from marketbook.operators.history import token_price_history
 from marketbook.operators.spot import spot_mid
@@ -66,7 +67,8 @@ def sentiment_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each Bitcoin-tagged token's price follows the spot price."""
     data = open_market_data(spark, data_dir)
-    return sentiment.spot_sensitivity(token_price_history(data.prices), data.tokens, data.spot)
+    prices = data.prices_of(filter_by_tags(data.markets, [ASSET]))
+    return sentiment.spot_sensitivity(token_price_history(prices), data.spot)
 
 
 def implied_bitcoin_price(spark: SparkSession, data_dir: str) -> DataFrame:
