@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import queries
 from marketbook.defaults import ASSET, PAIR, WANTED_TAGS
 from marketbook.plans import daily, dashboard, incremental, intake, load, refresh
-from marketbook.plans.market_data import open_market_data
 from marketbook.session import build_session
 from marketbook.sources.warehouse import RAW_TABLES
 from marketbook.streaming import books, ingest, spot
@@ -53,7 +52,7 @@ def run_stream(spark: SparkSession, table: str, landing: str, store: str, **pace
 
 def run_alerts(spark: SparkSession, landing: str, store: str, warehouse: str, **pace) -> None:
     """Keep a table of arbitrage alerts on the warehouse's markets current as books land."""
-    books.stream_arbitrage_alerts(spark, landing, store, open_market_data(spark, warehouse).markets, Pace(**pace))
+    books.stream_arbitrage_alerts(spark, landing, store, warehouse, Pace(**pace))
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) -> DataFrame:

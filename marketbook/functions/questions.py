@@ -64,9 +64,10 @@ def horizon(question: str, asset: str, end: str, as_of: str) -> str:
                     ELSE '{LONG_TERM}' END"""
 
 
-def _dollars(amount: str) -> str:
+def dollars(amount: str) -> str:
+    """An amount such as `90,000` or `110K` as a number, null if it has no digits or overflows."""
     digits = f"try_cast(translate({amount}, ',Kk', '') AS bigint)"
-    return f"cast(try_multiply({digits}, IF({amount} ILIKE '%k', 1000, 1)) AS decimal(20, 0))"
+    return f"try_multiply({digits}, IF({amount} ILIKE '%k', 1000, 1))"
 
 
 def price_target(question: str, asset: str) -> str:
@@ -76,7 +77,8 @@ def price_target(question: str, asset: str) -> str:
     """
     cases = [f"WHEN {names_no_price(question, asset)} THEN {NO_DIRECTION}"]
     for wordings, pattern, groups, offset in TARGET_RULES:
-        amounts = " + ".join(_dollars(f"regexp_extract({question}, r'{pattern}', {group})") for group in groups)
+        found = (dollars(f"regexp_extract({question}, r'{pattern}', {group})") for group in groups)
+        amounts = " + ".join(f"cast({amount} AS decimal(20, 0))" for amount in found)
         applies = f"{_says(question, *map(repr, wordings))} AND {question} RLIKE r'{pattern}'"
         cases.append(f"WHEN {applies} THEN try_add(({amounts}) DIV {len(groups)}, {offset})")
     return f"coalesce(CASE {' '.join(cases)} END, {NO_TARGET})"

@@ -8,7 +8,7 @@ become the rule stops standing out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.functions.ladders import highest_price, level_count, lowest_price, total_shares
+from marketbook.functions.ladders import highest_price, level_count, lowest_price
 from marketbook.functions.sql import assign, named
 from marketbook.operators.history import KNOWN_SIDE
 from marketbook.operators.joins import splittable
@@ -17,6 +17,8 @@ from marketbook.operators.quotes import with_side_quotes
 
 TOP_GRADE = 63
 
+_BOOK = ("token_id", "timestamp_unix", "retrieve_time")
+
 # A book is reported if at most this share of its peers reaches its grade on some signal.
 RARE_SHARE = 0.005
 
@@ -26,6 +28,11 @@ def _doublings(ratio: str) -> str:
     return f"int(least({TOP_GRADE}, 2 * log2(greatest(1D, {ratio}))))"
 
 
+def _ratio(shares: str, other_shares: str) -> str:
+    """How many times one size is another, damped so that a few shares against none do not count as a lot."""
+    return f"{shares} / (abs({other_shares}) + 100)"
+
+
 def _flag(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
@@ -34,7 +41,7 @@ def _flag(condition: str) -> str:
 SIGNALS = {
     "wall_behind_best_price": ("spoofing", _doublings("wall_ratio")),
     "many_levels": ("spoofing", _doublings("n_levels / 8")),
-    "lopsided_depth": ("spoofing", _doublings("greatest(bid_shares, ask_shares) / (abs(least(bid_shares, ask_shares)) + 100)")),
+    "lopsided_depth": ("spoofing", _doublings(_ratio("deeper_side", "thinner_side"))),
     "price_out_of_range": ("mistyped_order", _flag("lowest <= 0 OR highest >= 1")),
     "price_off_tick": ("mistyped_order", _flag("decimals > tick_decimals")),
     "wide_spread": ("mistyped_order", _doublings("(ask_price - bid_price) / 0.05")),
@@ -45,42 +52,52 @@ SIGNALS = {
 }
 
 
-def book_grades(books: DataFrame, tokens: DataFrame) -> DataFrame:
-    """One row per book that has a time, with `grades` in the order of `SIGNALS` and its `peers`: its tick's decimals."""
-    best_size = "orderbook[coalesce(bid_price, ask_price)]"
+def _decimals(price: str) -> str:
+    """How many decimals a price needs, up to 6."""
+    tests = (f"WHEN abs({price} * 1e{n} - rint({price} * 1e{n})) < 1e-6 THEN {n}" for n in range(6))
+    return f"CASE {' '.join(tests)} ELSE 6 END"
+
+
+def book_shapes(books: DataFrame) -> DataFrame:
+    """One row per book that has a time, with the measures that `SIGNALS` grade."""
     sides = with_side_quotes(books.where(f"timestamp_unix IS NOT NULL AND {KNOWN_SIDE}"))
-    sides = assign(sides, largest="array_max(map_values(orderbook))")
-    on_grid = "abs(price * 1e{0} - rint(price * 1e{0})) < 1e-6"
-    decimals = f"CASE {' '.join(f'WHEN {on_grid.format(places)} THEN {places}' for places in range(1, 6))} ELSE 6 END"
-    shapes = sides.groupBy("token_id", "timestamp_unix").agg(
+    sides = assign(
+        sides,
+        shares="coalesce(bid_shares, ask_shares)",
+        largest="array_max(map_values(orderbook))",
+        at_best_price="orderbook[coalesce(bid_price, ask_price)]",
+    )
+    return sides.groupBy("token_id", "timestamp_unix").agg(
         *named(
             retrieve_time="max(retrieve_time)",
             bid_price="max(bid_price)",
             ask_price="min(ask_price)",
-            bid_shares="sum(bid_shares)",
-            ask_shares="sum(ask_shares)",
+            deeper_side="max(shares)",
+            thinner_side="min(shares)",
             n_levels=f"sum({level_count('orderbook')})",
             readable_sides="count(orderbook)",
             lowest=f"min({lowest_price('orderbook')})",
             highest=f"max({highest_price('orderbook')})",
             smallest="min(array_min(map_values(orderbook)))",
-            decimals=f"max(array_max(transform(map_keys(orderbook), price -> {decimals})))",
-            wall_ratio=f"max(IF(largest > {best_size}, largest / (abs({total_shares('orderbook')} - largest) + 100), 0))",
+            decimals=f"max(array_max(transform(map_keys(orderbook), price -> {_decimals('price')})))",
+            wall_ratio=f"max({_ratio('largest', 'shares - largest')}) FILTER (WHERE largest > at_best_price)",
         )
     )
-    tick_decimals = "int(greatest(0, least(6, ceil(-log10(min(minimum_tick_size)) - 1e-3))))"
-    ticks = tokens.where("minimum_tick_size > 0").groupBy("token_id").agg(*named(tick_decimals=tick_decimals))
-    return shapes.join(splittable(ticks), "token_id", "left").select(
-        "token_id",
-        "timestamp_unix",
-        "retrieve_time",
-        *named(peers="coalesce(tick_decimals, 7)", grades=f"array({', '.join(grade for _, grade in SIGNALS.values())})"),
-    )
+
+
+def book_grades(books: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each book's `grades` in the order of `SIGNALS`, and its `peers`: the decimals of its tick, or -1 if unknown."""
+    ticks = tokens.where("minimum_tick_size > 0").groupBy("token_id")
+    ticks = ticks.agg(*named(tick_decimals=f"max({_decimals('minimum_tick_size')})"))
+    grades = ", ".join(grade for _, grade in SIGNALS.values())
+    shapes = book_shapes(books).join(splittable(ticks), "token_id", "left")
+    return shapes.select(*_BOOK, *named(peers="coalesce(tick_decimals, -1)", grades=f"array({grades})"))
 
 
 def fit_grade_shares(graded: DataFrame) -> DataFrame:
     """The model: per peers, `signal` number and grade, the `share` of books that reach that grade or a higher one."""
-    counts = graded.selectExpr("peers", "posexplode(grades) AS (signal, grade)").groupBy("peers", "signal", "grade").count()
+    grades = graded.selectExpr("peers", "posexplode(grades) AS (signal, grade)")
+    counts = grades.groupBy("peers", "signal", "grade").count()
     signal = ["peers", "signal"]
     share = f"sum(count) {over(signal, ['grade DESC'], ROWS_SO_FAR)} / sum(count) {over(signal)}"
     return assign(counts, share=share).drop("count")
@@ -94,7 +111,7 @@ def unusual_books(graded: DataFrame, shares: DataFrame, rare_share: float = RARE
     grades = graded.selectExpr("*", "posexplode(grades) AS (signal, grade)").where("grade > 0")
     # The model has at most 8 kinds of peers times 10 signals times 64 grades.
     surprises = grades.join(F.broadcast(shares), ["peers", "signal", "grade"])
-    books = surprises.groupBy("token_id", "timestamp_unix", "retrieve_time").agg(
+    books = surprises.groupBy(*_BOOK).agg(
         *named(score="round(-sum(log10(share)), 9)", rarest="min(struct(share, signal))")
     )
     rare = books.where(F.col("rarest.share") <= rare_share)
@@ -102,9 +119,7 @@ def unusual_books(graded: DataFrame, shares: DataFrame, rare_share: float = RARE
     suspicions, names = F.lit([suspicion for suspicion, _ in SIGNALS.values()]), F.lit(list(SIGNALS))
     return ranked.select(
         F.col("ordinal").alias("rank"),
-        "token_id",
-        "timestamp_unix",
-        "retrieve_time",
+        *_BOOK,
         "score",
         F.get(suspicions, "rarest.signal").alias("suspicion"),
         F.get(names, "rarest.signal").alias("signal"),

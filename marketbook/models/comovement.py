@@ -37,10 +37,18 @@ _SAMPLES_PER_CELL = 16
 # Correlations are computed in blocks of at most this many.
 _BLOCK = 1 << 21
 
+# The axis and the cut of each node. The root is node 1, node i has the children 2i and 2i + 1, and leaves are cells.
+Tree = tuple[np.ndarray, np.ndarray]
+
+_PLACED = "token_id string, shape array<double>, twin int, cell bigint"
+_VISIT = "shape array<double>, cell bigint"
+_MATCH = "shape array<double>, other_token_id string, correlation double"
+
 
 def recent_shapes(prices: DataFrame, n_snapshots: int = 7) -> DataFrame:
     """The `shape` of each token in `token_prices` whose mid changed unevenly and is known in all newest snapshots."""
-    changes = last_n_snapshots(pin(token_price_history(prices).select("token_id", "retrieve_time", "mid_change")), n_snapshots)
+    history = pin(token_price_history(prices).select("token_id", "retrieve_time", "mid_change"))
+    changes = last_n_snapshots(history, n_snapshots)
     series = changes.groupBy("token_id").agg(
         *named(
             steps="sort_array(collect_list(struct(retrieve_time, mid_change))).mid_change",
@@ -57,8 +65,8 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["shape"])).reshape(rows.num_rows, -1)
 
 
-def _grow_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The axis and the cut of each node. Node i has the children 2i and 2i + 1, and the root is node 1."""
+def _grow_tree(sample: np.ndarray, depth: int) -> Tree:
+    """Cut each node's share of the sample in half, along the axis on which it varies most."""
     axes, cuts = np.zeros(1 << depth, int), np.zeros(1 << depth)
     members = {1: sample}
     for node in range(1, 1 << depth):
@@ -71,7 +79,16 @@ def _grow_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return axes, cuts
 
 
-def _cells_in_reach(tree, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sampled_tree(members: DataFrame, shapes_per_cell: int) -> Tree:
+    n_members = members.count()
+    if n_members <= shapes_per_cell:
+        return _grow_tree(np.zeros((0, 1)), depth=0)
+    depth = min(_MAX_DEPTH, math.ceil(math.log2(n_members / shapes_per_cell)))
+    share = min(1.0, (_SAMPLES_PER_CELL << depth) / n_members)
+    return _grow_tree(_matrix(members.select("shape").sample(share, seed=1).toArrow()), depth)
+
+
+def _cells_in_reach(tree: Tree, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a point's index and a cell: its own, and every one nearer than its squared `reach`."""
     axes, cuts = tree
     index, node, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros_like(points)
@@ -94,12 +111,13 @@ def _best_matches(seekers: np.ndarray, members: np.ndarray, k: int) -> tuple[np.
     return best, np.einsum("sd,skd->sk", seekers, members[best])
 
 
-def _place(tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         yield batch.append_column("cell", pa.array(_cells_in_reach(tree, _matrix(batch), np.zeros(len(batch)))[1]))
 
 
-def _plan_visits(tree, k: int, members: pa.Table) -> pa.Table:
+def _plan_visits(tree: Tree, k: int, members: pa.Table) -> pa.Table:
+    """The cells that each distinct shape of this cell has to search."""
     seekers = members.filter(pc.field("twin") == 1)
     points = _matrix(seekers)
     worst = _best_matches(points, _matrix(members), k)[1].min(axis=1)
@@ -108,6 +126,7 @@ def _plan_visits(tree, k: int, members: pa.Table) -> pa.Table:
 
 
 def _match(k: int, visits: pa.Table, members: pa.Table) -> pa.Table:
+    """The best `k` members of this cell for each shape that visits it."""
     best, correlations = np.zeros((len(visits), 0), int), np.zeros(0)
     if len(visits) and len(members):
         best, correlations = _best_matches(_matrix(visits), _matrix(members), k)
@@ -128,21 +147,14 @@ def comoving_tokens(shapes: DataFrame, k: int = 3, shapes_per_cell: int = SHAPES
     """
     shapes = pin(shapes)
     members = pin(top_rows(shapes, ["shape"], ["token_id"], k + 1, rank="twin"))
-    n_members = members.count()
-    depth = min(_MAX_DEPTH, math.ceil(math.log2(max(1, n_members / shapes_per_cell))))
-    tree = _grow_tree(np.zeros((0, 1)), 0)
-    if depth:
-        wanted = _SAMPLES_PER_CELL << depth
-        sample = members.select("shape").sample(min(1.0, wanted / n_members), seed=1).toArrow()
-        tree = _grow_tree(_matrix(sample), depth)
-
-    placed = members.mapInArrow(partial(_place, tree), "token_id string, shape array<double>, twin int, cell bigint")
-    visits = placed.groupBy("cell").applyInArrow(lambda cell: _plan_visits(tree, k + 1, cell), "shape array<double>, cell bigint")
-    matches = visits.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(
-        lambda seekers, cell: _match(k + 1, seekers, cell), "shape array<double>, other_token_id string, correlation double"
-    )
-    best = top_rows(matches, ["shape"], ["correlation DESC", "other_token_id"], k + 1)
-    lists = best.groupBy("shape").agg(*named(best="sort_array(collect_list(struct(rank, other_token_id, correlation)))"))
+    tree = _sampled_tree(members, shapes_per_cell)
+
+    cells = members.mapInArrow(partial(_place, tree), _PLACED).groupBy("cell")
+    visits = cells.applyInArrow(lambda cell: _plan_visits(tree, k + 1, cell), _VISIT).groupBy("cell")
+    matches = visits.cogroup(cells).applyInArrow(lambda seekers, cell: _match(k + 1, seekers, cell), _MATCH)
+
+    best = top_rows(matches, ["shape"], ["correlation DESC", "other_token_id"], k + 1).groupBy("shape")
+    lists = best.agg(*named(best="sort_array(collect_list(struct(rank, other_token_id, correlation)))"))
     others = f"slice(filter(best, match -> match.other_token_id != token_id), 1, {k})"
     ranked = shapes.join(splittable(lists), "shape").selectExpr("token_id", f"posexplode({others}) AS (index, match)")
     return ranked.selectExpr("token_id", "index + 1 AS rank", "match.other_token_id", "match.correlation")

@@ -4,12 +4,12 @@ The search starts from equally large groups by depth and only ever improves on t
 as that simple cut and the same on every run. MLlib's k-means cannot be given a start.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from marketbook.functions.sql import assign, named
-from marketbook.functions.statistics import varies
 from marketbook.operators.ordered import with_running_total
 from marketbook.sources.scratch import pin
 
@@ -18,7 +18,7 @@ MEASURES = ("log_depth", "mean_spread")
 # The search ends once at most this share of the tokens lies nearer to another tier's mean than to its own.
 MISPLACED_SHARE = 0.01
 
-Point = tuple[float, ...]
+Point = Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -40,30 +40,34 @@ class Tiers:
 
 def liquidity_profiles(prices: DataFrame) -> DataFrame:
     """Per token, the mean log depth and the mean spread of its two-sided books in `token_prices`."""
-    two_sided = prices.where("mid IS NOT NULL AND bid_shares + ask_shares > 0")
-    return two_sided.groupBy("token_id").agg(*named(log_depth="avg(ln(bid_shares + ask_shares))", mean_spread="avg(spread)"))
+    usual = named(log_depth="avg(ln(bid_shares + ask_shares))", mean_spread="avg(spread)")
+    return prices.where("mid IS NOT NULL AND bid_shares + ask_shares > 0").groupBy("token_id").agg(*usual)
 
 
 def _nearest(centres: dict[int, Point], scale: Point) -> str:
     """The `id` of the nearest centre and the squared `distance` to it. Ties go by the centres, not by their ids."""
+    choices = []
+    for place, number in enumerate(sorted(centres, key=centres.get)):
+        axes = zip(MEASURES, centres[number], scale)
+        distance = " + ".join(f"power(({name} - {at!r}D) * {factor!r}D, 2)" for name, at, factor in axes)
+        choices.append(f"named_struct('distance', {distance}, 'place', {place}, 'id', {number})")
+    return f"array_min(array({', '.join(choices)}))"
 
-    def choice(place: int, number: int) -> str:
-        gaps = (f"power(({name} - {at!r}D) * {factor!r}D, 2)" for name, at, factor in zip(MEASURES, centres[number], scale))
-        return f"named_struct('distance', {' + '.join(gaps)}, 'place', {place}, 'id', {number})"
 
-    return f"array_min(array({', '.join(choice(*pair) for pair in enumerate(sorted(centres, key=centres.get)))}))"
-
-
-def _group_means(points: DataFrame, group: str, earlier_group: str) -> list[Row]:
-    summary = named(mean=f"array({', '.join(f'avg({name})' for name in MEASURES)})", moved="count_if(moved)")
-    return assign(assign(points, id=group), moved=f"id != {earlier_group}").groupBy("id").agg(*summary).collect()
+def _regroup(points: DataFrame, group: str, earlier_group: str) -> tuple[dict[int, Point], int]:
+    """The mean of each `group`, and the number of points for which that is not their `earlier_group`."""
+    members = assign(assign(points, id=group), moved=f"id != {earlier_group}")
+    means = {name: f"avg({name})" for name in MEASURES}
+    groups = members.groupBy("id").agg(*named(moved="count_if(moved)", **means)).collect()
+    return {row.id: tuple(row[name] for name in MEASURES) for row in groups}, sum(row.moved for row in groups)
 
 
 def _fill_up(points: DataFrame, means: dict[int, Point], scale: Point, k: int) -> dict[int, Point]:
     """The means as centres. A group that has run empty starts again at the point farthest from all others."""
     centres = dict(means)
     for number in set(range(k)) - set(means):
-        distance, *point = points.selectExpr(f"max(struct({_nearest(centres, scale)}.distance, {', '.join(MEASURES)}))").first()[0]
+        farthest = f"max(struct({_nearest(centres, scale)}.distance, {', '.join(MEASURES)}))"
+        distance, *point = points.selectExpr(farthest).first()[0]
         if distance < 1e-18:
             break
         centres[number] = tuple(point)
@@ -72,23 +76,28 @@ def _fill_up(points: DataFrame, means: dict[int, Point], scale: Point, k: int) -
 
 def fit_tiers(profiles: DataFrame, k: int = 4) -> Tiers:
     """Fit `k` tiers to pinned `liquidity_profiles`, or one per distinct profile if there are fewer."""
-    moments = [f"struct(avg({name}), IF({varies(name)}, try_divide(1, stddev_pop({name})), 0D))" for name in MEASURES]
-    n_tokens, *fitted = profiles.selectExpr("count(*)", *moments).first()
-    offset, scale = (tuple(value or 0.0 for value in values) for values in zip(*fitted))
+    offsets = ", ".join(f"coalesce(avg({name}), 0)" for name in MEASURES)
+    scales = ", ".join(f"IF(stddev_pop({name}) > 1e-12, 1 / stddev_pop({name}), 0)" for name in MEASURES)
+    n_tokens, offset, scale = profiles.selectExpr("count(*)", f"array({offsets})", f"array({scales})").first()
     if not n_tokens:
         return Tiers(offset, scale, {}, {})
 
     ranked = with_running_total(profiles, [], ["log_depth", "token_id"], "1")
     points = pin(ranked.selectExpr(*MEASURES, f"int((running - 1) * {k} DIV total) AS depth_group"))
-    centres, group = None, "depth_group"
-    means = {row.id: tuple(row.mean) for row in _group_means(points, group, group)}
+    centres, group = {}, "depth_group"
+    means, _ = _regroup(points, group, group)
     while True:
         next_centres = _fill_up(points, means, scale, k)
         next_group = f"{_nearest(next_centres, scale)}.id"
-        groups = _group_means(points, next_group, group)
-        if centres and len(next_centres) == len(means) and sum(row.moved for row in groups) <= MISPLACED_SHARE * n_tokens:
+        next_means, misplaced = _regroup(points, next_group, group)
+        if centres and next_centres == means and misplaced <= MISPLACED_SHARE * n_tokens:
             break
-        centres, group, means = next_centres, next_group, {row.id: tuple(row.mean) for row in groups}
-
-    tiers = dict(enumerate(sorted(means, key=lambda number: (-means[number][0], means[number][1])), start=1))
-    return Tiers(offset, scale, *({tier: places[number] for tier, number in tiers.items()} for places in (centres, means)))
+        centres, group, means = next_centres, next_group, next_means
+
+    deepest_first = sorted(means, key=means.get, reverse=True)
+    return Tiers(
+        offset,
+        scale,
+        centres={tier: centres[number] for tier, number in enumerate(deepest_first, start=1)},
+        means={tier: means[number] for tier, number in enumerate(deepest_first, start=1)},
+    )

@@ -25,7 +25,10 @@ def topic_examples(markets: DataFrame) -> DataFrame:
     for name, tags in TOPIC_TAGS.items():
         topic = topic.when(has_any_tag("tags", tags), name)
     return markets.where("question IS NOT NULL").select(
-        "question_id", "accepting_order_timestamp", F.expr(_WORDS).alias("words"), topic.otherwise(OTHER).alias("known_topic")
+        "question_id",
+        "accepting_order_timestamp",
+        F.expr(_WORDS).alias("words"),
+        topic.otherwise(OTHER).alias("known_topic"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketbook import schemas
 from marketbook.functions.ladders import lowest_price
+from marketbook.functions.questions import dollars
 from marketbook.functions.sql import assign, named
 from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
@@ -97,7 +98,8 @@ def arbitrage_episodes(arbitrage: DataFrame) -> DataFrame:
 
 def binary_legs(markets: DataFrame) -> DataFrame:
     """The two tokens, at `position` 1 and 2, of each market that lists exactly two different ones."""
-    tokens = explode_tokens(markets).where("array_size(tokens) = 2 AND get(tokens, 0).token_id != get(tokens, 1).token_id")
+    binary = "array_size(tokens) = 2 AND get(tokens, 0).token_id != get(tokens, 1).token_id"
+    tokens = explode_tokens(markets).where(binary)
     return tokens.select("question_id", "position", "token_id")
 
 
@@ -137,25 +139,67 @@ def executable_arbitrage(pulled_books: DataFrame, markets: DataFrame) -> DataFra
 
 
 def _price_baskets(offers: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """What it costs to buy all `size` members of each basket. Rounding keeps 0.7 + 0.2 + 0.1 from passing as under 1."""
+    """The cost of all `size` members of each basket. Rounding keeps 0.7 + 0.2 + 0.1 from passing as under 1."""
     baskets = offers.groupBy(*keys, size).agg(
         *named(n_offered="count(ask_price)", total_ask=f"IF(count(ask_price) = {size}, round(sum(ask_price), 6), NULL)")
     )
     return assign(baskets, is_arbitrage="(total_ask < 1) IS TRUE")
 
 
+def complete_legs(markets: DataFrame) -> DataFrame:
+    """The tokens of each market whose `n_outcomes`, two or more, all have an id of their own."""
+    distinct_ids = "array_size(array_distinct(filter(tokens.token_id, id -> id != '')))"
+    tokens = assign(explode_tokens(markets), n_outcomes="array_size(tokens)")
+    complete = tokens.where(f"n_outcomes >= 2 AND {distinct_ids} = n_outcomes")
+    return complete.select("question_id", "n_outcomes", "token_id")
+
+
 def all_outcome_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market and snapshot of `token_prices`, the cost of all its listed outcomes, however many there are.
 
     The cost is null unless every outcome has an ask, so an empty book raises no false alarm.
     """
-    distinct_ids = "array_size(array_distinct(filter(tokens.token_id, id -> id != '')))"
-    tokens = assign(explode_tokens(markets), n_outcomes="array_size(tokens)")
-    legs = tokens.where(f"n_outcomes >= 2 AND {distinct_ids} = n_outcomes").select("question_id", "n_outcomes", "token_id")
-    baskets = _price_baskets(prices.join(legs, "token_id"), MARKET_SNAPSHOT, "n_outcomes")
+    baskets = _price_baskets(prices.join(complete_legs(markets), "token_id"), MARKET_SNAPSHOT, "n_outcomes")
     return assign(baskets, n_offered="int(n_offered)")
 
 
+def sell_side_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
+    """The snapshots of `token_prices` in which the best bids for all of a market's outcomes sum to over a dollar.
+
+    One token of each outcome is worth exactly a dollar, so selling such a set into those bids is a sure gain.
+    """
+    bids = prices.join(complete_legs(markets), "token_id").groupBy(*MARKET_SNAPSHOT, "n_outcomes")
+    baskets = bids.agg(*named(n_bid="count(bid_price)", total_bid="round(sum(bid_price), 6)"))
+    rich = baskets.where("n_bid = n_outcomes AND total_bid > 1").drop("n_bid")
+    return assign(rich, profit_pct="(total_bid - 1) * 100")
+
+
+def strike_ladder_arbitrage(arbitrage: DataFrame) -> DataFrame:
+    """Pairs of "be greater than" markets in which Yes on a lower strike and No on a higher one cost under a dollar.
+
+    The two are worded alike but for the amount and end together, so at least one of the tokens pays. Each strike is
+    paired with the cheapest Yes below it, by a running minimum over one row per strike. Amounts with decimals or an
+    unknown suffix are left out, since a misread strike would raise a false alarm.
+    """
+    amount = r"r'be greater than \$[0-9,]++k?+(?![a-z]|\.[0-9])'"
+    markets = arbitrage.where(f"lower(question) RLIKE {amount} AND outcomes = array('No', 'Yes')")
+    markets = assign(
+        markets.where("market_end_date IS NOT NULL"),
+        wording=f"regexp_replace(lower(question), {amount}, '')",
+        strike=dollars(f"substring_index(regexp_extract(lower(question), {amount}, 0), '$', -1)"),
+    )
+    cheapest = {
+        side: f"min(struct({side}_price AS price, strike, question_id)) FILTER (WHERE {side}_price IS NOT NULL)"
+        for side in ("yes", "no")
+    }
+    ladder = ["retrieve_time", "market_end_date", "wording"]
+    strikes = markets.where("strike > 0").groupBy(*ladder, "strike").agg(*named(**cheapest))
+    pairs = assign(strikes, yes=f"min(yes) {over(ladder, ['strike'], EARLIER_ROWS)}")
+    legs = [f"{side}.{field} AS {side}_{field}" for side in cheapest for field in ("question_id", "strike", "price")]
+    deals = pairs.selectExpr("retrieve_time", "market_end_date", *legs).where("round(yes_price + no_price, 6) < 1")
+    return assign(deals, profit_pct=PROFIT_PCT)
+
+
 def exclusive_markets(markets: DataFrame) -> DataFrame:
     """The markets that belong to a set, named by `neg_risk_market_id`, of which just one resolves to Yes."""
     return markets.where("neg_risk AND neg_risk_market_id IS NOT NULL")
@@ -165,7 +209,8 @@ def linked_market_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
     """Per set of mutually exclusive markets and snapshot of `token_prices`, the cost of buying every Yes."""
     members = exclusive_markets(markets)
     sizes = members.groupBy("neg_risk_market_id").agg(*named(n_markets="count(*)")).where("n_markets >= 2")
-    legs = explode_tokens(members).where("lower(outcome) = 'yes'").select("neg_risk_market_id", "question_id", "token_id")
+    yes_tokens = explode_tokens(members).where("lower(outcome) = 'yes'")
+    legs = yes_tokens.select("neg_risk_market_id", "question_id", "token_id")
     asks = prices.where("ask_price IS NOT NULL").join(legs.join(splittable(sizes), "neg_risk_market_id"), "token_id")
     offers = asks.groupBy("neg_risk_market_id", "n_markets", *MARKET_SNAPSHOT).agg(*named(ask_price="min(ask_price)"))
     return _price_baskets(offers, ["neg_risk_market_id", "retrieve_time"], "n_markets")

@@ -5,12 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from marketbook.functions.casts import to_epoch_seconds
 from marketbook.functions.ladders import highest_price, lowest_price, total_shares
 from marketbook.functions.sql import assign, named
-from marketbook.functions.times import epoch_date, market_time, utc_date
+from marketbook.functions.times import HOUR, epoch_date, market_time, period_number, to_timestamp, utc_date
 from marketbook.operators.history import KNOWN_SIDE
-from marketbook.operators.joins import splittable
-from marketbook.operators.ordered import over
+from marketbook.operators.merge import BOOK_KEY
+from marketbook.operators.ordered import over, with_previous
 from marketbook.operators.quotes import with_side_quotes
 from marketbook.operators.typed import type_books
 
@@ -71,7 +72,8 @@ def audit_bigint_range(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
                                 'max_value', max({size}).digits, 'n_over', count_if({size} > {limit}))"""
 
     summary = raw.select(*named(**digits)).agg(*named(findings=f"array({', '.join(map(findings, columns))})"))
-    return assign(summary.selectExpr("inline(findings)"), max_value="IF(max_value = '', '0', max_value)", overflows="n_over > 0")
+    report = summary.selectExpr("inline(findings)")
+    return assign(report, max_value="IF(max_value = '', '0', max_value)", overflows="n_over > 0")
 
 
 def book_quality_audit(books_raw: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -86,8 +88,22 @@ def book_quality_audit(books_raw: DataFrame, tokens: DataFrame) -> DataFrame:
     sides = with_side_quotes(type_books(assign(books_raw, time_text="timestamp_unix")))
     checked = sides.select("token_id", "side", "bid_price", "ask_price", *named(timestamp_unix="time_text", **checks))
     paired = assign(checked, crossed=f"bid_price >= min(ask_price) {over(['token_id', 'timestamp_unix'])}")
-    listed = assign(splittable(tokens.select("token_id").distinct()), listed="true")
-    rows = assign(paired.join(listed, "token_id", "left"), orphan="listed IS NULL")
-    problems = ", ".join(f"IF({problem}, '{problem}', NULL)" for problem in (*checks, "orphan", "crossed"))
-    found = rows.selectExpr("token_id", "timestamp_unix", "side", f"explode(array({problems})) AS problem")
-    return found.where("problem IS NOT NULL")
+    problems = ", ".join(f"IF({problem}, '{problem}', NULL)" for problem in (*checks, "crossed"))
+    faulty = paired.selectExpr(*BOOK_KEY, f"explode(array({problems})) AS problem").where("problem IS NOT NULL")
+    orphans = books_raw.join(tokens, "token_id", "left_anti").selectExpr(*BOOK_KEY, "'orphan' AS problem")
+    return faulty.unionByName(orphans)
+
+
+def pull_health(books_raw: DataFrame, hours_between_pulls: float = 24.0) -> DataFrame:
+    """Per stored pull, its size against that of the pull before, and how many scheduled pulls were missed between."""
+    sides = books_raw.selectExpr("token_id", f"{to_epoch_seconds('retrieve_time')} AS time").where("time IS NOT NULL")
+    pulls = sides.groupBy("time").agg(*named(n_sides="count(*)", n_tokens="count(DISTINCT token_id)"))
+    steps = with_previous(pulls, [], ["time"], period_number("time"), "struct(time, n_tokens)")
+    return assign(steps, hours=f"(time - previous.time) / {HOUR}").selectExpr(
+        f"{to_timestamp('time')} AS retrieve_time",
+        "n_sides",
+        "n_tokens",
+        "(n_tokens / previous.n_tokens - 1) * 100 AS token_change_pct",
+        "hours AS hours_since_previous",
+        f"greatest(0, bigint(round(hours / {float(hours_between_pulls)}D)) - 1) AS n_missed",
+    )

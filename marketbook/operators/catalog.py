@@ -67,7 +67,8 @@ def open_token_ids(catalog: DataFrame, tags: Iterable[str] = WANTED_TAGS) -> Dat
     """Per pull, the tokens of unexpired, open markets with one of the tags, and how many markets list each."""
     wanted = filter_by_tags(filter_open(filter_unexpired(catalog)), tags)
     listings = listed_token_ids(wanted, "retrieve_time", "question_id")
-    return listings.groupBy("retrieve_time", "token_id").agg(*named(n_markets="count(DISTINCT nullif(question_id, ''))"))
+    markets = named(n_markets="count(DISTINCT nullif(question_id, ''))")
+    return listings.groupBy("retrieve_time", "token_id").agg(*markets)
 
 
 def summarize_tokens(catalog: DataFrame) -> DataFrame:
@@ -133,8 +134,9 @@ def market_versions(catalog: DataFrame) -> DataFrame:
     entries = assign(catalog.where("question_id != ''"), tags=joined("tags"))
     entries = entries.selectExpr("question_id", *ENTRY_ORDER, f"struct({', '.join(VERSIONED_FIELDS)}) AS state")
     pulls = newest_rows(entries, ["question_id", "retrieve_time"], ENTRY_ORDER)
-    changes = assign(pulls, changed=f"state IS DISTINCT FROM lag(state) {over(['question_id'], ['retrieve_time'])}")
-    numbered = assign(changes, version=f"int(count_if(changed) {over(['question_id'], ['retrieve_time'], ROWS_SO_FAR)})")
+    in_time = (["question_id"], ["retrieve_time"])
+    changes = assign(pulls, changed=f"state IS DISTINCT FROM lag(state) {over(*in_time)}")
+    numbered = assign(changes, version=f"int(count_if(changed) {over(*in_time, ROWS_SO_FAR)})")
     versions = numbered.groupBy("question_id", "version", "state").agg(
         *named(valid_from="min(retrieve_time)", n_pulls="count(*)")
     )

@@ -57,7 +57,8 @@ def fill_cost(pulled_books: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES)
             'worst_price', max_by(price, distance) {touched},
             'complete', sum(size) >= {full})"""
 
-    levels = assign(_offered_levels(pulled_books), ahead=f"coalesce(sum(size) {over(BOOK_SIDE, ['distance'], EARLIER_ROWS)}, 0)")
+    ahead = f"coalesce(sum(size) {over(BOOK_SIDE, ['distance'], EARLIER_ROWS)}, 0)"
+    levels = assign(_offered_levels(pulled_books), ahead=ahead)
     fills = ", ".join(fill(int(order_size)) for order_size in order_sizes)
     return levels.groupBy(*BOOK_SIDE).agg(*named(fills=f"array({fills})")).selectExpr(*BOOK_SIDE, "inline(fills)")
 
@@ -73,11 +74,12 @@ def book_level_changes(books: DataFrame) -> DataFrame:
     merged = """aggregate(collect_list(orderbook), cast(map() AS map<double, double>),
         (so_far, next) -> IF(cardinality(so_far) = 0, next,
                              map_zip_with(so_far, next, (price, one, other) -> greatest(one, other))))"""
-    weeks = assign(sides, side="lower(side)", week=period_number("timestamp_unix", 7 * DAY)).repartition(*series, "week")
-    ladders = weeks.groupBy(*series, "week", "timestamp_unix").agg(*named(ladder=merged))
+    weeks = assign(sides, side="lower(side)", week=period_number("timestamp_unix", 7 * DAY))
+    ladders = weeks.repartition(*series, "week").groupBy(*series, "week", "timestamp_unix").agg(*named(ladder=merged))
     pairs = with_previous(ladders, series, ["timestamp_unix"], "week", "struct(timestamp_unix, ladder)")
     pairs = pairs.where("previous IS NOT NULL")
-    compared = assign(pairs, sizes="map_values(map_zip_with(previous.ladder, ladder, (price, old, new) -> struct(old, new)))")
+    by_price = "map_zip_with(previous.ladder, ladder, (price, old, new) -> struct(old, new))"
+    compared = assign(pairs, sizes=f"map_values({by_price})")
     growth = "transform(sizes, size -> coalesce(size.new, 0) - coalesce(size.old, 0))"
     return assign(compared, growth=growth).select(
         "token_id",

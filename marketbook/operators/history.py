@@ -77,7 +77,7 @@ def token_volatility(history: DataFrame, days: int = 7) -> DataFrame:
         "step_mean": "avg(mid_change)",
         "step_var": "var_pop(mid_change)",
     }
-    parts = {f"{part}_{name}": f"{moment} {frame}" for part, frame in frames.items() for name, moment in moments.items()}
+    parts = {f"{part}_{name}": f"{moments[name]} {frames[part]}" for part in frames for name in moments}
     summarised = assign(quotes, peak=f"max(mid) {over(['token_id'], ['retrieve_time'], ROWS_SO_FAR)}", **parts)
 
     steps = "(past_steps + today_steps)"
@@ -91,7 +91,7 @@ def token_volatility(history: DataFrame, days: int = 7) -> DataFrame:
             low="least(past_low, today_low)",
             high="greatest(past_high, today_high)",
             mean_mid="(coalesce(past_sum, 0) + today_sum) / (past_n + today_n)",
-            volatility=f"CASE WHEN {steps} < 2 THEN NULL WHEN {constant} THEN 0D ELSE sqrt(({squares}) / ({steps} - 1)) END",
+            volatility=f"IF({steps} < 2, NULL, IF({constant}, 0D, sqrt(({squares}) / ({steps} - 1))))",
             drawdown="peak - mid",
         ),
     )

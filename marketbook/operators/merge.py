@@ -41,9 +41,9 @@ def upsert(
     key_columns = {f"_key{number}": key for number, key in enumerate(keys)}
 
     def packed(rows: DataFrame, alias: str) -> DataFrame:
-        present = set(rows.columns)
-        fields = [quoted(name) if name in present else f"cast(NULL AS {kinds[name]}) AS {quoted(name)}" for name in kinds]
-        return rows.selectExpr(*key_columns, f"struct({', '.join(fields)}) AS {alias}")
+        lacking = {name: f"cast(NULL AS {kinds[name]})" for name in kinds.keys() - rows.columns}
+        complete = assign(rows, **lacking) if lacking else rows
+        return complete.selectExpr(*key_columns, f"struct({', '.join(map(quoted, kinds))}) AS {alias}")
 
     winners = newest_rows(assign(batch, **key_columns).dropna(subset=list(key_columns)), list(key_columns), version)
     pairs = packed(assign(target, **key_columns), "stored").join(packed(winners, "staged"), list(key_columns), "full")

@@ -50,14 +50,15 @@ def _objects(text: str, key: str) -> str:
 
 def _fields(text: str) -> str:
     """A JSON object as a map to text: strings unchanged, booleans `True` or `False`, the rest as compact JSON."""
-    is_boolean = f"transform(map_values(from_json({text}, 'map<string, variant>')), v -> to_json(v) IN ('true', 'false'))"
+    values = f"map_values(from_json({text}, 'map<string, variant>'))"
+    is_boolean = f"transform({values}, value -> to_json(value) IN ('true', 'false'))"
     entries = f"""zip_with(map_entries(from_json({text}, 'map<string, string>')), coalesce({is_boolean}, array()),
         (field, flag) -> struct(field.key AS key, IF(flag, initcap(field.value), field.value) AS value))"""
     return last_per_key(entries, "key")
 
 
 def catalog_records(lines: DataFrame) -> DataFrame:
-    """One row per market object in the complete catalog lines, each line once, with all its keys in the map `fields`."""
+    """One row per market object in the distinct, complete catalog lines, with all its keys in the map `fields`."""
     pages = lines.where("feed = 'catalog'").select("line_id", "line").distinct()
     records = pages.selectExpr("line_id", f"posexplode({_objects('line', 'data')}) AS (position, record)")
     return assign_once(records, fields=_fields("record")).where("fields IS NOT NULL")
@@ -110,9 +111,8 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, st
 
 def align_schema(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """The records as a table with one text column per key of `names`, holding `N/A` where a record lacks the key."""
-    return records.select(
-        *(F.when(F.map_contains_key("fields", key), _field(key)).otherwise(ABSENT).alias(name) for key, name in names.items())
-    )
+    values = {key: F.when(F.map_contains_key("fields", key), _field(key)).otherwise(ABSENT) for key in names}
+    return records.select(*(value.alias(names[key]) for key, value in values.items()))
 
 
 def flatten_records(records: DataFrame, new_columns: Mapping[str, str]) -> DataFrame:

@@ -79,7 +79,7 @@ def token_movers(two_snapshots: DataFrame) -> DataFrame:
 
     Of a token's several quotes in one snapshot, the highest counts.
     """
-    # Structs compare field by field, so the least one is the best quote of the newer snapshot, with a null outcome last.
+    # Structs compare field by field, so the least is the newer snapshot's best quote, with a null outcome last.
     newer = """min(struct(-unix_micros(retrieve_time), -list_price, question_id, outcome IS NULL,
                           outcome, question, tags, list_price))"""
     older = "min(struct(retrieve_time, -list_price, list_price))"

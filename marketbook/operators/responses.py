@@ -68,7 +68,8 @@ def book_coverage(responses: DataFrame, wanted: DataFrame) -> DataFrame:
         *PULLED_TOKEN, "false AS wanted", f"{ANSWERED} AND book_millis IS NOT NULL AS usable"
     )
     requests = wanted.selectExpr(*PULLED_TOKEN, "true AS wanted", "boolean(NULL) AS usable")
-    tokens = answers.unionByName(requests).groupBy(*PULLED_TOKEN).agg(*named(wanted="any(wanted)", usable="any(usable)"))
+    sightings = answers.unionByName(requests)
+    tokens = sightings.groupBy(*PULLED_TOKEN).agg(*named(wanted="any(wanted)", usable="any(usable)"))
     return tokens.groupBy("retrieve_time").agg(
         *named(
             n_wanted="count_if(wanted)",

@@ -112,7 +112,8 @@ def sentiment_history(arbitrage: DataFrame, spot: DataFrame, asset: str = ASSET,
     """The scores of every snapshot, each against the latest two-sided spot pull at or before it."""
     # Rows about other things shrink to one per snapshot, so the history is read once and what is pinned is small.
     about_asset = F.lower("question").contains(asset.lower())
-    kept = arbitrage.select("retrieve_time", F.when(about_asset, F.struct(*arbitrage.drop("retrieve_time"))).alias("row"))
+    row = F.struct(*arbitrage.drop("retrieve_time").columns)
+    kept = arbitrage.select("retrieve_time", F.when(about_asset, row).alias("row"))
     candidates = pin(kept.distinct()).select("retrieve_time", "row.*")
 
     times = candidates.selectExpr("unix_seconds(retrieve_time) AS time")
@@ -144,7 +145,7 @@ def sentiment_track_record(history: DataFrame, spot: DataFrame, pair: str = PAIR
 
 
 def spot_sensitivity(history: DataFrame, spot: DataFrame, pair: str = PAIR, min_obs: int = 3) -> DataFrame:
-    """Per token of `token_price_history`, the regression of its mid changes on the pair's returns over the same times."""
+    """Per token of `token_price_history`, the regression of its mid changes on the pair's concurrent returns."""
     ends = ("unix_seconds(prev_time) AS start", "unix_seconds(retrieve_time) AS finish")
     steps = pin(history.where("mid_change IS NOT NULL").selectExpr("token_id", *ends, "mid_change"))
     times = steps.selectExpr("explode(array(start, finish)) AS time")

@@ -11,7 +11,10 @@ from marketbook.functions.sql import assign, named
 
 SPOT_PULL = ["currency_pair", "retrieve_time"]
 
-_BEST_PRICES = {"bid_price": "max(price) FILTER (WHERE side = 'bid')", "ask_price": "min(price) FILTER (WHERE side = 'ask')"}
+_BEST_PRICES = {
+    "bid_price": "max(price) FILTER (WHERE side = 'bid')",
+    "ask_price": "min(price) FILTER (WHERE side = 'ask')",
+}
 
 # The mean of two prices a cent apart is an exact half cent, which a double can miss and then round the wrong way.
 MID_IN_CENTS = """coalesce(

@@ -70,7 +70,8 @@ def widest_spreads_by_tag(quotes: DataFrame, k: int = 10) -> DataFrame:
     priced = quotes.where("retrieve_time IS NOT NULL AND list_price != 0")
     spreads = _per_topic(priced, "retrieve_time", "token_id", "market_spread / list_price * 100 AS spread_pct")
     tokens = spreads.groupBy("tag", "retrieve_time", "token_id").agg(*named(spread_pct="max(spread_pct)"))
-    widest = top_rows(assign(tokens, width="round(spread_pct, 9)"), ["tag", "retrieve_time"], ["width DESC", "token_id"], k)
+    widths = assign(tokens, width="round(spread_pct, 9)")
+    widest = top_rows(widths, ["tag", "retrieve_time"], ["width DESC", "token_id"], k)
     return widest.select("tag", "retrieve_time", "rank", "token_id", "spread_pct")
 
 

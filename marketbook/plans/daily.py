@@ -8,7 +8,7 @@ from marketbook.defaults import WANTED_TAGS
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.extract import extract_books, extract_catalog, extract_spot
 from marketbook.plans.load import load_books, load_markets, load_spot
-from marketbook.plans.market_data import StoredMarketData
+from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import refresh_tables
 from marketbook.session import with_settings
 
@@ -18,7 +18,7 @@ def staging_folder(warehouse: str) -> str:
     return f"{warehouse}/staging"
 
 
-def daily_run(spark: SparkSession, landing: str, warehouse: str, tags: Iterable[str] = WANTED_TAGS) -> StoredMarketData:
+def daily_run(spark: SparkSession, landing: str, warehouse: str, tags: Iterable[str] = WANTED_TAGS) -> MarketData:
     """Stage and load the three feeds side by side, then rebuild the derived tables and return them.
 
     Nothing is rebuilt unless all three loads succeed. Every step gives the same result when it is repeated, so the way

@@ -13,24 +13,20 @@ from marketbook.plans.daily import staging_folder
 from marketbook.plans.extract import extract_books, extract_catalog
 from marketbook.plans.load import load_books, load_markets
 from marketbook.plans.market_data import MarketData
+from marketbook.plans.refresh import replace_table
 from marketbook.session import with_settings
 from marketbook.sources.scratch import pin
-from marketbook.sources.warehouse import QUOTES
+from marketbook.sources.warehouse import QUOTES, is_current, mark_current
 
 
 def update_quotes(warehouse: str, loaded_markets: DataFrame, loaded_books: DataFrame) -> None:
-    """Bring the stored quotes in line with the raw tables, after these rows were loaded into them.
+    """Update the stored quotes, which were current until these rows were loaded into the raw tables.
 
     Only tokens whose books or market were loaded are computed again, over their whole history, and only the days on
-    which they have or had a quote are rewritten. Which tokens those are follows from the loaded rows and the current
-    tables alone, so an interrupted update can be repeated.
+    which they have or had a quote are rewritten.
     """
     spark = loaded_books.sparkSession
     data, table = MarketData(spark, warehouse), QUOTES.at(spark, warehouse)
-    if not table.exists():
-        table.replace(data.quotes)
-        return
-    table.finish_change()
     stored = table.read()
 
     # The stored quotes still name the tokens that a loaded market no longer lists.
@@ -42,6 +38,7 @@ def update_quotes(warehouse: str, loaded_markets: DataFrame, loaded_books: DataF
     fresh = pin(price_tracker(top_of_book(books, data.tokens)))
     days = table.partitions_of(fresh.unionByName(stored.join(affected, "token_id", "left_semi")))
     table.replace_partitions(fresh.unionByName(table.read(days).join(affected, "token_id", "left_anti")), days)
+    mark_current(spark, warehouse, QUOTES)
 
 
 def incremental_price_tracker(
@@ -49,14 +46,18 @@ def incremental_price_tracker(
 ) -> DataFrame:
     """Load the landed catalog and books, update the quotes that they affect, and return the whole quote table.
 
-    The stored quotes must have agreed with the raw tables before this load, as they do after a refresh or an update.
+    If the stored quotes were not current to begin with, because another load or a stop came between, all are rebuilt.
     """
     session, staging = with_settings(spark), staging_folder(warehouse)
+    were_current = is_current(spark, warehouse, QUOTES)
     markets, books = concurrently(
         spark,
         lambda: extract_catalog(session, landing, staging),
         lambda: extract_books(session, landing, staging, tags),
     )
     concurrently(spark, lambda: load_markets(markets, warehouse), lambda: load_books(books, warehouse))
-    update_quotes(warehouse, markets, books)
+    if were_current:
+        update_quotes(warehouse, markets, books)
+    else:
+        replace_table(MarketData(session, warehouse).quotes, warehouse, QUOTES)
     return QUOTES.at(spark, warehouse).read()

@@ -8,7 +8,6 @@ from marketbook import schemas
 from marketbook.operators import ragged
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.load import MARKET_RULE, Load, load
-from marketbook.plans.refresh import replace_table
 from marketbook.sources.landed import read_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import TableSpec, store_result
@@ -28,7 +27,7 @@ def quarantine_bad_lines(spark: SparkSession, landing: str, target: str) -> Data
     usable = lines.where("reason IS NULL").selectExpr("feed", r"replace(line, '\n', ' ')")
     concurrently(
         spark,
-        lambda: replace_table(lines.where("reason IS NOT NULL"), target, QUARANTINE),
+        lambda: QUARANTINE.at(spark, target).replace(lines.where("reason IS NOT NULL")),
         lambda: usable.write.mode("overwrite").partitionBy("feed").text(f"{target}/usable"),
     )
     return QUARANTINE.at(spark, target).read()

@@ -12,7 +12,7 @@ from marketbook.operators.catalog import ENTRY_ORDER
 from marketbook.plans.concurrent import concurrently
 from marketbook.session import with_settings
 from marketbook.sources.table import Table, TableSpec
-from marketbook.sources.warehouse import BOOKS_RAW, DELIVERY, MARKETS_RAW, SPOT_RAW, mark_refreshed
+from marketbook.sources.warehouse import BOOKS_RAW, DELIVERY, MARKETS_RAW, SPOT_RAW, mark_stale
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +51,21 @@ class Load:
 
 
 def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: TableSpec) -> None:
-    """Start a warehouse's raw table from the Parquet table of the same name in another folder, which stays unchanged."""
+    """Start a warehouse's raw table as a copy of the Parquet table of the same name in another folder."""
     table = spec.at(spark, warehouse)
     if table.partitions():
         raise FileExistsError(f"{table.path} already holds rows, which an import would replace.")
-    mark_refreshed(spark, warehouse, False)
+    mark_stale(spark, warehouse)
     table.replace(spec.at(with_settings(spark), source).scan())
 
 
+def _as_raw_rows(rows: DataFrame, rule: LoadRule) -> DataFrame:
+    """The rows as text, with their delivery numbers gathered in one column."""
+    content = [quoted(name) for name in rows.columns if name in rule.table.columns or name not in rule.delivery]
+    numbers = ", ".join(f"bigint({name})" for name in rule.delivery)
+    return rows.selectExpr(*(f"string({name}) AS {name}" for name in content), f"array({numbers}) AS {DELIVERY}")
+
+
 def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False) -> Load:
     """Upsert flat rows into a raw table, creating it on first use. Loading the same rows again changes nothing.
 
@@ -69,22 +76,24 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
     table = rule.table.at(spark, warehouse)
     table.finish_change()
 
-    content = [name for name in rows.columns if name in rule.table.columns or name not in rule.delivery]
-    numbers = ", ".join(f"bigint({name})" for name in rule.delivery)
-    batch = rows.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in content), f"array({numbers}) AS {DELIVERY}")
+    batch = _as_raw_rows(rows, rule)
     partitions = table.partitions_of(batch)
     stored = table.read(partitions, table.stored_columns() if rule.widens else None)
 
-    keep_stored_if = f"({rule.keep_stored_if}) OR {any_order} AND stored.{DELIVERY} > staged.{DELIVERY}"
+    keep_stored_if = rule.keep_stored_if
+    if any_order:
+        keep_stored_if += f" OR stored.{DELIVERY} > staged.{DELIVERY}"
     merged = merge.upsert(stored, batch, rule.keys, [DELIVERY], keep_stored_if, rule.unchanged)
-    mark_refreshed(spark, warehouse, False)
+    mark_stale(spark, warehouse)
     return Load(table, partitions, table.replace_partitions(merged, partitions, remarks=[merge.ACTION]))
 
 
 def warn_of_overflows(staged_markets: DataFrame) -> None:
     """Log each integer column that holds a value beyond 64 bits. Such a value loads, but will be typed as null."""
     columns = [name for name in INTEGER_COLUMNS[MARKETS_RAW.name] if name in staged_markets.columns]
-    for finding in audit_bigint_range(staged_markets, columns).where("overflows").collect() if columns else ():
+    if not columns:
+        return
+    for finding in audit_bigint_range(staged_markets, columns).where("overflows").collect():
         log.warning("%s has %d values beyond 64 bits, up to %s", finding.column_name, finding.n_over, finding.max_value)
 
 

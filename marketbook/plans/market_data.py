@@ -1,7 +1,7 @@
-"""The derived tables of a folder, wherever they have to come from."""
+"""The tables of a folder, wherever they have to come from."""
 
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +31,28 @@ def read_raw(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 def ready_to_parse(raw: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
     """Rows of a raw table, spread over the cores if they hold JSON and come from too few row groups."""
-    keys = {"markets_raw": ["question_id"], "books_raw": ["token_id", "timestamp_unix"]}.get(spec.name)
-    return spread(raw, spec.at(raw.sparkSession, folder).path, keys) if keys else raw
+    return raw if spec is warehouse.SPOT_RAW else spread(raw, spec.at(raw.sparkSession, folder).path)
 
 
-def open_market_data(spark: SparkSession, folder: str) -> "MarketData":
-    """The stored tables of a refreshed warehouse, and for any other folder the same tables derived from its raw ones."""
-    return (StoredMarketData if warehouse.is_refreshed(spark, folder) else MarketData)(spark, folder)
+def _unless_stored(spec: TableSpec):
+    """Make a method that derives a table a property, which reads the stored table instead while that is current."""
+
+    def decorate(derive: Callable[["MarketData"], DataFrame]) -> cached_property:
+        @wraps(derive)
+        def table(data: "MarketData") -> DataFrame:
+            return spec.at(data.spark, data.folder).read() if data.is_stored(spec) else derive(data)
+
+        return cached_property(table)
+
+    return decorate
 
 
 class MarketData:
-    """The derived tables as lazy views over the three raw tables in a folder."""
+    """The raw tables in a folder and everything derived from them, as lazy DataFrames.
+
+    A derived table is read from the folder if a current one is stored there, and is otherwise computed. So the same
+    queries work on a refreshed warehouse, on one that has been loaded since, and on three plain Parquet files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -62,21 +73,36 @@ class MarketData:
         """One row per level of each spot pull, as text."""
         return read_raw(self.spark, self.folder, warehouse.SPOT_RAW)
 
-    @cached_property
+    @_unless_stored(warehouse.MARKETS)
     def markets(self) -> DataFrame:
         """The typed markets."""
         return type_markets(ready_to_parse(self.markets_raw, self.folder, warehouse.MARKETS_RAW))
 
-    @cached_property
+    @_unless_stored(warehouse.BOOKS)
     def books(self) -> DataFrame:
         """The typed book sides."""
-        return self._typed_books(self.books_raw)
+        return type_books(ready_to_parse(self.books_raw, self.folder, warehouse.BOOKS_RAW))
 
-    @cached_property
+    @_unless_stored(warehouse.SPOT)
     def spot(self) -> DataFrame:
         """The typed spot levels."""
         return type_spot(self.spot_raw)
 
+    @_unless_stored(warehouse.LEVELS)
+    def levels(self) -> DataFrame:
+        """One row per price level of each listed token's books."""
+        return explode_levels(join_books_to_markets(self.books, self.tokens)).selectExpr(*warehouse.LEVELS.columns)
+
+    @_unless_stored(warehouse.QUOTES)
+    def quotes(self) -> DataFrame:
+        """One row per listed token and snapshot."""
+        return price_tracker(top_of_book(self.books, self.tokens))
+
+    @_unless_stored(warehouse.ARBITRAGE)
+    def arbitrage(self) -> DataFrame:
+        """One row per two-outcome market and snapshot."""
+        return arbitrage_table(self.quotes)
+
     @cached_property
     def tokens(self) -> DataFrame:
         """One row per outcome token of each market."""
@@ -92,30 +118,11 @@ class MarketData:
         """The best prices of `pulled_books`, whether or not a market lists the token."""
         return token_prices(self.pulled_books)
 
-    @cached_property
-    def levels(self) -> DataFrame:
-        """One row per price level of each listed token's books."""
-        return explode_levels(join_books_to_markets(self.books, self.tokens)).selectExpr(*warehouse.LEVELS.columns)
-
-    @cached_property
-    def quotes(self) -> DataFrame:
-        """One row per listed token and snapshot."""
-        return self._quotes_of(self.books)
-
-    @cached_property
-    def arbitrage(self) -> DataFrame:
-        """One row per two-outcome market and snapshot."""
-        return arbitrage_table(self.quotes)
-
     def prices_of(self, markets: DataFrame) -> DataFrame:
         """The `prices` of just the tokens that these markets list."""
         tokens = explode_tokens(markets)
         return token_prices(self._picked_books(lambda books: newest_books(books.join(tokens, "token_id", "left_semi"))))
 
-    def tables(self, *names: str) -> dict[str, DataFrame]:
-        """Several tables by name. Their files are listed side by side."""
-        return dict(zip(names, concurrently(self.spark, *(partial(getattr, self, name) for name in names))))
-
     def newest_quotes(self, n: int = 1) -> DataFrame:
         """The `n` newest snapshots of `quotes`, pinned."""
         return self._newest(warehouse.QUOTES, n)
@@ -124,64 +131,61 @@ class MarketData:
         """The `n` newest snapshots of `arbitrage`, pinned."""
         return self._newest(warehouse.ARBITRAGE, n)
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name. Their files are listed side by side."""
+        return dict(zip(names, concurrently(self.spark, *(partial(getattr, self, name) for name in names))))
+
+    def is_stored(self, spec: TableSpec) -> bool:
+        """Whether the folder holds a current copy of a derived table."""
+        return warehouse.is_current(self.spark, self.folder, spec)
+
     def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The books that `pick` keeps without looking at their ladders. The others are never parsed."""
+        if self.is_stored(warehouse.BOOKS):
+            return pick(self.books)
         return type_ladders(pick(type_book_columns(self.books_raw)))
 
-    def _typed_books(self, raw: DataFrame) -> DataFrame:
-        return type_books(ready_to_parse(raw, self.folder, warehouse.BOOKS_RAW))
-
-    def _quotes_of(self, books: DataFrame) -> DataFrame:
-        return price_tracker(top_of_book(books, self.tokens))
-
     def _newest(self, spec: TableSpec, n: int) -> DataFrame:
-        """The same rows as `last_n_snapshots` of the whole table, at a cost that does not grow with its history.
+        """The same rows as `last_n_snapshots` of the whole table, without computing or reading all its history.
 
         The newest pull nearly always is the newest snapshot, but it may have yielded no row. So ever longer ends of
         the history are tried until one holds `n` snapshots.
         """
-        for tail in self._tails(spec, n):
+        tails = self._stored_tails if self.is_stored(spec) else self._derived_tails
+        for tail in tails(spec, n):
             rows = pin(tail)
             times = [row[0] for row in newest_times(rows, n).selectExpr("unix_seconds(retrieve_time)").collect()]
             if len(times) == n:
                 return rows.where(f"retrieve_time >= timestamp_seconds({min(times)})")
         return pin(last_n_snapshots(getattr(self, spec.name), n))
 
-    def _tails(self, spec: TableSpec, n: int) -> Iterator[DataFrame]:
-        spellings = assign(self.books_raw.select("retrieve_time").distinct(), seconds=to_epoch_seconds("retrieve_time"))
-        limit = n * _LOOK_BACK[-1] + 1
-        pulls = spellings.where("seconds IS NOT NULL").orderBy(F.desc("seconds")).take(limit)
-        if len(pulls) == limit:
-            # The oldest of these times may have another spelling beyond the limit.
-            pulls = [pull for pull in pulls if pull.seconds > pulls[-1].seconds]
-        times = sorted({pull.seconds for pull in pulls}, reverse=True)
-        for length in _tail_lengths(n, len(times)):
-            texts = [pull.retrieve_time for pull in pulls if pull.seconds >= times[length - 1]]
-            quotes = self._quotes_of(self._typed_books(self.books_raw.where(F.col("retrieve_time").isin(texts))))
-            yield quotes if spec is warehouse.QUOTES else arbitrage_table(quotes)
-
-
-class StoredMarketData(MarketData):
-    """The derived tables as the last refresh stored them."""
-
-    markets = cached_property(lambda self: self._read(warehouse.MARKETS))
-    books = cached_property(lambda self: self._read(warehouse.BOOKS))
-    spot = cached_property(lambda self: self._read(warehouse.SPOT))
-    levels = cached_property(lambda self: self._read(warehouse.LEVELS))
-    quotes = cached_property(lambda self: self._read(warehouse.QUOTES))
-    arbitrage = cached_property(lambda self: self._read(warehouse.ARBITRAGE))
-
-    def _read(self, spec: TableSpec) -> DataFrame:
-        return spec.at(self.spark, self.folder).read()
-
-    def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return pick(self.books)
-
-    def _tails(self, spec: TableSpec, n: int) -> Iterator[DataFrame]:
+    def _stored_tails(self, spec: TableSpec, n: int) -> Iterator[DataFrame]:
         table = spec.at(self.spark, self.folder)
         days = [day for day in table.partitions() if day != NULL_PARTITION]
         return (table.read(days[-length:]) for length in _tail_lengths(n, len(days)))
 
+    def _derived_tails(self, spec: TableSpec, n: int) -> Iterator[DataFrame]:
+        pulls = _newest_pulls(self.books_raw, n * _LOOK_BACK[-1] + 1)
+        for length in _tail_lengths(n, len(pulls)):
+            # Filtering on the stored text lets Parquet skip the row groups of other pulls.
+            raw = self.books_raw.where(F.col("retrieve_time").isin([text for pull in pulls[:length] for text in pull]))
+            books = type_books(ready_to_parse(raw, self.folder, warehouse.BOOKS_RAW))
+            quotes = price_tracker(top_of_book(books, self.tokens))
+            yield quotes if spec is warehouse.QUOTES else arbitrage_table(quotes)
+
+
+def _newest_pulls(books_raw: DataFrame, limit: int) -> list[list[str]]:
+    """Fewer than `limit` pulls, the newest first, each as all the texts that spell its time."""
+    texts = assign(books_raw.select("retrieve_time").distinct(), seconds=to_epoch_seconds("retrieve_time"))
+    newest = texts.orderBy(F.desc("seconds")).take(limit)
+    # If the limit was reached, the last time may have another spelling beyond it.
+    unsure = newest[-1].seconds if len(newest) == limit else None
+    pulls: dict[int, list[str]] = {}
+    for text, seconds in newest:
+        if seconds not in (None, unsure):
+            pulls.setdefault(seconds, []).append(text)
+    return list(pulls.values())
+
 
 def _tail_lengths(n: int, available: int) -> list[int]:
     return sorted({min(n * factor, available) for factor in _LOOK_BACK} - {0})

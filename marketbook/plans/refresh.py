@@ -11,11 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketbook.operators import typed
-from marketbook.operators.arbitrage import arbitrage_table
 from marketbook.operators.levels import explode_levels, join_books_to_markets
-from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.market_data import MarketData, StoredMarketData, open_market_data, read_raw, ready_to_parse
+from marketbook.plans.market_data import MarketData, read_raw, ready_to_parse
 from marketbook.session import with_settings
 from marketbook.sources import warehouse as tables
 from marketbook.sources.table import TableSpec
@@ -38,13 +36,16 @@ BOOK_TYPING = Typing(tables.BOOKS_RAW, tables.BOOKS, typed.type_books, typed.BOO
 SPOT_TYPING = Typing(tables.SPOT_RAW, tables.SPOT, typed.type_spot, typed.SPOT_READERS)
 
 
-def replace_table(rows: DataFrame, warehouse: str, spec: TableSpec) -> None:
-    """Store the rows in place of the previous version of a table."""
-    spec.at(rows.sparkSession, warehouse).replace(rows.selectExpr(*spec.columns))
+def replace_table(rows: DataFrame, warehouse: str, spec: TableSpec, arranged: bool = False) -> None:
+    """Store the rows in place of the previous version of a derived table. It counts as current once that is done."""
+    spark = rows.sparkSession
+    tables.mark_stale(spark, warehouse, [spec])
+    spec.at(spark, warehouse).replace(rows if arranged else rows.selectExpr(*spec.columns), arranged)
+    tables.mark_current(spark, warehouse, spec)
 
 
 def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typing) -> dict[str, int]:
-    """Replace a typed table. Log and return how many values of each column were unreadable, counted during the write."""
+    """Replace a typed table, and log and return each column's number of unreadable values, counted in passing."""
     unreadable = Observation()
     raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
     rows = step.cast(typed.keep_text(raw, step.readers))
@@ -63,36 +64,34 @@ def store_levels(data: MarketData, warehouse: str) -> None:
     Books are brought together by day while their ladders are nested. In a session `with_settings` the exploded rows
     are not sorted either.
     """
-    table = tables.LEVELS.at(data.spark, warehouse)
-    levels = explode_levels(table.arrange(join_books_to_markets(data.books, data.tokens)))
-    table.replace(levels.selectExpr(*table.spec.columns, table.spec.partitioning.column), arranged=True)
+    spec = tables.LEVELS
+    levels = explode_levels(spec.at(data.spark, warehouse).arrange(join_books_to_markets(data.books, data.tokens)))
+    replace_table(levels.selectExpr(*spec.columns, spec.partitioning.column), warehouse, spec, arranged=True)
 
 
-def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None = None) -> StoredMarketData:
+def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None = None) -> MarketData:
     """Rebuild the six derived tables from the raw ones in the warehouse, or in `raw_folder`, and return them.
 
-    Until the last one is stored the warehouse counts as stale, and reports derive what they need from the raw tables.
+    Each step reads what the steps before it stored. After a stop, queries derive the tables that are still missing.
     """
-    tables.mark_refreshed(spark, warehouse, False)
+    tables.mark_stale(spark, warehouse)
     for spec in tables.RAW_TABLES:
         spec.at(spark, warehouse).finish_change()
 
     session = with_settings(spark)
     steps = (MARKET_TYPING, BOOK_TYPING, SPOT_TYPING)
     concurrently(spark, *(partial(store_typed, session, raw_folder or warehouse, warehouse, step) for step in steps))
-    stored = StoredMarketData(session, warehouse)
-    store_levels(stored, warehouse)
-    replace_table(price_tracker(top_of_book(stored.books, stored.tokens)), warehouse, tables.QUOTES)
-    replace_table(arbitrage_table(stored.quotes), warehouse, tables.ARBITRAGE)
-
-    tables.mark_refreshed(spark, warehouse, True)
-    return StoredMarketData(spark, warehouse)
+    from_typed = MarketData(session, warehouse)
+    store_levels(from_typed, warehouse)
+    replace_table(from_typed.quotes, warehouse, tables.QUOTES)
+    replace_table(MarketData(session, warehouse).arbitrage, warehouse, tables.ARBITRAGE)
+    return MarketData(spark, warehouse)
 
 
 def query_tables(spark: SparkSession, warehouse: str, statement: str, raw_folder: str | None = None) -> DataFrame:
     """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names."""
     raw = MarketData(spark, raw_folder or warehouse).tables(*(spec.name for spec in tables.RAW_TABLES))
-    derived = open_market_data(spark, warehouse).tables(*(spec.name for spec in tables.DERIVED_TABLES))
+    derived = MarketData(spark, warehouse).tables(*(spec.name for spec in tables.DERIVED_TABLES))
     for name, rows in (raw | derived).items():
         rows.createOrReplaceTempView(name)
     return spark.sql(statement)

@@ -1,7 +1,7 @@
 """Named queries: one function of `(spark, data_dir)` per question, each returning a flat DataFrame.
 
-`data_dir` holds the raw tables and landed feeds as `<name>.parquet`, and is never written to. If it is a refreshed
-warehouse, its stored derived tables are used. Queries that run a job give it a fresh folder under
+`data_dir` holds the raw tables and landed feeds as `<name>.parquet`, and is never written to. If it is a
+warehouse, its current derived tables are used. Queries that run a job give it a fresh folder under
 `spark.checkpoint.dir` and return what it stored there. Lists come back as text separated by `|`.
 
 The folder `sql` states the same results independently, in SQL for DuckDB; see `crosscheck`.

@@ -3,32 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators import arbitrage, groups
-from marketbook.plans.market_data import open_market_data
+from marketbook.plans.market_data import MarketData
 
 
 def executable_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each two-outcome arbitrage: the pairs on offer under a dollar, and their profit."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return arbitrage.executable_arbitrage(data.pulled_books, data.markets)
 
 
 def all_outcome_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arbitrage across all of a market's listed outcomes, covering draws and ignoring markets with an empty book."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return arbitrage.all_outcome_arbitrage(data.prices, data.markets)
 
 
+def sell_side_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots in which one token of each of a market's outcomes sells for more than a dollar."""
+    data = MarketData(spark, data_dir)
+    return arbitrage.sell_side_arbitrage(data.prices, data.markets)
+
+
+def strike_ladder_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sure profits between two strikes of one price question, where the higher is priced as the likelier."""
+    return arbitrage.strike_ladder_arbitrage(MarketData(spark, data_dir).arbitrage)
+
+
 def linked_market_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of mutually exclusive markets, flagged where buying every Yes costs under a dollar."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return arbitrage.linked_market_arbitrage(data.prices_of(arbitrage.exclusive_markets(data.markets)), data.markets)
 
 
 def arbitrage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each arbitrage lasted and how good it got."""
-    return arbitrage.arbitrage_episodes(open_market_data(spark, data_dir).arbitrage)
+    return arbitrage.arbitrage_episodes(MarketData(spark, data_dir).arbitrage)
 
 
 def linked_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of markets that can affect each other, directly or through a chain of links."""
-    return groups.linked_market_groups(open_market_data(spark, data_dir).markets)
+    return groups.linked_market_groups(MarketData(spark, data_dir).markets)

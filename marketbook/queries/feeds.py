@@ -8,7 +8,7 @@ from marketbook.functions.tags import joined, parse_tags
 from marketbook.operators import catalog, responses
 from marketbook.operators.typed import type_ladders, with_ladder_totals
 from marketbook.plans import extract, intake
-from marketbook.sources.landed import read_catalog_fields, read_feed
+from marketbook.sources.landed import read_catalog_fields, read_feed, spread_responses
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.table import store_result
 
@@ -90,7 +90,7 @@ def book_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that the catalog shows for each token against its order book in the same pull."""
     prices = catalog.catalog_prices(_entries(spark, data_dir, "tokens"))
-    return responses.catalog_price_gaps(prices, read_feed(spark, data_dir, "token_books"))
+    return responses.catalog_price_gaps(prices, spread_responses(read_feed(spark, data_dir, "token_books"), data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

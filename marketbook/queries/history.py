@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
 from marketbook.operators import depth, history, spot
-from marketbook.plans.market_data import open_market_data
+from marketbook.plans.market_data import MarketData
 
 
 def token_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's best prices in every snapshot, with the change since its previous quote."""
-    return history.token_price_history(open_market_data(spark, data_dir).prices)
+    return history.token_price_history(MarketData(spark, data_dir).prices)
 
 
 def token_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,21 +20,21 @@ def token_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_closing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily price series per token, with the days restored on which its book did not change."""
-    return history.daily_closing_quotes(open_market_data(spark, data_dir).books)
+    return history.daily_closing_quotes(MarketData(spark, data_dir).books)
 
 
 def spot_mid_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency pair's mid price, spread and resting volume in every pull."""
-    pulls = spot.spot_mid_history(open_market_data(spark, data_dir).spot)
+    pulls = spot.spot_mid_history(MarketData(spark, data_dir).spot)
     return assign(pulls, retrieve_time=to_timestamp("retrieve_time"))
 
 
 def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prices really read as probabilities, tested on the decided markets."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return history.price_calibration(data.prices_of(history.decided_markets(data.markets)), data.markets)
 
 
 def book_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ladder changed from one book to the next: levels added, pulled and resized."""
-    return depth.book_level_changes(open_market_data(spark, data_dir).books)
+    return depth.book_level_changes(MarketData(spark, data_dir).books)

@@ -3,42 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators import depth, topics
-from marketbook.plans.market_data import open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.table import store_result
 
 
 def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative depth of every book from the best price outwards."""
-    return depth.depth_curve(open_market_data(spark, data_dir).pulled_books)
+    return depth.depth_curve(MarketData(spark, data_dir).pulled_books)
 
 
 def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buying or selling 100, 1,000 or 10,000 shares would really cost in each book."""
-    return depth.fill_cost(open_market_data(spark, data_dir).pulled_books)
+    return depth.fill_cost(MarketData(spark, data_dir).pulled_books)
 
 
 def approx_common_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order sizes that recur most across all books, the mark of automated quoting."""
-    return depth.common_order_sizes(open_market_data(spark, data_dir).books)
+    return depth.common_order_sizes(MarketData(spark, data_dir).books)
 
 
 def liquidity_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics compared by quoted markets, depth and spread, per day and overall."""
-    return topics.liquidity_by_tag(open_market_data(spark, data_dir).quotes)
+    return topics.liquidity_by_tag(MarketData(spark, data_dir).quotes)
 
 
 def widest_spreads_by_tag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The widest relative spreads within each topic, for every snapshot."""
-    return topics.widest_spreads_by_tag(open_market_data(spark, data_dir).quotes, k)
+    return topics.widest_spreads_by_tag(MarketData(spark, data_dir).quotes, k)
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each topic's typical and extreme spread over the whole quote history."""
-    return topics.approx_spread_quantiles(open_market_data(spark, data_dir).quotes)
+    return topics.approx_spread_quantiles(MarketData(spark, data_dir).quotes)
 
 
 def approx_active_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per topic and day, and estimate from those how many tokens were quoted per day and week."""
-    sketches = topics.daily_token_sketches(open_market_data(spark, data_dir).quotes)
+    sketches = topics.daily_token_sketches(MarketData(spark, data_dir).quotes)
     return topics.approx_active_tokens(store_result(sketches, scratch_folder(spark, "warehouse"), "token_sketches"))

@@ -13,7 +13,7 @@ from marketbook.operators.merge import ACTION
 from marketbook.operators.typed import type_books, type_markets, type_spot, with_ladder_totals
 from marketbook.plans import daily, extract, incremental, intake, load
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.market_data import MarketData, open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import replace_table
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.table import TableSpec
@@ -62,7 +62,8 @@ def load_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded, columns = intake.load_new_fields(spark, data_dir, warehouse)
     fields = F.create_map(*(part for key, name in columns.items() for part in (F.lit(key), F.col(quoted(name)))))
     values = F.explode(fields.cast("map<string, string>")).alias("field", "value")
-    return loaded.merged_table().select("question_id", ACTION, values).selectExpr("question_id", "field", _ACTION, "value")
+    cells = loaded.merged_table().select("question_id", ACTION, values)
+    return cells.selectExpr("question_id", "field", _ACTION, "value")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,6 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_price_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quote history, load the landed pulls, and update only the quotes that they affect."""
     warehouse = scratch_folder(spark, "warehouse")
-    concurrently(
-        spark,
-        lambda: replace_table(open_market_data(spark, data_dir).quotes, warehouse, QUOTES),
-        *_imports(spark, data_dir, warehouse, MARKETS_RAW, BOOKS_RAW),
-    )
+    concurrently(spark, *_imports(spark, data_dir, warehouse, MARKETS_RAW, BOOKS_RAW))
+    replace_table(MarketData(spark, warehouse).quotes, warehouse, QUOTES)
     return join_lists(incremental.incremental_price_tracker(spark, data_dir, warehouse).drop("market_end_date"))

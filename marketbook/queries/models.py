@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketbook.models import anomalies, comovement, liquidity, price_move, ratings, topic, winner
 from marketbook.models.store import save_parameters
 from marketbook.operators.catalog import filter_by_tags
-from marketbook.plans.market_data import open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin, scratch_folder
 from marketbook.sources.table import store_result
 
@@ -26,19 +26,19 @@ def _keep(spark: SparkSession, name: str, parameters: Mapping) -> None:
 
 def comoving_tokens(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For each actively quoted token, the tokens whose prices moved most alike over the last seven snapshots."""
-    return comovement.comoving_tokens(comovement.recent_shapes(open_market_data(spark, data_dir).prices), k)
+    return comovement.comoving_tokens(comovement.recent_shapes(MarketData(spark, data_dir).prices), k)
 
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team strengths that best explain the prices of all head-to-head sports markets."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     sports = filter_by_tags(data.markets, ["sports"])
     return ratings.team_ratings(ratings.head_to_head(data.prices_of(sports), sports))
 
 
 def predict_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of the undecided markets' tokens, by a price correction learned from the decided ones."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     prices = pin(data.prices.select("token_id", "retrieve_time", "mid", "spread").dropna())
     coefficients = winner.fit_winner_model(prices, data.markets)
     _keep(spark, "winner", coefficients)
@@ -47,7 +47,7 @@ def predict_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_price_move(spark: SparkSession, data_dir: str, cutoff: datetime = MOVES_KNOWN_UNTIL) -> DataFrame:
     """The chance that each token's next mid is higher, learned from book shapes and moves before the cutoff."""
-    examples = pin(price_move.move_examples(open_market_data(spark, data_dir).prices))
+    examples = pin(price_move.move_examples(MarketData(spark, data_dir).prices))
     coefficients = price_move.fit_move_model(examples, cutoff)
     _keep(spark, "price_move", coefficients)
     return price_move.predict_price_move(examples, coefficients, cutoff)
@@ -55,7 +55,7 @@ def predict_price_move(spark: SparkSession, data_dir: str, cutoff: datetime = MO
 
 def suggest_topic(spark: SparkSession, data_dir: str, listed_before: int = TOPICS_KNOWN_UNTIL) -> DataFrame:
     """A topic for every newer or untagged market, learned from the wording of the older tagged ones."""
-    examples = pin(topic.topic_examples(open_market_data(spark, data_dir).markets))
+    examples = pin(topic.topic_examples(MarketData(spark, data_dir).markets))
     known = (F.col("known_topic").isNotNull() & (F.col("accepting_order_timestamp") < listed_before)).eqNullSafe(True)
     model = topic.fit_topic_model(examples.where(known))
     model.save(f"{scratch_folder(spark, 'models')}/topic")
@@ -64,7 +64,7 @@ def suggest_topic(spark: SparkSession, data_dir: str, listed_before: int = TOPIC
 
 def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token in one of four learned liquidity tiers, from 1 for the deepest."""
-    profiles = pin(liquidity.liquidity_profiles(open_market_data(spark, data_dir).prices))
+    profiles = pin(liquidity.liquidity_profiles(MarketData(spark, data_dir).prices))
     tiers = liquidity.fit_tiers(profiles)
     _keep(spark, "liquidity_tiers", asdict(tiers))
     return tiers.assign(profiles)
@@ -72,7 +72,7 @@ def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that suggest spoofing, a mistyped order or a broken feed, ranked by how rare their shape is."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     graded = pin(anomalies.book_grades(data.books, data.tokens))
     shares = store_result(anomalies.fit_grade_shares(graded), scratch_folder(spark, "models"), "grade_shares")
     return anomalies.unusual_books(graded, shares)

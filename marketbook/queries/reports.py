@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import AS_OF, PAIR
-from marketbook.functions.sql import named
+from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
 from marketbook.operators import reports, spot
 from marketbook.operators.flat import join_lists
 from marketbook.plans.dashboard import export_dashboard
-from marketbook.plans.market_data import open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin, scratch_folder
 
 _DEAL = " || ' ' || ".join(reports.FORMATS[name] for name in ("yes_price", "no_price", "guaranteed_profit_percentage"))
@@ -29,16 +29,16 @@ _HEADLINES = {
 
 
 def _movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.token_movers(open_market_data(spark, data_dir).newest_quotes(2))
+    return reports.token_movers(MarketData(spark, data_dir).newest_quotes(2))
 
 
 def _closing(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return reports.closing_soon(open_market_data(spark, data_dir).newest_quotes(), as_of)
+    return reports.closing_soon(MarketData(spark, data_dir).newest_quotes(), as_of)
 
 
 def arbitrage_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets that offer a guaranteed profit in the latest snapshot, the greatest first."""
-    return join_lists(reports.arbitrage_opportunities(open_market_data(spark, data_dir).newest_arbitrage()))
+    return join_lists(reports.arbitrage_opportunities(MarketData(spark, data_dir).newest_arbitrage()))
 
 
 def token_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def top_movers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def widest_spreads(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The quotes with the widest relative spread in the latest snapshot."""
-    return join_lists(reports.widest_spreads(open_market_data(spark, data_dir).newest_quotes(), k))
+    return join_lists(reports.widest_spreads(MarketData(spark, data_dir).newest_quotes(), k))
 
 
 def closing_soon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -73,21 +73,22 @@ def distinct_tags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def spot_mid(spark: SparkSession, data_dir: str, pair: str = PAIR) -> DataFrame:
     """The current price of a pair: the mid of its newest spot book."""
-    newest = spot.spot_mid(open_market_data(spark, data_dir).spot, [pair])
+    newest = spot.spot_mid(MarketData(spark, data_dir).spot, [pair])
     return newest.selectExpr(f"{to_timestamp('retrieve_time')} AS orderbook_ts", "bid_price", "ask_price", "price")
 
 
 def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the data behind the reports was last refreshed."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return reports.last_refresh(data.newest_arbitrage(), spot.spot_mid(data.spot))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export every report as CSV with readable headers, and return one headline for each exported row."""
     exported = export_dashboard(spark, data_dir, scratch_folder(spark, "export"), as_of)
+    columns = ("report", "title", "value", "shown", "refreshed")
     headlines = (
-        exported[name].select(*named(report=repr(name), title=title, value=f"double({value})", shown=shown), "refreshed")
+        assign(exported[name], report=repr(name), title=title, value=f"double({value})", shown=shown).select(*columns)
         for name, (title, value, shown) in _HEADLINES.items()
     )
     return reduce(DataFrame.unionByName, headlines)

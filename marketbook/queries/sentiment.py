@@ -14,12 +14,12 @@ from marketbook.operators.flat import join_lists
 from marketbook.operators.history import token_price_history
 from marketbook.operators.spot import spot_mid
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.market_data import MarketData, open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin
 
 
 def _scores(spark: SparkSession, data_dir: str, pairs: Mapping[str, str], as_of: datetime) -> DataFrame:
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     snapshot, mids = concurrently(spark, data.newest_arbitrage, lambda: pin(spot_mid(data.spot, pairs.values())))
     return sentiment.current_sentiment(snapshot, mids, pairs, as_of)
 
@@ -40,43 +40,45 @@ def sentiment_by_asset(
     return _scores(spark, data_dir, pairs, as_of).drop("bullish", "bearish")
 
 
-def select_asset_questions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, asset: str = ASSET) -> DataFrame:
+def select_asset_questions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, asset: str = ASSET
+) -> DataFrame:
     """The latest snapshot's questions about an asset's price, each with its horizon."""
-    questions = sentiment.select_asset_questions(open_market_data(spark, data_dir).newest_arbitrage(), [asset])
+    questions = sentiment.select_asset_questions(MarketData(spark, data_dir).newest_arbitrage(), [asset])
     return join_lists(sentiment.label_horizon(questions, as_of).drop("asset", "retrieve_time"))
 
 
 def extract_price_target(spark: SparkSession, data_dir: str, asset: str = ASSET) -> DataFrame:
     """The price that each market's question bets on."""
-    questions = open_market_data(spark, data_dir).markets.select("question_id", "question", F.lit(asset).alias("asset"))
+    questions = MarketData(spark, data_dir).markets.select("question_id", "question", F.lit(asset).alias("asset"))
     return sentiment.extract_price_target(questions).drop("asset")
 
 
 def sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bitcoin scores of every past snapshot, each against the spot price of its time."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return sentiment.sentiment_history(data.arbitrage, data.spot)
 
 
 def sentiment_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per horizon, whether past scores foretold the next day's move of the Bitcoin price."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return sentiment.sentiment_track_record(sentiment.sentiment_history(data.arbitrage, data.spot), data.spot)
 
 
 def spot_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each Bitcoin-tagged token's price follows the spot price."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     prices = data.prices_of(filter_by_tags(data.markets, [ASSET]))
     return sentiment.spot_sensitivity(token_price_history(prices), data.spot)
 
 
 def implied_bitcoin_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bitcoin price that each set of mutually exclusive range markets expects, and its uncertainty."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return sentiment.implied_price(_current_bets(data), data.markets)
 
 
 def strike_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per end date, a consistent curve of the chance that Bitcoin finishes above each price."""
-    return strike_curve.strike_curve_fit(_current_bets(open_market_data(spark, data_dir)))
+    return strike_curve.strike_curve_fit(_current_bets(MarketData(spark, data_dir)))

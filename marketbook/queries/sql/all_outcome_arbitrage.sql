@@ -3,7 +3,8 @@ WITH legs AS (
 )
 SELECT
     question_id, retrieve_time, n_tokens::INTEGER AS n_outcomes, count(ask_price)::INTEGER AS n_offered,
-    CASE WHEN n_offered = n_tokens THEN round(sum(ask_price), 6) END AS total_ask, (total_ask < 1) IS TRUE AS is_arbitrage
+    CASE WHEN n_offered = n_tokens THEN round(sum(ask_price), 6) END AS total_ask,
+    (total_ask < 1) IS TRUE AS is_arbitrage
 FROM legs
 JOIN token_price_history USING (token_id)
 WHERE n_tokens >= 2

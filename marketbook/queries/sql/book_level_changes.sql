@@ -4,9 +4,14 @@ WITH steps AS (
     WHERE timestamp_unix IS NOT NULL AND side IN ('bid', 'ask')
     QUALIFY prev_timestamp_unix IS NOT NULL
 ),
-sizes AS (SELECT token_id, lower(side) AS side, timestamp_unix AS time, price, max(size) AS size FROM book_entries GROUP BY ALL),
+sizes AS (
+    SELECT token_id, lower(side) AS side, timestamp_unix AS time, price, max(size) AS size
+    FROM book_entries
+    GROUP BY ALL
+),
 compared AS (
-    SELECT steps.*, price, max(size) FILTER (time = timestamp_unix) AS new, max(size) FILTER (time < timestamp_unix) AS old
+    SELECT steps.*, price, max(size) FILTER (time = timestamp_unix) AS new,
+        max(size) FILTER (time < timestamp_unix) AS old
     FROM (SELECT *, unnest([timestamp_unix, prev_timestamp_unix]) AS time FROM steps) AS ends
     JOIN steps USING (token_id, side, timestamp_unix)
     LEFT JOIN sizes USING (token_id, side, time)

@@ -1,5 +1,6 @@
 WITH offered AS (
-    SELECT token_id, epoch_ms(entry.retrieve_time * 1000) AS retrieve_time, lower(side) AS side, price, sum(size) AS shares
+    SELECT token_id, epoch_ms(entry.retrieve_time * 1000) AS retrieve_time, lower(side) AS side, price,
+        sum(size) AS shares
     FROM book_entries AS entry
     SEMI JOIN newest_sides USING (token_id, time_text, side)
     WHERE size > 0

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT DISTINCT depth_id, currency_pair, retrieve_time, unnest(['bid', 'ask']) AS side, unnest([bids, asks]) AS entries
+    SELECT DISTINCT depth_id, currency_pair, retrieve_time, unnest(['bid', 'ask']) AS side,
+        unnest([bids, asks]) AS entries
     FROM spot_depth
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH orders AS (
-    SELECT *, if(round(cum_shares - shares, 6) < order_size, least(shares, order_size - (cum_shares - shares)), NULL) AS taken
+    SELECT *,
+        if(round(cum_shares - shares, 6) < order_size, least(shares, order_size - (cum_shares - shares)), NULL) AS taken
     FROM depth_curve
     CROSS JOIN (VALUES (100), (1000), (10000)) AS sizes(order_size)
 )

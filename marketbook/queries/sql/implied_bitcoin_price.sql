@@ -4,7 +4,8 @@ WITH bets AS (
         sum(yes_price * target) OVER in_set / sum(yes_price) OVER in_set AS centre
     FROM asset_questions
     JOIN typed_markets USING (question_id)
-    WHERE is_latest AND asset = 'Bitcoin' AND yes_price > 0 AND target > 0 AND neg_risk AND neg_risk_market_id IS NOT NULL
+    WHERE is_latest AND asset = 'Bitcoin' AND yes_price > 0 AND target > 0 AND neg_risk
+        AND neg_risk_market_id IS NOT NULL
     WINDOW in_set AS (PARTITION BY neg_risk_market_id)
 )
 SELECT

@@ -12,5 +12,6 @@ SELECT
     question_id, min(question_id) OVER linked AS group_id, count(*) OVER linked AS group_size,
     count(*) FILTER (accepting_orders) OVER linked AS n_open
 FROM typed_markets
-LEFT JOIN (SELECT id, min(found) AS least_id FROM reached GROUP BY id) ON id = coalesce(condition_id, neg_risk_market_id)
+LEFT JOIN (SELECT id, min(found) AS least_id FROM reached GROUP BY id)
+    ON id = coalesce(condition_id, neg_risk_market_id)
 WINDOW linked AS (PARTITION BY least_id, if(least_id IS NULL, question_id, NULL))

@@ -11,7 +11,8 @@ members AS (
 )
 SELECT
     grain, tag, day, count(*) AS n_quotes, count(DISTINCT question_id) AS n_markets,
-    count(*) - count(market_spread) AS n_one_sided, coalesce(sum(bid_shares), 0) + coalesce(sum(ask_shares), 0) AS shares,
+    count(*) - count(market_spread) AS n_one_sided,
+    coalesce(sum(bid_shares), 0) + coalesce(sum(ask_shares), 0) AS shares,
     median(market_spread) AS median_spread
 FROM members
 WHERE retrieve_time IS NOT NULL

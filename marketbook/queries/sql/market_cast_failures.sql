@@ -5,5 +5,6 @@ missing AS (
 )
 SELECT question_id, column_name, raw_value
 FROM texts
-JOIN (UNPIVOT missing ON COLUMNS(* EXCLUDE question_id) INTO NAME column_name VALUE is_null) USING (question_id, column_name)
+JOIN (UNPIVOT missing ON COLUMNS(* EXCLUDE question_id) INTO NAME column_name VALUE is_null)
+    USING (question_id, column_name)
 WHERE is_null AND raw_value NOT IN ('', 'nan', 'N/A')

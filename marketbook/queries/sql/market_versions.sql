@@ -21,7 +21,8 @@ SELECT
     (
         SELECT count(*)
         FROM pulls
-        WHERE question_id = spans.question_id AND retrieve_time >= valid_from AND (retrieve_time >= valid_to) IS NOT TRUE
+        WHERE question_id = spans.question_id AND retrieve_time >= valid_from
+            AND (retrieve_time >= valid_to) IS NOT TRUE
     ) AS n_pulls,
     state.*
 FROM spans

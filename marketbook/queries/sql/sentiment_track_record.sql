@@ -2,7 +2,8 @@ WITH observations AS (
     SELECT scored.retrieve_time, time_frame, score, arg_min(mid / spot - 1, later.retrieve_time) AS gain
     FROM sentiment_history AS scored
     JOIN spot_mid_history AS later
-        ON later.retrieve_time BETWEEN scored.retrieve_time + INTERVAL 24 HOUR AND scored.retrieve_time + INTERVAL 48 HOUR
+        ON later.retrieve_time BETWEEN scored.retrieve_time + INTERVAL 24 HOUR
+            AND scored.retrieve_time + INTERVAL 48 HOUR
     WHERE currency_pair = 'BTCUSDC' AND mid IS NOT NULL AND score IS NOT NULL
     GROUP BY ALL
 )

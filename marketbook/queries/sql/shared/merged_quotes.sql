@@ -4,14 +4,16 @@ WITH staged_markets AS (
     FROM extract_catalog AS staged
     JOIN catalog_entries AS entry USING (page_id, position)
     WHERE staged.question_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY entry.question_id ORDER BY entry.retrieve_time DESC, page_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY entry.question_id
+        ORDER BY entry.retrieve_time DESC, page_id DESC, position DESC) = 1
 ),
 listings AS (
     SELECT question_id, question, tags, market_end_date, token_id, outcome, winner
     FROM listed_tokens
     ANTI JOIN staged_markets USING (question_id)
     UNION ALL
-    SELECT question_id, wording, tag_text, epoch_ms(thousands * 1000000), token.token_id, token.outcome, token.winner::VARCHAR
+    SELECT question_id, wording, tag_text, epoch_ms(thousands * 1000000), token.token_id, token.outcome,
+        token.winner::VARCHAR
     FROM (SELECT *, unnest(tokens) AS token FROM staged_markets)
 ),
 entries AS (

@@ -6,7 +6,8 @@ WITH winners AS (
         CASE WHEN asset_id NOT IN ('nan', 'N/A') THEN asset_id END AS asset_id,
         CASE WHEN hash NOT IN ('nan', 'N/A') THEN hash END AS hash
     FROM extract_books
-    QUALIFY row_number() OVER (PARTITION BY token_id, timestamp_unix, side ORDER BY retrieve_time DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY token_id, timestamp_unix, side
+        ORDER BY retrieve_time DESC, response_id DESC) = 1
 ),
 applied AS (
     SELECT winners.*, if(stored.token_id IS NULL, 'inserted', 'updated') AS action

@@ -1,2 +1,3 @@
 -- The assets that get a sentiment score, with their spot pairs.
-SELECT * FROM (VALUES ('Bitcoin', 'BTCUSDC'), ('Quorvane', 'QVNUSDC'), ('Tessaline', 'TSLNUSDC')) AS t(asset, currency_pair)
+SELECT *
+FROM (VALUES ('Bitcoin', 'BTCUSDC'), ('Quorvane', 'QVNUSDC'), ('Tessaline', 'TSLNUSDC')) AS t(asset, currency_pair)

@@ -2,7 +2,8 @@
 WITH occasions AS (
     SELECT
         true AS is_current, asset, (SELECT max(retrieve_time) FROM arbitrage_table) AS retrieve_time,
-        (SELECT price FROM spot_cents WHERE currency_pair = listed.currency_pair ORDER BY retrieve_time DESC LIMIT 1) AS spot
+        (SELECT price FROM spot_cents
+            WHERE currency_pair = listed.currency_pair ORDER BY retrieve_time DESC LIMIT 1) AS spot
     FROM scored_assets AS listed
     UNION ALL
     SELECT false, 'Bitcoin', retrieve_time, price
@@ -13,7 +14,8 @@ weights AS (
     SELECT
         occasion.*, horizon.time_frame,
         if(spot > 0, count(target), NULL) AS n_markets,
-        if(spot > 0, coalesce(sum((target - spot) / spot * 100 * yes_price) FILTER (target > spot), 0), NULL) AS bullish,
+        if(spot > 0, coalesce(sum((target - spot) / spot * 100 * yes_price) FILTER (target > spot), 0),
+            NULL) AS bullish,
         if(spot > 0, coalesce(sum((spot - target) / spot * 100 * yes_price) FILTER (target < spot), 0), NULL) AS bearish
     FROM occasions AS occasion
     CROSS JOIN scored_horizons AS horizon

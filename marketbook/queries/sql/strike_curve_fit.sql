@@ -2,7 +2,8 @@
 WITH points AS (
     SELECT market_end_date, target, count(*) AS n_markets, avg(yes_price) AS quoted
     FROM asset_questions
-    WHERE is_latest AND asset = 'Bitcoin' AND contains(words, 'be greater than $') AND yes_price IS NOT NULL AND target > 0
+    WHERE is_latest AND asset = 'Bitcoin' AND contains(words, 'be greater than $') AND yes_price IS NOT NULL
+        AND target > 0
     GROUP BY ALL
 ),
 runs AS (

@@ -2,7 +2,8 @@ WITH aged AS (
     SELECT *, dense_rank() OVER (ORDER BY retrieve_time DESC) AS age FROM price_tracker WHERE retrieve_time IS NOT NULL
 ),
 best AS (
-    SELECT * FROM aged QUALIFY row_number() OVER (PARTITION BY token_id, age ORDER BY list_price DESC, question_id, outcome) = 1
+    SELECT * FROM aged
+    QUALIFY row_number() OVER (PARTITION BY token_id, age ORDER BY list_price DESC, question_id, outcome) = 1
 )
 SELECT
     token_id, newer.question_id, newer.question, newer.tags, newer.outcome,

@@ -11,7 +11,7 @@ from marketbook.functions.sql import assign
 from marketbook.operators import arbitrage, catalog, flat, levels, merge, quotes, reports, responses, sentiment, spot
 from marketbook.operators.typed import with_ladder_totals
 from marketbook.plans import refresh
-from marketbook.plans.market_data import MarketData, open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.sources import staged_csv
 from marketbook.sources.landed import read_catalog_fields, read_feed
 from marketbook.sources.scratch import scratch_folder
@@ -30,15 +30,15 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _asks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arbitrage.best_ask_per_outcome(open_market_data(spark, data_dir).quotes)
+    return arbitrage.best_ask_per_outcome(MarketData(spark, data_dir).quotes)
 
 
 def _movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.token_movers(open_market_data(spark, data_dir).newest_quotes(2)).drop("question_id", "tags")
+    return reports.token_movers(MarketData(spark, data_dir).newest_quotes(2)).drop("question_id", "tags")
 
 
 def _bets_and_spot(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     questions = sentiment.label_horizon(sentiment.select_asset_questions(data.newest_arbitrage()), as_of)
     price = spot.spot_mid(data.spot).agg(F.lit(ASSET).alias("asset"), F.max("price").alias("spot"))
     return sentiment.extract_price_target(questions), price
@@ -105,7 +105,7 @@ def split_book_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_books_to_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored book side with each market that lists its token, before its ladder is exploded."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     sides = with_ladder_totals(levels.join_books_to_markets(data.books, data.tokens))
     times = ("orderbook_timestamp", "retrieve_time", "market_end_date")
     return sides.select("question_id", "outcome", "token_id", *times, "side", "n_levels")
@@ -113,13 +113,13 @@ def join_books_to_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every level of every stored book, also of tokens that no market lists."""
-    entries = levels.explode_levels(open_market_data(spark, data_dir).books)
+    entries = levels.explode_levels(MarketData(spark, data_dir).books)
     return entries.select("token_id", "timestamp_unix", "side", "price", "shares")
 
 
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best prices and the depth of each listed token in each snapshot."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     tops = quotes.top_of_book(data.books, data.tokens)
     return tops.select("question_id", "outcome", "token_id", "retrieve_time", *quotes.POOLED_SIDES)
 
@@ -154,12 +154,12 @@ def flag_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot of the arbitrage table, which the arbitrage and sentiment reports read."""
-    return flat.join_lists(open_market_data(spark, data_dir).newest_arbitrage())
+    return flat.join_lists(MarketData(spark, data_dir).newest_arbitrage())
 
 
 def last_n_snapshots(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The newest snapshots of the quotes, which the mover, spread and closing reports read."""
-    return flat.join_lists(open_market_data(spark, data_dir).newest_quotes(n).drop("market_end_date"))
+    return flat.join_lists(MarketData(spark, data_dir).newest_quotes(n).drop("market_end_date"))
 
 
 def top_gainers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -179,12 +179,12 @@ def top_absolute_movers(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arbitrage report with the headers and formats of its export."""
-    return reports.label_report(reports.arbitrage_opportunities(open_market_data(spark, data_dir).newest_arbitrage()))
+    return reports.label_report(reports.arbitrage_opportunities(MarketData(spark, data_dir).newest_arbitrage()))
 
 
 def label_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon that each Bitcoin price question had in each snapshot."""
-    questions = sentiment.label_horizon(sentiment.select_asset_questions(open_market_data(spark, data_dir).arbitrage))
+    questions = sentiment.label_horizon(sentiment.select_asset_questions(MarketData(spark, data_dir).arbitrage))
     return questions.select("question_id", "market_id", "retrieve_time", "time_frame")
 
 
@@ -202,7 +202,7 @@ def sentiment_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of every past Bitcoin score."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     scores = sentiment.label_sentiment(sentiment.sentiment_history(data.arbitrage, data.spot))
     return scores.select("retrieve_time", "time_frame", "score", "label")
 
@@ -211,7 +211,7 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the spot load: the levels that it would insert or update. Nothing is written."""
     landed = spot.depth_levels(read_feed(spark, data_dir, "spot_depth"))
     keys = ["currency_pair", "retrieve_time", "side", "price"]
-    merged = merge.upsert(open_market_data(spark, data_dir).spot, landed, keys, ["depth_id", "position"])
+    merged = merge.upsert(MarketData(spark, data_dir).spot, landed, keys, ["depth_id", "position"])
     return assign(merged, action=merge.ACTION).where(F.col("action") != merge.KEPT).select(*schemas.SPOT, "action")
 
 
@@ -225,7 +225,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the typed spot levels as CSV, and return the numbers that the files spell."""
-    path = staged_csv.write_csv(open_market_data(spark, data_dir).spot, scratch_folder(spark, "export"), "spot")
+    path = staged_csv.write_csv(MarketData(spark, data_dir).spot, scratch_folder(spark, "export"), "spot")
     texts = staged_csv.read_csv_as_text(spark, path, schemas.SPOT)
     return texts.selectExpr(*(f"cast({name} AS {kind})" for name, kind in schemas.SPOT.items()))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbook.plans.market_data import open_market_data
 from marketbook.sources.scratch import scratch_folder
 from marketbook.streaming import books, spot
 
@@ -14,8 +13,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arbitrage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each pull in which both books of a two-outcome market ask less than a dollar together."""
-    markets = open_market_data(spark, data_dir).markets
-    return books.stream_arbitrage_alerts(spark, data_dir, scratch_folder(spark, "stream"), markets)
+    return books.stream_arbitrage_alerts(spark, data_dir, scratch_folder(spark, "stream"), warehouse=data_dir)
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook.operators import audits, typed
 from marketbook.operators.flat import join_lists, nested_to_json
 from marketbook.plans import refresh
-from marketbook.plans.market_data import MarketData, open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.session import with_settings
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.staged_csv import read_csv_as_text, write_csv
@@ -16,7 +16,8 @@ from marketbook.sources.warehouse import ARBITRAGE, DERIVED_TABLES, LEVELS, QUOT
 
 QUOTES_BY_RISK_KIND = """
     WITH quoted AS (
-        SELECT question_id, retrieve_time, count(*) AS n_quotes, sum(list_price) AS prices, count(list_price) AS n_prices
+        SELECT question_id, retrieve_time, count(*) AS n_quotes,
+               sum(list_price) AS prices, count(list_price) AS n_prices
         FROM quotes
         WHERE retrieve_time IS NOT NULL
         GROUP BY question_id, retrieve_time
@@ -97,7 +98,7 @@ def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's tags as one list, whichever way the raw table spells them."""
-    markets = open_market_data(spark, data_dir).markets
+    markets = MarketData(spark, data_dir).markets
     return join_lists(markets.selectExpr("question_id", "array_size(tags) AS n_tags", "tags"))
 
 
@@ -105,7 +106,7 @@ def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome token of the stored markets, with its market's attributes."""
     token = ("position", "token_id", "outcome", "price", "winner")
     market = ("question", "tags", "accepting_orders", "market_end_date")
-    return join_lists(open_market_data(spark, data_dir).tokens.select("question_id", *token, *market))
+    return join_lists(MarketData(spark, data_dir).tokens.select("question_id", *token, *market))
 
 
 def market_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +126,10 @@ def audit_bigint_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored book rows that would silently vanish from the derived tables or distort them."""
-    data = open_market_data(spark, data_dir)
+    data = MarketData(spark, data_dir)
     return audits.book_quality_audit(data.books_raw, data.tokens)
+
+
+def pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in the stored history: daily pulls that were missed, and pulls that came in short."""
+    return audits.pull_health(MarketData(spark, data_dir).books_raw)

@@ -15,10 +15,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a single file. A folder has none of its own."""
+    """The size of the single file at the path, and 0 if there is a folder or nothing."""
     system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:

@@ -20,7 +20,8 @@ from marketbook.operators.spot import depth_levels
 
 def read_documents(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """One row per complete JSON object in the files, with the declared columns."""
-    documents = assign_once(spark.read.text(path, lineSep="\n"), document=parse_json("value", schemas.struct_of(columns)))
+    lines = spark.read.text(path, lineSep="\n")
+    documents = assign_once(lines, document=parse_json("value", schemas.struct_of(columns)))
     return documents.where("document IS NOT NULL").select("document.*")
 
 

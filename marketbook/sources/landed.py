@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
+from marketbook.sources.spread import spread
 
 
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
@@ -25,3 +26,8 @@ def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only by way of a pattern, and the braces make the name one.
     return reader.parquet(f"{landing}/{{{feed}.parquet}}")
+
+
+def spread_responses(responses: DataFrame, landing: str) -> DataFrame:
+    """Book responses spread over the cores, if they come from too few row groups to parse them in parallel."""
+    return spread(responses, f"{landing}/token_books.parquet")

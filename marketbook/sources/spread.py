@@ -1,7 +1,5 @@
 """Keeping all cores busy on a table that is a single file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from marketbook.sources import files
@@ -10,12 +8,12 @@ _WORTHWHILE_BYTES = 1 << 20
 _USUAL_ROW_GROUP_BYTES = 64 << 20
 
 
-def spread(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of the Parquet table at `path` out to all cores, if its scan would leave most of them idle.
 
     A row group is read by one task, and parsing its rows costs far more than moving them. Folders and large files
-    have row groups enough and are never shuffled for this. The `keys` should be nearly unique.
+    have row groups enough and are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     narrow = _WORTHWHILE_BYTES <= files.size_in_bytes(rows.sparkSession, path) < cores * _USUAL_ROW_GROUP_BYTES
-    return rows.repartition(cores, *keys) if narrow else rows
+    return rows.repartition(cores) if narrow else rows

@@ -1,5 +1,8 @@
 """The warehouse: a folder with three raw tables that loads add to, and six tables derived from them."""
 
+import threading
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from marketbook import schemas
@@ -36,13 +39,25 @@ ARBITRAGE = TableSpec("arbitrage", schemas.ARBITRAGE, BY_SNAPSHOT_DAY)
 RAW_TABLES = (MARKETS_RAW, BOOKS_RAW, SPOT_RAW)
 DERIVED_TABLES = (MARKETS, BOOKS, SPOT, LEVELS, QUOTES, ARBITRAGE)
 
+# Loads that run side by side all mark the same tables as stale.
+_marking = threading.RLock()
+
+
+def is_current(spark: SparkSession, warehouse: str, spec: TableSpec) -> bool:
+    """Whether a derived table is stored in full and nothing has been loaded since."""
+    with _marking:
+        return files.read_note(spark, f"{warehouse}/_status/{spec.name}") == "current"
+
 
-def mark_refreshed(spark: SparkSession, warehouse: str, refreshed: bool) -> None:
-    """Record whether the six derived tables are complete and agree with the raw ones."""
-    if is_refreshed(spark, warehouse) != refreshed:
-        files.write_note(spark, f"{warehouse}/_status", "refreshed" if refreshed else "stale")
+def mark_current(spark: SparkSession, warehouse: str, spec: TableSpec) -> None:
+    """Record that a stored derived table agrees with the raw tables."""
+    with _marking:
+        files.write_note(spark, f"{warehouse}/_status/{spec.name}", "current")
 
 
-def is_refreshed(spark: SparkSession, warehouse: str) -> bool:
-    """Whether a refresh has run to its end since the last load."""
-    return files.read_note(spark, f"{warehouse}/_status") == "refreshed"
+def mark_stale(spark: SparkSession, warehouse: str, specs: Iterable[TableSpec] = DERIVED_TABLES) -> None:
+    """Record that stored derived tables must not be read, before they or the raw tables change."""
+    with _marking:
+        for spec in specs:
+            if is_current(spark, warehouse, spec):
+                files.write_note(spark, f"{warehouse}/_status/{spec.name}", "stale")

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import HOUR, epoch_date, period_number
@@ -10,34 +11,42 @@ from marketbook.operators.arbitrage import MARKET_SNAPSHOT, binary_legs
 from marketbook.operators.joins import key_set
 from marketbook.operators.ordered import newest_rows, with_previous
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, RESPONSE_ORDER, best_prices
-from marketbook.session import with_settings
-from marketbook.sources.landed import stream_feed
+from marketbook.plans.market_data import MarketData
+from marketbook.sources.landed import spread_responses
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning, TableSpec
 from marketbook.sources.warehouse import BY_PULL_DAY
-from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
+from marketbook.streaming.runner import CATCH_UP, Pace, arrivals, follow, keep_newest
 
 SMALLEST_JUMP = 0.05
 
-_RESPONSE = {"response_id": "bigint", "token_id": "string", "retrieve_time": "bigint", "timestamp_unix": "bigint"}
 _DISTINCT_BOOK = ["token_id", "hash"]
+_RESPONSE = {"response_id": "bigint", "token_id": "string", "retrieve_time": "bigint"}
+_TIMED = {**_RESPONSE, "timestamp_unix": "bigint"}
 
+# What the jobs remember of the responses.
+PULL_ASKS = TableSpec("pull_asks", {**_TIMED, "ask_price": "double"}, BY_PULL_DAY)
+MIDS = TableSpec("response_mids", {**_TIMED, "mid": "double"}, BY_PULL_DAY)
+SIGHTINGS = TableSpec("book_sightings", {**_RESPONSE, "hash": "string"}, BY_PULL_DAY)
+
+# Their results.
 LATEST_QUOTES = TableSpec(
     "latest_quotes",
-    {"token_id": "string", **_RESPONSE, "bid_price": "double", "ask_price": "double", "mid": "double"},
+    {"token_id": "string", **_TIMED, "bid_price": "double", "ask_price": "double", "mid": "double"},
     Partitioning("id_bucket", "pmod(xxhash64(token_id), 4)"),
 )
-PULL_ASKS = TableSpec("pull_asks", {**_RESPONSE, "ask_price": "double"}, BY_PULL_DAY)
 ALERTS = TableSpec(
     "arbitrage_alerts",
-    {"question_id": "string", "retrieve_time": "bigint", "first_ask": "double", "second_ask": "double", "profit_pct": "double"},
+    {
+        "question_id": "string",
+        "retrieve_time": "bigint",
+        "first_ask": "double",
+        "second_ask": "double",
+        "profit_pct": "double",
+    },
     BY_PULL_DAY,
 )
-MIDS = TableSpec("response_mids", {**_RESPONSE, "mid": "double"}, BY_PULL_DAY)
-JUMPS = TableSpec("price_jumps", {**_RESPONSE, "prev_mid": "double", "mid": "double", "mid_change": "double"}, BY_PULL_DAY)
-SIGHTINGS = TableSpec(
-    "book_sightings", {"response_id": "bigint", "token_id": "string", "hash": "string", "retrieve_time": "bigint"}, BY_PULL_DAY
-)
+JUMPS = TableSpec("price_jumps", {**_TIMED, "prev_mid": "double", "mid": "double", "mid_change": "double"}, BY_PULL_DAY)
 DISTINCT_BOOKS = TableSpec(
     "distinct_books",
     {
@@ -53,54 +62,92 @@ DISTINCT_BOOKS = TableSpec(
 )
 
 
-def update_latest_quotes(responses: DataFrame, store: str) -> None:
+def _price_stream(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
+    return best_prices(spread_responses(arrivals(spark, landing, "token_books", pace), landing))
+
+
+def update_latest_quotes(prices: DataFrame, store: str) -> None:
     """Keep each token's newest usable response. A late one overwrites nothing, and a failed one erases nothing."""
-    keep_newest(LATEST_QUOTES.at(responses.sparkSession, store), best_prices(responses), ["token_id"], RESPONSE_ORDER)
+    keep_newest(LATEST_QUOTES.at(prices.sparkSession, store), prices, ["token_id"], RESPONSE_ORDER)
 
 
-def update_alerts(responses: DataFrame, store: str, legs: DataFrame) -> None:
-    """Note each token's newest ask per pull, and price the `binary_legs` again on the days that got new ones."""
-    spark = responses.sparkSession
-    asks = PULL_ASKS.at(spark, store)
-    days = keep_newest(asks, best_prices(responses), PULLED_TOKEN, RESPONSE_ORDER)
-    pairs = (
-        asks.read(days)
-        .join(legs, "token_id")
-        .groupBy(*MARKET_SNAPSHOT)
-        .agg(*named(first_ask="max(IF(position = 1, ask_price, NULL))", second_ask="max(IF(position = 2, ask_price, NULL))"))
+def stream_latest_quotes(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep and return a table of every token's current best bid and ask."""
+    follow(_price_stream(spark, landing, pace), store, LATEST_QUOTES.name, update_latest_quotes, pace)
+    return LATEST_QUOTES.at(spark, store).read()
+
+
+def arbitrage_alerts(asks: DataFrame, legs: DataFrame) -> DataFrame:
+    """The pulls in which a market's `binary_legs` cost under a dollar together, from one ask per token and pull."""
+    both = named(
+        first_ask="max(ask_price) FILTER (WHERE position = 1)",
+        second_ask="max(ask_price) FILTER (WHERE position = 2)",
     )
-    alerts = assign(pairs.where("round(first_ask + second_ask, 6) < 1"), profit_pct="(1 - (first_ask + second_ask)) * 100")
-    ALERTS.at(spark, store).replace_partitions(alerts, days)
+    pairs = asks.join(legs, "token_id").groupBy(*MARKET_SNAPSHOT).agg(*both)
+    cheap = pairs.where("round(first_ask + second_ask, 6) < 1")
+    return assign(cheap, profit_pct="(1 - (first_ask + second_ask)) * 100")
+
+
+def update_alerts(prices: DataFrame, store: str, legs: DataFrame) -> None:
+    """Note each token's newest ask per pull, and find the alerts again on the days that got new ones."""
+    spark = prices.sparkSession
+    asks = PULL_ASKS.at(spark, store)
+    days = keep_newest(asks, prices, PULLED_TOKEN, RESPONSE_ORDER)
+    ALERTS.at(spark, store).replace_partitions(arbitrage_alerts(asks.read(days), legs), days)
+
+
+def stream_arbitrage_alerts(
+    spark: SparkSession, landing: str, store: str, warehouse: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep and return a table of the pulls in which both tokens of a binary market cost under a dollar together.
+
+    The two books may arrive in different batches, and a newer response of the same pull can withdraw an alert. Each
+    batch reads the warehouse's markets anew, so a running stream sees markets that were loaded after it started.
+    """
+
+    def update(prices: DataFrame, folder: str) -> None:
+        update_alerts(prices, folder, binary_legs(MarketData(prices.sparkSession, warehouse).markets))
+
+    follow(_price_stream(spark, landing, pace), store, ALERTS.name, update, pace)
+    return ALERTS.at(spark, store).read()
 
 
 def price_jumps(mids: DataFrame, smallest: float = SMALLEST_JUMP) -> DataFrame:
     """The responses whose mid lies at least `smallest` from that of the token's preceding one."""
     hour_of_pull = f"struct(retrieve_time, {period_number('timestamp_unix', HOUR)})"
-    steps = with_previous(mids, ["token_id"], RESPONSE_ORDER, hour_of_pull, "mid").withColumnRenamed("previous", "prev_mid")
-    return assign(steps, mid_change="round(mid - prev_mid, 6)").where(f"abs(mid_change) >= {float(smallest)}D")
+    steps = with_previous(mids, ["token_id"], RESPONSE_ORDER, hour_of_pull, "mid")
+    changes = assign(steps.withColumnRenamed("previous", "prev_mid"), mid_change="round(mid - prev_mid, 6)")
+    return changes.where(F.abs("mid_change") >= smallest)
 
 
-def update_jumps(responses: DataFrame, store: str, smallest: float = SMALLEST_JUMP) -> None:
+def update_jumps(prices: DataFrame, store: str, smallest: float = SMALLEST_JUMP) -> None:
     """Note the batch's mids, and find the jumps again from the first day that it touches.
 
     That is normally just today. Of the days before, only each token's last mid takes part.
     """
-    spark = responses.sparkSession
+    spark = prices.sparkSession
     table = MIDS.at(spark, store)
-    touched = keep_newest(table, best_prices(responses).where("mid IS NOT NULL"), ["response_id"], ["response_id"])
+    touched = keep_newest(table, prices.where("mid IS NOT NULL"), ["response_id"])
     if not touched:
         return
     days = table.partitions()
-    settled, reopened = days[: days.index(touched[0])], days[days.index(touched[0]) :]
+    settled, reopened = [day for day in days if day < touched[0]], [day for day in days if day >= touched[0]]
     mids = assign(table.read(reopened), reopened="true")
     if settled:
         earlier = table.read(settled).join(key_set(mids.select("token_id")), "token_id", "left_semi")
-        last_settled = newest_rows(earlier, ["token_id"], RESPONSE_ORDER)
-        mids = mids.unionByName(assign(last_settled, reopened="false"))
+        mids = mids.unionByName(assign(newest_rows(earlier, ["token_id"], RESPONSE_ORDER), reopened="false"))
     jumps = price_jumps(mids, smallest).where("reopened").selectExpr(*JUMPS.columns)
     JUMPS.at(spark, store).replace_partitions(jumps, reopened)
 
 
+def stream_price_jumps(
+    spark: SparkSession, landing: str, store: str, smallest: float = SMALLEST_JUMP, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep and return a table of mid price jumps. A late response takes its place in time, not in arrival."""
+    follow(_price_stream(spark, landing, pace), store, JUMPS.name, partial(update_jumps, smallest=smallest), pace)
+    return JUMPS.at(spark, store).read()
+
+
 def distinct_books(sightings: DataFrame) -> DataFrame:
     """One row per token and hash, from one sighting per response."""
     return sightings.groupBy(*_DISTINCT_BOOK).agg(
@@ -114,52 +161,25 @@ def distinct_books(sightings: DataFrame) -> DataFrame:
     )
 
 
-def update_distinct_books(responses: DataFrame, store: str) -> None:
+def update_distinct_books(seen: DataFrame, store: str) -> None:
     """Note the batch's sightings, and count again just the books that it saw."""
-    spark = responses.sparkSession
-    seen = responses.where(f"hash != '' AND {ANSWERED}")
+    spark = seen.sparkSession
     sightings, table = SIGHTINGS.at(spark, store), DISTINCT_BOOKS.at(spark, store)
-    keep_newest(sightings, seen, ["response_id"], ["response_id"])
+    keep_newest(sightings, seen, ["response_id"])
     if not table.exists():
         table.replace(distinct_books(sightings.read()))
         return
     table.finish_change()
     books = key_set(seen.select(*_DISTINCT_BOOK))
-    # A late sighting can move a book to an earlier day. Its old row lies on the day of one of its other sightings.
     affected = pin(sightings.read().join(books, _DISTINCT_BOOK, "left_semi"))
+    # A late sighting can move a book to an earlier day. Its old row lies on the day of one of its other sightings.
     days = sightings.partitions_of(affected)
     others = table.read(days).join(books, _DISTINCT_BOOK, "left_anti")
     table.replace_partitions(distinct_books(affected).unionByName(others), days)
 
 
-def _follow_books(spark: SparkSession, landing: str, store: str, result: TableSpec, update, pace: Pace) -> DataFrame:
-    responses = stream_feed(with_settings(spark), landing, "token_books", pace.files_per_batch)
-    follow(responses, store, result.name, update, pace)
-    return result.at(spark, store).read()
-
-
-def stream_latest_quotes(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep and return a table of every token's current best bid and ask."""
-    return _follow_books(spark, landing, store, LATEST_QUOTES, update_latest_quotes, pace)
-
-
-def stream_arbitrage_alerts(
-    spark: SparkSession, landing: str, store: str, markets: DataFrame, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep and return a table of the pulls in which both tokens of a binary market cost under a dollar together.
-
-    The two books may arrive in different batches. A newer response of the same pull can withdraw an alert.
-    """
-    return _follow_books(spark, landing, store, ALERTS, partial(update_alerts, legs=binary_legs(markets)), pace)
-
-
-def stream_price_jumps(
-    spark: SparkSession, landing: str, store: str, smallest: float = SMALLEST_JUMP, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep and return a table of mid price jumps. A late response takes its place in time, not in arrival."""
-    return _follow_books(spark, landing, store, JUMPS, partial(update_jumps, smallest=smallest), pace)
-
-
 def stream_distinct_books(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return a table of the distinct books by the venue's hash, with how long each stayed unchanged."""
-    return _follow_books(spark, landing, store, DISTINCT_BOOKS, update_distinct_books, pace)
+    seen = arrivals(spark, landing, "token_books", pace).where(f"hash != '' AND {ANSWERED}")
+    follow(seen.selectExpr(*SIGHTINGS.columns), store, DISTINCT_BOOKS.name, update_distinct_books, pace)
+    return DISTINCT_BOOKS.at(spark, store).read()

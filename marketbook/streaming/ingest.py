@@ -13,12 +13,10 @@ from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.load import load_books, load_markets, load_spot
-from marketbook.session import with_settings
-from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import TableSpec
 from marketbook.sources.warehouse import BY_PULL_DAY
-from marketbook.streaming.runner import CATCH_UP, follow, keep_newest
+from marketbook.streaming.runner import Pace, arrivals, follow, keep_newest
 
 WANTED_TOKENS = TableSpec("wanted_tokens", {"retrieve_time": "bigint", "token_id": "string"}, BY_PULL_DAY)
 
@@ -32,7 +30,7 @@ def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TA
 
     def note_wanted() -> None:
         wanted = splittable(open_token_ids(entries, tags))
-        days = keep_newest(WANTED_TOKENS.at(spark, warehouse), wanted, PULLED_TOKEN, PULLED_TOKEN)
+        days = keep_newest(WANTED_TOKENS.at(spark, warehouse), wanted, PULLED_TOKEN)
         held = HELD_RESPONSES.at(spark, warehouse)
         held.finish_change()
         if set(days) & set(held.partitions()):
@@ -50,7 +48,7 @@ def fold_responses(responses: DataFrame, warehouse: str) -> None:
     concurrently(
         spark,
         lambda: _load_wanted(responses, wanted, warehouse),
-        lambda: keep_newest(HELD_RESPONSES.at(spark, warehouse), unasked, ["response_id"], ["response_id"]),
+        lambda: keep_newest(HELD_RESPONSES.at(spark, warehouse), unasked, ["response_id"]),
     )
 
 
@@ -75,9 +73,10 @@ def ingest_snapshots(
     The tables end up as one batch load of all files would leave them, however the files were spread over batches and
     calls. The catalog goes before the books, since it says which of them are wanted. Spot needs neither.
     """
+    pace = Pace(files_per_batch)
 
     def catch_up(feed: str, fold) -> None:
-        follow(stream_feed(with_settings(spark), landing, feed, files_per_batch), warehouse, feed, fold, CATCH_UP)
+        follow(arrivals(spark, landing, feed, pace), warehouse, feed, fold, pace)
 
     def venue_feeds() -> None:
         catch_up("catalog_pages", partial(fold_pages, tags=tuple(tags)))

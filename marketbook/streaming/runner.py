@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators.ordered import newest_rows
+from marketbook.session import with_settings
+from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Table
 
@@ -24,6 +26,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def arrivals(spark: SparkSession, landing: str, feed: str, pace: Pace) -> DataFrame:
+    """A landed feed as a stream whose batches run with the job settings."""
+    return stream_feed(with_settings(spark), landing, feed, pace.files_per_batch)
+
+
 def follow(stream: DataFrame, store: str, name: str, apply: Callable[[DataFrame, str], None], pace: Pace) -> None:
     """Call `apply(batch, store)` for each batch. Progress is kept in the store, so a restart reads only new files."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -35,12 +42,13 @@ def follow(stream: DataFrame, store: str, name: str, apply: Callable[[DataFrame,
         query.stop()
 
 
-def keep_newest(table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[str]:
-    """Merge a batch into a table that holds the greatest `version` of each key, and return the partitions it touched.
+def keep_newest(table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> list[str]:
+    """Merge a batch into a table that holds one row per key, and return the partitions that it touched.
 
-    A key's partition must not depend on its version.
+    The row with the greatest `version` stays; without one, rows with equal keys are taken to be copies. A key's
+    partition must not depend on its version.
     """
-    rows = batch.selectExpr(*table.spec.columns)
+    rows, version = batch.selectExpr(*table.spec.columns), version or keys
     if not table.exists():
         table.replace(newest_rows(rows, keys, version))
         return table.partitions()

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,10 @@ from marketbook.functions.times import DAY, HOUR, epoch_date, period_number, to_
 from marketbook.operators.ordered import ROWS_SO_FAR, over, price_as_of
 from marketbook.operators.responses import usable_responses
 from marketbook.operators.spot import SPOT_PULL, depth_mids
-from marketbook.session import with_settings
-from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import NULL_PARTITION, Partitioning, TableSpec
 from marketbook.sources.warehouse import BY_PULL_DAY
-from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
+from marketbook.streaming.runner import CATCH_UP, Pace, arrivals, follow, keep_newest
 
 # Two pulls at least this many seconds apart have an outage between them.
 OUTAGE_SECONDS = HOUR
@@ -50,7 +47,8 @@ STAMPED_BOOKS = TableSpec(
 
 def hourly_candles(pulls: DataFrame) -> DataFrame:
     """Open, high, low and close of each pair's mid per UTC clock hour."""
-    hours = assign(pulls.where("mid IS NOT NULL"), hour_start=to_timestamp(f"{period_number('retrieve_time', HOUR)} * {HOUR}"))
+    hour_start = to_timestamp(f"{period_number('retrieve_time', HOUR)} * {HOUR}")
+    hours = assign(pulls.where("mid IS NOT NULL"), hour_start=hour_start)
     return hours.groupBy("currency_pair", "hour_start").agg(
         *named(
             open="min_by(mid, retrieve_time)",
@@ -73,7 +71,8 @@ def update_candles(responses: DataFrame, store: str) -> None:
 def hourly_stretches(pulls: DataFrame) -> DataFrame:
     """Each pair's distinct pulls summed up per clock hour. No outage fits between two pulls of one hour."""
     hours = pulls.groupBy("currency_pair", *named(hour=period_number("retrieve_time", OUTAGE_SECONDS)))
-    return hours.agg(*named(first_pull="min(retrieve_time)", last_pull="max(retrieve_time)", n_pulls="count(*)")).drop("hour")
+    summary = named(first_pull="min(retrieve_time)", last_pull="max(retrieve_time)", n_pulls="count(*)")
+    return hours.agg(*summary).drop("hour")
 
 
 def sessions_of(stretches: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def update_sessions(responses: DataFrame, store: str) -> None:
     """Note the batch's pulls, sum up their days by the hour, and cut the sessions anew from those sums."""
     spark = responses.sparkSession
     pulls, stretches = PULL_TIMES.at(spark, store), STRETCHES.at(spark, store)
-    days = keep_newest(pulls, responses, SPOT_PULL, SPOT_PULL)
+    days = keep_newest(pulls, responses, SPOT_PULL)
     stretches.replace_partitions(hourly_stretches(pulls.read(days)), days)
     SESSIONS.at(spark, store).replace(sessions_of(stretches.read()))
 
@@ -110,14 +109,14 @@ def _with_neighbours(days: Iterable[str], step: int) -> set[str]:
     return {*days, *neighbours}
 
 
-def update_stamped_books(arrivals: DataFrame, store: str) -> None:
+def update_stamped_books(batch: DataFrame, store: str) -> None:
     """Take in a batch of both feeds. A day's books are stamped again if it got books, or it or its eve got pulls."""
-    spark = arrivals.sparkSession
+    spark = batch.sparkSession
     pulls, table = PULL_MIDS.at(spark, store), STAMPED_BOOKS.at(spark, store)
     table.finish_change()
-    arrivals = pin(arrivals)
-    new_books = arrivals.where("response_id IS NOT NULL").selectExpr(*_TIMED_BOOK)
-    pull_days = keep_newest(pulls, arrivals.where("depth_id IS NOT NULL"), SPOT_PULL, ["depth_id"])
+    batch = pin(batch)
+    new_books = batch.where("response_id IS NOT NULL").selectExpr(*_TIMED_BOOK)
+    pull_days = keep_newest(pulls, batch.where("depth_id IS NOT NULL"), SPOT_PULL, ["depth_id"])
     days = _with_neighbours(pull_days, +1).union(table.partitions_of(new_books))
     books = table.read(days, _TIMED_BOOK).unionByName(new_books).distinct()
     table.replace_partitions(stamp_with_spot(books, pulls.read(_with_neighbours(days, -1))), days)
@@ -125,15 +124,15 @@ def update_stamped_books(arrivals: DataFrame, store: str) -> None:
 
 def stream_spot_candles(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return hourly candles of each pair's mid. A pull that is sent again replaces its earlier version."""
-    responses = stream_feed(with_settings(spark), landing, "spot_depth", pace.files_per_batch)
+    responses = arrivals(spark, landing, "spot_depth", pace)
     follow(responses, store, CANDLES.name, update_candles, pace)
     return CANDLES.at(spark, store).read()
 
 
 def stream_spot_sessions(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return each pair's uninterrupted runs of pulls, with the outage after each. A late pull can join two."""
-    responses = stream_feed(with_settings(spark), landing, "spot_depth", pace.files_per_batch)
-    follow(responses, store, SESSIONS.name, update_sessions, pace)
+    responses = arrivals(spark, landing, "spot_depth", pace)
+    follow(responses.select(*SPOT_PULL), store, SESSIONS.name, update_sessions, pace)
     return SESSIONS.at(spark, store).read()
 
 
@@ -141,8 +140,7 @@ def stream_books_with_spot(
     spark: SparkSession, landing: str, store: str, pair: str = PAIR, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep and return every usable book with the spot price that held at its own time, whichever feed runs ahead."""
-    feed = partial(stream_feed, with_settings(spark), landing, files_per_batch=pace.files_per_batch)
-    books = usable_responses(feed("token_books")).selectExpr(*_TIMED_BOOK)
-    pulls = depth_mids(feed("spot_depth").where(F.col("currency_pair") == pair))
+    books = usable_responses(arrivals(spark, landing, "token_books", pace)).selectExpr(*_TIMED_BOOK)
+    pulls = depth_mids(arrivals(spark, landing, "spot_depth", pace).where(F.col("currency_pair") == pair))
     follow(books.unionByName(pulls, allowMissingColumns=True), store, STAMPED_BOOKS.name, update_stamped_books, pace)
     return STAMPED_BOOKS.at(spark, store).read()

@@ -15,7 +15,9 @@ STORED_PULLS = [NOW - hours * 3600 for hours in (400, 300, 250, 204, 180, 156, 1
 LANDED_PULLS = [STORED_PULLS[3] + 60, NOW + DAY, NOW + DAY + 7200, NOW + 2 * DAY]
 MISSING = [None, "", "nan", "N/A"]
 PAIRS = ["BTCUSDC"] * 4 + ["QVNUSDC", "btcusdc"]
-TAGS = ["Sports", "SPORTS", "Sports ", "Bitcoin", "crypto", "Crypto Prices", "Film, TV", "Women's Chess", "Édition", "文化"]
+TAGS = [
+    "Sports", "SPORTS", "Sports ", "Bitcoin", "crypto", "Crypto Prices", "Film, TV", "Women's Chess", "Édition", "文化"
+]
 OUTCOMES = [["Yes", "No"]] * 6 + [["Yes", "YES"], ["Home", "Draw", "Away"], [None, "No"], [None, None], ["Yes"]]
 TEAMS = ["Otters", "Herons", "de Newts", "Pikes", "Gales"]
 QUESTIONS = [
@@ -67,9 +69,14 @@ class _Dice(Random):
     def levels(self, side: str) -> list[tuple[str, str]]:
         """Prices and sizes as text, on a grid so coarse that they repeat and books cross."""
         low = 8 if side == "bid" else 17
-        prices = (self.spoil(self.randrange(low, low + 12) / 40, 0.0, 1.0, chance=0.02) for _ in range(self.randrange(1, 6)))
+        prices = (
+            self.spoil(self.randrange(low, low + 12) / 40, 0.0, 1.0, chance=0.02) for _ in range(self.randrange(1, 6))
+        )
         levels = [
-            (self.spoil(str(price), f"{price}0", f"{price}e0", "n/a", ""), self.choice(["0", "50", "50", "33.3", "66.7", "900"]))
+            (
+                self.spoil(str(price), f"{price}0", f"{price}e0", "n/a", ""),
+                self.choice(["0", "50", "50", "33.3", "66.7", "900"]),
+            )
             for price in prices
         ]
         return self.spoil(levels, [], chance=0.05)
@@ -77,7 +84,10 @@ class _Dice(Random):
     def spot_levels(self, side: str) -> list[list[str]]:
         """Spot prices and volumes as text."""
         start = 9_990_000 if side == "bid" else 10_000_001
-        return [[f"{(start + self.randrange(4) * 2500) / 100:.8f}", str(self.randrange(9))] for _ in range(self.randrange(4))]
+        return [
+            [f"{(start + self.randrange(4) * 2500) / 100:.8f}", str(self.randrange(9))]
+            for _ in range(self.randrange(4))
+        ]
 
     def delivered(self, rows: list) -> list:
         """The rows out of order, and some of them twice."""
@@ -130,7 +140,9 @@ def _raw_books(dice: _Dice, token_ids: list[str]) -> list[dict]:
                 rows[token, row["timestamp_unix"], row["side"]] = row
     # The newest pulls yield no snapshot, because they hold nothing but a token that no market lists.
     stray = {"token_id": "9" * 78, "side": "ask", "orderbook": '{"0.5": 1}'}
-    return [*rows.values(), *({**stray, "timestamp_unix": str(time), "retrieve_time": str(time)} for time in (NOW, NOW - 1))]
+    return [
+        *rows.values(), *({**stray, "timestamp_unix": str(time), "retrieve_time": str(time)} for time in (NOW, NOW - 1))
+    ]
 
 
 def _raw_spot(dice: _Dice, times: list[int]) -> list[dict]:
@@ -138,7 +150,12 @@ def _raw_spot(dice: _Dice, times: list[int]) -> list[dict]:
     for time, pair in ((time, dice.choice(PAIRS)) for time in times):
         for side in ("bid", "ask"):
             for price, volume in dice.spot_levels(side):
-                key = (pair, dice.spoil(str(time), f"{time}.0", "nan"), dice.spoil(side, side.upper()), dice.spoil(price, "nan", "1e5"))
+                key = (
+                    pair,
+                    dice.spoil(str(time), f"{time}.0", "nan"),
+                    dice.spoil(side, side.upper()),
+                    dice.spoil(price, "nan", "1e5"),
+                )
                 rows[key] = dice.spoil(volume, "1e-05", *MISSING)
     for pair in ("BTCUSDC", "QVNUSDC"):
         rows |= {(pair, str(NOW), "bid", "100000.08"): "1", (pair, str(NOW), "ask", "100000.09"): "1"}
@@ -166,10 +183,15 @@ def _entry(dice: _Dice, number: int, pull: int) -> dict:
 
 
 def _response(dice: _Dice, token: str, pull: int) -> dict:
-    millis = dice.choice([pull, pull - 600, STORED_PULLS[-1] - 600, STORED_PULLS[-2]]) * 1000 + dice.choice([0, 0, 500, 1500])
+    seconds = dice.choice([pull, pull - 600, STORED_PULLS[-1] - 600, STORED_PULLS[-2]])
+    millis = seconds * 1000 + dice.choice([0, 0, 500, 1500])
     sides = {
         f"{side}s": [
-            dice.spoil({"price": price, "size": size, "timestamp": dice.spoil(None, str(millis - 999), "soon")}, None, chance=0.03)
+            dice.spoil(
+                {"price": price, "size": size, "timestamp": dice.spoil(None, str(millis - 999), "soon")},
+                None,
+                chance=0.03,
+            )
             for price, size in dice.levels(side)
         ]
         for side in dice.spoil(["bid", "ask"], ["bid"], ["ask"], [])
@@ -187,7 +209,10 @@ def _response(dice: _Dice, token: str, pull: int) -> dict:
 
 def _depth(dice: _Dice, time: int) -> dict:
     sides = {
-        f"{side}s": [dice.spoil(level, None, level[:1], [*level, "1"], ["n/a", "1"], [level[0], None]) for level in dice.spot_levels(side)]
+        f"{side}s": [
+            dice.spoil(level, None, level[:1], [*level, "1"], ["n/a", "1"], [level[0], None])
+            for level in dice.spot_levels(side)
+        ]
         for side in dice.spoil(["bid", "ask"], ["bid"], [])
     }
     return {"retrieve_time": time, "currency_pair": dice.choice(PAIRS), **sides}
@@ -197,28 +222,43 @@ def _line(dice: _Dice, feed: str, document: dict) -> dict:
     def ragged(fields):
         if not isinstance(fields, dict):
             return fields
-        extras = {"desk": dice.choice(["true", "", None, "a\nb"]), "rank": 7, "locked": True, "Desk": [1, {"b": 2, "a": None}], "a.b `c`": 1.5}
+        extras = {
+            "desk": dice.choice(["true", "", None, "a\nb"]),
+            "rank": 7,
+            "locked": True,
+            "Desk": [1, {"b": 2, "a": None}],
+            "a.b `c`": 1.5,
+        }
         kept = {key: value for key, value in fields.items() if dice.random() > 0.06}
         nested = {key: [ragged(item) for item in kept[key]] for key in ("data", "tokens") if kept.get(key)}
         return kept | nested | dict(dice.sample(sorted(extras.items()), dice.randrange(3)))
 
     text = json.dumps(ragged(document))
-    faults = (None, " \t", text[:-1], text[: len(text) // 2], text + "}", f"[{text}]", "<html>", '{"error": "busy"}', "null")
+    faults = (
+        None, " \t", text[:-1], text[: len(text) // 2], text + "}", f"[{text}]", "<html>", '{"error": "busy"}', "null"
+    )
     return {"feed": dice.spoil(feed, feed.upper(), chance=0.04), "line": dice.spoil(text, *faults, chance=0.25)}
 
 
 def awkward_tables(seed: int, n_markets: int = 60) -> dict[str, list[dict]]:
     """The rows of all seven input tables."""
     dice = _Dice(seed)
-    token_ids = [f"{number}-{place}" for number in range(n_markets + 4) for place in range(dice.spoil(2, 3, chance=0.3))]
+    token_ids = [
+        f"{number}-{place}" for number in range(n_markets + 4) for place in range(dice.spoil(2, 3, chance=0.3))
+    ]
     spot_times = [NOW - 3600 * hours for hours in dice.sample(range(1, 380), 150)]
 
     pages = [
-        {"retrieve_time": pull, "data": dice.spoil([dice.spoil(_entry(dice, n, pull), None) for n in numbers], None, [])}
+        {
+            "retrieve_time": pull,
+            "data": dice.spoil([dice.spoil(_entry(dice, n, pull), None) for n in numbers], None, []),
+        }
         for pull in LANDED_PULLS
         for numbers in (dice.choices(range(n_markets // 3, n_markets + 3), k=8) for _ in range(n_markets // 8))
     ]
-    responses = [_response(dice, token, pull) for pull in LANDED_PULLS for token in token_ids for _ in range(dice.randrange(3))]
+    responses = [
+        _response(dice, token, pull) for pull in LANDED_PULLS for token in token_ids for _ in range(dice.randrange(3))
+    ]
     depths = [_depth(dice, dice.choice([dice.choice(spot_times), NOW + 1200 * dice.randrange(70)])) for _ in range(200)]
     documents = {"catalog": pages, "book": responses[:80], "spot": depths[:60]}
     lines = [_line(dice, feed, document) for feed, rows in documents.items() for document in rows]

@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 
 from marketbook import schemas
 
-COLUMNS = {"markets_raw": schemas.MARKETS_RAW, "books_raw": schemas.BOOKS_RAW, "spot_raw": schemas.SPOT_RAW, **schemas.FEEDS}
+COLUMNS = {
+    "markets_raw": schemas.MARKETS_RAW, "books_raw": schemas.BOOKS_RAW, "spot_raw": schemas.SPOT_RAW, **schemas.FEEDS
+}
 
 Rows = Sequence[Mapping]
 
 
 def _write(path: Path, name: str, rows: Rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schemas.ddl(COLUMNS[name])))), path)
+    schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(COLUMNS[name])))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
@@ -38,14 +41,23 @@ def land(folder: Path, **feeds: Rows) -> str:
 
 def raw_market(question_id: str, outcomes: Mapping[str, str], winner: str | None = None, **columns: str) -> dict:
     """A stored market whose tokens are the keys of `outcomes`."""
-    tokens = [{"token_id": token, "outcome": name, "price": 0.5, "winner": token == winner} for token, name in outcomes.items()]
+    tokens = [
+        {"token_id": token, "outcome": name, "price": 0.5, "winner": token == winner}
+        for token, name in outcomes.items()
+    ]
     return {"question_id": question_id, "tokens": json.dumps(tokens), **columns}
 
 
-def raw_book(token_id: str, time: int, bids: Mapping[float, float], asks: Mapping[float, float], pull: int = 0) -> list[dict]:
+def raw_book(
+    token_id: str, time: int, bids: Mapping[float, float], asks: Mapping[float, float], pull: int = 0
+) -> list[dict]:
     """Both stored sides of a book. Unless `pull` is given, it was pulled at its own time."""
-    shared = {"token_id": token_id, "asset_id": token_id, "timestamp_unix": str(time), "retrieve_time": str(pull or time)}
-    return [{**shared, "side": side, "orderbook": json.dumps(ladder)} for side, ladder in (("bid", bids), ("ask", asks))]
+    shared = {
+        "token_id": token_id, "asset_id": token_id, "timestamp_unix": str(time), "retrieve_time": str(pull or time)
+    }
+    return [
+        {**shared, "side": side, "orderbook": json.dumps(ladder)} for side, ladder in (("bid", bids), ("ask", asks))
+    ]
 
 
 def raw_spot(time: int, bids: Mapping[float, float], asks: Mapping[float, float], pair: str = "BTCUSDC") -> list[dict]:
@@ -73,7 +85,9 @@ def response(response_id: int, pull: int, token_id: str, bid: float, ask: float,
     """A landed book with one level on each side."""
     sides = {name: [{"price": str(price), "size": "10"}] for name, price in (("bids", bid), ("asks", ask))}
     stamp = str((time or pull) * 1000)
-    return {"response_id": response_id, "retrieve_time": pull, "token_id": token_id, "timestamp": stamp, **sides, **fields}
+    return {
+        "response_id": response_id, "retrieve_time": pull, "token_id": token_id, "timestamp": stamp, **sides, **fields
+    }
 
 
 def depth(depth_id: int, pull: int, bid: float, ask: float, pair: str = "BTCUSDC") -> dict:

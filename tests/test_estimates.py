@@ -45,7 +45,9 @@ def test_active_tokens_are_close_to_the_true_counts(spark, data_dir):
 
 def test_token_sketches_stay_small_and_close_for_many_tokens(spark):
     quotes = spark.range(600_000).selectExpr(
-        "string(id % 250000) AS token_id", "array('Hot') AS tags", "timestamp_seconds(id DIV 200000 * 86400) AS retrieve_time"
+        "string(id % 250000) AS token_id",
+        "array('Hot') AS tags",
+        "timestamp_seconds(id DIV 200000 * 86400) AS retrieve_time",
     )
     sketches = topics.daily_token_sketches(quotes)
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 20_000
@@ -58,7 +60,9 @@ def assert_frequent(found: list, counts: Counter) -> None:
     estimates = {row.shares: row.n_levels for row in found}
     assert {row.n_total for row in found} == {total}
     assert {size for size, n in counts.items() if n >= 0.005 * total} <= set(estimates)
-    assert all(counts[size] >= 0.004 * total and abs(n - counts[size]) <= 0.001 * total for size, n in estimates.items())
+    assert all(
+        counts[size] >= 0.004 * total and abs(n - counts[size]) <= 0.001 * total for size, n in estimates.items()
+    )
 
 
 def test_common_sizes_are_found(spark, data_dir):

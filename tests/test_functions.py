@@ -18,6 +18,8 @@ from marketbook.session import with_settings
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
+PRICE_TEXTS = st.sampled_from(["0.5", "0.50", "0.7", "0.9", "0", "-0.0", "x", "nan"])
+
 
 def many(values):
     return st.lists(values, min_size=30, max_size=60)
@@ -37,7 +39,9 @@ def test_missing_values_are_spelled_exactly():
 
 
 def test_booleans():
-    assert_cases(casts.to_boolean("x"), {"TRUE": True, "y": True, "1": True, "No": False, "f": False, " true": None, "2": None})
+    assert_cases(
+        casts.to_boolean("x"), {"TRUE": True, "y": True, "1": True, "No": False, "f": False, " true": None, "2": None}
+    )
 
 
 def test_ints():
@@ -47,7 +51,9 @@ def test_ints():
 
 def test_epochs():
     assert_cases(casts.to_epoch_seconds("x"), {"17.0": 17, "17.5": None, "-17": None, "9" * 19: None, "nan": None})
-    rounded = {"1750248.0": 1750248, "1.7": 2, "2.5": 2, "3.5": 4, "-5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    rounded = {
+        "1750248.0": 1750248, "1.7": 2, "2.5": 2, "3.5": 4, "-5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None
+    }
     assert_cases(casts.to_rounded_epoch("x"), rounded)
 
 
@@ -68,20 +74,29 @@ def test_plain_decimals_read_back_and_are_as_short_as_pythons(numbers):
 
 
 def test_fixed_decimals_round_like_printf():
-    numbers = [step / 10000 for step in range(-30, 3000)] + [(1 - step / 20000) * 100 for step in range(3000)] + [12345.678]
+    prices = [step / 10000 for step in range(-30, 3000)]
+    numbers = [*prices, *((1 - step / 20000) * 100 for step in range(3000)), 12345.678]
     for places in (2, 3):
         assert evaluate(casts.fixed_decimal("x", places), numbers, "double") == [f"{x:.{places}f}" for x in numbers]
 
 
 def test_strict_iso_times():
-    odd = ("2025-07-01T00:00:00.000Z", "2025-07-01", "2025-07-01T00:00:00+00:00", "2025-09-31T00:00:00Z", "2025-07-01T24:00:00Z")
+    odd = (
+        "2025-07-01T00:00:00.000Z",
+        "2025-07-01",
+        "2025-07-01T00:00:00+00:00",
+        "2025-09-31T00:00:00Z",
+        "2025-07-01T24:00:00Z",
+    )
     assert_cases(times.strict_iso_seconds("x"), {"2025-06-15T12:00:00Z": 1749988800, **dict.fromkeys(odd)})
 
 
 def test_any_iso_time_is_utc_unless_it_says_otherwise():
     texts = ("2025-06-15", "2025-06-15T12", "2025-06-15 12:30", "2025-06-15T12:30Z", "2025-06-15T12:30:01.999-0330")
     moments = {text: datetime.fromisoformat(text) for text in texts}
-    seconds = {text: int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp()) for text, moment in moments.items()}
+    seconds = {
+        text: int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp()) for text, moment in moments.items()
+    }
     assert_cases(times.iso_seconds("x"), seconds | dict.fromkeys(("pending", "now", "2025", "2025-02-30", "")))
 
 
@@ -131,7 +146,7 @@ def expected_ladder(levels) -> dict:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @few_examples
-@given(many(st.lists(st.tuples(st.sampled_from(["0.5", "0.50", "0.7", "0.9", "0", "-0.0", "x", "nan"]), st.integers(0, 9)), max_size=4)))
+@given(many(st.lists(st.tuples(PRICE_TEXTS, st.integers(0, 9)), max_size=4)))
 def test_stored_ladders_skip_bad_levels_and_keep_the_last_size(spark, ansi, sides):
     texts = ["{" + ", ".join(f'"{price}": {size}' for price, size in levels) + "}" for levels in sides]
     rows = with_settings(spark, {"spark.sql.ansi.enabled": ansi}).createDataFrame(zip(texts), "orderbook string")
@@ -146,7 +161,8 @@ def test_a_very_deep_ladder_is_read_whole(spark):
 
 def test_landed_levels_follow_the_same_rules():
     levels = [("0.5", "1"), ("0.7", "3"), ("0.50", "2"), ("0.7", "n/a"), (None, "1"), None]
-    assert evaluate(ladders.ladder_of("x"), [levels], "array<struct<price string, size string>>") == [{0.5: 2.0, 0.7: 3.0}]
+    (ladder,) = evaluate(ladders.ladder_of("x"), [levels], "array<struct<price string, size string>>")
+    assert ladder == {0.5: 2.0, 0.7: 3.0}
 
 
 def test_price_targets():

@@ -10,7 +10,7 @@ from marketbook.operators.flat import join_lists
 from marketbook.operators.merge import upsert
 from marketbook.operators.snapshots import last_n_snapshots
 from marketbook.plans import daily, extract, incremental, intake, load, refresh
-from marketbook.plans.market_data import MarketData, StoredMarketData, open_market_data
+from marketbook.plans.market_data import MarketData
 from marketbook.queries.crosscheck import sql_for
 from marketbook.sources import warehouse as tables
 from tests.compare import assert_same_rows, run_sql
@@ -21,7 +21,16 @@ MONDAY, TUESDAY = 1750032000, 1750032000 + DAY
 
 
 def pull(folder: Path, time: int, *entries: dict, responses=()) -> str:
-    return write_tables(folder / f"pull-{time}", catalog_pages=[page(time, time, *entries)], token_books=responses, spot_depth=[depth(time, time, 9, 11)])
+    return write_tables(
+        folder / f"pull-{time}",
+        catalog_pages=[page(time, time, *entries)],
+        token_books=responses,
+        spot_depth=[depth(time, time, 9, 11)],
+    )
+
+
+def current_tables(spark, warehouse: str) -> list[str]:
+    return [spec.name for spec in tables.DERIVED_TABLES if tables.is_current(spark, warehouse, spec)]
 
 
 def stop(*_):
@@ -30,7 +39,9 @@ def stop(*_):
 
 def test_upsert_replaces_with_nulls_adds_columns_and_drops_keyless_rows(spark):
     target = spark.createDataFrame([("a", 1), ("b", 2), (None, 0)], "key string, value int")
-    batch = spark.createDataFrame([("b", 9, 1), ("b", None, 2), ("c", 3, 1), (None, 4, 1)], "key string, value int, version int")
+    batch = spark.createDataFrame(
+        [("b", 9, 1), ("b", None, 2), ("c", 3, 1), (None, 4, 1)], "key string, value int, version int"
+    )
     assert set(map(tuple, upsert(target, batch, ["key"], ["version"]).collect())) == {
         ("a", 1, None, "kept"),
         (None, 0, None, "kept"),
@@ -42,14 +53,22 @@ def test_upsert_replaces_with_nulls_adds_columns_and_drops_keyless_rows(spark):
 def test_two_days_from_an_empty_warehouse(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     books = [response(1, MONDAY, "y", 0.2, 0.3), response(2, MONDAY, "n", 0.5, 0.6), response(3, MONDAY, "g", 0.1, 0.2)]
-    daily.daily_run(spark, pull(tmp_path, MONDAY, entry("q", "y", "n", question="Old?"), entry("gone", "g"), responses=books), warehouse)
+    daily.daily_run(
+        spark,
+        pull(tmp_path, MONDAY, entry("q", "y", "n", question="Old?"), entry("gone", "g"), responses=books),
+        warehouse,
+    )
 
     books = [response(4, TUESDAY, "y", 0.3, 0.35), response(5, TUESDAY, "n", 0.5, 0.6, time=MONDAY)]
-    stored = daily.daily_run(spark, pull(tmp_path, TUESDAY, entry("q", "y", "n", question="New?"), responses=books), warehouse)
+    stored = daily.daily_run(
+        spark, pull(tmp_path, TUESDAY, entry("q", "y", "n", question="New?"), responses=books), warehouse
+    )
 
     # The unchanged book moved to Tuesday, Monday shows the new wording, and the market that left the feed stayed.
     quotes = stored.quotes.selectExpr("token_id", "unix_seconds(retrieve_time)", "question")
-    assert set(map(tuple, quotes.collect())) == {("y", MONDAY, "New?"), ("g", MONDAY, None), ("y", TUESDAY, "New?"), ("n", TUESDAY, "New?")}
+    assert set(map(tuple, quotes.collect())) == {
+        ("y", MONDAY, "New?"), ("g", MONDAY, None), ("y", TUESDAY, "New?"), ("n", TUESDAY, "New?")
+    }
 
 
 def test_the_daily_job_resumes_after_stops(spark, awkward_dir, tmp_path, monkeypatch):
@@ -65,29 +84,33 @@ def test_the_daily_job_resumes_after_stops(spark, awkward_dir, tmp_path, monkeyp
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "store_levels", stop)
         daily.daily_run(spark, awkward_dir, warehouse)
-    assert not isinstance(open_market_data(spark, warehouse), StoredMarketData)
+    assert current_tables(spark, warehouse) == ["markets", "books", "spot"]
+    assert_same_rows(join_lists(MarketData(spark, warehouse).arbitrage), expected)
 
-    daily.daily_run(spark, awkward_dir, warehouse)
-    stored, derived = open_market_data(spark, warehouse), MarketData(spark, warehouse)
-    assert isinstance(stored, StoredMarketData)
+    stored = daily.daily_run(spark, awkward_dir, warehouse)
+    assert len(current_tables(spark, warehouse)) == 6
     assert_same_rows(join_lists(stored.arbitrage), expected)
     assert_same_rows(stored.spot, run_sql(sql_for("load_spot"), awkward_dir).drop("action"))
-    assert_same_rows(stored.prices, derived.prices)
-    assert_same_rows(stored.newest_quotes(3), last_n_snapshots(derived.quotes, 3))
+
+    prices, newest = stored.prices, stored.newest_quotes(3)
+    tables.mark_stale(spark, warehouse)
+    derived = MarketData(spark, warehouse)
+    assert_same_rows(prices, derived.prices)
+    assert_same_rows(newest, last_n_snapshots(derived.quotes, 3))
 
 
 def test_a_load_rewrites_only_the_days_it_touches_and_makes_the_warehouse_stale(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     source = write_tables(tmp_path / "source", books_raw=raw_book("y", MONDAY, {}, {}) + raw_book("y", TUESDAY, {}, {}))
     load.import_raw_table(spark, source, warehouse, tables.BOOKS_RAW)
-    tables.mark_refreshed(spark, warehouse, True)
+    tables.mark_current(spark, warehouse, tables.QUOTES)
     before = set(Path(warehouse, "books_raw.parquet").glob("*/part-*"))
 
     landing = pull(tmp_path, TUESDAY, entry("q", "y"), responses=[response(1, TUESDAY, "y", 0.2, 0.3)])
     loaded = load.load_books(extract.extract_books(spark, landing, str(tmp_path)), warehouse)
     assert loaded.partitions == ["2025-06-17"]
     assert {file.parent.name for file in before if file.exists()} == {"book_date=2025-06-16"}
-    assert not tables.is_refreshed(spark, warehouse)
+    assert not current_tables(spark, warehouse)
     with pytest.raises(FileExistsError):
         load.import_raw_table(spark, source, warehouse, tables.BOOKS_RAW)
 
@@ -102,7 +125,9 @@ def test_an_overflow_is_logged_loaded_and_counted_as_unreadable(spark, tmp_path,
 
 def test_new_fields_load_twice_and_survive_ordinary_loads(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    records = [entry("q", "y", question="Kept?", Question="Other case", _action="Reserved"), entry("r", "z", desk="North")]
+    records = [
+        entry("q", "y", question="Kept?", Question="Other case", _action="Reserved"), entry("r", "z", desk="North")
+    ]
     line = {"line_id": 1, "feed": "catalog", "line": json.dumps({"data": records})}
     landing = write_tables(tmp_path / "lines", landed_json=[line], markets_raw=[raw_market("old", {})])
     load.import_raw_table(spark, landing, warehouse, tables.MARKETS_RAW)
@@ -132,6 +157,22 @@ def test_the_incremental_update_resumes_and_repeats(spark, awkward_dir, tmp_path
     for _ in range(2):
         quotes = incremental.incremental_price_tracker(spark, awkward_dir, warehouse)
         assert_same_rows(join_lists(quotes.drop("market_end_date")), expected)
+        assert current_tables(spark, warehouse) == ["quotes"]
+
+
+def test_the_incremental_update_leaves_other_tokens_days_alone(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    markets = [raw_market("q", {"y": "Yes"}), raw_market("old", {"o": "Yes"})]
+    books = raw_book("o", MONDAY - DAY, {0.1: 1}, {}) + raw_book("y", MONDAY, {0.2: 1}, {0.3: 1})
+    cli.import_raw(spark, write_tables(tmp_path / "source", markets_raw=markets, books_raw=books), warehouse)
+    refresh.replace_table(MarketData(spark, warehouse).quotes, warehouse, tables.QUOTES)
+    before = set(Path(warehouse, "quotes.parquet").glob("*/part-*"))
+
+    landing = pull(tmp_path, TUESDAY, entry("q", "y"), responses=[response(1, TUESDAY, "y", 0.2, 0.3, time=MONDAY)])
+    quotes = incremental.incremental_price_tracker(spark, landing, warehouse)
+    found = quotes.selectExpr("token_id", "unix_seconds(retrieve_time)").collect()
+    assert sorted(map(tuple, found)) == [("o", MONDAY - DAY), ("y", TUESDAY)]
+    assert {file.parent.name for file in before if file.exists()} == {"retrieve_date=2025-06-15"}
 
 
 @pytest.mark.parametrize("barren_pulls", [0, 5, 200])
@@ -145,7 +186,15 @@ def test_the_newest_snapshot_is_found_behind_pulls_that_yield_nothing(spark, tmp
 def test_the_command_line_from_landing_to_answer(spark, tmp_path, capsys):
     warehouse, answer = str(tmp_path / "warehouse"), str(tmp_path / "answer")
     books = [response(1, MONDAY, "y", 0.2, 0.3), response(2, MONDAY, "n", 0.5, 0.6)]
-    cli.main(["daily-run", pull(tmp_path, MONDAY, entry("q", "y", "n", tags=["Chess"]), responses=books), warehouse, "--tags", "CHESS"])
+    cli.main(
+        [
+            "daily-run",
+            pull(tmp_path, MONDAY, entry("q", "y", "n", tags=["Chess"]), responses=books),
+            warehouse,
+            "--tags",
+            "CHESS",
+        ]
+    )
 
     names = [spec.name for spec in (*tables.RAW_TABLES, *tables.DERIVED_TABLES)]
     counts = ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in names)

@@ -45,7 +45,9 @@ def assert_true_neighbours(found: pd.DataFrame, series: pd.DataFrame) -> None:
 
 
 def test_comoving_tokens_equal_a_search_of_all_pairs(spark, sample_dir):
-    changes = exact("token_price_history", sample_dir).pivot(index="token_id", columns="retrieve_time", values="mid_change")
+    changes = exact("token_price_history", sample_dir).pivot(
+        index="token_id", columns="retrieve_time", values="mid_change"
+    )
     series = changes.iloc[:, -7:].dropna()
     assert_true_neighbours(frame(models.comoving_tokens(spark, sample_dir)), series[series.nunique(axis=1) > 1])
 
@@ -56,7 +58,9 @@ def test_neighbours_are_exact_across_cells_and_among_copies(spark, n_tokens, sha
     steps[: n_tokens // 3] = steps[0]
     steps -= steps.mean(axis=1, keepdims=True)
     series = pd.DataFrame(steps / np.linalg.norm(steps, axis=1, keepdims=True), [f"t{n}" for n in range(n_tokens)])
-    shapes = spark.createDataFrame(zip(series.index, series.to_numpy().tolist()), "token_id string, shape array<double>")
+    shapes = spark.createDataFrame(
+        zip(series.index, series.to_numpy().tolist()), "token_id string, shape array<double>"
+    )
     assert_true_neighbours(frame(comovement.comoving_tokens(shapes, shapes_per_cell=shapes_per_cell)), series)
 
 
@@ -102,7 +106,9 @@ def test_the_strike_curve_is_the_same_whatever_its_bands(spark):
     def mean(low: int, high: int) -> float:
         return np.mean([chance for target, chance in bets if low <= target <= high])
 
-    expected = [min(max(mean(low, high) for high in targets[at:]) for low in targets[: at + 1]) for at in range(len(targets))]
+    expected = [
+        min(max(mean(low, high) for high in targets[at:]) for low in targets[: at + 1]) for at in range(len(targets))
+    ]
     for band in (1, 7, 1000):
         fitted = frame(strike_curve.strike_curve_fit(questions, band)).sort_values("target").fitted
         np.testing.assert_allclose(fitted, expected, atol=1e-12)
@@ -111,7 +117,9 @@ def test_the_strike_curve_is_the_same_whatever_its_bands(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_win_chances_come_from_the_penalised_optimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    quotes = exact("listed_tokens", data_dir).merge(exact("token_price_history", data_dir).dropna(subset="mid"), on="token_id")
+    quotes = exact("listed_tokens", data_dir).merge(
+        exact("token_price_history", data_dir).dropna(subset="mid"), on="token_id"
+    )
 
     def design(rows: pd.DataFrame) -> np.ndarray:
         return np.column_stack([np.ones(len(rows)), log_odds(rows.mid), rows.spread])
@@ -187,7 +195,7 @@ def test_a_topic_model_with_one_topic_loads_and_answers_wordless_questions(spark
 
 def assert_sound_tiers(found: pd.DataFrame) -> None:
     measures = found[["log_depth", "mean_spread"]]
-    points = ((measures - measures.mean()) / measures.std(ddof=0)).where(measures.max() - measures.min() + 0 * measures > 0, 0)
+    points = (measures - measures.mean()) / measures.std(ddof=0).where(measures.nunique() > 1, np.inf)
     means = points.groupby(found.tier).mean()
     assert list(means.index) == list(range(1, min(4, len(measures.drop_duplicates())) + 1))
     assert means.log_depth.is_monotonic_decreasing
@@ -204,7 +212,8 @@ def test_liquidity_tiers_are_settled_and_tighter_than_depth_quarters(spark, samp
     found = frame(models.liquidity_clusters(spark, sample_dir))
     assert_sound_tiers(found)
     books = exact("token_price_history", sample_dir).query("mid == mid and bid_shares + ask_shares > 0")
-    profiles = books.assign(depth=np.log(books.bid_shares + books.ask_shares)).groupby("token_id")[["depth", "spread"]].mean()
+    books = books.assign(depth=np.log(books.bid_shares + books.ask_shares))
+    profiles = books.groupby("token_id")[["depth", "spread"]].mean()
     np.testing.assert_allclose(found.sort_values("token_id")[["log_depth", "mean_spread"]], profiles)
 
 
@@ -237,7 +246,8 @@ def test_planted_faults_are_the_only_unusual_books(spark, tmp_path):
     books += [side for token, sides in planted.items() for side in raw_book(token, 1, *sides)]
     market = raw_market("q", dict.fromkeys(["usual", *planted], "Yes"), minimum_tick_size="0.01")
 
-    found = models.unusual_books(spark, write_tables(tmp_path, markets_raw=[market], books_raw=books)).orderBy("rank").collect()
+    folder = write_tables(tmp_path, markets_raw=[market], books_raw=books)
+    found = models.unusual_books(spark, folder).orderBy("rank").collect()
     assert {row.token_id: row.signal for row in found} == {signal: signal for signal in planted}
     assert [row.rank for row in found] == [1, 2, 3, 4, 5]
     assert {row.suspicion for row in found} == {"spoofing", "mistyped_order", "broken_feed"}

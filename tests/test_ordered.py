@@ -21,7 +21,10 @@ def split_spark(spark):
 @pytest.fixture(scope="module")
 def events() -> list[tuple]:
     dice = Random(1)
-    return [(dice.choice(["hot"] * 6 + ["a", "b", None]), time, dice.randrange(30)) for time in dice.sample(range(2000), 400)]
+    return [
+        (dice.choice(["hot"] * 6 + ["a", "b", None]), time, dice.randrange(30))
+        for time in dice.sample(range(2000), 400)
+    ]
 
 
 def by_key(events) -> dict:
@@ -34,7 +37,11 @@ def by_key(events) -> dict:
 def test_previous_values_cross_chunk_borders(split_spark, events):
     rows = split_spark.createDataFrame(events, "key string, time int, value int")
     found = ordered.with_previous(rows, ["key"], ["time"], "time DIV 25", "value").collect()
-    expected = {time: before for series in by_key(events).values() for (_, before), (time, _) in zip([(0, None), *series], series)}
+    expected = {
+        time: before
+        for series in by_key(events).values()
+        for (_, before), (time, _) in zip([(0, None), *series], series)
+    }
     assert len(found) == len(events)
     assert {row.time: row.previous for row in found} == expected
 
@@ -51,7 +58,9 @@ def test_running_totals_cross_range_borders(split_spark, events):
 def test_medians_are_exact(split_spark, events):
     events = [*events, ("pair", 0, 1), ("pair", 1, 4), ("single", 0, 7)]
     counts = [(*pair, n) for pair, n in Counter((key, value) for key, _, value in events).items()]
-    medians = exact_medians(split_spark.createDataFrame(counts, "key string, value int, n bigint"), ["key"], "value", "n")
+    medians = exact_medians(
+        split_spark.createDataFrame(counts, "key string, value int, n bigint"), ["key"], "value", "n"
+    )
     expected = {key: statistics.median(value for _, value in series) for key, series in by_key(events).items()}
     assert dict(medians.collect()) == expected
 

@@ -31,7 +31,9 @@ SHUFFLE_BUDGETS = {
 @pytest.fixture(scope="module")
 def large_spark(spark):
     """A session that plans as it would for tables too large to broadcast."""
-    return with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"})
+    return with_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    )
 
 
 def plan_of(rows) -> str:
@@ -71,7 +73,10 @@ def test_a_hot_token_is_split_in_the_level_join(large_spark, sample_dir):
     }
     spark = with_settings(large_spark, thresholds)
     books = spark.range(0, 90_000, 1, 8).selectExpr(
-        "IF(id % 3 = 0, 'hot', string(id)) AS token_id", "id AS timestamp_unix", "id AS retrieve_time", "map(rand(1), 1D) AS orderbook"
+        "IF(id % 3 = 0, 'hot', string(id)) AS token_id",
+        "id AS timestamp_unix",
+        "id AS retrieve_time",
+        "map(rand(1), 1D) AS orderbook",
     )
     joined = join_books_to_markets(books, MarketData(spark, sample_dir).tokens)
     joined.collect()

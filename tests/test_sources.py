@@ -52,16 +52,24 @@ def test_a_staged_file_with_another_header_is_refused(spark, tmp_path):
 
 def test_scans_skip_every_line_that_is_not_one_whole_object(spark, tmp_path):
     good = '{"retrieve_time": 1, "new": [], "data": [{"question_id": "q\\u00e9", "rewards": {"a": 1}}, null]}'
-    (tmp_path / "pages.jsonl").write_text("\n".join([good, good[:-1], good + "}", f"[{good}]", "<html>", "", '{"data": null}']))
-    markets = json_lines.scan_market_pages(spark, str(tmp_path)).select("retrieve_time", "question_id", "rewards", "tags")
+    (tmp_path / "pages.jsonl").write_text(
+        "\n".join([good, good[:-1], good + "}", f"[{good}]", "<html>", "", '{"data": null}'])
+    )
+    markets = json_lines.scan_market_pages(spark, str(tmp_path)).select(
+        "retrieve_time", "question_id", "rewards", "tags"
+    )
     assert [tuple(row) for row in markets.collect()] == [(1, "qé", '{"a":1}', None)]
 
 
 def test_usable_lines_go_to_their_feed_and_the_rest_to_quarantine(spark, tmp_path):
     book = '{"retrieve_time": 1,\n"token_id": "t", "bids": []}'
     spot = '{"retrieve_time": 1, "currency_pair": "X", "asks": [["2", "3"], ["2"], null]}'
-    lines = [(1, "book", book), (1, "book", book), (2, "spot", spot), (3, "spot", spot[:-1]), (4, "book", '{"bids": "[]"}')]
-    landing = write_tables(tmp_path / "in", landed_json=[dict(zip(("line_id", "feed", "line"), line)) for line in lines])
+    lines = [
+        (1, "book", book), (1, "book", book), (2, "spot", spot), (3, "spot", spot[:-1]), (4, "book", '{"bids": "[]"}')
+    ]
+    landing = write_tables(
+        tmp_path / "in", landed_json=[dict(zip(("line_id", "feed", "line"), line)) for line in lines]
+    )
 
     bad = intake.quarantine_bad_lines(spark, landing, str(tmp_path))
     assert {row.line: row.reason for row in bad.collect()} == {spot[:-1]: "corrupt", '{"bids": "[]"}': "no_payload"}
@@ -77,7 +85,9 @@ def test_the_aligned_table_tells_absent_from_null(spark, tmp_path):
     intake.align_catalog(spark, landing, str(tmp_path))
     aligned = spark.read.parquet(f"{tmp_path}/aligned_catalog.parquet").orderBy("a")
     assert aligned.columns == ["a", "b", "token_won", "tokens"]
-    assert [tuple(row) for row in aligned.collect()] == [("1", "true", "N/A", "N/A"), ("N/A", None, "True, N/A", '[{"won":true},{}]')]
+    assert [tuple(row) for row in aligned.collect()] == [
+        ("1", "true", "N/A", "N/A"), ("N/A", None, "True, N/A", '[{"won":true},{}]')
+    ]
 
 
 def test_an_unwritten_table_is_empty_and_a_replaced_one_keeps_nothing(spark, tmp_path, numbers):
@@ -97,7 +107,9 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others_untouched(spar
 def test_a_failed_change_leaves_the_table_intact(spark, numbers):
     before = content(numbers)
     with pytest.raises(Exception, match="lost executor"):
-        numbers.replace_partitions(numbers.read().selectExpr("n", "string(raise_error('lost executor')) AS note"), ["0", "1"])
+        numbers.replace_partitions(
+            numbers.read().selectExpr("n", "string(raise_error('lost executor')) AS note"), ["0", "1"]
+        )
     numbers.finish_change()
     assert content(numbers) == before
 

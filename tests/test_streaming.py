@@ -45,9 +45,11 @@ def table(rows) -> set[tuple]:
     ],
 )
 def test_batches_late_rows_and_a_replay_change_nothing(spark, awkward_rows, awkward_dir, tmp_path, monkeypatch, stream):
-    run = partial(stream, spark, str(tmp_path / "landing"), str(tmp_path / "store"), pace=runner.Pace(files_per_batch=1))
+    run = partial(
+        stream, spark, str(tmp_path / "landing"), str(tmp_path / "store"), pace=runner.Pace(files_per_batch=1)
+    )
     if stream is books.stream_arbitrage_alerts:
-        run = partial(run, markets=MarketData(spark, awkward_dir).markets)
+        run = partial(run, warehouse=awkward_dir)
 
     def follow_until_lost(rows, store, name, apply, pace):
         def apply_and_fail(batch, folder):
@@ -100,7 +102,7 @@ def test_an_alert_is_raised_across_batches_and_withdrawn_by_a_newer_book(spark,
 
     def alerts_after(arrival: dict) -> set[tuple]:
         landing = land(tmp_path / "landing", token_books=[arrival])
-        alerts = books.stream_arbitrage_alerts(spark, landing, str(tmp_path / "store"), MarketData(spark, folder).markets)
+        alerts = books.stream_arbitrage_alerts(spark, landing, str(tmp_path / "store"), folder)
         return table(alerts.select("first_ask", "second_ask"))
 
     assert alerts_after(response(1, MONDAY, "y", 0.2, 0.3)) == set()
@@ -111,7 +113,9 @@ def test_an_alert_is_raised_across_batches_and_withdrawn_by_a_newer_book(spark,
 def test_a_late_pull_joins_two_sessions_across_midnight(spark, tmp_path):
     def sessions_after(*times: int) -> set[tuple]:
         landing = land(tmp_path / "landing", spot_depth=[depth(time, time, 9, 11) for time in times])
-        return table(spot.stream_spot_sessions(spark, landing, str(tmp_path / "store")).select("n_pulls", "outage_seconds"))
+        return table(
+            spot.stream_spot_sessions(spark, landing, str(tmp_path / "store")).select("n_pulls", "outage_seconds")
+        )
 
     assert sessions_after(MONDAY - 1800, MONDAY + 1800) == {(1, 3600), (1, None)}
     assert sessions_after(MONDAY - 1799) == {(3, None)}

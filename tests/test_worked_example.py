@@ -16,10 +16,34 @@ from tests.folders import raw_book, raw_market, raw_spot, write_tables
 YESTERDAY, TODAY = 1749859200, 1749945600
 
 MARKETS = [
-    raw_market("q1", {"y1": "Yes", "n1": "No"}, question="Will Bitcoin reach $110K in June?", tags='{"Bitcoin","Crypto"}', end_date_iso="1750248"),
-    raw_market("q2", {"y2": "Yes", "n2": "No"}, question="Will Bitcoin dip to $90,000 in June?", tags="['Bitcoin']", end_date_iso="1750248"),
-    raw_market("q3", {"k3": "Kestrels", "c3": "Comets"}, question="Kestrels vs. Comets", tags='{"Sports","Cup"}', end_date_iso="1750032"),
-    raw_market("q4", {"r4": "Reds", "d4": "Draw", "b4": "Blues"}, question="Reds vs. Blues", tags='{"Sports"}', end_date_iso="1750118"),
+    raw_market(
+        "q1",
+        {"y1": "Yes", "n1": "No"},
+        question="Will Bitcoin reach $110K in June?",
+        tags='{"Bitcoin","Crypto"}',
+        end_date_iso="1750248",
+    ),
+    raw_market(
+        "q2",
+        {"y2": "Yes", "n2": "No"},
+        question="Will Bitcoin dip to $90,000 in June?",
+        tags="['Bitcoin']",
+        end_date_iso="1750248",
+    ),
+    raw_market(
+        "q3",
+        {"k3": "Kestrels", "c3": "Comets"},
+        question="Kestrels vs. Comets",
+        tags='{"Sports","Cup"}',
+        end_date_iso="1750032",
+    ),
+    raw_market(
+        "q4",
+        {"r4": "Reds", "d4": "Draw", "b4": "Blues"},
+        question="Reds vs. Blues",
+        tags='{"Sports"}',
+        end_date_iso="1750118",
+    ),
 ]
 BOOKS = [
     *raw_book("y1", YESTERDAY, {0.39: 10}, {0.41: 10}),
@@ -47,7 +71,9 @@ def values(rows, *columns: str) -> list[tuple]:
 def test_quotes(spark, folder):
     quotes = MarketData(spark, folder).quotes
     measures = ("ask_price", "bid_price", "market_spread", "bid_shares", "ask_shares", "list_price")
-    today = {row[0]: row[1:] for row in values(quotes.where(f"unix_seconds(retrieve_time) = {TODAY}"), "token_id", *measures)}
+    today = {
+        row[0]: row[1:] for row in values(quotes.where(f"unix_seconds(retrieve_time) = {TODAY}"), "token_id", *measures)
+    }
     assert quotes.count() == 11
     assert today["y1"] == approx((0.50, 0.48, 0.02, 150, 100, 0.49))
     assert today["n2"] == (0.75, None, None, None, 10, None)
@@ -76,7 +102,9 @@ def test_arbitrage_and_its_size(spark, folder):
     found = reports.arbitrage_opportunities(spark, folder)
     assert values(found, "question_id", "guaranteed_profit_percentage") == [("q3", approx(10))]
     # Ten pairs at 0.90 and five at 0.95. The next pair would cost exactly a dollar.
-    assert values(arbitrage.executable_arbitrage(spark, folder), "pairs", "cost", "profit") == [approx((15, 13.75, 1.25))]
+    assert values(
+        arbitrage.executable_arbitrage(spark, folder), "pairs", "cost", "profit"
+    ) == [approx((15, 13.75, 1.25))]
 
 
 def test_an_empty_draw_fools_only_the_two_outcome_table(spark, tmp_path):
@@ -103,8 +131,12 @@ def test_spreads_break_ties_by_token(spark, folder):
 
 
 def test_closing_markets(spark, folder):
-    assert [row.hours_until_close for row in reports.closing_soon(spark, folder).collect()] == approx([12, 35.888889, 72, 72])
-    assert values(reports.closing_by_tag(spark, folder, tag="Sports"), "question") == [("Kestrels vs. Comets",), ("Reds vs. Blues",)]
+    assert [
+        row.hours_until_close for row in reports.closing_soon(spark, folder).collect()
+    ] == approx([12, 35.888889, 72, 72])
+    assert values(
+        reports.closing_by_tag(spark, folder, tag="Sports"), "question"
+    ) == [("Kestrels vs. Comets",), ("Reds vs. Blues",)]
     assert reports.closing_by_tag(spark, folder, tag="sports").isEmpty()
     tags = reports.distinct_tags(spark, folder).orderBy("ordinal")
     assert values(tags, "tag", "n_markets") == [("Bitcoin", 2), ("Crypto", 1), ("Cup", 1), ("Sports", 2)]
@@ -120,14 +152,18 @@ def test_sentiment_rounds_half_to_even(spark, folder):
 
 
 def test_the_spot_mid_rounds_half_up_and_never_falls_back(spark, tmp_path):
-    pulls = raw_spot(1, {100000.08: 1}, {100000.09: 1}) + raw_spot(1, {5: 1}, {6: 1}, "OLD") + raw_spot(2, {5: 1}, {}, "OLD")
+    pulls = raw_spot(
+        1, {100000.08: 1}, {100000.09: 1}
+    ) + raw_spot(1, {5: 1}, {6: 1}, "OLD") + raw_spot(2, {5: 1}, {}, "OLD")
     folder = write_tables(tmp_path, spot_raw=pulls)
     assert reports.spot_mid(spark, folder).first().price == 100000.09
     assert values(reports.spot_mid(spark, folder, "OLD"), "bid_price", "price") == [(5, None)]
 
 
 def test_an_order_that_empties_the_book_is_complete(spark, folder):
-    fills = liquidity.fill_cost(spark, folder).where(f"token_id = 'y1' AND side = 'ask' AND unix_seconds(retrieve_time) = {TODAY}")
+    fills = liquidity.fill_cost(spark, folder).where(
+        f"token_id = 'y1' AND side = 'ask' AND unix_seconds(retrieve_time) = {TODAY}"
+    )
     assert values(fills.orderBy("order_size").limit(2), "filled", "avg_price", "worst_price", "complete") == [
         (100, approx(0.51), 0.55, True),
         (100, approx(0.51), 0.55, False),
@@ -149,4 +185,6 @@ def test_the_export_is_readable_ordered_and_replaced(spark, folder, sample_dir,
     assert (deal["Yes Price"], deal["No Price"], deal["Guaranteed Profit %"]) == ("0.700", "0.200", "10.00%")
     assert deal["Last Refresh"] == "2025-06-15 00:00:00 UTC"
     assert [row["Time Frame"] for row in exported(tmp_path, "sentiment")] == ["Short-term", "Medium-term", "Long-term"]
-    assert [row["Market End Date"] for row in exported(tmp_path, "closing")][:2] == ["2025-06-16 00:00:00 UTC", "2025-06-16 23:53:20 UTC"]
+    assert [
+        row["Market End Date"] for row in exported(tmp_path, "closing")
+    ][:2] == ["2025-06-16 00:00:00 UTC", "2025-06-16 23:53:20 UTC"]
