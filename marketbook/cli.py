@@ -62,63 +62,70 @@ def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) ->
     return query(spark, data_dir, as_of=as_of) if timed else query(spark, data_dir)
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+
+
+# Each command with its job, the arguments that it passes on by name, and its help.
+COMMANDS = {
+    "import-raw": (import_raw, "source warehouse", "start a warehouse from existing raw tables"),
+    "daily-run": (daily.daily_run, "landing warehouse --tags", "load the landed feeds and rebuild the derived tables"),
+    "ingest": (ingest.ingest_snapshots, "landing warehouse --tags --files-per-batch", "load only newly landed files"),
+    "refresh": (refresh.refresh_tables, "warehouse", "rebuild the derived tables"),
+    "update-quotes": (incremental.incremental_price_tracker, "landing warehouse --tags", "load and update the quotes"),
+    "quarantine": (intake.quarantine_bad_lines, "landing target", "sort JSON lines into usable and unusable ones"),
+    "load-new-fields": (intake.load_new_fields, "landing warehouse", "load catalog lines that have gained fields"),
+    "export": (dashboard.export_dashboard, "warehouse export --as-of --asset --pair", "write all reports as CSV"),
+    "stream": (run_stream, "table landing store --files-per-batch --every", "keep a live table current"),
+    "alerts": (run_alerts, "landing store warehouse --files-per-batch --every", "keep arbitrage alerts current"),
+    "sql": (refresh.query_tables, "warehouse statement --output", "run SQL over the nine tables"),
+    "query": (run_query, "name data_dir --as-of --output", "run a named query"),
+}
+
+ARGUMENTS = {
+    "landing": {"help": "folder with the landed feeds"},
+    "warehouse": {"help": "folder with the raw and derived tables"},
+    "source": {"help": "folder with markets_raw, books_raw and spot_raw as Parquet"},
+    "target": {"help": "folder to write into"},
+    "export": {"help": "folder to write the reports into"},
+    "store": {"help": "folder for this stream's tables and progress"},
+    "data_dir": {"help": "folder with the tables and feeds that the query reads"},
+    "statement": {"help": "Spark SQL over the nine tables"},
+    "table": {"choices": STREAMS},
+    "name": {"help": "one of the names that the command `list` shows"},
+    "--tags": {"nargs": "+", "default": WANTED_TAGS, "help": "load books of markets with one of these tags"},
+    "--as-of": {"type": _moment, "default": "now", "help": "ISO time to report on, UTC by default (default: now)"},
+    "--asset": {"default": ASSET, "help": "the asset to score (default: %(default)s)"},
+    "--pair": {"default": PAIR, "help": "the spot pair that prices it (default: %(default)s)"},
+    "--files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
+    "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
+    "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its start"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "landing": {"help": "folder with the landed feeds"},
-        "warehouse": {"help": "folder with the raw and derived tables"},
-        "source": {"help": "folder with markets_raw, books_raw and spot_raw as Parquet"},
-        "target": {"help": "folder to write into"},
-        "export": {"help": "folder to write the reports into"},
-        "store": {"help": "folder for this stream's tables and progress"},
-        "data_dir": {"help": "folder with the tables and feeds that the query reads"},
-        "statement": {"help": "Spark SQL over the nine tables"},
-        "table": {"choices": STREAMS},
-        "name": {"choices": named_queries(), "metavar": "name", "help": "see the command `list`"},
-        "--tags": {"nargs": "+", "default": WANTED_TAGS, "help": "load books of markets with one of these tags"},
-        "--as-of": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "default: now"},
-        "--asset": {"default": ASSET},
-        "--pair": {"default": PAIR},
-        "--files-per-batch": {"type": int},
-        "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
-        "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its start"},
-    }
-    commands = {
-        "import-raw": (import_raw, "source warehouse"),
-        "daily-run": (daily.daily_run, "landing warehouse --tags"),
-        "ingest": (ingest.ingest_snapshots, "landing warehouse --tags --files-per-batch"),
-        "refresh": (refresh.refresh_tables, "warehouse"),
-        "update-quotes": (incremental.incremental_price_tracker, "landing warehouse --tags"),
-        "quarantine": (intake.quarantine_bad_lines, "landing target"),
-        "load-new-fields": (intake.load_new_fields, "landing warehouse"),
-        "export": (dashboard.export_dashboard, "warehouse export --as-of --asset --pair"),
-        "stream": (run_stream, "table landing store --files-per-batch --every"),
-        "alerts": (run_alerts, "landing store warehouse --files-per-batch --every"),
-        "sql": (refresh.query_tables, "warehouse statement --output"),
-        "query": (run_query, "name data_dir --as-of --output"),
-    }
     parser = argparse.ArgumentParser("marketbook", description="Prediction-market and order-book analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    choices.add_parser("list", help="List the named queries.").set_defaults(job=None)
-    for command, (job, names) in commands.items():
-        choice = choices.add_parser(command, help=_summary(job), description=inspect.getdoc(job))
+    choices.add_parser("list", help="list the named queries").set_defaults(job=None)
+    for command, (job, names, summary) in COMMANDS.items():
+        choice = choices.add_parser(command, help=summary, description=inspect.getdoc(job))
         choice.set_defaults(job=job)
         for name in names.split():
-            choice.add_argument(name, **arguments[name])
+            choice.add_argument(name, **ARGUMENTS[name])
     return parser
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     job = options.pop("job")
     if job is None:
         for name, query in sorted(named_queries().items()):
-            print(f"{name:28}{_summary(query)}")
+            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return
+    if job is run_query and options["name"] not in named_queries():
+        parser.error(f"there is no query named {options['name']}; `marketbook list` shows them all")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketbook").setLevel(logging.INFO)

@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     relabellings = []
     for seed in count():
         ranked = assign(edges, node_priority=f"xxhash64({seed}, node)", other_priority=f"xxhash64({seed}, other)")
-        local = ranked.mapInArrow(partial(_roots_by_chunk, chunk_size), "node string, root string")
+        # A task that is run again must cut the same chunks, since others may have read part of its first output.
+        in_order = ranked.sortWithinPartitions("node", "other")
+        local = in_order.mapInArrow(partial(_roots_by_chunk, chunk_size), "node string, root string")
         best_first = over(["node"], [f"xxhash64({seed}, root)", "root"])
         roots = pin(assign(local, component=f"first(root) {best_first}", place=f"row_number() {best_first}"))
         relabellings.append(roots.where("place = 1").select("node", "component"))

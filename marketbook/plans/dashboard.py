@@ -10,7 +10,6 @@ from marketbook.defaults import ASSET, PAIR
 from marketbook.operators import reports
 from marketbook.operators.sentiment import SMALLEST_MOVE_PCT, current_sentiment
 from marketbook.operators.snapshots import latest_snapshot
-from marketbook.operators.spot import spot_mid
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin
@@ -34,7 +33,7 @@ def export_dashboard(
     """
     data = MarketData(spark, warehouse)
     quotes, arbitrage, mid = concurrently(
-        spark, partial(data.newest_quotes, 2), data.newest_arbitrage, lambda: pin(spot_mid(data.spot, [pair]))
+        spark, partial(data.newest_quotes, 2), data.newest_arbitrage, partial(data.spot_mids, [pair])
     )
     movers, refreshed = concurrently(
         spark, lambda: pin(reports.token_movers(quotes)), lambda: reports.last_refresh(arbitrage, mid).first().label

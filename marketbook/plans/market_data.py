@@ -1,11 +1,12 @@
 """The tables of a folder, wherever they have to come from."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbook.defaults import PAIR
 from marketbook.functions.casts import to_epoch_seconds
 from marketbook.functions.sql import assign
 from marketbook.operators.arbitrage import arbitrage_table
@@ -13,6 +14,7 @@ from marketbook.operators.history import newest_books, token_prices
 from marketbook.operators.levels import explode_levels, explode_tokens, join_books_to_markets
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.snapshots import last_n_snapshots, newest_times
+from marketbook.operators.spot import spot_mid
 from marketbook.operators.typed import type_book_columns, type_books, type_ladders, type_markets, type_spot
 from marketbook.plans.concurrent import concurrently
 from marketbook.sources import warehouse
@@ -131,6 +133,23 @@ class MarketData:
         """The `n` newest snapshots of `arbitrage`, pinned."""
         return self._newest(warehouse.ARBITRAGE, n)
 
+    def spot_mids(self, pairs: Collection[str] = (PAIR,)) -> DataFrame:
+        """The `spot_mid` of each pair, pinned. Of a stored table, only as many days are read as it takes."""
+        tails = self._stored_tails(warehouse.SPOT, 1) if self.is_stored(warehouse.SPOT) else ()
+        for tail in tails:
+            mids = pin(spot_mid(tail, pairs))
+            if mids.count() == len(set(pairs)):
+                return mids
+        return pin(spot_mid(self.spot, pairs))
+
+    def with_partition_column(self, spec: TableSpec) -> DataFrame:
+        """A derived table with its `retrieve_date`, if it has one. Filtering on that skips whole stored days."""
+        layout = spec.partitioning
+        if layout and self.is_stored(spec):
+            return spec.at(self.spark, self.folder).scan({**spec.columns, layout.column: "date"})
+        rows = getattr(self, spec.name)
+        return assign(rows, **{layout.column: layout.expression}) if layout else rows
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed side by side."""
         return dict(zip(names, concurrently(self.spark, *(partial(getattr, self, name) for name in names))))

@@ -89,9 +89,15 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
 
 
 def query_tables(spark: SparkSession, warehouse: str, statement: str, raw_folder: str | None = None) -> DataFrame:
-    """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names."""
-    raw = MarketData(spark, raw_folder or warehouse).tables(*(spec.name for spec in tables.RAW_TABLES))
-    derived = MarketData(spark, warehouse).tables(*(spec.name for spec in tables.DERIVED_TABLES))
-    for name, rows in (raw | derived).items():
-        rows.createOrReplaceTempView(name)
+    """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names.
+
+    The derived histories also have `retrieve_date`, and a filter on it reads only those days.
+    """
+    raw, derived = MarketData(spark, raw_folder or warehouse), MarketData(spark, warehouse)
+
+    def register(spec: TableSpec) -> None:
+        rows = getattr(raw, spec.name) if spec in tables.RAW_TABLES else derived.with_partition_column(spec)
+        rows.createOrReplaceTempView(spec.name)
+
+    concurrently(spark, *(partial(register, spec) for spec in (*tables.RAW_TABLES, *tables.DERIVED_TABLES)))
     return spark.sql(statement)

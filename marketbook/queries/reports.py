@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook.defaults import AS_OF, PAIR
 from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
-from marketbook.operators import reports, spot
+from marketbook.operators import reports
 from marketbook.operators.flat import join_lists
+from marketbook.plans.concurrent import concurrently
 from marketbook.plans.dashboard import export_dashboard
 from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin, scratch_folder
@@ -73,14 +74,14 @@ def distinct_tags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def spot_mid(spark: SparkSession, data_dir: str, pair: str = PAIR) -> DataFrame:
     """The current price of a pair: the mid of its newest spot book."""
-    newest = spot.spot_mid(MarketData(spark, data_dir).spot, [pair])
+    newest = MarketData(spark, data_dir).spot_mids([pair])
     return newest.selectExpr(f"{to_timestamp('retrieve_time')} AS orderbook_ts", "bid_price", "ask_price", "price")
 
 
 def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the data behind the reports was last refreshed."""
     data = MarketData(spark, data_dir)
-    return reports.last_refresh(data.newest_arbitrage(), spot.spot_mid(data.spot))
+    return reports.last_refresh(*concurrently(spark, data.newest_arbitrage, data.spot_mids))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -40,7 +40,7 @@ def _movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bets_and_spot(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     data = MarketData(spark, data_dir)
     questions = sentiment.label_horizon(sentiment.select_asset_questions(data.newest_arbitrage()), as_of)
-    price = spot.spot_mid(data.spot).agg(F.lit(ASSET).alias("asset"), F.max("price").alias("spot"))
+    price = data.spot_mids().agg(F.lit(ASSET).alias("asset"), F.max("price").alias("spot"))
     return sentiment.extract_price_target(questions), price
 
 
@@ -219,7 +219,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed spot table, and count the rows that each of its day partitions got."""
     warehouse = scratch_folder(spark, "warehouse")
     refresh.replace_table(MarketData(spark, data_dir).spot, warehouse, SPOT)
-    days = SPOT.at(spark, warehouse).scan({**SPOT.columns, "retrieve_date": "date"})
+    days = MarketData(spark, warehouse).with_partition_column(SPOT)
     return days.groupBy("retrieve_date").agg(F.count("*").alias("n_rows"))
 
 

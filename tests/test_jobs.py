@@ -92,10 +92,12 @@ def test_the_daily_job_resumes_after_stops(spark, awkward_dir, tmp_path, monkeyp
     assert_same_rows(join_lists(stored.arbitrage), expected)
     assert_same_rows(stored.spot, run_sql(sql_for("load_spot"), awkward_dir).drop("action"))
 
-    prices, newest = stored.prices, stored.newest_quotes(3)
+    pairs = ["BTCUSDC", "btcusdc"]
+    prices, newest, mids = stored.prices, stored.newest_quotes(3), stored.spot_mids(pairs)
     tables.mark_stale(spark, warehouse)
     derived = MarketData(spark, warehouse)
     assert_same_rows(prices, derived.prices)
+    assert_same_rows(mids, derived.spot_mids(pairs))
     assert_same_rows(newest, last_n_snapshots(derived.quotes, 3))
 
 
