@@ -27,8 +27,10 @@ FEATURES = {
     "last_move": _clipped("mid - previous_mid", 0.1),
 }
 
-# How many standard errors a coefficient must lie from zero for its feature to be kept.
-CLEAR_EFFECT = 3.0
+# Book imbalance is the established signal and is always kept. Any other feature's coefficient must lie this many
+# standard errors from zero. The bar is high because the errors are too small: a market's tokens mirror each other.
+MAIN_FEATURE = "imbalance"
+CLEAR_EFFECT = 5.0
 
 
 def move_examples(prices: DataFrame) -> DataFrame:
@@ -47,12 +49,12 @@ def fit_move_model(examples: DataFrame, cutoff: datetime) -> dict[str, float]:
     """Fit on the examples whose outcome was known before `cutoff`.
 
     Moves are mostly noise, and on a short history weak features would fit just that. So the model is fitted again on
-    the strongest feature and those whose effect is clear.
+    the main feature and those whose effect is clear.
     """
     known = examples.where(f"next_time < {timestamp_literal(cutoff)}")
     trial = fit_logistic(known, list(FEATURES), "rose")
     evidence = {name: abs(trial.coefficients[name]) / trial.errors[name] for name in FEATURES}
-    kept = [name for name in FEATURES if evidence[name] >= min(CLEAR_EFFECT, max(evidence.values()))]
+    kept = [name for name in FEATURES if name == MAIN_FEATURE or evidence[name] >= CLEAR_EFFECT]
     return fit_logistic(known, kept, "rose").coefficients
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from marketbook.sources.scratch import pin
 
-# About 150 MB of 78-digit token ids.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -19,11 +18,16 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.coalesce(1 << 30)
 
 
-def key_set(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The distinct rows, pinned, for semi and anti joins with a long history.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON, take at most `MAX_BROADCAST_BYTES`.
 
-    They are counted, and broadcast if there are at most `limit`. Otherwise the join shuffles as usual. Spark would
-    learn their size only after it had begun to shuffle the history.
+    Spark would learn their size only after it had begun to shuffle the other side of the join.
     """
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows, pinned, for semi and anti joins with a long history. They are broadcast only if they fit."""
     distinct = pin(splittable(keys.distinct()))
-    return F.broadcast(distinct) if distinct.count() <= limit else distinct
+    return F.broadcast(distinct) if fits_broadcast(distinct) else distinct

@@ -33,7 +33,7 @@ def export_dashboard(
     """
     data = MarketData(spark, warehouse)
     quotes, arbitrage, mid = concurrently(
-        spark, partial(data.newest_quotes, 2), data.newest_arbitrage, partial(data.spot_mids, [pair])
+        spark, partial(data.newest_quotes, 2), data.newest_arbitrage, lambda: pin(data.spot_mids([pair]))
     )
     movers, refreshed = concurrently(
         spark, lambda: pin(reports.token_movers(quotes)), lambda: reports.last_refresh(arbitrage, mid).first().label

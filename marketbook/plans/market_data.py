@@ -134,21 +134,19 @@ class MarketData:
         return self._newest(warehouse.ARBITRAGE, n)
 
     def spot_mids(self, pairs: Collection[str] = (PAIR,)) -> DataFrame:
-        """The `spot_mid` of each pair, pinned. Of a stored table, only as many days are read as it takes."""
+        """The `spot_mid` of each pair. Of a stored table, only as many days are read as it takes."""
         tails = self._stored_tails(warehouse.SPOT, 1) if self.is_stored(warehouse.SPOT) else ()
         for tail in tails:
             mids = pin(spot_mid(tail, pairs))
             if mids.count() == len(set(pairs)):
                 return mids
-        return pin(spot_mid(self.spot, pairs))
+        return spot_mid(self.spot, pairs)
 
     def with_partition_column(self, spec: TableSpec) -> DataFrame:
-        """A derived table with its `retrieve_date`, if it has one. Filtering on that skips whole stored days."""
-        layout = spec.partitioning
-        if layout and self.is_stored(spec):
-            return spec.at(self.spark, self.folder).scan({**spec.columns, layout.column: "date"})
-        rows = getattr(self, spec.name)
-        return assign(rows, **{layout.column: layout.expression}) if layout else rows
+        """A derived table with its date partition column, if it has one. Filtering on that skips whole stored days."""
+        if spec.partitioning and self.is_stored(spec):
+            return spec.at(self.spark, self.folder).scan({**spec.columns, spec.partitioning.column: "date"})
+        return spec.with_partition_column(getattr(self, spec.name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed side by side."""

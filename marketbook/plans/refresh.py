@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketbook.operators import typed
-from marketbook.operators.levels import explode_levels, join_books_to_markets
+from marketbook.operators.joins import fits_broadcast
+from marketbook.operators.levels import LISTING, explode_levels, join_books_to_markets
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData, read_raw, ready_to_parse
 from marketbook.session import with_settings
@@ -40,7 +42,7 @@ def replace_table(rows: DataFrame, warehouse: str, spec: TableSpec, arranged: bo
     """Store the rows in place of the previous version of a derived table. It counts as current once that is done."""
     spark = rows.sparkSession
     tables.mark_stale(spark, warehouse, [spec])
-    spec.at(spark, warehouse).replace(rows if arranged else rows.selectExpr(*spec.columns), arranged)
+    spec.at(spark, warehouse).replace(rows.selectExpr(*spec.columns), arranged)
     tables.mark_current(spark, warehouse, spec)
 
 
@@ -49,7 +51,8 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
     unreadable = Observation()
     raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
     rows = step.cast(typed.keep_text(raw, step.readers))
-    replace_table(rows.observe(unreadable, *typed.unreadable_counts(step.readers)), warehouse, step.table)
+    counted = rows.observe(unreadable, *typed.unreadable_counts(step.readers))
+    replace_table(counted, warehouse, step.table, arranged=step.raw.at(spark, raw_folder).is_partitioned())
     # Spark drops the observation from a plan that turns out to have no rows.
     observed = unreadable.get if step.table.at(spark, warehouse).has_files() else {}
     counts = {column: count for column, count in observed.items() if count}
@@ -61,12 +64,16 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
 def store_levels(data: MarketData, warehouse: str) -> None:
     """Replace the level table, by far the largest, without shuffling a single level.
 
-    Books are brought together by day while their ladders are nested. In a session `with_settings` the exploded rows
-    are not sorted either.
+    Stored books already lie by day, and stay there if the token listings are small enough to broadcast. Otherwise they
+    are brought together by day after the join, while their ladders are still nested. In a session `with_settings` the
+    exploded rows are not sorted either.
     """
-    spec = tables.LEVELS
-    levels = explode_levels(spec.at(data.spark, warehouse).arrange(join_books_to_markets(data.books, data.tokens)))
-    replace_table(levels.selectExpr(*spec.columns, spec.partitioning.column), warehouse, spec, arranged=True)
+    listings = data.tokens.select(*LISTING)
+    if data.is_stored(tables.BOOKS) and fits_broadcast(listings):
+        sides = join_books_to_markets(data.books, F.broadcast(listings))
+    else:
+        sides = tables.LEVELS.at(data.spark, warehouse).arrange(join_books_to_markets(data.books, listings))
+    replace_table(explode_levels(sides), warehouse, tables.LEVELS, arranged=True)
 
 
 def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None = None) -> MarketData:
@@ -91,7 +98,7 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
 def query_tables(spark: SparkSession, warehouse: str, statement: str, raw_folder: str | None = None) -> DataFrame:
     """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names.
 
-    The derived histories also have `retrieve_date`, and a filter on it reads only those days.
+    `books` also has `book_date` and the other derived histories `retrieve_date`. A filter on it reads only those days.
     """
     raw, derived = MarketData(spark, raw_folder or warehouse), MarketData(spark, warehouse)
 

@@ -10,7 +10,6 @@ from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
 from marketbook.operators import reports
 from marketbook.operators.flat import join_lists
-from marketbook.plans.concurrent import concurrently
 from marketbook.plans.dashboard import export_dashboard
 from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin, scratch_folder
@@ -81,7 +80,7 @@ def spot_mid(spark: SparkSession, data_dir: str, pair: str = PAIR) -> DataFrame:
 def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the data behind the reports was last refreshed."""
     data = MarketData(spark, data_dir)
-    return reports.last_refresh(*concurrently(spark, data.newest_arbitrage, data.spot_mids))
+    return reports.last_refresh(data.newest_arbitrage(), data.spot_mids())
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

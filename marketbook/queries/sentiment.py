@@ -14,11 +14,12 @@ from marketbook.operators.flat import join_lists
 from marketbook.operators.history import token_price_history
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData
+from marketbook.sources.scratch import pin
 
 
 def _scores(spark: SparkSession, data_dir: str, pairs: Mapping[str, str], as_of: datetime) -> DataFrame:
     data = MarketData(spark, data_dir)
-    snapshot, mids = concurrently(spark, data.newest_arbitrage, lambda: data.spot_mids(pairs.values()))
+    snapshot, mids = concurrently(spark, data.newest_arbitrage, lambda: pin(data.spot_mids(pairs.values())))
     return sentiment.current_sentiment(snapshot, mids, pairs, as_of)
 
 

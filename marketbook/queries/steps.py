@@ -228,9 +228,3 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = staged_csv.write_csv(MarketData(spark, data_dir).spot, scratch_folder(spark, "export"), "spot")
     texts = staged_csv.read_csv_as_text(spark, path, schemas.SPOT)
     return texts.selectExpr(*(f"cast({name} AS {kind})" for name, kind in schemas.SPOT.items()))
-
-
-def read_csv_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw book history as it reads back from a CSV export, with its 78-digit ids and JSON ladders."""
-    path = staged_csv.write_csv(MarketData(spark, data_dir).books_raw, scratch_folder(spark, "export"), "books_raw")
-    return staged_csv.read_csv_as_text(spark, path)

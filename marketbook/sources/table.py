@@ -37,6 +37,11 @@ class TableSpec:
         """The table of this kind in a folder."""
         return Table(spark, folder, self)
 
+    def with_partition_column(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table with their partition column, if it has one."""
+        layout = self.partitioning
+        return assign(rows, **{layout.column: layout.expression}) if layout else rows
+
 
 class Table:
     """The table `<folder>/<name>.parquet`. Until its first write it reads as empty."""
@@ -56,6 +61,10 @@ class Table:
         """Whether any data file or partition is stored. A partitioned table without rows has none."""
         return bool(files.visible_names(self.spark, self.path))
 
+    def is_partitioned(self) -> bool:
+        """Whether the table is stored in its partitions, and not as plain files from elsewhere."""
+        return any("=" in name for name in files.visible_names(self.spark, self.path))
+
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as sorted text."""
         return self._partitions_in(self.path)
@@ -89,17 +98,16 @@ class Table:
     def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Store the rows in place of the whole table. They must not be read from this table.
 
-        Pass `arranged` if the rows come from the output of `arrange` without a shuffle in between.
+        Pass `arranged` to save a shuffle if each task already holds rows of just a few partitions: after `arrange`, or
+        straight from a table that is partitioned alike.
         """
         self.finish_change()
-        self._write(rows if arranged else self.arrange(rows), self.path)
+        self._write(self.spec.with_partition_column(rows) if arranged else self.arrange(rows), self.path)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that it gets few files. Spark splits a large one over tasks."""
         layout = self.spec.partitioning
-        if layout is None:
-            return rows
-        return assign(rows, **{layout.column: layout.expression}).hint("rebalance", layout.column)
+        return self.spec.with_partition_column(rows).hint("rebalance", layout.column) if layout else rows
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], remarks: Iterable[str] = ()) -> DataFrame:
         """Make the rows the new content of the given partitions, and return them.

@@ -30,7 +30,7 @@ SPOT_RAW = TableSpec(
 )
 
 MARKETS = TableSpec("markets", schemas.MARKETS)
-BOOKS = TableSpec("books", schemas.BOOKS, BY_PULL_DAY)
+BOOKS = TableSpec("books", schemas.BOOKS, Partitioning("book_date", epoch_date("timestamp_unix")))
 SPOT = TableSpec("spot", schemas.SPOT, BY_PULL_DAY)
 LEVELS = TableSpec("levels", schemas.LEVELS, BY_SNAPSHOT_DAY)
 QUOTES = TableSpec("quotes", schemas.QUOTES, BY_SNAPSHOT_DAY)

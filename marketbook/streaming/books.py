@@ -12,11 +12,11 @@ from marketbook.operators.joins import key_set
 from marketbook.operators.ordered import newest_rows, with_previous
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, RESPONSE_ORDER, best_prices
 from marketbook.plans.market_data import MarketData
-from marketbook.sources.landed import spread_responses
+from marketbook.sources.landed import spread_responses, stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning, TableSpec
 from marketbook.sources.warehouse import BY_PULL_DAY
-from marketbook.streaming.runner import CATCH_UP, Pace, arrivals, follow, keep_newest
+from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
 
 SMALLEST_JUMP = 0.05
 
@@ -63,7 +63,7 @@ DISTINCT_BOOKS = TableSpec(
 
 
 def _price_stream(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
-    return best_prices(spread_responses(arrivals(spark, landing, "token_books", pace), landing))
+    return best_prices(spread_responses(stream_feed(spark, landing, "token_books", pace.files_per_batch), landing))
 
 
 def update_latest_quotes(prices: DataFrame, store: str) -> None:
@@ -180,6 +180,6 @@ def update_distinct_books(seen: DataFrame, store: str) -> None:
 
 def stream_distinct_books(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return a table of the distinct books by the venue's hash, with how long each stayed unchanged."""
-    seen = arrivals(spark, landing, "token_books", pace).where(f"hash != '' AND {ANSWERED}")
+    seen = stream_feed(spark, landing, "token_books", pace.files_per_batch).where(f"hash != '' AND {ANSWERED}")
     follow(seen.selectExpr(*SIGHTINGS.columns), store, DISTINCT_BOOKS.name, update_distinct_books, pace)
     return DISTINCT_BOOKS.at(spark, store).read()

@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marketbook.operators.ordered import newest_rows
-from marketbook.session import with_settings
-from marketbook.sources.landed import stream_feed
+from marketbook.session import JOB_SETTINGS
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Table
 
@@ -26,16 +25,18 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arrivals(spark: SparkSession, landing: str, feed: str, pace: Pace) -> DataFrame:
-    """A landed feed as a stream whose batches run with the job settings."""
-    return stream_feed(with_settings(spark), landing, feed, pace.files_per_batch)
-
-
 def follow(stream: DataFrame, store: str, name: str, apply: Callable[[DataFrame, str], None], pace: Pace) -> None:
     """Call `apply(batch, store)` for each batch. Progress is kept in the store, so a restart reads only new files."""
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        # Batches run in the stream's own copy of the session, so this does not change the caller's.
+        for key, value in JOB_SETTINGS.items():
+            batch.sparkSession.conf.set(key, value)
+        apply(batch, store)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store}/_progress/{name}").trigger(**trigger)
-    query = writer.foreachBatch(lambda batch, _: apply(batch, store)).start()
+    query = writer.foreachBatch(apply_batch).start()
     try:
         query.awaitTermination()
     finally:

@@ -12,10 +12,11 @@ from marketbook.functions.times import DAY, HOUR, epoch_date, period_number, to_
 from marketbook.operators.ordered import ROWS_SO_FAR, over, price_as_of
 from marketbook.operators.responses import usable_responses
 from marketbook.operators.spot import SPOT_PULL, depth_mids
+from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import NULL_PARTITION, Partitioning, TableSpec
 from marketbook.sources.warehouse import BY_PULL_DAY
-from marketbook.streaming.runner import CATCH_UP, Pace, arrivals, follow, keep_newest
+from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
 
 # Two pulls at least this many seconds apart have an outage between them.
 OUTAGE_SECONDS = HOUR
@@ -124,14 +125,14 @@ def update_stamped_books(batch: DataFrame, store: str) -> None:
 
 def stream_spot_candles(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return hourly candles of each pair's mid. A pull that is sent again replaces its earlier version."""
-    responses = arrivals(spark, landing, "spot_depth", pace)
+    responses = stream_feed(spark, landing, "spot_depth", pace.files_per_batch)
     follow(responses, store, CANDLES.name, update_candles, pace)
     return CANDLES.at(spark, store).read()
 
 
 def stream_spot_sessions(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return each pair's uninterrupted runs of pulls, with the outage after each. A late pull can join two."""
-    responses = arrivals(spark, landing, "spot_depth", pace)
+    responses = stream_feed(spark, landing, "spot_depth", pace.files_per_batch)
     follow(responses.select(*SPOT_PULL), store, SESSIONS.name, update_sessions, pace)
     return SESSIONS.at(spark, store).read()
 
@@ -140,7 +141,9 @@ def stream_books_with_spot(
     spark: SparkSession, landing: str, store: str, pair: str = PAIR, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep and return every usable book with the spot price that held at its own time, whichever feed runs ahead."""
-    books = usable_responses(arrivals(spark, landing, "token_books", pace)).selectExpr(*_TIMED_BOOK)
-    pulls = depth_mids(arrivals(spark, landing, "spot_depth", pace).where(F.col("currency_pair") == pair))
+    responses = stream_feed(spark, landing, "token_books", pace.files_per_batch)
+    depths = stream_feed(spark, landing, "spot_depth", pace.files_per_batch)
+    books = usable_responses(responses).selectExpr(*_TIMED_BOOK)
+    pulls = depth_mids(depths.where(F.col("currency_pair") == pair))
     follow(books.unionByName(pulls, allowMissingColumns=True), store, STAMPED_BOOKS.name, update_stamped_books, pace)
     return STAMPED_BOOKS.at(spark, store).read()

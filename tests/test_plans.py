@@ -4,10 +4,14 @@ import re
 
 import pytest
 
-from marketbook.cli import named_queries
+from marketbook import cli
+from marketbook.operators import joins
 from marketbook.operators.levels import join_books_to_markets
 from marketbook.plans.market_data import MarketData
+from marketbook.plans.refresh import refresh_tables
 from marketbook.session import with_settings
+from marketbook.sources.table import Table
+from tests.compare import assert_same_rows
 
 # The queries that build one lazy plan, with the shuffles that each may use when no join side can be broadcast.
 SHUFFLE_BUDGETS = {
@@ -42,7 +46,7 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize(("name", "budget"), SHUFFLE_BUDGETS.items())
 def test_few_shuffles_and_nothing_through_python_or_one_task(large_spark, sample_dir, name, budget):
-    plan = plan_of(named_queries()[name](large_spark, sample_dir))
+    plan = plan_of(cli.named_queries()[name](large_spark, sample_dir))
     assert plan.count("Exchange ") <= budget
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
     assert plan.count("from_json(MapType(StringType,DoubleType") <= 1
@@ -60,7 +64,7 @@ def test_older_books_are_dropped_before_the_shuffle(large_spark, sample_dir):
 
 
 def test_the_pair_filter_and_the_entry_fields_reach_the_scan(large_spark, sample_dir):
-    queries = named_queries()
+    queries = cli.named_queries()
     assert "EqualTo(currency_pair,BTCUSDC)" in plan_of(queries["spot_mid"](large_spark, sample_dir))
     assert "description" not in plan_of(queries["open_token_ids"](large_spark, sample_dir))
 
@@ -81,3 +85,29 @@ def test_a_hot_token_is_split_in_the_level_join(large_spark, sample_dir):
     joined = join_books_to_markets(books, MarketData(spark, sample_dir).tokens)
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "level_shuffles"), [(joins.MAX_BROADCAST_BYTES, 0), (1000, 3)])
+def test_a_refresh_shuffles_the_large_tables_only_for_a_large_catalog(
+    large_spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes, level_shuffles
+):
+    cli.import_raw(large_spark, awkward_dir, str(tmp_path))
+    shuffles, write = {}, Table._write
+
+    def note_and_write(table, rows, path):
+        shuffles[table.spec.name] = plan_of(rows).count("Exchange hashpartitioning")
+        write(table, rows, path)
+
+    monkeypatch.setattr(Table, "_write", note_and_write)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    stored = refresh_tables(large_spark, str(tmp_path))
+    assert [shuffles[name] for name in ("markets", "books", "spot", "levels")] == [0, 0, 0, level_shuffles]
+    assert_same_rows(stored.levels, MarketData(large_spark, awkward_dir).levels)
+
+
+@pytest.mark.parametrize("name", ["type_spot", "stream_spot_candles"])
+def test_jobs_and_streams_leave_the_callers_settings_alone(spark, sample_dir, name):
+    caller = with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    before = caller.conf.getAll
+    cli.named_queries()[name](caller, sample_dir)
+    assert caller.conf.getAll == before

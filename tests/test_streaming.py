@@ -1,5 +1,6 @@
 """The streams must end with the same tables however their input is cut, ordered, interrupted or replayed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -17,6 +18,16 @@ from tests.folders import depth, entry, land, page, raw_market, response, write_
 DAY = 86400
 MONDAY = 1750032000
 
+STREAMS = (
+    books.stream_latest_quotes,
+    books.stream_arbitrage_alerts,
+    books.stream_price_jumps,
+    books.stream_distinct_books,
+    spot.stream_spot_candles,
+    spot.stream_spot_sessions,
+    spot.stream_books_with_spot,
+)
+
 
 def in_parts(rows: dict, *feeds: str, parts: int = 3) -> list[dict]:
     """The feeds cut by pull time, the middle stretch arriving last."""
@@ -32,40 +43,39 @@ def table(rows) -> set[tuple]:
     return set(map(tuple, rows.collect()))
 
 
-@pytest.mark.parametrize(
-    "stream",
-    [
-        books.stream_latest_quotes,
-        books.stream_arbitrage_alerts,
-        books.stream_price_jumps,
-        books.stream_distinct_books,
-        spot.stream_spot_candles,
-        spot.stream_spot_sessions,
-        spot.stream_books_with_spot,
-    ],
-)
-def test_batches_late_rows_and_a_replay_change_nothing(spark, awkward_rows, awkward_dir, tmp_path, monkeypatch, stream):
-    run = partial(
-        stream, spark, str(tmp_path / "landing"), str(tmp_path / "store"), pace=runner.Pace(files_per_batch=1)
-    )
-    if stream is books.stream_arbitrage_alerts:
-        run = partial(run, warehouse=awkward_dir)
-
-    def follow_until_lost(rows, store, name, apply, pace):
-        def apply_and_fail(batch, folder):
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, awkward_rows, awkward_dir, tmp_path_factory):
+    """Every stream's result after three batches, the first of which was applied but not recorded, and so replayed."""
+    interrupted = set()
+
+    def follow_and_fail_once(rows, store, name, apply, pace):
+        def apply_batch(batch, folder):
             apply(batch, folder)
-            raise RuntimeError("stopped before the batch was recorded")
-
-        runner.follow(rows, store, name, apply_and_fail, pace)
-
-    first, *later = in_parts(awkward_rows, "token_books", "spot_depth")
-    land(tmp_path / "landing", **first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(f"{stream.__module__}.follow", follow_until_lost)
-        run()
-    for part in later:
-        land(tmp_path / "landing", **part)
-    assert_same_rows(run(), run_sql(sql_for(stream.__name__), awkward_dir))
+            if folder not in interrupted:
+                interrupted.add(folder)
+                raise RuntimeError("stopped before the batch was recorded")
+
+        runner.follow(rows, store, name, apply_batch, pace)
+
+    def run(stream, store: str):
+        markets = {"warehouse": awkward_dir} if stream is books.stream_arbitrage_alerts else {}
+        start = partial(stream, spark, str(landing), store, pace=runner.Pace(files_per_batch=1), **markets)
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            start()
+        return start()
+
+    landing = tmp_path_factory.mktemp("landing")
+    for part in in_parts(awkward_rows, "token_books", "spot_depth"):
+        land(landing, **part)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for module in (books, spot):
+            patch.setattr(module, "follow", follow_and_fail_once)
+        return {stream: pool.submit(run, stream, str(tmp_path_factory.mktemp("store"))) for stream in STREAMS}
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_batches_late_rows_and_a_replay_change_nothing(interrupted_runs, awkward_dir, stream):
+    assert_same_rows(interrupted_runs[stream].result(), run_sql(sql_for(stream.__name__), awkward_dir))
 
 
 def test_ingest_in_any_order_equals_one_load(spark, awkward_rows, awkward_dir, tmp_path):
