@@ -9,7 +9,11 @@ def parse_json(text: str, kind: str) -> str:
     On its own `from_json` ignores whatever follows the first value, and takes a lone object for a list. Reading the
     text as the first of two list items rules out both within the same pass.
     """
-    items = f"from_json(concat('[', {text}, ',null]'), 'array<{kind}>', map('allowSingleQuotes', 'false'))"
+    listed = f"concat('[', {text}, ',null]')"
+    if kind.startswith("struct"):
+        # Inside a nested field `from_json` even skips over syntax errors, which takes a pass to rule out.
+        listed = f"IF(json_array_length({listed}) = 2, {listed}, NULL)"
+    items = f"from_json({listed}, 'array<{kind}>', map('allowSingleQuotes', 'false'))"
     return let("items", items, "IF(array_size(items) = 2 AND get(items, 1) IS NULL, get(items, 0), NULL)")
 
 

@@ -128,14 +128,21 @@ def widest_spreads(snapshot: DataFrame, k: int = 10) -> DataFrame:
     return widest.select("rank", "token_id", "question", "outcome", "tags", *prices)
 
 
-def closing_soon(snapshot: DataFrame, as_of: datetime) -> DataFrame:
-    """The markets of one snapshot of the quotes or levels that end after `as_of`, the soonest first."""
+def closing_markets(snapshot: DataFrame, as_of: datetime) -> DataFrame:
+    """The markets of one snapshot of the quotes or levels that end after `as_of`, with the hours left.
+
+    Markets that read the same in question, tags and end date make one row.
+    """
     now = timestamp_literal(as_of)
     running = assign(snapshot.where(f"market_end_date > {now}"), tag_text=joined("tags"))
     markets = running.groupBy("question", "tag_text", "market_end_date").agg(*named(tags="min(tags)"))
     hours = f"(unix_micros(market_end_date) - unix_micros({now})) / {HOUR * 1_000_000} AS hours_until_close"
-    ordered = markets.orderBy("market_end_date", F.asc_nulls_last("question"), "tag_text")
-    return ordered.selectExpr("question", "tags", "market_end_date", hours)
+    return markets.selectExpr("question", "tags", "market_end_date", hours)
+
+
+def closing_soon(snapshot: DataFrame, as_of: datetime) -> DataFrame:
+    """The `closing_markets`, the soonest first."""
+    return closing_markets(snapshot, as_of).orderBy("market_end_date", F.asc_nulls_last("question"), "tags")
 
 
 def closing_by_tag(closing: DataFrame, tag: str | None = None) -> DataFrame:

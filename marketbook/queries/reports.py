@@ -33,7 +33,7 @@ def _movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _closing(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return reports.closing_soon(MarketData(spark, data_dir).newest_quotes(), as_of)
+    return reports.closing_markets(MarketData(spark, data_dir).newest_quotes(), as_of)
 
 
 def arbitrage_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def widest_spreads(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def closing_soon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The quoted markets that have not ended yet, with the hours left."""
-    return join_lists(_closing(spark, data_dir, as_of))
+    return join_lists(reports.closing_soon(MarketData(spark, data_dir).newest_quotes(), as_of))
 
 
 def closing_by_tag(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, tag: str | None = None) -> DataFrame:

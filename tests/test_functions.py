@@ -116,6 +116,12 @@ def test_json_is_read_whole_or_not_at_all():
     assert_cases(parse_json("x", "array<int>"), {" [1, null] ": [1, None], "[]": [], **dict.fromkeys(broken)})
 
 
+def test_a_syntax_error_inside_a_nested_field_spoils_the_document():
+    broken = ('{"a": [{"b": 1}x], "c": 2}', '{"a": [{"b": 1], "c": 2}', '{"a": [{"b": 1}, ull], "c": 2}')
+    document = parse_json("x", "struct<a array<struct<b int>>, c int>")
+    assert_cases(f"{document} IS NULL", {'{"a": [{"b": "wrong type"}], "c": 2}': False, **dict.fromkeys(broken, True)})
+
+
 def test_both_tag_spellings():
     cases = {
         '{"a","b, c","a"}': ["a", "b, c", "a"],
