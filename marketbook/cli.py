@@ -55,11 +55,12 @@ def run_alerts(spark: SparkSession, landing: str, store: str, warehouse: str, **
     books.stream_arbitrage_alerts(spark, landing, store, warehouse, Pace(**pace))
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) -> DataFrame:
-    """Answer one of the named queries."""
+def run_query(spark: SparkSession, name: str, data_dir: str, **options) -> DataFrame:
+    """Answer one of the named queries. An option that the query does not have is refused, but for the time."""
     query = named_queries()[name]
-    timed = "as_of" in inspect.signature(query).parameters
-    return query(spark, data_dir, as_of=as_of) if timed else query(spark, data_dir)
+    if "as_of" not in inspect.signature(query).parameters:
+        del options["as_of"]
+    return query(spark, data_dir, **{option: value for option, value in options.items() if value is not None})
 
 
 def _moment(text: str) -> datetime:
@@ -79,7 +80,7 @@ COMMANDS = {
     "stream": (run_stream, "table landing store --files-per-batch --every", "keep a live table current"),
     "alerts": (run_alerts, "landing store warehouse --files-per-batch --every", "keep arbitrage alerts current"),
     "sql": (refresh.query_tables, "warehouse statement --output", "run SQL over the nine tables"),
-    "query": (run_query, "name data_dir --as-of --output", "run a named query"),
+    "query": (run_query, "name data_dir --as-of --tag -k --output", "run a named query"),
 }
 
 ARGUMENTS = {
@@ -97,6 +98,8 @@ ARGUMENTS = {
     "--as-of": {"type": _moment, "default": "now", "help": "ISO time to report on, UTC by default (default: now)"},
     "--asset": {"default": ASSET, "help": "the asset to score (default: %(default)s)"},
     "--pair": {"default": PAIR, "help": "the spot pair that prices it (default: %(default)s)"},
+    "--tag": {"help": "for closing_by_tag: keep only this tag"},
+    "-k": {"type": int, "help": "for rankings: how many rows to rank"},
     "--files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its start"},

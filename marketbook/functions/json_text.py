@@ -11,8 +11,9 @@ def parse_json(text: str, kind: str) -> str:
     """
     listed = f"concat('[', {text}, ',null]')"
     if kind.startswith("struct"):
-        # Inside a nested field `from_json` even skips over syntax errors, which takes a pass to rule out.
-        listed = f"IF(json_array_length({listed}) = 2, {listed}, NULL)"
+        # Inside a nested field `from_json` even skips over syntax errors, which takes a pass to rule out. That pass
+        # appends more items, since a broken line may itself happen to end in `, null]`.
+        listed = f"IF(json_array_length(concat('[', {text}, ',0,0,0,0,0,0,0]')) = 8, {listed}, NULL)"
     items = f"from_json({listed}, 'array<{kind}>', map('allowSingleQuotes', 'false'))"
     return let("items", items, "IF(array_size(items) = 2 AND get(items, 1) IS NULL, get(items, 0), NULL)")
 

@@ -93,8 +93,8 @@ def encode_market_times(catalog: DataFrame) -> DataFrame:
 
 
 def flatten_markets(catalog: DataFrame) -> DataFrame:
-    """The unexpired entries with tokens as flat rows of the raw market table, with the columns of `ENTRY_ORDER`."""
-    kept = encode_market_times(summarize_tokens(drop_tokenless(filter_unexpired(catalog))))
+    """The entries with tokens as flat rows of the raw market table, with the columns of `ENTRY_ORDER`."""
+    kept = encode_market_times(summarize_tokens(drop_tokenless(catalog)))
     flags = {name: boolean_text(name) for name, kind in schemas.MARKETS.items() if kind == "boolean"}
     flat = nested_to_json(clean_nulls(kept), JSON_DEFAULTS)
     return assign(flat, tags=format_tags("tags"), **flags).select(*ENTRY_ORDER, *schemas.MARKETS_RAW)

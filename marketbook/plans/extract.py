@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
-from marketbook.operators.catalog import ENTRY_ORDER, SELECTION_FIELDS, flatten_markets, market_entries, open_token_ids
+from marketbook.operators.catalog import (
+    ENTRY_ORDER,
+    SELECTION_FIELDS,
+    filter_unexpired,
+    flatten_markets,
+    market_entries,
+    open_token_ids,
+)
 from marketbook.operators.joins import splittable
 from marketbook.operators.responses import PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
@@ -38,10 +45,13 @@ def wanted_tokens(spark: SparkSession, landing: str, tags: Iterable[str] = WANTE
     return open_token_ids(market_entries(read_catalog_fields(spark, landing, SELECTION_FIELDS)), tags)
 
 
-def extract_catalog(spark: SparkSession, landing: str, staging: str) -> DataFrame:
-    """Stage every unexpired market entry that has tokens, whatever its tags. Repeated pages count once."""
-    pages = read_feed(spark, landing, "catalog_pages").dropDuplicates(["page_id"])
-    return STAGED_MARKETS.write(flatten_markets(market_entries(pages)), staging)
+def extract_catalog(spark: SparkSession, landing: str, staging: str, keep_expired: bool = False) -> DataFrame:
+    """Stage every unexpired market entry that has tokens, whatever its tags. Repeated pages count once.
+
+    With `keep_expired`, entries that have ended or have no valid end date are staged too, as a backfill needs.
+    """
+    entries = market_entries(read_feed(spark, landing, "catalog_pages").dropDuplicates(["page_id"]))
+    return STAGED_MARKETS.write(flatten_markets(entries if keep_expired else filter_unexpired(entries)), staging)
 
 
 def extract_books(spark: SparkSession, landing: str, staging: str, tags: Iterable[str] = WANTED_TAGS) -> DataFrame:

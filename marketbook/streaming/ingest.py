@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
-from marketbook.operators.catalog import flatten_markets, market_entries, open_token_ids
+from marketbook.operators.catalog import filter_unexpired, flatten_markets, market_entries, open_token_ids
 from marketbook.operators.joins import splittable
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
@@ -29,6 +29,9 @@ def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TA
     """Load a batch of catalog pages, note whose books they want, and load the held responses for those."""
     spark, entries = pages.sparkSession, market_entries(pages)
 
+    def load_entries() -> None:
+        load_markets(pin(flatten_markets(filter_unexpired(entries))), warehouse, any_order=True)
+
     def note_wanted() -> None:
         wanted = splittable(open_token_ids(entries, tags))
         days = keep_newest(WANTED_TOKENS.at(spark, warehouse), wanted, PULLED_TOKEN)
@@ -37,7 +40,7 @@ def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TA
         if set(days) & set(held.partitions()):
             _load_wanted(held.read(days), wanted, warehouse)
 
-    concurrently(spark, lambda: load_markets(pin(flatten_markets(entries)), warehouse, any_order=True), note_wanted)
+    concurrently(spark, load_entries, note_wanted)
 
 
 def fold_responses(responses: DataFrame, warehouse: str) -> None:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from marketbook import cli
+from marketbook import cli, schemas
 from marketbook.operators.flat import join_lists
 from marketbook.operators.merge import upsert
 from marketbook.operators.snapshots import last_n_snapshots
@@ -50,6 +50,15 @@ def test_upsert_replaces_with_nulls_adds_columns_and_drops_keyless_rows(spark):
     }
 
 
+def test_the_staged_catalog_has_all_raw_columns_and_expired_markets_only_on_request(spark, tmp_path):
+    landing = pull(tmp_path, MONDAY, entry("q", "y", "n"), entry("ended", "e", end_date_iso="2025-01-01T00:00:00Z"))
+    assert extract.extract_catalog(spark, landing, str(tmp_path), keep_expired=True).count() == 2
+    (staged,) = extract.extract_catalog(spark, landing, str(tmp_path)).select(*schemas.MARKETS_RAW).collect()
+    assert (staged.tags, staged.rewards, staged.accepting_orders) == ('{"Sports"}', "{}", "True")
+    assert (staged.token_outcome, staged.token_price, staged.token_winner) == ("Yes, No", "N/A, N/A", "False, False")
+    assert json.loads(staged.tokens)[0] == {"token_id": "y", "outcome": "Yes", "price": None, "winner": False}
+
+
 def test_two_days_from_an_empty_warehouse(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     books = [response(1, MONDAY, "y", 0.2, 0.3), response(2, MONDAY, "n", 0.5, 0.6), response(3, MONDAY, "g", 0.1, 0.2)]
@@ -203,5 +212,5 @@ def test_the_command_line_from_landing_to_answer(spark, tmp_path, capsys):
     cli.main(["sql", warehouse, f"SELECT {counts}", "--output", answer])
     assert tuple(spark.read.parquet(answer).first()) == (1, 4, 2, 1, 4, 2, 4, 2, 1)
 
-    cli.main(["query", "closing_soon", warehouse, "--as-of", "2029-12-31T00:00:00Z"])
+    cli.main(["query", "closing_by_tag", warehouse, "--as-of", "2029-12-31T00:00:00Z", "--tag", "Chess"])
     assert "|24.0|" in capsys.readouterr().out.replace(" ", "")

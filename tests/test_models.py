@@ -18,6 +18,8 @@ from marketbook.sources.scratch import pin
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import raw_book, raw_market, write_tables
 
+DAY = 86400
+
 
 def exact(name: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql_for(name), data_dir).to_pandas()
@@ -52,6 +54,23 @@ def test_comoving_tokens_equal_a_search_of_all_pairs(spark, sample_dir):
     assert_true_neighbours(frame(models.comoving_tokens(spark, sample_dir)), series[series.nunique(axis=1) > 1])
 
 
+def test_only_complete_and_uneven_series_are_compared(spark, tmp_path):
+    cents = {
+        "wavy": [50, 52, 49, 55, 51, 50, 58, 54],
+        "twin": [30, 32, 29, 35, 31, 30, 38, 34],
+        "mirror": [50, 48, 51, 45, 49, 50, 42, 46],
+        "steady climb": [10, 11, 12, 13, 14, 15, 16, 17],
+        "gap": [50, 52, 49, None, 51, 50, 58, 54],
+        "new": [None, 52, 49, 55, 51, 50, 58, 54],
+    }
+    mids = [(token, day, mid / 100) for token in cents for day, mid in enumerate(cents[token], start=1) if mid]
+    books = [side for token, day, mid in mids for side in raw_book(token, day * DAY, {mid: 1}, {mid: 1})]
+    found = models.comoving_tokens(spark, write_tables(tmp_path, books_raw=books)).orderBy("rank").collect()
+    assert Counter(row.token_id for row in found) == {"wavy": 2, "twin": 2, "mirror": 2}
+    neighbours = [(row.other_token_id, round(row.correlation, 9)) for row in found if row.token_id == "wavy"]
+    assert neighbours == [("twin", 1), ("mirror", -1)]
+
+
 @pytest.mark.parametrize(("n_tokens", "shapes_per_cell"), [(3, 1), (600, 2), (600, 40)])
 def test_neighbours_are_exact_across_cells_and_among_copies(spark, n_tokens, shapes_per_cell):
     steps = np.random.default_rng(1).normal(size=(n_tokens, 7))
@@ -163,6 +182,25 @@ def test_move_predictions_rank_held_out_moves_about_as_well_as_book_imbalance(sp
     assert area_under_curve(known.p_up, rose) >= max(0.55, area_under_curve(imbalance, rose) - 0.02)
 
 
+def test_a_planted_link_between_depth_and_moves_is_learned_despite_odd_books(spark, tmp_path):
+    dice, books, rose = Random(1), [], {}
+    cutoff = int(models.MOVES_KNOWN_UNTIL.timestamp())
+    for token in map(str, range(20)):
+        cents = 50
+        for time in range(cutoff - 15 * DAY, cutoff + 5 * DAY, DAY):
+            rose[token, time] = up = dice.random() < 0.5
+            books += raw_book(token, time, {(cents - 1) / 100: 900 if up else 100}, {(cents + 1) / 100: 300})
+            cents += 1 if up else -1
+    books += raw_book("no shares", cutoff, {0.4: 0}, {0.6: 0}) + raw_book("crossed", cutoff, {900: 1}, {0: 1})
+    books += raw_book("one-sided", cutoff, {0.4: 1}, {})
+
+    found = models.predict_price_move(spark, write_tables(tmp_path, books_raw=books))
+    chances = {row[:2]: row[2] for row in found.selectExpr("token_id", "unix_seconds(retrieve_time)", "p_up").collect()}
+    assert all(0 < chances.pop((token, cutoff)) < 1 for token in ("no shares", "crossed"))
+    held_out = {key: up for key, up in rose.items() if key[1] >= cutoff}
+    assert {key: chance > 0.5 for key, chance in chances.items()} == held_out
+
+
 def test_move_predictions_do_not_see_the_future(spark, sample_dir):
     def predictions(prices):
         examples = pin(price_move.move_examples(prices))
@@ -184,6 +222,24 @@ def test_suggested_topics_beat_the_commonest_one_on_held_out_markets(spark, samp
     assert (known.predicted_topic != known.known_topic).sum() <= errors_of_commonest / 4
 
 
+def test_untagged_and_undated_markets_get_the_topic_of_their_wording(spark, tmp_path):
+    wordings = {
+        "SPORTS": "Otters vs. Pikes, game {}", "bitcoin": "Will Bitcoin reach ${}K?", "Sports ": "Rain on day {}?"
+    }
+    markets = [
+        raw_market(f"{tag}{n}", {}, question=wording.format(n), tags=repr([tag]), accepting_order_timestamp="1")
+        for tag, wording in wordings.items()
+        for n in range(5)
+    ]
+    markets += [
+        raw_market("untagged", {}, question="HERONS VS. NEWTS", tags="{}", accepting_order_timestamp="1"),
+        raw_market("undated", {}, question="Will Quorvane reach $3,500?", tags="['Weather']"),
+        raw_market("unworded", {}, question="nan"),
+    ]
+    found = models.suggest_topic(spark, write_tables(tmp_path, markets_raw=markets))
+    assert set(map(tuple, found.collect())) == {("untagged", None, "sports"), ("undated", "other", "crypto")}
+
+
 def test_a_topic_model_with_one_topic_loads_and_answers_wordless_questions(spark, tmp_path):
     rows = [("a", 1, "Otters vs. Pikes", ["SPORTS", "Crypto"]), ("b", 1, "???", [])]
     columns = "question_id string, accepting_order_timestamp bigint, question string, tags array<string>"
@@ -208,13 +264,15 @@ def assert_sound_tiers(found: pd.DataFrame) -> None:
         assert own.sum() <= ((points - points.groupby(quarters).transform("mean")) ** 2).sum().sum() + 1e-9
 
 
-def test_liquidity_tiers_are_settled_and_tighter_than_depth_quarters(spark, sample_dir):
-    found = frame(models.liquidity_clusters(spark, sample_dir))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_liquidity_tiers_are_settled_and_tighter_than_depth_quarters(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = frame(models.liquidity_clusters(spark, data_dir))
     assert_sound_tiers(found)
-    books = exact("token_price_history", sample_dir).query("mid == mid and bid_shares + ask_shares > 0")
+    books = exact("token_price_history", data_dir).query("mid == mid and bid_shares + ask_shares > 0")
     books = books.assign(depth=np.log(books.bid_shares + books.ask_shares))
     profiles = books.groupby("token_id")[["depth", "spread"]].mean()
-    np.testing.assert_allclose(found.sort_values("token_id")[["log_depth", "mean_spread"]], profiles)
+    np.testing.assert_allclose(found.sort_values("token_id")[["log_depth", "mean_spread"]], profiles, atol=1e-15)
 
 
 @pytest.mark.parametrize(
