@@ -14,10 +14,10 @@ from marketbook.operators.typed import type_books, type_markets, type_spot, with
 from marketbook.plans import daily, extract, incremental, intake, load
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData
-from marketbook.plans.refresh import replace_table
+from marketbook.session import with_settings
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.table import TableSpec
-from marketbook.sources.warehouse import BOOKS_RAW, MARKETS_RAW, QUOTES, RAW_TABLES, SPOT_RAW
+from marketbook.sources.warehouse import BOOKS_RAW, MARKETS_RAW, QUOTES, RAW_TABLES, SPOT_RAW, mark_current
 from marketbook.streaming import ingest
 
 _ACTION = f"{ACTION} AS action"
@@ -85,6 +85,10 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_price_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quote history, load the landed pulls, and update only the quotes that they affect."""
     warehouse = scratch_folder(spark, "warehouse")
-    concurrently(spark, *_imports(spark, data_dir, warehouse, MARKETS_RAW, BOOKS_RAW))
-    replace_table(MarketData(spark, warehouse).quotes, warehouse, QUOTES)
+    concurrently(
+        spark,
+        lambda: QUOTES.at(spark, warehouse).replace(MarketData(with_settings(spark), data_dir).quotes),
+        *_imports(spark, data_dir, warehouse, MARKETS_RAW, BOOKS_RAW),
+    )
+    mark_current(spark, warehouse, QUOTES)
     return join_lists(incremental.incremental_price_tracker(spark, data_dir, warehouse).drop("market_end_date"))

@@ -1,5 +1,6 @@
 """Spark sessions set up for these jobs. The settings affect speed only: any session gives the same results."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one that spark-submit was given applies."""
     builder = SparkSession.builder.appName("marketbook")
     builder = builder.config(map={**_STARTUP_SETTINGS, **JOB_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # One machine needs few shuffle partitions, and lists its own folders faster than it can start a job to do so.
+        local_settings = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+        }
+        for key, value in local_settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs within one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
