@@ -1,7 +1,9 @@
 SELECT
-    question_id, one.retrieve_time, one.ask_price AS first_ask, other.ask_price AS second_ask,
+    question_id, retrieve_time,
+    min(ask_price) FILTER (token_id = first_token) AS first_ask,
+    min(ask_price) FILTER (token_id = second_token) AS second_ask,
     (1 - (first_ask + second_ask)) * 100 AS profit_pct
-FROM binary_markets
-JOIN pull_quotes AS one ON one.token_id = first_token
-JOIN pull_quotes AS other ON other.token_id = second_token AND other.retrieve_time = one.retrieve_time
-WHERE round(first_ask + second_ask, 6) < 1
+FROM (SELECT *, unnest([first_token, second_token]) AS token_id FROM binary_markets)
+JOIN pull_quotes USING (token_id)
+GROUP BY question_id, retrieve_time
+HAVING round(first_ask + second_ask, 6) < 1
