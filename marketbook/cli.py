@@ -124,8 +124,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     job = options.pop("job")
     if job is None:
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+        print("".join(f"{name:28}{summaries[name]}\n" for name in sorted(summaries)), end="")
         return
     if job is run_query and options["name"] not in named_queries():
         parser.error(f"there is no query named {options['name']}; `marketbook list` shows them all")

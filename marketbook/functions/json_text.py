@@ -20,11 +20,7 @@ def parse_json(text: str, kind: str) -> str:
 
 def last_per_key(entries: str, key: str) -> str:
     """A list of structs as a map. Of entries that agree in the field `key`, the last one counts."""
-    keys = f"entries.{key}"
-    last_ones = let(
-        "backwards",
-        f"reverse({keys})",
-        f"filter(entries, (entry, index) -> array_position(backwards, entry.{key}) = array_size(entries) - index)",
-    )
-    unique = f"IF(array_size(array_distinct({keys})) = array_size(entries), entries, {last_ones})"
+    by_key = f"sort_array(transform(entries, (e, i) -> named_struct('key', e.{key}, 'index', i, 'entry', e)))"
+    last_ones = let("runs", by_key, "filter(runs, (run, i) -> run.key IS DISTINCT FROM get(runs, i + 1).key).entry")
+    unique = f"IF(array_size(array_distinct(entries.{key})) = array_size(entries), entries, {last_ones})"
     return let("entries", entries, f"map_from_entries({unique})")

@@ -117,7 +117,7 @@ def unusual_books(graded: DataFrame, shares: DataFrame, rare_share: float = RARE
     rare = books.where(F.col("rarest.share") <= rare_share)
     ranked = with_ordinal(rare, ["-score", "token_id", "timestamp_unix"])
     suspicions, names = F.lit([suspicion for suspicion, _ in SIGNALS.values()]), F.lit(list(SIGNALS))
-    return ranked.select(
+    return ranked.orderBy("ordinal").select(
         F.col("ordinal").alias("rank"),
         *_BOOK,
         "score",
