@@ -1,11 +1,20 @@
-"""Keeping the stored quote history current between full refreshes."""
+"""Keeping the stored quote history current between full refreshes.
+
+A load can change a token's quote in a pull in three ways: the pull got a book, one of its books moved to a later pull,
+or the token's listing changed, which shows in all of its pulls. Only those quotes are computed again.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import WANTED_TAGS
+from marketbook.functions.casts import to_epoch_seconds
+from marketbook.functions.sql import assign, named
+from marketbook.functions.times import to_timestamp
 from marketbook.operators.joins import key_set
+from marketbook.operators.levels import LISTING
+from marketbook.operators.merge import BOOK_KEY
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.typed import type_books
 from marketbook.plans.concurrent import concurrently
@@ -16,28 +25,36 @@ from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import replace_table
 from marketbook.session import with_settings
 from marketbook.sources.scratch import pin
-from marketbook.sources.warehouse import QUOTES, is_current, mark_current
+from marketbook.sources.warehouse import BOOKS_RAW, QUOTES, is_current, mark_current
 
+# The token and pull of a quote and of a raw book row. As structs they also match where the pull's time is null.
+_SLOT_OF_QUOTE = "struct(token_id, retrieve_time)"
+_SLOT_OF_BOOK = f"struct(token_id, {to_timestamp(to_epoch_seconds('retrieve_time'))} AS retrieve_time)"
 
-def update_quotes(warehouse: str, loaded_markets: DataFrame, loaded_books: DataFrame) -> None:
-    """Update the stored quotes, which were current until these rows were loaded into the raw tables.
 
-    Only tokens whose books or market were loaded are computed again, over their whole history, and only the days on
-    which they have or had a quote are rewritten.
-    """
-    spark = loaded_books.sparkSession
-    data, table = MarketData(spark, warehouse), QUOTES.at(spark, warehouse)
-    stored = table.read()
-
-    # The stored quotes still name the tokens that a loaded market no longer lists.
-    listings = data.tokens.select("question_id", "token_id").union(stored.select("question_id", "token_id"))
-    relisted = listings.join(key_set(loaded_markets.select("question_id")), "question_id", "left_semi")
-    affected = key_set(relisted.select("token_id").union(loaded_books.select("token_id")))
-
-    books = type_books(data.books_raw.join(affected, "token_id", "left_semi"))
-    fresh = pin(price_tracker(top_of_book(books, data.tokens)))
-    days = table.partitions_of(fresh.unionByName(stored.join(affected, "token_id", "left_semi")))
-    table.replace_partitions(fresh.unionByName(table.read(days).join(affected, "token_id", "left_anti")), days)
+def slots_to_be_loaded(staged_books: DataFrame, warehouse: str) -> DataFrame:
+    """The `slot` of each staged book and of each stored one that it will replace. Ask before the load."""
+    table = BOOKS_RAW.at(staged_books.sparkSession, warehouse)
+    replaced = table.read(table.partitions_of(staged_books)).join(staged_books, list(BOOK_KEY), "left_semi")
+    slot = named(slot=_SLOT_OF_BOOK)
+    return pin(staged_books.select(*slot).union(replaced.select(*slot)).distinct())
+
+
+def update_quotes(warehouse: str, old_listings: DataFrame, loaded_slots: DataFrame) -> None:
+    """Update the stored quotes, which were current until the last load. Only the affected days are rewritten."""
+    spark = loaded_slots.sparkSession
+    table, data = QUOTES.at(spark, warehouse), MarketData(spark, warehouse)
+    listings, books_raw = data.tokens.select(*LISTING), assign(data.books_raw, slot=_SLOT_OF_BOOK)
+
+    versions = assign(listings, gained="1").union(assign(old_listings, gained="-1"))
+    changed = versions.groupBy(*LISTING).agg(*named(gained="sum(gained)")).where("gained != 0")
+    relisted_slots = books_raw.join(key_set(changed.select("token_id")), "token_id", "left_semi").select("slot")
+    affected = key_set(loaded_slots.union(relisted_slots))
+
+    days = table.partitions_of(affected.select("slot.*"))
+    fresh = price_tracker(top_of_book(type_books(books_raw.join(affected, "slot", "left_semi")), listings))
+    others = assign(table.read(days), slot=_SLOT_OF_QUOTE).join(affected, "slot", "left_anti").drop("slot")
+    table.replace_partitions(fresh.unionByName(others), days)
     mark_current(spark, warehouse, QUOTES)
 
 
@@ -49,15 +66,22 @@ def incremental_price_tracker(
     If the stored quotes were not current to begin with, because another load or a stop came between, all are rebuilt.
     """
     session, staging = with_settings(spark), staging_folder(warehouse)
-    were_current = is_current(spark, warehouse, QUOTES)
     markets, books = concurrently(
         spark,
         lambda: extract_catalog(session, landing, staging),
         lambda: extract_books(session, landing, staging, tags),
     )
-    concurrently(spark, lambda: load_markets(markets, warehouse), lambda: load_books(books, warehouse))
-    if were_current:
-        update_quotes(warehouse, markets, books)
+    loads = (lambda: load_markets(markets, warehouse), lambda: load_books(books, warehouse))
+
+    if is_current(spark, warehouse, QUOTES):
+        old_listings, loaded_slots = concurrently(
+            spark,
+            lambda: pin(MarketData(session, warehouse).tokens.select(*LISTING)),
+            lambda: slots_to_be_loaded(books, warehouse),
+        )
+        concurrently(spark, *loads)
+        update_quotes(warehouse, old_listings, loaded_slots)
     else:
+        concurrently(spark, *loads)
         replace_table(MarketData(session, warehouse).quotes, warehouse, QUOTES)
     return QUOTES.at(spark, warehouse).read()
