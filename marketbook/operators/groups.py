@@ -52,18 +52,18 @@ def _roots_by_chunk(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Each `node` of the edges, given as non-null strings `node` and `other`, with a member that names its `component`.
+    """Each `node` of the edges, given as non-null ids `node` and `other`, with a member that names its `component`.
 
     Each pass takes the edges in chunks as they lie, and shrinks whatever a chunk connects to one root. Roots that
     share a node form the edges of the next pass. Roots are picked by a fresh hash each time, which shortens a chain by
     a constant factor per pass. Edges are never grouped by node, so a hub costs one row per chunk.
     """
-    relabellings = []
+    relabellings, kind = [], edges.schema["node"].dataType.simpleString()
     for seed in count():
         ranked = assign(edges, node_priority=f"xxhash64({seed}, node)", other_priority=f"xxhash64({seed}, other)")
         # A task that is run again must cut the same chunks, since others may have read part of its first output.
         in_order = ranked.sortWithinPartitions("node", "other")
-        local = in_order.mapInArrow(partial(_roots_by_chunk, chunk_size), "node string, root string")
+        local = in_order.mapInArrow(partial(_roots_by_chunk, chunk_size), f"node {kind}, root {kind}")
         best_first = over(["node"], [f"xxhash64({seed}, root)", "root"])
         roots = pin(assign(local, component=f"first(root) {best_first}", place=f"row_number() {best_first}"))
         relabellings.append(roots.where("place = 1").select("node", "component"))
