@@ -2,7 +2,7 @@
 
 Equal windows have equal anchors, and neighbouring windows mostly share theirs. So an anchor can route a whole stretch
 of windows to the task that sees all their copies, and a stretch whose anchor is unique cannot hold a copy. The choice
-is the mod-minimizer of Groot Koerkamp and Pibiri (2024): 50-byte windows get 29-byte anchors, 15 bytes apart on average.
+is the mod-minimizer of Groot Koerkamp and Pibiri (2024): 50-byte windows get 29-byte anchors, about 15 bytes apart.
 """
 
 from typing import NamedTuple

@@ -1,12 +1,25 @@
 """Each corpus operator applied to the whole `documents` table of a folder, with a digest of its result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from marketbook.functions.sql import named
 from marketbook.llm.corpus import read_table
+from marketbook.llm.decontamination import flag_contaminated
 from marketbook.llm.jaccard import JaccardJoin
+from marketbook.llm.licenses import default_license_model, scan_licenses
+from marketbook.llm.line_dedup import remove_repeated_chunks
 from marketbook.llm.packing import CAPACITY, pack_pieces
+from marketbook.llm.pii import default_pii_model, find_pii
+from marketbook.llm.pii_candidates import CERTAIN_KINDS, KINDS
+from marketbook.llm.quality import clean_lines
+from marketbook.llm.secrets import STRONG_KINDS, find_secrets
 from marketbook.llm.suffix_dedup import remove_repeated_passages
 from marketbook.llm.tokens import token_pieces
+from marketbook.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -15,6 +28,19 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces, CAPACITY)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted on the folder's `labels`, but for the third of them that is held out to measure it."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def _span_digest(kinds: Sequence[str], spans: str, is_base: str) -> list[Column]:
+    """The number of base spans of each kind, a hash of those spans, and all spans as text."""
+    base = f"filter({spans}, span -> {is_base})"
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = '{kind}' AND {is_base})))" for kind in kinds}
+    return named(**counts, base_sha256=f"sha2({listed.format(base)}, 256)", spans=listed.format(spans))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in training sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -25,6 +51,49 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the `benchmark` table, and of which items."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document names."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), default_license_model(spark))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What line cleaning removes from each document, and whether enough of it is left to keep."""
+    cleaned = clean_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("*", *named(clean_sha256="sha2(clean_text, 256)")).drop("clean_text")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus, and the number of lines it lost."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_chunks(docs, count_as="n_removed_lines")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials or parts of them."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_digest(STRONG_KINDS, "spans", f"span.kind IN {STRONG_KINDS}"))
+
+
+def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data."""
+    found = find_pii(read_table(spark, data_dir, "documents"), default_pii_model(spark))
+    ranked = f"struct(array_position(array{KINDS}, span.kind) AS rank, span.start, span.end, span.kind, span.certain)"
+    by_kind = f"sort_array(transform(spans, span -> {ranked}))"
+    return found.select("doc_id", *_span_digest(CERTAIN_KINDS, by_kind, "span.certain"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be abusive, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}D) AS predicted")
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 or more bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(

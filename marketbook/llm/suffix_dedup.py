@@ -95,7 +95,9 @@ def _merge_within(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
 
 
-def _fragments(width: int, hot: Frequencies, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(
+    width: int, hot: Frequencies, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch that may hold a match, and the shard that is to index them.
 
     A passage in a third of all documents would flood its shards. So a fragment that an earlier document of the same

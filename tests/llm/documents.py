@@ -1,9 +1,12 @@
 """Documents made up for the tests."""
 
 import random
+import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +65,16 @@ def reworded(text: str, changes: int, seed: int) -> str:
     for place in chance.sample(range(len(words)), changes):
         words[place] = f"new{chance.randrange(4)}"
     return " ".join(words)
+
+
+def folder_of(path: Path, rows: Iterable[tuple[int | None, str | None]]) -> str:
+    """A folder whose `documents` table has these ids and texts."""
+    doc_ids, texts = zip(*rows)
+    table = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    pq.write_table(table, path / "documents.parquet")
+    return str(path)
+
+
+def runs_python(rows: DataFrame) -> bool:
+    """Whether the plan has a step that leaves the JVM."""
+    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
