@@ -1,4 +1,4 @@
-"""Upserts into the warehouse's raw tables. Only the partitions that a batch has keys in are read and rewritten."""
+"""Upserts into the warehouse's raw tables. Only the partitions that a batch has keys in are rewritten."""
 
 import logging
 from dataclasses import dataclass
@@ -19,7 +19,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadRule:
-    """How a raw table takes in rows. `delivery` names the numbers that order them; see `merge.upsert` for the rest."""
+    """How a raw table takes in rows. `delivery` names the numbers that order them; see `merge.upsert` for the rest.
+
+    If a row `moves`, a new version of it may belong in another partition, and the old one is looked up by its key.
+    """
 
     table: TableSpec
     keys: tuple[str, ...]
@@ -27,9 +30,10 @@ class LoadRule:
     keep_stored_if: str = "false"
     unchanged: tuple[str, ...] = ()
     widens: bool = False
+    moves: bool = False
 
 
-MARKET_RULE = LoadRule(MARKETS_RAW, merge.MARKET_KEY, ENTRY_ORDER, widens=True)
+MARKET_RULE = LoadRule(MARKETS_RAW, merge.MARKET_KEY, ENTRY_ORDER, widens=True, moves=True)
 BOOK_RULE = LoadRule(BOOKS_RAW, merge.BOOK_KEY, ("retrieve_time", "response_id"), merge.STORED_BOOK_IS_NEWER)
 SPOT_RULE = LoadRule(SPOT_RAW, merge.SPOT_KEY, ("depth_id", "position"), unchanged=("retrieve_time", "price"))
 
@@ -77,7 +81,12 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
     table.finish_change()
 
     batch = _as_raw_rows(rows, rule)
-    partitions = table.partitions_of(batch)
+    versions = batch
+    if rule.moves:
+        replaced = table.read().join(batch.select(*rule.keys), list(rule.keys), "left_semi")
+        declared = [name for name in batch.columns if name in rule.table.columns]
+        versions = batch.select(*declared).unionByName(replaced, allowMissingColumns=True)
+    partitions = table.partitions_of(versions)
     stored = table.read(partitions, table.stored_columns() if rule.widens else None)
 
     keep_stored_if = rule.keep_stored_if

@@ -1,6 +1,7 @@
 """Plain Parquet tables that jobs replace as a whole or partition by partition.
 
-A table has one writer at a time. Readers that must not see a change half-way should run between writes.
+A table has one writer at a time. A change of partitions counts from the moment that it is written aside in full: from
+then on readers see all of it, even if the writer stops. A read that is under way while files are replaced can fail.
 """
 
 import json
@@ -24,6 +25,11 @@ class Partitioning:
     column: str
     expression: str
 
+    @property
+    def name(self) -> str:
+        """An expression for the text that names a row's partition. It is never null."""
+        return f"coalesce(string({self.expression}), '{NULL_PARTITION}')"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -67,24 +73,28 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as sorted text."""
-        return self._partitions_in(self.path)
+        return sorted(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows belong. There is at most one per day or bucket."""
-        value = f"coalesce(string({self.spec.partitioning.expression}), '{NULL_PARTITION}')"
-        return sorted(row[0] for row in rows.selectExpr(value).distinct().collect())
+        """The partitions in which these rows belong. There is at most one per day or month."""
+        return sorted(row[0] for row in rows.selectExpr(self.spec.partitioning.name).distinct().collect())
 
     def scan(self, columns: schemas.Columns | None = None) -> DataFrame:
         """The whole of a table that must exist, with its partition column if it is stored in partitions."""
+        if self._unfinished_change():
+            content = dict(columns or self.spec.columns)
+            content.pop(self.spec.partitioning.column, None)
+            return self.spec.with_partition_column(self.read(columns=content))
         return self.spark.read.schema(schemas.ddl(columns or self.spec.columns)).parquet(self.path)
 
     def read(self, partitions: Iterable[str] | None = None, columns: schemas.Columns | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. The folders of other partitions are not even listed."""
         columns = columns or self.spec.columns
-        if partitions is not None:
-            paths = [self._folder(value) for value in sorted(set(partitions) & set(self.partitions()))]
-        else:
+        if partitions is None and not self._unfinished_change():
             paths = [self.path] if self.exists() else []
+        else:
+            folders = self._folders()
+            paths = [folders[value] for value in sorted(folders if partitions is None else folders.keys() & partitions)]
         return self.spark.read.schema(schemas.ddl(columns)).parquet(*paths).selectExpr(*map(quoted, columns))
 
     def stored_columns(self) -> dict[str, str]:
@@ -129,16 +139,15 @@ class Table:
 
     def finish_change(self) -> None:
         """Put a change that was written aside into place, unless that has been done."""
-        note = files.read_note(self.spark, self._unfinished_note)
-        if not note:
+        change = self._unfinished_change()
+        if not change:
             return
-        change = json.loads(note)
         filled = self._partitions_in(self._change_path)
         if filled:
             rows = self.spark.read.schema(schemas.ddl(change["columns"])).parquet(self._change_path)
             self._write(rows, self.path, overwrite="dynamic")
-        for emptied in set(change["partitions"]).intersection(self.partitions()).difference(filled):
-            self.read([], change["columns"]).write.mode("overwrite").parquet(self._folder(emptied))
+        for emptied in set(change["partitions"]).intersection(self._partitions_in(self.path)).difference(filled):
+            self.read([], change["columns"]).write.mode("overwrite").parquet(self._folder(self.path, emptied))
         files.write_note(self.spark, self._unfinished_note, "")
 
     def _write(self, rows: DataFrame, path: str, overwrite: str = "static") -> None:
@@ -146,8 +155,19 @@ class Table:
         layout = self.spec.partitioning
         (writer.partitionBy(layout.column) if layout else writer).parquet(path)
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.spec.partitioning.column}={partition}"
+    def _unfinished_change(self) -> dict | None:
+        return json.loads(files.read_note(self.spark, self._unfinished_note) or "null")
+
+    def _folders(self) -> dict[str, str]:
+        """Where each partition is to be read: aside if an unfinished change has it, and otherwise in the table."""
+        places = dict.fromkeys(self._partitions_in(self.path), self.path)
+        if change := self._unfinished_change():
+            places = {value: path for value, path in places.items() if value not in change["partitions"]}
+            places |= dict.fromkeys(self._partitions_in(self._change_path), self._change_path)
+        return {value: self._folder(path, value) for value, path in places.items()}
+
+    def _folder(self, path: str, partition: str) -> str:
+        return f"{path}/{self.spec.partitioning.column}={partition}"
 
     def _partitions_in(self, path: str) -> list[str]:
         prefix = f"{self.spec.partitioning.column}="

@@ -6,8 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from marketbook import schemas
-from marketbook.functions.casts import to_epoch_seconds
-from marketbook.functions.times import epoch_date, utc_date
+from marketbook.functions.casts import to_epoch_seconds, to_rounded_epoch
+from marketbook.functions.times import epoch_date, market_time, utc_date
 from marketbook.sources import files
 from marketbook.sources.table import Partitioning, TableSpec
 
@@ -18,10 +18,11 @@ _NOTED = {DELIVERY: "array<bigint>"}
 BY_PULL_DAY = Partitioning("retrieve_date", epoch_date("retrieve_time"))
 BY_SNAPSHOT_DAY = Partitioning("retrieve_date", utc_date("retrieve_time"))
 
-# A raw table's partition follows from its key, so a row never moves and a load rewrites only the days it touches.
-MARKETS_RAW = TableSpec(
-    "markets_raw", schemas.MARKETS_RAW | _NOTED, Partitioning("id_bucket", "pmod(xxhash64(question_id), 4)")
-)
+# Loads bring only markets that have not ended, so the months of the past are not rewritten.
+_END_MONTH = f"trunc({utc_date(market_time(to_rounded_epoch('end_date_iso')))}, 'MONTH')"
+MARKETS_RAW = TableSpec("markets_raw", schemas.MARKETS_RAW | _NOTED, Partitioning("end_month", _END_MONTH))
+
+# Here the partition follows from the key, so a row never moves and a load rewrites only the days it touches.
 BOOKS_RAW = TableSpec(
     "books_raw", schemas.BOOKS_RAW | _NOTED, Partitioning("book_date", epoch_date(to_epoch_seconds("timestamp_unix")))
 )
@@ -36,6 +37,9 @@ LEVELS = TableSpec("levels", schemas.LEVELS, BY_SNAPSHOT_DAY)
 QUOTES = TableSpec("quotes", schemas.QUOTES, BY_SNAPSHOT_DAY)
 ARBITRAGE = TableSpec("arbitrage", schemas.ARBITRAGE, BY_SNAPSHOT_DAY)
 
+# Which partitions of `books_raw` may hold a token's books of a pull day, at a few bytes per token and day.
+BOOK_DAYS = TableSpec("book_days", {"token_hash": "bigint", "pull_day": "string", "book_day": "string"})
+
 RAW_TABLES = (MARKETS_RAW, BOOKS_RAW, SPOT_RAW)
 DERIVED_TABLES = (MARKETS, BOOKS, SPOT, LEVELS, QUOTES, ARBITRAGE)
 
@@ -55,7 +59,7 @@ def mark_current(spark: SparkSession, warehouse: str, spec: TableSpec) -> None:
         files.write_note(spark, f"{warehouse}/_status/{spec.name}", "current")
 
 
-def mark_stale(spark: SparkSession, warehouse: str, specs: Iterable[TableSpec] = DERIVED_TABLES) -> None:
+def mark_stale(spark: SparkSession, warehouse: str, specs: Iterable[TableSpec] = (*DERIVED_TABLES, BOOK_DAYS)) -> None:
     """Record that stored derived tables must not be read, before they or the raw tables change."""
     with _marking:
         for spec in specs:

@@ -114,7 +114,7 @@ def test_a_failed_change_leaves_the_table_intact(spark, numbers):
     assert content(numbers) == before
 
 
-def test_a_change_that_stopped_half_way_is_finished_later(spark, numbers, monkeypatch):
+def test_a_change_that_stopped_half_way_reads_whole_and_is_finished_later(spark, numbers, monkeypatch):
     write = Table._write
 
     def stop_after_clearing_a_partition(table, rows, path, overwrite="static"):
@@ -125,9 +125,11 @@ def test_a_change_that_stopped_half_way_is_finished_later(spark, numbers, monkey
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_write", stop_after_clearing_a_partition)
-        numbers.replace_partitions(numbers.read(["0"]).union(rows_of(spark, (2, "new"))), ["0"])
+        numbers.replace_partitions(numbers.read(["0"]).union(rows_of(spark, (2, "new"))), ["0", "1"])
+    changed = {(1, "a"), (2, "new"), (21, "c"), (None, "d")}
+    assert content(numbers) == set(map(tuple, numbers.scan().drop("tens").collect())) == changed
     numbers.finish_change()
-    assert content(numbers) == {(1, "a"), (2, "new"), (11, "b"), (21, "c"), (None, "d")}
+    assert content(numbers) == changed
 
 
 def test_a_table_with_a_foreign_layout_is_not_merged_into(spark, tmp_path):
