@@ -6,14 +6,12 @@ from marketbook.functions.sql import let
 def parse_json(text: str, kind: str) -> str:
     """The value of type `kind` if `text` is exactly one JSON document of that shape, otherwise null.
 
-    On its own `from_json` ignores whatever follows the first value, and takes a lone object for a list. Reading the
-    text as the first of two list items rules out both within the same pass.
+    On its own `from_json` takes a lone object for a list, which reading the text as the first of two list items rules
+    out. It also ignores whatever follows the first value and skips over syntax errors in nested fields, so a pass that
+    only counts items comes first. That pass appends another number of items, since a broken text may close the list.
     """
-    listed = f"concat('[', {text}, ',null]')"
-    if kind.startswith("struct"):
-        # Inside a nested field `from_json` even skips over syntax errors, which takes a pass to rule out. That pass
-        # appends more items, since a broken line may itself happen to end in `, null]`.
-        listed = f"IF(json_array_length(concat('[', {text}, ',0,0,0,0,0,0,0]')) = 8, {listed}, NULL)"
+    is_whole = f"json_array_length(concat('[', {text}, ',0,0,0,0,0,0,0]')) = 8"
+    listed = f"IF({is_whole}, concat('[', {text}, ',null]'), NULL)"
     items = f"from_json({listed}, 'array<{kind}>', map('allowSingleQuotes', 'false'))"
     return let("items", items, "IF(array_size(items) = 2 AND get(items, 1) IS NULL, get(items, 0), NULL)")
 

@@ -1,51 +1,70 @@
 """Landed JSON lines whose shape is not known beforehand: unusable lines, and catalog records with changing keys."""
 
+import json
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbook import schemas
 from marketbook.functions.json_text import last_per_key, parse_json
-from marketbook.functions.sql import assign, assign_once, named, one_of
+from marketbook.functions.sql import assign, assign_once, let, named, one_of, quoted
 from marketbook.functions.tags import format_tags
 from marketbook.operators.catalog import encode_market_times, summarize_tokens
 from marketbook.operators.flat import clean_nulls, nested_to_json
 from marketbook.operators.ordered import with_ordinal
 
-LINE_FEEDS = ("catalog", "book", "spot")
 ABSENT = "N/A"
 
 # The numbers that order records for a load. Lines go by their own number and not by their pull, which stays 0.
 RECORD_DELIVERY = ("_pull", "_line", "_position")
 
-# A table's column names must be known to plan its write. A feed with more keys than this is refused as broken.
-MAX_COLUMNS = 10_000
+_DECLARED = {
+    ("catalog", "document"): schemas.page_document(),
+    ("catalog", "market"): schemas.CATALOG_ENTRY,
+    ("catalog", "token"): schemas.TOKEN,
+    ("book", "document"): schemas.BOOK_DOCUMENT,
+    ("book", "level"): schemas.BOOK_LEVEL,
+    ("spot", "document"): schemas.DEPTH_DOCUMENT,
+}
 
 _OUTLINE = """struct<retrieve_time string, token_id string, currency_pair string,
                      data array<string>, bids array<string>, asks array<string>>"""
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its number of deliveries and the first `reason` why no load can use it, if any."""
-    distinct = lines.groupBy("line_id", "feed", "line").agg(*named(n_deliveries="count(*)"))
+    """Each distinct line with its number of deliveries and its `reason` from `with_reason`."""
+    return with_reason(lines.groupBy("line_id", "feed", "line").agg(*named(n_deliveries="count(*)")))
+
+
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Add the first `reason` why no load can use the `line` of a `feed`, and null for a usable one."""
     reason = rf"""CASE
         WHEN line IS NULL OR line NOT RLIKE r'(?U)\S' THEN 'blank'
         WHEN document IS NULL THEN 'corrupt'
-        WHEN ({one_of("feed", LINE_FEEDS)}) IS NOT TRUE THEN 'unknown_feed'
+        WHEN ({one_of("feed", schemas.LINE_FEEDS)}) IS NOT TRUE THEN 'unknown_feed'
         WHEN IF(feed = 'catalog', document.data IS NULL, document.bids IS NULL AND document.asks IS NULL)
             THEN 'no_payload'
         WHEN document.retrieve_time IS NULL
           OR feed = 'book' AND document.token_id IS NULL
           OR feed = 'spot' AND document.currency_pair IS NULL THEN 'no_key'
         END"""
-    return assign(assign_once(distinct, document=parse_json("line", _OUTLINE)), reason=reason).drop("document")
+    return assign(assign_once(lines, document=parse_json("line", _OUTLINE)), reason=reason).drop("document")
 
 
 def _objects(text: str, key: str) -> str:
-    """The objects in the list `key` of a JSON object, each as JSON text."""
-    return f"filter({parse_json(text, f'struct<{key} array<string>>')}.{key}, item -> startswith(item, '{{'))"
+    """The items of the list `key` of a JSON object: each object as JSON text, and null for anything else.
+
+    Read as text, a string that starts with a brace looks like an object. In a copy without such braces it does not.
+    """
+
+    def items(source: str) -> str:
+        return f"{parse_json(source, f'struct<{key} array<string>>')}.{key}"
+
+    quoted_brace = r"""r'"(\{|\\u007[bB])'"""
+    masked = f"""IF({text} RLIKE {quoted_brace}, {items(f"regexp_replace({text}, {quoted_brace}, '\"_')")}, listed)"""
+    return let("listed", items(text), f"zip_with(listed, {masked}, (item, mask) -> IF(mask LIKE '{{%', item, NULL))")
 
 
 def _fields(text: str) -> str:
@@ -61,6 +80,7 @@ def catalog_records(lines: DataFrame) -> DataFrame:
     """One row per market object in the distinct, complete catalog lines, with all its keys in the map `fields`."""
     pages = lines.where("feed = 'catalog'").select("line_id", "line").distinct()
     records = pages.selectExpr("line_id", f"posexplode({_objects('line', 'data')}) AS (position, record)")
+    records = assign(records.where("record IS NOT NULL"), position="position + 1")
     return assign_once(records, fields=_fields("record")).where("fields IS NOT NULL")
 
 
@@ -69,7 +89,8 @@ def with_token_fields(records: DataFrame) -> DataFrame:
 
     A token without a value for K reads `N/A`. If no token has one, the field is null.
     """
-    tokens = f"coalesce(array_compact(transform({_objects('record', 'tokens')}, token -> {_fields('token')})), array())"
+    objects = f"array_compact({_objects('record', 'tokens')})"
+    tokens = f"coalesce(array_compact(transform({objects}, token -> {_fields('token')})), array())"
     listed = f"""IF(exists(tokens, token -> token[key] IS NOT NULL),
                     array_join(transform(tokens, token -> token[key]), ', ', '{ABSENT}'), NULL)"""
     keys = "array_distinct(flatten(transform(tokens, token -> map_keys(token))))"
@@ -89,19 +110,16 @@ def column_fill(records: DataFrame) -> DataFrame:
 
 def record_keys(records: DataFrame) -> list[str]:
     """The sorted union of the records' keys."""
-    keys = records.selectExpr("explode(map_keys(fields))").distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, too many for one table.")
-    return sorted(row[0] for row in keys)
+    return sorted(row[0] for row in records.selectExpr("explode(map_keys(fields))").distinct().collect())
 
 
-def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+def column_names(keys: Iterable[str], taken: Iterable[str] = (), reserved: Iterable[str] = ()) -> dict[str, str]:
     """A column name for each key: the key itself, if a table that has the columns `taken` can hold it.
 
-    Spark does not tell names apart by case, and names that start with an underscore are kept for bookkeeping. Such
-    keys get a suffix that depends on the key alone, so that every load picks the same column.
+    Spark does not tell names apart by case, and the `reserved` ones and those that start with an underscore are kept for
+    bookkeeping. Such keys get a suffix that depends on the key alone, so that every load picks the same column.
     """
-    owners = {name.lower(): name for name in taken}
+    owners = {name.lower(): name for name in taken} | dict.fromkeys(reserved)
     names = {}
     for key in keys:
         fits = key[:1] not in ("", "_") and owners.setdefault(key.lower(), key) == key
@@ -109,10 +127,21 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, st
     return names
 
 
+def field_columns(records: DataFrame, names: Mapping[str, str], kept: Sequence[str], absent: str = "NULL") -> DataFrame:
+    """The `kept` columns, and a text column for each key of `names` that holds `absent` where a record lacks the key.
+
+    One pass over a record's fields fills all columns, so the work grows with their number and not with its square.
+    """
+    wanted = F.from_json(F.lit(json.dumps(dict.fromkeys(names, True))), "map<string, boolean>")
+    boxed = "transform_values(fields, (key, value) -> array(value))"
+    cells = f"map_values(map_zip_with(_wanted, {boxed}, (key, wanted, box) -> IF(box IS NULL, {absent}, box[0])))"
+    filled = assign_once(records.select(*kept, "fields", wanted.alias("_wanted")), _cells=cells)
+    return filled.selectExpr(*kept, *(f"_cells[{at}] AS {quoted(name)}" for at, name in enumerate(names.values())))
+
+
 def align_schema(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """The records as a table with one text column per key of `names`, holding `N/A` where a record lacks the key."""
-    values = {key: F.when(F.map_contains_key("fields", key), _field(key)).otherwise(ABSENT) for key in names}
-    return records.select(*(value.alias(names[key]) for key, value in values.items()))
+    return field_columns(records, names, [], repr(ABSENT))
 
 
 def flatten_records(records: DataFrame, new_columns: Mapping[str, str]) -> DataFrame:
@@ -124,9 +153,33 @@ def flatten_records(records: DataFrame, new_columns: Mapping[str, str]) -> DataF
     # The token list is stored as it landed, so that it keeps its new keys too.
     flat = assign(encode_market_times(summarize_tokens(entries)), tokens="fields['tokens']")
     flat = nested_to_json(clean_nulls(flat), {"rewards": "{}"})
-    added = (_field(key).alias(name) for key, name in new_columns.items())
-    return flat.select(*RECORD_DELIVERY, *schemas.MARKETS_RAW, *added)
+    return field_columns(flat, new_columns, [*RECORD_DELIVERY, *schemas.MARKETS_RAW])
 
 
-def _field(key: str) -> Column:
-    return F.try_element_at("fields", F.lit(key))
+def undeclared_fields(usable_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The keys that the lines hold and their feed's schema lacks, per `feed` and `place`, and per the columns `by`.
+
+    The places are a line's own `document`, a catalog's `market` and its `token`, and a book's `level`. Keys compare
+    exactly. Each comes with the number of objects that hold it, their first line, and the kinds of its values.
+    """
+
+    def at(place: str, objects: str) -> str:
+        return f"transform(array_compact(coalesce({objects}, array())), text -> struct('{place}' AS place, text))"
+
+    in_line = [at("document", "array(line)"), at("market", f"IF(feed = 'catalog', {_objects('line', 'data')}, NULL)")]
+    in_line += [at("level", f"IF(feed = 'book', {_objects('line', side)}, NULL)") for side in ("bids", "asks")]
+    carried = [*by, "feed", "line_id"]
+    objects = usable_lines.selectExpr(*carried, f"inline(concat({', '.join(in_line)})) AS (outer_place, object)")
+    tokens = at("token", f"IF(outer_place = 'market', {_objects('object', 'tokens')}, NULL)")
+    objects = objects.selectExpr(*carried, f"inline(array_append({tokens}, (outer_place AS place, object AS text)))")
+
+    declared = " ".join(f"WHEN '{feed} {place}' THEN array{tuple(keys)}" for (feed, place), keys in _DECLARED.items())
+    unknown = f"array_except(json_object_keys(text), CASE concat(feed, ' ', place) {declared} END)"
+    odd = assign_once(objects, unknown=unknown).where("size(unknown) > 0")
+    fields = assign(assign_once(odd, typed="from_json(text, 'map<string, variant>')"), field="explode(unknown)")
+    kind = """CASE left(coalesce(schema_of_variant(typed[field]), 'VOID'), 4)
+        WHEN 'ARRA' THEN 'array' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
+        WHEN 'OBJE' THEN 'object' WHEN 'STRI' THEN 'string' ELSE 'number' END"""
+    kinds = f"array_join(sort_array(collect_set({kind})), '|')"
+    totals = named(n_objects="count(*)", first_line_id="min(line_id)", json_types=kinds)
+    return fields.groupBy(*by, "feed", "place", "field").agg(*totals)

@@ -44,6 +44,14 @@ def align_catalog(spark: SparkSession, landing: str, target: str) -> DataFrame:
     return concurrently(spark, lambda: ragged.column_fill(records), store)[0]
 
 
+def new_columns(records: DataFrame, warehouse: str) -> dict[str, str]:
+    """The column of the raw market table for each key of the records that is not among its declared ones."""
+    table = MARKETS_RAW.at(records.sparkSession, warehouse)
+    table.finish_change()
+    unknown = [key for key in ragged.record_keys(records) if key not in schemas.MARKETS_RAW]
+    return ragged.column_names(unknown, table.stored_columns(), reserved=MARKET_RULE.delivery)
+
+
 def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[Load, dict[str, str]]:
     """Upsert the landed catalog records, expired or not, giving the raw market table a text column per unknown key.
 
@@ -51,9 +59,6 @@ def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[
     """
     records = ragged.catalog_records(read_feed(spark, landing, "landed_json"))
     records = pin(records.where("fields['question_id'] != ''").drop("record"))
-    table = MARKETS_RAW.at(spark, warehouse)
-    table.finish_change()
-    unknown = [key for key in ragged.record_keys(records) if key not in schemas.MARKETS_RAW]
-    columns = ragged.column_names(unknown, table.stored_columns())
+    columns = new_columns(records, warehouse)
     rule = replace(MARKET_RULE, delivery=ragged.RECORD_DELIVERY)
     return load(ragged.flatten_records(records, columns), warehouse, rule), columns

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
 from marketbook.functions.tags import joined, parse_tags
-from marketbook.operators import catalog, responses
+from marketbook.operators import catalog, ragged, responses
 from marketbook.operators.typed import type_ladders, with_ladder_totals
 from marketbook.plans import extract, intake
 from marketbook.sources.landed import read_catalog_fields, read_feed, spread_responses
@@ -76,10 +76,10 @@ def summarize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("page_id", "position", "question_id", *schemas.TOKEN_SUMMARIES)
 
 
-def market_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_versions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the history of each market's wording, tags, end date and status, which the raw table overwrites."""
     versions = catalog.market_versions(_entries(spark, data_dir, "question_id", *catalog.VERSIONED_FIELDS))
-    return store_result(versions, scratch_folder(spark, "warehouse"), "market_versions")
+    return store_result(versions, store or scratch_folder(spark, "warehouse"), "market_versions")
 
 
 def book_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +101,9 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ragged catalog records under the sorted union of their keys, and report how each column is filled."""
     return intake.align_catalog(spark, data_dir, scratch_folder(spark, "intake"))
+
+
+def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the feeds send and their declared schemas lack, so that no load drops them unnoticed."""
+    lines = ragged.classify_lines(read_feed(spark, data_dir, "landed_json"))
+    return ragged.undeclared_fields(lines.where("reason IS NULL"))

@@ -1,5 +1,6 @@
 """Queries that load the landed feeds into a copy of the raw tables and show the outcome."""
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -60,8 +61,9 @@ def load_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
     load.import_raw_table(spark, data_dir, warehouse, MARKETS_RAW)
     loaded, columns = intake.load_new_fields(spark, data_dir, warehouse)
-    fields = F.create_map(*(part for key, name in columns.items() for part in (F.lit(key), F.col(quoted(name)))))
-    values = F.explode(fields.cast("map<string, string>")).alias("field", "value")
+    keys = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    texts = F.expr(f"CAST(array({', '.join(map(quoted, columns.values()))}) AS array<string>)")
+    values = F.explode(F.map_from_arrays(keys, texts)).alias("field", "value")
     cells = loaded.merged_table().select("question_id", ACTION, values)
     return cells.selectExpr("question_id", "field", _ACTION, "value")
 

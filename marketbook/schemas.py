@@ -139,7 +139,8 @@ CATALOG_ENTRY = {
     "end_date_iso": "string",
 }
 
-_BOOK_SIDE = f"array<{struct_of(as_text(('price', 'size', 'timestamp')))}>"
+BOOK_LEVEL = as_text(("price", "size", "timestamp"))
+_BOOK_SIDE = f"array<{struct_of(BOOK_LEVEL)}>"
 
 BOOK_DOCUMENT = {
     "retrieve_time": "bigint",
@@ -173,3 +174,6 @@ FEEDS = {
     "spot_depth": {"depth_id": "bigint", **DEPTH_DOCUMENT},
     "landed_json": {"line_id": "bigint", "feed": "string", "line": "string"},
 }
+
+# The feeds of unparsed lines, each with the feed whose documents its lines are.
+LINE_FEEDS = {"catalog": "catalog_pages", "book": "token_books", "spot": "spot_depth"}

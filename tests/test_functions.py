@@ -116,6 +116,11 @@ def test_json_is_read_whole_or_not_at_all():
     assert_cases(parse_json("x", "array<int>"), {" [1, null] ": [1, None], "[]": [], **dict.fromkeys(broken)})
 
 
+def test_text_that_closes_a_list_it_never_opened_is_no_json():
+    assert_cases(parse_json("x", "map<string, string>"), {'{"0.5":1},null] junk': None})
+    assert_cases(parse_json("x", "array<struct<token_id string>>"), {'[{"token_id":"a"}],null] junk': None})
+
+
 def test_a_syntax_error_inside_a_nested_field_spoils_the_document():
     broken = ('{"a": [{"b": 1}x], "c": 2}', '{"a": [{"b": 1], "c": 2}', '{"a": [{"b": 1}, ull], "c": 2}')
     document = parse_json("x", "struct<a array<struct<b int>>, c int>")
