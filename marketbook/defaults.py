@@ -1,5 +1,6 @@
 """Default values of the parameters that several jobs share."""
 
+import os
 from datetime import datetime, timezone
 
 # Books are fetched only for open markets that carry one of these tags.
@@ -10,5 +11,11 @@ ASSET_PAIRS = {"Bitcoin": "BTCUSDC", "Quorvane": "QVNUSDC", "Tessaline": "TSLNUS
 ASSET = "Bitcoin"
 PAIR = ASSET_PAIRS[ASSET]
 
-# The moment that the named queries report on unless they are given another. Operators never read the clock.
-AS_OF = datetime(2025, 6, 15, 12, tzinfo=timezone.utc)
+# A scheduler or a backfill can set this variable to an ISO time, to run all reports as of that moment.
+AS_OF_VARIABLE = "MARKETBOOK_AS_OF"
+
+
+def report_time(as_of: datetime | None = None) -> datetime:
+    """The moment to report on: the given one, else the one in `AS_OF_VARIABLE`, else now. Operators never ask."""
+    fixed = os.environ.get(AS_OF_VARIABLE)
+    return as_of or (datetime.fromisoformat(fixed) if fixed else datetime.now(timezone.utc))

@@ -19,9 +19,8 @@ WINNER_COUNT = "array_size(filter(tokens.winner, won -> won))"
 
 
 def _placed_sides(books: DataFrame) -> DataFrame:
-    """The bid and ask rows whose two times are known."""
-    known = " AND ".join(f"{time} <= {LAST_SECOND}" for time in ("timestamp_unix", "retrieve_time"))
-    return books.where(f"{known} AND {KNOWN_SIDE}")
+    """The bid and ask rows whose two times are known. The pull's time must be one that a timestamp can hold."""
+    return books.where(f"timestamp_unix IS NOT NULL AND retrieve_time <= {LAST_SECOND} AND {KNOWN_SIDE}")
 
 
 def newest_books(books: DataFrame) -> DataFrame:
@@ -101,9 +100,10 @@ def daily_closing_quotes(books: DataFrame) -> DataFrame:
     """A gap-free series of each token's last book before every UTC midnight, up to the last day it was seen.
 
     An unchanged book is stored under its last pull only. Going by the books' own times restores the days in between,
-    which are marked as `carried`.
+    which are marked as `carried`. A book timed after the year 9999 has no day and takes no part.
     """
-    sides = assign(with_side_quotes(_placed_sides(books)), first_day=period_number("timestamp_unix"))
+    dated = _placed_sides(books).where(f"timestamp_unix <= {LAST_SECOND}")
+    sides = assign(with_side_quotes(dated), first_day=period_number("timestamp_unix"))
     # A null sorts below any price, so the greatest struct holds the best price among the rows of the day's last book.
     closes = sides.groupBy("token_id", "first_day").agg(
         *named(

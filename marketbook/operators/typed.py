@@ -1,6 +1,6 @@
 """From the all-text raw tables to typed ones. A value that cannot be read becomes null and never drops its row."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from marketbook.functions.ladders import (
 )
 from marketbook.functions.sql import assign, assign_once, named
 from marketbook.functions.tags import parse_tags
+from marketbook.functions.times import LAST_SECOND
 
 Readers = Mapping[str, Callable[[str], str]]
 
@@ -93,6 +94,12 @@ def unreadable_counts(readers: Readers) -> list[Column]:
     return named(**{name: f"count_if({_unreadable(name)})" for name in readers})
 
 
+def far_time_counts(columns: Iterable[str]) -> list[Column]:
+    """Aggregates over typed rows: per time among the columns, as `far_<column>`, the values after the year 9999."""
+    last = {"end_date_iso": LAST_SECOND // 1000, "timestamp_unix": LAST_SECOND, "retrieve_time": LAST_SECOND}
+    return named(**{f"far_{name}": f"count_if({name} > {last[name]})" for name in columns if name in last})
+
+
 def market_cast_failures(markets_raw: DataFrame) -> DataFrame:
     """One row per market and column whose text is present but cannot be read, with that text."""
     markets = type_markets(keep_text(markets_raw, MARKET_READERS))

@@ -1,6 +1,7 @@
 """The tables of a folder, wherever they have to come from."""
 
-from collections.abc import Callable, Collection, Iterator
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,22 @@ from marketbook.operators.levels import explode_levels, explode_tokens, join_boo
 from marketbook.operators.quotes import price_tracker, top_of_book
 from marketbook.operators.snapshots import last_n_snapshots, newest_times
 from marketbook.operators.spot import spot_mid
-from marketbook.operators.typed import type_book_columns, type_books, type_ladders, type_markets, type_spot
+from marketbook.operators.typed import (
+    far_time_counts,
+    type_book_columns,
+    type_books,
+    type_ladders,
+    type_markets,
+    type_spot,
+)
 from marketbook.plans.concurrent import concurrently
 from marketbook.sources import warehouse
 from marketbook.sources.scratch import pin
 from marketbook.sources.spread import spread
 from marketbook.sources.table import NULL_PARTITION, TableSpec
 
+log = logging.getLogger(__name__)
+
 # To find n snapshots, look at this many times n of the newest pulls or days, before reading the whole history.
 _LOOK_BACK = (1, 8, 64)
 
@@ -36,6 +46,13 @@ def ready_to_parse(raw: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
     return raw if spec is warehouse.SPOT_RAW else spread(raw, spec.at(raw.sparkSession, folder).path)
 
 
+def log_far_times(counts: Mapping[str, int]) -> None:
+    """Warn of the `far_time_counts` among these counts. Such a time is usually given in the wrong unit."""
+    for name, count in counts.items():
+        if count and name.startswith("far_"):
+            log.warning("%s: %d values lie after the year 9999 and get no date", name.removeprefix("far_"), count)
+
+
 def _unless_stored(spec: TableSpec):
     """Make a method that derives a table a property, which reads the stored table instead while that is current."""
 
@@ -156,8 +173,17 @@ class MarketData:
         """Whether the folder holds a current copy of a derived table."""
         return warehouse.is_current(self.spark, self.folder, spec)
 
+    def warn_of_far_end_dates(self) -> None:
+        """Log how many markets end too late for a timestamp. They count as having no end date."""
+        log_far_times(type_markets(self.markets_raw).agg(*far_time_counts(["end_date_iso"])).first().asDict())
+
+    def warn_of_far_book_times(self, *columns: str) -> None:
+        """Log how many book sides have a time in these columns that is too late for a timestamp."""
+        log_far_times(type_book_columns(self.books_raw).agg(*far_time_counts(columns)).first().asDict())
+
     def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The books that `pick` keeps without looking at their ladders. The others are never parsed."""
+        self.warn_of_far_book_times("retrieve_time")
         if self.is_stored(warehouse.BOOKS):
             return pick(self.books)
         return type_ladders(pick(type_book_columns(self.books_raw)))

@@ -15,7 +15,7 @@ from marketbook.operators import typed
 from marketbook.operators.joins import fits_broadcast
 from marketbook.operators.levels import LISTING, explode_levels, join_books_to_markets
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.market_data import MarketData, read_raw, ready_to_parse
+from marketbook.plans.market_data import MarketData, log_far_times, read_raw, ready_to_parse
 from marketbook.session import with_settings
 from marketbook.sources import warehouse as tables
 from marketbook.sources.table import TableSpec
@@ -51,11 +51,12 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
     unreadable = Observation()
     raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
     rows = step.cast(typed.keep_text(raw, step.readers))
-    counted = rows.observe(unreadable, *typed.unreadable_counts(step.readers))
+    counted = rows.observe(unreadable, *typed.unreadable_counts(step.readers), *typed.far_time_counts(step.readers))
     replace_table(counted, warehouse, step.table, arranged=step.raw.at(spark, raw_folder).is_partitioned())
     # Spark drops the observation from a plan that turns out to have no rows.
     observed = unreadable.get if step.table.at(spark, warehouse).has_files() else {}
-    counts = {column: count for column, count in observed.items() if count}
+    log_far_times(observed)
+    counts = {column: count for column, count in observed.items() if count and column in step.readers}
     level = logging.WARNING if counts else logging.INFO
     log.log(level, "%s: %d values could not be read %s", step.raw.name, sum(counts.values()), counts)
     return counts
@@ -81,7 +82,7 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
 
     Each step reads what the steps before it stored. After a stop, queries derive the tables that are still missing.
     """
-    tables.mark_stale(spark, warehouse)
+    tables.mark_stale(spark, warehouse, tables.DERIVED_TABLES)
     for spec in tables.RAW_TABLES:
         spec.at(spark, warehouse).finish_change()
 

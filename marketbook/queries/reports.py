@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbook.defaults import AS_OF, PAIR
+from marketbook.defaults import PAIR, report_time
 from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
 from marketbook.operators import reports
 from marketbook.operators.flat import join_lists
+from marketbook.plans.concurrent import concurrently
 from marketbook.plans.dashboard import export_dashboard
 from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin, scratch_folder
@@ -32,8 +33,13 @@ def _movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.token_movers(MarketData(spark, data_dir).newest_quotes(2))
 
 
-def _closing(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return reports.closing_markets(MarketData(spark, data_dir).newest_quotes(), as_of)
+def _quotes_with_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    return concurrently(spark, data.newest_quotes, data.warn_of_far_end_dates)[0]
+
+
+def _closing(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
+    return reports.closing_markets(_quotes_with_end_dates(spark, data_dir), report_time(as_of))
 
 
 def arbitrage_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +62,19 @@ def widest_spreads(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return join_lists(reports.widest_spreads(MarketData(spark, data_dir).newest_quotes(), k))
 
 
-def closing_soon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def closing_soon(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The quoted markets that have not ended yet, with the hours left."""
-    return join_lists(reports.closing_soon(MarketData(spark, data_dir).newest_quotes(), as_of))
+    return join_lists(reports.closing_soon(_quotes_with_end_dates(spark, data_dir), report_time(as_of)))
 
 
-def closing_by_tag(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, tag: str | None = None) -> DataFrame:
+def closing_by_tag(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, tag: str | None = None
+) -> DataFrame:
     """The closing markets by tag, for browsing one topic at a time."""
     return reports.closing_by_tag(_closing(spark, data_dir, as_of), tag)
 
 
-def distinct_tags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def distinct_tags(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The tags of the closing markets, as the choices for a tag filter."""
     return reports.distinct_tags(_closing(spark, data_dir, as_of))
 
@@ -83,9 +91,9 @@ def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.last_refresh(data.newest_arbitrage(), data.spot_mids())
 
 
-def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Export every report as CSV with readable headers, and return one headline for each exported row."""
-    exported = export_dashboard(spark, data_dir, scratch_folder(spark, "export"), as_of)
+    exported = export_dashboard(spark, data_dir, scratch_folder(spark, "export"), report_time(as_of))
     columns = ("report", "title", "value", "shown", "refreshed")
     headlines = (
         assign(exported[name], report=repr(name), title=title, value=f"double({value})", shown=shown).select(*columns)

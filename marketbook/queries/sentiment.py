@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbook.defaults import AS_OF, ASSET, ASSET_PAIRS, PAIR
+from marketbook.defaults import ASSET, ASSET_PAIRS, PAIR, report_time
 from marketbook.models import strike_curve
 from marketbook.operators import sentiment
 from marketbook.operators.catalog import filter_by_tags
@@ -17,34 +17,34 @@ from marketbook.plans.market_data import MarketData
 from marketbook.sources.scratch import pin
 
 
-def _scores(spark: SparkSession, data_dir: str, pairs: Mapping[str, str], as_of: datetime) -> DataFrame:
+def _scores(spark: SparkSession, data_dir: str, pairs: Mapping[str, str], as_of: datetime | None) -> DataFrame:
     data = MarketData(spark, data_dir)
     snapshot, mids = concurrently(spark, data.newest_arbitrage, lambda: pin(data.spot_mids(pairs.values())))
-    return sentiment.current_sentiment(snapshot, mids, pairs, as_of)
+    return sentiment.current_sentiment(snapshot, mids, pairs, report_time(as_of))
 
 
 def _current_bets(data: MarketData) -> DataFrame:
     return sentiment.extract_price_target(sentiment.select_asset_questions(data.newest_arbitrage()))
 
 
-def bitcoin_sentiment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def bitcoin_sentiment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Bitcoin sentiment from 1 to 100 for three horizons, from the latest betting prices and the spot price."""
     return _scores(spark, data_dir, {ASSET: PAIR}, as_of).drop("asset", "spot")
 
 
 def sentiment_by_asset(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, pairs: Mapping[str, str] = ASSET_PAIRS
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, pairs: Mapping[str, str] = ASSET_PAIRS
 ) -> DataFrame:
     """The sentiment of several assets in one run, each against its own spot pair."""
     return _scores(spark, data_dir, pairs, as_of).drop("bullish", "bearish")
 
 
 def select_asset_questions(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, asset: str = ASSET
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, asset: str = ASSET
 ) -> DataFrame:
     """The latest snapshot's questions about an asset's price, each with its horizon."""
     questions = sentiment.select_asset_questions(MarketData(spark, data_dir).newest_arbitrage(), [asset])
-    return join_lists(sentiment.label_horizon(questions, as_of).drop("asset", "retrieve_time"))
+    return join_lists(sentiment.label_horizon(questions, report_time(as_of)).drop("asset", "retrieve_time"))
 
 
 def extract_price_target(spark: SparkSession, data_dir: str, asset: str = ASSET) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbook import schemas
-from marketbook.defaults import AS_OF, ASSET, WANTED_TAGS
+from marketbook.defaults import ASSET, WANTED_TAGS, report_time
 from marketbook.functions.sql import assign
 from marketbook.operators import arbitrage, catalog, flat, levels, merge, quotes, reports, responses, sentiment, spot
 from marketbook.operators.typed import with_ladder_totals
@@ -188,16 +188,17 @@ def label_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.select("question_id", "market_id", "retrieve_time", "time_frame")
 
 
-def attach_spot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def attach_spot(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How many percent each current Bitcoin price target lies from the spot price."""
-    bets, price = _bets_and_spot(spark, data_dir, as_of)
+    bets, price = _bets_and_spot(spark, data_dir, report_time(as_of))
     moves = sentiment.attach_spot(bets.where("target > 0"), price, ["asset"])
     return moves.select("question_id", "market_id", "time_frame", "target", "spot", "move")
 
 
-def sentiment_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sentiment_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The spot price and the weights behind the current Bitcoin scores."""
-    return sentiment.sentiment_by_horizon(*_bets_and_spot(spark, data_dir, as_of), ["asset"]).drop("asset")
+    bets, price = _bets_and_spot(spark, data_dir, report_time(as_of))
+    return sentiment.sentiment_by_horizon(bets, price, ["asset"]).drop("asset")
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,9 @@ def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome token of the stored markets, with its market's attributes."""
     token = ("position", "token_id", "outcome", "price", "winner")
     market = ("question", "tags", "accepting_orders", "market_end_date")
-    return join_lists(MarketData(spark, data_dir).tokens.select("question_id", *token, *market))
+    data = MarketData(spark, data_dir)
+    data.warn_of_far_end_dates()
+    return join_lists(data.tokens.select("question_id", *token, *market))
 
 
 def market_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

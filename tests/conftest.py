@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from marketbook.defaults import AS_OF_VARIABLE
 from marketbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.folders import write_tables
+from tests.folders import AS_OF, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -25,9 +26,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_clock():
+    """Reports are made as of the end of the sample tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, AS_OF.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

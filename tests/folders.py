@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ COLUMNS = {
     "markets_raw": schemas.MARKETS_RAW, "books_raw": schemas.BOOKS_RAW, "spot_raw": schemas.SPOT_RAW, **schemas.FEEDS
 }
 
+# The moment at which the sample tables end.
+AS_OF = datetime(2025, 6, 15, 12, tzinfo=timezone.utc)
+
 Rows = Sequence[Mapping]
 
 

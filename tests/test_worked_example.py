@@ -6,12 +6,11 @@ from pathlib import Path
 import pytest
 from pytest import approx
 
-from marketbook.defaults import AS_OF
 from marketbook.operators.arbitrage import arbitrage_table
 from marketbook.plans.dashboard import export_dashboard
 from marketbook.plans.market_data import MarketData
 from marketbook.queries import arbitrage, liquidity, reports, sentiment
-from tests.folders import raw_book, raw_market, raw_spot, write_tables
+from tests.folders import AS_OF, raw_book, raw_market, raw_spot, write_tables
 
 YESTERDAY, TODAY = 1749859200, 1749945600
 
