@@ -45,6 +45,11 @@ def has_distinct_prices(ladder: str) -> str:
     return f"array_size(array_distinct(map_keys({ladder}))) = {level_count(ladder)}"
 
 
+def offered(ladder: str) -> str:
+    """The levels at which there is something to trade."""
+    return f"map_filter({ladder}, (price, size) -> size > 0)"
+
+
 def level_count(ladder: str) -> str:
     """The number of levels."""
     return f"array_size(map_keys({ladder}))"

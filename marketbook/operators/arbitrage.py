@@ -8,9 +8,11 @@ from marketbook import schemas
 from marketbook.functions.ladders import lowest_price
 from marketbook.functions.questions import dollars
 from marketbook.functions.sql import assign, named
+from marketbook.operators.history import token_prices
 from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
 from marketbook.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, over, with_running_total
+from marketbook.operators.quotes import top_of_book, without_empty_levels
 from marketbook.sources.scratch import pin
 
 MARKET_SNAPSHOT = ["question_id", "retrieve_time"]
@@ -163,26 +165,29 @@ def all_outcome_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
     return assign(baskets, n_offered="int(n_offered)")
 
 
-def sell_side_arbitrage(prices: DataFrame, markets: DataFrame) -> DataFrame:
-    """The snapshots of `token_prices` in which the best bids for all of a market's outcomes sum to over a dollar.
+def sell_side_arbitrage(pulled_books: DataFrame, markets: DataFrame) -> DataFrame:
+    """The snapshots of `newest_books` in which the best bids for all of a market's outcomes sum to over a dollar.
 
-    One token of each outcome is worth exactly a dollar, so selling such a set into those bids is a sure gain.
+    One token of each outcome is worth exactly a dollar, so selling such a set into those bids is a sure gain. A bid
+    without shares is no offer to buy, and does not count.
     """
+    prices = token_prices(without_empty_levels(pulled_books))
     bids = prices.join(complete_legs(markets), "token_id").groupBy(*MARKET_SNAPSHOT, "n_outcomes")
     baskets = bids.agg(*named(n_bid="count(bid_price)", total_bid="round(sum(bid_price), 6)"))
     rich = baskets.where("n_bid = n_outcomes AND total_bid > 1").drop("n_bid")
     return assign(rich, profit_pct="(total_bid - 1) * 100")
 
 
-def strike_ladder_arbitrage(arbitrage: DataFrame) -> DataFrame:
+def strike_ladder_arbitrage(books: DataFrame, tokens: DataFrame) -> DataFrame:
     """Pairs of "be greater than" markets in which Yes on a lower strike and No on a higher one cost under a dollar.
 
     The two are worded alike but for the amount and end together, so at least one of the tokens pays. Each strike is
     paired with the cheapest Yes below it, by a running minimum over one row per strike. Amounts with decimals or an
-    unknown suffix are left out, since a misread strike would raise a false alarm.
+    unknown suffix are left out, since a misread strike would raise a false alarm. So would an ask without shares.
     """
     amount = r"r'be greater than \$[0-9,]++k?+(?![a-z]|\.[0-9])'"
-    markets = arbitrage.where(f"lower(question) RLIKE {amount} AND outcomes = array('No', 'Yes')")
+    quotes = top_of_book(without_empty_levels(books), tokens.where(f"lower(question) RLIKE {amount}"))
+    markets = arbitrage_table(quotes).where("outcomes = array('No', 'Yes')")
     markets = assign(
         markets.where("market_end_date IS NOT NULL"),
         wording=f"regexp_replace(lower(question), {amount}, '')",

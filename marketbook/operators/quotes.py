@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketbook import schemas
-from marketbook.functions.ladders import highest_price, level_count, lowest_price, total_shares
+from marketbook.functions.ladders import highest_price, level_count, lowest_price, offered, total_shares
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import to_timestamp
 from marketbook.operators.levels import LISTING
@@ -31,6 +31,11 @@ def with_side_quotes(books: DataFrame) -> DataFrame:
     )
 
 
+def without_empty_levels(books: DataFrame) -> DataFrame:
+    """The books with only the levels that have shares, so that their best prices can really be had."""
+    return assign(books, orderbook=offered("orderbook"))
+
+
 def top_of_book(books: DataFrame, tokens: DataFrame) -> DataFrame:
     """The highest bid, the lowest ask and each side's shares per listing and snapshot, over all its books there.
 

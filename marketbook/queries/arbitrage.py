@@ -21,12 +21,13 @@ def all_outcome_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sell_side_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots in which one token of each of a market's outcomes sells for more than a dollar."""
     data = MarketData(spark, data_dir)
-    return arbitrage.sell_side_arbitrage(data.prices, data.markets)
+    return arbitrage.sell_side_arbitrage(data.pulled_books, data.markets)
 
 
 def strike_ladder_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sure profits between two strikes of one price question, where the higher is priced as the likelier."""
-    return arbitrage.strike_ladder_arbitrage(MarketData(spark, data_dir).arbitrage)
+    data = MarketData(spark, data_dir)
+    return arbitrage.strike_ladder_arbitrage(data.books, data.tokens)
 
 
 def linked_market_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,32 @@
-WITH split AS (
+WITH offers AS (
+    SELECT
+        question_id, question, market_id, retrieve_time, market_end_date, outcome, winner, token_id, asset_id,
+        min(price) FILTER (lower(side) = 'ask') AS ask
+    FROM order_levels
+    WHERE shares > 0
+    GROUP BY ALL
+),
+yes_or_no AS (
+    SELECT question_id, retrieve_time
+    FROM offers
+    GROUP BY question_id, retrieve_time
+    HAVING list_sort(list_distinct(list(outcome))) = ['No', 'Yes']
+),
+both_asks AS (
+    SELECT
+        question_id, question, market_id, retrieve_time, market_end_date,
+        max(ask) FILTER (outcome = 'Yes') AS yes_price, max(ask) FILTER (outcome = 'No') AS no_price
+    FROM offers
+    SEMI JOIN yes_or_no USING (question_id, retrieve_time)
+    GROUP BY ALL
+),
+split AS (
     SELECT
         *,
         unnest(regexp_extract(
             lower(question), '(?s)(.*?)be greater than \$([0-9,]+)(k?)(.*)', ['head', 'digits', 'suffix', 'tail']
         ))
-    FROM arbitrage_table
-    WHERE outcomes = 'No|Yes'
+    FROM both_asks
 ),
 strikes AS MATERIALIZED (
     SELECT *, try_cast(replace(digits, ',', '') || if(suffix = 'k', '000', '') AS BIGINT) AS strike
