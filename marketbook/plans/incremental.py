@@ -1,22 +1,24 @@
 """Keeping the stored quote history current between full refreshes.
 
-A load can change a token's quote in a pull in three ways: the pull got a book, one of its books moved to a later pull,
-or the token's listing changed, which shows in all of its pulls. Only those quotes are computed again.
+A token's quotes of a day are computed again if that day got a book or lost one to a later pull, and all of its quotes
+if it gained or lost a listing. A listing that only changed its wording, tags, end date or winner is patched into the
+stored quotes, without a look at the books. The narrow table `book_days` tells which partitions all this concerns.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import WANTED_TAGS
 from marketbook.functions.casts import to_epoch_seconds
 from marketbook.functions.sql import assign, named
-from marketbook.functions.times import to_timestamp
+from marketbook.functions.times import epoch_date
 from marketbook.operators.joins import key_set
-from marketbook.operators.levels import LISTING
+from marketbook.operators.levels import LISTING, explode_tokens
 from marketbook.operators.merge import BOOK_KEY
 from marketbook.operators.quotes import price_tracker, top_of_book
-from marketbook.operators.typed import type_books
+from marketbook.operators.typed import type_books, type_markets
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.daily import staging_folder
 from marketbook.plans.extract import extract_books, extract_catalog
@@ -25,37 +27,91 @@ from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import replace_table
 from marketbook.session import with_settings
 from marketbook.sources.scratch import pin
-from marketbook.sources.warehouse import BOOKS_RAW, QUOTES, is_current, mark_current
+from marketbook.sources.table import Partitioning
+from marketbook.sources.warehouse import BOOK_DAYS, BOOKS_RAW, MARKETS_RAW, QUOTES, is_current, mark_current
 
-# The token and pull of a quote and of a raw book row. As structs they also match where the pull's time is null.
-_SLOT_OF_QUOTE = "struct(token_id, retrieve_time)"
-_SLOT_OF_BOOK = f"struct(token_id, {to_timestamp(to_epoch_seconds('retrieve_time'))} AS retrieve_time)"
+_PULL_DAY_OF_BOOK = Partitioning("pull_day", epoch_date(to_epoch_seconds("retrieve_time"))).name
+_TOKEN_DAY = ["token_id", "pull_day"]
 
+# What identifies a listing, in a form that can be joined on even if a part is null, and what merely describes it.
+_IDENTITY = "to_json(struct(question_id, token_id, outcome))"
+_DESCRIPTION = ("question", "tags", "winner", "market_end_date")
 
-def slots_to_be_loaded(staged_books: DataFrame, warehouse: str) -> DataFrame:
-    """The `slot` of each staged book and of each stored one that it will replace. Ask before the load."""
+
+class QuoteUpdate(NamedTuple):
+    """The new content of some days of the quote table."""
+
+    quotes: DataFrame
+    days: list[str]
+
+
+def _book_days(books_raw: DataFrame) -> DataFrame:
+    days = named(token_hash="xxhash64(token_id)", pull_day=_PULL_DAY_OF_BOOK, book_day=BOOKS_RAW.partitioning.name)
+    return books_raw.select(*days).distinct()
+
+
+def listings_of(staged_markets: DataFrame, warehouse: str) -> DataFrame:
+    """The listings that the staged markets have in the warehouse at this moment, pinned."""
+    stored = MARKETS_RAW.at(staged_markets.sparkSession, warehouse).read()
+    return pin(explode_tokens(type_markets(stored.join(staged_markets, "question_id", "left_semi"))).select(*LISTING))
+
+
+def days_to_be_loaded(staged_books: DataFrame, warehouse: str) -> DataFrame:
+    """The token and pull day of each staged book and of each stored one that it will replace. Ask before the load."""
     table = BOOKS_RAW.at(staged_books.sparkSession, warehouse)
     replaced = table.read(table.partitions_of(staged_books)).join(staged_books, list(BOOK_KEY), "left_semi")
-    slot = named(slot=_SLOT_OF_BOOK)
-    return pin(staged_books.select(*slot).union(replaced.select(*slot)).distinct())
+    token_day = ["token_id", *named(pull_day=_PULL_DAY_OF_BOOK)]
+    return pin(staged_books.select(*token_day).union(replaced.select(*token_day)).distinct())
 
 
-def update_quotes(warehouse: str, old_listings: DataFrame, loaded_slots: DataFrame) -> None:
-    """Update the stored quotes, which were current until the last load. Only the affected days are rewritten."""
-    spark = loaded_slots.sparkSession
-    table, data = QUOTES.at(spark, warehouse), MarketData(spark, warehouse)
-    listings, books_raw = data.tokens.select(*LISTING), assign(data.books_raw, slot=_SLOT_OF_BOOK)
+def index_books(staged_books: DataFrame, warehouse: str) -> None:
+    """Make `book_days` cover the stored and the staged books. After any other kind of load it is built anew."""
+    spark = staged_books.sparkSession
+    if not is_current(spark, warehouse, BOOK_DAYS):
+        replace_table(_book_days(BOOKS_RAW.at(spark, warehouse).read()), warehouse, BOOK_DAYS)
+    _book_days(staged_books).write.mode("append").parquet(BOOK_DAYS.at(spark, warehouse).path)
+
+
+def listing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `listing` that differs, with its `token_id`, and as `patch` its new description if nothing else changed."""
+    versions = assign(old, is_new="false").union(assign(new, is_new="true"))
+    described = f"sort_array(collect_list(struct({', '.join(_DESCRIPTION)})) FILTER (WHERE {{}} is_new))"
+    both = versions.groupBy("token_id", *named(listing=_IDENTITY))
+    changed = both.agg(*named(old=described.format("NOT"), new=described.format(""))).where("old != new")
+    one_to_one = "size(old) = size(new) AND size(array_distinct(old)) = 1 AND size(array_distinct(new)) = 1"
+    return changed.selectExpr("token_id", "listing", f"IF({one_to_one}, new[0], NULL) AS patch")
+
+
+def plan_update(warehouse: str, changes: DataFrame, loaded_days: DataFrame) -> QuoteUpdate:
+    """The quotes of the days that a load affects. Only the partitions that hold affected books or quotes are read."""
+    spark, changes = loaded_days.sparkSession, key_set(changes)
+    wanted = changes.selectExpr("token_id", "string(NULL) AS only_day", "patch IS NULL AS from_books").union(
+        loaded_days.selectExpr("token_id", "pull_day", "true")
+    )
+    index = BOOK_DAYS.at(spark, warehouse).read()
+    found = index.join(assign(wanted, token_hash="xxhash64(token_id)"), "token_hash")
+    found = pin(found.where("only_day IS NULL OR only_day = pull_day").select(*_TOKEN_DAY, "book_day", "from_books"))
+    (days, book_days), outdated = concurrently(
+        spark,
+        found.selectExpr("collect_set(pull_day)", "collect_set(book_day) FILTER (WHERE from_books)").first,
+        lambda: key_set(found.where("from_books").select(*_TOKEN_DAY)),
+    )
+
+    stored = assign(QUOTES.at(spark, warehouse).read(days), pull_day=QUOTES.partitioning.name, listing=_IDENTITY)
+    kept = stored.join(outdated, _TOKEN_DAY, "left_anti").join(changes, ["token_id", "listing"], "left")
+    quotes = assign(kept, **{name: f"IF(patch IS NULL, {name}, patch.{name})" for name in _DESCRIPTION})
+    quotes = quotes.selectExpr(*QUOTES.columns)
+    if book_days:
+        books = assign(BOOKS_RAW.at(spark, warehouse).read(book_days), pull_day=_PULL_DAY_OF_BOOK)
+        books = type_books(books.join(outdated, _TOKEN_DAY, "left_semi"))
+        quotes = quotes.unionByName(price_tracker(top_of_book(books, MarketData(spark, warehouse).tokens)))
+    return QuoteUpdate(quotes, days)
 
-    versions = assign(listings, gained="1").union(assign(old_listings, gained="-1"))
-    changed = versions.groupBy(*LISTING).agg(*named(gained="sum(gained)")).where("gained != 0")
-    relisted_slots = books_raw.join(key_set(changed.select("token_id")), "token_id", "left_semi").select("slot")
-    affected = key_set(loaded_slots.union(relisted_slots))
 
-    days = table.partitions_of(affected.select("slot.*"))
-    fresh = price_tracker(top_of_book(type_books(books_raw.join(affected, "slot", "left_semi")), listings))
-    others = assign(table.read(days), slot=_SLOT_OF_QUOTE).join(affected, "slot", "left_anti").drop("slot")
-    table.replace_partitions(fresh.unionByName(others), days)
-    mark_current(spark, warehouse, QUOTES)
+def update_quotes(warehouse: str, changes: DataFrame, loaded_days: DataFrame) -> None:
+    """Update the stored quotes, which were current until the last load."""
+    QUOTES.at(loaded_days.sparkSession, warehouse).replace_partitions(*plan_update(warehouse, changes, loaded_days))
+    mark_current(loaded_days.sparkSession, warehouse, QUOTES)
 
 
 def incremental_price_tracker(
@@ -74,13 +130,15 @@ def incremental_price_tracker(
     loads = (lambda: load_markets(markets, warehouse), lambda: load_books(books, warehouse))
 
     if is_current(spark, warehouse, QUOTES):
-        old_listings, loaded_slots = concurrently(
+        old_listings, loaded_days, _ = concurrently(
             spark,
-            lambda: pin(MarketData(session, warehouse).tokens.select(*LISTING)),
-            lambda: slots_to_be_loaded(books, warehouse),
+            lambda: listings_of(markets, warehouse),
+            lambda: days_to_be_loaded(books, warehouse),
+            lambda: index_books(books, warehouse),
         )
         concurrently(spark, *loads)
-        update_quotes(warehouse, old_listings, loaded_slots)
+        mark_current(spark, warehouse, BOOK_DAYS)
+        update_quotes(warehouse, listing_changes(old_listings, listings_of(markets, warehouse)), loaded_days)
     else:
         concurrently(spark, *loads)
         replace_table(MarketData(session, warehouse).quotes, warehouse, QUOTES)

@@ -13,8 +13,9 @@ from marketbook.plans import daily, extract, incremental, intake, load, refresh
 from marketbook.plans.market_data import MarketData
 from marketbook.queries.crosscheck import sql_for
 from marketbook.sources import warehouse as tables
+from marketbook.sources.table import Table
 from tests.compare import assert_same_rows, run_sql
-from tests.folders import depth, entry, page, raw_book, raw_market, response, write_tables
+from tests.folders import depth, entry, page, raw_book, raw_market, raw_spot, response, write_tables
 
 DAY = 86400
 MONDAY, TUESDAY = 1750032000, 1750032000 + DAY
@@ -126,6 +127,40 @@ def test_a_load_rewrites_only_the_days_it_touches_and_makes_the_warehouse_stale(
         load.import_raw_table(spark, source, warehouse, tables.BOOKS_RAW)
 
 
+def test_a_load_that_stops_half_way_leaves_all_raw_tables_wholly_new(spark, tmp_path, monkeypatch):
+    warehouse, write = str(tmp_path / "warehouse"), Table._write
+    stored = {
+        "markets_raw": [raw_market("old", {}, end_date_iso="1893456")],
+        "books_raw": raw_book("o", MONDAY, {}, {}),
+        "spot_raw": raw_spot(MONDAY, {1: 1}, {2: 1}),
+    }
+    cli.import_raw(spark, write_tables(tmp_path / "source", **stored), warehouse)
+
+    def stop_after_clearing_the_partition(table, rows, path, overwrite="static"):
+        if path != table.path:
+            return write(table, rows, path, overwrite)
+        table.read([]).write.mode("overwrite").parquet(str(next(Path(path).glob("*=*"))))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Table, "_write", stop_after_clearing_the_partition)
+    landing = pull(tmp_path, MONDAY, entry("q", "y"), responses=[response(1, MONDAY, "y", 0.2, 0.3)])
+    with pytest.raises(KeyboardInterrupt):
+        daily.daily_run(spark, landing, warehouse)
+    data = MarketData(spark, warehouse)
+    assert [rows.count() for rows in (data.markets, data.books, data.spot)] == [2, 4, 4]
+
+
+def test_a_postponed_market_moves_and_ended_ones_are_not_rewritten(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    markets = [raw_market("ended", {}, end_date_iso="1700000"), raw_market("q", {}, end_date_iso="1750100")]
+    load.import_raw_table(spark, write_tables(tmp_path / "source", markets_raw=markets), warehouse, tables.MARKETS_RAW)
+    before = set(Path(warehouse, "markets_raw.parquet").glob("*/part-*"))
+    load.load_markets(extract.extract_catalog(spark, pull(tmp_path, MONDAY, entry("q", "y")), str(tmp_path)), warehouse)
+    ends = MarketData(spark, warehouse).markets.select("question_id", "end_date_iso").collect()
+    assert sorted(ends) == [("ended", 1700000), ("q", 1893456)]
+    assert {file.parent.name for file in before if file.exists()} == {"end_month=2023-11-01"}
+
+
 def test_an_overflow_is_logged_loaded_and_counted_as_unreadable(spark, tmp_path, caplog):
     columns = "retrieve_time string, page_id string, position string, question_id string, seconds_delay string"
     staged = spark.createDataFrame([("1", "1", "1", "big", str(2**63)), ("1", "1", "2", "none", "nan")], columns)
@@ -186,6 +221,33 @@ def test_the_incremental_update_leaves_other_tokens_days_alone(spark, tmp_path):
     assert {file.parent.name for file in before if file.exists()} == {"retrieve_date=2025-06-15"}
 
 
+def test_the_incremental_update_reads_only_the_days_of_books_that_it_needs(spark, tmp_path, monkeypatch):
+    warehouse, plan_update, read = str(tmp_path / "warehouse"), incremental.plan_update, []
+    books = [side for days in (1, 2, 3) for side in raw_book("y", MONDAY - days * DAY, {0.2: 1}, {0.3: 1})]
+    books += raw_book("late", MONDAY - 9 * DAY, {0.1: 1}, {}, pull=MONDAY - DAY)
+    source = write_tables(tmp_path / "source", markets_raw=[raw_market("q", {"y": "Yes"})], books_raw=books)
+    cli.import_raw(spark, source, warehouse)
+    refresh.replace_table(MarketData(spark, warehouse).quotes, warehouse, tables.QUOTES)
+
+    def note_the_plan(*arguments):
+        update = plan_update(*arguments)
+        read.append({Path(file).parent.name for file in update.quotes.inputFiles() if "books_raw" in file})
+        return update
+
+    monkeypatch.setattr(incremental, "plan_update", note_the_plan)
+    reworded = entry("q", "y", question="New?")
+    for landing in (
+        pull(tmp_path, MONDAY, reworded),
+        pull(tmp_path, TUESDAY, reworded, responses=[response(1, TUESDAY, "y", 0.4, 0.5)]),
+        pull(tmp_path, TUESDAY + DAY, reworded, entry("newly known", "late")),
+    ):
+        quotes = incremental.incremental_price_tracker(spark, landing, warehouse)
+    assert read == [set(), {"book_date=2025-06-17"}, {"book_date=2025-06-07"}]
+    tables.mark_stale(spark, warehouse)
+    assert quotes.count() == 5
+    assert_same_rows(quotes, MarketData(spark, warehouse).quotes)
+
+
 @pytest.mark.parametrize("barren_pulls", [0, 5, 200])
 def test_the_newest_snapshot_is_found_behind_pulls_that_yield_nothing(spark, tmp_path, barren_pulls):
     books = [side for time in (1, 2, 3) for side in raw_book("y", time, {0.1: 1}, {})]
