@@ -1,5 +1,9 @@
-"""Live tables over the stream of book responses. Each job keeps its tables in a `store` folder of its own."""
+"""Live tables over the stream of book responses. Each job keeps its tables in a `store` folder of its own.
 
+All history lies by pull day. A batch that comes on time rewrites only its own day and at most the stored day before.
+"""
+
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +13,14 @@ from marketbook.functions.sql import assign, named
 from marketbook.functions.times import HOUR, epoch_date, period_number
 from marketbook.operators.arbitrage import MARKET_SNAPSHOT, binary_legs
 from marketbook.operators.joins import key_set
-from marketbook.operators.ordered import newest_rows, with_previous
+from marketbook.operators.ordered import newest_rows, over, with_previous
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, RESPONSE_ORDER, best_prices
 from marketbook.plans.market_data import MarketData
+from marketbook.plans.refresh import replace_table
 from marketbook.sources.landed import spread_responses, stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning, TableSpec
-from marketbook.sources.warehouse import BY_PULL_DAY
+from marketbook.sources.warehouse import BY_PULL_DAY, is_current, mark_stale
 from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
 
 SMALLEST_JUMP = 0.05
@@ -27,13 +32,17 @@ _TIMED = {**_RESPONSE, "timestamp_unix": "bigint"}
 # What the jobs remember of the responses.
 PULL_ASKS = TableSpec("pull_asks", {**_TIMED, "ask_price": "double"}, BY_PULL_DAY)
 MIDS = TableSpec("response_mids", {**_TIMED, "mid": "double"}, BY_PULL_DAY)
+PARTING_MIDS = TableSpec("parting_mids", MIDS.columns, BY_PULL_DAY)
 SIGHTINGS = TableSpec("book_sightings", {**_RESPONSE, "hash": "string"}, BY_PULL_DAY)
 
+# The listings that the stored alerts were found with.
+CHECKED_LEGS = TableSpec("checked_legs", {"question_id": "string", "position": "int", "token_id": "string"})
+
 # Their results.
 LATEST_QUOTES = TableSpec(
     "latest_quotes",
     {"token_id": "string", **_TIMED, "bid_price": "double", "ask_price": "double", "mid": "double"},
-    Partitioning("id_bucket", "pmod(xxhash64(token_id), 4)"),
+    BY_PULL_DAY,
 )
 ALERTS = TableSpec(
     "arbitrage_alerts",
@@ -47,8 +56,8 @@ ALERTS = TableSpec(
     BY_PULL_DAY,
 )
 JUMPS = TableSpec("price_jumps", {**_TIMED, "prev_mid": "double", "mid": "double", "mid_change": "double"}, BY_PULL_DAY)
-DISTINCT_BOOKS = TableSpec(
-    "distinct_books",
+DAILY_BOOKS = TableSpec(
+    "daily_distinct_books",
     {
         "token_id": "string",
         "hash": "string",
@@ -67,14 +76,28 @@ def _price_stream(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
 
 
 def update_latest_quotes(prices: DataFrame, store: str) -> None:
-    """Keep each token's newest usable response. A late one overwrites nothing, and a failed one erases nothing."""
-    keep_newest(LATEST_QUOTES.at(prices.sparkSession, store), prices, ["token_id"], RESPONSE_ORDER)
+    """Keep each token's newest usable response. A late one overwrites nothing, and a failed one erases nothing.
+
+    A token's row moves along from day to day, and stays behind once the token falls idle. If it is quoted again after
+    a gap, that old row is not looked for: `latest_quotes` passes over it.
+    """
+    table = LATEST_QUOTES.at(prices.sparkSession, store)
+    table.finish_change()
+    newest = pin(newest_rows(prices.selectExpr(*LATEST_QUOTES.columns), ["token_id"], RESPONSE_ORDER))
+    if touched := table.partitions_of(newest):
+        days = [day for day in table.partitions() if day < touched[0]][-1:] + touched
+        table.replace_partitions(newest_rows(table.read(days).unionByName(newest), ["token_id"], RESPONSE_ORDER), days)
+
+
+def latest_quotes(spark: SparkSession, store: str) -> DataFrame:
+    """Every token's current best bid and ask, from the store of `stream_latest_quotes`."""
+    return newest_rows(LATEST_QUOTES.at(spark, store).read(), ["token_id"], RESPONSE_ORDER)
 
 
 def stream_latest_quotes(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return a table of every token's current best bid and ask."""
     follow(_price_stream(spark, landing, pace), store, LATEST_QUOTES.name, update_latest_quotes, pace)
-    return LATEST_QUOTES.at(spark, store).read()
+    return latest_quotes(spark, store)
 
 
 def arbitrage_alerts(asks: DataFrame, legs: DataFrame) -> DataFrame:
@@ -88,12 +111,24 @@ def arbitrage_alerts(asks: DataFrame, legs: DataFrame) -> DataFrame:
     return assign(cheap, profit_pct="(1 - (first_ask + second_ask)) * 100")
 
 
-def update_alerts(prices: DataFrame, store: str, legs: DataFrame) -> None:
-    """Note each token's newest ask per pull, and find the alerts again on the days that got new ones."""
-    spark = prices.sparkSession
-    asks = PULL_ASKS.at(spark, store)
-    days = keep_newest(asks, prices, PULLED_TOKEN, RESPONSE_ORDER)
-    ALERTS.at(spark, store).replace_partitions(arbitrage_alerts(asks.read(days), legs), days)
+def update_alerts(spark: SparkSession, store: str, warehouse: str, touched: Iterable[str] = ()) -> None:
+    """Find the alerts again on the touched days, and on those with asks for a token whose listing has changed."""
+    asks, checked = PULL_ASKS.at(spark, store), CHECKED_LEGS.at(spark, store)
+    if not asks.exists():
+        return
+    legs = pin(binary_legs(MarketData(spark, warehouse).markets))
+    relisted, days = True, asks.partitions()
+    if is_current(spark, store, CHECKED_LEGS):
+        changes = legs.unionByName(checked.read()).groupBy(*legs.columns).count().where("count = 1")
+        tokens = key_set(changes.select("token_id"))
+        relisted = not tokens.isEmpty()
+        days = asks.partitions_of(asks.read().join(tokens, "token_id", "left_semi")) if relisted else []
+    if days := {*days, *touched}:
+        if relisted:
+            mark_stale(spark, store, [CHECKED_LEGS])
+        ALERTS.at(spark, store).replace_partitions(arbitrage_alerts(asks.read(days), legs), days)
+    if relisted:
+        replace_table(legs, store, CHECKED_LEGS)
 
 
 def stream_arbitrage_alerts(
@@ -102,12 +137,14 @@ def stream_arbitrage_alerts(
     """Keep and return a table of the pulls in which both tokens of a binary market cost under a dollar together.
 
     The two books may arrive in different batches, and a newer response of the same pull can withdraw an alert. Each
-    batch reads the warehouse's markets anew, so a running stream sees markets that were loaded after it started.
+    start and each batch reads the warehouse's markets anew, so a market that is loaded after its books gets its alerts.
     """
 
     def update(prices: DataFrame, folder: str) -> None:
-        update_alerts(prices, folder, binary_legs(MarketData(prices.sparkSession, warehouse).markets))
+        touched = keep_newest(PULL_ASKS.at(prices.sparkSession, folder), prices, PULLED_TOKEN, RESPONSE_ORDER)
+        update_alerts(prices.sparkSession, folder, warehouse, touched)
 
+    update_alerts(spark, store, warehouse)
     follow(_price_stream(spark, landing, pace), store, ALERTS.name, update, pace)
     return ALERTS.at(spark, store).read()
 
@@ -120,22 +157,34 @@ def price_jumps(mids: DataFrame, smallest: float = SMALLEST_JUMP) -> DataFrame:
     return changes.where(F.abs("mid_change") >= smallest)
 
 
+def _parting_mids(mids: DataFrame, days: list[str]) -> DataFrame:
+    """Each token's last mid on those of the ordered days, the final one aside, after which it misses the next."""
+    numbered = mids.withColumn("day", F.array_position(F.lit(days), F.expr(BY_PULL_DAY.name)))
+    closes = newest_rows(numbered, ["token_id", "day"], RESPONSE_ORDER)
+    closes = assign(closes, next_day=f"lead(day) {over(['token_id'], ['day'])}")
+    return closes.where(f"day < {len(days)} AND next_day IS DISTINCT FROM day + 1").selectExpr(*MIDS.columns)
+
+
 def update_jumps(prices: DataFrame, store: str, smallest: float = SMALLEST_JUMP) -> None:
     """Note the batch's mids, and find the jumps again from the first day that it touches.
 
-    That is normally just today. Of the days before, only each token's last mid takes part.
+    That is normally just today. A token's preceding mid lies on the stored day before, or else among the parting mids:
+    those of the tokens that the next stored day lacks, one per token and idle spell. Older mids are not read.
     """
     spark = prices.sparkSession
-    table = MIDS.at(spark, store)
+    table, parting = MIDS.at(spark, store), PARTING_MIDS.at(spark, store)
     touched = keep_newest(table, prices.where("mid IS NOT NULL"), ["response_id"])
     if not touched:
         return
     days = table.partitions()
     settled, reopened = [day for day in days if day < touched[0]], [day for day in days if day >= touched[0]]
-    mids = assign(table.read(reopened), reopened="true")
-    if settled:
-        earlier = table.read(settled).join(key_set(mids.select("token_id")), "token_id", "left_semi")
-        mids = mids.unionByName(assign(newest_rows(earlier, ["token_id"], RESPONSE_ORDER), reopened="false"))
+    recent = settled[-1:] + reopened
+    if len(recent) > 1:
+        parting.replace_partitions(_parting_mids(table.read(recent), recent), recent[:-1])
+
+    earlier = table.read(settled[-1:]).unionByName(parting.read(settled[:-1]))
+    preceding = assign(newest_rows(earlier, ["token_id"], RESPONSE_ORDER), reopened="false")
+    mids = assign(table.read(reopened), reopened="true").unionByName(preceding)
     jumps = price_jumps(mids, smallest).where("reopened").selectExpr(*JUMPS.columns)
     JUMPS.at(spark, store).replace_partitions(jumps, reopened)
 
@@ -148,38 +197,35 @@ def stream_price_jumps(
     return JUMPS.at(spark, store).read()
 
 
-def distinct_books(sightings: DataFrame) -> DataFrame:
-    """One row per token and hash, from one sighting per response."""
-    return sightings.groupBy(*_DISTINCT_BOOK).agg(
-        *named(
-            first_response_id="min(response_id)",
-            first_seen="min(retrieve_time)",
-            last_seen="max(retrieve_time)",
-            n_pulls="count(DISTINCT retrieve_time)",
-            n_responses="count(*)",
-        )
-    )
-
-
 def update_distinct_books(seen: DataFrame, store: str) -> None:
-    """Note the batch's sightings, and count again just the books that it saw."""
-    spark = seen.sparkSession
-    sightings, table = SIGHTINGS.at(spark, store), DISTINCT_BOOKS.at(spark, store)
-    keep_newest(sightings, seen, ["response_id"])
-    if not table.exists():
-        table.replace(distinct_books(sightings.read()))
-        return
-    table.finish_change()
-    books = key_set(seen.select(*_DISTINCT_BOOK))
-    affected = pin(sightings.read().join(books, _DISTINCT_BOOK, "left_semi"))
-    # A late sighting can move a book to an earlier day. Its old row lies on the day of one of its other sightings.
-    days = sightings.partitions_of(affected)
-    others = table.read(days).join(books, _DISTINCT_BOOK, "left_anti")
-    table.replace_partitions(distinct_books(affected).unionByName(others), days)
+    """Note the batch's sightings, and count the books again on just the days that it touches."""
+    sightings = SIGHTINGS.at(seen.sparkSession, store)
+    counts = named(
+        first_response_id="min(response_id)",
+        first_seen="min(retrieve_time)",
+        last_seen="max(retrieve_time)",
+        n_pulls="count(DISTINCT retrieve_time)",
+        n_responses="count(*)",
+    )
+    if days := keep_newest(sightings, seen, ["response_id"]):
+        books = sightings.read(days).groupBy(*_DISTINCT_BOOK, F.expr(BY_PULL_DAY.expression)).agg(*counts)
+        DAILY_BOOKS.at(seen.sparkSession, store).replace_partitions(books.selectExpr(*DAILY_BOOKS.columns), days)
+
+
+def distinct_books(spark: SparkSession, store: str) -> DataFrame:
+    """One row per token and hash, from the store of `stream_distinct_books`. A pull has one day, so the days add up."""
+    totals = named(
+        first_response_id="min(first_response_id)",
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+        n_pulls="sum(n_pulls)",
+        n_responses="sum(n_responses)",
+    )
+    return DAILY_BOOKS.at(spark, store).read().groupBy(*_DISTINCT_BOOK).agg(*totals)
 
 
 def stream_distinct_books(spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep and return a table of the distinct books by the venue's hash, with how long each stayed unchanged."""
     seen = stream_feed(spark, landing, "token_books", pace.files_per_batch).where(f"hash != '' AND {ANSWERED}")
-    follow(seen.selectExpr(*SIGHTINGS.columns), store, DISTINCT_BOOKS.name, update_distinct_books, pace)
-    return DISTINCT_BOOKS.at(spark, store).read()
+    follow(seen.selectExpr(*SIGHTINGS.columns), store, DAILY_BOOKS.name, update_distinct_books, pace)
+    return distinct_books(spark, store)

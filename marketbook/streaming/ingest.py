@@ -26,7 +26,7 @@ HELD_RESPONSES = TableSpec("held_responses", schemas.FEEDS["token_books"], BY_PU
 
 
 def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TAGS) -> None:
-    """Load a batch of catalog pages, note whose books they want, and load the held responses for those."""
+    """Load a batch of catalog pages, note whose books they want, and load and release the held responses for those."""
     spark, entries = pages.sparkSession, market_entries(pages)
 
     def load_entries() -> None:
@@ -37,8 +37,9 @@ def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TA
         days = keep_newest(WANTED_TOKENS.at(spark, warehouse), wanted, PULLED_TOKEN)
         held = HELD_RESPONSES.at(spark, warehouse)
         held.finish_change()
-        if set(days) & set(held.partitions()):
+        if days := set(days) & set(held.partitions()):
             _load_wanted(held.read(days), wanted, warehouse)
+            held.replace_partitions(held.read(days).join(wanted, PULLED_TOKEN, "left_anti"), days)
 
     concurrently(spark, load_entries, note_wanted)
 

@@ -11,6 +11,7 @@ from marketbook.operators.audits import daily_totals
 from marketbook.operators.flat import join_lists
 from marketbook.plans.market_data import MarketData
 from marketbook.queries.crosscheck import sql_for
+from marketbook.sources.table import Table
 from marketbook.streaming import books, ingest, runner, spot
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import depth, entry, land, page, raw_market, response, write_tables
@@ -120,6 +121,48 @@ def test_an_alert_is_raised_across_batches_and_withdrawn_by_a_newer_book(spark,
     assert alerts_after(response(3, MONDAY, "n", 0.5, 0.7)) == set()
 
 
+def test_a_market_that_is_loaded_after_its_books_gets_its_alert(spark, tmp_path):
+    arrivals = [response(1, MONDAY, "y", 0.2, 0.3), response(2, MONDAY, "n", 0.5, 0.6)]
+    landing = land(tmp_path / "landing", token_books=arrivals)
+
+    def alerts_with(*markets: dict) -> int:
+        warehouse = write_tables(tmp_path / f"markets-{len(markets)}", markets_raw=markets)
+        return books.stream_arbitrage_alerts(spark, landing, str(tmp_path / "store"), warehouse).count()
+
+    assert [alerts_with(), alerts_with(raw_market("q", {"y": "Yes", "n": "No"})), alerts_with()] == [0, 1, 0]
+
+
+@pytest.mark.parametrize("stream", [books.stream_latest_quotes, books.stream_price_jumps, books.stream_distinct_books])
+def test_a_batch_on_time_leaves_settled_days_unread_and_unwritten(spark, tmp_path, monkeypatch, stream):
+    def arrival(day: int, token: str) -> dict:
+        return response(10 * day + len(token), MONDAY + day * DAY, token, day / 10, day / 10, hash=token)
+
+    history = [arrival(0, "idle"), *(arrival(day, "y") for day in range(4))]
+    store, read, opened = tmp_path / "store", Table.read, set()
+    stream(spark, land(tmp_path / "landing", token_books=history), str(store))
+    settled = set(store.glob("*.parquet/*=2025-06-1[678]/part-*"))
+
+    def note_and_read(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        if table.spark is not spark and table.spec is not books.PARTING_MIDS:
+            opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", note_and_read)
+    landing = land(tmp_path / "landing", token_books=[arrival(4, "y"), arrival(4, "idle"), arrival(4, "new")])
+    assert_same_rows(stream(spark, landing, str(store)), run_sql(sql_for(stream.__name__), landing))
+    assert settled and settled == set(store.glob("*.parquet/*=2025-06-1[678]/part-*"))
+    assert opened and all("=2025-06-19/" in file or "=2025-06-20/" in file for file in opened)
+
+
+def test_a_held_response_is_released_once_it_is_loaded(spark, tmp_path):
+    warehouse, arrivals = str(tmp_path / "warehouse"), [response(1, MONDAY, "y", 0, 1), response(2, MONDAY, "z", 0, 1)]
+    for feeds in ({"token_books": arrivals}, {"catalog_pages": [page(1, MONDAY, entry("q", "y"))]}):
+        ingest.ingest_snapshots(spark, land(tmp_path / "landing", **feeds), warehouse)
+    assert table(ingest.HELD_RESPONSES.at(spark, warehouse).read().select("token_id")) == {("z",)}
+    assert table(MarketData(spark, warehouse).books.select("token_id")) == {("y",)}
+
+
 def test_a_late_pull_joins_two_sessions_across_midnight(spark, tmp_path):
     def sessions_after(*times: int) -> set[tuple]:
         landing = land(tmp_path / "landing", spot_depth=[depth(time, time, 9, 11) for time in times])
