@@ -1,8 +1,8 @@
 """Books that look like spoofing, a mistyped order or a broken feed.
 
 Each book gets a grade on several signals. The model is a histogram of those grades among books with the same tick
-size, and a grade is as surprising as it is rare for a book to reach it. No labels are needed, and a fault that has
-become the rule stops standing out.
+size, and a grade is as surprising as it is rare for a book to reach it. No labels are needed. Books that cannot be
+right, such as those with a price above a dollar, rank first however common their fault is.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,6 @@ TOP_GRADE = 63
 
 _BOOK = ("token_id", "timestamp_unix", "retrieve_time")
 
-# A book is reported if at most this share of its peers reaches its grade on some signal.
-RARE_SHARE = 0.005
-
 
 def _doublings(ratio: str) -> str:
     """Two grades for each doubling of a ratio above 1."""
@@ -47,10 +44,14 @@ SIGNALS = {
     "wide_spread": ("mistyped_order", _doublings("(ask_price - bid_price) / 0.05")),
     "crossed_book": ("broken_feed", _doublings("IF(bid_price >= ask_price, 2 + (bid_price - ask_price) / 0.005, 0)")),
     "empty_order": ("broken_feed", _flag("smallest <= 0")),
-    "unreadable_side": ("broken_feed", _flag("readable_sides < 2")),
+    "unreadable_side": ("broken_feed", _flag("readable_sides < 2 OR has_unknown_side")),
+    "unreadable_time": ("broken_feed", _flag("lacks_time")),
     "clock_apart_from_pull": ("broken_feed", _doublings("abs(retrieve_time - timestamp_unix) / 3600")),
 }
 
+# The signals that no sound book gives.
+FAULTS = ("price_out_of_range", "crossed_book", "empty_order", "unreadable_side", "unreadable_time")
+
 
 def _decimals(price: str) -> str:
     """How many decimals a price needs, up to 6."""
@@ -59,15 +60,15 @@ def _decimals(price: str) -> str:
 
 
 def book_shapes(books: DataFrame) -> DataFrame:
-    """One row per book that has a time, with the measures that `SIGNALS` grade."""
-    sides = with_side_quotes(books.where(f"timestamp_unix IS NOT NULL AND {KNOWN_SIDE}"))
+    """One row per book, with the measures that `SIGNALS` grade. Books without a time are told apart by their pull."""
     sides = assign(
-        sides,
+        with_side_quotes(books),
+        pull_if_untimed="IF(timestamp_unix IS NULL, retrieve_time, NULL)",
         shares="coalesce(bid_shares, ask_shares)",
         largest="array_max(map_values(orderbook))",
         at_best_price="orderbook[coalesce(bid_price, ask_price)]",
     )
-    return sides.groupBy("token_id", "timestamp_unix").agg(
+    return sides.groupBy("token_id", "timestamp_unix", "pull_if_untimed").agg(
         *named(
             retrieve_time="max(retrieve_time)",
             bid_price="max(bid_price)",
@@ -76,6 +77,8 @@ def book_shapes(books: DataFrame) -> DataFrame:
             thinner_side="min(shares)",
             n_levels=f"sum({level_count('orderbook')})",
             readable_sides="count(orderbook)",
+            has_unknown_side=f"any(({KNOWN_SIDE}) IS NOT TRUE)",
+            lacks_time="any(timestamp_unix IS NULL OR retrieve_time IS NULL)",
             lowest=f"min({lowest_price('orderbook')})",
             highest=f"max({highest_price('orderbook')})",
             smallest="min(array_min(map_values(orderbook)))",
@@ -103,23 +106,32 @@ def fit_grade_shares(graded: DataFrame) -> DataFrame:
     return assign(counts, share=share).drop("count")
 
 
-def unusual_books(graded: DataFrame, shares: DataFrame, rare_share: float = RARE_SHARE) -> DataFrame:
-    """The books with a rare grade, ranked from the most unusual, with their rarest signal and what it suggests.
+def unusual_books(graded: DataFrame, shares: DataFrame) -> DataFrame:
+    """Every book, ranked: first the `faulty` ones, then by `score`.
 
-    `score` adds up the surprise of all signals, each the negative decimal logarithm of its share.
+    The score adds up the surprise of all signals, each the negative decimal logarithm of its share. A grade that the
+    model never saw is as rare as the rarest that it did. `signal` is the book's rarest fault, or else its rarest
+    signal, with what it suggests and its `peer_share`. These are null for a book that gives no signal at all.
     """
-    grades = graded.selectExpr("*", "posexplode(grades) AS (signal, grade)").where("grade > 0")
-    # The model has at most 8 kinds of peers times 10 signals times 64 grades.
-    surprises = grades.join(F.broadcast(shares), ["peers", "signal", "grade"])
+    grades = graded.selectExpr("*", "posexplode(grades) AS (signal, grade)").where("grade > 0 OR signal = 0")
+    # The model has at most 8 kinds of peers times 11 signals times 64 grades.
+    surprises = grades.join(F.broadcast(shares), ["peers", "signal", "grade"], "left")
+    share = F.coalesce("share", F.lit(shares.agg(F.min("share")).first()[0] or 1.0))
+    surprises = surprises.withColumn("share", F.when(F.col("grade") > 0, share))
+    is_fault = f"signal IN {tuple(map(list(SIGNALS).index, FAULTS))}"
     books = surprises.groupBy(*_BOOK).agg(
-        *named(score="round(-sum(log10(share)), 9)", rarest="min(struct(share, signal))")
+        *named(
+            faulty=f"any(grade > 0 AND {is_fault})",
+            score="round(coalesce(sum(abs(log10(share))), 0), 9)",
+            rarest=f"min(struct(NOT {is_fault}, share, signal)) FILTER (WHERE grade > 0)",
+        )
     )
-    rare = books.where(F.col("rarest.share") <= rare_share)
-    ranked = with_ordinal(rare, ["-score", "token_id", "timestamp_unix"])
+    ranked = with_ordinal(books, ["NOT faulty", "-score", *_BOOK])
     suspicions, names = F.lit([suspicion for suspicion, _ in SIGNALS.values()]), F.lit(list(SIGNALS))
     return ranked.orderBy("ordinal").select(
         F.col("ordinal").alias("rank"),
         *_BOOK,
+        "faulty",
         "score",
         F.get(suspicions, "rarest.signal").alias("suspicion"),
         F.get(names, "rarest.signal").alias("signal"),

@@ -2,13 +2,15 @@
 
 The ratings minimise the squared gaps between each match's log-odds and the difference of its teams' ratings, plus the
 squared ratings. That is a sparse linear system, and it falls apart into leagues: sets of teams that a chain of matches
-connects. Both solvers below use conjugate gradients, scaled by each team's number of matches.
+connects. It is solved by conjugate gradients across the cluster, preconditioned by exact solves of blocks of bounded
+size. A league that fits in a block is thus settled by the first round, and a larger one spreads over many tasks.
 """
 
 import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -16,17 +18,20 @@ from marketbook.functions.sql import assign, named
 from marketbook.functions.statistics import log_odds
 from marketbook.operators.groups import connected_components
 from marketbook.operators.history import latest_mids
+from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
+from marketbook.schemas import ddl
 from marketbook.sources.scratch import pin
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A league with up to this many pairings is solved within one task, a larger one across the cluster.
-PAIRINGS_PER_TASK = 500_000
+PAIRINGS_PER_BLOCK = 500_000
+MAX_ROUNDS = 500
 
-# The solvers stop when the squared residual has shrunk by this factor.
-_SETTLED = 1e-24
+# The search ends when the squared residual has shrunk by this factor. Blocks are solved more closely still.
+_SETTLED = 1e-22
+_BLOCK_SETTLED = 1e-28
 
 
 def head_to_head(prices: DataFrame, markets: DataFrame) -> DataFrame:
@@ -38,61 +43,70 @@ def head_to_head(prices: DataFrame, markets: DataFrame) -> DataFrame:
     return matches.join(latest_mids(prices), "token_id").selectExpr("team", "opponent", f"{log_odds('mid')} AS edge")
 
 
-def _solve_in_task(pairings: pa.Table) -> pa.Table:
-    teams = pa.concat_arrays(pairings["team"].chunks + pairings["opponent"].chunks).dictionary_encode()
-    team, opponent = np.split(teams.indices.to_numpy(), 2)
-    played = pairings["n"].to_numpy()
-    diagonal = np.bincount(team, played) + 1
-    residual = np.bincount(team, pairings["edge"].to_numpy())
-    rating, direction = np.zeros_like(residual), residual / diagonal
+def _solve_block(teams: pa.Table, pairings: pa.Table) -> pa.Table:
+    """Add the `correction` that would clear the block's residuals if the ratings outside it stayed as they are."""
+    team, opponent = (pc.index_in(pairings[end], teams["team"].combine_chunks()).to_numpy() for end in ("home", "away"))
+    played, diagonal, residual = pairings["n"].to_numpy(), teams["diagonal"].to_numpy(), teams["residual"].to_numpy()
+    correction, direction = np.zeros_like(residual), residual / diagonal
     error = residual @ direction
-    goal = error * _SETTLED
-    while error > goal:
-        effect = diagonal * direction - np.bincount(team, played * direction[opponent])
+    goal = error * _BLOCK_SETTLED
+    for _ in range(10 * len(teams) + 100):
+        if error <= goal:
+            return teams.append_column("correction", pa.array(correction))
+        effect = diagonal * direction - np.bincount(team, played * direction[opponent], len(teams))
         step = error / (direction @ effect)
-        rating, residual = rating + step * direction, residual - step * effect
+        correction, residual = correction + step * direction, residual - step * effect
         earlier_error, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / earlier_error * direction
-    return pa.table({"team": teams.dictionary, "n_matches": (diagonal - 1).astype(np.int64), "rating": rating})
+    raise RuntimeError("The ratings of a block did not settle.")
 
 
-def _solve_across_cluster(pairings: DataFrame) -> DataFrame:
-    pairings = pin(pairings)
-    state = pairings.groupBy("team").agg(
-        *named(diagonal="sum(n) + 1", rating="0D", residual="sum(edge)", direction="sum(edge) / (sum(n) + 1)")
-    )
-    goal = None
-    while True:
-        pulls = pairings.join(state.selectExpr("team AS opponent", "direction"), "opponent")
-        terms = assign(state, effect="diagonal * direction").unionByName(
-            pulls.selectExpr("team", "-n * direction AS effect"), allowMissingColumns=True
-        )
-        state = pin(terms.groupBy("team").agg(*named(**{name: f"sum({name})" for name in terms.columns[1:]})))
-        error, curvature, overlap, push = state.selectExpr(
-            "sum(residual * residual / diagonal)",
-            "sum(direction * effect)",
-            "sum(residual * effect / diagonal)",
-            "sum(effect * effect / diagonal)",
-        ).first()
-        goal = error * _SETTLED if goal is None else goal
-        if error <= goal:
-            return state.selectExpr("team", "diagonal - 1 AS n_matches", "rating")
-        step = error / curvature
-        carry = (error - 2 * step * overlap + step * step * push) / error
-        state = assign(state, rating=f"rating + {step!r}D * direction", residual=f"residual - {step!r}D * effect")
-        state = assign(state, direction=f"residual / diagonal + {carry!r}D * direction")
+def _teams_in_blocks(pairings: DataFrame, pairings_per_block: int) -> DataFrame:
+    """Each team's `block`, the `diagonal` of its equation and its first `residual`. Small leagues share blocks."""
+    leagues = connected_components(pairings.where("team < opponent").selectExpr("team AS node", "opponent AS other"))
+    teams = pairings.groupBy("team").agg(*named(degree="count(*)", diagonal="sum(n) + 1", residual="sum(edge)"))
+    teams = pin(teams.join(leagues.toDF("team", "league"), "team"))
+    parts = teams.groupBy("league").agg(*named(parts=f"ceil(sum(degree) / {2 * pairings_per_block})"))
+    n_blocks = pairings.count() // pairings_per_block + teams.sparkSession.sparkContext.defaultParallelism
+    block = f"pmod(xxhash64(league, pmod(xxhash64(team), parts)), {n_blocks}) AS block"
+    return pin(teams.join(splittable(parts), "league").selectExpr("team", block, "diagonal", "residual"))
+
 
+def team_ratings(
+    matches: DataFrame, pairings_per_block: int = PAIRINGS_PER_BLOCK, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """Each team of `head_to_head` with its number of matches and its `strength`, e to the power of its rating.
 
-def team_ratings(matches: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK) -> DataFrame:
-    """Each team of `head_to_head` with its number of matches and its `strength`, e to the power of its rating."""
+    It is an error if the ratings have not settled after `max_rounds`.
+    """
     both_ways = matches.selectExpr("stack(2, team, opponent, edge, opponent, team, -edge) AS (team, opponent, edge)")
     pairings = pin(both_ways.groupBy("team", "opponent").agg(*named(n="count(*)", edge="sum(edge)")))
-    leagues = connected_components(pairings.where("team < opponent").selectExpr("team AS node", "opponent AS other"))
-    pairings = pairings.join(leagues.selectExpr("node AS team", "component AS league"), "team")
-
-    large = pin(pairings.groupBy("league").count().where(f"count > {2 * pairings_per_task}"))
-    small_leagues = pairings.join(large, "league", "left_anti").groupBy("league")
-    ratings = small_leagues.applyInArrow(_solve_in_task, "team string, n_matches bigint, rating double")
-    if not large.isEmpty():
-        ratings = ratings.unionByName(_solve_across_cluster(pairings.join(large, "league", "left_semi")))
-    return ratings.selectExpr("team", "n_matches", "exp(rating) AS strength")
+    teams = _teams_in_blocks(pairings, pairings_per_block)
+    placed = pairings.selectExpr("team AS home", "opponent AS away", "n")
+    for end in ("home", "away"):
+        placed = placed.join(teams.selectExpr(f"team AS {end}", f"block AS {end}_block"), end)
+    placed = pin(placed)
+    within, across = placed.where("home_block = away_block"), placed.where("home_block != away_block")
+
+    # `effect` is what a step along `direction` does to the residuals, and `response` is the same for `correction`.
+    state, goal, last = assign(teams, rating="0D", direction="0D", effect="0D"), None, None
+    for _ in range(max_rounds + 1):
+        unexplained = state.selectExpr("coalesce(sum(residual * residual / diagonal), 0)").first()[0]
+        goal = unexplained * _SETTLED if goal is None else goal
+        if unexplained <= goal:
+            return state.selectExpr("team", "diagonal - 1 AS n_matches", "exp(rating) AS strength")
+
+        blocks = state.groupBy("block").cogroup(within.groupBy("home_block"))
+        solved = pin(blocks.applyInArrow(_solve_block, f"{ddl(dict(state.dtypes))}, correction double"))
+        pulls = across.join(solved.selectExpr("team AS away", "correction AS outside"), "away").groupBy("home")
+        pulls = pulls.agg(*named(pull="sum(n * outside)")).withColumnRenamed("home", "team")
+        solved = pin(assign(solved.join(pulls, "team", "left"), response="residual - coalesce(pull, 0)"))
+        error, curvature = solved.selectExpr("sum(residual * correction)", "sum(response * correction)").first()
+        carry = error / last[0] if last else 0.0
+        step = error / (curvature - carry * error / last[1]) if last else error / curvature
+        last = (error, step)
+        turned = {"direction": f"correction + {carry!r}D * direction", "effect": f"response + {carry!r}D * effect"}
+        moved = assign(solved, **turned)
+        moved = assign(moved, rating=f"rating + {step!r}D * direction", residual=f"residual - {step!r}D * effect")
+        state = moved.select(*state.columns)
+    raise RuntimeError(f"The ratings did not settle within {max_rounds} rounds.")

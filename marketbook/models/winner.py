@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from marketbook.functions.sql import assign, named
 from marketbook.functions.statistics import log_odds
 from marketbook.models.logistic import fit_logistic, probability
-from marketbook.operators.history import WINNER_COUNT, decided_quotes, latest_mids
+from marketbook.operators.history import WINNER_COUNT, decided_markets, decided_quotes, latest_mids
+from marketbook.operators.joins import splittable
 from marketbook.operators.levels import explode_tokens
+from marketbook.operators.responses import best_prices
 from marketbook.sources.scratch import pin
 
 
@@ -27,3 +29,27 @@ def predict_winner(prices: DataFrame, markets: DataFrame, coefficients: Mapping[
     undecided = explode_tokens(markets).where(f"{WINNER_COUNT} = 0").select("question_id", "position", "token_id")
     quotes = assign(undecided.join(latest_mids(prices), "token_id"), log_odds=log_odds("mid"))
     return quotes.selectExpr(*undecided.columns, "retrieve_time", "mid", f"{probability(coefficients)} AS probability")
+
+
+def score_responses(responses: DataFrame, markets: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
+    """The chance that each distinct, usable, two-sided response gives its token, unless a decided market lists that."""
+    quotes = best_prices(responses).where("mid IS NOT NULL").dropDuplicates(["response_id"])
+    undecided = quotes.join(explode_tokens(decided_markets(markets)), "token_id", "left_anti")
+    rounded = assign(undecided, mid="round(mid, 6)", spread="round(ask_price - bid_price, 6)")
+    return assign(rounded, log_odds=log_odds("mid")).selectExpr(
+        "response_id", "token_id", "retrieve_time", "mid", "spread", f"{probability(coefficients)} AS probability"
+    )
+
+
+def monitor_scores(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per pull of `score_responses`, the Brier scores of model and price on the tokens that the catalog has decided."""
+    tokens = decided_markets(catalog).selectExpr("inline(tokens)")
+    results = tokens.groupBy("token_id").agg(*named(won="max(IF(winner, 1D, 0D))"))
+    summary = named(
+        n_scored="count(*)",
+        mean_probability="avg(probability)",
+        n_decided="count(won)",
+        model_brier="avg(power(won - probability, 2))",
+        price_brier="avg(power(won - mid, 2))",
+    )
+    return scored.join(splittable(results), "token_id", "left").groupBy("retrieve_time").agg(*summary)

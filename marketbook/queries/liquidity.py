@@ -38,7 +38,8 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.approx_spread_quantiles(MarketData(spark, data_dir).quotes)
 
 
-def approx_active_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_tokens(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store a sketch per topic and day, and estimate from those how many tokens were quoted per day and week."""
     sketches = topics.daily_token_sketches(MarketData(spark, data_dir).quotes)
-    return topics.approx_active_tokens(store_result(sketches, scratch_folder(spark, "warehouse"), "token_sketches"))
+    stored = store_result(sketches, store or scratch_folder(spark, "warehouse"), "token_sketches")
+    return topics.approx_active_tokens(stored)

@@ -1,16 +1,22 @@
-"""Queries that fit a model, store it where there is one to keep, and return its results."""
+"""Queries that fit a model, keep it in the folder `store`, and return its results.
 
-from collections.abc import Mapping
+Without a `store` the model goes to a scratch folder. With `refit=False` nothing is fitted: the model that an earlier
+call kept in `store` scores the data.
+"""
+
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbook.models import anomalies, comovement, liquidity, price_move, ratings, topic, winner
-from marketbook.models.store import save_parameters
-from marketbook.operators.catalog import filter_by_tags
+from marketbook.models.store import load_parameters, save_parameters
+from marketbook.operators.catalog import filter_by_tags, market_entries
 from marketbook.plans.market_data import MarketData
+from marketbook.sources.landed import read_catalog_fields, read_feed, spread_responses
 from marketbook.sources.scratch import pin, scratch_folder
 from marketbook.sources.table import store_result
 
@@ -20,8 +26,12 @@ MOVES_KNOWN_UNTIL = datetime(2025, 6, 9, tzinfo=timezone.utc)
 TOPICS_KNOWN_UNTIL = 1749340
 
 
-def _keep(spark: SparkSession, name: str, parameters: Mapping) -> None:
-    save_parameters(spark, scratch_folder(spark, "models"), name, parameters)
+def _model(spark: SparkSession, store: str | None, name: str, refit: bool, fit: Callable[[], Mapping]) -> dict:
+    """The parameters as they are stored, after fitting them anew if asked."""
+    store = store or scratch_folder(spark, "models")
+    if refit:
+        save_parameters(spark, store, name, fit())
+    return load_parameters(spark, store, name)
 
 
 def comoving_tokens(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -36,43 +46,67 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.team_ratings(ratings.head_to_head(data.prices_of(sports), sports))
 
 
-def predict_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_winner(spark: SparkSession, data_dir: str, store: str | None = None, refit: bool = True) -> DataFrame:
     """The chances of the undecided markets' tokens, by a price correction learned from the decided ones."""
     data = MarketData(spark, data_dir)
     prices = pin(data.prices.select("token_id", "retrieve_time", "mid", "spread").dropna())
-    coefficients = winner.fit_winner_model(prices, data.markets)
-    _keep(spark, "winner", coefficients)
+    coefficients = _model(spark, store, "winner", refit, lambda: winner.fit_winner_model(prices, data.markets))
     return winner.predict_winner(prices, data.markets, coefficients)
 
 
-def predict_price_move(spark: SparkSession, data_dir: str, cutoff: datetime = MOVES_KNOWN_UNTIL) -> DataFrame:
+def monitor_winner_model(spark: SparkSession, data_dir: str, store: str | None = None, refit: bool = True) -> DataFrame:
+    """Per landed pull, how the stored win model's chances compare with the results that have come in since.
+
+    Each scored response is kept in `store` as the table `scored_responses`.
+    """
+    data, store = MarketData(spark, data_dir), store or scratch_folder(spark, "models")
+    coefficients = _model(spark, store, "winner", refit, lambda: winner.fit_winner_model(data.prices, data.markets))
+    responses = spread_responses(read_feed(spark, data_dir, "token_books"), data_dir)
+    scored = store_result(winner.score_responses(responses, data.markets, coefficients), store, "scored_responses")
+    return winner.monitor_scores(scored, market_entries(read_catalog_fields(spark, data_dir, ["tokens"])))
+
+
+def predict_price_move(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = MOVES_KNOWN_UNTIL,
+    store: str | None = None,
+    refit: bool = True,
+) -> DataFrame:
     """The chance that each token's next mid is higher, learned from book shapes and moves before the cutoff."""
     examples = pin(price_move.move_examples(MarketData(spark, data_dir).prices))
-    coefficients = price_move.fit_move_model(examples, cutoff)
-    _keep(spark, "price_move", coefficients)
+    coefficients = _model(spark, store, "price_move", refit, lambda: price_move.fit_move_model(examples, cutoff))
     return price_move.predict_price_move(examples, coefficients, cutoff)
 
 
-def suggest_topic(spark: SparkSession, data_dir: str, listed_before: int = TOPICS_KNOWN_UNTIL) -> DataFrame:
+def suggest_topic(
+    spark: SparkSession,
+    data_dir: str,
+    listed_before: int = TOPICS_KNOWN_UNTIL,
+    store: str | None = None,
+    refit: bool = True,
+) -> DataFrame:
     """A topic for every newer or untagged market, learned from the wording of the older tagged ones."""
     examples = pin(topic.topic_examples(MarketData(spark, data_dir).markets))
     known = (F.col("known_topic").isNotNull() & (F.col("accepting_order_timestamp") < listed_before)).eqNullSafe(True)
-    model = topic.fit_topic_model(examples.where(known))
-    model.save(f"{scratch_folder(spark, 'models')}/topic")
+    path = f"{store or scratch_folder(spark, 'models')}/topic"
+    model = topic.fit_topic_model(examples.where(known)) if refit else PipelineModel.load(path)
+    if refit:
+        model.write().overwrite().save(path)
     return model.transform(examples.where(~known)).select("question_id", "known_topic", "predicted_topic")
 
 
-def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquidity_clusters(spark: SparkSession, data_dir: str, store: str | None = None, refit: bool = True) -> DataFrame:
     """Each token in one of four learned liquidity tiers, from 1 for the deepest."""
     profiles = pin(liquidity.liquidity_profiles(MarketData(spark, data_dir).prices))
-    tiers = liquidity.fit_tiers(profiles)
-    _keep(spark, "liquidity_tiers", asdict(tiers))
-    return tiers.assign(profiles)
+    tiers = _model(spark, store, "liquidity_tiers", refit, lambda: asdict(liquidity.fit_tiers(profiles)))
+    return liquidity.Tiers(**tiers).assign(profiles)
 
 
-def unusual_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The books that suggest spoofing, a mistyped order or a broken feed, ranked by how rare their shape is."""
-    data = MarketData(spark, data_dir)
+def unusual_books(spark: SparkSession, data_dir: str, store: str | None = None, refit: bool = True) -> DataFrame:
+    """All books, ranked by how strongly they suggest spoofing, a mistyped order or a broken feed."""
+    data, store = MarketData(spark, data_dir), store or scratch_folder(spark, "models")
     graded = pin(anomalies.book_grades(data.books, data.tokens))
-    shares = store_result(anomalies.fit_grade_shares(graded), scratch_folder(spark, "models"), "grade_shares")
-    return anomalies.unusual_books(graded, shares)
+    if refit:
+        store_result(anomalies.fit_grade_shares(graded), store, "grade_shares")
+    return anomalies.unusual_books(graded, spark.read.parquet(f"{store}/grade_shares.parquet"))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from marketbook.models import comovement, liquidity, price_move, ratings, store, strike_curve, topic
+from marketbook.models import anomalies, comovement, liquidity, price_move, ratings, store, strike_curve, topic, winner
 from marketbook.models.logistic import fit_logistic
 from marketbook.plans.market_data import MarketData
 from marketbook.queries import models
@@ -106,12 +106,15 @@ def test_team_ratings_equal_the_direct_solution(spark, request, tables):
     assert_best_ratings(models.team_ratings(spark, data_dir), matches)
 
 
-def test_a_league_too_large_for_one_task_gets_the_same_ratings(spark):
+def test_a_league_with_a_third_of_the_matches_spreads_over_blocks_and_gets_the_same_ratings(spark):
     dice = Random(1)
     matches = [(*dice.sample(["hub", "a", "b", "c", "d", "e"], 2), dice.gauss(0, 1)) for _ in range(40)]
-    matches += [("x", "y", 0.5), ("y", "x", 0.1), ("even", "level", 0.0)]
+    matches += [(f"x{n % 40}", f"y{n % 40}", dice.gauss(0, 1)) for n in range(79)] + [("even", "level", 0.0)]
     rows = spark.createDataFrame(matches, "team string, opponent string, edge double")
-    assert_best_ratings(ratings.team_ratings(rows, pairings_per_task=3), matches)
+    assert_best_ratings(ratings.team_ratings(rows, pairings_per_block=5), matches)
+    assert_best_ratings(ratings.team_ratings(rows, max_rounds=1), matches)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        ratings.team_ratings(rows, pairings_per_block=5, max_rounds=1)
 
 
 def test_the_strike_curve_is_the_same_whatever_its_bands(spark):
@@ -286,13 +289,9 @@ def test_liquidity_tiers_on_degenerate_profiles(spark, points):
     assert_sound_tiers(frame(liquidity.fit_tiers(profiles).assign(profiles)))
 
 
-def test_planted_faults_are_the_only_unusual_books(spark, tmp_path):
-    dice = Random(1)
-
-    def ladder(*prices: float) -> dict:
-        return {price: dice.randrange(80, 120) for price in prices}
-
-    bids, asks = ladder(0.48, 0.47, 0.46), ladder(0.52, 0.53, 0.54)
+@pytest.mark.parametrize(("n_sound", "n_of_each"), [(50, 1), (860, 20)], ids=["once among 50", "in 2% of all books"])
+def test_planted_books_rank_ahead_of_all_sound_ones(spark, tmp_path, n_sound, n_of_each):
+    bids, asks = dict.fromkeys((0.48, 0.47, 0.46), 100), dict.fromkeys((0.52, 0.53, 0.54), 100)
     planted = {
         "wall_behind_best_price": (bids | {0.40: 900_000}, asks | {0.60: 900_000}),
         "price_out_of_range": (bids, asks | {53.0: 100}),
@@ -300,12 +299,42 @@ def test_planted_faults_are_the_only_unusual_books(spark, tmp_path):
         "crossed_book": (bids | {0.58: 100}, asks),
         "empty_order": (bids | {0.45: 0}, asks),
     }
-    books = [side for time in range(1000) for side in raw_book("usual", time + 1, ladder(*bids), ladder(*asks))]
-    books += [side for token, sides in planted.items() for side in raw_book(token, 1, *sides)]
+    times = range(1, n_of_each + 1)
+    books = [side for time in range(n_sound) for side in raw_book("usual", time + 1, bids, asks)]
+    books += [side for token, sides in planted.items() for time in times for side in raw_book(token, time, *sides)]
+    untimed = (side for time in times for side in raw_book("unreadable_time", time, bids, asks))
+    books += [side | {"timestamp_unix": "nan"} for side in untimed]
     market = raw_market("q", dict.fromkeys(["usual", *planted], "Yes"), minimum_tick_size="0.01")
 
     folder = write_tables(tmp_path, markets_raw=[market], books_raw=books)
     found = models.unusual_books(spark, folder).orderBy("rank").collect()
-    assert {row.token_id: row.signal for row in found} == {signal: signal for signal in planted}
-    assert [row.rank for row in found] == [1, 2, 3, 4, 5]
-    assert {row.suspicion for row in found} == {"spoofing", "mistyped_order", "broken_feed"}
+    assert [row.rank for row in found] == list(range(1, len(books) // 2 + 1))
+    assert all(row.signal == row.token_id for row in found[:-n_sound])
+    assert {row.suspicion for row in found[:-n_sound]} == {"spoofing", "mistyped_order", "broken_feed"}
+    assert {(row.token_id, row.faulty, row.score) for row in found[-n_sound:]} == {("usual", False, 0)}
+
+
+def test_every_audited_fault_of_the_sample_ranks_ahead_of_the_sound_books(spark, sample_dir):
+    found, audit = frame(models.unusual_books(spark, sample_dir)), exact("book_quality_audit", sample_dir)
+    audit = audit.query("problem != 'orphan'").assign(timestamp_unix=pd.to_numeric(audit.timestamp_unix, "coerce"))
+    audited = audit.merge(found, "left", ["token_id", "timestamp_unix"])
+    assert {"bad_price", "bad_size", "bad_time"} <= set(audit.problem) and audited["rank"].notna().all()
+    assert audited["rank"].max() < found[~found.faulty]["rank"].min() < 0.1 * len(found)
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "fit"),
+    [
+        (models.predict_winner, winner, "fit_winner_model"),
+        (models.monitor_winner_model, winner, "fit_winner_model"),
+        (models.predict_price_move, price_move, "fit_move_model"),
+        (models.suggest_topic, topic, "fit_topic_model"),
+        (models.liquidity_clusters, liquidity, "fit_tiers"),
+        (models.unusual_books, anomalies, "fit_grade_shares"),
+    ],
+)
+def test_a_stored_model_scores_without_a_refit(spark, awkward_dir, tmp_path, monkeypatch, query, module, fit):
+    fitted = query(spark, awkward_dir, store=str(tmp_path)).toArrow()
+    monkeypatch.delattr(module, fit)
+    assert fitted.num_rows
+    assert_same_rows(query(spark, awkward_dir, store=str(tmp_path), refit=False), fitted)
