@@ -1,11 +1,17 @@
 """Queries on prices and books through time."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.functions.sql import assign
 from marketbook.functions.times import to_timestamp
-from marketbook.operators import depth, history, spot
+from marketbook.operators import backtest, depth, history, spot
 from marketbook.plans.market_data import MarketData
+from marketbook.sources.scratch import scratch_folder
+from marketbook.sources.table import store_result
+
+log = logging.getLogger(__name__)
 
 
 def token_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +26,9 @@ def token_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_closing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily price series per token, with the days restored on which its book did not change."""
-    return history.daily_closing_quotes(MarketData(spark, data_dir).books)
+    data = MarketData(spark, data_dir)
+    data.warn_of_far_book_times("timestamp_unix", "retrieve_time")
+    return history.daily_closing_quotes(data.books)
 
 
 def spot_mid_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +46,15 @@ def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ladder changed from one book to the next: levels added, pulled and resized."""
     return depth.book_level_changes(MarketData(spark, data_dir).books)
+
+
+def backtest_movers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Whether buying tokens that just rose, or just fell, would have paid at real book prices.
+
+    The trades and each strategy's totals are kept in `store`, and the totals are logged.
+    """
+    data, store = MarketData(spark, data_dir), store or scratch_folder(spark, "backtest")
+    trades = store_result(backtest.backtest_movers(data.pulled_books, data.markets), store, "backtest_trades")
+    for total in sorted(store_result(backtest.strategy_totals(trades), store, "backtest_totals").collect()):
+        log.info("%s by %d cents, settled: %s, %d trades, cost %.2f, profit %.2f", *total)
+    return trades
