@@ -5,14 +5,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import queries
-from marketbook.defaults import ASSET, PAIR, WANTED_TAGS
-from marketbook.plans import daily, dashboard, incremental, intake, load, refresh
+from marketbook.defaults import ASSET, PAIR, WANTED_TAGS, report_time
+from marketbook.plans import daily, dashboard, incremental, intake, json_feeds, load, refresh
 from marketbook.session import build_session
 from marketbook.sources.warehouse import RAW_TABLES
 from marketbook.streaming import books, ingest, spot
@@ -45,6 +45,19 @@ def import_raw(spark: SparkSession, source: str, warehouse: str) -> None:
         load.import_raw_table(spark, source, warehouse, spec)
 
 
+def run_daily(spark: SparkSession, landing: str, warehouse: str, json: bool, keep_new_fields: bool, **options) -> None:
+    """Load everything in the landing folder, then rebuild the derived tables. To resume after a stop, run it again."""
+    if json or keep_new_fields:
+        json_feeds.load_json_feeds(spark, landing, warehouse, keep_new_fields=keep_new_fields, **options)
+    else:
+        daily.daily_run(spark, landing, warehouse, **options)
+
+
+def run_ingest(spark: SparkSession, landing: str, warehouse: str, json: bool, **options) -> None:
+    """Fold the files that have landed since the last call into the raw tables."""
+    (json_feeds.ingest_json_feeds if json else ingest.ingest_snapshots)(spark, landing, warehouse, **options)
+
+
 def run_stream(spark: SparkSession, table: str, landing: str, store: str, **pace) -> None:
     """Keep a live table current as files land."""
     STREAMS[table](spark, landing, store, pace=Pace(**pace))
@@ -64,14 +77,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, **options) -> DataF
 
 
 def _moment(text: str) -> datetime:
-    return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return report_time() if text == "now" else datetime.fromisoformat(text)
 
 
 # Each command with its job, the arguments that it passes on by name, and its help.
 COMMANDS = {
     "import-raw": (import_raw, "source warehouse", "start a warehouse from existing raw tables"),
-    "daily-run": (daily.daily_run, "landing warehouse --tags", "load the landed feeds and rebuild the derived tables"),
-    "ingest": (ingest.ingest_snapshots, "landing warehouse --tags --files-per-batch", "load only newly landed files"),
+    "daily-run": (run_daily, "landing warehouse --tags --json --keep-new-fields", "load the feeds, rebuild the rest"),
+    "ingest": (run_ingest, "landing warehouse --tags --json --files-per-batch", "load only newly landed files"),
     "refresh": (refresh.refresh_tables, "warehouse", "rebuild the derived tables"),
     "update-quotes": (incremental.incremental_price_tracker, "landing warehouse --tags", "load and update the quotes"),
     "quarantine": (intake.quarantine_bad_lines, "landing target", "sort JSON lines into usable and unusable ones"),
@@ -80,7 +93,7 @@ COMMANDS = {
     "stream": (run_stream, "table landing store --files-per-batch --every", "keep a live table current"),
     "alerts": (run_alerts, "landing store warehouse --files-per-batch --every", "keep arbitrage alerts current"),
     "sql": (refresh.query_tables, "warehouse statement --output", "run SQL over the nine tables"),
-    "query": (run_query, "name data_dir --as-of --tag -k --output", "run a named query"),
+    "query": (run_query, "name data_dir --as-of --tag -k --store --no-refit --output", "run a named query"),
 }
 
 ARGUMENTS = {
@@ -100,6 +113,10 @@ ARGUMENTS = {
     "--pair": {"default": PAIR, "help": "the spot pair that prices it (default: %(default)s)"},
     "--tag": {"help": "for closing_by_tag: keep only this tag"},
     "-k": {"type": int, "help": "for rankings: how many rows to rank"},
+    "--store": {"help": "for models, versions, sketches and backtests: the folder to keep them in"},
+    "--no-refit": {"dest": "refit", "action": "store_const", "const": False, "help": "score with the model in --store"},
+    "--json": {"action": "store_true", "help": "the feeds are JSON Lines, in the subfolders catalog, book and spot"},
+    "--keep-new-fields": {"action": "store_true", "help": "like --json, and store unknown market keys as columns"},
     "--files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its start"},

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import WANTED_TAGS
 from marketbook.plans.concurrent import concurrently
@@ -18,16 +18,30 @@ def staging_folder(warehouse: str) -> str:
     return f"{warehouse}/staging"
 
 
-def daily_run(spark: SparkSession, landing: str, warehouse: str, tags: Iterable[str] = WANTED_TAGS) -> MarketData:
+def daily_run(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    tags: Iterable[str] = WANTED_TAGS,
+    more_market_fields: DataFrame | None = None,
+) -> MarketData:
     """Stage and load the three feeds side by side, then rebuild the derived tables and return them.
 
     Nothing is rebuilt unless all three loads succeed. Every step gives the same result when it is repeated, so the way
-    to resume after a stop is to run the job again.
+    to resume after a stop is to run the job again. `more_market_fields` has further columns for the raw market table,
+    by the `page_id` and `position` of each entry as text.
     """
     session, staging = with_settings(spark), staging_folder(warehouse)
+
+    def staged_markets() -> DataFrame:
+        staged = extract_catalog(session, landing, staging)
+        if more_market_fields is None:
+            return staged
+        return staged.join(more_market_fields, ["page_id", "position"], "left")
+
     concurrently(
         spark,
-        lambda: load_markets(extract_catalog(session, landing, staging), warehouse),
+        lambda: load_markets(staged_markets(), warehouse),
         lambda: load_books(extract_books(session, landing, staging, tags), warehouse),
         lambda: load_spot(extract_spot(session, landing, staging), warehouse),
     )

@@ -4,18 +4,59 @@ Absent fields read as null and unknown ones are ignored. A line that is not one
 not even its readable beginning, and never stops the scan.
 """
 
+import re
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbook import schemas
 from marketbook.defaults import PAIR
 from marketbook.functions.json_text import parse_json
-from marketbook.functions.sql import assign_once
+from marketbook.functions.sql import assign, assign_once
 from marketbook.operators.catalog import market_entries
 from marketbook.operators.responses import ANSWERED
 from marketbook.operators.spot import depth_levels
+from marketbook.sources.table import TableSpec
+
+# The files that a warehouse has taken lines from, numbered in order of arrival.
+LANDED_FILES = TableSpec("landed_files", {"file": "string", "file_number": "bigint"})
+
+_POSITION_BITS = 40
+
+
+def feed_folders(landing: str) -> str:
+    """A pattern for the folder of each feed of lines, such as `book` or `feed=book`."""
+    return f"{landing}/{{{','.join(prefix + feed for feed in schemas.LINE_FEEDS for prefix in ('', 'feed='))}}}"
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Each `line` of a scan or stream of `feed_folders`, with its `file` and the `block` of it that a task reads."""
+    return text.selectExpr("value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block")
+
+
+def register_files(spark: SparkSession, landing: str, warehouse: str) -> None:
+    """Number the files that the warehouse does not know yet, in the order of their names."""
+    table, landed = LANDED_FILES.at(spark, warehouse), spark.read.text(feed_folders(landing)).inputFiles()
+    known = {row.file for row in table.read().collect()}
+    if new := sorted({re.sub(":/+", ":/", file, count=1) for file in landed} - known):
+        numbered = pa.table({"file": new, "file_number": range(len(known), len(known) + len(new))})
+        spark.createDataFrame(numbered).coalesce(1).write.mode("append").parquet(table.path)
+
+
+def number_lines(lines: DataFrame, warehouse: str) -> DataFrame:
+    """Give the lines of registered files their `feed`, and a `line_id` that grows with the file and the place in it."""
+    ordered = assign(lines, order="monotonically_increasing_id()", file="regexp_replace(file, '^([^:]*):/+', '$1:/')")
+    # A block has no more lines than bytes, so these positions never run into those of the next block.
+    placed = assign(ordered, position="block + row_number() OVER (PARTITION BY file, block ORDER BY order)")
+    number = "coalesce(file_number, raise_error('This file is not registered: ' || file))"
+    return placed.join(LANDED_FILES.at(lines.sparkSession, warehouse).read(), "file", "left").selectExpr(
+        "file_number",
+        f"shiftleft({number}, {_POSITION_BITS}) + position AS line_id",
+        "regexp_extract(file, '([a-z]+)/[^/]*$', 1) AS feed",
+        "line",
+    )
 
 
 def read_documents(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
