@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from marketbook.functions.sql import quoted
 from marketbook.functions.tags import joined
 
+# Spark plans a join in time that grows with the square of its columns. So text columns of which there may be thousands
+# pass through a job as one list of this name.
+CELLS = "_cells"
+
 
 def clean_nulls(rows: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Turn empty text into null, then drop the rows that lack a `required` column."""
@@ -33,3 +37,17 @@ def nested_to_json(rows: DataFrame, defaults: Mapping[str, str | None]) -> DataF
 def _rewrite(rows: DataFrame, of_kind: str, rule) -> DataFrame:
     columns = [(quoted(name), kind) for name, kind in rows.dtypes]
     return rows.selectExpr(*(f"{rule(name)} AS {name}" if kind == of_kind else name for name, kind in columns))
+
+
+def pack_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the named text columns with the list `CELLS`. One that the rows lack is null."""
+    columns, packed = dict.fromkeys(rows.columns), set(names)
+    cells = ", ".join(quoted(name) if name in columns else "NULL" for name in names)
+    others = (quoted(name) for name in columns if name not in packed)
+    return rows.selectExpr(*others, f"CAST(array({cells}) AS array<string>) AS {CELLS}")
+
+
+def unpack_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the list `CELLS` with a column per name. Those beyond its end are null."""
+    others = (quoted(name) for name in rows.columns if name != CELLS)
+    return rows.selectExpr(*others, *(f"get({CELLS}, {at}) AS {quoted(name)}" for at, name in enumerate(names)))

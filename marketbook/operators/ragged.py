@@ -2,17 +2,17 @@
 
 import json
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbook import schemas
 from marketbook.functions.json_text import last_per_key, parse_json
-from marketbook.functions.sql import assign, assign_once, let, named, one_of, quoted
+from marketbook.functions.sql import assign, assign_once, let, named, one_of
 from marketbook.functions.tags import format_tags
 from marketbook.operators.catalog import encode_market_times, summarize_tokens
-from marketbook.operators.flat import clean_nulls, nested_to_json
+from marketbook.operators.flat import CELLS, clean_nulls, nested_to_json, unpack_cells
 from marketbook.operators.ordered import with_ordinal
 
 ABSENT = "N/A"
@@ -113,13 +113,13 @@ def record_keys(records: DataFrame) -> list[str]:
     return sorted(row[0] for row in records.selectExpr("explode(map_keys(fields))").distinct().collect())
 
 
-def column_names(keys: Iterable[str], taken: Iterable[str] = (), reserved: Iterable[str] = ()) -> dict[str, str]:
+def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
     """A column name for each key: the key itself, if a table that has the columns `taken` can hold it.
 
-    Spark does not tell names apart by case, and the `reserved` ones and those that start with an underscore are kept for
-    bookkeeping. Such keys get a suffix that depends on the key alone, so that every load picks the same column.
+    Spark does not tell names apart by case, and names that start with an underscore are kept for bookkeeping. Such
+    keys get a suffix that depends on the key alone, so that every load picks the same column.
     """
-    owners = {name.lower(): name for name in taken} | dict.fromkeys(reserved)
+    owners = {name.lower(): name for name in taken}
     names = {}
     for key in keys:
         fits = key[:1] not in ("", "_") and owners.setdefault(key.lower(), key) == key
@@ -127,25 +127,25 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = (), reserved: Itera
     return names
 
 
-def field_columns(records: DataFrame, names: Mapping[str, str], kept: Sequence[str], absent: str = "NULL") -> DataFrame:
-    """The `kept` columns, and a text column for each key of `names` that holds `absent` where a record lacks the key.
+def with_cells(records: DataFrame, keys: Collection[str], absent: str = "NULL") -> DataFrame:
+    """Replace `fields` with the list `CELLS`: the value of each of the keys, or `absent` where a record lacks it.
 
-    One pass over a record's fields fills all columns, so the work grows with their number and not with its square.
+    One pass over a record's fields fills all cells, so the work grows with their number and not with its square.
     """
-    wanted = F.from_json(F.lit(json.dumps(dict.fromkeys(names, True))), "map<string, boolean>")
+    wanted = F.from_json(F.lit(json.dumps(dict.fromkeys(keys, True))), "map<string, boolean>")
     boxed = "transform_values(fields, (key, value) -> array(value))"
     cells = f"map_values(map_zip_with(_wanted, {boxed}, (key, wanted, box) -> IF(box IS NULL, {absent}, box[0])))"
-    filled = assign_once(records.select(*kept, "fields", wanted.alias("_wanted")), _cells=cells)
-    return filled.selectExpr(*kept, *(f"_cells[{at}] AS {quoted(name)}" for at, name in enumerate(names.values())))
+    filled = assign_once(records.withColumn("_wanted", wanted), **{CELLS: f"slice({cells}, 1, {len(keys)})"})
+    return filled.drop("fields", "_wanted")
 
 
 def align_schema(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """The records as a table with one text column per key of `names`, holding `N/A` where a record lacks the key."""
-    return field_columns(records, names, [], repr(ABSENT))
+    return unpack_cells(with_cells(records.select("fields"), names, repr(ABSENT)), list(names.values()))
 
 
-def flatten_records(records: DataFrame, new_columns: Mapping[str, str]) -> DataFrame:
-    """The records as rows of the raw market table, with a text column for each key of `new_columns`."""
+def flatten_records(records: DataFrame, new_keys: Collection[str]) -> DataFrame:
+    """The records as rows of the raw market table, with the values of the new keys in `CELLS`."""
     known = {name: f"fields['{name}']" for name in schemas.CATALOG_ENTRY}
     known["tags"] = format_tags(parse_json(known["tags"], "array<string>"))
     known["tokens"] = parse_json(known["tokens"], schemas.TOKEN_LIST)
@@ -153,7 +153,7 @@ def flatten_records(records: DataFrame, new_columns: Mapping[str, str]) -> DataF
     # The token list is stored as it landed, so that it keeps its new keys too.
     flat = assign(encode_market_times(summarize_tokens(entries)), tokens="fields['tokens']")
     flat = nested_to_json(clean_nulls(flat), {"rewards": "{}"})
-    return field_columns(flat, new_columns, [*RECORD_DELIVERY, *schemas.MARKETS_RAW])
+    return with_cells(flat.select(*RECORD_DELIVERY, *schemas.MARKETS_RAW, "fields"), new_keys)
 
 
 def undeclared_fields(usable_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

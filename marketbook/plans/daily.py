@@ -1,6 +1,7 @@
 """The daily job: landed feeds into the raw tables, then all derived tables anew."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,13 @@ from marketbook.plans.refresh import refresh_tables
 from marketbook.session import with_settings
 
 
+class MarketFields(NamedTuple):
+    """More `columns` for the raw market table, and their `cells` by each entry's `page_id` and `position` as text."""
+
+    columns: Sequence[str]
+    cells: DataFrame
+
+
 def staging_folder(warehouse: str) -> str:
     """Where a warehouse's feeds are staged."""
     return f"{warehouse}/staging"
@@ -23,25 +31,24 @@ def daily_run(
     landing: str,
     warehouse: str,
     tags: Iterable[str] = WANTED_TAGS,
-    more_market_fields: DataFrame | None = None,
+    more_fields: MarketFields | None = None,
 ) -> MarketData:
     """Stage and load the three feeds side by side, then rebuild the derived tables and return them.
 
     Nothing is rebuilt unless all three loads succeed. Every step gives the same result when it is repeated, so the way
-    to resume after a stop is to run the job again. `more_market_fields` has further columns for the raw market table,
-    by the `page_id` and `position` of each entry as text.
+    to resume after a stop is to run the job again.
     """
     session, staging = with_settings(spark), staging_folder(warehouse)
 
-    def staged_markets() -> DataFrame:
+    def load_catalog() -> None:
         staged = extract_catalog(session, landing, staging)
-        if more_market_fields is None:
-            return staged
-        return staged.join(more_market_fields, ["page_id", "position"], "left")
+        if more_fields:
+            staged = staged.join(more_fields.cells, ["page_id", "position"], "left")
+        load_markets(staged, warehouse, added=more_fields.columns if more_fields else ())
 
     concurrently(
         spark,
-        lambda: load_markets(staged_markets(), warehouse),
+        load_catalog,
         lambda: load_books(extract_books(session, landing, staging, tags), warehouse),
         lambda: load_spot(extract_spot(session, landing, staging), warehouse),
     )

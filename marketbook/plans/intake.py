@@ -49,7 +49,7 @@ def new_columns(records: DataFrame, warehouse: str) -> dict[str, str]:
     table = MARKETS_RAW.at(records.sparkSession, warehouse)
     table.finish_change()
     unknown = [key for key in ragged.record_keys(records) if key not in schemas.MARKETS_RAW]
-    return ragged.column_names(unknown, table.stored_columns(), reserved=MARKET_RULE.delivery)
+    return ragged.column_names(unknown, table.stored_columns())
 
 
 def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[Load, dict[str, str]]:
@@ -61,4 +61,4 @@ def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[
     records = pin(records.where("fields['question_id'] != ''").drop("record"))
     columns = new_columns(records, warehouse)
     rule = replace(MARKET_RULE, delivery=ragged.RECORD_DELIVERY)
-    return load(ragged.flatten_records(records, columns), warehouse, rule), columns
+    return load(ragged.flatten_records(records, columns), warehouse, rule, added=list(columns.values())), columns

@@ -15,7 +15,7 @@ from marketbook.defaults import WANTED_TAGS
 from marketbook.functions.sql import assign_once, named
 from marketbook.operators import ragged
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.daily import daily_run
+from marketbook.plans.daily import MarketFields, daily_run
 from marketbook.plans.intake import new_columns
 from marketbook.plans.market_data import MarketData
 from marketbook.sources import json_lines
@@ -95,8 +95,9 @@ def load_json_feeds(
         return daily_run(spark, typed_landing, warehouse, tags)
     records = pin(ragged.catalog_records(usable).where("fields['question_id'] != ''").drop("record"))
     entries = records.selectExpr("string(line_id) AS page_id", "string(position) AS position", "fields")
-    fields = ragged.field_columns(entries, new_columns(records, warehouse), ["page_id", "position"])
-    return daily_run(spark, typed_landing, warehouse, tags, more_market_fields=fields)
+    columns = new_columns(records, warehouse)
+    fields = MarketFields(list(columns.values()), ragged.with_cells(entries, columns))
+    return daily_run(spark, typed_landing, warehouse, tags, fields)
 
 
 def ingest_json_feeds(

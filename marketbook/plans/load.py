@@ -1,7 +1,9 @@
 """Upserts into the warehouse's raw tables. Only the partitions that a batch has keys in are rewritten."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from marketbook.functions.sql import assign, quoted
 from marketbook.operators import merge
 from marketbook.operators.audits import INTEGER_COLUMNS, audit_bigint_range
 from marketbook.operators.catalog import ENTRY_ORDER
+from marketbook.operators.flat import CELLS, pack_cells, unpack_cells
 from marketbook.plans.concurrent import concurrently
 from marketbook.session import with_settings
 from marketbook.sources.table import Table, TableSpec
@@ -65,16 +68,18 @@ def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: Tab
 
 def _as_raw_rows(rows: DataFrame, rule: LoadRule) -> DataFrame:
     """The rows as text, with their delivery numbers gathered in one column."""
-    content = [quoted(name) for name in rows.columns if name in rule.table.columns or name not in rule.delivery]
+    content = [name for name in rows.columns if name in rule.table.columns or name not in rule.delivery]
+    texts = (name if name == CELLS else f"string({quoted(name)}) AS {quoted(name)}" for name in content)
     numbers = ", ".join(f"bigint({name})" for name in rule.delivery)
-    return rows.selectExpr(*(f"string({name}) AS {name}" for name in content), f"array({numbers}) AS {DELIVERY}")
+    return rows.selectExpr(*texts, f"array({numbers}) AS {DELIVERY}")
 
 
-def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False) -> Load:
+def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False, added: Sequence[str] = ()) -> Load:
     """Upsert flat rows into a raw table, creating it on first use. Loading the same rows again changes nothing.
 
     A batch normally replaces what earlier batches stored. With `any_order`, a stored row from a later delivery stays,
-    so that the table does not depend on how deliveries were cut into batches.
+    so that the table does not depend on how deliveries were cut into batches. The table gains the `added` text
+    columns, whose values the rows bring in the list `CELLS`.
     """
     spark = rows.sparkSession
     table = rule.table.at(spark, warehouse)
@@ -88,13 +93,18 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
         versions = batch.select(*declared).unionByName(replaced, allowMissingColumns=True)
     partitions = table.partitions_of(versions)
     stored = table.read(partitions, table.stored_columns() if rule.widens else None)
+    undeclared = [name for name in dict.fromkeys([*added, *stored.columns]) if name not in rule.table.columns]
+    if undeclared:
+        stored = pack_cells(stored, undeclared)
+        batch = batch if CELLS in batch.columns else pack_cells(batch, undeclared)
 
     keep_stored_if = rule.keep_stored_if
     if any_order:
         keep_stored_if += f" OR stored.{DELIVERY} > staged.{DELIVERY}"
     merged = merge.upsert(stored, batch, rule.keys, [DELIVERY], keep_stored_if, rule.unchanged)
+    widen = partial(unpack_cells, names=undeclared)
     mark_stale(spark, warehouse)
-    return Load(table, partitions, table.replace_partitions(merged, partitions, remarks=[merge.ACTION]))
+    return Load(table, partitions, table.replace_partitions(merged, partitions, [merge.ACTION], widen))
 
 
 def warn_of_overflows(staged_markets: DataFrame) -> None:
@@ -106,9 +116,9 @@ def warn_of_overflows(staged_markets: DataFrame) -> None:
         log.warning("%s has %d values beyond 64 bits, up to %s", finding.column_name, finding.n_over, finding.max_value)
 
 
-def load_markets(staged: DataFrame, warehouse: str, any_order: bool = False) -> Load:
+def load_markets(staged: DataFrame, warehouse: str, any_order: bool = False, added: Sequence[str] = ()) -> Load:
     """Give each staged market its newest row. Markets that left the feed stay."""
-    steps = (lambda: load(staged, warehouse, MARKET_RULE, any_order), lambda: warn_of_overflows(staged))
+    steps = (lambda: load(staged, warehouse, MARKET_RULE, any_order, added), lambda: warn_of_overflows(staged))
     return concurrently(staged.sparkSession, *steps)[0]
 
 

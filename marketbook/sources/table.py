@@ -5,7 +5,7 @@ then on readers see all of it, even if the writer stops. A read that is under wa
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,13 @@ from marketbook.sources import files
 # Spark's folder name for the partition of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Gives rows their final columns. It runs last, so that the steps before a write need not be planned for all of them.
+Widen = Callable[[DataFrame], DataFrame]
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -105,21 +112,23 @@ class Table:
             columns |= {name: kind for name, kind in found.dtypes if name not in columns}
         return columns
 
-    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False, widen: Widen = _as_they_are) -> None:
         """Store the rows in place of the whole table. They must not be read from this table.
 
         Pass `arranged` to save a shuffle if each task already holds rows of just a few partitions: after `arrange`, or
         straight from a table that is partitioned alike.
         """
         self.finish_change()
-        self._write(self.spec.with_partition_column(rows) if arranged else self.arrange(rows), self.path)
+        self._write(widen(self.spec.with_partition_column(rows) if arranged else self.arrange(rows)), self.path)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that it gets few files. Spark splits a large one over tasks."""
         layout = self.spec.partitioning
         return self.spec.with_partition_column(rows).hint("rebalance", layout.column) if layout else rows
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], remarks: Iterable[str] = ()) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str], remarks: Iterable[str] = (), widen: Widen = _as_they_are
+    ) -> DataFrame:
         """Make the rows the new content of the given partitions, and return them.
 
         The rows may be read from this table: they are written aside in full before it is touched, so a job that fails
@@ -128,14 +137,14 @@ class Table:
         """
         content = rows.drop(*remarks)
         if not self.exists():
-            self.replace(content)
-            return rows
+            self.replace(content, widen=widen)
+            return widen(rows)
         self.finish_change()
-        self._write(self.arrange(rows), self._change_path)
-        change = {"partitions": sorted(partitions), "columns": dict(content.dtypes)}
+        self._write(widen(self.arrange(rows)), self._change_path)
+        change = {"partitions": sorted(partitions), "columns": dict(widen(content).dtypes)}
         files.write_note(self.spark, self._unfinished_note, json.dumps(change))
         self.finish_change()
-        return self.spark.read.schema(rows.schema).parquet(self._change_path).drop(self.spec.partitioning.column)
+        return self.spark.read.schema(widen(rows).schema).parquet(self._change_path).drop(self.spec.partitioning.column)
 
     def finish_change(self) -> None:
         """Put a change that was written aside into place, unless that has been done."""
