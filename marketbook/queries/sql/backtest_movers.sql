@@ -8,8 +8,12 @@ WITH bought AS (
         AND if(direction = 'rise', mid_change, -mid_change) >= threshold_cents / 100
     QUALIFY retrieve_time = min(retrieve_time) OVER (PARTITION BY direction, threshold_cents, token_id)
 ),
-marks AS (SELECT token_id, arg_max(mid, retrieve_time) AS mid FROM token_price_history WHERE mid IS NOT NULL GROUP BY 1),
-results AS (SELECT token_id, count(*) FILTER (winner = 'true') AS wins FROM listed_tokens WHERE n_winners = 1 GROUP BY 1)
+marks AS (
+    SELECT token_id, arg_max(mid, retrieve_time) AS mid FROM token_price_history WHERE mid IS NOT NULL GROUP BY token_id
+),
+results AS (
+    SELECT token_id, count(*) FILTER (winner = 'true') AS wins FROM listed_tokens WHERE n_winners = 1 GROUP BY token_id
+)
 SELECT
     bought.*,
     CASE WHEN wins > 0 THEN 'won' WHEN wins = 0 THEN 'lost' ELSE 'open' END AS status,

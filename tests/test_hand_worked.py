@@ -197,7 +197,7 @@ def test_a_bid_without_shares_is_no_sure_gain(answer):
 
 
 def test_strikes_pair_up_at_asks_that_have_shares(answer):
-    markets = [bet(name, f"Will it be greater than ${amount}?") for name, amount in (("low", "90K"), ("high", "95,000"))]
+    markets = [bet("low", "Will it be greater than $90K?"), bet("high", "Will it be greater than $95,000?")]
     books = asks(MON, low_yes=0.4, low_no=0.7, high_yes=0.6, high_no=0.5)
     books += asks(TUE, low_no=0.7, high_yes=0.6, high_no=0.5) + raw_book("low_yes", TUE, {}, {0.4: 0, 0.6: 1})
     shown = ("retrieve_time", "yes_question_id", "yes_strike", "no_question_id", "no_strike", "profit_pct")

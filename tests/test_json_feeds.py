@@ -71,7 +71,8 @@ def test_lines_reach_the_arbitrage_table_alike_in_one_run_in_two_and_as_a_stream
 
 def test_undeclared_keys_are_told_apart_by_place_case_and_kind(spark, tmp_path):
     markets = [{"Tags": 1, "tokens": [{"fee": None}, {"fee": [1]}], "rewards": {"rate": 1}}, {"Tags": "1"}, '{"x": 1}']
-    lines = lines_table('{"data": [{"y": 1}]}', json.dumps({"retrieve_time": 1, "data": markets, "é": {}, "hash": True}))
+    usable = json.dumps({"retrieve_time": 1, "data": markets, "é": {}, "hash": True})
+    lines = lines_table('{"data": [{"y": 1}]}', usable)
     assert sorted(feeds.undeclared_fields(spark, write_tables(tmp_path, landed_json=lines * 2)).collect()) == [
         ("catalog", "document", "hash", 1, 1, "boolean"),
         ("catalog", "document", "é", 1, 1, "object"),
@@ -92,5 +93,5 @@ def test_a_record_with_over_ten_thousand_keys_aligns_and_loads(spark, tmp_path):
     landing = write_tables(tmp_path / "in", landed_json=lines_table(json.dumps({"data": [wide, {"question_id": "q"}]})))
     assert intake.align_catalog(spark, landing, str(tmp_path)).where("n_absent = 1").count() == 10_001
     assert len(intake.load_new_fields(spark, landing, str(tmp_path))[1]) == 10_001
-    columns = {"question_id": "string", "k10000": "string"}
-    assert dict(tables.MARKETS_RAW.at(spark, str(tmp_path)).read(columns=columns).collect()) == {"wide": "10000", "q": None}
+    stored = tables.MARKETS_RAW.at(spark, str(tmp_path)).read(columns={"question_id": "string", "k10000": "string"})
+    assert dict(stored.collect()) == {"wide": "10000", "q": None}
