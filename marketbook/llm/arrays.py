@@ -75,6 +75,21 @@ def sliced(batches: Iterator[pa.RecordBatch], *texts: str, most: int = SLICE_BYT
             yield batch[rows]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches that are sorted by a key, cut anew so that the rows of a key stay together."""
+    waiting, last_key = [], None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or waiting and keys[-1] != last_key:
+            yield pa.Table.from_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+        last_key = keys[-1]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts and their bounds. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -1,24 +1,17 @@
 """What the corpus operators share on the Spark side."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbook.llm.arrays import SLICE_BYTES, byte_lengths, portions, run_bounds, sliced
+from marketbook.llm.arrays import SLICE_BYTES, byte_lengths, portions
 from marketbook.operators.joins import key_set
 from marketbook.sources.scratch import pin, scratch_folder
 from marketbook.sources.spread import spread
 
-MAX_FREQUENT_KEYS = 1 << 19
-
-_COUNTED_AT_ONCE_BYTES = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `<name>.parquet` of a folder."""
@@ -65,43 +58,3 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, most: in
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """`doc_id` and the fields of a struct, which is computed once per row however they are used."""
     return docs.select("doc_id", F.inline(F.array(result)))
-
-
-class Frequencies(NamedTuple):
-    """How often the most frequent keys of a corpus occur."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, and 0 for one that is not listed."""
-        places = pc.index_in(keys.view(np.int64), pa.array(self.keys)).fill_null(len(self.keys))
-        return np.append(self.counts, 0)[places.to_numpy()]
-
-
-def frequent_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], least: int) -> Frequencies:
-    """The 64-bit keys that occur at least `least` times in all texts, or the `MAX_FREQUENT_KEYS` most frequent ones.
-
-    A key's lone occurrence in a batch is not shuffled, so counts are lower bounds that get better the more frequent a
-    key is. They serve to order and to spread work; no result may depend on them.
-    """
-
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", most=_COUNTED_AT_ONCE_BYTES):
-            keys = np.concatenate([keys_of(part["text"]) for part in sliced([batch], "text")]).view(np.int64)
-            keys.sort()
-            again = keys[1:][keys[1:] == keys[:-1]]
-            runs = run_bounds(again)
-            yield pa.record_batch({"key": again[runs[:-1]], "n": np.diff(runs) + 1})
-
-    partial_counts = texts.select("text").mapInArrow(repeats, "key bigint, n bigint")
-    counts = pin(partial_counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    octaves = counts.groupBy(F.floor(F.log2("n"))).agg(F.min("n").alias("lowest"), F.count("*").alias("size"))
-    room, cutoff = MAX_FREQUENT_KEYS, None
-    for octave in sorted(octaves.collect(), reverse=True):
-        room -= octave.size
-        cutoff = octave.lowest if room >= 0 else cutoff
-    if cutoff is None:
-        return Frequencies(np.zeros(0, np.int64), np.zeros(0, np.int64))
-    table = counts.where(F.col("n") >= cutoff).toArrow()
-    return Frequencies(table["key"].to_numpy(), table["n"].to_numpy())

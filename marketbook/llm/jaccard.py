@@ -3,13 +3,14 @@
 The two kinds of skipping are those of Wang et al., "Leveraging set relations in exact set similarity join" (2017):
 
 - In the index, postings are skipped in blocks by their position; see `jaccard_index`.
-- In the answers, a set that is linked to a *pivot* joins its *family* and is kept as its difference from the pivot.
+- In the answers, a set that is much like a *pivot* joins a *family* and is kept as its difference from that pivot.
   Only pivots are intersected. Each member's overlaps are derived from its pivot's by applying that difference.
 
-Equal sets count as one throughout. Which sets become pivots affects the work alone, never the result.
+First, every shingle of the corpus is counted. That orders the index, and rules out each set with too many shingles of
+its own to be like any other. Equal sets count as one throughout. Which sets become pivots affects only the work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, named
 from marketbook.llm.arrays import ODD, binaries, bounds_of, lists, mix, reduce_rows, sliced
-from marketbook.llm.corpus import frequent_keys, one_per_id, stored
+from marketbook.llm.corpus import one_per_id, stored
 from marketbook.llm.jaccard_index import candidate_families
+from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys
 from marketbook.llm.shingles import contains, separate_sets, shingle_sets
 from marketbook.operators.groups import connected_components
 from marketbook.operators.joins import key_set, splittable
@@ -33,22 +35,27 @@ MIN_PERCENT = 75
 # A family is compared in bundles of about this many differing shingles. A member counts as at least 256 of them.
 SHINGLES_PER_BUNDLE = 1 << 16
 
+_HOT_SHINGLE = 8192
 _HINTS = 6
-_LINK = "family bigint, other_family bigint, set_id bigint, other_set_id bigint, n_shared bigint, n_either bigint"
+_LINK = ("set_id", "other_set_id", "n_shared", "n_either")
+_EDGE = ("node", "other")
 
 
-def _summaries(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size, a 128-bit digest, and `hints`: pairs of min-hashes, which very similar sets tend to share."""
+def _summaries(width: int, hot: Frequencies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's sizes, a 128-bit digest, and `hints`: pairs of min-hashes, which very similar sets tend to share."""
     factors = mix(np.arange(1, 2 * _HINTS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in sliced(batches, "text"):
         shingles, bounds = shingle_sets(batch["text"], width)
         sums = np.column_stack([reduce_rows(np.add, values, bounds) for values in (shingles, mix(shingles + ODD))])
         least = np.column_stack([reduce_rows(np.minimum, shingles * factor, bounds) for factor in factors])
+        hot_counts = hot.of(shingles)
         hints, rows = mix(least[:, ::2]) + least[:, 1::2], np.arange(len(bounds))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "size": np.diff(bounds),
+                "n_hot": reduce_rows(np.add, hot_counts > 0, bounds),
+                "hot_spread": reduce_rows(np.add, np.log(np.maximum(hot_counts, 1)), bounds),
                 "digest": binaries(sums.ravel().view(np.uint8), 16 * rows),
                 "hints": lists(hints.ravel().view(np.int64), _HINTS * rows),
             }
@@ -56,18 +63,19 @@ def _summaries(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _differences(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set that is linked to its proposed pivot, the shingles that only one of the two has."""
+    """The shingles that only a set or only its proposed pivot has, if they are fewer than the set's own."""
     for batch in sliced(batches, "text", "pivot"):
-        rows, changes = [], []
-        for row, (own, pivot) in enumerate(zip(*(separate_sets(batch[name], width) for name in ("text", "pivot")))):
-            changed = np.setxor1d(own, pivot, assume_unique=True)
-            shared = (len(own) + len(pivot) - len(changed)) // 2
-            if 100 * shared >= percent * (shared + len(changed)):
-                rows.append(row)
-                changes.append(changed.view(np.int64))
-        if rows:
-            changed = lists(np.concatenate(changes), bounds_of([len(change) for change in changes]))
-            yield batch.select(["set_id", "family", "text"]).take(rows).append_column("changed", changed)
+        own, pivots = (separate_sets(batch[name], width) for name in ("text", "pivot"))
+        changes = [np.setxor1d(one, other, assume_unique=True) for one, other in zip(own, pivots)]
+        size, pivot_size, n_changed = (np.array(list(map(len, sets))) for sets in (own, pivots, changes))
+        shared = (size + pivot_size - n_changed) // 2
+        columns = {
+            "set_id": batch["set_id"],
+            "pivot_id": batch["pivot_id"],
+            "linked": 100 * shared >= percent * (shared + n_changed),
+            "changed": lists(np.concatenate(changes).view(np.int64), bounds_of(n_changed)),
+        }
+        yield pa.record_batch(columns).filter(n_changed < size)
 
 
 class _Bundle(NamedTuple):
@@ -106,37 +114,66 @@ def _overlaps(one: _Bundle, other: _Bundle) -> np.ndarray:
     return overlaps
 
 
-def _links(width: int, percent: int, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links between the two bundles of each row: every one, or one as proof that their families are connected."""
+class _Tile(NamedTuple):
+    """The members of two bundles, and matrices over all their pairs."""
+
+    ones: np.ndarray
+    others: np.ndarray
+    same_family: bool
+    linked: np.ndarray
+    shared: np.ndarray
+    either: np.ndarray
+
+
+def _every_link(tile: _Tile) -> np.ndarray:
+    """The columns of `_LINK`. Within a family each pair comes up in both orders, and counts in one."""
+    row, column = np.nonzero(tile.linked & ((tile.ones[:, None] < tile.others) | (not tile.same_family)))
+    ends = np.sort([tile.ones[row], tile.others[column]], axis=0)
+    return np.array([*ends, tile.shared[row, column], tile.either[row, column]])
+
+
+def _spanning_edges(tile: _Tile) -> np.ndarray:
+    """At most one edge per member, which together connect the same members as all links of the tile do."""
+    rows, before, unlinked = tile.ones, None, np.iinfo(np.int64).max
+    while not np.array_equal(rows, before):
+        columns = np.minimum(tile.others, np.where(tile.linked, rows[:, None], unlinked).min(axis=0))
+        rows, before = np.minimum(rows, np.where(tile.linked, columns, unlinked).min(axis=1)), rows
+    edges = np.concatenate([[tile.ones, rows], [tile.others, columns]], axis=1)
+    return edges[:, edges[0] != edges[1]]
+
+
+def _compare(
+    width: int, percent: int, read: Callable, names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What `read` takes from the tile of each row's two bundles."""
     for batch in sliced(batches, "pivot", "other_pivot"):
         ones = map(_bundle, separate_sets(batch["pivot"], width), batch["members"])
         others = map(_bundle, separate_sets(batch["other_pivot"], width), batch["other_members"])
         found, waiting = [], 0
-        for row, (one, other) in enumerate(zip(ones, others)):
+        for one, other, same_family in zip(ones, others, batch["same_family"].to_pylist()):
             shared = _overlaps(one, other)
             either = len(one.pivot) + len(other.pivot) + one.gain(True)[:, None] + other.gain(True) - shared
-            left, right = (ends[: None if every else 1] for ends in np.nonzero(100 * shared >= percent * either))
-            ends = np.full(len(left), row), one.set_ids[left], other.set_ids[right]
-            found.append(np.array([*ends, shared[left, right], either[left, right]]))
-            waiting += len(left)
-            if waiting >= SHINGLES_PER_BUNDLE or row == len(batch) - 1:
-                rows, *columns = np.concatenate(found, axis=1)
-                families = batch.select(["family", "other_family"]).take(rows)
-                yield pa.record_batch([*families.columns, *columns], [field.split()[0] for field in _LINK.split(",")])
+            if (linked := 100 * shared >= percent * either).any():
+                found.append(read(_Tile(one.set_ids, other.set_ids, same_family, linked, shared, either)))
+                waiting += found[-1].size
+            if waiting > SHINGLES_PER_BUNDLE:
+                yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
                 found, waiting = [], 0
+        if found:
+            yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
 
 
 def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
-    """For each `set_id` that shares a hint, the `family` of the most central set that does. A pivot proposes itself."""
-    hinted = sets.selectExpr("set_id", "size", "copies", "explode(hints) AS hint")
-    shared = hinted.join(splittable(hinted.groupBy("hint").count().where("count > 1")), "hint")
-    rank = "struct(sum(count) OVER (PARTITION BY set_id) AS centrality, copies, -size AS smallness, set_id)"
-    ranked = pin(shared.selectExpr("set_id", "size", "hint", f"{rank} AS rank"))
-    led = ranked.join(splittable(ranked.groupBy("hint").agg(*named(leader="max(rank)"))), "hint")
-    possible = led.where(f"100 * least(size, -leader.smallness) >= {percent} * greatest(size, -leader.smallness)")
-    best = possible.groupBy("set_id").agg(*named(family="max(leader).set_id")).where("set_id != family")
-    both = best.selectExpr("explode(array(set_id, family)) AS set_id", "family")
-    return pin(both.groupBy("set_id").agg(*named(family="if(any(set_id = family), set_id, max(family))")))
+    """For each `set_id` that shares a hint, the `pivot_id` of the most central set that does. A pivot proposes itself.
+
+    A set is the more central the more widespread its shingles are, as those of an original are among its near copies.
+    """
+    hinted = sets.selectExpr("set_id", "size", "explode(hints) AS hint", "struct(centrality, size, set_id) AS rank")
+    led = hinted.join(splittable(hinted.groupBy("hint").agg(*named(leader="max(rank)"))), "hint")
+    possible = led.where(f"100 * least(size, leader.size) >= {percent:d} * greatest(size, leader.size)")
+    best = possible.groupBy("set_id").agg(*named(pivot_id="max(leader).set_id")).where("set_id != pivot_id")
+    both = best.selectExpr("explode(array(set_id, pivot_id)) AS set_id", "pivot_id")
+    return both.groupBy("set_id").agg(*named(pivot_id="if(any(set_id = pivot_id), set_id, max(pivot_id))"))
 
 
 class JaccardJoin:
@@ -154,53 +191,73 @@ class JaccardJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
         self._width, self._percent = width, percent
-        texts = one_per_id(docs)
-        self._texts = texts.withColumnRenamed("doc_id", "set_id")
-        schema = "doc_id bigint, size bigint, digest binary, hints array<bigint>"
-        summaries = pin(texts.mapInArrow(partial(_summaries, width), schema))
-        equal = summaries.where("size > 0").groupBy("size", "digest")
-        sets = pin(splittable(equal.agg(*named(set_id="min(doc_id)", copies="count(*)", hints="first(hints)"))))
-        self._membership = pin(
-            summaries.join(sets, ["size", "digest"], "left").selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(set_id, doc_id) AS set_id"
+        texts, shingles = one_per_id(docs), partial(shingle_sets, width=width)
+        hot = frequent_keys(texts, shingles, _HOT_SHINGLE)
+        schema = "doc_id bigint, size bigint, n_hot bigint, hot_spread double, digest binary, hints array<bigint>"
+        summaries = pin(texts.mapInArrow(partial(_summaries, width, hot), schema))
+        equal = summaries.where("size > 0").groupBy("digest").agg(*named(set_id="min(doc_id)"))
+        summaries = pin(assign(summaries.join(splittable(equal), "digest", "left"), set_id="coalesce(set_id, doc_id)"))
+        self._membership = summaries.selectExpr("doc_id", "size AS n_shingles", "set_id")
+
+        buckets = bucket_count(texts, summaries.agg(F.sum("size")).first()[0] or 0)
+        copies = key_set(summaries.where("doc_id != set_id").select("doc_id"))
+        counted = shared_keys(texts.join(copies, "doc_id", "left_anti"), shingles, hot, buckets).repartition("doc_id")
+        counted = counted.groupBy("doc_id").agg(
+            *named(
+                n_shared="sum(size(tags))",
+                spread="sum(aggregate(counts, 0D, (total, count) -> total + ln(count)))",
+                shared="collect_list(struct(bucket, tags, counts))",
             )
         )
+        sets = summaries.where("doc_id = set_id AND size > 0").join(counted, "doc_id", "left")
+        sets = sets.where(f"100 * (n_hot + coalesce(n_shared, 0)) >= {percent:d} * size")
+        sets = assign(sets, centrality="(hot_spread + coalesce(spread, 0)) / size")
+        sets = stored(sets.select("set_id", "size", "centrality", "hints", "shared"), "sets")
+        linkable = texts.toDF("set_id", "text").join(key_set(sets.select("set_id")), "set_id", "left_semi")
+        self._texts = stored(linkable, "texts")
 
         self._members = self._form_families(_proposed_pivots(sets, percent))
-        copies = self._membership.where("doc_id != set_id").selectExpr("doc_id AS set_id")
-        loners = self._texts.join(key_set(copies.union(self._members.select("set_id"))), "set_id", "left_anti")
-        frequent = frequent_keys(texts, lambda some: shingle_sets(some, width)[0], least=2)
-        loners = loners.withColumnRenamed("set_id", "family")
-        self._candidates = pin(candidate_families(loners, self._members, frequent, width, percent))
-
-    def _texts_of(self, set_ids: DataFrame) -> DataFrame:
-        return stored(self._texts.join(key_set(set_ids.toDF("set_id")), "set_id", "left_semi"), "texts")
+        indexed = sets.join(self._texts, "set_id").join(self._members.select("set_id", "family"), "set_id", "left")
+        indexed = indexed.selectExpr("coalesce(family, set_id) AS family", "text", "shared")
+        self._candidates = pin(candidate_families(indexed, hot, buckets, width, percent))
 
     def _form_families(self, proposals: DataFrame) -> DataFrame:
-        """The sets that are linked to their proposed pivot, pivots included."""
-        texts = self._texts_of(proposals.select("set_id"))
-        pivots = texts.toDF("family", "pivot").join(key_set(proposals.select("family")), "family", "left_semi")
-        paired = proposals.join(texts, "set_id").join(splittable(pivots), "family")
-        differ = partial(_differences, self._width, self._percent)
-        members = paired.mapInArrow(differ, "set_id bigint, family bigint, text string, changed array<bigint>")
-        return stored(members, "families")
-
-    def _verify(self, pairs: DataFrame, every: bool) -> DataFrame:
-        """The links between the members of these pairs of families."""
-        pivots = self._texts_of(pairs.selectExpr("explode(array(family, other_family))")).toDF("family", "pivot")
-        parts = self._members.groupBy("family").agg(
-            *named(parts=f"sum(greatest(size(changed), 256)) DIV {SHINGLES_PER_BUNDLE} + 1")
+        """Each pivot's two families: the sets that are `linked` with it, itself included, and those that come close.
+
+        A family is named after a member, and is cut into as many bundles (`part`) as its size takes.
+        """
+        paired = proposals.join(self._texts, "set_id").join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
+        schema = "set_id bigint, pivot_id bigint, linked boolean, changed array<bigint>"
+        members = pin(paired.mapInArrow(partial(_differences, self._width, self._percent), schema))
+        families = members.groupBy("pivot_id", "linked").agg(
+            *named(family="min(set_id)", parts=f"sum(greatest(size(changed), 256)) DIV {SHINGLES_PER_BUNDLE} + 1")
         )
-        dealt = assign(self._members.join(splittable(parts), "family"), part="pmod(xxhash64(set_id), parts)")
-        bundled = dealt.groupBy("family", "part").agg(*named(members="collect_list(struct(set_id, changed))"))
-        alone = "array(struct(family AS set_id, CAST(array() AS array<bigint>) AS changed))"
-        bundles = pivots.join(bundled, "family", "left").selectExpr(
-            "family", "pivot", f"coalesce(members, {alone}) AS members"
+        members = members.join(splittable(families), ["pivot_id", "linked"])
+        return pin(assign(members, part="pmod(xxhash64(set_id), parts)", node="if(linked, family, set_id)"))
+
+    def _verify(self, members: DataFrame, within: DataFrame, read: Callable, names: Sequence[str]) -> DataFrame:
+        """Compare the candidate families, and those of `within` with themselves, bundle by bundle."""
+        pairs = self._candidates.union(within.selectExpr("family", "family AS other_family").distinct())
+        involved = pairs.selectExpr("explode(array(family, other_family)) AS family").distinct()
+        bundled = members.groupBy("family", "part", "pivot_id").agg(*named(members="collect_list((set_id, changed))"))
+        bundles = assign(
+            involved.join(bundled, "family", "left"),
+            part="coalesce(part, 0)",
+            pivot_id="coalesce(pivot_id, family)",
+            members="coalesce(members, array(struct(family AS set_id, CAST(array() AS array<bigint>) AS changed)))",
         )
-        bundles = stored(bundles, "bundles")
-        others = bundles.toDF("other_family", "other_pivot", "other_members")
-        tiles = pairs.join(bundles, "family").join(others, "other_family")
-        return tiles.mapInArrow(partial(_links, self._width, self._percent, every), _LINK)
+        bundles = bundles.join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
+        bundles = stored(bundles.select("family", "part", "pivot", "members"), "bundles")
+
+        # The bundles are paired by number first, so that the tiles of a large family go to many tasks.
+        sides = (bundles, bundles.toDF(*(f"other_{name}" for name in bundles.columns)))
+        for side in sides:
+            pairs = pairs.join(side.select(side.columns[:2]), side.columns[0])
+        for side in sides:
+            pairs = pairs.join(side, side.columns[:2])
+        tiles = assign(pairs, same_family="family = other_family")
+        schema = ", ".join(f"{name} bigint" for name in names)
+        return tiles.mapInArrow(partial(_compare, self._width, self._percent, read, names), schema)
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `set_id`: the least id of the documents with the same set."""
@@ -211,10 +268,7 @@ class JaccardJoin:
 
         The result itself grows with the square of a group of near copies. `components` does not.
         """
-        within = self._members.selectExpr("family", "family AS other_family").distinct()
-        links = self._verify(self._candidates.unionByName(within), every=True)
-        ends = named(set_id="least(set_id, other_set_id)", other_set_id="greatest(set_id, other_set_id)")
-        return links.where("family != other_family OR set_id < other_set_id").select(*ends, "n_shared", "n_either")
+        return self._verify(self._members, self._members, _every_link, _LINK)
 
     def link_counts(self) -> DataFrame:
         """Each `doc_id` with `n_links`, the number of other documents that it is linked with, its copies included."""
@@ -227,13 +281,14 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `component_id`: the least id that a chain of links leads to.
 
-        A family is connected through its pivot, so the pairs within it are never looked at.
+        The sets that are linked with a pivot are connected through it, so the pairs among them are never looked at.
         """
-        edges = self._verify(self._candidates, every=False).selectExpr("family AS node", "other_family AS other")
-        groups = connected_components(edges.distinct()).toDF("family", "component")
-        placed = self._membership.join(self._members.select("set_id", "family"), "set_id", "left")
-        placed = assign(placed, family="coalesce(family, set_id)").join(splittable(groups), "family", "left")
-        placed = pin(placed.selectExpr("doc_id", "n_shingles", "coalesce(component, family) AS component"))
+        nodes = assign(self._members, set_id="node")
+        edges = self._verify(nodes, nodes.where("NOT linked"), _spanning_edges, _EDGE)
+        groups = splittable(connected_components(edges.distinct()))
+        placed = self._membership.join(self._members.select("set_id", "node"), "set_id", "left")
+        placed = assign(placed, node="coalesce(node, set_id)").join(groups, "node", "left")
+        placed = pin(placed.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component"))
         names = placed.groupBy("component").agg(*named(component_id="min(doc_id)"))
         return placed.join(splittable(names), "component").select("doc_id", "n_shingles", "component_id")
 

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketbook.functions.sql import named
-from marketbook.llm.arrays import ODD, bounds_of, mix, portions, ranges, rows_of, run_bounds, sliced
-from marketbook.llm.corpus import Frequencies
+from marketbook.functions.sql import assign, named
+from marketbook.llm.arrays import bounds_of, portions, ranges, rows_of, run_bounds, sliced, whole_groups
+from marketbook.llm.occurrences import Frequencies, counts_from
 from marketbook.llm.shingles import shingle_sets
 
 POSTINGS_PER_LIST = 50_000
@@ -25,29 +25,24 @@ _LARGEST = (1 << 31) - 1
 
 
 def _postings(
-    width: int, percent: int, frequent: Frequencies, per_list: int, batches: Iterator[pa.RecordBatch]
+    width: int, percent: int, hot: Frequencies, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A posting for each shingle at which a set can first agree with a similar one."""
     for batch in sliced(batches, "text"):
         shingles, bounds = shingle_sets(batch["text"], width)
-        counts, sizes = frequent.of(shingles), np.diff(bounds)
+        counts, sizes = hot.of(shingles) + counts_from(batch["shared"].flatten(), shingles, buckets), np.diff(bounds)
         rare_first = np.argsort(rows_of(bounds) << 32 | np.minimum(counts, _LARGEST), kind="stable")
         prefixes = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
         row, places = rows_of(bounds_of(prefixes)), ranges(bounds[:-1], prefixes)
         chosen, size, family = rare_first[places], sizes[row], batch["family"].to_numpy()[row]
         reach = (bounds[row + 1] - places) * (100 + percent) // percent - size
-
-        # A frequent shingle has several lists. A set joins all of them only if it can be the smaller of a pair.
-        lanes = counts[chosen] // per_list + 1
-        own_lane = (mix(family.view(np.uint64)) % lanes.view(np.uint64)).view(np.int64)
-        copies = np.where(reach >= size, lanes, 1)
-        lane, posting = ranges(np.where(reach >= size, 0, own_lane), copies), rows_of(bounds_of(copies))
         yield pa.record_batch(
             {
-                "list_id": (shingles[chosen][posting] + lane.view(np.uint64) * ODD).view(np.int64),
-                "family": family[posting],
-                "size": size[posting].astype(np.int32),
-                "reach": np.minimum(reach[posting], _LARGEST).astype(np.int32),
+                "shingle": shingles[chosen].view(np.int64),
+                "n": counts[chosen],
+                "family": family,
+                "size": size.astype(np.int32),
+                "reach": np.minimum(reach, _LARGEST).astype(np.int32),
             }
         )
 
@@ -72,31 +67,24 @@ def _probe(postings: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Probe an ordered stream of postings, holding a list back until its end has been seen."""
-    waiting = []
-    for batch in batches:
-        list_id = batch["list_id"].to_numpy()
-        last_list = int(np.searchsorted(list_id, list_id[-1]))
-        if last_list:
-            yield from _probe(pa.Table.from_batches([*waiting, batch[:last_list]]))
-            waiting = []
-        waiting.append(batch[last_list:])
-    if waiting:
-        yield from _probe(pa.Table.from_batches(waiting))
-
-
-def candidate_families(
-    loners: DataFrame, members: DataFrame, frequent: Frequencies, width: int, percent: int
-) -> DataFrame:
+    for postings in whole_groups(batches, "list_id"):
+        yield from _probe(postings)
+
+
+def candidate_families(sets: DataFrame, hot: Frequencies, buckets: int, width: int, percent: int) -> DataFrame:
     """The pairs `family` < `other_family` between which a link is possible. No linked pair is missing.
 
-    Both inputs have `family` and `text`. The postings of a family's `members` are pooled into one per shingle, with
-    their least size and greatest reach, so that a family of any size makes no list longer than one set would.
+    A set has its `family`, its `text`, and its rows of `shared_keys` in `shared`. A family's postings are pooled into
+    one per shingle, with their least size and greatest reach, so it makes no list longer than one set would.
     """
-    index = partial(_postings, width, percent, frequent, POSTINGS_PER_LIST)
-    schema = "list_id bigint, family bigint, size int, reach int"
-    pooled = members.select("family", "text").mapInArrow(index, schema)
-    pooled = pooled.groupBy("list_id", "family").agg(*named(size="min(size)", reach="max(reach)"))
-    postings = loners.select("family", "text").mapInArrow(index, schema).unionByName(pooled)
+    index = partial(_postings, width, percent, hot, buckets)
+    postings = sets.mapInArrow(index, "shingle bigint, n bigint, family bigint, size int, reach int")
+    pooled = postings.groupBy("shingle", "n", "family").agg(*named(size="min(size)", reach="max(reach)"))
+
+    # A frequent shingle has several lists. A family joins all of them only if it can have the smaller set of a pair.
+    lanes = f"(n DIV {POSTINGS_PER_LIST} + 1)"
+    joined = f"IF(reach >= size, sequence(0, {lanes} - 1), array(pmod(xxhash64(family), {lanes})))"
+    postings = assign(pooled, lane=f"explode({joined})")
+    postings = postings.selectExpr("xxhash64(shingle, lane) AS list_id", "family", "size", "reach")
     lists = postings.repartition("list_id").sortWithinPartitions("list_id", "size", postings["reach"].desc())
     return lists.mapInArrow(_probe_lists, "family bigint, other_family bigint").distinct()

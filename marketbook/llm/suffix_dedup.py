@@ -28,14 +28,14 @@ from marketbook.llm.arrays import (
     octets,
     portions,
     ranges,
-    reduce_rows,
     rows_of,
     run_bounds,
     sliced,
     structs,
     utf8,
 )
-from marketbook.llm.corpus import Frequencies, frequent_keys, one_per_id
+from marketbook.llm.corpus import one_per_id
+from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys, tag_of
 from marketbook.llm.suffix_levels import SuffixLevels
 from marketbook.operators.joins import key_set, splittable
 from marketbook.sources.scratch import pin
@@ -47,46 +47,14 @@ HOT_ANCHOR = 8192
 SUFFIXES_PER_SHARD = 1 << 19
 SUFFIXES_PER_BATCH = 1 << 13
 
-_TEXT_BYTES_PER_BUCKET = 16 << 20
 _WINDOWS_AT_ONCE = 1 << 16
 _FRAGMENT = "shard bigint, doc_id bigint, start int, end int, fragment binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def _tags(keys: np.ndarray) -> np.ndarray:
-    """32 bits that tell the anchors of a bucket apart. A collision only adds a stretch that then matches nothing."""
-    return keys.astype(np.uint32).view(np.int32)
-
-
-def _anchor_lists(
-    width: int, hot: Frequencies, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The anchors of a batch and their documents, as one row per bucket. Hot ones are known to be shared."""
-    for batch in sliced(batches, "text", most=4 << 20):
-        found = anchors.stretches(*utf8(batch["text"]), width)
-        usual = hot.of(found.key) == 0
-        keys, doc_ids = found.key[usual], batch["doc_id"].to_numpy()[found.row[usual]]
-        bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        runs = run_bounds(bucket[order])
-        columns = {"tags": lists(_tags(keys[order]), runs), "doc_ids": lists(doc_ids[order], runs)}
-        yield pa.record_batch({"bucket": bucket[order[runs[:-1]]], **columns})
-
-
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, those of its anchors in this bucket that another document has too."""
-    if not (batches := list(batches)):
-        return
-    bucket = pa.Table.from_batches(batches)
-    tags, doc_ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "doc_ids"))
-    order = np.argsort(tags)
-    tags, doc_ids = tags[order], doc_ids[order]
-    runs = run_bounds(tags)
-    several = reduce_rows(np.minimum, doc_ids, runs) != reduce_rows(np.maximum, doc_ids, runs)
-    shared = np.flatnonzero(np.repeat(several, np.diff(runs)))
-    shared = shared[np.argsort(doc_ids[shared])]
-    runs = run_bounds(doc_ids[shared])
-    yield pa.record_batch({"doc_id": doc_ids[shared[runs[:-1]]], "tags": lists(tags[shared], runs)})
+def _anchor_keys(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found = anchors.stretches(*utf8(texts), width)
+    return found.key, np.searchsorted(found.row, np.arange(len(texts) + 1))
 
 
 def _merge_within(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,7 +75,7 @@ def _fragments(
         data, bounds = utf8(batch["text"])
         found, eights, doc_ids = anchors.stretches(data, bounds, width), octets(data), batch["doc_id"].to_numpy()
         is_hot = hot.of(found.key) > 0
-        is_shared = pc.is_in(_tags(found.key), batch["tags"].flatten()).to_numpy(zero_copy_only=False)
+        is_shared = pc.is_in(tag_of(found.key), batch["tags"].flatten()).to_numpy(zero_copy_only=False)
         wanted = np.flatnonzero(is_hot | is_shared)
         for part in portions(found.count[wanted], _WINDOWS_AT_ONCE):
             pieces = np.where(is_hot[wanted[part]], found.count[wanted[part]], 1)
@@ -192,14 +160,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     copies = pin(copies.selectExpr("doc_id", "0 AS start", "size AS end"))
     distinct = texts.join(key_set(copies.select("doc_id")), "doc_id", "left_anti")
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, total // _TEXT_BYTES_PER_BUCKET + 1)
-    shards = max(8 * partitions, total // SUFFIXES_PER_SHARD + 1)
-    hot = frequent_keys(distinct, lambda some: anchors.stretches(*utf8(some), min_bytes).key, HOT_ANCHOR)
-    listed = distinct.mapInArrow(
-        partial(_anchor_lists, min_bytes, hot, buckets), "bucket int, tags array<int>, doc_ids array<bigint>"
-    )
-    shared = listed.repartitionById(buckets, "bucket").mapInArrow(_shared_anchors, "doc_id bigint, tags array<int>")
+    anchor_keys, buckets = partial(_anchor_keys, min_bytes), bucket_count(texts, 4 * total // min_bytes)
+    shards = max(8 * buckets, total // SUFFIXES_PER_SHARD + 1)
+    hot = frequent_keys(distinct, anchor_keys, HOT_ANCHOR)
+    shared = shared_keys(distinct, anchor_keys, hot, buckets).select("doc_id", "tags")
     shared = shared.repartition("doc_id").groupBy("doc_id").agg(*named(tags="flatten(collect_list(tags))"))
 
     # Both joins read one shuffle of the texts. The sort makes a task that is run again cut the same batches.

@@ -6,14 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from marketbook.llm import jaccard, jaccard_index, queries
+from marketbook.llm import jaccard, jaccard_index, occurrences, queries
 from marketbook.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose, reworded
 
 
 def shingles(text: str, width: int) -> frozenset:
     words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    return frozenset(b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
 
 
 def brute_force(texts: dict[int, str], width: int = 5, percent: int = 75) -> tuple[dict, set]:
@@ -24,8 +24,9 @@ def brute_force(texts: dict[int, str], width: int = 5, percent: int = 75) -> tup
         either = len(sets[one]) + len(sets[other]) - shared
         if shared and 100 * shared >= percent * either:
             links[one, other] = (shared, either)
-            joined = group[one] | group[other]
-            group |= dict.fromkeys(joined, joined)
+            if other not in group[one]:
+                joined = group[one] | group[other]
+                group |= dict.fromkeys(joined, joined)
     return links, {(doc_id, len(sets[doc_id]), min(group[doc_id])) for doc_id in sets}
 
 
@@ -42,6 +43,8 @@ def tangled_texts() -> dict[int, str]:
 def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, split):
     if split:
         monkeypatch.setattr(jaccard, "SHINGLES_PER_BUNDLE", 2000)
+        monkeypatch.setattr(jaccard, "_HOT_SHINGLE", 40)
+        monkeypatch.setattr(occurrences, "_KEYS_PER_BUCKET", 500)
         monkeypatch.setattr(jaccard_index, "POSTINGS_PER_LIST", 5)
     texts = tangled_texts()
     links, components = brute_force(texts, width, percent)
@@ -59,10 +62,12 @@ def test_the_sample_is_grouped_like_all_pairs(spark, sample_dir, sample_texts):
     assert sorted(map(tuple, queries.jaccard_join(spark, sample_dir).collect())) == sorted(brute_force(sample_texts)[1])
 
 
-def test_a_large_group_of_near_copies_gives_few_candidates(spark):
-    join = JaccardJoin(frame(spark, [(seed, reworded(prose(1, 200), 2, seed)) for seed in range(3000)]))
-    assert join._candidates.count() < 100
-    assert {row.component_id for row in join.components().collect()} == {0}
+@pytest.mark.parametrize("changes", [2, 5], ids=["all linked", "few linked"])
+def test_a_large_group_of_near_copies_gives_fewer_candidates_than_documents(spark, changes):
+    texts = {seed: reworded(prose(1, 200), changes, seed) for seed in range(700)}
+    join = JaccardJoin(frame(spark, texts.items()))
+    assert join._candidates.count() < len(texts)
+    assert sorted(map(tuple, join.components().collect())) == sorted(brute_force(texts)[1])
 
 
 def test_odd_rows_stay_and_their_copies_go(spark):
