@@ -4,7 +4,7 @@ The two kinds of skipping are those of Wang et al., "Leveraging set relations in
 
 - In the index, postings are skipped in blocks by their position; see `jaccard_index`.
 - In the answers, a set that is much like a *pivot* joins a *family* and is kept as its difference from that pivot.
-  Only pivots are intersected. Each member's overlaps are derived from its pivot's by applying that difference.
+  Only pivots are intersected. Each member's overlaps are derived from its pivot's; see `jaccard_answers`.
 
 First, every shingle of the corpus is counted. That orders the index, and rules out each set with too many shingles of
 its own to be like any other. Equal sets count as one throughout. Which sets become pivots affects only the work.
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, named
-from marketbook.llm.arrays import ODD, binaries, bounds_of, lists, mix, reduce_rows, sliced
+from marketbook.llm.arrays import ODD, binaries, lists, mix, reduce_rows, sliced
 from marketbook.llm.corpus import one_per_id, stored
+from marketbook.llm.jaccard_answers import EDGE, LINK, compare_bundles, differences, every_link, spanning_edges
 from marketbook.llm.jaccard_index import candidate_families
 from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys
-from marketbook.llm.shingles import contains, separate_sets, shingle_sets
+from marketbook.llm.shingles import shingle_sets
 from marketbook.operators.groups import connected_components
 from marketbook.operators.joins import key_set, splittable
 from marketbook.sources.scratch import pin
@@ -37,8 +38,6 @@ SHINGLES_PER_BUNDLE = 1 << 16
 
 _HOT_SHINGLE = 8192
 _HINTS = 6
-_LINK = ("set_id", "other_set_id", "n_shared", "n_either")
-_EDGE = ("node", "other")
 
 
 def _summaries(width: int, hot: Frequencies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,112 +61,33 @@ def _summaries(width: int, hot: Frequencies, batches: Iterator[pa.RecordBatch])
         )
 
 
-def _differences(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles that only a set or only its proposed pivot has, if they are fewer than the set's own."""
-    for batch in sliced(batches, "text", "pivot"):
-        own, pivots = (separate_sets(batch[name], width) for name in ("text", "pivot"))
-        changes = [np.setxor1d(one, other, assume_unique=True) for one, other in zip(own, pivots)]
-        size, pivot_size, n_changed = (np.array(list(map(len, sets))) for sets in (own, pivots, changes))
-        shared = (size + pivot_size - n_changed) // 2
-        columns = {
-            "set_id": batch["set_id"],
-            "pivot_id": batch["pivot_id"],
-            "linked": 100 * shared >= percent * (shared + n_changed),
-            "changed": lists(np.concatenate(changes).view(np.int64), bounds_of(n_changed)),
-        }
-        yield pa.record_batch(columns).filter(n_changed < size)
-
-
-class _Bundle(NamedTuple):
-    """Members of one family. Each of `changed` is added to the pivot (`sign` 1) or taken from it (-1) by a `member`."""
-
-    pivot: np.ndarray
-    set_ids: np.ndarray
-    member: np.ndarray
-    changed: np.ndarray
-    sign: np.ndarray
-
-    def gain(self, counted: np.ndarray | bool) -> np.ndarray:
-        """How many more of the counted shingles each member has than the pivot."""
-        return np.bincount(self.member, self.sign * counted, len(self.set_ids)).astype(np.int64)
-
-    def signs_at(self, shingles: np.ndarray) -> np.ndarray:
-        """A matrix of what each member does to each of these sorted shingles."""
-        signs, listed = np.zeros((len(self.set_ids), len(shingles))), contains(shingles, self.changed)
-        signs[self.member[listed], np.searchsorted(shingles, self.changed[listed])] = self.sign[listed]
-        return signs
-
-
-def _bundle(pivot: np.ndarray, members: pa.ListScalar) -> _Bundle:
-    set_ids, changes = members.values.flatten()
-    changed = changes.flatten().to_numpy().view(np.uint64)
-    member = np.repeat(np.arange(len(changes)), np.diff(changes.offsets.to_numpy()))
-    return _Bundle(pivot, set_ids.to_numpy(), member, changed, np.where(contains(pivot, changed), -1, 1))
-
-
-def _overlaps(one: _Bundle, other: _Bundle) -> np.ndarray:
-    """How many shingles each member of one bundle shares with each of the other, starting from the pivot's answers."""
-    of_pivot = contains(one.pivot, other.pivot).sum() + other.gain(contains(one.pivot, other.changed))
-    overlaps = of_pivot + one.gain(contains(other.pivot, one.changed))[:, None]
-    if len(one.changed) and len(other.changed) and len(both := np.intersect1d(one.changed, other.changed)):
-        overlaps += (one.signs_at(both) @ other.signs_at(both).T).astype(np.int64)
-    return overlaps
-
-
-class _Tile(NamedTuple):
-    """The members of two bundles, and matrices over all their pairs."""
-
-    ones: np.ndarray
-    others: np.ndarray
-    same_family: bool
-    linked: np.ndarray
-    shared: np.ndarray
-    either: np.ndarray
-
-
-def _every_link(tile: _Tile) -> np.ndarray:
-    """The columns of `_LINK`. Within a family each pair comes up in both orders, and counts in one."""
-    row, column = np.nonzero(tile.linked & ((tile.ones[:, None] < tile.others) | (not tile.same_family)))
-    ends = np.sort([tile.ones[row], tile.others[column]], axis=0)
-    return np.array([*ends, tile.shared[row, column], tile.either[row, column]])
-
-
-def _spanning_edges(tile: _Tile) -> np.ndarray:
-    """At most one edge per member, which together connect the same members as all links of the tile do."""
-    rows, before, unlinked = tile.ones, None, np.iinfo(np.int64).max
-    while not np.array_equal(rows, before):
-        columns = np.minimum(tile.others, np.where(tile.linked, rows[:, None], unlinked).min(axis=0))
-        rows, before = np.minimum(rows, np.where(tile.linked, columns, unlinked).min(axis=1)), rows
-    edges = np.concatenate([[tile.ones, rows], [tile.others, columns]], axis=1)
-    return edges[:, edges[0] != edges[1]]
-
-
-def _compare(
-    width: int, percent: int, read: Callable, names: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What `read` takes from the tile of each row's two bundles."""
-    for batch in sliced(batches, "pivot", "other_pivot"):
-        ones = map(_bundle, separate_sets(batch["pivot"], width), batch["members"])
-        others = map(_bundle, separate_sets(batch["other_pivot"], width), batch["other_members"])
-        found, waiting = [], 0
-        for one, other, same_family in zip(ones, others, batch["same_family"].to_pylist()):
-            shared = _overlaps(one, other)
-            either = len(one.pivot) + len(other.pivot) + one.gain(True)[:, None] + other.gain(True) - shared
-            if (linked := 100 * shared >= percent * either).any():
-                found.append(read(_Tile(one.set_ids, other.set_ids, same_family, linked, shared, either)))
-                waiting += found[-1].size
-            if waiting > SHINGLES_PER_BUNDLE:
-                yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
-                found, waiting = [], 0
-        if found:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
+def _name_sets(texts: DataFrame, width: int, hot: Frequencies) -> DataFrame:
+    """Each document's summary, with the least id of those that have the same set as `set_id`."""
+    schema = "doc_id bigint, size bigint, n_hot bigint, hot_spread double, digest binary, hints array<bigint>"
+    summaries = pin(texts.mapInArrow(partial(_summaries, width, hot), schema))
+    equal = summaries.where("size > 0").groupBy("digest").agg(*named(set_id="min(doc_id)"))
+    return pin(assign(summaries.join(splittable(equal), "digest", "left"), set_id="coalesce(set_id, doc_id)"))
 
 
-def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
-    """For each `set_id` that shares a hint, the `pivot_id` of the most central set that does. A pivot proposes itself.
+def _linkable_sets(summaries: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The distinct sets of which others have enough shingles for a link, each with its rows of `shared_keys`.
 
-    A set is the more central the more widespread its shingles are, as those of an original are among its near copies.
+    A set's `centrality` tells how widespread its shingles are. Among near copies it is highest for their original.
     """
+    totals = named(
+        n_shared="sum(size(tags))",
+        spread="sum(aggregate(counts, 0D, (total, count) -> total + ln(count)))",
+        shared="collect_list(struct(bucket, tags, counts))",
+    )
+    counted = shared.repartition("doc_id").groupBy("doc_id").agg(*totals)
+    sets = summaries.where("doc_id = set_id AND size > 0").join(counted, "doc_id", "left")
+    linkable = sets.where(f"100 * (n_hot + coalesce(n_shared, 0)) >= {percent:d} * size")
+    centrality = "(hot_spread + coalesce(spread, 0)) / size AS centrality"
+    return stored(linkable.selectExpr("set_id", "size", centrality, "hints", "shared"), "sets")
+
+
+def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
+    """For each `set_id` that shares a hint, the `pivot_id` of the most central set that does; for a pivot, itself."""
     hinted = sets.selectExpr("set_id", "size", "explode(hints) AS hint", "struct(centrality, size, set_id) AS rank")
     led = hinted.join(splittable(hinted.groupBy("hint").agg(*named(leader="max(rank)"))), "hint")
     possible = led.where(f"100 * least(size, leader.size) >= {percent:d} * greatest(size, leader.size)")
@@ -193,26 +113,13 @@ class JaccardJoin:
         self._width, self._percent = width, percent
         texts, shingles = one_per_id(docs), partial(shingle_sets, width=width)
         hot = frequent_keys(texts, shingles, _HOT_SHINGLE)
-        schema = "doc_id bigint, size bigint, n_hot bigint, hot_spread double, digest binary, hints array<bigint>"
-        summaries = pin(texts.mapInArrow(partial(_summaries, width, hot), schema))
-        equal = summaries.where("size > 0").groupBy("digest").agg(*named(set_id="min(doc_id)"))
-        summaries = pin(assign(summaries.join(splittable(equal), "digest", "left"), set_id="coalesce(set_id, doc_id)"))
+        summaries = _name_sets(texts, width, hot)
         self._membership = summaries.selectExpr("doc_id", "size AS n_shingles", "set_id")
 
         buckets = bucket_count(texts, summaries.agg(F.sum("size")).first()[0] or 0)
         copies = key_set(summaries.where("doc_id != set_id").select("doc_id"))
-        counted = shared_keys(texts.join(copies, "doc_id", "left_anti"), shingles, hot, buckets).repartition("doc_id")
-        counted = counted.groupBy("doc_id").agg(
-            *named(
-                n_shared="sum(size(tags))",
-                spread="sum(aggregate(counts, 0D, (total, count) -> total + ln(count)))",
-                shared="collect_list(struct(bucket, tags, counts))",
-            )
-        )
-        sets = summaries.where("doc_id = set_id AND size > 0").join(counted, "doc_id", "left")
-        sets = sets.where(f"100 * (n_hot + coalesce(n_shared, 0)) >= {percent:d} * size")
-        sets = assign(sets, centrality="(hot_spread + coalesce(spread, 0)) / size")
-        sets = stored(sets.select("set_id", "size", "centrality", "hints", "shared"), "sets")
+        shared = shared_keys(texts.join(copies, "doc_id", "left_anti"), shingles, hot, buckets)
+        sets = _linkable_sets(summaries, shared, percent)
         linkable = texts.toDF("set_id", "text").join(key_set(sets.select("set_id")), "set_id", "left_semi")
         self._texts = stored(linkable, "texts")
 
@@ -228,7 +135,7 @@ class JaccardJoin:
         """
         paired = proposals.join(self._texts, "set_id").join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
         schema = "set_id bigint, pivot_id bigint, linked boolean, changed array<bigint>"
-        members = pin(paired.mapInArrow(partial(_differences, self._width, self._percent), schema))
+        members = pin(paired.mapInArrow(partial(differences, self._width, self._percent), schema))
         families = members.groupBy("pivot_id", "linked").agg(
             *named(family="min(set_id)", parts=f"sum(greatest(size(changed), 256)) DIV {SHINGLES_PER_BUNDLE} + 1")
         )
@@ -257,7 +164,7 @@ class JaccardJoin:
             pairs = pairs.join(side, side.columns[:2])
         tiles = assign(pairs, same_family="family = other_family")
         schema = ", ".join(f"{name} bigint" for name in names)
-        return tiles.mapInArrow(partial(_compare, self._width, self._percent, read, names), schema)
+        return tiles.mapInArrow(partial(compare_bundles, self._width, self._percent, read, names), schema)
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `set_id`: the least id of the documents with the same set."""
@@ -268,7 +175,7 @@ class JaccardJoin:
 
         The result itself grows with the square of a group of near copies. `components` does not.
         """
-        return self._verify(self._members, self._members, _every_link, _LINK)
+        return self._verify(self._members, self._members, every_link, LINK)
 
     def link_counts(self) -> DataFrame:
         """Each `doc_id` with `n_links`, the number of other documents that it is linked with, its copies included."""
@@ -284,7 +191,7 @@ class JaccardJoin:
         The sets that are linked with a pivot are connected through it, so the pairs among them are never looked at.
         """
         nodes = assign(self._members, set_id="node")
-        edges = self._verify(nodes, nodes.where("NOT linked"), _spanning_edges, _EDGE)
+        edges = self._verify(nodes, nodes.where("NOT linked"), spanning_edges, EDGE)
         groups = splittable(connected_components(edges.distinct()))
         placed = self._membership.join(self._members.select("set_id", "node"), "set_id", "left")
         placed = assign(placed, node="coalesce(node, set_id)").join(groups, "node", "left")
@@ -299,4 +206,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     Rows without an id or without words are linked with nothing and stay. Rows that share an id stay or go together.
     """
     later = JaccardJoin(docs, width, percent).components().where("doc_id != component_id").select("doc_id")
-    return docs.join(key_set(later.toDF("doc_id")).alias("later"), docs["doc_id"] == F.col("later.doc_id"), "left_anti")
+    return docs.join(key_set(later).alias("later"), docs["doc_id"] == F.col("later.doc_id"), "left_anti")

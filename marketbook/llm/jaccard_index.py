@@ -30,7 +30,8 @@ def _postings(
     """A posting for each shingle at which a set can first agree with a similar one."""
     for batch in sliced(batches, "text"):
         shingles, bounds = shingle_sets(batch["text"], width)
-        counts, sizes = hot.of(shingles) + counts_from(batch["shared"].flatten(), shingles, buckets), np.diff(bounds)
+        hot_counts, sizes = hot.of(shingles), np.diff(bounds)
+        counts = np.where(hot_counts > 0, hot_counts, counts_from(batch["shared"].flatten(), shingles, buckets))
         rare_first = np.argsort(rows_of(bounds) << 32 | np.minimum(counts, _LARGEST), kind="stable")
         prefixes = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
         row, places = rows_of(bounds_of(prefixes)), ranges(bounds[:-1], prefixes)
