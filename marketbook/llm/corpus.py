@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbook.llm.arrays import SLICE_BYTES, byte_lengths, portions
 from marketbook.operators.joins import key_set
-from marketbook.sources.scratch import pin, scratch_folder
+from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.spread import spread
 
 
@@ -46,13 +46,16 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, most: int = SLICE_BYTES) -> Column:
-    """A column computed from `text` alone. `compute` is given about `most` bytes of texts at a time, none null."""
+    """A column computed from `text` alone, by a function that is given about `most` bytes of texts at a time.
+
+    It sees a null text as empty, and bytes that are not UTF-8 as replacement characters.
+    """
 
     @F.arrow_udf(result_type)
     def examine(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows].fill_null("")) for rows in portions(byte_lengths(texts), most)])
 
-    return examine(F.col("text").cast("string"))
+    return examine(F.make_valid_utf8("text"))
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign_once, let
 from marketbook.llm import boosting, pii_examples

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -82,7 +83,8 @@ def _token_bytes(definition: str) -> np.ndarray:
     spec = json.loads(definition)
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if not plain or spec["normalizer"] or any(token["lstrip"] or token["rstrip"] for token in added):
+    too_wide = any(token["lstrip"] or token["rstrip"] or re.search(r"\s|\w[!-/]", token["content"]) for token in added)
+    if not plain or too_wide or spec["normalizer"] or spec["truncation"] or spec["padding"]:
         raise ValueError("The tokenizer must be a byte-level BPE that leaves the text as it is.")
     lengths = {number: len(token) for token, number in spec["model"]["vocab"].items()}
     lengths |= {token["id"]: len(token["content"].encode()) for token in added}
@@ -126,4 +128,5 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = No
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text("utf-8")
     cut = partial(_pieces, definition, _token_bytes(definition), capacity, end_id)
-    return one_per_id(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = one_per_id(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -66,8 +66,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(*named(toxic="max(int(toxic)) > 0"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(drawn), "doc_id")
-    examples = stored(texts.select("text", "toxic").distinct(), "examples")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = stored(texts.selectExpr("make_valid_utf8(coalesce(text, '')) AS text", "toxic").distinct(), "examples")
 
     learned = dict.fromkeys(learn_terms(examples, UNTRAINED.weights), _LEARNED_PRIOR)
     prior = UNTRAINED._replace(weights=UNTRAINED.weights | learned)

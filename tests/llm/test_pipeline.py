@@ -49,3 +49,11 @@ def test_every_stage_takes_odd_and_empty_tables(spark, request, side_tables, tab
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert pairs_of(stage(spark, docs, side_tables)) == sorted(rows, key=repr)
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, side_tables).collect()} == set(by_id(rows))
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, side_tables):
+    # The text is deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'4F6E65FF2074776F2EC3' AS string) AS text")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, side_tables), name)
+    assert [row.doc_id for row in docs.collect()] == [1]

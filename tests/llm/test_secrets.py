@@ -60,7 +60,8 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
 
 
 def test_strong_spans_equal_plain_regular_expressions(spark, tmp_path, sample_texts):
-    parts = ["token", "API_KEY", "ſecret", "toKen", "passwd", *"=: \"'\né😀", "AKIA", "0123456789AB", "abcdef012345", "x"]
+    parts = ["token", "API_KEY", "ſecret", "toKen", "passwd", *"=: \"'\né😀"]
+    parts += ["AKIA", "0123456789AB", "abcdef012345", "x"]
     texts = ["".join(random.Random(seed).choices(parts, k=150)) for seed in range(2000)] + list(sample_texts.values())
     texts += ["user=a pwd=abcd " * 30_000, "0" * 200_000, "://" * 50_000]
     rows = queries.secret_scan(spark, folder_of(tmp_path, enumerate(texts))).collect()
