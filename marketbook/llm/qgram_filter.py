@@ -40,8 +40,8 @@ class Tolerance(NamedTuple):
     may have one edit per `chars_per_edit`. An item under `least_chars` would match by chance, and is not looked for.
     """
 
-    passage_chars: int = 80
-    chars_per_edit: int = 13
+    passage_chars: int = 64
+    chars_per_edit: int = 12
     q: int = 9
     least_chars: int = 30
 

@@ -66,7 +66,7 @@ def test_the_filter_misses_nothing_that_full_alignment_finds(monkeypatch, tolera
 
 def test_settings_that_void_the_lemma_are_refused():
     with pytest.raises(ValueError, match="without sharing"):
-        BenchmarkIndex([], Tolerance(q=12))
+        BenchmarkIndex([], Tolerance(q=11))
 
 
 def test_a_reformatted_item_is_found_where_it_stands(spark):
