@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py <data folder> <output folder>`.
 
 Each stage takes all the documents that the one before it kept, and the folder with the `labels` and `benchmark` tables.
 All but the last return the columns that they were given, whatever their names, and turn an empty table into an empty
@@ -6,6 +6,7 @@ one. Null and empty texts pass those stages unchanged and are packed as a lone e
 dropped together and packed once. A row without an id is judged by its text, is nobody's copy, and is not packed.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from marketbook.llm.jaccard import drop_near_duplicates
 from marketbook.llm.line_dedup import remove_repeated_chunks
 from marketbook.llm.queries import packing_plan, toxicity_model
 from marketbook.llm.toxicity import drop_toxic
+from marketbook.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the place of each piece, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
