@@ -48,7 +48,7 @@ SUFFIXES_PER_SHARD = 1 << 19
 SUFFIXES_PER_BATCH = 1 << 13
 
 _WINDOWS_AT_ONCE = 1 << 16
-_FRAGMENT = "shard bigint, doc_id bigint, start int, end int, fragment binary"
+_FRAGMENT = "shard bigint, doc_id bigint, start int, end int, fragment binary, again array<int>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -69,7 +69,8 @@ def _fragments(
     """The bytes of each stretch that may hold a match, and the shard that is to index them.
 
     A passage in a third of all documents would flood its shards. So a fragment that an earlier document of the same
-    batch has too is settled here, and passes through some shard as a span without bytes.
+    batch has too is settled here, and passes through some shard as a span without bytes. One that its own document
+    repeats is sent once, with the distances at which it occurs `again`.
     """
     for batch in sliced(batches, "text"):
         data, bounds = utf8(batch["text"])
@@ -86,8 +87,12 @@ def _fragments(
             fragments, start = binaries(data[ranges(start, length)], bounds_of(length)), start - bounds[row]
 
             codes = fragments.dictionary_encode().indices.to_numpy()
-            first = row == row[np.unique(codes, return_index=True)[1][codes]]
-            later, later_start, later_end = _merge_within(row[~first], start[~first], (start + length)[~first])
+            first = np.unique(codes, return_index=True)[1]
+            settled, distance = row != row[first[codes]], start - start[first[codes]]
+            later, later_start, later_end = _merge_within(row[settled], start[settled], (start + length)[settled])
+            again = np.flatnonzero(~settled & (distance > 0))
+            again = again[np.argsort(codes[again])]
+            repeats = bounds_of(np.bincount(codes[again], minlength=len(first) + len(later)))
             route = np.concatenate([key[first], mix(doc_ids[later].view(np.uint64))])
             yield pa.record_batch(
                 {
@@ -95,7 +100,8 @@ def _fragments(
                     "doc_id": doc_ids[np.concatenate([row[first], later])],
                     "start": np.concatenate([start[first], later_start]).astype(np.int32),
                     "end": np.concatenate([(start + length)[first], later_end]).astype(np.int32),
-                    "fragment": pa.concat_arrays([fragments.filter(first), pa.nulls(len(later), pa.binary())]),
+                    "fragment": pa.concat_arrays([fragments.take(first), pa.nulls(len(later), pa.binary())]),
+                    "again": lists(distance[again].astype(np.int32), repeats),
                 }
             )
 
@@ -120,7 +126,13 @@ def _matches(width: int, batch_size: int, batches: Iterator[pa.RecordBatch]) ->
                 repeated[some] = levels.add(text, places[some], owners) < owners
         offsets = (places - bounds[fragment] + starts[fragment])[repeated]
         row, start, end = _merge_within(fragment[repeated], offsets, offsets + width)
-        yield pa.record_batch({"doc_id": doc_ids[row], "start": start, "end": end})
+        repeats = batch["again"].offsets.to_numpy()
+        times = np.diff(repeats)[row]
+        span = np.concatenate([np.arange(len(row)), rows_of(bounds_of(times))])
+        distance = np.concatenate([np.zeros_like(start), batch["again"].values.to_numpy()[ranges(repeats[row], times)]])
+        yield pa.record_batch(
+            {"doc_id": doc_ids[row[span]], "start": start[span] + distance, "end": end[span] + distance}
+        )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
