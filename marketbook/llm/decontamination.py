@@ -25,7 +25,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     of the item's passages that were found. The corpus is never shuffled.
 
     Each row is searched on its own and whole, so repeated rows repeat and a null id is carried along. Null and empty
-    texts match nothing, on either side, and a repeated item counts once. Other columns are ignored.
+    texts match nothing, on either side, and a repeated item counts once. Other columns are ignored, and if either table
+    is empty there are no rows.
     """
     items = benchmark.select("item_id", "text").where("text != ''").distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
