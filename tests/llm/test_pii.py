@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from marketbook.llm import boosting, pii_examples, queries
-from marketbook.llm.pii import default_pii_model, find_pii
+from marketbook.llm.pii import PiiModel, default_pii_model, find_pii
+from marketbook.models.store import load_parameters, save_parameters
 from tests.llm.documents import ODD_ROWS, folder_of, frame, runs_python
 
 REDACTIONS = {
@@ -62,9 +63,10 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     assert [row[0] for row in margins] == pytest.approx(expected)
 
 
-def test_form_and_context_decide_what_is_redacted(spark, model):
+def test_form_and_context_decide_what_a_stored_model_redacts(spark, model, tmp_path):
     texts = list(REDACTIONS)
-    rows = find_pii(frame(spark, enumerate(texts)), model).collect()
+    save_parameters(spark, str(tmp_path), "pii", model._asdict())
+    rows = find_pii(frame(spark, enumerate(texts)), PiiModel(**load_parameters(spark, str(tmp_path), "pii"))).collect()
     assert {texts[row.doc_id]: row.redacted for row in rows} == REDACTIONS
 
 

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 from marketbook.llm import queries
+from marketbook.llm.__main__ import main
 from marketbook.llm.quality import LINE_RULES, clean_lines
-from tests.llm.documents import ODD_ROWS, frame, prose
+from tests.llm.documents import ODD_ROWS, folder_of, frame, prose
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,3 +64,8 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_labels(spark, sample_
 
 def test_no_documents_give_no_rows(no_docs):
     assert clean_lines(no_docs).collect() == []
+
+
+def test_the_command_line_writes_the_result(spark, tmp_path):
+    main(["quality_rules", folder_of(tmp_path, [(1, prose(1, 30)), (2, "Short.")]), str(tmp_path / "result")])
+    assert dict(spark.read.parquet(str(tmp_path / "result")).select("doc_id", "kept").collect()) == {1: True, 2: False}
