@@ -11,10 +11,11 @@ from tests.compare import assert_same_rows, run_sql
 QUERIES = named_queries()
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, name: str, data_dir: str) -> int:
     result = QUERIES[name](spark, data_dir).toArrow()
     if has_sql(name):
         assert_same_rows(result, run_sql(sql_for(name), data_dir))
+    return result.num_rows
 
 
 @pytest.fixture(scope="module")
@@ -32,4 +33,5 @@ def checks(spark, request):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_runs_and_agrees_with_its_sql(checks, name, tables):
-    checks[name, tables].result()
+    n_rows = checks[name, tables].result()
+    assert n_rows or tables != "sample_dir", "Agreement on no rows proves nothing."
