@@ -26,7 +26,7 @@ from marketbook.llm.jaccard_answers import EDGE, LINK, compare_bundles, differen
 from marketbook.llm.jaccard_index import candidate_families
 from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys
 from marketbook.llm.shingles import shingle_sets
-from marketbook.operators.groups import connected_components
+from marketbook.operators.groups import EDGES_PER_CHUNK, connected_components
 from marketbook.operators.joins import key_set, splittable
 from marketbook.sources.scratch import pin
 
@@ -191,8 +191,9 @@ class JaccardJoin:
         The sets that are linked with a pivot are connected through it, so the pairs among them are never looked at.
         """
         nodes = assign(self._members, set_id="node")
-        edges = self._verify(nodes, nodes.where("NOT linked"), spanning_edges, EDGE)
-        groups = splittable(connected_components(edges.distinct()))
+        edges = pin(self._verify(nodes, nodes.where("NOT linked"), spanning_edges, EDGE).distinct())
+        # Components take the fewer passes the more edges each task sees, up to the chunk that it can hold.
+        groups = splittable(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1)))
         placed = self._membership.join(self._members.select("set_id", "node"), "set_id", "left")
         placed = assign(placed, node="coalesce(node, set_id)").join(groups, "node", "left")
         placed = pin(placed.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component"))
