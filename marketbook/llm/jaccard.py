@@ -147,13 +147,13 @@ class JaccardJoin:
         pairs = self._candidates.union(within.selectExpr("family", "family AS other_family").distinct())
         involved = pairs.selectExpr("explode(array(family, other_family)) AS family").distinct()
         bundled = members.groupBy("family", "part", "pivot_id").agg(*named(members="collect_list((set_id, changed))"))
-        bundles = assign(
-            involved.join(bundled, "family", "left"),
-            part="coalesce(part, 0)",
-            pivot_id="coalesce(pivot_id, family)",
-            members="coalesce(members, array(struct(family AS set_id, CAST(array() AS array<bigint>) AS changed)))",
+        loners = involved.join(members.select("family").distinct(), "family", "left_anti").selectExpr(
+            "family",
+            "0 AS part",
+            "family AS pivot_id",
+            "array(struct(family AS set_id, CAST(array() AS array<bigint>) AS changed)) AS members",
         )
-        bundles = bundles.join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
+        bundles = bundled.union(loners).join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
         bundles = stored(bundles.select("family", "part", "pivot", "members"), "bundles")
 
         # The bundles are paired by number first, so that the tiles of a large family go to many tasks.
