@@ -12,7 +12,6 @@ its own to be like any other. Equal sets count as one throughout. Which sets bec
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
