@@ -6,8 +6,9 @@ The two kinds of skipping are those of Wang et al., "Leveraging set relations in
 - In the answers, a set that is much like a *pivot* joins a *family* and is kept as its difference from that pivot.
   Only pivots are intersected. Each member's overlaps are derived from its pivot's; see `jaccard_answers`.
 
-First, every shingle of the corpus is counted. That orders the index, and rules out each set with too many shingles of
-its own to be like any other. Equal sets count as one throughout. Which sets become pivots affects only the work.
+First, every shingle of the corpus is counted. That orders the index, and gives each set its `reach`: the size of the
+largest set that it could be linked with, given how many of its shingles no other has. Equal sets count as one
+throughout. Which sets become pivots affects only the work.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -37,6 +38,7 @@ SHINGLES_PER_BUNDLE = 1 << 16
 
 _HOT_SHINGLE = 8192
 _HINTS = 6
+_PAIR = ["family", "other_family"]
 
 
 def _summaries(width: int, hot: Frequencies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +82,10 @@ def _linkable_sets(summaries: DataFrame, shared: DataFrame, percent: int) -> Dat
     )
     counted = shared.repartition("doc_id").groupBy("doc_id").agg(*totals)
     sets = summaries.where("doc_id = set_id AND size > 0").join(counted, "doc_id", "left")
-    linkable = sets.where(f"100 * (n_hot + coalesce(n_shared, 0)) >= {percent:d} * size")
+    linkable = assign(sets, n_shared="n_hot + coalesce(n_shared, 0)").where(f"100 * n_shared >= {percent:d} * size")
+    reach = f"n_shared * {100 + percent:d} DIV {percent:d} - size AS reach"
     centrality = "(hot_spread + coalesce(spread, 0)) / size AS centrality"
-    return stored(linkable.selectExpr("set_id", "size", centrality, "hints", "shared"), "sets")
+    return stored(linkable.selectExpr("set_id", "size", reach, centrality, "hints", "shared"), "sets")
 
 
 def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
@@ -95,6 +98,20 @@ def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
     return both.groupBy("set_id").agg(*named(pivot_id="if(any(set_id = pivot_id), set_id, max(pivot_id))"))
 
 
+def _as_other(bundles: DataFrame) -> DataFrame:
+    return bundles.toDF(*(f"other_{name}" for name in bundles.columns))
+
+
+def _tiles(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The `part` and `other_part` of each two bundles of the paired families whose sizes allow a link.
+
+    Bundles are paired by number before they are fetched, so that the tiles of a large family go to many tasks.
+    """
+    numbered = bundles.select("family", "part", "size", "reach")
+    tiles = pairs.join(numbered, "family").join(_as_other(numbered), "other_family")
+    return tiles.where("size <= other_reach AND other_size <= reach").select(*_PAIR, "part", "other_part")
+
+
 class JaccardJoin:
     """Links between documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
@@ -120,7 +137,7 @@ class JaccardJoin:
         shared = shared_keys(texts.join(copies, "doc_id", "left_anti"), shingles, hot, buckets)
         sets = _linkable_sets(summaries, shared, percent)
         linkable = texts.toDF("set_id", "text").join(key_set(sets.select("set_id")), "set_id", "left_semi")
-        self._texts = stored(linkable, "texts")
+        self._texts, self._sizes = stored(linkable, "texts"), sets.select("set_id", "size", "reach")
 
         self._members = self._form_families(_proposed_pivots(sets, percent))
         indexed = sets.join(self._texts, "set_id").join(self._members.select("set_id", "family"), "set_id", "left")
@@ -128,42 +145,61 @@ class JaccardJoin:
         self._candidates = pin(candidate_families(indexed, hot, buckets, width, percent))
 
     def _form_families(self, proposals: DataFrame) -> DataFrame:
-        """Each pivot's two families: the sets that are `linked` with it, itself included, and those that come close.
+        """Each pivot's families, by `kind`: the sets `linked` with it, itself included, and those that come close.
 
-        A family is named after a member, and is cut into as many bundles (`part`) as its size takes.
+        Of the latter, those that could only be linked with a smaller set are `apart`: no two of them are linked. The
+        rest are `loose`. A family is named after a member, and is cut into as many bundles (`part`) as its size takes.
         """
         paired = proposals.join(self._texts, "set_id").join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
         schema = "set_id bigint, pivot_id bigint, linked boolean, changed array<bigint>"
-        members = pin(paired.mapInArrow(partial(differences, self._width, self._percent), schema))
-        families = members.groupBy("pivot_id", "linked").agg(
+        members = paired.mapInArrow(partial(differences, self._width, self._percent), schema)
+        kind = "CASE WHEN linked THEN 'linked' WHEN reach < size THEN 'apart' ELSE 'loose' END"
+        members = pin(assign(members.join(self._sizes, "set_id"), kind=kind))
+        families = members.groupBy("pivot_id", "kind").agg(
             *named(family="min(set_id)", parts=f"sum(greatest(size(changed), 256)) DIV {SHINGLES_PER_BUNDLE} + 1")
         )
-        members = members.join(splittable(families), ["pivot_id", "linked"])
+        members = members.join(splittable(families), ["pivot_id", "kind"])
         return pin(assign(members, part="pmod(xxhash64(set_id), parts)", node="if(linked, family, set_id)"))
 
-    def _verify(self, members: DataFrame, within: DataFrame, read: Callable, names: Sequence[str]) -> DataFrame:
-        """Compare the candidate families, and those of `within` with themselves, bundle by bundle."""
-        pairs = self._candidates.union(within.selectExpr("family", "family AS other_family").distinct())
-        involved = pairs.selectExpr("explode(array(family, other_family)) AS family").distinct()
-        bundled = members.groupBy("family", "part", "pivot_id").agg(*named(members="collect_list((set_id, changed))"))
-        loners = involved.join(members.select("family").distinct(), "family", "left_anti").selectExpr(
-            "family",
-            "0 AS part",
-            "family AS pivot_id",
-            "array(struct(family AS set_id, CAST(array() AS array<bigint>) AS changed)) AS members",
-        )
-        bundles = bundled.union(loners).join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
-        bundles = stored(bundles.select("family", "part", "pivot", "members"), "bundles")
-
-        # The bundles are paired by number first, so that the tiles of a large family go to many tasks.
-        sides = (bundles, bundles.toDF(*(f"other_{name}" for name in bundles.columns)))
-        for side in sides:
-            pairs = pairs.join(side.select(side.columns[:2]), side.columns[0])
-        for side in sides:
-            pairs = pairs.join(side, side.columns[:2])
-        tiles = assign(pairs, same_family="family = other_family")
+    def _pairs(self, *kinds: str) -> DataFrame:
+        """The candidate pairs of families, and each family of these kinds with itself."""
+        within = self._members.where(F.col("kind").isin(*kinds)).selectExpr("family", "family AS other_family")
+        return self._candidates.union(within.distinct())
+
+    def _bundles(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The bundles of all families, with their least `size` and greatest `reach`. A lone set is its own pivot."""
+        content = named(size="min(size)", reach="max(reach)", members="collect_list((set_id, changed))")
+        bundled = members.groupBy("family", "part", "pivot_id").agg(*content)
+        involved = pairs.selectExpr("explode(array(family, other_family)) AS set_id").distinct()
+        loners = involved.join(self._members, "set_id", "left_anti").join(self._sizes, "set_id")
+        alone = "array(struct(set_id, CAST(array() AS array<bigint>) AS changed))"
+        bundles = bundled.union(loners.selectExpr("set_id", "0", "set_id AS pivot_id", "size", "reach", alone))
+        return stored(bundles.join(self._texts.toDF("pivot_id", "pivot"), "pivot_id").drop("pivot_id"), "bundles")
+
+    def _compare(self, tiles: DataFrame, bundles: DataFrame, read: Callable, names: Sequence[str]) -> DataFrame:
+        """The columns `names` that `read` takes from each of the tiles."""
+        content = bundles.select("family", "part", "pivot", "members")
+        filled = tiles.join(content, ["family", "part"]).join(_as_other(content), ["other_family", "other_part"])
+        compare = partial(compare_bundles, self._width, self._percent, read, names)
         schema = ", ".join(f"{name} bigint" for name in names)
-        return tiles.mapInArrow(partial(compare_bundles, self._width, self._percent, read, names), schema)
+        return assign(filled, same_family="family = other_family").mapInArrow(compare, schema)
+
+    def _edges(self) -> DataFrame:
+        """Edges that connect the same sets as all links do. A `linked` family is one node, and so is any other set.
+
+        One link is enough between two nodes. So the first bundles of each pair of families are compared first, and the
+        others only if that did not settle it.
+        """
+        pairs = self._pairs("loose")
+        bundles = self._bundles(assign(self._members, set_id="node"), pairs)
+        first = pin(self._compare(_tiles(pairs, bundles.where("part = 0")), bundles, spanning_edges, EDGE).distinct())
+
+        settled = first.selectExpr("least(node, other) AS family", "greatest(node, other) AS other_family")
+        of_many_nodes = self._members.where("NOT linked").select("family").distinct()
+        for end in _PAIR:
+            settled = settled.join(splittable(of_many_nodes.toDF(end)), end, "left_anti")
+        remaining = _tiles(pairs.join(settled, _PAIR, "left_anti"), bundles).where("part > 0 OR other_part > 0")
+        return pin(first.union(self._compare(remaining, bundles, spanning_edges, EDGE)).distinct())
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `set_id`: the least id of the documents with the same set."""
@@ -174,7 +210,9 @@ class JaccardJoin:
 
         The result itself grows with the square of a group of near copies. `components` does not.
         """
-        return self._verify(self._members, self._members, every_link, LINK)
+        pairs = self._pairs("linked", "loose")
+        bundles = self._bundles(self._members, pairs)
+        return self._compare(_tiles(pairs, bundles), bundles, every_link, LINK)
 
     def link_counts(self) -> DataFrame:
         """Each `doc_id` with `n_links`, the number of other documents that it is linked with, its copies included."""
@@ -189,8 +227,7 @@ class JaccardJoin:
 
         The sets that are linked with a pivot are connected through it, so the pairs among them are never looked at.
         """
-        nodes = assign(self._members, set_id="node")
-        edges = pin(self._verify(nodes, nodes.where("NOT linked"), spanning_edges, EDGE).distinct())
+        edges = self._edges()
         # Components take the fewer passes the more edges each task sees, up to the chunk that it can hold.
         groups = splittable(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1)))
         placed = self._membership.join(self._members.select("set_id", "node"), "set_id", "left")

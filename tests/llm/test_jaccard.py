@@ -70,6 +70,37 @@ def test_a_large_group_of_near_copies_gives_fewer_candidates_than_documents(spar
     assert sorted(map(tuple, join.components().collect())) == sorted(brute_force(texts)[1])
 
 
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    """How many tiles each round of comparisons had, with bundles of about eight sets."""
+    counts, compare = [], JaccardJoin._compare
+
+    def count_and_compare(join, tiles, *others):
+        counts.append(tiles.count())
+        return compare(join, tiles, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", count_and_compare)
+    monkeypatch.setattr(jaccard, "SHINGLES_PER_BUNDLE", 2048)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_if_each_has_too_much_of_its_own(spark, tile_counts):
+    texts = {seed: f"{prose(1, 170)} {prose(100 + seed, 30 + seed % 9)}" for seed in range(300)}
+    components = JaccardJoin(frame(spark, texts.items())).components()
+    assert sorted(map(tuple, components.collect())) == sorted(brute_force(texts)[1])
+    assert sum(tile_counts) == 0
+
+
+def test_one_link_settles_two_families_of_near_copies(spark, monkeypatch, tile_counts):
+    def two_pivots(sets, _):
+        return sets.selectExpr("set_id", "set_id % 2 AS pivot_id")
+
+    monkeypatch.setattr(jaccard, "_proposed_pivots", two_pivots)
+    texts = {seed: f"{prose(1, 200)} page{seed}" for seed in range(300)}
+    assert {row.component_id for row in JaccardJoin(frame(spark, texts.items())).components().collect()} == {0}
+    assert tile_counts == [1, 0]
+
+
 def test_odd_rows_stay_and_their_copies_go(spark):
     copies = [(20, reworded(LONG_TEXT, 500, 1)), (21, prose(5, 40)), (21, prose(5, 40))]
     assert pairs_of(drop_near_duplicates(frame(spark, ODD_ROWS + copies))) == sorted(ODD_ROWS, key=repr)
