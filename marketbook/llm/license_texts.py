@@ -143,7 +143,7 @@ FAMILIES = {
     ),
 }
 
-# Every name and notice above holds one of these, in lower case. A paragraph without any speaks of no licence.
+# Signs, in lower case, that a paragraph speaks of a licence, even of one that no template confirms.
 CUES = ("licen", "rights", "permission", "redistribut", "public domain", "commons", "cc by", "cc-by", "cc0", "gpl")
 
 _OTHER_LICENCES = (

@@ -5,11 +5,11 @@ paragraph also holds most of one of that family's templates.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, assign_once, let, named
@@ -41,12 +41,25 @@ class LicenseModel(NamedTuple):
     cues: Sequence[str]
 
 
+def _plain(text: str) -> str:
+    """The text in lower case and with one spelling of licence."""
+    return f"replace(lower({text}), 'licence', 'license')"
+
+
+def _words(text: str) -> str:
+    return rf"regexp_extract_all({_plain(text)}, r'[\p{{L}}\p{{N}}]+', 0)"
+
+
+def _contains_any(text: str, parts: Sequence[str]) -> Column:
+    listed, computed_once = F.lit(list(parts)).cast("array<string>"), F.array(F.expr(_plain(text)))
+    return F.exists(computed_once, lambda plain: F.exists(listed, lambda part: plain.contains(part)))
+
+
 def _ngrams(text: str) -> str:
-    """The distinct runs of one to three words, in lower case and with one spelling of licence."""
-    words = rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'[\p{{L}}\p{{N}}]+', 0)"
+    """The distinct runs of one to three words."""
     pair = "word || ' ' || get(words, at + 1)"
     runs = f"transform(words, (word, at) -> array(word, {pair}, {pair} || ' ' || get(words, at + 2)))"
-    return let("words", words, f"array_distinct(array_compact(flatten({runs})))")
+    return let("words", _words(text), f"array_distinct(array_compact(flatten({runs})))")
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -115,6 +128,27 @@ def default_license_model(spark: SparkSession) -> LicenseModel:
     return fit_license_model(examples, license_texts.templates(), license_texts.CUES)
 
 
+def key_words(spark: SparkSession, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> list[str]:
+    """Words of which a paragraph without a cue must have one, if a template is to confirm it.
+
+    Words are taken from each template, those with a cue and then the longest first, until the n-grams that need none
+    of them are too few to reach the similarity.
+    """
+    if not 0 < least_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1.")
+
+    def has_cue(word: str) -> bool:
+        return any(cue in word for cue in model.cues)
+
+    templates, taken = [{"template": text} for texts in model.templates.values() for text in texts], set()
+    for (grams,) in constant_rows(spark, templates, "template string").selectExpr(_ngrams("template")).collect():
+        left = [gram.split() for gram in grams if taken.isdisjoint(gram.split())]
+        while left and len(left) / len(grams) >= least_similarity:
+            taken.add(max(chain(*left), key=lambda word: (has_cue(word), len(word), word)))
+            left = [words for words in left if taken.isdisjoint(words)]
+    return sorted(word for word in taken if not has_cue(word))
+
+
 def _verdicts(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """The `predicted` family, its `probability` and its template `similarity` for each `wording` and `paragraph`."""
     spark = paragraphs.sparkSession
@@ -142,26 +176,29 @@ def _verdicts(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def license_paragraphs(docs: DataFrame, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """One row per paragraph that has one of the model's cue words: `doc_id`, its `place` from 0, and its `family`.
+    """One row per paragraph that has a licence or a cue of the model: `doc_id`, its `place` from 0, and its `family`.
 
     `predicted` and `probability` are the classifier's answer; at a tie, the first family by name. `similarity` is the
     greatest share of the n-grams of one of that family's templates that the paragraph has. `family` is the predicted
     one if that reaches `least_similarity`, and otherwise `unknown`. Each distinct paragraph is classified once.
+    Those with neither a cue nor one of the `key_words` are skipped, since no template could confirm them.
 
     Texts are read whole. Null and empty ones give no row, repeated rows repeat, and a null id is carried along. Other
     columns are ignored, and an empty table gives no rows.
     """
-    cues = F.lit(list(model.cues))
-
-    def with_cue(rows: DataFrame, column: str) -> DataFrame:
-        lowered_once = F.array(F.lower(column))
-        return rows.where(F.exists(lowered_once, lambda text: F.exists(cues, lambda cue: text.contains(cue))))
-
-    split = with_cue(docs, "text").selectExpr("doc_id", f"posexplode({_PARAGRAPHS}) AS (place, paragraph)")
-    paragraphs = pin(assign(with_cue(split, "paragraph"), wording="unhex(sha2(paragraph, 256))"))
+    words = key_words(docs.sparkSession, model, least_similarity)
+    has_cue = _contains_any("paragraph", model.cues)
+    # Looking for the words as substrings is much quicker than splitting a paragraph, so that comes first.
+    as_words = F.arrays_overlap(F.expr(_words("paragraph")), F.lit(words).cast("array<string>"))
+    has_key_word = _contains_any("paragraph", words) & as_words
+
+    suspects = docs.where(_contains_any("text", [*model.cues, *words]))
+    split = suspects.selectExpr("doc_id", f"posexplode({_PARAGRAPHS}) AS (place, paragraph)")
+    paragraphs = pin(assign(split.where(has_cue | has_key_word), wording="unhex(sha2(paragraph, 256))"))
     verdicts = splittable(_verdicts(paragraphs.select("wording", "paragraph").distinct(), model))
-    family = F.when(F.col("similarity") >= least_similarity, F.col("predicted")).otherwise(UNKNOWN).alias("family")
-    judged = paragraphs.join(verdicts, "wording")
+    confirmed = F.col("similarity") >= least_similarity
+    family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
+    judged = paragraphs.join(verdicts, "wording").where(confirmed | has_cue)
     return judged.select("doc_id", "place", "paragraph", family, "predicted", "probability", "similarity")
 
 

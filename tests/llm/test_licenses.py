@@ -61,6 +61,19 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert (row.predicted, row.family) == ("mpl", "unknown") and 0 < row.similarity < 0.8
 
 
+def test_skipping_paragraphs_loses_no_licence(spark, model):
+    templates = [template.split() for texts in license_texts.templates().values() for template in texts]
+    # The notices are deliberately damaged for the test: each lacks one word.
+    damaged = [" ".join(words[:gap] + words[gap + 1 :]) for words in templates for gap in range(len(words))]
+    docs = frame(spark, enumerate(damaged))
+    found, in_all_paragraphs = (
+        dict(license_paragraphs(docs, used).where("family != 'unknown'").select("paragraph", "family").collect())
+        for used in (model, model._replace(cues=[""]))
+    )
+    assert found == in_all_paragraphs
+    assert any(all(cue not in paragraph.lower() for cue in model.cues) for paragraph in found)
+
+
 def test_the_sample_notices_are_found_without_python(spark, sample_dir, sample_texts):
     result = queries.license_scan(spark, sample_dir)
     expected = {
