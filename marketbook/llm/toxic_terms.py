@@ -1,6 +1,7 @@
 """Finding the terms of a lexicon in text, however they are spelled, and weighing each by the words around it."""
 
 import re
+import unicodedata
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -26,26 +27,51 @@ _REMEMBERED_TOKENS = 500_000
 # Symbols count as letters only inside a word, where they stand for one.
 _WORD = re.compile(r"[^\W_]+(?:[@$!*][^\W_]+)*")
 _DISGUISES = str.maketrans("013457@$!", "oieastasi")
+# Cyrillic letters that look like Latin ones.
+_LOOKALIKES = str.maketrans("асеіјорѕху", "aceijopsxy")
+# Characters of no width, and the marks in a word that is spelled out letter by letter.
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+_SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[._-][^\W_]){3,}(?![^\W_])")
+_STRETCHED = re.compile(r"(.)\1{2,}")
+_SENTENCE_END, _CLAUSE_END = re.compile(r"[.!?]\W{0,3}(?:\s|$)"), re.compile(r"[.!?,;:]\W{0,3}(?:\s|$)")
 _OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(:])["'`](?!\s))(?:[^"'`“”«»’]|\b['’]\b)*$""")
 _CLOSE_QUOTE = re.compile(r"""[”“»]|(?<!\s)["'`’](?!\w)""")
 
 
 def words_of(text: str) -> list[str]:
     """The words of a lower-case text, with the digits and symbols in them read as the letters that they resemble."""
-    words = _WORD.findall(text)
+    words = _WORD.findall(_SPELLED_OUT.sub(lambda letters: letters[0][::2], _INVISIBLE.sub("", text)))
     return [word if word.isalpha() else word.translate(_DISGUISES) for word in words if not word.isdigit()]
 
 
+def _readings(word: str) -> list[str]:
+    """The word as written, in plain Latin letters if it only poses as them, and without stretched letters."""
+    readings = [word]
+    if not word.isascii() and (latin := unicodedata.normalize("NFKC", word).translate(_LOOKALIKES)).isascii():
+        readings.append(word := latin.lower())
+    if _STRETCHED.search(word):
+        readings += [_STRETCHED.sub(r"\1\1", word), _STRETCHED.sub(r"\1", word)]
+    return readings
+
+
+def _leading_words(before: Sequence[str], end: re.Pattern) -> list[str]:
+    """The last few words before a term, back to the last `end` of a sentence or clause among them."""
+    return words_of(end.split(" ".join(before[-_CUE_WINDOW:]))[-1])
+
+
 def context_score(before: Sequence[str], token: str, after: Sequence[str]) -> float:
-    """How much a term in `token` counts, given the tokens around it: 1 for plain use, and less if it is quoted."""
+    """How much a term in `token` counts, given the tokens around it: 1 for plain use, and less if it is quoted.
+
+    A report excuses a term only within its sentence, and a denial only within its clause.
+    """
     first, last = _WORD.search(token).start(), len(token) - _WORD.search(token[::-1]).start()
     opened = _OPEN_QUOTE.search(" ".join([*before, token[:first]]))
-    leading = set(words_of(" ".join(before[-_CUE_WINDOW:])))
+    leading = set(_leading_words(before, _SENTENCE_END))
     if opened and _CLOSE_QUOTE.search(" ".join([token[last:], *after])):
         return QUOTED * (REPORTED if REPORTING.intersection(words_of(" ".join(before))) else 1)
     if leading & REPORTING:
         return REPORTED
-    if leading & NEGATING:
+    if NEGATING.intersection(_leading_words(before, _CLAUSE_END)):
         return NEGATED
     return ADDRESSED if leading & ADDRESSING else 1.0
 
@@ -61,11 +87,14 @@ class TermFinder:
     def _automaton(self) -> LexiconAutomaton:
         return LexiconAutomaton(self.terms)
 
+    def _match(self, word: str) -> tuple[int, int] | None:
+        return min(filter(None, map(self._automaton.match, _readings(word))), default=None)
+
     def _spellings(self, token: str) -> tuple:
         if len(self._known) > _REMEMBERED_TOKENS:
             self._known.clear()
         words = [token] if token.isalpha() else words_of(token)
-        self._known[token] = found = tuple((word, *match) for word in words if (match := self._automaton.match(word)))
+        self._known[token] = found = tuple((word, *match) for word in words if (match := self._match(word)))
         return found
 
     def hits(self, texts: pa.Array) -> list[list[dict]]:

@@ -61,6 +61,14 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert {texts[row.doc_id] for row in rows if row.score >= THRESHOLD} == set(ABUSIVE)
 
 
+def test_disguises_and_excuses_from_another_sentence_do_not_hide_abuse(spark):
+    disguised = ["an idiooooot", "an i.d.i.o.t", "a mo\u200bron", "a m\u043er\u043en", "an ｉｄｉｏｔ", "an assssshole"]
+    unexcused = ["That is what she said. Idiot!", "I do not care, moron."]
+    harmless = ["sooooo good", "the U.S.S.R. fell", "мороз и солнце", "Well, he called me an idiot.", "1.2.3.4"]
+    kept = drop_toxic(frame(spark, enumerate(disguised + unexcused + harmless)))
+    assert {text for _, text in pairs_of(kept)} == set(harmless)
+
+
 def test_labels_teach_a_stem_but_not_the_words_of_a_much_copied_insult(spark):
     def insult(seed: int) -> str:
         return " ".join("gronx" + ending for ending in random.Random(seed).sample(["a", "el", "ig", "ot", "um"], 2))
