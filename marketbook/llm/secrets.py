@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketbook.llm.corpus import per_text
 
@@ -23,10 +24,11 @@ STRONG_KINDS = ("assign", "access", "hex")
 REACH_CHARS = 300
 
 _COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
-_KINDS = (*STRONG_KINDS, *_COMPLEMENTS)
+_SELF_EVIDENT = (*STRONG_KINDS, "issued", "private_key")
+_KINDS = (*_SELF_EVIDENT, *_COMPLEMENTS)
 
-# A blank line, a section header or a document marker starts a new scope.
-_SCOPE_BREAK = re.compile(r"\n[ \t\r]*+(?=\n|\[[^\]\n]*+\][ \t\r]*+\n|---)")
+# A blank line, a section header or a document marker starts a new scope. The dashes around a key block do not.
+_SCOPE_BREAK = re.compile(r"\n[ \t\r]*+(?=\n|\[[^\]\n]*+\][ \t\r]*+\n|---(?!--[A-Z]))")
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_()})
 
@@ -56,6 +58,14 @@ DETECTORS = (
     ),
     Detector("access", "identifier", r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", "secret", r"[0-9a-f]{24,}"),
+    # The published prefixes of GitHub, GitLab, Slack, Stripe and Google tokens, and the form of a JSON Web Token.
+    Detector("issued", "secret", r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),
+    Detector("issued", "secret", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})", 1),
+    Detector(
+        "private_key",
+        "secret",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:-?[A-Za-z0-9+/=:,\\\s])+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    ),
     Detector("secret", "secret", r"[A-Za-z0-9+/_-]{20,}={0,2}", plausible=_looks_random),
     Detector("secret", "secret", rf"""(?:\b|_)(?i:pwd|pass|passphrase|auth|credential){_SET_TO}([^\s"';,]{{4,}})""", 1),
     Detector("secret", "secret", r"://[^\s:/@]*:([^\s/@]{3,})@", 1),
@@ -105,14 +115,14 @@ def _spans(text: str, detectors: Sequence[Detector], reach: int) -> list[dict]:
     # A weak part that lies within an earlier one says nothing new.
     parts, covered = [], 0
     for part in sorted(found):
-        if part.rank < len(STRONG_KINDS) or part.end > covered:
+        if part.rank < len(_SELF_EVIDENT) or part.end > covered:
             parts.append(part)
             covered = max(covered, part.end)
     breaks = [0, *(match.end() for match in _SCOPE_BREAK.finditer(text)), len(text) + 1]
     return [
         {"kind": _KINDS[part.rank], "start": part.start, "end": part.end, "linked": linked}
         for part, linked in zip(parts, _linked(parts, breaks, reach))
-        if linked or part.rank < len(STRONG_KINDS)
+        if linked or part.rank < len(_SELF_EVIDENT)
     ]
 
 
@@ -127,16 +137,40 @@ def _scan(reach: int, texts: pa.Array) -> pa.Array:
     return pa.array(spans, pa.list_(_SPAN))
 
 
+def _masked(text: str, spans: Sequence[dict]) -> str:
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
+    return "".join([*pieces, text[done:]])
+
+
+def _redact(reach: int, texts: pa.Array) -> pa.Array:
+    """The texts with their secrets masked, and null for those that have none."""
+    found = zip(texts, _scan(reach, texts).to_pylist())
+    return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
+
+
 def find_secrets(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
     """Each row's `doc_id` and the `spans` of its secrets: `kind`, `start`, `end` and `linked`.
 
     Places are code points from 0, and the end is exclusive. Spans are ordered by start, then by kind. The strong kinds
     are `assign` (a password or token set to six or more characters), `access` (a cloud access key id) and `hex` (24 or
-    more hex digits). The weak ones are `secret`, `identifier` and `endpoint`. A span is `linked` if it has a complement
-    at most `reach` characters away in its scope: an identifier or endpoint for a secret, and a secret for those.
+    more hex digits). An `issued` token, known by its prefix, and a `private_key` block also count on their own. The
+    weak kinds are `secret`, `identifier` and `endpoint`. A span is `linked` if it has a complement at most `reach`
+    characters away in its scope: an identifier or endpoint for a secret, and a secret for those.
 
     Each row is scanned on its own and whole, without a shuffle, so repeated rows repeat and a null id is carried along.
     A null or empty text has no spans. Other columns are ignored, and an empty table gives no rows.
     """
     spans = per_text(partial(_scan, reach), "array<struct<kind: string, start: int, end: int, linked: boolean>>")
     return docs.select("doc_id", spans.alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
+    """The rows, with all their columns, and `[KIND]` in `text` in place of each span of `find_secrets`.
+
+    Overlapping spans go together, under the kind of the first. A text without spans, also a null one, stays as it is.
+    """
+    return docs.withColumn("text", F.coalesce(per_text(partial(_redact, reach), "string"), "text"))

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
+from os.path import commonprefix
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -98,8 +100,19 @@ def _cover(documents: Sequence[list[tuple[str, int]]], clean: Mapping[str, int],
     return chosen
 
 
+def _common_stems(terms: Sequence[str], candidates: Collection[str]) -> list[str]:
+    """The candidate stems at which two of the terms branch. They stand in for the forms that no example has."""
+    spelled = sorted(term.removesuffix(ANY_ENDING) for term in terms)
+    stems = {commonprefix(neighbours) + ANY_ENDING for neighbours in pairwise(spelled)}
+    return sorted(stems.intersection(candidates).difference(terms), key=lambda stem: (-len(stem), stem))
+
+
 def learn_terms(examples: DataFrame, known: Collection[str]) -> list[str]:
-    """The words and stems that account for the toxic examples (`text`, `toxic`) which the known terms do not."""
+    """The words and stems that account for the toxic examples (`text`, `toxic`) which the known terms do not.
+
+    The stems that several of them share come last, so that a word counts under the narrowest term that it spells.
+    """
     candidates = _candidates(examples)
     uses = per_text(partial(_uses, {*candidates, *known}), "array<struct<term: string, n: int>>")
-    return _cover([row[0] for row in examples.where("toxic").select(uses).collect()], candidates, known)
+    chosen = _cover([row[0] for row in examples.where("toxic").select(uses).collect()], candidates, known)
+    return chosen + _common_stems(chosen, candidates)

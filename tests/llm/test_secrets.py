@@ -9,11 +9,13 @@ import re
 from collections import Counter
 
 from marketbook.llm import queries
-from marketbook.llm.secrets import find_secrets
-from tests.llm.documents import ODD_ROWS, folder_of, frame
+from marketbook.llm.secrets import find_secrets, redact_secrets
+from tests.llm.documents import ODD_ROWS, folder_of, frame, pairs_of
 
 RANDOM_WORD = "q8Zr2LmX0vTk5NwPy7Hs3GdJ"
 ACCESS_KEY = "AKIA" + "TEST" * 4
+ISSUED_TOKEN = "ghp_" + "Test" * 9
+PRIVATE_KEY = f"-----BEGIN TEST PRIVATE KEY-----\n{RANDOM_WORD}\n{RANDOM_WORD}==\n-----END TEST PRIVATE KEY-----"
 
 STRONG = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -30,6 +32,8 @@ LINKING = {
     f"user=robin{' ' * (300 - len('pwd='))}pwd=hunter2": [("identifier", "robin", True), ("secret", "hunter2", True)],
     f"user=robin{' ' * (301 - len('pwd='))}pwd=hunter2": [],
     f"client_id: {RANDOM_WORD}": [],
+    f"Use {ISSUED_TOKEN}.": [("issued", ISSUED_TOKEN, False)],
+    f"login: robin\n{PRIVATE_KEY}\n": [("identifier", "robin", True), ("private_key", PRIVATE_KEY, True)],
     "é😀 DB_HOST=db.example.com\nPassword = 'opensesame'": [
         ("endpoint", "db.example.com", True),
         ("assign", "Password = 'opensesame", True),
@@ -63,7 +67,7 @@ def test_strong_spans_equal_plain_regular_expressions(spark, tmp_path, sample_te
     parts = ["token", "API_KEY", "ſecret", "toKen", "passwd", *"=: \"'\né😀"]
     parts += ["AKIA", "0123456789AB", "abcdef012345", "x"]
     texts = ["".join(random.Random(seed).choices(parts, k=150)) for seed in range(2000)] + list(sample_texts.values())
-    texts += ["user=a pwd=abcd " * 30_000, "0" * 200_000, "://" * 50_000]
+    texts += ["user=a pwd=abcd " * 30_000, "0" * 200_000, "://" * 50_000, "eyJ-" * 50_000, PRIVATE_KEY[:40] * 9000]
     rows = queries.secret_scan(spark, folder_of(tmp_path, enumerate(texts))).collect()
     assert len(rows) == len(texts) and all(sum(row[f"n_{kind}"] for row in rows) > 50 for kind in STRONG)
     for row in rows:
@@ -77,3 +81,10 @@ def test_odd_rows_each_get_an_empty_list(odd_docs, no_docs):
     rows = find_secrets(odd_docs).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert all(row.spans == [] for row in rows) and find_secrets(no_docs).collect() == []
+
+
+def test_redaction_masks_every_span_and_leaves_other_rows_alone(spark, no_docs):
+    leaky = (20, f"é😀 token = {'ab12' * 8}, user: robin\n\nuser: kim\n\n{PRIVATE_KEY}")
+    masked = (20, "é😀 [ASSIGN], user: [IDENTIFIER]\n\nuser: kim\n\n[PRIVATE_KEY]")
+    assert pairs_of(redact_secrets(frame(spark, [*ODD_ROWS, leaky]))) == sorted([*ODD_ROWS, masked], key=repr)
+    assert pairs_of(redact_secrets(no_docs)) == []
