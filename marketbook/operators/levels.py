@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from marketbook.functions.sql import assign
-from marketbook.functions.times import market_time, to_timestamp
+from marketbook.functions.sql import assign, named
+from marketbook.functions.times import epoch_date, market_time, to_timestamp
+from marketbook.operators.joins import key_set
 
 # What a token's listing adds to its books. It is the market's current row, also for old snapshots.
 LISTING = ("question_id", "question", "tags", "outcome", "winner", "token_id", "market_end_date")
 
+SIDES_PER_SLOT = 250_000
+
 
 def explode_tokens(markets: DataFrame) -> DataFrame:
     """One row per entry of each market's token list, with its `position` from 1 and all of the market's columns.
@@ -27,7 +30,7 @@ def explode_tokens(markets: DataFrame) -> DataFrame:
     )
 
 
-def join_books_to_markets(books: DataFrame, tokens: DataFrame) -> DataFrame:
+def join_books_to_markets(books: DataFrame, tokens: DataFrame, *more_keys: str) -> DataFrame:
     """Each book side with each listing of its token. Books of unknown tokens drop out.
 
     Ladders are still nested here, so the join moves a row per book side and not per level. Adaptive execution splits
@@ -36,7 +39,24 @@ def join_books_to_markets(books: DataFrame, tokens: DataFrame) -> DataFrame:
     timed = assign(
         books, orderbook_timestamp=to_timestamp("timestamp_unix"), retrieve_time=to_timestamp("retrieve_time")
     ).drop("timestamp_unix", "hash")
-    return timed.join(tokens.select(*LISTING), "token_id")
+    return timed.join(tokens.select(*LISTING, *more_keys), [*more_keys, "token_id"])
+
+
+def join_books_by_day(books: DataFrame, tokens: DataFrame, sides_per_slot: int = SIDES_PER_SLOT) -> DataFrame:
+    """The rows of `join_books_to_markets`, brought together by pull day in the same shuffle that joins them.
+
+    Each day is cut into slots of about `sides_per_slot` book sides, over which a much-captured token spreads like any
+    other. Listings are sent to the slots that need them, as found from the books' key columns. The rows stay in their
+    slots only if `spark.sql.requireAllClusterKeysForCoPartition` is off.
+    """
+    dated = assign(books, day=f"coalesce(string({epoch_date('retrieve_time')}), '')")
+    days = key_set(dated.groupBy("day").agg(*named(slots=f"count(*) DIV {sides_per_slot:d} + 1")))
+    slot = "xxhash64(day, pmod(xxhash64(token_id, timestamp_unix), slots))"
+    slotted = assign(dated.join(days, "day"), slot=slot).drop("day", "slots")
+    needed = slotted.select("slot", "token_id").distinct().join(tokens.select(*LISTING), "token_id")
+    # The hint keeps Spark from broadcasting the listings after all, which would undo the shuffle of the books.
+    placed = needed.repartition("slot").hint("merge")
+    return join_books_to_markets(slotted.repartition("slot"), placed, "slot").drop("slot")
 
 
 def explode_levels(sided_books: DataFrame) -> DataFrame:

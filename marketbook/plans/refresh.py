@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbook.operators import typed
 from marketbook.operators.joins import fits_broadcast
-from marketbook.operators.levels import LISTING, explode_levels, join_books_to_markets
+from marketbook.operators.levels import LISTING, explode_levels, join_books_by_day, join_books_to_markets
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData, log_far_times, read_raw, ready_to_parse
 from marketbook.session import with_settings
@@ -22,6 +22,9 @@ from marketbook.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
+# Two sides that are partitioned alike by some of the join keys are joined where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass(frozen=True)
 class Typing:
@@ -65,15 +68,18 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
 def store_levels(data: MarketData, warehouse: str) -> None:
     """Replace the level table, by far the largest, without shuffling a single level.
 
-    Stored books already lie by day, and stay there if the token listings are small enough to broadcast. Otherwise they
-    are brought together by day after the join, while their ladders are still nested. In a session `with_settings` the
-    exploded rows are not sorted either.
+    Stored books already lie by day, and stay there if the token listings are small enough to broadcast. Otherwise one
+    shuffle both joins them and brings them together by day, while their ladders are still nested. In a session
+    `with_settings` the exploded rows are not sorted either.
     """
     listings = data.tokens.select(*LISTING)
-    if data.is_stored(tables.BOOKS) and fits_broadcast(listings):
+    if fits_broadcast(listings):
         sides = join_books_to_markets(data.books, F.broadcast(listings))
+        if not data.is_stored(tables.BOOKS):
+            sides = tables.LEVELS.at(data.spark, warehouse).arrange(sides)
     else:
-        sides = tables.LEVELS.at(data.spark, warehouse).arrange(join_books_to_markets(data.books, listings))
+        by_day = MarketData(with_settings(data.spark, _JOIN_IN_PLACE), data.folder)
+        sides = join_books_by_day(by_day.books, by_day.tokens)
     replace_table(explode_levels(sides), warehouse, tables.LEVELS, arranged=True)
 
 

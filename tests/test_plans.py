@@ -6,7 +6,7 @@ import pytest
 
 from marketbook import cli
 from marketbook.operators import joins
-from marketbook.operators.levels import join_books_to_markets
+from marketbook.operators.levels import explode_levels, join_books_by_day, join_books_to_markets
 from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import refresh_tables
 from marketbook.session import with_settings
@@ -87,21 +87,41 @@ def test_a_hot_token_is_split_in_the_level_join(large_spark, sample_dir):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "level_shuffles"), [(joins.MAX_BROADCAST_BYTES, 0), (1000, 3)])
+def test_joining_by_day_keeps_a_small_day_together_and_spreads_a_hot_token(large_spark, sample_dir):
+    settings = {"requireAllClusterKeysForCoPartition": "false", "adaptive.coalescePartitions.enabled": "false"}
+    spark = with_settings(large_spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+    tokens = MarketData(spark, sample_dir).tokens
+    books = spark.range(0, 3000, 1, 8).selectExpr(
+        f"'{tokens.where('length(token_id) > 9').first().token_id}' AS token_id",
+        "id AS timestamp_unix",
+        "IF(id % 60 = 0, NULL, 86400L) AS retrieve_time",
+        "map(0.5D, 1D) AS orderbook",
+    )
+    joined = join_books_by_day(books, tokens, sides_per_slot=100)
+    places = set(joined.selectExpr("retrieve_time IS NULL", "spark_partition_id()").collect())
+    assert sum(is_small for is_small, _ in places) == 1 and len(places) > 5
+    assert_same_rows(explode_levels(joined), explode_levels(join_books_to_markets(books, tokens)))
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "level_shuffles", "ladder_shuffles"), [(joins.MAX_BROADCAST_BYTES, 0, 0), (1000, 5, 1)]
+)
 def test_a_refresh_shuffles_the_large_tables_only_for_a_large_catalog(
-    large_spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes, level_shuffles
+    large_spark, awkward_dir, tmp_path, monkeypatch, capsys, broadcast_bytes, level_shuffles, ladder_shuffles
 ):
     cli.import_raw(large_spark, awkward_dir, str(tmp_path))
     shuffles, write = {}, Table._write
 
     def note_and_write(table, rows, path):
         shuffles[table.spec.name] = plan_of(rows).count("Exchange hashpartitioning")
+        rows.explain("formatted")
         write(table, rows, path)
 
     monkeypatch.setattr(Table, "_write", note_and_write)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     stored = refresh_tables(large_spark, str(tmp_path))
     assert [shuffles[name] for name in ("markets", "books", "spot", "levels")] == [0, 0, 0, level_shuffles]
+    assert len(re.findall(r"\) Exchange\nInput.*orderbook", capsys.readouterr().out)) == ladder_shuffles
     assert_same_rows(stored.levels, MarketData(large_spark, awkward_dir).levels)
 
 
