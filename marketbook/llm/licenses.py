@@ -5,7 +5,9 @@ paragraph also holds most of one of that family's templates.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, product
+from functools import reduce
+from itertools import product
+from operator import and_, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,8 @@ LEAST_SIMILARITY = 0.8
 _BIAS = ""
 _RIDGE = 1e-4
 _STEPS = 200
+_TELLING_LETTERS = 5
+_LETTERS = r"\p{L}\p{N}"
 
 # A paragraph ends at a blank line, and at a line break after a sentence. Other line breaks only wrap it.
 _PARAGRAPHS = r"split(text, r'(?<=[.!?])\r?\n\s*+|\n[ \t\r]*+\n\s*+')"
@@ -47,12 +51,24 @@ def _plain(text: str) -> str:
 
 
 def _words(text: str) -> str:
-    return rf"regexp_extract_all({_plain(text)}, r'[\p{{L}}\p{{N}}]+', 0)"
+    return f"regexp_extract_all({_plain(text)}, r'[{_LETTERS}]+', 0)"
 
 
-def _contains_any(text: str, parts: Sequence[str]) -> Column:
-    listed, computed_once = F.lit(list(parts)).cast("array<string>"), F.array(F.expr(_plain(text)))
-    return F.exists(computed_once, lambda plain: F.exists(listed, lambda part: plain.contains(part)))
+def _has_phrase(plain: Column, phrase: str) -> Column:
+    """Whether these whole words follow each other. Substring tests come first, as they are quicker than the pattern."""
+    first, *others = words = phrase.split()
+    pattern = f"[^{_LETTERS}]++".join([f"{first}(?<![{_LETTERS}]{first})", *others]) + f"(?![{_LETTERS}])"
+    return reduce(and_, [*map(plain.contains, words), plain.rlike(pattern)])
+
+
+def mentions(text: str, cues: Sequence[str], phrases: Sequence[str] = ()) -> Column:
+    """Whether the text has one of the cues anywhere, or one of the phrases in whole words."""
+
+    def found_in(plain: Column) -> Column:
+        return reduce(or_, [*map(plain.contains, cues), *(_has_phrase(plain, one) for one in phrases)], F.lit(False))
+
+    computed_once = F.array(F.expr(_plain(text)))
+    return F.exists(computed_once, found_in)
 
 
 def _ngrams(text: str) -> str:
@@ -128,25 +144,30 @@ def default_license_model(spark: SparkSession) -> LicenseModel:
     return fit_license_model(examples, license_texts.templates(), license_texts.CUES)
 
 
-def key_words(spark: SparkSession, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> list[str]:
-    """Words of which a paragraph without a cue must have one, if a template is to confirm it.
+def key_phrases(spark: SparkSession, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> list[str]:
+    """Phrases of which a paragraph without a cue must have one, if a template is to confirm it.
 
-    Words are taken from each template, those with a cue and then the longest first, until the n-grams that need none
-    of them are too few to reach the similarity.
+    They are taken from each template until the n-grams that need none of them are too few to reach the similarity.
+    Words with a cue come first, then long words, then pairs of words: a short word alone occurs in too much prose.
     """
     if not 0 < least_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1.")
 
-    def has_cue(word: str) -> bool:
-        return any(cue in word for cue in model.cues)
+    def is_cue_word(gram: str) -> bool:
+        return " " not in gram and any(cue in gram for cue in model.cues)
+
+    def merit(gram: str) -> tuple:
+        words = len(gram.split())
+        return is_cue_word(gram), words == 1 and len(gram) >= _TELLING_LETTERS, words == 2, len(gram), gram
+
+    def without(phrases: set[str], grams: Sequence[str]) -> list[str]:
+        return [gram for gram in grams if not any(f" {phrase} " in f" {gram} " for phrase in phrases)]
 
     templates, taken = [{"template": text} for texts in model.templates.values() for text in texts], set()
     for (grams,) in constant_rows(spark, templates, "template string").selectExpr(_ngrams("template")).collect():
-        left = [gram.split() for gram in grams if taken.isdisjoint(gram.split())]
-        while left and len(left) / len(grams) >= least_similarity:
-            taken.add(max(chain(*left), key=lambda word: (has_cue(word), len(word), word)))
-            left = [words for words in left if taken.isdisjoint(words)]
-    return sorted(word for word in taken if not has_cue(word))
+        while (left := without(taken, grams)) and len(left) / len(grams) >= least_similarity:
+            taken.add(max(left, key=merit))
+    return sorted(phrase for phrase in taken if not is_cue_word(phrase))
 
 
 def _verdicts(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -181,20 +202,16 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, least_similarity: f
     `predicted` and `probability` are the classifier's answer; at a tie, the first family by name. `similarity` is the
     greatest share of the n-grams of one of that family's templates that the paragraph has. `family` is the predicted
     one if that reaches `least_similarity`, and otherwise `unknown`. Each distinct paragraph is classified once.
-    Those with neither a cue nor one of the `key_words` are skipped, since no template could confirm them.
+    Those with neither a cue nor one of the `key_phrases` are skipped, since no template could confirm them.
 
     Texts are read whole. Null and empty ones give no row, repeated rows repeat, and a null id is carried along. Other
     columns are ignored, and an empty table gives no rows.
     """
-    words = key_words(docs.sparkSession, model, least_similarity)
-    has_cue = _contains_any("paragraph", model.cues)
-    # Looking for the words as substrings is much quicker than splitting a paragraph, so that comes first.
-    as_words = F.arrays_overlap(F.expr(_words("paragraph")), F.lit(words).cast("array<string>"))
-    has_key_word = _contains_any("paragraph", words) & as_words
-
-    suspects = docs.where(_contains_any("text", [*model.cues, *words]))
+    phrases = key_phrases(docs.sparkSession, model, least_similarity)
+    has_cue, is_suspect = mentions("paragraph", model.cues), mentions("paragraph", model.cues, phrases)
+    suspects = docs.where(mentions("text", model.cues, phrases))
     split = suspects.selectExpr("doc_id", f"posexplode({_PARAGRAPHS}) AS (place, paragraph)")
-    paragraphs = pin(assign(split.where(has_cue | has_key_word), wording="unhex(sha2(paragraph, 256))"))
+    paragraphs = pin(assign(split.where(is_suspect), wording="unhex(sha2(paragraph, 256))"))
     verdicts = splittable(_verdicts(paragraphs.select("wording", "paragraph").distinct(), model))
     confirmed = F.col("similarity") >= least_similarity
     family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")

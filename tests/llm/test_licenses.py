@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from marketbook.llm import license_texts, queries
-from marketbook.llm.licenses import default_license_model, license_paragraphs, scan_licenses
+from marketbook.llm.licenses import default_license_model, key_phrases, license_paragraphs, mentions, scan_licenses
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, runs_python
 
 UNSEEN = {
@@ -74,6 +74,13 @@ def test_skipping_paragraphs_loses_no_licence(spark, model):
     assert any(all(cue not in paragraph.lower() for cue in model.cues) for paragraph in found)
 
 
+def test_syllables_and_lone_short_words_admit_no_paragraph(spark, model):
+    admitted = ["CC_BY 4.0", "(cc) by\nsa", "No restriction."]
+    skipped = ["Thousands accepted the same.", "sa nd cc", "a baby sat", "unassociated subjects"]
+    docs = frame(spark, enumerate(admitted + skipped)).where(mentions("text", model.cues, key_phrases(spark, model)))
+    assert {row.text for row in docs.collect()} == set(admitted)
+
+
 def test_the_sample_notices_are_found_without_python(spark, sample_dir, sample_texts):
     result = queries.license_scan(spark, sample_dir)
     expected = {
