@@ -27,7 +27,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """The rows, pinned, for joins with a far larger table. They are broadcast only if they fit."""
+    pinned = pin(splittable(rows))
+    return F.broadcast(pinned) if fits_broadcast(pinned) else pinned
+
+
 def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows, pinned, for semi and anti joins with a long history. They are broadcast only if they fit."""
-    distinct = pin(splittable(keys.distinct()))
-    return F.broadcast(distinct) if fits_broadcast(distinct) else distinct
+    """The distinct rows as a `lookup_table`, for semi and anti joins with a long history."""
+    return lookup_table(keys.distinct())
