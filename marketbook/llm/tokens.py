@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from marketbook.llm.arrays import binaries, bounds_of, portions, ranges, rows_of, sliced, utf8
 from marketbook.llm.corpus import one_per_id
@@ -32,6 +31,9 @@ class _WordEncoder:
     """
 
     def __init__(self, definition: str, token_bytes: np.ndarray):
+        # Only packing needs this optional package, so the other operators must import without it.
+        from tokenizers import Tokenizer
+
         self.tokenizer, self.token_bytes = Tokenizer.from_str(definition), token_bytes
         self._forget()
 
