@@ -1,6 +1,7 @@
-"""Preparing a text corpus for language-model training: scans, filters, deduplication and packing.
+"""Preparing a text corpus for language-model training: scans, filters, deduplication, search, mixing and packing.
 
-Every operator takes a DataFrame with an integer `doc_id` and a string `text`, and reads no other column of it.
+An operator takes a DataFrame with an integer `doc_id` and a string `text`, and reads no other column of it. Only mixing
+also reads `source`, and whitening reads `embedding` instead.
 """
 
 import sys

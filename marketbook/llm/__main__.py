@@ -11,15 +11,15 @@ from marketbook.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Apply the named query to a folder's `documents`, and write its result as Parquet."""
+    """Apply the named query to a folder's tables, and write its result as Parquet."""
     found = inspect.getmembers(queries, inspect.isfunction)
     named = {name: query for name, query in found if list(inspect.signature(query).parameters) == ["spark", "data_dir"]}
-    summaries = "".join(f"  {name:18}{inspect.getdoc(query)}\n" for name, query in named.items())
+    summaries = "".join(f"  {name:21}{inspect.getdoc(query)}\n" for name, query in named.items())
     parser = argparse.ArgumentParser(
         "marketbook.llm", epilog=f"queries:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("query", choices=named, metavar="query", help="one of the queries below")
-    parser.add_argument("data_dir", help="folder with documents, and with labels or benchmark if the query needs them")
+    parser.add_argument("data_dir", help="folder with what it reads of documents, labels, benchmark and embeddings")
     parser.add_argument("output", help="new folder for the result")
     arguments = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()

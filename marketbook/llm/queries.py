@@ -1,23 +1,27 @@
-"""Each corpus operator applied to the whole `documents` table of a folder, with a digest of its result."""
+"""Each corpus operator applied to the whole of its table in a folder, with a digest of its result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbook.functions.sql import named
-from marketbook.llm.corpus import read_table
+from marketbook.llm.corpus import read_table, stored
 from marketbook.llm.decontamination import flag_contaminated
 from marketbook.llm.jaccard import JaccardJoin
 from marketbook.llm.licenses import default_license_model, scan_licenses
 from marketbook.llm.line_dedup import remove_repeated_chunks
+from marketbook.llm.mixing import SourceMix, cyclic_weights
 from marketbook.llm.packing import CAPACITY, pack_pieces
 from marketbook.llm.pii import default_pii_model, find_pii
 from marketbook.llm.pii_candidates import CERTAIN_KINDS, KINDS
 from marketbook.llm.quality import clean_lines
+from marketbook.llm.search import ranked_search
 from marketbook.llm.secrets import STRONG_KINDS, find_secrets
 from marketbook.llm.suffix_dedup import remove_repeated_passages
 from marketbook.llm.tokens import token_pieces
 from marketbook.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from marketbook.llm.whitening import fit_whitening, identity_error, whiten
 
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
 
@@ -103,3 +107,39 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(removed) AS bigint) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the terms of each `benchmark` item."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 1.5 times the corpus, with no source read more than twice."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = SourceMix(docs, cyclic_weights(docs, (3, 1, 2)), share=1.5, max_epochs=2)
+    return mix.plan().select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight whitened coordinates of each of the `embeddings`, read as whole numbers, and how well the fit holds."""
+    quantised = "transform(embedding, entry -> if(abs(entry) < double('inf'), floor(1024 * double(entry)), NULL))"
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", *named(embedding=f"transform({quantised}, entry -> try_add(entry, 100000))")
+    )
+    model = fit_whitening(vectors, components=8)
+
+    # The squared distance from the mean, times the square of n. It is exact, or null if 64 bits cannot hold it.
+    sums = F.lit([f"{total:.0f}" for total in model.sums]).try_cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(model.n)), total))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    whitened = stored(whiten(vectors.withColumn("deviation", deviation), model), "whitened")
+    shares = F.lit([variance / model.total_variance for variance in model.variances]).cast("array<double>")
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(embedding) AS (place, whitened)").select(
+        "vec_id",
+        *named(component="place + 1", n=f"{model.n:d}L"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )
