@@ -4,7 +4,8 @@ The two kinds of skipping are those of Wang et al., "Leveraging set relations in
 
 - In the index, postings are skipped in blocks by their position; see `jaccard_index`.
 - In the answers, a set that is much like a *pivot* joins a *family* and is kept as its difference from that pivot.
-  Only pivots are intersected. Each member's overlaps are derived from its pivot's; see `jaccard_answers`.
+  Only pivots are intersected. Each member's overlaps are derived from its pivot's; see `jaccard_answers`. In a large
+  family, the differences have an index of their own; see `jaccard_differences`.
 
 First, every shingle of the corpus is counted. That orders the index, and gives each set its `reach`: the size of the
 largest set that it could be linked with, given how many of its shingles no other has. Equal sets count as one
@@ -12,7 +13,7 @@ throughout. Which sets become pivots affects only the work.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,18 @@ from pyspark.sql import functions as F
 from marketbook.functions.sql import assign, named
 from marketbook.llm.arrays import ODD, binaries, lists, mix, reduce_rows, sliced
 from marketbook.llm.corpus import one_per_id, stored
-from marketbook.llm.jaccard_answers import EDGE, LINK, compare_bundles, differences, every_link, spanning_edges
+from marketbook.llm.jaccard_answers import (
+    DIFFERENCE,
+    EDGE,
+    LINK,
+    as_other,
+    compare_bundles,
+    differences,
+    every_link,
+    of_numbers,
+    spanning_edges,
+)
+from marketbook.llm.jaccard_differences import bundles_needed, compare_lists, long_lists, shortlists
 from marketbook.llm.jaccard_index import candidate_families
 from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys
 from marketbook.llm.shingles import shingle_sets
@@ -33,12 +45,10 @@ from marketbook.sources.scratch import pin
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# A family is compared in bundles of about this many differing shingles. A member counts as at least 256 of them.
-SHINGLES_PER_BUNDLE = 1 << 16
-
 _HOT_SHINGLE = 8192
 _HINTS = 6
 _PAIR = ["family", "other_family"]
+_IN_REACH = "size <= other_reach AND other_size <= reach"
 
 
 def _summaries(width: int, hot: Frequencies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,18 +108,39 @@ def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
     return both.groupBy("set_id").agg(*named(pivot_id="if(any(set_id = pivot_id), set_id, max(pivot_id))"))
 
 
-def _as_other(bundles: DataFrame) -> DataFrame:
-    return bundles.toDF(*(f"other_{name}" for name in bundles.columns))
+def _larger_first(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of families that may have a link between different nodes, and whether one of the two is `large`.
+
+    The one with more bundles becomes `family`.
+    """
+    summary = named(parts="max(parts)", size="min(size)", reach="max(reach)", low="min(node)", high="max(node)")
+    families = splittable(members.groupBy("family").agg(*summary))
+    possible = pairs.join(families, "family").join(as_other(families), "other_family").where(_IN_REACH)
+    turned = named(
+        family="if(parts >= other_parts, family, other_family)",
+        other_family="if(parts >= other_parts, other_family, family)",
+        large="greatest(parts, other_parts) > 1",
+    )
+    return pin(possible.where("least(low, other_low) < greatest(high, other_high)").select(*turned))
+
 
+def _tiles(pairs: DataFrame, bundles: DataFrame, other_bundles: DataFrame) -> DataFrame:
+    """The first bundle of each `family` with the other bundles of its `other_family`, if their sizes allow a link."""
+    ones, others = (some.select("family", "part", "size", "reach") for some in (bundles, other_bundles))
+    tiles = pairs.join(ones.where("part = 0"), "family").join(as_other(others), "other_family")
+    return tiles.where(_IN_REACH).select(*_PAIR, "part", "other_part")
 
-def _tiles(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
-    """The `part` and `other_part` of each two bundles of the paired families whose sizes allow a link.
 
-    Bundles are paired by number before they are fetched, so that the tiles of a large family go to many tasks.
-    """
-    numbered = bundles.select("family", "part", "size", "reach")
-    tiles = pairs.join(numbered, "family").join(_as_other(numbered), "other_family")
-    return tiles.where("size <= other_reach AND other_size <= reach").select(*_PAIR, "part", "other_part")
+def _groups(edges: DataFrame) -> DataFrame:
+    """The `component` of each `node` of the edges."""
+    edges = pin(edges.distinct())
+    # Components take the fewer passes the more edges each task sees, up to the chunk that it can hold.
+    return splittable(pin(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1))))
+
+
+def _contracted(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with their `node` replaced by its group, if it has one."""
+    return assign(rows.join(groups, "node", "left"), node="coalesce(component, node)").drop("component")
 
 
 class JaccardJoin:
@@ -151,55 +182,73 @@ class JaccardJoin:
         rest are `loose`. A family is named after a member, and is cut into as many bundles (`part`) as its size takes.
         """
         paired = proposals.join(self._texts, "set_id").join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
-        schema = "set_id bigint, pivot_id bigint, linked boolean, changed array<bigint>"
-        members = paired.mapInArrow(partial(differences, self._width, self._percent), schema)
+        members = paired.mapInArrow(partial(differences, self._width, self._percent), DIFFERENCE)
         kind = "CASE WHEN linked THEN 'linked' WHEN reach < size THEN 'apart' ELSE 'loose' END"
-        members = pin(assign(members.join(self._sizes, "set_id"), kind=kind))
-        families = members.groupBy("pivot_id", "kind").agg(
-            *named(family="min(set_id)", parts=f"sum(greatest(size(changed), 256)) DIV {SHINGLES_PER_BUNDLE} + 1")
-        )
+        members = pin(assign(members.join(self._sizes, "set_id").where("size(changed) < size"), kind=kind))
+        families = members.groupBy("pivot_id", "kind").agg(*named(family="min(set_id)", parts=bundles_needed()))
         members = members.join(splittable(families), ["pivot_id", "kind"])
-        return pin(assign(members, part="pmod(xxhash64(set_id), parts)", node="if(linked, family, set_id)"))
+        part = "if(set_id = pivot_id, 0, pmod(xxhash64(set_id), parts))"
+        return pin(assign(members, part=part, node="if(linked, family, set_id)"))
 
     def _pairs(self, *kinds: str) -> DataFrame:
         """The candidate pairs of families, and each family of these kinds with itself."""
         within = self._members.where(F.col("kind").isin(*kinds)).selectExpr("family", "family AS other_family")
         return self._candidates.union(within.distinct())
 
-    def _bundles(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The bundles of all families, with their least `size` and greatest `reach`. A lone set is its own pivot."""
-        content = named(size="min(size)", reach="max(reach)", members="collect_list((set_id, changed))")
-        bundled = members.groupBy("family", "part", "pivot_id").agg(*content)
+    def _everyone(self, pairs: DataFrame) -> DataFrame:
+        """The members of all families, and each lone set of the pairs as the pivot of a family of its own."""
         involved = pairs.selectExpr("explode(array(family, other_family)) AS set_id").distinct()
         loners = involved.join(self._members, "set_id", "left_anti").join(self._sizes, "set_id")
-        alone = "array(struct(set_id, CAST(array() AS array<bigint>) AS changed))"
-        bundles = bundled.union(loners.selectExpr("set_id", "0", "set_id AS pivot_id", "size", "reach", alone))
+        itself = dict.fromkeys(["family", "pivot_id", "node"], "set_id")
+        alone = assign(loners, **itself, linked="true", part="0L", parts="1L", changed="CAST(array() AS array<bigint>)")
+        return stored(self._members.drop("kind").unionByName(alone), "members")
+
+    def _bundles(self, members: DataFrame) -> DataFrame:
+        """The bundles of the members, who go by their `node`, with their least `size` and greatest `reach`."""
+        content = named(size="min(size)", reach="max(reach)", members="collect_list((node, changed))")
+        bundles = members.groupBy("family", "part", "pivot_id", "linked").agg(*content)
         return stored(bundles.join(self._texts.toDF("pivot_id", "pivot"), "pivot_id").drop("pivot_id"), "bundles")
 
     def _compare(self, tiles: DataFrame, bundles: DataFrame, read: Callable, names: Sequence[str]) -> DataFrame:
         """The columns `names` that `read` takes from each of the tiles."""
         content = bundles.select("family", "part", "pivot", "members")
-        filled = tiles.join(content, ["family", "part"]).join(_as_other(content), ["other_family", "other_part"])
+        filled = tiles.join(content, ["family", "part"]).join(as_other(content), ["other_family", "other_part"])
         compare = partial(compare_bundles, self._width, self._percent, read, names)
-        schema = ", ".join(f"{name} bigint" for name in names)
-        return assign(filled, same_family="family = other_family").mapInArrow(compare, schema)
+        return assign(filled, same="family = other_family").mapInArrow(compare, of_numbers(names))
 
-    def _edges(self) -> DataFrame:
-        """Edges that connect the same sets as all links do. A `linked` family is one node, and so is any other set.
+    def _shortlists(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The `shortlists` of each large `family`, as the host of its own members and those of its other families.
 
-        One link is enough between two nodes. So the first bundles of each pair of families are compared first, and the
-        others only if that did not settle it.
+        A guest's difference from the host's pivot follows from its own and from that between the two pivots.
         """
-        pairs = self._pairs("loose")
-        bundles = self._bundles(assign(self._members, set_id="node"), pairs)
-        first = pin(self._compare(_tiles(pairs, bundles.where("part = 0")), bundles, spanning_edges, EDGE).distinct())
-
-        settled = first.selectExpr("least(node, other) AS family", "greatest(node, other) AS other_family")
-        of_many_nodes = self._members.where("NOT linked").select("family").distinct()
-        for end in _PAIR:
-            settled = settled.join(splittable(of_many_nodes.toDF(end)), end, "left_anti")
-        remaining = _tiles(pairs.join(settled, _PAIR, "left_anti"), bundles).where("part > 0 OR other_part > 0")
-        return pin(first.union(self._compare(remaining, bundles, spanning_edges, EDGE)).distinct())
+        pivots = members.select("family", "pivot_id").distinct().join(self._texts.toDF("pivot_id", "text"), "pivot_id")
+        stays = pairs.selectExpr("family AS pivot_id", "explode(array(family, other_family)) AS set_id").distinct()
+        stays = stays.join(pivots.selectExpr("family AS set_id", "text"), "set_id")
+        stays = stays.join(pivots.selectExpr("family AS pivot_id", "text AS pivot"), "pivot_id")
+        shifts = stays.mapInArrow(partial(differences, self._width, self._percent), DIFFERENCE)
+        hosted = members.join(shifts.selectExpr("set_id AS family", "pivot_id AS host", "changed AS shift"), "family")
+        changed = "array_except(changed, shift) || array_except(shift, changed) AS changed"
+        return shortlists(stored(hosted.selectExpr("host", "set_id", "node", "size", changed), "guests"), self._percent)
+
+    def _contractions(self) -> Iterator[DataFrame]:
+        """Groups of nodes, then of those groups and so on, until they connect the same sets as all links do.
+
+        At first a `linked` family is one node, and so is any other set. Comparing the first bundles finishes the small
+        families and connects what is densely linked in the large ones. What is still apart then goes to the index of
+        differences, whose long lists are in turn contracted by their first lanes before the others are compared.
+        """
+        members = self._everyone(self._pairs("loose"))
+        pairs, bundles = _larger_first(self._pairs("loose"), members), self._bundles(members)
+        tiles = _tiles(pairs, bundles, bundles.where("part = 0 OR NOT linked"))
+        yield (groups := _groups(self._compare(tiles, bundles, spanning_edges, EDGE)))
+
+        members = _contracted(members, groups)
+        unsettled = _larger_first(pairs.where("large").select(*_PAIR), members)
+        if not unsettled.isEmpty():
+            lists = self._shortlists(unsettled, members)
+            yield (groups := _groups(compare_lists(lists, self._percent, spanning_edges, EDGE, first_lanes_only=True)))
+            if not (unfinished := pin(_contracted(long_lists(lists), groups))).isEmpty():
+                yield _groups(compare_lists(unfinished, self._percent, spanning_edges, EDGE))
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `set_id`: the least id of the documents with the same set."""
@@ -210,9 +259,13 @@ class JaccardJoin:
 
         The result itself grows with the square of a group of near copies. `components` does not.
         """
-        pairs = self._pairs("linked", "loose")
-        bundles = self._bundles(self._members, pairs)
-        return self._compare(_tiles(pairs, bundles), bundles, every_link, LINK)
+        candidates = self._pairs("linked", "loose")
+        members = assign(self._everyone(candidates), node="set_id")
+        pairs, bundles = _larger_first(candidates, members), self._bundles(members.where("parts = 1"))
+        links = self._compare(_tiles(pairs, bundles, bundles), bundles, every_link, LINK)
+        if (large := pairs.where("large")).isEmpty():
+            return links
+        return links.union(compare_lists(self._shortlists(large, members), self._percent, every_link, LINK)).distinct()
 
     def link_counts(self) -> DataFrame:
         """Each `doc_id` with `n_links`, the number of other documents that it is linked with, its copies included."""
@@ -227,12 +280,9 @@ class JaccardJoin:
 
         The sets that are linked with a pivot are connected through it, so the pairs among them are never looked at.
         """
-        edges = self._edges()
-        # Components take the fewer passes the more edges each task sees, up to the chunk that it can hold.
-        groups = splittable(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1)))
         placed = self._membership.join(self._members.select("set_id", "node"), "set_id", "left")
-        placed = assign(placed, node="coalesce(node, set_id)").join(groups, "node", "left")
-        placed = pin(placed.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component"))
+        placed = reduce(_contracted, self._contractions(), assign(placed, node="coalesce(node, set_id)"))
+        placed = pin(placed.selectExpr("doc_id", "n_shingles", "node AS component"))
         names = placed.groupBy("component").agg(*named(component_id="min(doc_id)"))
         return placed.join(splittable(names), "component").select("doc_id", "n_shingles", "component_id")
 

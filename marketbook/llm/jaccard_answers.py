@@ -4,23 +4,35 @@ Two bundles of such sets are compared in one tile. That takes one intersection,
 work on the few shingles in which the members differ from them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from marketbook.llm.arrays import bounds_of, lists, sliced
 from marketbook.llm.shingles import contains, separate_sets
 
 LINK = ("set_id", "other_set_id", "n_shared", "n_either")
 EDGE = ("node", "other")
+DIFFERENCE = "set_id bigint, pivot_id bigint, linked boolean, changed array<bigint>"
 
 _NUMBERS_AT_ONCE = 1 << 16
 
 
+def of_numbers(names: Sequence[str]) -> str:
+    """The schema of `LINK` or `EDGE`."""
+    return ", ".join(f"{name} bigint" for name in names)
+
+
+def as_other(rows: DataFrame) -> DataFrame:
+    """The rows as the second side of a pair."""
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
 def differences(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles that only a set or only its proposed pivot has, if they are fewer than the set's own."""
+    """The `DIFFERENCE` of each `text` from its `pivot`: the shingles that only one of the two has."""
     for batch in sliced(batches, "text", "pivot"):
         own, pivots = (separate_sets(batch[name], width) for name in ("text", "pivot"))
         changes = [np.setxor1d(one, other, assume_unique=True) for one, other in zip(own, pivots)]
@@ -32,13 +44,12 @@ def differences(width: int, percent: int, batches: Iterator[pa.RecordBatch]) ->
             "linked": 100 * shared >= percent * (shared + n_changed),
             "changed": lists(np.concatenate(changes).view(np.int64), bounds_of(n_changed)),
         }
-        yield pa.record_batch(columns).filter(n_changed < size)
+        yield pa.record_batch(columns)
 
 
 class _Bundle(NamedTuple):
     """Members of one family. Each of `changed` is added to the pivot (`sign` 1) or taken from it (-1) by a `member`."""
 
-    pivot: np.ndarray
     set_ids: np.ndarray
     member: np.ndarray
     changed: np.ndarray
@@ -54,37 +65,36 @@ class _Bundle(NamedTuple):
         signs[self.member[listed], np.searchsorted(shingles, self.changed[listed])] = self.sign[listed]
         return signs
 
+    def agreement(self, other: "_Bundle") -> np.ndarray | int:
+        """For each two members, the shingles that both change alike, less those that they change in opposite ways."""
+        if len(self.changed) and len(other.changed) and len(both := np.intersect1d(self.changed, other.changed)):
+            return (self.signs_at(both) @ other.signs_at(both).T).astype(np.int64)
+        return 0
+
 
-def _bundle(pivot: np.ndarray, members: pa.ListScalar) -> _Bundle:
-    set_ids, changes = members.values.flatten()
+def _bundle(members: pa.ListScalar, pivot: np.ndarray | None = None) -> _Bundle:
+    """Members that have their id first and their changes last. Without a pivot, every change counts as an addition."""
+    set_ids, *_, changes = members.values.flatten()
     changed = changes.flatten().to_numpy().view(np.uint64)
     member = np.repeat(np.arange(len(changes)), np.diff(changes.offsets.to_numpy()))
-    return _Bundle(pivot, set_ids.to_numpy(), member, changed, np.where(contains(pivot, changed), -1, 1))
-
-
-def _overlaps(one: _Bundle, other: _Bundle) -> np.ndarray:
-    """How many shingles each member of one bundle shares with each of the other, starting from the pivot's answers."""
-    of_pivot = contains(one.pivot, other.pivot).sum() + other.gain(contains(one.pivot, other.changed))
-    overlaps = of_pivot + one.gain(contains(other.pivot, one.changed))[:, None]
-    if len(one.changed) and len(other.changed) and len(both := np.intersect1d(one.changed, other.changed)):
-        overlaps += (one.signs_at(both) @ other.signs_at(both).T).astype(np.int64)
-    return overlaps
+    taken = np.zeros(len(changed), bool) if pivot is None else contains(pivot, changed)
+    return _Bundle(set_ids.to_numpy(), member, changed, np.where(taken, -1, 1))
 
 
 class Tile(NamedTuple):
-    """The members of two bundles, and matrices over all their pairs."""
+    """The members of two bundles, and matrices over all their pairs. If it is `mirrored`, each pair comes up twice."""
 
     ones: np.ndarray
     others: np.ndarray
-    same_family: bool
+    mirrored: bool
     linked: np.ndarray
     shared: np.ndarray
     either: np.ndarray
 
 
 def every_link(tile: Tile) -> np.ndarray:
-    """The columns of `LINK`. Within a family each pair comes up in both orders, and counts in one."""
-    row, column = np.nonzero(tile.linked & ((tile.ones[:, None] < tile.others) | (not tile.same_family)))
+    """The columns of `LINK`. A pair that comes up in both orders counts in one."""
+    row, column = np.nonzero(tile.linked & ((tile.ones[:, None] < tile.others) | (not tile.mirrored)))
     ends = np.sort([tile.ones[row], tile.others[column]], axis=0)
     return np.array([*ends, tile.shared[row, column], tile.either[row, column]])
 
@@ -99,22 +109,49 @@ def spanning_edges(tile: Tile) -> np.ndarray:
     return edges[:, edges[0] != edges[1]]
 
 
+def _read_tiles(tiles: Iterable[Tile], read: Callable, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    found, waiting = [], 0
+    for tile in tiles:
+        if tile.linked.any():
+            found.append(read(tile))
+            waiting += found[-1].size
+        if waiting > _NUMBERS_AT_ONCE:
+            yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
+            found, waiting = [], 0
+    if found:
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
+
+
+def _bundle_tiles(width: int, percent: int, batch: pa.RecordBatch) -> Iterator[Tile]:
+    pivots = zip(separate_sets(batch["pivot"], width), separate_sets(batch["other_pivot"], width))
+    for row, (pivot, other_pivot) in enumerate(pivots):
+        one, other = _bundle(batch["members"][row], pivot), _bundle(batch["other_members"][row], other_pivot)
+        of_pivot = contains(pivot, other_pivot).sum() + other.gain(contains(pivot, other.changed))
+        shared = of_pivot + one.gain(contains(other_pivot, one.changed))[:, None] + one.agreement(other)
+        either = len(pivot) + len(other_pivot) + one.gain(True)[:, None] + other.gain(True) - shared
+        linked = 100 * shared >= percent * either
+        yield Tile(one.set_ids, other.set_ids, batch["same"][row].as_py(), linked, shared, either)
+
+
+def _lane_tiles(percent: int, batch: pa.RecordBatch) -> Iterator[Tile]:
+    for members, other_members, same in zip(batch["members"], batch["other_members"], batch["same"].to_pylist()):
+        one, other = _bundle(members), _bundle(other_members)
+        sizes = np.add.outer(*(lane.values.field("size").to_numpy() for lane in (members, other_members)))
+        shared = (sizes - np.add.outer(one.gain(True), other.gain(True))) // 2 + one.agreement(other)
+        yield Tile(one.set_ids, other.set_ids, same, 100 * shared >= percent * (sizes - shared), shared, sizes - shared)
+
+
 def compare_bundles(
     width: int, percent: int, read: Callable, names: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """What `read` takes from the tile of each row's two bundles."""
+    """What `read` takes from the tile of each row's two bundles, starting from the overlap of their two pivots."""
     for batch in sliced(batches, "pivot", "other_pivot"):
-        ones = map(_bundle, separate_sets(batch["pivot"], width), batch["members"])
-        others = map(_bundle, separate_sets(batch["other_pivot"], width), batch["other_members"])
-        found, waiting = [], 0
-        for one, other, same_family in zip(ones, others, batch["same_family"].to_pylist()):
-            shared = _overlaps(one, other)
-            either = len(one.pivot) + len(other.pivot) + one.gain(True)[:, None] + other.gain(True) - shared
-            if (linked := 100 * shared >= percent * either).any():
-                found.append(read(Tile(one.set_ids, other.set_ids, same_family, linked, shared, either)))
-                waiting += found[-1].size
-            if waiting > _NUMBERS_AT_ONCE:
-                yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
-                found, waiting = [], 0
-        if found:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), list(names))
+        yield from _read_tiles(_bundle_tiles(width, percent, batch), read, names)
+
+
+def compare_lanes(
+    percent: int, read: Callable, names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Like `compare_bundles`, for members that all differ from one pivot. Their sizes then make the pivot needless."""
+    for batch in batches:
+        yield from _read_tiles(_lane_tiles(percent, batch), read, names)

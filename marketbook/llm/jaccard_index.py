@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 
 from marketbook.functions.sql import assign, named
 from marketbook.llm.arrays import bounds_of, portions, ranges, rows_of, run_bounds, sliced, whole_groups
+from marketbook.llm.corpus import stored
 from marketbook.llm.occurrences import Frequencies, counts_from
 from marketbook.llm.shingles import shingle_sets
+from marketbook.operators.joins import lookup_table
 
 POSTINGS_PER_LIST = 50_000
 
@@ -72,6 +74,24 @@ def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _probe(postings)
 
 
+def bounded_lists(postings: DataFrame) -> DataFrame:
+    """The postings by `list_id`, with about twice `POSTINGS_PER_LIST` on a list at most.
+
+    A longer list is cut into lanes, and each two lanes make a list. Only a posting that reaches its own size can be the
+    smaller set of a pair. The others get lanes of their own, which are not paired with each other.
+    """
+    lanes = named(
+        probing=f"ceil(count_if(reach >= size) / {POSTINGS_PER_LIST})",
+        probed=f"ceil(count_if(reach < size) / {POSTINGS_PER_LIST})",
+    )
+    crowded = lookup_table(postings.where(f"n > {POSTINGS_PER_LIST}").groupBy("shingle").agg(*lanes))
+    own = "if(reach >= size, pmod(xxhash64(family), probing), probing + pmod(xxhash64(family), probed))"
+    partners = "explode_outer(sequence(0, probing + if(reach >= size, probed, 0) - 1))"
+    paired = assign(postings.join(crowded, "shingle", "left").where("probing IS DISTINCT FROM 0"), other=partners)
+    list_id = f"xxhash64(shingle, least({own}, other), greatest({own}, other)) AS list_id"
+    return paired.selectExpr(list_id, "family", "size", "reach")
+
+
 def candidate_families(sets: DataFrame, hot: Frequencies, buckets: int, width: int, percent: int) -> DataFrame:
     """The pairs `family` < `other_family` between which a link is possible. No linked pair is missing.
 
@@ -80,12 +100,7 @@ def candidate_families(sets: DataFrame, hot: Frequencies, buckets: int, width: i
     """
     index = partial(_postings, width, percent, hot, buckets)
     postings = sets.mapInArrow(index, "shingle bigint, n bigint, family bigint, size int, reach int")
-    pooled = postings.groupBy("shingle", "n", "family").agg(*named(size="min(size)", reach="max(reach)"))
-
-    # A frequent shingle has several lists. A family joins all of them only if it can have the smaller set of a pair.
-    lanes = f"(n DIV {POSTINGS_PER_LIST} + 1)"
-    joined = f"IF(reach >= size, sequence(0, {lanes} - 1), array(pmod(xxhash64(family), {lanes})))"
-    postings = assign(pooled, lane=f"explode({joined})")
-    postings = postings.selectExpr("xxhash64(shingle, lane) AS list_id", "family", "size", "reach")
+    pooled = postings.where("n > 0").groupBy("shingle", "n", "family").agg(*named(size="min(size)", reach="max(reach)"))
+    postings = bounded_lists(stored(pooled, "postings"))
     lists = postings.repartition("list_id").sortWithinPartitions("list_id", "size", postings["reach"].desc())
     return lists.mapInArrow(_probe_lists, "family bigint, other_family bigint").distinct()

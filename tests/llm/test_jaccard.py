@@ -1,12 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from marketbook.llm import jaccard, jaccard_index, occurrences, queries
+from marketbook.llm import jaccard, jaccard_differences, jaccard_index, occurrences, queries
 from marketbook.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose, reworded
 
@@ -42,7 +43,7 @@ def tangled_texts() -> dict[int, str]:
 @pytest.mark.parametrize(("width", "percent", "split"), [(5, 75, False), (2, 86, True)])
 def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, split):
     if split:
-        monkeypatch.setattr(jaccard, "SHINGLES_PER_BUNDLE", 2000)
+        monkeypatch.setattr(jaccard_differences, "SHINGLES_PER_BUNDLE", 2000)
         monkeypatch.setattr(jaccard, "_HOT_SHINGLE", 40)
         monkeypatch.setattr(occurrences, "_KEYS_PER_BUCKET", 500)
         monkeypatch.setattr(jaccard_index, "POSTINGS_PER_LIST", 5)
@@ -80,25 +81,64 @@ def tile_counts(monkeypatch) -> list[int]:
         return compare(join, tiles, *others)
 
     monkeypatch.setattr(JaccardJoin, "_compare", count_and_compare)
-    monkeypatch.setattr(jaccard, "SHINGLES_PER_BUNDLE", 2048)
+    monkeypatch.setattr(jaccard_differences, "SHINGLES_PER_BUNDLE", 2048)
     return counts
 
 
-def test_pages_of_one_template_are_not_compared_if_each_has_too_much_of_its_own(spark, tile_counts):
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """How many pairs of sets each round of comparisons in the index of differences had."""
+    counts, lane_pairs = [], jaccard_differences.lane_pairs
+
+    def pair_and_count(*arguments):
+        tiles = lane_pairs(*arguments)
+        counts.append(tiles.selectExpr("coalesce(sum(n * other_n), 0)").first()[0])
+        return tiles
+
+    monkeypatch.setattr(jaccard_differences, "lane_pairs", pair_and_count)
+    return counts
+
+
+def test_template_pages_meet_only_if_enough_of_their_fields_agree(spark, pair_counts):
+    chance, template = random.Random(1), prose(1, 200).split()
+    pages = [[f"field{field}value{chance.randrange(200)}" for field in range(8)] for _ in range(4000)]
+    texts = [" ".join(page[at // 25] if at % 25 == 12 else word for at, word in enumerate(template)) for page in pages]
+
+    # Of 196 shingles, 156 are the template's and five belong to each field, so a link takes three equal fields.
+    groups, first_with = [{doc_id} for doc_id in range(len(pages))], {}
+    for doc_id, page in enumerate(pages):
+        for fields in combinations(page, 3):
+            for member in (joined := groups[doc_id] | groups[first_with.setdefault(fields, doc_id)]):
+                groups[member] = joined
+    found = JaccardJoin(frame(spark, enumerate(texts))).components().collect()
+    assert [row.component_id for row in sorted(found)] == list(map(min, groups)) != list(range(len(pages)))
+    assert 0 < sum(pair_counts) < 5 * len(pages)
+
+
+def test_a_hot_list_is_split_into_bounded_lists_that_keep_every_possible_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_index, "POSTINGS_PER_LIST", 40)
+    postings = spark.sql("SELECT 7L AS shingle, 400 AS n, id AS family, 9 AS size, 8 + id % 2 AS reach FROM range(400)")
+    lists = jaccard_index.bounded_lists(postings).groupBy("list_id").agg({"family": "collect_list"}).collect()
+    met = {pair for _, families in lists for pair in combinations(sorted(families), 2)}
+    assert max(len(families) for _, families in lists) < 120
+    assert met >= {(one, other) for one, other in combinations(range(400), 2) if one % 2 or other % 2}
+
+
+def test_pages_of_one_template_are_not_compared_if_each_has_too_much_of_its_own(spark, tile_counts, pair_counts):
     texts = {seed: f"{prose(1, 170)} {prose(100 + seed, 30 + seed % 9)}" for seed in range(300)}
     components = JaccardJoin(frame(spark, texts.items())).components()
     assert sorted(map(tuple, components.collect())) == sorted(brute_force(texts)[1])
-    assert sum(tile_counts) == 0
+    assert sum(tile_counts) == sum(pair_counts) == 0
 
 
-def test_one_link_settles_two_families_of_near_copies(spark, monkeypatch, tile_counts):
+def test_one_link_settles_two_families_of_near_copies(spark, monkeypatch, tile_counts, pair_counts):
     def two_pivots(sets, _):
         return sets.selectExpr("set_id", "set_id % 2 AS pivot_id")
 
     monkeypatch.setattr(jaccard, "_proposed_pivots", two_pivots)
     texts = {seed: f"{prose(1, 200)} page{seed}" for seed in range(300)}
     assert {row.component_id for row in JaccardJoin(frame(spark, texts.items())).components().collect()} == {0}
-    assert tile_counts == [1, 0]
+    assert (tile_counts, pair_counts) == ([1], [])
 
 
 def test_odd_rows_stay_and_their_copies_go(spark):
