@@ -1,51 +1,44 @@
-"""Finding and dropping the documents that contain a passage of a benchmark, even a reformatted or edited one."""
+"""Finding and dropping the documents that contain a passage of a benchmark, even a reformatted or edited one.
 
-from functools import reduce
+A benchmark is a table of `item_id` and `text`, which is indexed with the default `Tolerance`, or a `BenchmarkIndex`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.functions.sql import assign, named
-from marketbook.llm.corpus import per_text, stored
-from marketbook.llm.qgram_filter import OVERLAPS, BenchmarkIndex, Tolerance
+from marketbook.functions.sql import named
+from marketbook.llm.benchmark_index import BenchmarkIndex
+from marketbook.llm.corpus import stored
 from marketbook.operators.joins import key_set
-from marketbook.sources.scratch import pin
+from marketbook.sources.scratch import scratch_folder
 
-# Every task gets about this much of the benchmark at a time. A larger one takes several passes over the corpus.
-BLOCK_CHARS = 2_000_000
 
-_SLICE_BYTES = 1 << 20
-
-
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row per document and item of `benchmark` (`item_id`, `text`) of which the document holds a passage.
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """One row per document and item of the benchmark of which the document holds a passage.
 
     Case, spacing and punctuation play no part. A row has `doc_id`, `text_hash`, `item_id`, the `start` and `end` of the
     code points that hold the passages (give or take the edits), the fewest `edits` of one, and `coverage`, the share
-    of the item's passages that were found. The corpus is never shuffled.
+    of the item's passages that were found. The corpus is read once, however large the benchmark is.
+
+    Texts of any length are searched whole, on either side. One that is null or has no letter or digit matches nothing.
+    Rows that are equal in id and text count once, and a null id is carried along. Other columns are ignored, and if
+    either table is empty there are no rows.
+    """
+    if isinstance(benchmark, DataFrame):
+        benchmark = BenchmarkIndex.build(benchmark, scratch_folder(docs.sparkSession, "benchmark-index"))
+    extent = named(start="int(min(start))", end="int(max(end))", edits="int(min(edits))")
+    found = stored(benchmark.occurrences(docs), "occurrences").groupBy("doc_id", "text_hash", "passage").agg(*extent)
+    by_item = found.join(benchmark.passages(), "passage").groupBy("doc_id", "text_hash", "item_id", "item_hash")
+    return by_item.agg(*extent, *named(coverage="sum(times) / max(n_passages)")).drop("item_hash")
 
-    Each row is searched on its own and whole, so repeated rows repeat and a null id is carried along. Null and empty
-    texts match nothing, on either side, and a repeated item counts once. Other columns are ignored, and if either table
-    is empty there are no rows.
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """Each row's `doc_id`, whether that id is `contaminated`, its sorted `item_ids` and their greatest `coverage`.
+
+    A null or empty text is clean, and a long one is searched whole. Rows that share an id, null included, each get the
+    findings of all of them. Other columns are ignored. No documents give no rows, and an empty benchmark flags nothing.
     """
-    items = benchmark.select("item_id", "text").where("text != ''").distinct()
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    items = assign(items, block=f"pmod(xxhash64(item_id, text), {blocks})")
-    items = pin(assign(items, item="row_number() OVER (PARTITION BY block ORDER BY text, item_id) - 1"))
-
-    found = []
-    for block in range(blocks):
-        some = items.where(F.col("block") == block)
-        index = BenchmarkIndex([text for _, text in sorted(some.select("item", "text").collect())], tolerance)
-        overlaps = F.inline(per_text(index.overlaps, OVERLAPS, _SLICE_BYTES))
-        hits = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), overlaps), "overlaps")
-        found.append(hits.join(some.select("item", "item_id"), "item"))
-    return reduce(DataFrame.union, found).select("doc_id", "text_hash", "item_id", "start", "end", "edits", "coverage")
-
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Each row's `doc_id`, whether that id is `contaminated`, its sorted `item_ids` and their greatest `coverage`."""
-    overlaps = benchmark_overlaps(docs, benchmark, tolerance).groupBy(F.col("doc_id").alias("found_in"))
+    overlaps = benchmark_overlaps(docs, benchmark).groupBy(F.col("doc_id").alias("found_in"))
     found = overlaps.agg(*named(item_ids="sort_array(collect_set(item_id))", coverage="max(coverage)"))
     flags = named(
         contaminated="coverage IS NOT NULL", item_ids="coalesce(item_ids, array())", coverage="coalesce(coverage, 0D)"
@@ -53,8 +46,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     return docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left").select("doc_id", *flags)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows, with all their columns, whose text holds no passage of the benchmark. An empty one drops nothing."""
-    found = key_set(benchmark_overlaps(docs, benchmark, tolerance).select("doc_id", "text_hash"))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame | BenchmarkIndex) -> DataFrame:
+    """The rows, with all their columns whatever their names, whose text holds no passage of the benchmark.
+
+    Each row is judged by its own whole text, with or without an id, so repeated rows stay or go together. Null and
+    empty texts stay. An empty table stays empty, and an empty benchmark drops nothing.
+    """
+    found = key_set(benchmark_overlaps(docs, benchmark).select("doc_id", "text_hash"))
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same_row, "left_anti")

@@ -1,197 +1,180 @@
 """Finding approximate occurrences of benchmark passages in text with a q-gram filter and banded alignment.
 
 By the q-gram lemma, a passage of `n` characters that occurs with at most `k` edits shares at least `n + 1 - q(k + 1)`
-q-grams with that place, all on `k + 1` neighbouring diagonals. Bands of twice that width, overlapping by half, hold
-every such run of diagonals. Only a band with enough shared q-grams is aligned, and no occurrence is missed. See
-Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
+q-grams with that place, all on `k + 1` neighbouring diagonals. The lemma is used twice, and no occurrence is missed:
+
+- A `Screen` knows only which q-grams the benchmark has. It keeps the excerpts of a text that have enough of them.
+- A `PassageIndex` counts them per passage in diagonal bands, which overlap by half, and aligns the bands that pass.
+
+See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marketbook.llm.arrays import (
-    bounds_of,
-    lists,
-    portions,
-    ranges,
-    reduce_rows,
-    rows_of,
-    run_bounds,
-    structs,
-    window_hashes,
-)
-
-OVERLAPS = "array<struct<item: int, start: int, end: int, edits: int, coverage: double>>"
-
-_SPACE = 32
+from marketbook.llm.arrays import bounds_of, merge_spans, portions, ranges, run_bounds, window_hashes
+from marketbook.llm.passages import SPACE, Normalised, Passages, Tolerance, code_points, cut_passages, normalise
+
+EXCERPT_CHARS = 512
+
 _OUTSIDE = np.uint32(0xFFFFFFFF)
 _HITS_AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 1 << 13
 
 
-class Tolerance(NamedTuple):
-    """What counts as an overlap with a benchmark item.
+class Screen(NamedTuple):
+    """A bit for each slot that a gram of `q` characters hashes to, of the passages that need `needed` or more."""
 
-    An item is cut into passages of `passage_chars`, a quarter of that apart; a shorter item is one passage. A passage
-    may have one edit per `chars_per_edit`. An item under `least_chars` would match by chance, and is not looked for.
-    """
+    q: int
+    needed: int
+    bits: np.ndarray
+
+    def _slots(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = window_hashes(chars, self.q) >> 30 - len(self.bits).bit_length()
+        return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & 7)
+
+    def add(self, segments: Sequence[str]) -> None:
+        """Set the bits of all grams of the segments."""
+        chars, bounds = code_points(segments)
+        (byte, bit), whole = self._slots(chars), ranges(bounds[:-1], np.diff(bounds) - self.q + 1)
+        np.bitwise_or.at(self.bits, byte[whole], bit[whole])
+
+    def suspects(self, chars: np.ndarray, span: int) -> np.ndarray:
+        """The places from which `span` characters hold enough of the grams, starting with one."""
+        byte, bit = self._slots(chars)
+        known = np.flatnonzero(self.bits.take(byte) & bit > 0)
+        last = known[self.needed - 1 :]
+        return known[: len(last)][last - known[: len(last)] <= span - self.q]
 
-    passage_chars: int = 64
-    chars_per_edit: int = 12
-    q: int = 9
-    least_chars: int = 30
-
-
-class _Normalised(NamedTuple):
-    """Characters of several texts, their bounds, and each one's place in its original text plus that text's `base`."""
-
-    chars: np.ndarray
-    bounds: np.ndarray
-    origin: np.ndarray
-    base: np.ndarray
-
-
-class _Passages(NamedTuple):
-    item: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    budget: np.ndarray
-
-
-class BenchmarkIndex:
-    """The q-grams and passages of some benchmark items. A task builds the index when it first needs it."""
-
-    def __init__(self, items: Sequence[str], tolerance: Tolerance):
-        if not 0 < tolerance.q < tolerance.chars_per_edit or tolerance.least_chars > tolerance.passage_chars:
-            raise ValueError("q must be under chars_per_edit, and least_chars at most passage_chars.")
-        lengths = np.arange(tolerance.least_chars, tolerance.passage_chars + 1)
-        if (lengths < tolerance.q * (lengths // tolerance.chars_per_edit + 1)).any():
-            raise ValueError("With this q and edit budget, a passage could occur without sharing a q-gram.")
-        self.items, self.tolerance = items, tolerance
-        self.stride = tolerance.passage_chars // tolerance.chars_per_edit + 1
-
-    @cached_property
-    def _folded(self) -> np.ndarray:
-        letters = map(chr, range(1 << 16))
-        return np.array([ord(letter.casefold()[0]) if letter.isalnum() else _SPACE for letter in letters], np.uint32)
-
-    def _normalise(self, texts: Sequence[str]) -> _Normalised:
-        """Fold case, and turn whatever lies between letters and digits into one space."""
-        points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        chars = self._folded.take(points, mode="clip")
-        np.copyto(chars, points, where=points >= len(self._folded))
-        kept = chars != _SPACE
-        kept[1:] |= chars[:-1] != _SPACE
-        origin, base = np.flatnonzero(kept), bounds_of([len(text) + 1 for text in texts])
-        return _Normalised(chars[origin], np.searchsorted(origin, base), origin, base)
-
-    @cached_property
-    def _text(self) -> _Normalised:
-        return self._normalise(self.items)
-
-    @cached_property
-    def _lengths(self) -> np.ndarray:
-        """The length of each item without its closing space, and 0 for one that is not looked for."""
-        lengths = np.diff(self._text.bounds) - 1
-        return np.where(lengths >= self.tolerance.least_chars, lengths, 0)
-
-    @cached_property
-    def _passages(self) -> _Passages:
-        length = np.minimum(self._lengths, self.tolerance.passage_chars)
-        step, spare = max(self.tolerance.passage_chars // 4, 1), self._lengths - length
-        counts = np.where(length > 0, -(-spare // step) + 1, 0)
-        item = rows_of(bounds_of(counts))
-        start = self._text.bounds[item] + np.minimum(step * ranges(np.zeros_like(counts), counts), spare[item])
-        return _Passages(item, start, length[item], length[item] // self.tolerance.chars_per_edit)
-
-    @cached_property
-    def _grams(self) -> tuple[np.ndarray, ...]:
-        """The place, item and hash of each q-gram in order of hash, and where each value of the top bits starts."""
-        counts = np.maximum(self._lengths - self.tolerance.q + 1, 0)
-        places = ranges(self._text.bounds[:-1], counts)
-        hashes = window_hashes(self._text.chars, self.tolerance.q)[places]
+
+def excerpts(texts: pa.Array, screens: Sequence[Screen], tolerance: Tolerance) -> tuple[np.ndarray, dict]:
+    """The row, `offset` and `excerpt` of each piece of the texts that the screens cannot clear.
+
+    Every occurrence of a passage lies whole in some excerpt. Excerpts are cut on a grid from the start of their text,
+    so copies of a text and the repeats within one give equal excerpts.
+    """
+    padded = [f" {text} " for text in texts.to_pylist()]
+    text, span = normalise(padded), tolerance.passage_chars + tolerance.most_edits
+    at = np.concatenate([np.zeros(0, np.int64), *(screen.suspects(text.chars, span) for screen in screens)])
+    row = np.searchsorted(text.bounds, at, "right") - 1
+    corner = at - (at - text.bounds[row]) % EXCERPT_CHARS
+    corner = np.unique(corner[run_bounds(corner)[:-1]])
+    row = np.searchsorted(text.bounds, corner, "right") - 1
+    first = text.origin[np.maximum(corner - span, text.bounds[row])] - text.base[row]
+    last = text.origin[np.minimum(corner + EXCERPT_CHARS + span, text.bounds[row + 1]) - 1] - text.base[row]
+    pieces = [padded[one][start : end + 1] for one, start, end in zip(row.tolist(), first.tolist(), last.tolist())]
+    return row, {"offset": first - 1, "excerpt": pa.array(pieces, pa.string())}
+
+
+class _Postings:
+    """The `places` of the grams of one length in order of their hash, with a directory by the top bits of that."""
+
+    def __init__(self, chars: np.ndarray, passages: Passages, q: int):
+        own = passages.q == q
+        starts, ends = merge_spans(passages.start[own], (passages.start + passages.length)[own] - q + 1)
+        places = ranges(starts, ends - starts)
+        hashes = window_hashes(chars, q)[places]
+        segments = passages.segment[np.searchsorted(passages.start, places, "right") - 1]
         order, bits = np.argsort(hashes), min(len(places).bit_length() + 3, 23)
-        directory = bounds_of(np.bincount(hashes >> (32 - bits), minlength=1 << bits)).astype(np.int32)
-        sizes = np.diff(directory)
-        return places[order], rows_of(bounds_of(counts))[order], hashes[order], directory, sizes, 32 - bits
-
-    def _candidates(self, text: _Normalised, at: np.ndarray, place: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """The passage, document and lowest diagonal of each band in which these shared q-grams meet the bound."""
-        passages, q, shift = self._passages, self.tolerance.q, len(self._text.chars)
-        needed = passages.length + 1 - q * (passages.budget + 1)
-        cell = item << 32 | (at - place + shift) // self.stride
+        self.q, self.places, self.segments, self.hashes = q, places[order], segments[order], hashes[order]
+        self.shift = 32 - bits
+        self.sizes = np.bincount(hashes >> self.shift, minlength=1 << bits).astype(np.int32)
+        self.directory = bounds_of(self.sizes).astype(np.int32)
+
+    def hits(self, chars: np.ndarray, span: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each shared gram's place in the text, and its place and segment here, in bounded portions."""
+        hashes = window_hashes(chars, self.q)
+        counts = self.sizes[hashes >> self.shift]
+        listed = np.flatnonzero(counts > 0)
+        for part in portions(counts[listed], _HITS_AT_ONCE):
+            # Each portion also takes the start of the next, so that some portion holds an occurrence whole.
+            at = listed[part.start : part.stop + span]
+            gram, at = ranges(self.directory[hashes[at] >> self.shift], counts[at]), np.repeat(at, counts[at])
+            equal = self.hashes[gram] == hashes[at]
+            yield at[equal], self.places[gram[equal]], self.segments[gram[equal]]
+
+
+class PassageIndex:
+    """The q-grams of the distinct passages of some segments."""
+
+    def __init__(self, segments: Sequence[str], tolerance: Tolerance):
+        self._chars, bounds = code_points(segments)
+        passages = cut_passages(self._chars, bounds, tolerance)
+        distinct = np.sort(np.unique(passages.key, return_index=True)[1])
+        self._passages = Passages(*(field[distinct] for field in passages))
+        self._postings = [_Postings(self._chars, self._passages, q) for q in np.unique(passages.q).tolist()]
+        self._stride, self._span = tolerance.most_edits + 1, tolerance.passage_chars + tolerance.most_edits
+
+    def _candidates(self, text: Normalised, at: np.ndarray, place: np.ndarray, segment: np.ndarray) -> np.ndarray:
+        """The passage, text and lowest diagonal of each band in which these shared q-grams meet the bound."""
+        passages, shift = self._passages, len(self._chars)
+        cell = segment << 32 | (at - place + shift) // self._stride
         order = np.argsort(cell)
         runs = run_bounds(cell[order])
         cells = cell[order[runs[:-1]]]
         in_band = np.diff(runs)
         in_band[:-1] += np.diff(runs)[1:] * (np.diff(cells) == 1)
-        full = np.flatnonzero(in_band >= needed.min())
-        full = full[in_band[full] >= needed[np.searchsorted(passages.item, cells[full] >> 32)]]
+        full = np.flatnonzero(in_band >= passages.needed.min())
+        full = full[in_band[full] >= passages.needed[np.searchsorted(passages.segment, cells[full] >> 32)]]
 
         hit, band = order[ranges(runs[full], in_band[full])], np.repeat(cells[full] & 0xFFFFFFFF, in_band[full])
-        first = np.searchsorted(passages.start + passages.length - q, place[hit])
+        first = np.searchsorted(passages.start + passages.length - passages.q, place[hit])
         holding = np.searchsorted(passages.start, place[hit], "right") - first
-        doc = np.searchsorted(text.bounds, at[hit], "right") - 1
-        votes = np.array([ranges(first, holding), np.repeat(doc, holding), np.repeat(band, holding)])
+        row = np.searchsorted(text.bounds, at[hit], "right") - 1
+        votes = np.array([ranges(first, holding), np.repeat(row, holding), np.repeat(band, holding)])
         votes = votes[:, np.lexsort(votes)]
         runs = run_bounds(*votes)
-        passage, doc, band = votes[:, runs[:-1][np.diff(runs) >= needed[votes[0, runs[:-1]]]]]
-        return np.array([passage, doc, band * self.stride - shift])
+        passage, row, band = votes[:, runs[:-1][np.diff(runs) >= passages.needed[votes[0, runs[:-1]]]]]
+        return np.array([passage, row, band * self._stride - shift])
 
-    def _align(self, text: _Normalised, passage: np.ndarray, doc: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The passage, document, fewest edits and end of each candidate that aligns in its band within its budget."""
+    def _align(self, text: Normalised, passage: np.ndarray, row: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """The end, fewest edits, passage and text of each candidate that aligns in its band within its budget."""
         start, length = self._passages.start[passage], self._passages.length[passage]
         # A band whose lower half has no shared q-gram is never listed, so the band above it covers that half too.
-        width, first = 3 * self.stride, start + diagonal - self.stride
+        width, first = 3 * self._stride, start + diagonal - self._stride
         places = first + np.arange(length.max() + width)[:, None]
-        within = (places >= text.bounds[doc]) & (places < text.bounds[doc + 1] - 1)
+        within = (places >= text.bounds[row]) & (places < text.bounds[row + 1])
         window = np.where(within, text.chars.take(places, mode="clip"), _OUTSIDE)
 
         slope = np.arange(width, dtype=np.int16)[:, None]
         costs, final = np.zeros((2, width, len(passage)), np.int16)
-        for row in range(length.max()):
-            step = costs + (window[row : row + width] != self._text.chars.take(start + row, mode="clip"))
+        for letter in range(length.max()):
+            step = costs + (window[letter : letter + width] != self._chars.take(start + letter, mode="clip"))
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.minimum.accumulate(step - slope) + slope
-            np.copyto(final, costs, where=length == row + 1)
+            np.copyto(final, costs, where=length == letter + 1)
         edits = final.min(axis=0)
-        found = np.array([passage, doc, edits, first + length + final.argmin(axis=0)])
+        found = np.array([first + length + final.argmin(axis=0), edits, passage, row])
         return found[:, edits <= self._passages.budget[passage]]
 
-    def _occurrences(self, text: _Normalised) -> np.ndarray:
-        places, items, known, directory, sizes, shift = self._grams
-        hashes = window_hashes(text.chars, self.tolerance.q)
-        counts = sizes[hashes >> shift]
-        listed, found = np.flatnonzero(counts > 0), [np.zeros((4, 0), np.int64)]
-        for part in portions(counts[listed], _HITS_AT_ONCE):
-            # Each portion also takes the start of the next, so that some portion holds an occurrence whole.
-            at = listed[part.start : part.stop + self.tolerance.passage_chars + self.stride]
-            gram, at = ranges(directory[hashes[at] >> shift], counts[at]), np.repeat(at, counts[at])
-            equal = known[gram] == hashes[at]
-            candidates = self._candidates(text, at[equal], places[gram[equal]], items[gram[equal]])
+    def _occurrences(self, text: Normalised) -> np.ndarray:
+        """Like `_align`, for the best occurrence of each passage in each text, in order of text."""
+        found = [np.zeros((4, 0), np.int64)]
+        for hits in (hits for postings in self._postings for hits in postings.hits(text.chars, self._span)):
+            candidates = self._candidates(text, *hits)
             for start in range(0, candidates.shape[1], _ALIGNED_AT_ONCE):
                 found.append(self._align(text, *candidates[:, start : start + _ALIGNED_AT_ONCE]))
-        return np.concatenate(found, axis=1)
-
-    def overlaps(self, texts: pa.Array) -> pa.Array:
-        """For each text, one entry of `OVERLAPS` per item of which it holds a passage."""
-        text = self._normalise(texts.to_pylist())
-        found = self._occurrences(text)
-        passage, doc, edits, end = found[:, np.lexsort(found[:2])]
-        item, lowest, highest = self._passages.item[passage], text.bounds[doc], text.bounds[doc + 1] - 2
-        start = text.origin[np.clip(end - self._passages.length[passage], lowest, highest)] - text.base[doc]
-        end = text.origin[np.clip(end - 1, lowest, highest)] + 1 - text.base[doc]
-        runs = run_bounds(doc, item)
-        item, n_passages = item[runs[:-1]], np.diff(np.searchsorted(run_bounds(doc, passage), runs))
-        entries = structs(
-            item=item.astype(np.int32),
-            start=reduce_rows(np.minimum, start, runs).astype(np.int32),
-            end=reduce_rows(np.maximum, end, runs).astype(np.int32),
-            edits=reduce_rows(np.minimum, edits, runs).astype(np.int32),
-            coverage=n_passages / np.bincount(self._passages.item)[item],
-        )
-        return lists(entries, np.searchsorted(doc[runs[:-1]], np.arange(len(texts) + 1)))
+        found = np.concatenate(found, axis=1)
+        found = found[:, np.lexsort(found)]
+        return found[:, run_bounds(*found[2:])[:-1]]
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
+        """The row of each text for each `passage` that it holds, with the fewest `edits` and their `start` and `end`.
+
+        Equal texts are searched once.
+        """
+        encoded = texts.dictionary_encode()
+        text, codes = normalise(encoded.dictionary.to_pylist()), encoded.indices.to_numpy()
+        end, edits, passage, row = self._occurrences(text)
+        start, length = self._passages.start[passage], self._passages.length[passage]
+        edges = end - length + (self._chars[start] == SPACE), end - 1 - (self._chars[start + length - 1] == SPACE)
+        first, last = text.origin[np.clip(edges, text.bounds[row], text.bounds[row + 1] - 1)] - text.base[row]
+        columns = {"passage": self._passages.key[passage], "edits": edits, "start": first, "end": last + 1}
+
+        of_text = np.searchsorted(row, np.arange(len(text.bounds)))
+        counts = np.diff(of_text)[codes]
+        repeated = ranges(of_text[codes], counts)
+        return np.repeat(np.arange(len(texts)), counts), {name: values[repeated] for name, values in columns.items()}

@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from marketbook.llm import decontamination, qgram_filter, queries
+from marketbook.llm import benchmark_index, qgram_filter, queries
+from marketbook.llm.benchmark_index import BenchmarkIndex
 from marketbook.llm.decontamination import benchmark_overlaps, drop_contaminated, flag_contaminated
-from marketbook.llm.qgram_filter import BenchmarkIndex, Tolerance
+from marketbook.llm.passages import Tolerance, segments_of
+from marketbook.llm.qgram_filter import PassageIndex, Screen, excerpts
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose
 
 
@@ -29,11 +32,13 @@ def fewest_edits(passage: str, text: str) -> int:
 
 def brute_force(item: str, text: str, tolerance: Tolerance) -> tuple[int, float] | None:
     item, text, size = normalised(item), normalised(text), tolerance.passage_chars
+    if len(item) < tolerance.exact_under:
+        return (0, 1) if f" {item} " in f" {text} " else None
     spare = max(len(item) - size, 0)
     passages = [item[start : start + size] for start in {*range(0, spare, size // 4), spare}]
     edits = [fewest_edits(passage, text) for passage in passages]
     found = [count for count in edits if count <= len(passages[0]) // tolerance.chars_per_edit]
-    return (min(found), len(found) / len(passages)) if found and len(item) >= tolerance.least_chars else None
+    return (min(found), len(found) / len(passages)) if found else None
 
 
 def mistyped(text: str, edits: int, chance: random.Random) -> str:
@@ -49,24 +54,70 @@ def items_of(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
 
 
-@pytest.mark.parametrize(("tolerance", "at_once"), [(Tolerance(), 1 << 20), (Tolerance(40, 6, 4, 16), 300)])
-def test_the_filter_misses_nothing_that_full_alignment_finds(monkeypatch, tolerance, at_once):
-    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", at_once)
-    chance, items = random.Random(1), [prose(1, 6), prose(2, 13), prose(3, 24), "ab " * 30, "tiny"]
+@pytest.mark.parametrize(("tolerance", "sharded"), [(Tolerance(), False), (Tolerance(40, 6, 4, 16), True)])
+def test_the_search_misses_nothing_that_full_alignment_finds(spark, monkeypatch, tmp_path, tolerance, sharded):
+    monkeypatch.setattr(qgram_filter, "EXCERPT_CHARS", 50)
+    if sharded:
+        monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", 300)
+        monkeypatch.setattr(benchmark_index, "SHARD_CHARS", 80)
+        monkeypatch.setattr(benchmark_index, "SHARDS_PER_CELL", 2)
+        monkeypatch.setattr(benchmark_index, "EXCERPT_BYTES_PER_CELL", 9000)
+    chance, items = random.Random(1), [prose(1, 6), prose(2, 13), prose(3, 24), "ab " * 30, "tiny", "b", "a tiny one"]
     copies = [mistyped(chance.choice(items[:4]), chance.randrange(13), chance) for _ in range(120)]
-    texts = [f"{prose(seed, seed % 3)} {copy} {prose(-seed, seed % 4)}" for seed, copy in enumerate(copies, 10)]
-    texts += [items[1][:40], items[1][40:], "", "tiny"]
-
-    found = BenchmarkIndex(items, tolerance).overlaps(pa.array(texts)).to_pylist()
-    for text, hits in zip(texts, found):
-        expected = {item: result for item in range(5) if (result := brute_force(items[item], text, tolerance))}
-        assert {hit["item"]: (hit["edits"], hit["coverage"]) for hit in hits} == expected
-    assert 40 < sum(map(bool, found)) < len(texts) - 5
+    texts = [f"{prose(seed, seed % 13)} {copy} {prose(-seed, seed % 4)}" for seed, copy in enumerate(copies, 10)]
+    texts += [items[1][:40], items[1][40:], "", "tiny", "destiny", "A tiny, one!"]
+
+    BenchmarkIndex.build(items_of(spark, items), str(tmp_path), tolerance)
+    index = BenchmarkIndex(spark, str(tmp_path))
+    rows = benchmark_overlaps(frame(spark, enumerate(texts)), index).collect()
+    expected = [
+        (doc_id, item_id, *result)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (result := brute_force(item, text, tolerance))
+    ]
+    assert sorted((row.doc_id, row.item_id, row.edits, row.coverage) for row in rows) == expected
+    assert 40 < len({row.doc_id for row in rows}) < len(texts) - 5 and (index.shards > 2) == sharded
 
 
 def test_settings_that_void_the_lemma_are_refused():
     with pytest.raises(ValueError, match="without sharing"):
-        BenchmarkIndex([], Tolerance(q=11))
+        Tolerance(q=11).check()
+
+
+def test_short_items_are_found_as_whole_words_in_any_script(spark):
+    items = ["What is the capital of Peru?", "秘鲁的首都是哪里？", "2 + 2"]
+    texts = ["Quiz: what is the capital of PERU", "请问秘鲁的首都是哪里呢", "So 2+2 is 4."]
+    texts += ["12+23", "What is the capital of Perugia?"]
+    rows = benchmark_overlaps(frame(spark, enumerate(texts)), items_of(spark, items)).collect()
+    found = sorted((row.doc_id, row.item_id, texts[row.doc_id][row.start : row.end]) for row in rows)
+    assert found == [(0, 0, "what is the capital of PERU"), (1, 1, "秘鲁的首都是哪里"), (2, 2, "2+2")]
+
+
+def test_a_benchmark_of_many_shards_reads_each_document_once(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_index, "SHARD_CHARS", 20_000)
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string", useArrow=False).asNondeterministic()
+    docs = frame(spark, [(1, LONG_TEXT), (2, prose(2, 50))]).withColumn("text", counted("text"))
+    [row] = benchmark_overlaps(docs, items_of(spark, [LONG_TEXT])).collect()
+    assert (row.doc_id, row.start, row.end, row.coverage, reads.value) == (1, 0, len(LONG_TEXT) - 1, 1, 2)
+
+
+def test_repetitive_text_is_aligned_no_more_often_for_being_long(monkeypatch):
+    segments = [segment for _, segment in segments_of(["0 " * 5000], Tolerance())]
+    screen, index, aligned = Screen(9, 11, np.zeros(1 << 14, np.uint8)), PassageIndex(segments, Tolerance()), []
+    screen.add(segments)
+
+    def count_and_align(text, passage, *others):
+        aligned[-1] += len(passage)
+        return PassageIndex._align(index, text, passage, *others)
+
+    monkeypatch.setattr(index, "_align", count_and_align)
+    for repeats in (1 << 12, 1 << 19):
+        aligned.append(0)
+        pieces = excerpts(pa.array(["0 " * repeats]), [screen], Tolerance())[1]["excerpt"]
+        assert len(set(index.find(pieces)[0])) == len(pieces) == repeats // 256
+    assert 0 < aligned[0] == aligned[1] < 1000
 
 
 def test_a_reformatted_item_is_found_where_it_stands(spark):
@@ -84,8 +135,8 @@ def test_the_sample_flags_its_copied_items_and_little_else(spark, sample_dir, sa
     assert len(rows) == len(sample_texts) and copied and copied <= flagged and len(flagged - copied) <= 2
 
 
-def test_odd_rows_against_a_benchmark_in_several_blocks(spark, monkeypatch, odd_docs):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
+def test_odd_rows_against_a_benchmark_in_several_shards(spark, monkeypatch, odd_docs):
+    monkeypatch.setattr(benchmark_index, "SHARD_CHARS", 300)
     leaked = [LONG_TEXT[-150:], prose(7, 40), prose(8, 40)]
     benchmark = items_of(spark, [*leaked, *leaked[:1], None, "", "?!"])
     clean = [row for row in ODD_ROWS if not any(item in (row[1] or "") for item in leaked)]
