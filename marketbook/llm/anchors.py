@@ -18,11 +18,12 @@ _NO_WINDOW = 254
 
 
 class Stretches(NamedTuple):
-    """Runs of `count` windows from byte `start` on, in text `row`, whose common anchor has the hash `key`."""
+    """Runs of `count` windows from byte `start` on, in text `row`, whose common `anchor` has the hash `key`."""
 
     row: np.ndarray
     start: np.ndarray
     count: np.ndarray
+    anchor: np.ndarray
     key: np.ndarray
 
 
@@ -61,5 +62,6 @@ def stretches(data: np.ndarray, bounds: np.ndarray, width: int) -> Stretches:
     edges = np.flatnonzero(np.concatenate([[True], offsets[1:] + np.uint8(1) != offsets[:-1]]))
     real = offsets[edges[:-1]] != _NO_WINDOW
     start, count = edges[:-1][real], np.diff(edges)[real]
-    key = hash_at(eights, start + offsets[start], width - choices + 1)
-    return Stretches(np.searchsorted(bounds, start, "right") - 1, start, count, key)
+    anchor = start + offsets[start]
+    key = hash_at(eights, anchor, width - choices + 1)
+    return Stretches(np.searchsorted(bounds, start, "right") - 1, start, count, anchor, key)

@@ -1,189 +1,200 @@
-"""Removing every passage that an earlier document already has, with logarithmic families of suffix arrays.
+"""Removing every passage that an earlier document already has, with a lasting logarithmic family of suffix arrays.
 
-The suffixes of the corpus are dealt by their anchors into shards of bounded size, so that equal ones meet. A shard
-takes its suffixes in batches, in order of document: each batch gets a suffix array, is scanned against the shard's
-levels, and then joins them (`suffix_levels`). Two steps keep that affordable and lose no match. Whole copies of a text
-are not indexed again, and neither is a stretch whose anchor no other document has.
+Documents are added in batches. A batch gets a suffix array, which is merge-scanned against the stored levels for shared
+anchors (`suffix_levels`); those are then followed to exact matches (`suffix_matches`). As in Bentley and Saxe's method,
+levels hold 1, 2, 4, ... batches, and two of one size become one of the next. Of `n` batches there are thus at most
+log2(n) + 1 levels, a suffix is rewritten that often at most, and no text is ever indexed twice.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbook.functions.sql import named
-from marketbook.llm import anchors
-from marketbook.llm.arrays import (
-    binaries,
-    bounds_of,
-    byte_lengths,
-    lists,
-    merge_spans,
-    mix,
-    octets,
-    portions,
-    ranges,
-    rows_of,
-    run_bounds,
-    sliced,
-    structs,
-    utf8,
-)
+from marketbook.functions.sql import assign, named
+from marketbook.llm import anchors, suffix_levels
+from marketbook.llm.arrays import binaries, bounds_of, byte_lengths, lists, ranges, rows_of, sliced, structs, utf8
 from marketbook.llm.corpus import one_per_id
-from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys, tag_of
-from marketbook.llm.suffix_levels import SuffixLevels
+from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys
+from marketbook.llm.suffix_levels import PAGE, RUN
+from marketbook.llm.suffix_matches import merge_within, repeated_spans
 from marketbook.operators.joins import key_set, splittable
-from marketbook.sources.scratch import pin
+from marketbook.session import JOB_SETTINGS, with_settings
+from marketbook.sources import files
+from marketbook.sources.scratch import pin, scratch_folder
 
 MIN_BYTES = 50
+BATCHES = 3
 
-# The windows of an anchor that occurs this often are dealt out one by one, so that it cannot swell one shard.
+# The suffixes of an anchor that occurs this often are spread over all shards, so that it cannot swell one.
 HOT_ANCHOR = 8192
-SUFFIXES_PER_SHARD = 1 << 19
-SUFFIXES_PER_BATCH = 1 << 13
 
-_WINDOWS_AT_ONCE = 1 << 16
-_FRAGMENT = "shard bigint, doc_id bigint, start int, end int, fragment binary, again array<int>"
 _SPANS = "array<struct<start: int, end: int>>"
+_TEXTS = "doc_id bigint, text string, size int, digest binary"
+_REMOVALS = f"doc_id bigint, removed {_SPANS}"
+_SETTINGS = JOB_SETTINGS | {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A page of a level is one large row, so few are read and passed on at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    # Every step stores its result, after which its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
-def _anchor_keys(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found = anchors.stretches(*utf8(texts), width)
-    return found.key, np.searchsorted(found.row, np.arange(len(texts) + 1))
+def _spans_of(column: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The row, start and end of each span."""
+    rows = rows_of(bounds_of(column.value_lengths().fill_null(0).to_numpy()))
+    return rows, *(field.to_numpy() for field in column.flatten().flatten())
 
 
-def _merge_within(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The maximal runs that the spans of each row cover, in order."""
-    starts, ends = merge_spans(rows << 32 | starts, rows << 32 | ends)
-    return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
-
-
-def _fragments(
-    width: int, hot: Frequencies, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The bytes of each stretch that may hold a match, and the shard that is to index them.
-
-    A passage in a third of all documents would flood its shards. So a fragment that an earlier document of the same
-    batch has too is settled here, and passes through some shard as a span without bytes. One that its own document
-    repeats is sent once, with the distances at which it occurs `again`.
-    """
-    for batch in sliced(batches, "text"):
-        data, bounds = utf8(batch["text"])
-        found, eights, doc_ids = anchors.stretches(data, bounds, width), octets(data), batch["doc_id"].to_numpy()
-        is_hot = hot.of(found.key) > 0
-        is_shared = pc.is_in(tag_of(found.key), batch["tags"].flatten()).to_numpy(zero_copy_only=False)
-        wanted = np.flatnonzero(is_hot | is_shared)
-        for part in portions(found.count[wanted], _WINDOWS_AT_ONCE):
-            pieces = np.where(is_hot[wanted[part]], found.count[wanted[part]], 1)
-            stretch, start = np.repeat(wanted[part], pieces), ranges(found.start[wanted[part]], pieces)
-            row, key, single = found.row[stretch], found.key[stretch], is_hot[stretch]
-            key[single] = anchors.hash_at(eights, start[single], width)
-            length = np.where(single, 1, found.count[stretch]) + width - 1
-            fragments, start = binaries(data[ranges(start, length)], bounds_of(length)), start - bounds[row]
-
-            codes = fragments.dictionary_encode().indices.to_numpy()
-            first = np.unique(codes, return_index=True)[1]
-            settled, distance = row != row[first[codes]], start - start[first[codes]]
-            later, later_start, later_end = _merge_within(row[settled], start[settled], (start + length)[settled])
-            again = np.flatnonzero(~settled & (distance > 0))
-            again = again[np.argsort(codes[again])]
-            repeats = bounds_of(np.bincount(codes[again], minlength=len(first) + len(later)))
-            route = np.concatenate([key[first], mix(doc_ids[later].view(np.uint64))])
-            yield pa.record_batch(
-                {
-                    "shard": (route % np.uint64(shards)).view(np.int64),
-                    "doc_id": doc_ids[np.concatenate([row[first], later])],
-                    "start": np.concatenate([start[first], later_start]).astype(np.int32),
-                    "end": np.concatenate([(start + length)[first], later_end]).astype(np.int32),
-                    "fragment": pa.concat_arrays([fragments.take(first), pa.nulls(len(later), pa.binary())]),
-                    "again": lists(distance[again].astype(np.int32), repeats),
-                }
-            )
-
-
-def _matches(width: int, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans whose windows an earlier document has, from fragments in order of shard and document."""
-    current, levels = None, None
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(batch["fragment"].is_null()).select(["doc_id", "start", "end"])
-        batch = batch.filter(batch["fragment"].is_valid())
-        shard, doc_ids, starts = (batch[name].to_numpy() for name in ("shard", "doc_id", "start"))
-        text, bounds = utf8(batch["fragment"])
-        counts = np.diff(bounds) - width + 1
-        windows, places = bounds_of(counts), ranges(bounds[:-1], counts)
-        fragment, repeated = rows_of(windows), np.zeros(len(places), bool)
-        for first, end in pairwise(run_bounds(shard).tolist()):
-            if shard[first] != current:
-                current, levels = shard[first], SuffixLevels(width)
-            for start in range(windows[first], windows[end], batch_size):
-                some = slice(start, min(start + batch_size, windows[end]))
-                owners = doc_ids[fragment[some]]
-                repeated[some] = levels.add(text, places[some], owners) < owners
-        offsets = (places - bounds[fragment] + starts[fragment])[repeated]
-        row, start, end = _merge_within(fragment[repeated], offsets, offsets + width)
-        repeats = batch["again"].offsets.to_numpy()
-        times = np.diff(repeats)[row]
-        span = np.concatenate([np.arange(len(row)), rows_of(bounds_of(times))])
-        distance = np.concatenate([np.zeros_like(start), batch["again"].values.to_numpy()[ranges(repeats[row], times)]])
-        yield pa.record_batch(
-            {"doc_id": doc_ids[row[span]], "start": start[span] + distance, "end": end[span] + distance}
-        )
+        row, start, end = merge_within(*_spans_of(batch["spans"]))
+        removed = lists(structs(start=start, end=end), np.searchsorted(row, np.arange(len(batch) + 1)))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
-        data, bounds = utf8(batch["text"])
-        rows = rows_of(bounds_of(batch["spans"].value_lengths().fill_null(0).to_numpy()))
-        row, start, end = _merge_within(rows, *(field.to_numpy() for field in batch["spans"].flatten().flatten()))
-        spans = np.searchsorted(row, np.arange(len(bounds)))
+        (data, bounds), (row, start, end) = utf8(batch["text"]), _spans_of(batch["removed"])
         kept = np.delete(data, ranges(bounds[row] + start, end - start))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": byte_lengths(batch["text"]),
-                "removed": lists(structs(start=start, end=end), spans),
-                "kept": binaries(kept, bounds - bounds_of(end - start)[spans]),
-            }
-        )
+        lost_before = bounds_of(end - start)[np.searchsorted(row, np.arange(len(bounds)))]
+        columns = {"doc_id": batch["doc_id"], "n_bytes": byte_lengths(batch["text"]), "removed": batch["removed"]}
+        yield pa.record_batch({**columns, "kept": binaries(kept, bounds - lost_before)})
+
 
+class SuffixIndex:
+    """An index of all strings of `min_bytes` in the documents added so far, in a folder that all executors can reach.
+
+    The folder has the texts of each batch, the spans that they lose, and the levels. It takes one writer at a time. A
+    batch counts from the moment that its note is written, so after a stop it is simply added again. Nothing is ever
+    overwritten or deleted; `unused_folders` tells what may go.
+    """
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str, min_bytes: int = MIN_BYTES):
+        if not anchors.MIN_WIDTH <= min_bytes <= anchors.MAX_WIDTH:
+            raise ValueError(f"min_bytes must be from {anchors.MIN_WIDTH} to {anchors.MAX_WIDTH}.")
+        self._spark, self._session = spark, with_settings(spark, _SETTINGS)
+        self._folder, self._width = folder, min_bytes
+        if self._state()["min_bytes"] != min_bytes:
+            raise ValueError(f"The index in {folder} was made for {self._state()['min_bytes']} bytes.")
+
+    def _state(self) -> dict:
+        for name in reversed(files.visible_names(self._spark, f"{self._folder}/notes")):
+            if note := files.read_note(self._spark, f"{self._folder}/notes/{name}"):
+                return json.loads(note)
+        return {"min_bytes": self._width, "last_id": None, "batches": [], "levels": []}
+
+    def _read(self, spark: SparkSession, names: Sequence[str], part: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*(f"{self._folder}/{name}/{part}" for name in names))
+
+    def _pages(self, level: str, role: str) -> DataFrame:
+        return self._read(self._session, [level], "", f"n bigint, {PAGE}, role string").where(F.col("role") == role)
+
+    def levels(self) -> list[dict]:
+        """The `folder` of each level with its numbers of `batches` and `suffixes`, the oldest and largest first."""
+        return self._state()["levels"]
+
+    def unused_folders(self) -> list[str]:
+        """The levels that were merged into larger ones, and what stopped runs left. Ask while no batch is added."""
+        used = {"notes", *self._state()["batches"], *(level["folder"] for level in self.levels())}
+        return [f"{self._folder}/{name}" for name in files.visible_names(self._spark, self._folder) if name not in used]
+
+    def add(self, docs: DataFrame) -> DataFrame:
+        """Index a batch whose ids all exceed those added before, and return it as `remove_repeated_passages` would.
+
+        A call reads all levels once, and the old texts once to compare what matches, so batches should be large. An
+        empty batch changes nothing.
+        """
+        return self._cleaned(self._ingest(docs))
+
+    def cleaned(self) -> DataFrame:
+        """All documents added so far, as `remove_repeated_passages` returns them."""
+        return self._cleaned(self._state()["batches"])
+
+    def _ingest(self, docs: DataFrame) -> list[str]:
+        """Store, match and index a batch, and return its folder unless it is empty."""
+        state, batch = self._state(), f"batch-{uuid.uuid4().hex}"
+        measured = assign(one_per_id(docs), size="octet_length(text)", digest="unhex(sha2(text, 256))")
+        measured.write.parquet(f"{self._folder}/{batch}/texts", compression="zstd")
+        new, known = (self._read(self._session, [*old, batch], "texts", _TEXTS) for old in ([], state["batches"]))
+        first_id, last_id, size = new.selectExpr("min(doc_id)", "max(doc_id)", "sum(size)").first()
+        if first_id is None:
+            return []
+        if state["batches"] and first_id <= state["last_id"]:
+            raise ValueError(f"The ids of a new batch must exceed {state['last_id']}, but they start at {first_id}.")
+
+        # A whole copy loses everything and can be nobody's first source, so it is not indexed.
+        originals = known.groupBy("digest").agg(*named(original="min(doc_id)", n="count(*)")).where("n > 1")
+        copies = new.join(splittable(originals), "digest").where(f"doc_id > original AND size >= {self._width:d}")
+        copies = pin(copies.selectExpr("doc_id", "0 AS start", "size AS end"))
+        distinct = new.select("doc_id", "text").join(key_set(copies.select("doc_id")), "doc_id", "left_anti")
+        levels, hot = self._grow(state["levels"], distinct, size)
+
+        shared = self._pages(levels[-1]["folder"], "shared")
+        n_shared = shared.agg(F.sum("n")).first()[0] or 0
+        spans = repeated_spans(shared, known.select("doc_id", "text"), self._width, hot, n_shared)
+        spans = spans.where(F.col("doc_id") >= first_id).unionByName(copies).repartition("doc_id")
+        removals = spans.groupBy("doc_id").agg(*named(spans="collect_list((start, end))")).mapInArrow(_merge, _REMOVALS)
+        removals.write.parquet(f"{self._folder}/{batch}/removals")
+
+        state |= {"last_id": last_id, "batches": [*state["batches"], batch], "levels": levels}
+        files.write_note(self._spark, f"{self._folder}/notes/{len(state['batches']):09d}.json", json.dumps(state))
+        return [batch]
+
+    def _grow(self, levels: list[dict], texts: DataFrame, size: int) -> tuple[list[dict], Frequencies]:
+        """Scan new texts against the levels, and return the levels as they then are, and the anchors that were hot."""
+        first_merged, batches = len(levels), 1
+        while first_merged and levels[first_merged - 1]["batches"] == batches:
+            first_merged, batches = first_merged - 1, 2 * batches
+
+        old = [self._pages(level["folder"], "level") for level in levels]
+        hot = frequent_keys(texts, partial(suffix_levels.text_fingerprints, self._width), HOT_ANCHOR)
+        if old:
+            keys = reduce(DataFrame.union, old).selectExpr("keys AS text")
+            hot = Frequencies(*map(np.append, hot, frequent_keys(keys, suffix_levels.stored_fingerprints, HOT_ANCHOR)))
+        shards = bucket_count(texts, 2 * sum(level["suffixes"] for level in levels) + 8 * size // self._width)
+        runs = texts.mapInArrow(partial(suffix_levels.deal_texts, self._width, len(levels), hot, shards), RUN)
+        for number, pages in enumerate(old):
+            runs = runs.union(pages.mapInArrow(partial(suffix_levels.deal_pages, number, hot, shards), RUN))
+
+        folder, scan = f"level-{uuid.uuid4().hex}", partial(suffix_levels.merge_scan, len(levels), first_merged, hot)
+        in_order = runs.repartition("shard").sortWithinPartitions("shard", "level")
+        pages = in_order.mapInArrow(scan, f"role string, n bigint, {PAGE}")
+        pages.write.partitionBy("role").parquet(f"{self._folder}/{folder}")
+        suffixes = self._pages(folder, "level").agg(F.sum("n")).first()[0] or 0
+        return [*levels[:first_merged], {"folder": folder, "batches": batches, "suffixes": suffixes}], hot
+
+    def _cleaned(self, batches: Sequence[str]) -> DataFrame:
+        texts = self._read(self._spark, batches, "texts", _TEXTS)
+        removals = self._read(self._spark, batches, "removals", _REMOVALS)
+        losers = key_set(removals.select("doc_id"))
+        cut = texts.select("doc_id", "text").join(losers, "doc_id", "left_semi").join(removals, "doc_id")
+        whole = texts.join(losers, "doc_id", "left_anti").selectExpr("doc_id", "size", "array()", "binary(text)")
+        return cut.mapInArrow(_cut, f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary").union(whole)
+
+
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` that a document with a smaller id has too.
 
     Returns `doc_id`, `n_bytes`, `removed` (maximal spans of UTF-8 bytes, end exclusive) and the `kept` bytes, which
     may end or start within a character. Strings are judged on the input and compared byte by byte. They never cross
-    documents, and a repeat within one document stays.
+    documents, and a repeat within one document stays. The documents go through a new `SuffixIndex` in so many
+    `batches` of ascending ids, whose number does not affect the result.
 
     A null text is empty, and a text of any length is indexed whole. Rows without an id are left out, and rows that
     share one count once, with their greatest text. Other columns are ignored, and an empty table gives no rows.
     """
-    if not anchors.MIN_WIDTH <= min_bytes <= anchors.MAX_WIDTH:
-        raise ValueError(f"min_bytes must be from {anchors.MIN_WIDTH} to {anchors.MAX_WIDTH}.")
-    texts = one_per_id(docs)
-    digests = pin(texts.selectExpr("doc_id", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS digest"))
-    total = digests.agg(F.sum("size")).first()[0] or 0
-    originals = digests.groupBy("digest").agg(*named(original="min(doc_id)", n="count(*)")).where("n > 1")
-    copies = digests.join(splittable(originals), "digest").where(f"doc_id > original AND size >= {min_bytes:d}")
-    copies = pin(copies.selectExpr("doc_id", "0 AS start", "size AS end"))
-    distinct = texts.join(key_set(copies.select("doc_id")), "doc_id", "left_anti")
-
-    anchor_keys, buckets = partial(_anchor_keys, min_bytes), bucket_count(texts, 4 * total // min_bytes)
-    shards = max(8 * buckets, total // SUFFIXES_PER_SHARD + 1)
-    hot = frequent_keys(distinct, anchor_keys, HOT_ANCHOR)
-    shared = shared_keys(distinct, anchor_keys, hot, buckets).select("doc_id", "tags")
-    shared = shared.repartition("doc_id").groupBy("doc_id").agg(*named(tags="flatten(collect_list(tags))"))
-
-    # Both joins read one shuffle of the texts. The sort makes a task that is run again cut the same batches.
-    by_id = texts.repartition("doc_id")
-    marked = by_id.join(shared, "doc_id", "left").sortWithinPartitions("doc_id")
-    fragments = marked.mapInArrow(partial(_fragments, min_bytes, hot, shards), _FRAGMENT)
-    in_order = fragments.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    matches = in_order.mapInArrow(partial(_matches, min_bytes, SUFFIXES_PER_BATCH), "doc_id bigint, start int, end int")
-    spans = matches.unionByName(copies).repartition("doc_id").groupBy("doc_id")
-    spanned = by_id.join(spans.agg(*named(spans="collect_list(struct(start, end))")), "doc_id", "left")
-    return spanned.mapInArrow(_cut, f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary")
+    index = SuffixIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "suffix-index"), min_bytes)
+    shares = [part / batches for part in range(1, batches + 1)]
+    last_ids, doc_id = docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or [], F.col("doc_id")
+    for after, beyond in pairwise([F.lit(True), *(doc_id > last for last in last_ids[:-1]), F.lit(False)]):
+        index.add(docs.where(after & ~beyond))
+    return index.cleaned()

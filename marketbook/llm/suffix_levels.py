@@ -1,62 +1,144 @@
-"""A logarithmic family of suffix arrays, which tells for each new suffix the first document that had its start."""
+"""The levels of a suffix index: sparse suffix arrays that are built, scanned and merged shard by shard.
 
+Two texts that share a window share its anchor (`anchors`), so only the suffixes that start at an anchor are listed. An
+entry holds no text, just the suffix's document and offset, and a key to sort by: 48 bits of the fingerprint of its
+anchor, and then the place and number of the windows that chose it. A shard is a range of keys.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from marketbook.llm.arrays import rows_of, run_bounds
+from marketbook.llm import anchors
+from marketbook.llm.arrays import binaries, bounds_of, mix, reduce_rows, run_bounds, sliced, utf8, whole_groups
+from marketbook.llm.occurrences import Frequencies
 
+PAGE = "keys binary, doc_ids binary, offsets binary"
+RUN = f"shard int, level int, {PAGE}"
 
-class Level(NamedTuple):
-    """The distinct suffixes of so many `batches`, cut to the match length and sorted, each with its first document."""
+_SUFFIXES_PER_PAGE = 1 << 13
+_DEALT_AT_ONCE_BYTES = 4 << 20
 
-    suffixes: np.ndarray
-    owners: np.ndarray
-    batches: int
 
+class Suffixes(NamedTuple):
+    """Entries of a suffix array."""
 
-def _merged(older: Level, newer: Level) -> Level:
-    suffixes = np.concatenate([older.suffixes, newer.suffixes])
-    # A stable sort finds the two sorted runs and merges them in one pass.
-    order = np.argsort(suffixes, kind="stable")
-    return Level(suffixes[order], np.concatenate([older.owners, newer.owners])[order], older.batches + newer.batches)
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    offsets: np.ndarray
 
+    @property
+    def fingerprints(self) -> np.ndarray:
+        """What equal anchors have in common."""
+        return self.keys >> np.uint64(16)
 
-class SuffixLevels:
-    """Levels of 1, 2, 4, ... batches, at most one of each size, as in Bentley and Saxe's logarithmic method.
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The offset of the first window that each suffix stands for, and the number of them."""
+        place = self.keys.astype(np.uint16).astype(np.int64)
+        return self.offsets - (place >> 8), place & 255
+
+    def take(self, chosen: np.ndarray | slice) -> "Suffixes":
+        """Some of the entries."""
+        return Suffixes(*(column[chosen] for column in self))
+
+
+_TYPES = Suffixes(np.dtype("<u8"), np.dtype("<i8"), np.dtype("<i4"))
+
+
+def _joined(parts: Sequence[Suffixes]) -> Suffixes:
+    return Suffixes(*map(np.concatenate, zip(*parts)))
+
+
+def _pages(suffixes: Suffixes, role: str) -> Iterator[pa.RecordBatch]:
+    """Sorted entries as rows to store. Keys become steps, and bytes of like significance lie together to compress."""
+    for start in range(0, len(suffixes.keys), _SUFFIXES_PER_PAGE):
+        page = suffixes.take(slice(start, start + _SUFFIXES_PER_PAGE))
+        columns = page._replace(keys=np.diff(page.keys, prepend=np.uint64(0)))._asdict()
+        planes = {name: [values[:, None].view(np.uint8).T.tobytes()] for name, values in columns.items()}
+        yield pa.record_batch({"role": [role], "n": [len(page.keys)], **planes})
+
+
+def _unpacked(page: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(page.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel()
+
+
+def stored_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+    """The entries of stored pages, several pages at a time."""
+    for batch in sliced(batches, "keys", most=_DEALT_AT_ONCE_BYTES):
+        pages = [Suffixes(*map(_unpacked, row, _TYPES)) for row in zip(*batch.select(Suffixes._fields).columns)]
+        yield _joined([page._replace(keys=np.cumsum(page.keys)) for page in pages])
 
-    Suffixes are compared byte by byte up to `depth`, since a longer match is a chain of matches of that length. Of `n`
-    batches, a suffix is looked up in, and merged into, at most log2(n) + 1 levels.
-    """
 
-    def __init__(self, depth: int):
-        self.depth = depth
-        self.levels: list[Level] = []
-
-    def add(self, text: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        """Index the suffixes of `text` at `starts`, and return for each the first document that had its first bytes.
-
-        Document ids may not decrease, within a batch or from one batch to the next.
-        """
-        suffixes = np.ndarray(len(text) - self.depth + 1, f"S{self.depth}", text, strides=(1,))[starts]
-        suffix_array = np.argsort(suffixes, kind="stable")
-        suffixes = suffixes[suffix_array]
-        runs = run_bounds(suffixes)
-        suffixes, owners = suffixes[runs[:-1]], doc_ids[suffix_array[runs[:-1]]]
-
-        unseen = np.ones(len(suffixes), bool)
-        for level in self.levels:
-            # Both sides are sorted, so the search only moves forward through the level.
-            places = np.minimum(np.searchsorted(level.suffixes, suffixes), len(level.suffixes) - 1)
-            matched = level.suffixes[places] == suffixes
-            owners[matched] = level.owners[places[matched]]
-            unseen &= ~matched
-
-        if unseen.any():
-            level = Level(suffixes[unseen], owners[unseen], 1)
-            while self.levels and self.levels[-1].batches == level.batches:
-                level = _merged(self.levels.pop(), level)
-            self.levels.append(level)
-        first_owners = np.empty_like(doc_ids)
-        first_owners[suffix_array] = owners[rows_of(runs)]
-        return first_owners
+def stored_fingerprints(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints in the `keys` of stored pages, and their bounds."""
+    pages = [np.cumsum(_unpacked(page, _TYPES.keys)) for page in keys]
+    return np.concatenate(pages) >> np.uint64(16), bounds_of(list(map(len, pages)))
+
+
+def text_fingerprints(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints that the entries of some texts will have, and their bounds."""
+    found = anchors.stretches(*utf8(texts), width)
+    return found.key >> np.uint64(16), np.searchsorted(found.row, np.arange(len(texts) + 1))
+
+
+def _runs(suffixes: Suffixes, level: int, hot: Frequencies, shards: int) -> pa.RecordBatch:
+    """The entries as one row per shard. Those of a hot anchor go to any shard, since they need not meet."""
+    fingerprints = suffixes.fingerprints
+    shard = ((fingerprints >> np.uint64(16)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    is_hot = hot.of(fingerprints) > 0
+    shard[is_hot] = (mix(suffixes.doc_ids[is_hot].view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    runs, columns = run_bounds(shard[order]), suffixes.take(order)._asdict()
+    packed = {name: binaries(values.view(np.uint8), values.itemsize * runs) for name, values in columns.items()}
+    shard = shard[order[runs[:-1]]]
+    return pa.record_batch({"shard": shard, "level": np.full_like(shard, level), **packed})
+
+
+def deal_texts(
+    width: int, level: int, hot: Frequencies, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The entries of new documents as a `RUN` per shard."""
+    for batch in sliced(batches, "text", most=_DEALT_AT_ONCE_BYTES):
+        data, bounds = utf8(batch["text"])
+        found = anchors.stretches(data, bounds, width)
+        place = (found.anchor - found.start) << 8 | found.count
+        keys = found.key & ~np.uint64(0xFFFF) | place.astype(np.uint64)
+        offsets = (found.anchor - bounds[found.row]).astype(np.int32)
+        yield _runs(Suffixes(keys, batch["doc_id"].to_numpy()[found.row], offsets), level, hot, shards)
+
+
+def deal_pages(
+    level: int, hot: Frequencies, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The entries of a stored level as a sorted `RUN` per shard."""
+    return (_runs(suffixes, level, hot, shards) for suffixes in stored_suffixes(batches))
+
+
+def merge_scan(
+    new_level: int, first_merged: int, hot: Frequencies, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Sort each shard of the new level, and merge it with the runs of the others, which come before it.
+
+    The pages with the role `level` hold the merged entries of the levels from `first_merged` on. Those with the role
+    `shared` hold the entries, of any level, whose anchor is hot or lies both in a new document and in another one.
+    """
+    for table in whole_groups(batches, "shard"):
+        for start, end in pairwise(run_bounds(table["shard"].to_numpy())):
+            runs = [utf8(table[name][start:end].combine_chunks()) for name in Suffixes._fields]
+            entries = Suffixes(*(data.view(kind) for (data, _), kind in zip(runs, _TYPES)))
+            level = np.repeat(table["level"][start:end].to_numpy(), np.diff(runs[0][1]) // _TYPES.keys.itemsize)
+            old = int(np.searchsorted(level, new_level))
+            order = np.concatenate([np.arange(old), old + np.argsort(entries.keys[old:])])
+            # A stable sort finds the sorted runs and only merges them.
+            order = order[np.argsort(entries.keys[order], kind="stable")]
+            entries, level = entries.take(order), level[order]
+
+            equal = run_bounds(entries.fingerprints)
+            several = reduce_rows(np.minimum, entries.doc_ids, equal) < reduce_rows(np.maximum, entries.doc_ids, equal)
+            shared = several & (reduce_rows(np.maximum, level, equal) == new_level)
+            shared |= hot.of(entries.fingerprints[equal[:-1]]) > 0
+            yield from _pages(entries.take(level >= first_merged), "level")
+            yield from _pages(entries.take(np.repeat(shared, np.diff(equal))), "shared")

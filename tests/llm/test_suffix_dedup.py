@@ -3,13 +3,12 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
-import numpy as np
 import pytest
 
-from marketbook.llm import queries, suffix_dedup
-from marketbook.llm.suffix_dedup import remove_repeated_passages
-from marketbook.llm.suffix_levels import SuffixLevels
+from marketbook.llm import queries, suffix_dedup, suffix_levels, suffix_matches
+from marketbook.llm.suffix_dedup import SuffixIndex, remove_repeated_passages
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, by_id, frame, prose, reworded
 
 
@@ -26,18 +25,49 @@ def brute_force(texts: dict[int, str], width: int = 50) -> dict[int, tuple]:
     return result
 
 
-def removed(docs, width: int = 50) -> dict[int, tuple]:
-    rows = remove_repeated_passages(docs, width).collect()
+def outcome(result) -> dict[int, tuple]:
+    rows = result.collect()
     assert len(rows) == len({row.doc_id for row in rows})
     return {row.doc_id: (row.n_bytes, [tuple(span) for span in row.removed], row.kept) for row in rows}
 
 
-def test_levels_merge_like_a_binary_counter_and_remember_the_first_owner():
-    levels, text = SuffixLevels(4), np.arange(200, dtype=np.uint8)
-    for batch in range(1, 12):
-        assert levels.add(text, np.array([batch, 1, batch]), np.full(3, batch)).tolist() == [batch, 1, batch]
-        assert [level.batches for level in levels.levels] == [bit for bit in (8, 4, 2, 1) if batch & bit]
-    assert all(level.suffixes.tolist() == sorted(level.suffixes.tolist()) for level in levels.levels)
+def removed(docs, width: int = 50, batches: int = 1) -> dict[int, tuple]:
+    return outcome(remove_repeated_passages(docs, width, batches))
+
+
+def test_batches_added_in_separate_calls_equal_one_run_and_merge_like_a_binary_counter(spark, tmp_path):
+    texts = {doc_id: f"{prose(doc_id, 30)} {reworded(prose(-1 - doc_id % 23, 40), 2, doc_id)}" for doc_id in range(80)}
+    texts[79] = texts[0]
+    expected, folders = brute_force(texts), []
+    for number, sizes in enumerate([[1], [2], [2, 1], [4]]):
+        index, ids = SuffixIndex(spark, str(tmp_path)), range(20 * number, 20 * number + 20)
+        before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+        added = index.add(frame(spark, [(doc_id, texts[doc_id]) for doc_id in ids]))
+        assert outcome(added) == {doc_id: expected[doc_id] for doc_id in ids}
+        assert [level["batches"] for level in index.levels()] == sizes
+        assert all(path.stat().st_mtime_ns == written for path, written in before.items())
+        folders.append([level["folder"] for level in index.levels()])
+
+    assert outcome(index.cleaned()) == expected and folders[2][0] == folders[1][0]
+    assert index.levels()[0]["suffixes"] < sum(size for size, _, _ in expected.values()) / 10
+    assert index.unused_folders() == sorted(f"{tmp_path}/{name}" for name in {*folders[0], *folders[2]})
+    with pytest.raises(ValueError, match="must exceed 79"):
+        index.add(frame(spark, [(79, "again")]))
+    with pytest.raises(ValueError, match="made for 50"):
+        SuffixIndex(spark, str(tmp_path), 60)
+
+
+def test_a_batch_whose_note_was_cut_short_can_be_added_again(spark, tmp_path, monkeypatch):
+    def stop(spark, path: str, text: str) -> None:
+        Path(path).parent.mkdir()
+        Path(path).write_text(text[:20])
+        raise KeyboardInterrupt
+
+    texts = {1: prose(1, 30), 2: f"Again: {prose(1, 30)}"}
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(suffix_dedup.files, "write_note", stop)
+        SuffixIndex(spark, str(tmp_path)).add(frame(spark, texts.items()))
+    assert outcome(SuffixIndex(spark, str(tmp_path)).add(frame(spark, texts.items()))) == brute_force(texts)
 
 
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
@@ -48,16 +78,17 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
     assert result[9][2] == b"[]"
 
 
-@pytest.mark.parametrize(("width", "hot", "batch"), [(50, 8192, 8192), (50, 4, 16), (17, 30, 64)])
-def test_tangled_repeats_equal_brute_force(spark, monkeypatch, width, hot, batch):
+@pytest.mark.parametrize(("width", "hot", "size", "batches"), [(50, 8192, 8192, 1), (50, 4, 16, 3), (17, 30, 64, 2)])
+def test_tangled_repeats_equal_brute_force(spark, monkeypatch, width, hot, size, batches):
     monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", hot)
-    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BATCH", batch)
+    monkeypatch.setattr(suffix_levels, "_SUFFIXES_PER_PAGE", size)
+    monkeypatch.setattr(suffix_matches, "WINDOWS_PER_SHARD", size)
     chance = random.Random(width)
     parts = [prose(seed, seed) for seed in range(1, 14)] + ["\0" * 30, "ab" * 20, "é" * 26, "😀", "a"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(300)]
     texts += [reworded(prose(50, 120), seed % 9, seed) for seed in range(60)]
     texts = dict(zip(chance.sample(range(-500, 500), len(texts)), texts))
-    assert removed(frame(spark, texts.items()), width) == brute_force(texts, width)
+    assert removed(frame(spark, texts.items()), width, batches) == brute_force(texts, width)
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts):
@@ -70,8 +101,8 @@ def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts):
 
 def test_odd_rows_equal_brute_force(spark):
     rows = [*ODD_ROWS, (20, reworded(LONG_TEXT, 500, 1)), (21, "x" * 60)]
-    assert removed(frame(spark, rows)) == brute_force(by_id(rows))
+    assert removed(frame(spark, rows), batches=2) == brute_force(by_id(rows))
 
 
 def test_no_documents_give_no_rows(no_docs):
-    assert removed(no_docs) == {}
+    assert removed(no_docs, batches=3) == {}
