@@ -1,5 +1,6 @@
-"""The lexicon of abusive terms: a few to start from, and those that labelled documents reveal."""
+"""What a corpus adds to a lexicon: the terms that its labels reveal, and words that only look like their typos."""
 
+import heapq
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
@@ -15,20 +16,18 @@ from marketbook.functions.sql import named
 from marketbook.llm.arrays import sliced
 from marketbook.llm.corpus import per_text
 from marketbook.llm.levenshtein import ANY_ENDING
-from marketbook.llm.toxic_terms import words_of
-
-# Common English insults, and words that insult in some uses only.
-INSULTS = ("asshole", "bastard", "cretin", "dimwit", "dumbass", "halfwit", "idiot", "imbecile", "moron", "scum")
-SLIGHTS = ("clown", "disgusting", "dumb", "garbage", "jerk", "loser", "pathetic", "stupid", "trash", "worthless")
-
-MAX_LEARNED_TERMS = 500
-MAX_CANDIDATES = 5000
+from marketbook.llm.toxic_terms import USES, TermFinder, words_of
+from marketbook.operators.joins import splittable
+from marketbook.sources.scratch import pin
 
 _STEM_LETTERS = range(4, 13)
 _LEAST_SUPPORT = 4
 _TOXIC_PER_CLEAN = 2
 _USES_THAT_EXPLAIN = 2
 
+# The uses that one particular typo is expected to have: in any corpus, per right spelling and per any spelling.
+_TYPOS_ANYWAY, _TYPOS_PER_EXACT_USE, _TYPOS_PER_USE = 2, 0.01, 0.001
+
 
 def _words(texts: pa.Array) -> list[list[str]]:
     return [words_of(text) for text in pc.utf8_lower(texts).to_pylist()]
@@ -53,7 +52,7 @@ def _candidates(examples: DataFrame) -> dict[str, int]:
     terms = words.selectExpr(f"explode({forms}) AS term", "toxic", "clean").groupBy("term")
     terms = terms.agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     telling = terms.where(f"toxic >= greatest({_LEAST_SUPPORT}, {_TOXIC_PER_CLEAN} * clean)")
-    return dict(telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).select("term", "clean").collect())
+    return dict(telling.select("term", "clean").collect())
 
 
 def _uses(terms: Collection[str], texts: pa.Array) -> pa.Array:
@@ -83,20 +82,20 @@ def _cover(documents: Sequence[list[tuple[str, int]]], clean: Mapping[str, int],
         for number, count in users.pop(term, []):
             unexplained[number] = max(unexplained[number] - count, 0)
 
-    def merit(term: str) -> tuple:
+    def rank(term: str) -> tuple:
         gain = sum(min(count, unexplained[number]) for number, count in users[term]) - _TOXIC_PER_CLEAN * clean[term]
-        return gain, sum(count for _, count in users[term]), not term.endswith(ANY_ENDING), len(term), term
+        return -gain, -sum(count for _, count in users[term]), term.endswith(ANY_ENDING), -len(term), term
 
     for term in known:
         explain(term)
-    chosen, open_terms = [], list(users)
-    while len(chosen) < MAX_LEARNED_TERMS:
-        worthy = sorted(ranked for ranked in map(merit, open_terms) if ranked[0] >= _USES_THAT_EXPLAIN)
-        if not worthy:
-            break
-        *open_terms, best = (ranked[-1] for ranked in worthy)
-        chosen.append(best)
-        explain(best)
+    # Gains only fall, so a term that still has the rank under which it was queued is the best.
+    chosen, queue = [], sorted(map(rank, users))
+    while queue and -queue[0][0] >= _USES_THAT_EXPLAIN:
+        if (current := rank(queue[0][-1])) == queue[0]:
+            chosen.append(heapq.heappop(queue)[-1])
+            explain(chosen[-1])
+        else:
+            heapq.heapreplace(queue, current)
     return chosen
 
 
@@ -116,3 +115,16 @@ def learn_terms(examples: DataFrame, known: Collection[str]) -> list[str]:
     uses = per_text(partial(_uses, {*candidates, *known}), "array<struct<term: string, n: int>>")
     chosen = _cover([row[0] for row in examples.where("toxic").select(uses).collect()], candidates, known)
     return chosen + _common_stems(chosen, candidates)
+
+
+def familiar_words(docs: DataFrame, lexicon: Mapping[str, str]) -> dict[str, float]:
+    """The misspellings of terms that all documents together use more often than a typo would be, as "idiom" is.
+
+    Each comes with the share of its uses that typos can account for. Uses between the same two words count once, so
+    copies of one text make no typo familiar. Such a word has over a thousandth of its term's uses, so they are few.
+    """
+    uses = docs.select(F.inline(per_text(TermFinder(lexicon, {}).uses, USES))).distinct()
+    words = pin(uses.groupBy("word", "term", "edits").count())
+    typos = f"{_TYPOS_ANYWAY} + sum(count * ({_TYPOS_PER_USE}D + if(edits = 0, {_TYPOS_PER_EXACT_USE}D, 0)))"
+    compared = words.where("edits > 0").join(splittable(words.groupBy("term").agg(*named(typos=typos))), "term")
+    return dict(sorted(compared.where("count > typos").selectExpr("word", "typos / count").collect()))

@@ -2,25 +2,27 @@
 
 import re
 import unicodedata
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from marketbook.llm import toxic_words as english
 from marketbook.llm.levenshtein import LexiconAutomaton
 
-HITS = "array<struct<word: string, term: string, edits: int, context: double>>"
-HIT_TYPE = pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.float64()})
+HITS = "array<struct<word: string, term: string, edits: int, context: double, credit: double>>"
+USES = "array<struct<word: string, term: string, edits: int, setting: bigint>>"
 
-# Words that, shortly before a term, show that it is talked about, denied, or aimed at the reader.
-REPORTING = frozenset({"said", "says", "wrote", "called", "calling", "quoted", "word", "words", "term", "insult"})
-NEGATING = frozenset({"not", "never", "nobody", "isn", "aren", "wasn"})
-ADDRESSING = frozenset({"you", "your", "youre", "yourself", "u", "ur"})
+# How much a term counts in each kind of context, where plain use counts 1.
+QUOTED, REPORTED, NEGATED, LITERAL, ADDRESSED = 0.2, 0.4, 0.4, 0.5, 2.0
 
-QUOTED, REPORTED, NEGATED, ADDRESSED = 0.2, 0.4, 0.4, 2.0
+# A typo seldom changes the first letter of a word.
+OTHER_INITIAL = 0.3
 
+_SPELLING = {"word": pa.string(), "term": pa.string(), "edits": pa.int32()}
 _QUOTE_WINDOW, _CUE_WINDOW = 12, 4
 _REMEMBERED_TOKENS = 500_000
 
@@ -32,6 +34,7 @@ _LOOKALIKES = str.maketrans("асеіјорѕху", "aceijopsxy")
 # Characters of no width, and the marks in a word that is spelled out letter by letter.
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[._-][^\W_]){3,}(?![^\W_])")
+_READER = r"y[o0]u|\bu\b|urself"
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _SENTENCE_END, _CLAUSE_END = re.compile(r"[.!?]\W{0,3}(?:\s|$)"), re.compile(r"[.!?,;:]\W{0,3}(?:\s|$)")
 _OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(:])["'`](?!\s))(?:[^"'`“”«»’]|\b['’]\b)*$""")
@@ -55,67 +58,104 @@ def _readings(word: str) -> list[str]:
 
 
 def _leading_words(before: Sequence[str], end: re.Pattern) -> list[str]:
-    """The last few words before a term, back to the last `end` of a sentence or clause among them."""
-    return words_of(end.split(" ".join(before[-_CUE_WINDOW:]))[-1])
+    """The words of the tokens before a term, back to the last `end` of a sentence or clause among them."""
+    return words_of(end.split(" ".join(before))[-1])
 
 
-def context_score(before: Sequence[str], token: str, after: Sequence[str]) -> float:
-    """How much a term in `token` counts, given the tokens around it: 1 for plain use, and less if it is quoted.
+def _is_threat(clause: Sequence[str], following: Sequence[str]) -> bool:
+    """Whether the speaker announces or wishes the violence between these words for the reader, without a denial."""
+    next_word, after_next = [*following, "", ""][:2]
+    has_victim = next_word in english.VICTIMS or (next_word == "your" and after_next in english.RELATIVES)
+    announced = has_victim and english.SPEAKING.intersection(clause)
+    wished = english.WISHING.intersection(clause[-_CUE_WINDOW:]) and english.VICTIMS.intersection(clause[-3:])
+    aimed = announced or next_word in english.REFLEXIVE or (wished and next_word not in english.POINTING)
+    return bool(aimed) and english.NEGATING.isdisjoint(clause)
 
-    A report excuses a term only within its sentence, and a denial only within its clause.
+
+def context_score(kind: str, before: Sequence[str], token: str, after: Sequence[str]) -> float:
+    """How much a term of this kind in `token` counts, given the tokens around it: 1 for plain use.
+
+    A report excuses a term only within its sentence. Otherwise the nearest word of its clause decides, apart from
+    linking words and other terms: it may deny the term, aim it at the reader, or show that a slight is meant literally.
     """
     first, last = _WORD.search(token).start(), len(token) - _WORD.search(token[::-1]).start()
-    opened = _OPEN_QUOTE.search(" ".join([*before, token[:first]]))
-    leading = set(_leading_words(before, _SENTENCE_END))
-    if opened and _CLOSE_QUOTE.search(" ".join([token[last:], *after])):
-        return QUOTED * (REPORTED if REPORTING.intersection(words_of(" ".join(before))) else 1)
-    if leading & REPORTING:
+    rest = " ".join([token[last:], *after])
+    clause, following = _leading_words(before, _CLAUSE_END), words_of(_CLAUSE_END.split(rest, 1)[0])
+    if kind == english.VIOLENCE and not _is_threat(clause, following):
+        return 0.0
+    if _OPEN_QUOTE.search(" ".join([*before, token[:first]])) and _CLOSE_QUOTE.search(rest):
+        return QUOTED * (REPORTED if english.REPORTING.intersection(words_of(" ".join(before))) else 1)
+    if english.REPORTING.intersection(_leading_words(before[-_CUE_WINDOW:], _SENTENCE_END)):
         return REPORTED
-    if NEGATING.intersection(_leading_words(before, _CLAUSE_END)):
+
+    cue = next((word for word in reversed(clause) if word not in english.LINKING and word not in english.LEXICON), "")
+    earlier, previous = ["", "", *clause][-2:]
+    if cue in english.NEGATING:
         return NEGATED
-    return ADDRESSED if leading & ADDRESSING else 1.0
+    if kind == english.SLIGHT and (previous in english.POINTING or earlier in english.ASKING and previous == "you"):
+        return LITERAL
+    is_curse = kind == english.PROFANITY and {"off", *english.VICTIMS, *english.REFLEXIVE}.intersection(following[:1])
+    return ADDRESSED if is_curse or kind == english.VIOLENCE or cue in english.ADDRESSING else 1.0
 
 
 class TermFinder:
-    """Finds spellings of the terms. It is sent to tasks before its automaton is built."""
+    """Finds spellings of a lexicon's terms. It is sent to tasks before its automaton is built.
 
-    def __init__(self, terms: Sequence[str]):
-        self.terms = list(terms)
+    `familiar` has, for words that a corpus uses in their own right, the chance that they are a typo all the same.
+    """
+
+    def __init__(self, lexicon: Mapping[str, str], familiar: Mapping[str, float]):
+        self._lexicon, self._familiar, self._terms = lexicon, familiar, list(lexicon)
         self._known: dict[str, tuple] = {}
 
     @cached_property
     def _automaton(self) -> LexiconAutomaton:
-        return LexiconAutomaton(self.terms)
+        return LexiconAutomaton(self._terms)
 
-    def _match(self, word: str) -> tuple[int, int] | None:
-        return min(filter(None, map(self._automaton.match, _readings(word))), default=None)
+    def _match(self, word: str) -> tuple[str, str, int] | None:
+        edits, term = min(filter(None, map(self._automaton.match, _readings(word))), default=(0, None))
+        return None if term is None or edits and word in english.EVERYDAY else (word, self._terms[term], edits)
 
     def _spellings(self, token: str) -> tuple:
         if len(self._known) > _REMEMBERED_TOKENS:
             self._known.clear()
         words = [token] if token.isalpha() else words_of(token)
-        self._known[token] = found = tuple((word, *match) for word in words if (match := self._match(word)))
+        self._known[token] = found = tuple(filter(None, map(self._match, words)))
         return found
 
-    def hits(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text, its distinct spellings of terms, each with the highest context score that it has there."""
+    def _credit(self, word: str, term: str, edits: int) -> float:
+        """The chance that the word is meant as the term."""
+        same_initial = any(reading[0] == term[0] for reading in _readings(word))
+        return self._familiar.get(word, 1.0) * (1.0 if same_initial else OTHER_INITIAL) if edits else 1.0
+
+    def _occurrences(self, texts: pa.Array) -> Iterator[tuple[int, tuple, tuple]]:
+        """The row and spelling of each use of a term, and the tokens before it, its own and those after it."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
         tokens, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         distinct, codes = tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy()
         spellings = [self._known[token] if token in self._known else self._spellings(token) for token in distinct]
         places = np.flatnonzero(np.fromiter(map(bool, spellings), bool, len(spellings))[codes])
-
-        found: list[dict] = [{} for _ in range(len(texts))]
         for place, row in zip(places.tolist(), (np.searchsorted(bounds, places, "right") - 1).tolist()):
             before = distinct[codes[max(place - _QUOTE_WINDOW, bounds[row]) : place]]
             after = distinct[codes[place + 1 : min(place + 1 + _QUOTE_WINDOW, bounds[row + 1])]]
-            context = context_score(before, distinct[codes[place]], after)
             for spelling in spellings[codes[place]]:
+                yield row, spelling, (before, distinct[codes[place]], after)
+
+    def uses(self, texts: pa.Array) -> pa.Array:
+        """For each text, the `USES` of terms in it. Their `setting` is a checksum of the tokens on both sides."""
+        found: list[set] = [set() for _ in range(len(texts))]
+        for row, spelling, (before, _, after) in self._occurrences(texts):
+            found[row].add((*spelling, zlib.crc32(" ".join([*before[-1:], *after[:1]]).encode())))
+        return pa.array(map(sorted, found), pa.list_(pa.struct({**_SPELLING, "setting": pa.int64()})))
+
+    def hits(self, texts: pa.Array) -> pa.Array:
+        """For each text, its `HITS`: the distinct spellings of terms, each with its highest context score there."""
+        found: list[dict] = [{} for _ in range(len(texts))]
+        # Words of violence are common, and without a reader to aim them at their context need not be read.
+        has_reader = pc.match_substring_regex(texts, _READER, ignore_case=True).to_pylist()
+        for row, spelling, setting in self._occurrences(texts):
+            kind = self._lexicon[spelling[1]]
+            if (has_reader[row] or kind != english.VIOLENCE) and (context := context_score(kind, *setting)):
                 found[row][spelling] = max(context, found[row].get(spelling, 0.0))
-        return [
-            [
-                {"word": word, "term": self.terms[term], "edits": edits, "context": context}
-                for (word, edits, term), context in sorted(contexts.items())
-            ]
-            for contexts in found
-        ]
+        hits = [[(*key, context, self._credit(*key)) for key, context in sorted(own.items())] for own in found]
+        return pa.array(hits, pa.list_(pa.struct({**_SPELLING, "context": pa.float64(), "credit": pa.float64()})))

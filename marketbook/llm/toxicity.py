@@ -1,8 +1,8 @@
 """Scoring documents for abuse with a lexicon that tolerates misspellings and discounts quotation.
 
-Each distinct spelling of a term adds the term's weight at that number of edits, times its context score. A document
-with the total `w` is toxic with the chance `1 - exp(-w)`: every hit is an independent chance to be abuse, and adding
-words to an abusive text cannot hide it.
+Each distinct spelling of a term adds the term's weight at that number of edits, times its context score, times the
+chance that it is meant as the term. A document with the total `w` is toxic with the chance `1 - exp(-w)`: every hit is
+an independent chance to be abuse, and adding words to an abusive text cannot hide it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,28 +15,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.functions.sql import named
+from marketbook.llm.arrays import structs
 from marketbook.llm.corpus import per_text, stored, with_fields
-from marketbook.llm.toxic_lexicon import INSULTS, SLIGHTS, learn_terms
-from marketbook.llm.toxic_terms import HIT_TYPE, HITS, TermFinder
+from marketbook.llm.levenshtein import ANY_ENDING
+from marketbook.llm.toxic_lexicon import familiar_words, learn_terms
+from marketbook.llm.toxic_terms import HITS, TermFinder
+from marketbook.llm.toxic_words import INSULT, LEARNED, LEXICON, PROFANITY, SLIGHT, VIOLENCE
+from marketbook.operators.joins import fits_broadcast
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 
 # Weights at 0, 1 and 2 edits before any label is seen. One insult passes the threshold, and so do two slights.
-_INSULT_PRIOR, _SLIGHT_PRIOR, _LEARNED_PRIOR = (1.4, 1.0, 0.7), (0.7, 0.65, 0.4), (0.7, 0.1, 0.05)
+_PRIORS = {
+    INSULT: (1.4, 1.0, 0.7),
+    SLIGHT: (0.7, 0.65, 0.4),
+    PROFANITY: (0.7, 0.65, 0.4),
+    VIOLENCE: (1.0, 0.7, 0.4),
+    LEARNED: (0.7, 0.1, 0.05),
+}
 _BASE_PRIOR = 0.02
+
+# Labels that happen to lack a word's harmless sense must not make it abuse on its own, nor a typo of any word.
+_DOUBTFUL_CEILING = 1.0
 _PRIOR_EXAMPLES = 0.5
 _FIT_ROUNDS = 300
 
 
 class ToxicityModel(NamedTuple):
-    """The weights of each term at 0, 1 and 2 edits, and the weight that every document starts with."""
+    """The kind of each term and its weights at 0, 1 and 2 edits, the weight of any document, and `familiar_words`."""
 
+    lexicon: Mapping[str, str]
     weights: Mapping[str, Sequence[float]]
     base: float
+    familiar: Mapping[str, float]
+
+
+def read_lexicon(table: DataFrame) -> dict[str, str]:
+    """A table of `term` and `kind` as a lexicon. Rows with a null are skipped; of several kinds the least counts."""
+    terms = table.selectExpr("lower(trim(term)) AS term", "kind").dropna().groupBy("term").agg(F.min("kind"))
+    if not fits_broadcast(terms):
+        raise ValueError("This lexicon is too large to be sent to every task.")
+    return dict(sorted(terms.collect()))
 
 
-UNTRAINED = ToxicityModel(dict.fromkeys(INSULTS, _INSULT_PRIOR) | dict.fromkeys(SLIGHTS, _SLIGHT_PRIOR), _BASE_PRIOR)
+def untrained_model(lexicon: Mapping[str, str] = LEXICON) -> ToxicityModel:
+    """The model that a lexicon gives without labels.
+
+    A lexicon maps lower-case words, or stems that end in `*`, to `insult`, `slight`, `profanity` or `violence`.
+    """
+    for term, kind in lexicon.items():
+        if kind not in _PRIORS or term != term.lower() or not term.removesuffix(ANY_ENDING).isalpha():
+            raise ValueError(f"{term!r} is not one lower-case word or stem, or {kind!r} is no kind of term.")
+    return ToxicityModel(dict(lexicon), {term: _PRIORS[kind] for term, kind in lexicon.items()}, _BASE_PRIOR, {})
+
+
+UNTRAINED = untrained_model()
 
 
 def _fit_weights(prior: ToxicityModel, examples: Sequence[tuple[bool, Sequence]]) -> ToxicityModel:
@@ -44,51 +78,61 @@ def _fit_weights(prior: ToxicityModel, examples: Sequence[tuple[bool, Sequence]]
     first = {term: 1 + 3 * place for place, term in enumerate(prior.weights)}
     cells = [(row, 0, 1.0) for row in range(len(examples))]
     for row, (_, hits) in enumerate(examples):
-        cells += [(row, first[hit.term] + hit.edits, hit.context) for hit in hits]
+        cells += [(row, first[hit.term] + hit.edits, hit.context * hit.credit) for hit in hits]
     table = np.array(cells).reshape(-1, 3).T
     row, column, context = table[0].astype(int), table[1].astype(int), table[2]
     toxic = np.array([label for label, _ in examples], bool)
 
     weights = start = np.concatenate([[prior.base], *prior.weights.values()])
+    ceilings = np.full(len(start), _DOUBTFUL_CEILING)
+    ceilings[[0, *(first[term] for term, kind in prior.lexicon.items() if kind in (INSULT, LEARNED))]] = np.inf
     exposure = _PRIOR_EXAMPLES + np.bincount(column, context, len(start))
     for _ in range(_FIT_ROUNDS):
         chance = -np.expm1(-np.bincount(row, context * weights[column], len(toxic)))
         credit = weights * np.bincount(column, context * (toxic / chance)[row], len(start))
-        weights = (_PRIOR_EXAMPLES * start + credit) / exposure
-    return ToxicityModel(dict(zip(prior.weights, weights[1:].reshape(-1, 3).tolist())), float(weights[0]))
+        weights = np.minimum((_PRIOR_EXAMPLES * start + credit) / exposure, ceilings)
+    return prior._replace(weights=dict(zip(first, weights[1:].reshape(-1, 3).tolist())), base=float(weights[0]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, lexicon: Mapping[str, str] = LEXICON, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Extend the lexicon and weigh its terms on the documents of at most `max_examples` labels, drawn by hash.
 
     `labels` has `doc_id` and `toxic` (0 or 1). A null in either is no label, and an id with both labels is toxic. Equal
-    texts count once. Without examples the result equals `UNTRAINED`.
+    texts count once, and a null text is empty. Without examples, terms and weights stay those of `untrained_model`.
+    Which near misses of a term are words of their own is counted over all documents, labelled or not.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(*named(toxic="max(int(toxic)) > 0"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = stored(texts.selectExpr("make_valid_utf8(coalesce(text, '')) AS text", "toxic").distinct(), "examples")
 
-    learned = dict.fromkeys(learn_terms(examples, UNTRAINED.weights), _LEARNED_PRIOR)
-    prior = UNTRAINED._replace(weights=UNTRAINED.weights | learned)
-    finder = TermFinder(prior.weights)
-    hits = per_text(lambda some: pa.array(finder.hits(some), pa.list_(HIT_TYPE)), HITS)
+    extended = {**lexicon, **dict.fromkeys(learn_terms(examples, lexicon), LEARNED)}
+    prior = untrained_model(lexicon)._replace(
+        lexicon=extended,
+        weights={term: _PRIORS[kind] for term, kind in extended.items()},
+        familiar=familiar_words(docs, extended),
+    )
+    hits = per_text(TermFinder(extended, prior.familiar).hits, HITS)
     return _fit_weights(prior, sorted(examples.select("toxic", hits).collect()))
 
 
 def _scores(model: ToxicityModel, finder: TermFinder, texts: pa.Array) -> pa.Array:
     hits = finder.hits(texts)
-    totals = [sum(model.weights[hit["term"]][hit["edits"]] * hit["context"] for hit in found) for found in hits]
-    scores = pa.array(-np.expm1(-model.base - np.array(totals, float)))
-    return pa.StructArray.from_arrays([scores, pa.array(hits, pa.list_(HIT_TYPE))], ["score", "hits"])
+    totals = [
+        sum(model.weights[hit["term"]][hit["edits"]] * hit["context"] * hit["credit"] for hit in found)
+        for found in hits.to_pylist()
+    ]
+    return structs(score=-np.expm1(-model.base - np.array(totals, float)), hits=hits)
 
 
 def _assessment(model: ToxicityModel) -> Column:
-    return per_text(partial(_scores, model, TermFinder(model.weights)), f"score double, hits {HITS}")
+    return per_text(partial(_scores, model, TermFinder(model.lexicon, model.familiar)), f"score double, hits {HITS}")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = UNTRAINED) -> DataFrame:
-    """Each row's `doc_id`, its `score` from 0 to 1, and the `hits` behind it: `word`, `term`, `edits` and `context`.
+    """Each row's `doc_id`, its `score` from 0 to 1, and its `hits`: `word`, `term`, `edits`, `context` and `credit`.
 
     The score depends on the text alone. Each row is scored on its own and whole, without a shuffle, so repeated rows
     repeat and a null id is carried along. A null or empty text gets the lowest score. Other columns are ignored, and
@@ -98,5 +142,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = UNTRAINED) -> DataFra
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = UNTRAINED, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below the threshold."""
+    """The rows, with all their columns whatever their names, that score below the threshold. One that meets it goes.
+
+    Each row is judged by its own whole text, with or without an id, so repeated rows stay or go together. A null or
+    empty text has the lowest score. An empty table stays empty.
+    """
     return docs.where(_assessment(model)["score"] < threshold)

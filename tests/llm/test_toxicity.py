@@ -3,6 +3,7 @@
 The insults here are made up for the test.
 """
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -14,7 +15,16 @@ from hypothesis import strategies as st
 
 from marketbook.llm import queries
 from marketbook.llm.levenshtein import LexiconAutomaton, edit_budget
-from marketbook.llm.toxicity import THRESHOLD, UNTRAINED, drop_toxic, fit_toxicity, score_toxicity
+from marketbook.llm.toxic_words import EVERYDAY
+from marketbook.llm.toxicity import (
+    THRESHOLD,
+    UNTRAINED,
+    drop_toxic,
+    fit_toxicity,
+    read_lexicon,
+    score_toxicity,
+    untrained_model,
+)
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose, reworded
 
 ABUSIVE = ["What an IDIOT!!", "you idiott", "such a m0r0n", "stupd, pathetc people", "you are worthlesss", "an id!ot"]
@@ -26,6 +36,11 @@ HARMLESS = [
     "Take out the trash.",
     "A scrum is a part of rugby.",
 ]
+PLAIN_ABUSE = ["nobody likes you moron", "Fuck you.", "you piece of shit", "I will kill you", "go kill yourself"]
+PLAIN_ABUSE += ["I hope you die.", "We are going to murder your family", "You're such a loser.", "These idiots again"]
+PLAIN_ENGLISH = ["Empty your trash folder.", "Do you know this idiom?", "Your laptop may crash.", "You are closer."]
+PLAIN_ENGLISH += ["You are getting closer.", "Did you trash the file?", "Garbage collection is slow.", "Die Katze"]
+PLAIN_ENGLISH += ["Smoking can kill you.", "You should kill the process.", "I would never stab you.", "Oh shit, rain"]
 
 
 @cache
@@ -69,6 +84,47 @@ def test_disguises_and_excuses_from_another_sentence_do_not_hide_abuse(spark):
     assert {text for _, text in pairs_of(kept)} == set(harmless)
 
 
+def test_labels_without_harmless_uses_of_a_word_do_not_condemn_plain_english(spark, sample_dir, sample_texts):
+    model = queries.toxicity_model(frame(spark, sample_texts.items()), sample_dir)
+    kept = drop_toxic(frame(spark, enumerate(PLAIN_ABUSE + PLAIN_ENGLISH)), model)
+    assert {text for _, text in pairs_of(kept)} == set(PLAIN_ENGLISH)
+
+
+def test_a_common_word_is_no_typo_of_a_given_term_but_a_much_copied_typo_is(spark):
+    table = spark.createDataFrame([("Plonker", "insult"), ("plonker", "slight"), (None, "x")], ["term", "kind"])
+    corpus = [f"{prose(seed, 5)} planker {prose(-seed, 5)}" for seed in range(1, 101)] + ["you plonkr again"] * 100
+    docs = frame(spark, enumerate(["you planker", "you plonkr", "plonker", "you idiot"]))
+    model = fit_toxicity(frame(spark, enumerate(corpus)), labels_of(spark, []), read_lexicon(table))
+    assert model.familiar == {"planker": pytest.approx(0.02101)}
+    assert pairs_of(drop_toxic(docs, model)) == [(0, "you planker"), (3, "you idiot")]
+    assert pairs_of(drop_toxic(docs, untrained_model(model.lexicon))) == [(3, "you idiot")]
+    with pytest.raises(ValueError, match="no kind"):
+        untrained_model({"plonker": "rude"})
+
+
+def test_scores_equal_comparing_every_word_with_every_term(spark):
+    lexicon = {"idiot": "insult", "numbskull": "insult", "trash": "slight", "dumb": "slight"}
+    model = untrained_model(lexicon)._replace(familiar={"trask": 0.25})
+    words = [*lexicon, "idiom", "idot", "xdiot", "nmbskul", "nmbskl", "trask", "brash", "dumd", "table"]
+    settings = {"so {}.": 1, "you are a {}!": 2, "it is not {}.": 0.4, "he said {}.": 0.4, 'see "{}" there.': 0.2}
+
+    def score(uses: list[tuple[str, str]]) -> float:
+        total = model.base
+        for word in {word for word, _ in uses} - EVERYDAY:
+            for term in lexicon:
+                if (edits := distance(word, term)) <= edit_budget(term):
+                    credit = model.familiar.get(word, 1) * (1 if word[0] == term[0] else 0.3)
+                    context = max(settings[setting] for used, setting in uses if used == word)
+                    total += model.weights[term][edits] * context * credit
+        return 1 - math.exp(-total)
+
+    chance = random.Random(1)
+    documents = [list(zip(chance.choices(words, k=n % 7), chance.choices(list(settings), k=6))) for n in range(300)]
+    texts = [f" {prose(1, 12)} ".join(setting.format(word) for word, setting in uses) for uses in documents]
+    rows = sorted(score_toxicity(frame(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(score, documents)))
+
+
 def test_labels_teach_a_stem_but_not_the_words_of_a_much_copied_insult(spark):
     def insult(seed: int) -> str:
         return " ".join("gronx" + ending for ending in random.Random(seed).sample(["a", "el", "ig", "ot", "um"], 2))
