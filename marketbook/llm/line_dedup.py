@@ -1,77 +1,131 @@
 """Removing runs of lines that the corpus repeats, by content-defined chunking. Everything runs in the JVM.
 
-A rolling hash spans the two lines around each line break, and a chunk ends where that hash is lower than at the
-breaks nearby. Where chunks end thus depends on the few lines around them and not on line numbers: a block that two
-documents hold at different places is cut alike in both, apart from its first and last lines.
+A rolling hash spans the two lines around each line break, and a chunk ends where that hash is lower than at the breaks
+nearby. Where chunks end thus depends on the few lines around them and not on line numbers: a block that two documents
+hold at different places is cut alike in both, apart from its first and last lines. Those are won back by extending a
+repeated chunk over the equal lines next to it. Each text is cut several times, by independent hashes, so that a short
+block too is likely to hold a whole chunk. Matches are found on hashes alone, and then confirmed byte by byte.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.functions.sql import assign, let, named, quoted
+from marketbook.functions.sql import assign, assign_once, let, named, quoted
 from marketbook.llm.corpus import stored
 from marketbook.operators.joins import key_set, splittable
 
+# Where the hash offers no cut, as in a run of equal lines, a chunk ends after so many lines per unit of the radius.
+MOST_LINES = 8
+CUTTINGS = 4
+
 _LINES = r"split(text, '\n')"
-_ROW_KEY = ("doc_id", "text_hash")
+_ROW = ["doc_id", "text_hash"]
+_SOURCE = ["source_id", "source_hash"]
 
 
-def _chunk_starts(radius: int) -> str:
-    """The first line, from 0, of each chunk of `lines`, and then the number of lines."""
-    rolling = "transform(hashes, (hash, line) -> shiftleft(get(hashes, line - 1), 1) ^ hash)"
+def _cuts(radius: int) -> str:
+    """The first line, from 0, of each chunk in one `cutting` of the `hashes`, and then the number of lines."""
+    around_break = "xxhash64(shiftleft(hashes[line - 1], 1) ^ hash ^ cutting)"
+    rolling = f"transform(hashes, (hash, line) -> if(line > 0, {around_break}, NULL))"
     nearby = [f"get(rolling, line + {distance})" for distance in range(-radius, radius + 1) if distance]
     is_cut = " AND ".join(f"get(rolling, line) < {other}" for other in nearby)
-    starts = f"filter(sequence(0, size(lines)), line -> line IN (0, size(lines)) OR {is_cut})"
-    return let("hashes", "transform(lines, line -> xxhash64(line))", let("rolling", rolling, starts))
+    natural = f"filter(sequence(0, size(rolling)), line -> line IN (0, size(rolling)) OR {is_cut})"
+    forced = f"sequence(cut, coalesce(get(found, place + 1) - 1, cut), {MOST_LINES * radius:d})"
+    return let("found", let("rolling", rolling, natural), f"flatten(transform(found, (cut, place) -> {forced}))")
+
+
+def hash_lines(docs: DataFrame) -> DataFrame:
+    """For each row with an id and several lines, its `text_hash`, the `hashes` of its lines, and which are `filled`."""
+    texts = docs.select("doc_id", "text").where(r"doc_id IS NOT NULL AND contains(text, '\n')")
+    return assign_once(texts, lines=_LINES).selectExpr(
+        "doc_id",
+        "xxhash64(text) AS text_hash",
+        "transform(lines, line -> xxhash64(line)) AS hashes",
+        r"transform(lines, line -> line RLIKE r'[^ \t\r]') AS filled",
+    )
 
 
-def chunks_of(radius: int = 1) -> str:
-    """The chunks of `text` in order. Joined by line breaks, they give the text again.
+def line_chunks(hashed: DataFrame, radius: int = 1) -> DataFrame:
+    """The chunks of all cuttings that have two or more lines that are not blank.
 
-    A chunk has more than `radius` lines, unless the whole text has fewer, and about twice that many on average.
+    A chunk has its `start` and `end` in lines, a `hash`, and the hashes of the lines `before` it, backwards, and
+    `after` it, as far as the next chunk can reach.
     """
     if radius < 1:
         raise ValueError("The radius must be at least 1.")
-    chunk = r"array_join(transform(sequence(starts[place - 1], starts[place] - 1), line -> lines[line]), '\n')"
-    chunks = f"transform(sequence(1, size(starts) - 1), place -> {chunk})"
-    return let("lines", _LINES, let("starts", _chunk_starts(radius), chunks))
+    spans = "transform(sequence(1, size(cuts) - 1), place -> (cuts[place - 1] AS start, cuts[place] AS end))"
+    cuttings = f"transform(sequence(1, {CUTTINGS}), cutting -> {let('cuts', _cuts(radius), spans)})"
+    start, end, margin = "span.start", "span.end", (MOST_LINES + 1) * radius + 1
+    multi_line = f"size(array_remove(slice(filled, {start} + 1, {end} - {start}), false)) > 1"
+    chunk = f"""({start}, {end}, xxhash64(slice(hashes, {start} + 1, {end} - {start})) AS hash,
+        reverse(slice(hashes, greatest({start} - {margin}, 0) + 1, least({start}, {margin}))) AS before,
+        slice(hashes, {end} + 1, {margin}) AS after)"""
+    chunks = f"transform(filter(array_distinct(flatten({cuttings})), span -> {multi_line}), span -> {chunk})"
+    return hashed.selectExpr(*_ROW, f"inline({chunks})")
+
+
+def _agreeing(side: str) -> str:
+    """How many lines on one side of a chunk equal those on that side of its `first` occurrence."""
+    same = f"zip_with({side}, first.{side}, (own, other) -> own <=> other)"
+    return f"int(array_position(array_append({same}, false), false) - 1)"
+
+
+def _claims(chunks: DataFrame) -> DataFrame:
+    """Each `line` of a repeated, extended chunk, with the row of the chunk's first occurrence and the line there."""
+    repeated = key_set(chunks.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = stored(chunks.join(repeated, "hash", "left_semi"), "chunks")
+    position = "(doc_id, text_hash, start)"
+    firsts = suspects.groupBy("hash").agg(*named(first=f"min(({position} AS at, before, after))"))
+    later = suspects.join(splittable(firsts), "hash").where(f"{position} != first.at")
+    lines = assign(later, line=f"explode(sequence(start - {_agreeing('before')}, end - 1 + {_agreeing('after')}))")
+    source = named(source_id="first.at.doc_id", source_hash="first.at.text_hash", shift="first.at.start - start")
+    return stored(lines.select(*_ROW, "line", *source).distinct(), "claims")
 
 
-def repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
-    """The `doc_id`, `text_hash` and `place` of each multi-line chunk that equals an earlier one byte for byte.
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
 
-    Only hashes are shuffled to find the chunks that may repeat, and only those chunks are shuffled to compare them.
+
+def repeated_lines(docs: DataFrame, radius: int = 1) -> DataFrame:
+    """Per `doc_id` and `text_hash`, the numbers from 0 of the lines that are `gone` since they repeat earlier ones.
+
+    Only the lines of a match are fetched and shuffled, and a match counts only if all of them are equal byte for byte.
     """
-    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr(
-        "doc_id", "xxhash64(text) AS text_hash", f"posexplode({chunks_of(radius)}) AS (place, chunk)"
-    )
-    chunks = assign(rows.where(r"contains(btrim(chunk, ' \t\r\n'), '\n')"), hash="xxhash64(chunk)")
-    frequent = key_set(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stored(chunks.join(frequent, "hash", "left_semi"), "chunks")
-    position = "struct(doc_id, text_hash, place)"
-    originals = suspects.groupBy("hash", "chunk").agg(*named(original=f"min({position})"))
-    compared = suspects.join(splittable(originals), ["hash", "chunk"])
-    return compared.where(f"{position} != original").select(*_ROW_KEY, "place")
+    claims = assign(_claims(line_chunks(stored(hash_lines(docs), "line-hashes"), radius)), source_line="line + shift")
+    ends = claims.select(*_ROW, "line").union(claims.select(*_SOURCE, "source_line"))
+    wanted = ends.groupBy(*_ROW).agg(*named(wanted="collect_set(line)"))
+    texts = _keyed(docs).select(*_ROW, "row.text").join(key_set(ends.select(*_ROW)), _ROW, "left_semi")
+    picked = let("lines", _LINES, "transform(wanted, line -> (line AS line, lines[line] AS content))")
+    lines = stored(texts.join(wanted, _ROW).selectExpr(*_ROW, f"inline({picked})").distinct(), "lines")
+
+    sources = lines.toDF(*_SOURCE, "source_line", "source_content")
+    compared = claims.join(sources, [*_SOURCE, "source_line"]).join(lines, [*_ROW, "line"])
+    verdict = named(equal="every(content = source_content)", lines="collect_list(line)")
+    matches = compared.groupBy(*_ROW, *_SOURCE, "shift").agg(*verdict).where("equal")
+    return stored(matches.groupBy(*_ROW).agg(*named(gone="array_distinct(flatten(collect_list(lines)))")), "removals")
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 1, count_as: str | None = None) -> DataFrame:
     """The rows, with all their columns, without the multi-line chunks of `text` that occur earlier in the corpus.
 
-    The occurrence with the least `doc_id`, and there the first, stays. A chunk needs two lines that are not blank, so
-    a lone line always stays. With `count_as`, a column of that name counts the lines that each row lost.
+    The occurrence with the least `doc_id`, and there the first, stays. A later one goes together with the lines next to
+    it that the first has too. A chunk needs two lines that are not blank, so a lone line always stays. With `count_as`,
+    a new column of that name counts the lines that each row lost; a name that is taken is refused.
 
     A text that loses everything becomes empty. Null and empty texts, and rows without an id, are left as they are, and
     a text of any length is chunked whole. Rows that are equal in id and text are treated alike; rows that share only
     the id are ordered by a hash of their text. An empty table stays empty.
     """
-    removals = repeated_chunks(docs, radius).groupBy(*_ROW_KEY).agg(*named(gone="collect_set(place)"))
-    rows = docs.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
-    rows = rows.join(removals, list(_ROW_KEY), "left").select("row", "row.text", "gone")
-
-    staying = "transform(array_except(sequence(0, size(chunks) - 1), gone), place -> chunks[place])"
-    lost = r"aggregate(gone, 0L, (total, place) -> total + size(split(chunks[place], '\n')))"
+    if count_as and count_as.lower() in map(str.lower, docs.columns):
+        raise ValueError(f"The documents already have a column {count_as}.")
+    removals = repeated_lines(docs, radius)
+    rows, losers = _keyed(docs), key_set(removals.select(*_ROW))
+    cut = rows.join(losers, _ROW, "left_semi").join(removals, _ROW)
+    rows = cut.unionByName(rows.join(losers, _ROW, "left_anti"), allowMissingColumns=True)
+
+    staying = "transform(array_except(sequence(0, size(lines) - 1), gone), line -> lines[line])"
     columns = {name: f"row.{quoted(name)}" for name in docs.columns}
-    columns["text"] = f"if(gone IS NULL, text, array_join({let('chunks', chunks_of(radius), staying)}, '\\n'))"
+    columns["text"] = rf"if(gone IS NULL, text, array_join({let('lines', _LINES, staying)}, '\n'))"
     if count_as:
-        columns[count_as] = f"if(gone IS NULL, 0L, {let('chunks', chunks_of(radius), lost)})"
-    return rows.select(*(F.expr(sql).alias(name) for name, sql in columns.items()))
+        columns[count_as] = "coalesce(array_size(gone), 0L)"
+    return rows.select("row", "row.text", "gone").select(*(F.expr(sql).alias(name) for name, sql in columns.items()))

@@ -1,25 +1,91 @@
-"""Chunk boundaries follow content, and exactly the later copies of a chunk go."""
+"""Chunk boundaries follow content, and the later copies of a chunk go, as in a plain chunker written for the test."""
+
+from itertools import pairwise
 
 import pytest
+import xxhash
 
-from marketbook.llm import queries
-from marketbook.llm.line_dedup import chunks_of, remove_repeated_chunks
+from marketbook.llm import line_dedup, queries
+from marketbook.llm.line_dedup import hash_lines, line_chunks, remove_repeated_chunks
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose, runs_python
 
 BLOCK = [prose(seed, 6) for seed in range(100, 160)]
 
 
-def chunked(spark, texts: dict[int, str], radius: int = 1) -> dict[int, list[str]]:
-    return dict(frame(spark, texts.items()).selectExpr("doc_id", chunks_of(radius)).collect())
+def chunks(lines: list[str], radius: int = 1) -> set[tuple[int, int]]:
+    hashes, found = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], set()
+    for cutting in range(1, 5):
+        pairs = [((one << 1 ^ other ^ cutting) % 2**64).to_bytes(8, "little") for one, other in pairwise(hashes)]
+        rolling = {at: int.from_bytes(xxhash.xxh64_digest(pair, 42), signed=True) for at, pair in enumerate(pairs, 1)}
+        cuts = [0]
+        for at in rolling:
+            nearby = [rolling.get(at + step) for step in range(-radius, radius + 1) if step]
+            if at - cuts[-1] == 8 * radius or all(other and rolling[at] < other for other in nearby):
+                cuts.append(at)
+        found.update(pairwise([*cuts, len(lines)]))
+    return {(start, end) for start, end in found if sum(bool(line.strip(" \t\r")) for line in lines[start:end]) > 1}
+
+
+def brute_force(texts: dict[int, str]) -> dict[int, str]:
+    first, result = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, gone = dict(enumerate(text.split("\n"))), set()
+        for start, end in sorted(chunks(list(lines.values()))):
+            source, source_start = first.setdefault(tuple(map(lines.get, range(start, end))), (lines, start))
+            if source is not lines or source_start != start:
+                for outwards in (range(start, end + 10), range(start, start - 11, -1)):
+                    for at in outwards:
+                        if at not in lines or lines[at] != source.get(at - start + source_start):
+                            break
+                        gone.add(at)
+        result[doc_id] = "\n".join(line for at, line in lines.items() if at not in gone)
+    return result
 
 
 @pytest.mark.parametrize("radius", [1, 2])
 def test_chunks_cover_the_text_and_survive_a_shift(spark, radius):
-    texts = {shift: "\n".join([prose(seed + 10 * shift, 5) for seed in range(shift)] + BLOCK) for shift in range(6)}
-    chunks = chunked(spark, texts, radius)
-    for shift, text in texts.items():
-        assert "\n".join(chunks[shift]) == text and min(chunk.count("\n") for chunk in chunks[shift]) >= radius
-        assert len(chunks[0]) > 8 and set(chunks[0][2:]) <= set(chunks[shift])
+    texts = {shift: [prose(seed + 10 * shift, 5) for seed in range(shift)] + BLOCK for shift in range(6)}
+    docs = frame(spark, [(shift, "\n".join(lines)) for shift, lines in texts.items()])
+    rows = line_chunks(hash_lines(docs), radius).collect()
+    inner = {(start, end) for start, end in chunks(BLOCK, radius) if start > 8 * radius}
+    for shift, lines in texts.items():
+        found = {(row.start, row.end) for row in rows if row.doc_id == shift}
+        assert found == chunks(lines, radius) and {at for span in found for at in range(*span)} == {*range(len(lines))}
+        assert len(inner) > 8 and {(start + shift, end + shift) for start, end in inner} <= found
+
+
+def test_short_blocks_between_unique_lines_go_whole(spark):
+    def text(length: int, block: int, copy: int) -> str:
+        own = [f"line {at} of copy {copy} of block {block} of {length}" for at in range(8)]
+        shared = [f"line {at} of block {block} of {length}" for at in range(length)]
+        return "\n".join(own[: 3 + copy] + shared + own[5:])
+
+    cases = [(length, block, copy) for copy in (0, 1) for length in (6, 10) for block in range(100)]
+    texts = {doc_id: text(*case) for doc_id, case in enumerate(cases)}
+    rows = remove_repeated_chunks(frame(spark, texts.items()), count_as="lost").collect()
+    assert {row.doc_id: row.text for row in rows} == brute_force(texts)
+    assert all(row.lost in (0, cases[row.doc_id][0] * cases[row.doc_id][2]) for row in rows)
+    assert sum(row.lost == 10 for row in rows) >= 97 and sum(row.lost == 6 for row in rows) >= 90
+
+
+def test_a_long_run_of_equal_lines_is_cut_down_to_its_first_chunk(spark):
+    texts = {doc_id: "\n".join([f"top {doc_id}", *["same"] * 500, f"bottom {doc_id}"]) for doc_id in (1, 2)}
+    result = dict(pairs_of(remove_repeated_chunks(frame(spark, texts.items()))))
+    assert result == brute_force(texts) and 2 <= result[1].count("same") <= 16 and result[2] == "top 2\nbottom 2"
+
+
+def test_lines_whose_hashes_collide_stay(spark, monkeypatch):
+    def all_alike(docs):
+        return hash_lines(docs).selectExpr("doc_id", "text_hash", "transform(hashes, hash -> 0L) AS hashes", "filled")
+
+    monkeypatch.setattr(line_dedup, "hash_lines", all_alike)
+    rows = [(1, "a\nb"), (2, "a\nc"), (3, "a\nb")]
+    assert pairs_of(remove_repeated_chunks(frame(spark, rows))) == [*rows[:2], (3, "")]
+
+
+def test_the_count_does_not_take_the_place_of_a_column(odd_docs):
+    with pytest.raises(ValueError, match="already have"):
+        remove_repeated_chunks(odd_docs, count_as="Size")
 
 
 def test_a_shifted_block_goes_from_later_documents_and_own_lines_stay(spark):
@@ -37,14 +103,7 @@ def test_a_lone_repeated_line_stays(spark):
 
 
 def test_the_sample_keeps_the_first_of_each_chunk(spark, sample_dir, sample_texts):
-    seen, expected = set(), {}
-    for doc_id, chunks in sorted(chunked(spark, sample_texts).items()):
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk.strip():
-                kept.append(chunk)
-            seen.add(chunk)
-        expected[doc_id] = "\n".join(kept)
+    expected = brute_force(sample_texts)
     result = queries.line_dedup(spark, sample_dir)
     assert {row.doc_id: row.text for row in result.collect()} == expected != sample_texts
     assert not runs_python(result)
