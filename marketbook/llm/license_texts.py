@@ -3,7 +3,10 @@
 import random
 from typing import NamedTuple
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
+
+# The formula "All rights reserved". It means proprietary only where no licence stands beside it.
+RESERVED = "reserved"
 
 
 class Family(NamedTuple):
@@ -17,7 +20,7 @@ _GNU_NOTICE = "is free software: you can redistribute it and/or modify it under
 
 FAMILIES = {
     "mit": Family(
-        ("MIT License", "Expat License", "License: MIT", "SPDX-License-Identifier: MIT"),
+        ("MIT License", "Expat License", "License: MIT"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction",
@@ -31,7 +34,6 @@ FAMILIES = {
             "Apache License",
             "Apache 2.0 license",
             "Apache Software License",
-            "SPDX-License-Identifier: Apache-2.0",
         ),
         (
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -44,7 +46,6 @@ FAMILIES = {
             "BSD 3-Clause License",
             "BSD 2-Clause License",
             "BSD-style license",
-            "SPDX-License-Identifier: BSD-3-Clause",
         ),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -54,7 +55,7 @@ FAMILIES = {
         ),
     ),
     "mpl": Family(
-        ("Mozilla Public License", "Mozilla Public License 2.0", "MPL 2.0 license", "SPDX-License-Identifier: MPL-2.0"),
+        ("Mozilla Public License", "Mozilla Public License 2.0", "MPL 2.0 license"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     ),
     "gpl": Family(
@@ -133,10 +134,10 @@ FAMILIES = {
             "has been dedicated to the public domain",
         ),
     ),
-    "proprietary": Family(
+    RESERVED: Family((), ("All rights reserved",)),
+    PROPRIETARY: Family(
         (),
         (
-            "All rights reserved",
             "No part of this publication may be reproduced without the prior written permission of the publisher",
             "Unauthorized copying or redistribution of this file is strictly prohibited",
         ),
@@ -175,6 +176,17 @@ _GRANTS = (
     "You may share this file according to the {}.",
 )
 
+_CHOICES = ("Licensed under the {} or the {}.", "Parts are under the {}, the rest under the {}.", "{} and {}")
+
+# Wording for calibration only, so that probabilities hold for sentences that training never saw.
+_HELD_OUT_GRANTS = (
+    "Contributions here come with a {}, as always.",
+    "Reuse terms: {}",
+    "We have chosen to offer our library subject to the {}.",
+    "({}; see COPYING)",
+)
+_HELD_OUT_CHOICES = ("Take your pick: either {}, or else {}.",)
+
 # Made-up sentences that use the words of licensing and grant nothing.
 _EVERYDAY = (
     "Renew your driving license before it expires.",
@@ -193,7 +205,14 @@ _EVERYDAY = (
     "A licensed electrician must do this work.",
     "Enter your license key to activate the software.",
     "The creative team met in the commons at noon.",
-    "Which license should I choose for my project?",
+    "Workers fought for their rights under the old government.",
+    "The school needs written permission from a parent.",
+    "The license plate was covered in mud.",
+    "She is licensed to practise law in this state.",
+    "The committee may redistribute the seats after the election.",
+    "This file has no write permission.",
+    "Voting rights are reserved for members.",
+    "The bar operates under a temporary liquor license.",
 )
 
 _FILLER = (
@@ -214,25 +233,40 @@ def templates() -> dict[str, list[str]]:
 
 
 def seed_examples() -> list[dict]:
-    """Labelled paragraphs made from the texts above, the same on every call.
+    """Paragraphs made from the texts above with the `families` that they name, the same on every call.
 
-    Those marked `held_out` are for calibration. Some of them name licences that no other example does.
+    Those marked `held_out` are for calibration. No other example has their sentence, or their unknown licence.
     """
     chance, examples = random.Random(0), []
 
-    def add(family: str, sentence: str, held_out: bool) -> None:
-        paragraph = f"{chance.choice(_FILLER)} {sentence} {chance.choice(_FILLER)}".strip()
-        examples.append({"paragraph": paragraph, "family": family, "held_out": held_out})
-
-    for family, (names, notices) in FAMILIES.items():
-        for sentence in [grant.format(name) for name in names for grant in _GRANTS] + [*notices] * len(_GRANTS):
-            words = sentence.split()
-            worn = [word for word in words if len(words) < 22 or chance.random() > 0.05]
-            add(family, " ".join(worn), chance.random() < 0.2)
-    for place, name in enumerate(_OTHER_LICENCES):
-        for grant in _GRANTS:
-            add(UNKNOWN, grant.format(name), place % 4 == 0)
-    for place, sentence in enumerate(_EVERYDAY):
-        for _ in range(5):
-            add(UNKNOWN, sentence, place % 5 == 0)
+    def add(sentence: str, held_out: bool, *families: str) -> None:
+        opening = chance.choice(_FILLER)
+        if chance.random() < 0.1:
+            opening, families = f"{opening} All rights reserved.", (*families, RESERVED)
+        paragraph = f"{opening} {sentence} {chance.choice(_FILLER)}".strip()
+        examples.append({"paragraph": paragraph, "families": sorted(set(families)), "held_out": held_out})
+
+    named = [(family, name) for family, (names, _) in FAMILIES.items() for name in names]
+    for held_out, grants, choices in ((False, _GRANTS, _CHOICES), (True, _HELD_OUT_GRANTS, _HELD_OUT_CHOICES)):
+        others = [(UNKNOWN, name) for place, name in enumerate(_OTHER_LICENCES) if (place % 4 == 0) == held_out]
+        for family, name in named + others:
+            for grant in grants:
+                add(grant.format(name), held_out, family)
+            for choice, (other_family, other_name) in zip(choices, chance.sample(named, len(choices))):
+                add(choice.format(name, other_name), held_out, family, other_family)
+        # Made-up names that occur once each teach that any other licence is unknown.
+        for grant in grants * 12:
+            name = "".join(chance.choices("bdklmnprstaeiou", k=8)) + chance.choice(["", " Public", " Source", " Free"])
+            add(grant.format(f"{name} License{chance.choice(['', ' 1.1', ', Version 3'])}"), held_out, UNKNOWN)
+    for family, (_, notices) in FAMILIES.items():
+        for words in map(str.split, notices * len(_GRANTS)):
+            add(" ".join(word for word in words if len(words) < 22 or chance.random() > 0.05), False, family)
+    # A name needs no sentence around it, but a single word of it is not enough.
+    examples += [{"paragraph": name, "families": [family], "held_out": False} for family, name in named * 3]
+    for word in sorted({word for _, name in named for word in name.split()} - {name for _, name in named}):
+        add(word, False)
+    for sentence in _EVERYDAY * 5:
+        add(sentence, sentence in _EVERYDAY[::5])
+    # Most paragraphs of a corpus have none of these n-grams, and name no licence.
+    examples += [{"paragraph": "", "families": [], "held_out": False}] * (len(examples) // 2)
     return examples

@@ -1,7 +1,9 @@
 """Identifying licence families paragraph by paragraph. The scan runs wholly in the JVM.
 
-A multinomial logistic regression on word n-grams names a family or `unknown`. A family then counts only if the
-paragraph also holds most of one of that family's templates.
+One logistic regression on word n-grams per family decides whether a paragraph names it, and it may name several.
+A family counts only if the paragraph also holds most of one of its templates. One more regression decides whether it
+names any licence at all, which is `unknown` if no family counts. Denials are cut out beforehand, and SPDX tags, which
+need no guessing, are parsed instead (`spdx`).
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,26 +17,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, assign_once, let, named
-from marketbook.llm import license_texts
+from marketbook.llm import license_texts, spdx
 from marketbook.llm.arrays import bounds_of, rows_of
+from marketbook.llm.boosting import sigmoid
 from marketbook.llm.corpus import constant_rows
-from marketbook.llm.license_texts import UNKNOWN
-from marketbook.operators.joins import splittable
+from marketbook.llm.license_texts import PROPRIETARY, RESERVED, UNKNOWN
+from marketbook.operators.joins import lookup_table, splittable
+from marketbook.operators.ordered import over, top_rows
 from marketbook.sources.scratch import pin
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 20_000
 LEAST_SIMILARITY = 0.8
 
 _BIAS = ""
-_RIDGE = 1e-4
-_STEPS = 200
+_RIDGE, _RIDGE_BELOW_ZERO = 2e-5, 1e-3
+_STEPS = 100
+_HEADER_GAP = 2
 _TELLING_LETTERS = 5
 _LETTERS = r"\p{L}\p{N}"
 
 # A paragraph ends at a blank line, and at a line break after a sentence. Other line breaks only wrap it.
 _PARAGRAPHS = r"split(text, r'(?<=[.!?])\r?\n\s*+|\n[ \t\r]*+\n\s*+')"
 
+# A clause such as "not released under the MIT License", up to where it ends.
+_DENIAL = (
+    r"(?s)(?:\b(?:not|never|no longer|cannot)|n[\x27’]t)\s++(?:\w++\s++){0,2}?"
+    r"(?:under|(?:covered|governed) by|subject to|compatible with)\b.{0,160}?(?=[,;]|[.!?](?:\s|$)|\bbut\b|$)"
+)
+
 
 class LicenseModel(NamedTuple):
     """Each n-gram's weight for each of the `families`, their `templates`, and the `cues` of licence talk."""
@@ -50,6 +60,11 @@ def _plain(text: str) -> str:
     return f"replace(lower({text}), 'licence', 'license')"
 
 
+def _asserted(text: str) -> str:
+    """The plain text without its denials and its SPDX tags."""
+    return f"regexp_replace({_plain(text)}, r'{_DENIAL}|{spdx.TAG}', ' ')"
+
+
 def _words(text: str) -> str:
     return f"regexp_extract_all({_plain(text)}, r'[{_LETTERS}]+', 0)"
 
@@ -78,69 +93,71 @@ def _ngrams(text: str) -> str:
     return let("words", _words(text), f"array_distinct(array_compact(flatten({runs})))")
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
 def _fit_weights(features: Sequence[Sequence[int]], targets: np.ndarray, size: int) -> np.ndarray:
-    """Minimise the mean log loss with a small ridge, by gradient descent with momentum. No row or column is empty."""
+    """Minimise each family's mean log loss by AdaGrad with momentum. Column 0 is the bias, and none is empty.
+
+    The ridge weighs more on negative weights, so that other words in a paragraph do not cancel a licence that it names.
+    """
     columns, bounds = np.concatenate(features), bounds_of([len(row) for row in features])
     by_column = np.argsort(columns, kind="stable")
     rows, column_starts = rows_of(bounds)[by_column], np.searchsorted(columns[by_column], np.arange(size))
-    weights, velocity = np.zeros((2, size, targets.shape[1]), np.float32)
+    weights, velocity, squares = np.zeros((3, targets.shape[1], size), np.float32)
+    weights[:, 0], is_gram = np.log(targets.mean(axis=0) + 1e-3), np.arange(size) > 0
     for _ in range(_STEPS):
-        errors = (_softmax(np.add.reduceat(weights[columns], bounds[:-1])) - targets) / len(targets)
-        velocity = 0.9 * velocity - np.add.reduceat(errors[rows], column_starts) - _RIDGE * weights
+        errors = (sigmoid(np.add.reduceat(weights.take(columns, 1), bounds[:-1], 1)) - targets.T) / len(targets)
+        slopes = np.add.reduceat(errors.take(rows, 1), column_starts, 1)
+        slopes += is_gram * np.where(weights > 0, _RIDGE, _RIDGE_BELOW_ZERO) * weights
+        squares += np.square(slopes)
+        velocity = 0.9 * velocity - 0.2 * slopes / (np.sqrt(squares) + 0.003)
         weights += velocity
-    return weights
+    return weights.T
 
 
-def _calibrate(scores: np.ndarray, targets: np.ndarray, is_unknown: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor for all scores and the offset for `unknown` that best fit held-out examples.
-
-    The targets are softened as by one more example of any family, so that a flawless sample gives no certainty.
-    """
-    softened = (targets * len(targets) + 1 / targets.shape[1]) / (len(targets) + 1)
+def _calibrate(scores: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
+    """The factor and the offset for these scores that best fit held-out examples. Without examples they are 1 and 0."""
+    softened = (targets * len(targets) + 0.5) / (len(targets) + 1)
 
     def loss(choice: tuple[float, float]) -> float:
-        return -(softened * np.log(_softmax(scores * choice[0] + is_unknown * choice[1]) + 1e-30)).sum()
+        calibrated = scores * choice[0] + choice[1]
+        return (np.logaddexp(0, calibrated) - softened * calibrated).sum()
 
-    factor, offset = min([(1.0, 0.0), *product(np.geomspace(0.25, 4, 17), np.linspace(-4, 4, 17))], key=loss)
-    return factor, is_unknown * offset
+    return min([(1.0, 0.0), *product(np.geomspace(0.25, 4, 17), np.linspace(-4, 4, 17))], key=loss)
 
 
 def fit_license_model(
     examples: DataFrame, templates: Mapping[str, Sequence[str]], cues: Sequence[str], max_examples: int = MAX_EXAMPLES
 ) -> LicenseModel:
-    """Train on at most `max_examples` rows of `paragraph` and `family`, and calibrate on those that are `held_out`.
+    """Train on at most `max_examples` rows of `paragraph` and `families`, and calibrate on those that are `held_out`.
 
-    Rows with a null are skipped. The model keeps the `MAX_FEATURES` most common n-grams.
+    A paragraph that grants nothing has an empty list. Every n-gram of the training rows gets weights. Rows with a null
+    are skipped, repeated rows each count, and it is an error if no row is left to train on.
     """
-    complete = examples.select("paragraph", "family", "held_out").dropna()
+    complete = examples.select("paragraph", "families", "held_out").dropna()
     drawn = complete.orderBy(F.xxhash64("paragraph"), *complete.columns).limit(max_examples)
-    rows = drawn.select("family", "held_out", F.expr(_ngrams("paragraph")).alias("grams")).collect()
+    rows = drawn.select("families", "held_out", *named(grams=_ngrams(_asserted("paragraph")))).collect()
     held_out = np.array([row.held_out for row in rows], bool)
     if held_out.all():
         raise ValueError("There is no example to train on.")
-    seen = np.array([gram for row in rows if not row.held_out for gram in (_BIAS, *row.grams)], object)
-    grams, counts = np.unique(seen, return_counts=True)
-    number = {gram: place for place, gram in enumerate(grams[np.argsort(-counts, kind="stable")[:MAX_FEATURES]])}
+    grams = sorted({_BIAS, *(gram for row in rows if not row.held_out for gram in row.grams)})
+    number = {gram: place for place, gram in enumerate(grams)}
     features = [[number[gram] for gram in (_BIAS, *row.grams) if gram in number] for row in rows]
-    families = sorted({UNKNOWN, *(row.family for row in rows)})
-    targets = np.array([[row.family == family for family in families] for row in rows], np.float32)
+    families = sorted({UNKNOWN, *(family for row in rows for family in row.families if family)})
+    targets = np.array([[family in row.families for family in families] for row in rows], np.float32)
+    targets[:, families.index(UNKNOWN)] = [bool(set(row.families) - {RESERVED}) for row in rows]
 
     weights = _fit_weights([features[at] for at in np.flatnonzero(~held_out)], targets[~held_out], len(number))
-    scores = np.array([weights[row].sum(axis=0) for row in features])
-    factor, offsets = _calibrate(scores[held_out], targets[held_out], np.array(families) == UNKNOWN)
-    weights = weights.astype(float) * factor
-    weights[number[_BIAS]] += offsets
-    return LicenseModel(families, dict(zip(number, weights.round(4).tolist())), templates, cues)
+    scores, is_unknown = np.array([weights[row].sum(axis=0) for row in features]), np.array(families) == UNKNOWN
+    for some in (is_unknown, ~is_unknown):
+        factor, offset = _calibrate(scores[held_out][:, some], targets[held_out][:, some])
+        weights[:, some] *= factor
+        weights[number[_BIAS], some] += offset
+    return LicenseModel(families, dict(zip(grams, weights.astype(float).round(4).tolist())), templates, cues)
 
 
 def default_license_model(spark: SparkSession) -> LicenseModel:
     """The model for common software and content licences, trained on the examples that come with the library."""
-    examples = constant_rows(spark, license_texts.seed_examples(), "paragraph string, family string, held_out boolean")
+    schema = "paragraph string, families array<string>, held_out boolean"
+    examples = constant_rows(spark, license_texts.seed_examples(), schema)
     return fit_license_model(examples, license_texts.templates(), license_texts.CUES)
 
 
@@ -170,69 +187,94 @@ def key_phrases(spark: SparkSession, model: LicenseModel, least_similarity: floa
     return sorted(phrase for phrase in taken if not is_cue_word(phrase))
 
 
-def _verdicts(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The `predicted` family, its `probability` and its template `similarity` for each `wording` and `paragraph`."""
+def _predictions(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Each family that is `predicted` for a `wording` and `paragraph`, its `probability` and template `similarity`."""
     spark = paragraphs.sparkSession
     weights = [{"gram": gram, "weights": values} for gram, values in model.weights.items()]
-    weights = constant_rows(spark, weights, "gram string, weights array<double>")
+    weights = lookup_table(constant_rows(spark, weights, "gram string, weights array<double>"))
     families = [
         {"choice": place, "predicted": name, "texts": model.templates.get(name, [])}
-        for place, name in enumerate(model.families, 1)
+        for place, name in enumerate(model.families)
     ]
-    families = constant_rows(spark, families, "choice bigint, predicted string, texts array<string>")
+    families = constant_rows(spark, families, "choice int, predicted string, texts array<string>")
     families = assign_once(families, templates=f"transform(texts, template -> {_ngrams('template')})")
 
-    featured = assign_once(paragraphs, grams=_ngrams("paragraph"))
+    featured = assign_once(paragraphs, grams=_ngrams(_asserted("paragraph")))
     weighed = featured.selectExpr("wording", f"explode(array_append(grams, '{_BIAS}')) AS gram")
     sums = ", ".join(f"sum(weights[{place}])" for place in range(len(model.families)))
-    scored = weighed.join(F.broadcast(weights), "gram").groupBy("wording").agg(*named(scores=f"array({sums})"))
-    chosen = scored.selectExpr(
-        "wording",
-        "array_position(scores, array_max(scores)) AS choice",
-        "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores))) AS probability",
-    )
+    scored = weighed.join(weights, "gram").groupBy("wording").agg(*named(scores=f"array({sums})"))
+    chosen = scored.selectExpr("wording", "posexplode(scores) AS (choice, score)").where("round(score, 6) > 0")
     held = "transform(templates, template -> size(array_intersect(template, grams)) / size(template))"
+    measures = named(probability="1 / (1 + exp(-round(score, 6)))", similarity=f"coalesce(array_max({held}), 0D)")
     compared = chosen.join(F.broadcast(families), "choice").join(featured, "wording")
-    return compared.selectExpr("wording", "predicted", "probability", f"coalesce(array_max({held}), 0D) AS similarity")
+    return compared.select("wording", "paragraph", "predicted", *measures)
+
+
+def _findings(paragraphs: DataFrame, model: LicenseModel, least_similarity: float) -> DataFrame:
+    """The families of each distinct paragraph, from the classifier and its SPDX tags, with their best evidence."""
+    confirmed = F.col("similarity") >= least_similarity
+    predicted = _predictions(paragraphs, model).where(confirmed | mentions(_asserted("paragraph"), model.cues))
+    predicted = predicted.withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
+    explained = f"any(family NOT IN ('{UNKNOWN}', '{RESERVED}')) {over(['wording'])}"
+    predicted = assign(predicted, explained=explained).where(f"family != '{UNKNOWN}' OR NOT explained")
+    tagged = paragraphs.selectExpr("wording", f"inline({spdx.tagged_families(_plain('paragraph'))})")
+    found = predicted.drop("paragraph").unionByName(assign(tagged, probability="1D"), allowMissingColumns=True)
+    return top_rows(found, ["wording", "family"], ["required DESC", "similarity DESC", "predicted"], 1)
+
+
+def _settle_reservations(findings: DataFrame) -> DataFrame:
+    """Drop "All rights reserved" from the headers that also name a licence, and call it proprietary elsewhere."""
+    row = ["doc_id", "text_hash"]
+    opens = f"int(coalesce(place - lag(place) {over(row, ['place'])} > {_HEADER_GAP}, true))"
+    headed = assign(assign(findings, opens=opens), header=f"sum(opens) {over(row, ['place'])}")
+    judged = assign(headed, granted=f"any(family != '{RESERVED}') {over([*row, 'header'])}")
+    standing = judged.where(f"family != '{RESERVED}' OR NOT granted")
+    return assign(standing, family=f"if(family = '{RESERVED}', '{PROPRIETARY}', family)")
 
 
 def license_paragraphs(docs: DataFrame, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """One row per paragraph that has a licence or a cue of the model: `doc_id`, its `place` from 0, and its `family`.
+    """One row per `paragraph` and licence `family` that it names, with its `doc_id` and its `place` from 0.
 
-    `predicted` and `probability` are the classifier's answer; at a tie, the first family by name. `similarity` is the
-    greatest share of the n-grams of one of that family's templates that the paragraph has. `family` is the predicted
-    one if that reaches `least_similarity`, and otherwise `unknown`. Each distinct paragraph is classified once.
-    Those with neither a cue nor one of the `key_phrases` are skipped, since no template could confirm them.
+    `predicted` is a family to which the classifier gives a `probability` over one half. `similarity` is the greatest
+    share of the n-grams of one of that family's templates that the paragraph has. `family` is the predicted one if that
+    reaches `least_similarity`, and otherwise `unknown`, which needs a cue of the model to confirm it. Rows from an SPDX
+    tag have the probability 1, and tell whether the family is `required` or just one choice.
 
-    Texts are read whole. Null and empty ones give no row, repeated rows repeat, and a null id is carried along. Other
-    columns are ignored, and an empty table gives no rows.
+    Each distinct paragraph is classified once. Those with neither a cue nor one of the `key_phrases` are skipped, since
+    nothing could be confirmed in them. Texts are read whole. Null and empty ones give no row, repeated rows repeat, and
+    a null id is carried along. Other columns are ignored, and an empty table gives no rows.
     """
-    phrases = key_phrases(docs.sparkSession, model, least_similarity)
-    has_cue, is_suspect = mentions("paragraph", model.cues), mentions("paragraph", model.cues, phrases)
-    suspects = docs.where(mentions("text", model.cues, phrases))
-    split = suspects.selectExpr("doc_id", f"posexplode({_PARAGRAPHS}) AS (place, paragraph)")
-    paragraphs = pin(assign(split.where(is_suspect), wording="unhex(sha2(paragraph, 256))"))
-    verdicts = splittable(_verdicts(paragraphs.select("wording", "paragraph").distinct(), model))
-    confirmed = F.col("similarity") >= least_similarity
-    family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
-    judged = paragraphs.join(verdicts, "wording").where(confirmed | has_cue)
-    return judged.select("doc_id", "place", "paragraph", family, "predicted", "probability", "similarity")
+    signs = [*model.cues, "spdx-license"], key_phrases(docs.sparkSession, model, least_similarity)
+    suspects = assign(docs.select("doc_id", "text").where(mentions("text", *signs)), text_hash="xxhash64(text)")
+    split = suspects.selectExpr("doc_id", "text_hash", f"posexplode({_PARAGRAPHS}) AS (place, paragraph)")
+    paragraphs = pin(assign(split.where(mentions("paragraph", *signs)), wording="unhex(sha2(paragraph, 256))"))
+    findings = _findings(paragraphs.select("wording", "paragraph").distinct(), model, least_similarity)
+    settled = _settle_reservations(paragraphs.join(splittable(findings), "wording"))
+    evidence = ("predicted", "probability", "similarity", "required")
+    return settled.select("doc_id", "place", "paragraph", "family", *evidence)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Each row's `doc_id`, with the sorted `families` confirmed under that id and the likeliest of them as `license`.
 
-    `license` is `unknown` for a document that speaks of licences but confirms none, and `none` for any other, such as
-    a null or empty one. `probability` is that of a confirmed `license`, and otherwise null.
+    At a tie, that is the first by name. `license` is `unknown` for a document that names only other licences, and
+    `none` for one that names none, such as a null or empty one. `probability` is that of a confirmed `license`, and
+    otherwise null. `required` lists the families that the document's SPDX tags impose whichever choice one makes.
+
+    Rows that share an id, null included, each get the findings of all of them. Texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     known = f"FILTER (WHERE family != '{UNKNOWN}')"
-    paragraphs = license_paragraphs(docs, model, least_similarity).groupBy(F.col("doc_id").alias("found_in"))
-    found = paragraphs.agg(
-        *named(best=f"max(struct(probability, family)) {known}", families=f"collect_set(family) {known}")
+    totals = named(
+        best=f"min((-round(probability, 6) AS doubt, family)) {known}",
+        families=f"collect_set(family) {known}",
+        required="collect_set(family) FILTER (WHERE required)",
     )
+    found = license_paragraphs(docs, model, least_similarity).groupBy(F.col("doc_id").alias("found_in")).agg(*totals)
     summary = named(
         license=f"coalesce(best.family, if(families IS NULL, 'none', '{UNKNOWN}'))",
-        probability="round(best.probability, 6)",
+        probability="-best.doubt",
         families="sort_array(coalesce(families, array()))",
+        required="sort_array(coalesce(required, array()))",
     )
     return docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left").select("doc_id", *summary)

@@ -1,11 +1,20 @@
 """The licence classifier on wording that it was not trained on."""
 
+import math
+import re
 from collections import Counter
 
 import pytest
 
 from marketbook.llm import license_texts, queries
-from marketbook.llm.licenses import default_license_model, key_phrases, license_paragraphs, mentions, scan_licenses
+from marketbook.llm.licenses import (
+    default_license_model,
+    fit_license_model,
+    key_phrases,
+    license_paragraphs,
+    mentions,
+    scan_licenses,
+)
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, runs_python
 
 UNSEEN = {
@@ -21,9 +30,33 @@ UNSEEN = {
     "© 2031 Example Press. All Rights Reserved.": "proprietary",
     "Licensed under the Frobnicator Community License, Version 7.": "unknown",
     "He finally got his license after studying at MIT.": "unknown",
+    "Children have rights too.": "none",
     "The weather was fine.": "none",
 }
 
+RESERVATION = "Copyright (c) 2031 Example Ltd. All rights reserved."
+HEADERS = {
+    "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": ["apache", "mit"],
+    "The client uses the MIT License and the server the GNU General Public License.": ["gpl", "mit"],
+    f"{RESERVATION}\nUse of this source code is governed by a BSD-style license.": ["bsd"],
+    f"{RESERVATION}\n{RESERVATION}\n{RESERVATION}\n\nLicensed under the Apache License, Version 2.0": ["apache"],
+    f"{RESERVATION} Licensed under the MIT License.": ["mit"],
+    "This code is NOT released under the MIT License.": [],
+    "It isn't covered by the GNU GPL, but by the Mozilla Public License 2.0.": ["mpl"],
+}
+
+# SPDX expressions with the families that they name, and those that they require.
+TAGS = {
+    "GPL-2.0": ("gpl", "gpl"),
+    "GPL-2.0-only WITH Linux-syscall-note */": ("gpl", "gpl"),
+    "BSD-2-Clause": ("bsd", "bsd"),
+    "MIT OR Apache-2.0": ("apache mit", ""),
+    "(MIT OR GPL-3.0+) AND BSD-3-Clause": ("bsd gpl mit", "bsd"),
+    "MIT OR GPL-3.0+ AND BSD-3-Clause": ("bsd gpl mit", ""),
+    "(MPL-2.0 AND MIT)OR((LGPL-2.1 AND MPL-1.1": ("lgpl mit mpl", "mpl"),
+    "Zlib) and so on": ("", "unknown"),
+}
+
 NOTICES = {
     "MIT License": "mit",
     "Apache License": "apache",
@@ -49,11 +82,60 @@ def test_unseen_wording_gets_its_family(spark, model):
     assert {texts[row.doc_id]: row.license for row in rows} == UNSEEN
 
 
-def test_held_out_paragraphs_are_right_about_as_often_as_the_model_claims(spark, model):
-    examples = [example for example in license_texts.seed_examples() if example["held_out"]]
-    rows = license_paragraphs(frame(spark, enumerate(example["paragraph"] for example in examples)), model).collect()
-    right = sum(row.predicted == examples[row.doc_id]["family"] for row in rows) / len(rows)
-    assert right > 0.95 and abs(sum(row.probability for row in rows) / len(rows) - right) < 0.08
+def test_headers_name_all_their_licences_and_none_that_they_deny(spark, model):
+    texts = [*HEADERS, *(f"// SPDX-License-Identifier: {expression}" for expression in TAGS)]
+    rows = sorted(scan_licenses(frame(spark, enumerate(texts)), model).collect())
+    assert dict(zip(HEADERS, (row.families for row in rows))) == HEADERS
+    tagged = dict(zip(TAGS, rows[len(HEADERS) :]))
+    assert {tag: (" ".join(row.families), " ".join(row.required)) for tag, row in tagged.items()} == TAGS
+    assert (tagged["MIT OR Apache-2.0"].license, rows[-1].license) == ("apache", "unknown")
+
+
+def ngrams(text: str) -> set[str]:
+    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    return {" ".join(words[at : at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1)}
+
+
+def chances(model, paragraph: str) -> dict[str, float]:
+    scores = map(sum, zip(*(model.weights[gram] for gram in {"", *ngrams(paragraph)} & model.weights.keys())))
+    return {family: 1 / (1 + math.exp(-score)) for family, score in zip(model.families, scores)}
+
+
+def test_the_scan_equals_classifying_every_paragraph_in_plain_python(spark, model, sample_texts):
+    texts = [example["paragraph"] for example in license_texts.seed_examples() if example["held_out"]]
+    texts += sorted({line for text in list(sample_texts.values())[:300] for line in text.splitlines()})
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        found = set()
+        for family in (family for family, chance in chances(model, text).items() if chance > 0.5):
+            if any(len(own & ngrams(text)) / len(own) >= 0.8 for own in map(ngrams, model.templates.get(family, []))):
+                found.add(family)
+            elif any(cue in text.lower() for cue in model.cues):
+                found.add("unknown")
+        found = found - {"unknown", "reserved"} or found - {"reserved"} or {"proprietary" for _ in found}
+        expected |= {(doc_id, family) for family in found}
+    rows = license_paragraphs(frame(spark, enumerate(texts)), model).collect()
+    assert {(row.doc_id, row.family) for row in rows} == expected
+
+
+@pytest.mark.parametrize("of_any_licence", [False, True])
+def test_held_out_wording_is_right_about_as_often_as_the_model_claims(model, of_any_licence):
+    verdicts = [
+        (chance, bool(set(example["families"]) - {"reserved"}) if of_any_licence else family in example["families"])
+        for example in license_texts.seed_examples()
+        for family, chance in chances(model, example["paragraph"]).items()
+        if example["held_out"] and (family == "unknown") == of_any_licence
+    ]
+    claims = [(chance, truth) for chance, truth in verdicts if chance > 0.5]
+    claimed, right = map(sum, zip(*claims))
+    assert right > 0.95 * max(len(claims), sum(truth for _, truth in verdicts))
+    assert abs(claimed - right) < 0.08 * len(claims)
+
+
+def test_there_is_no_model_without_examples(spark):
+    examples = spark.createDataFrame([(None, [], False)], "paragraph string, families array<string>, held_out boolean")
+    with pytest.raises(ValueError, match="no example"):
+        fit_license_model(examples, {}, [])
 
 
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
