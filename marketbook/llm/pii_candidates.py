@@ -7,6 +7,7 @@ a run is entered only at its start, so that a text of any length takes linear ti
 from typing import NamedTuple
 
 from marketbook.functions.sql import let
+from marketbook.llm.pii_names import GIVEN_NAMES, THING_WORDS, TITLES
 
 # Words that announce each kind of personal data. The first four kinds have a form that proves them.
 CUES = {
@@ -18,12 +19,17 @@ CUES = {
     "iban": "iban|account|transfer|bank",
     "birth_date": "born|birth|birthday|dob",
     "address": "lives?|address|home|ship|deliver",
+    "passport": "passport|travel document",
+    "name": "named?|dear|signed|sincerely|regards|patient|author|contact|written by|i am|attn",
 }
 KINDS = tuple(CUES)
 CERTAIN_KINDS = KINDS[:4]
 
 # Words that announce a number which identifies a thing and not a person.
-_IMPERSONAL = "order|invoice|isbn|version|build|serial|part|sku|ticket|tracking|total|price|released?|updated|checksum"
+_IMPERSONAL = (
+    "order|invoice|isbn|version|build|serial|part|sku|ticket|tracking|total|price|released?|updated|checksum"
+    "|section|article|clause|chapter|item|model|product|flight"
+)
 
 _CONTEXT_CHARS = 32
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -57,6 +63,9 @@ class Generator(NamedTuple):
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)", r"(?: ?[\[(]dot[\])] ?| dot )"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_NAME_REST = r"(?:[\x27’]\p{Lu})?\p{Ll}{1,20}+(?:-?\p{Lu}\p{Ll}{1,20}+)?+"
+_NAME_PART = rf" (?:\p{{Lu}}\. |(?:van der|van|von|de la|de|del|di|da|bin|al) )?\p{{Lu}}{_NAME_REST}"
+_TITLE = rf"\b(?:{'|'.join(TITLES)})\.? "
 
 GENERATORS = (
     Generator(
@@ -105,6 +114,19 @@ GENERATORS = (
         "address",
         r"[0-9](?<![0-9]{2})[0-9]{0,4}(?: [A-Z][a-z]{1,20}){1,3} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way)\b",
     ),
+    Generator("birth_date", rf"{_MONTH}\.? \d\d?(?:st|nd|rd|th)?,? \d{{4}}(?!\d)"),
+    Generator("passport", r"[A-Z0-9](?<!\w.)[A-Z0-9]{2,5}?[0-9]{4,7}+(?!\w)", "length(value) BETWEEN 8 AND 9"),
+    # The first word of a capitalised run may only open the sentence, so its last two and last three are proposed.
+    *(
+        Generator(
+            "name",
+            rf"\p{{Lu}}(?<![\p{{L}}\x27’-].){_NAME_REST}{_NAME_PART * parts}(?! ?\p{{Lu}}\p{{Ll}}|\p{{L}})",
+            f"split_part(split_part(value, ' ', 1), '-', 1) IN {GIVEN_NAMES}",
+            trigger="has_capitals",
+        )
+        for parts in (1, 2)
+    ),
+    Generator("name", rf"\p{{Lu}}(?<={_TITLE}.){_NAME_REST}(?!{_NAME_PART})", "false", trigger="has_title"),
 )
 
 
@@ -135,7 +157,14 @@ def candidates() -> str:
     """The spans proposed for `text`. `kind` numbers `KINDS`; `around` is the text before, in and after the span."""
     proposals = f"concat({', '.join(map(_proposals, GENERATORS))})"
     plain = r"replace(coalesce(text, ''), '\u0001', '\u0002')"
-    return let("plain", plain, let("has_digit", "plain RLIKE '[0-9]'", proposals))
+    triggers = {
+        "has_digit": "plain RLIKE '[0-9]'",
+        "has_capitals": rf"plain RLIKE r'\p{{Lu}}{_NAME_REST}{_NAME_PART}'",
+        "has_title": rf"plain RLIKE r'[{''.join(title[0] for title in TITLES)}](?<=(?={_TITLE}).)'",
+    }
+    for name, test in triggers.items():
+        proposals = let(name, test, proposals)
+    return let("plain", plain, proposals)
 
 
 def features(candidate: str) -> str:
@@ -153,5 +182,9 @@ def features(candidate: str) -> str:
         f"CASE {candidate}.kind {' '.join(announced)} END",
         rf"{before} RLIKE r'(?i)\b({_IMPERSONAL})\b'",
         rf"{before} RLIKE r'(?i)\b(i|me|my|his|her|their|your|our)\b'",
+        rf"{before} RLIKE r'{_TITLE}\z'",
+        rf"{before} RLIKE r'(?i)\b(the|in|near|at|san|saint|st\.?) \z'",
+        rf"{value} RLIKE r'\b({'|'.join(THING_WORDS)})\b|^({_TITLE}|(?i:{CUES['name']}) )'",
+        rf"{after} RLIKE r'^,? ((said|says|told|wrote|asked|lives|died|was born|who|aged)\b|[0-9][0-9],)'",
     )
     return f"array({', '.join(f'double({number})' for number in numbers)})"

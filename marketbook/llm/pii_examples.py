@@ -3,9 +3,11 @@
 import random
 import string
 
+from marketbook.llm.pii_names import GIVEN_NAMES, THING_WORDS, TITLES
+
 EXAMPLES_PER_KIND = 450
 
-# In a shape, # is any digit, ^ a digit from 2 to 8, ~ a hex digit and {word} a made-up word.
+# In a shape, # is any digit, ^ a digit from 2 to 8, ~ a hex digit, * a capital and {word} a made-up word.
 # Per kind: shapes that speak for themselves, shapes that need announcing, and sentences that announce them.
 _KINDS = {
     "email": (
@@ -40,7 +42,7 @@ _KINDS = {
     ),
     "birth_date": (
         (),
-        ("19##-0^-1#", "200#-0^-2^", "^/1#/19##", "1#.0^.19##", "^ March 19##", "2^ Oct 200#"),
+        ("19##-0^-1#", "200#-0^-2^", "^/1#/19##", "1#.0^.19##", "^ March 19##", "2^ Oct 200#", "May 1#, 19##"),
         ("She was born on {}.", "Date of birth: {}", "DOB {}", "My birthday is {}, by the way."),
     ),
     "address": (
@@ -48,8 +50,25 @@ _KINDS = {
         ("^ {Word} Way",),
         ("He lives at {}.", "Ship to {}, please.", "Home address: {}"),
     ),
+    "passport": (
+        (),
+        ("*########", "**#######", "*#######", "*##*#####", "^########"),
+        ("Passport no. {}", "Her passport {} has expired.", "travel document: {}"),
+    ),
+    "name": (
+        ("{Given} {Word}", "{Given} *. {Word}", "{Given} van {Word}", "{Given} {Word} {Word}"),
+        ("{Word} {Word}", "{Word} {Word}-{Word}"),
+        ("My name is {}.", "Dear {},", "Signed: {}", "ask {Title} {} first", "{} said no.", "with {}, who left"),
+    ),
 }
 
+# Capitalised phrases, the sentences around them, and whether they then name a person.
+_CAPITALISED = (
+    (("{Word}",), ("{Title}. {} will come.", "We saw {Title} {} there."), True),
+    (("{Word} {Thing}", "{Given} {Word} {Thing}"), ("{}", "Contact {} today.", "Dear {},", "{} said no."), False),
+    (("{Word} {Word}", "{Word} {Word} {Word}"), ("It is in {}.", "See the {} first.", "Contact us at {}."), False),
+)
+
 _LOOKALIKES = ("1#:^#:0#", "~~:~~:~~:~~:~~:~~", "^.9##.###.^", "+^ ###", "978-#-###-#####-#", "AB##########")
 _PLAIN = ("{}", "{word} {word} {} {word}.", "See {} and the rest.", "It was {}, they said.", "{Word}. {} {Word} {word}")
 _IMPERSONAL = (
@@ -58,6 +77,7 @@ _IMPERSONAL = (
     "ISBN {}",
     "Version {} is out.",
     "serial no. {}",
+    "See section {} below.",
     "Tracking: {}",
     "Last updated {}.",
     "Call about ticket {}.",
@@ -77,7 +97,9 @@ def _fill(shape: str, chance: random.Random) -> str:
     for _ in range(shape.lower().count("{word}")):
         word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 8)))
         shape = shape.replace("{word}", word, 1).replace("{Word}", word.title(), 1)
-    choices = {"#": string.digits, "^": "2345678", "~": "0123456789abcdef"}
+    for mark, words in (("{Given}", GIVEN_NAMES), ("{Title}", TITLES), ("{Thing}", THING_WORDS)):
+        shape = shape.replace(mark, chance.choice(words))
+    choices = {"#": string.digits, "^": "2345678", "~": "0123456789abcdef", "*": string.ascii_uppercase}
     return "".join(chance.choice(choices.get(mark, mark)) for mark in shape).replace("{iban}", _iban(chance))
 
 
@@ -91,6 +113,7 @@ def seed_examples(seed: int = 0) -> list[dict]:
             (ambiguous, _PLAIN, False),
             (ambiguous + (telling if kind in ("phone", "ssn") else ()), _IMPERSONAL, False),
             (_LOOKALIKES, _PLAIN + _IMPERSONAL, False),
+            *(_CAPITALISED if kind == "name" else ()),
         ]
         for shapes, sentences, personal in chance.choices([case for case in cases if case[0]], k=EXAMPLES_PER_KIND):
             before, after = (_fill(part, chance) for part in chance.choice(sentences).split("{}"))

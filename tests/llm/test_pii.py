@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from marketbook.llm import boosting, pii_examples, queries
-from marketbook.llm.pii import PiiModel, default_pii_model, find_pii
+from marketbook.llm.pii import EXAMPLE_SCHEMA, PiiModel, default_pii_model, find_pii, fit_pii_model
+from marketbook.llm.pii_candidates import KINDS, candidates, features
 from marketbook.models.store import load_parameters, save_parameters
 from tests.llm.documents import ODD_ROWS, folder_of, frame, runs_python
 
@@ -27,8 +28,37 @@ REDACTIONS = {
     "The form shows 219-45-6789 twice.": "The form shows [SSN] twice.",
     "Pay DE89 3704 0044 0532 0130 00 soon.": "Pay [IBAN] soon.",
     "They meet at 42 Maple Street on Fridays.": "They meet at [ADDRESS] on Fridays.",
+    "Born on March 12, 1984 in a village.": "Born on [BIRTH_DATE] in a village.",
+    "It falls under section 123-45-6789.": "It falls under section 123-45-6789.",
 }
 
+# Sentences written apart from the library's own examples, with their personal data in angle brackets.
+MARKED = {
+    "name": """Yesterday <Maria Okonkwo> resigned from the board. | The award went to <James T. Holloway> last year.
+        | Please forward this to Mrs. <Brandvold> by noon. | <Tendai Marufu>, 41, runs a bakery.
+        | Kind regards, <Ilse Vogt> | The patient <Radomir Kesh> was discharged. | We thank <Sophie de Lorme> for this.
+        | Professor <Peter O'Hallon> disagrees. | Dr <Nkem Adeyra> signed the form. | Then <Bao Trinh> scored twice.""",
+    "birth_date": """The applicant (born <July 4th, 1976>) is eligible. | Birth date <03/11/1992> | d.o.b. <1961-02-28>
+        | He was born in Leeds on <9 January 1958>. | Her birthday: <Sept. 30, 2001>""",
+    "passport": """Passport number <X4820193> was reported lost. | Bring passport <C01X00T47> along.
+        | He holds a French passport, no. <18AB47201>. | PASSPORT: <533380006> | My new passport (<PA7654321>).""",
+    "phone": """Ring <(212) 555-0147> after dinner. | My cell is <646.555.0199>. | Fax <030 1234 5678>
+        | Questions? <800-555-0133> | You may telephone us on <01632 960123>.""",
+    "ssn": """Employee SSN <512 44 8307> | Her social security card reads <401338256>. | On file: <078-05-1120>
+        | The taxpayer id is <223-71-9044>, I think. | Social Security No. <345-67-8123>""",
+    "address": """Send it to <1180 Birchwood Avenue>, flat 2. | She moved to <7 Old Mill Lane> in May.
+        | Returns: <950 Harbor View Drive> | Our home is <23 Larkspur Way>. | Police went to <310 Canal St> at dawn.""",
+    "iban": """Wire it to <GB82 WEST 1234 5698 7654 32> today. | IBAN:<NL91ABNA0417164300>
+        | Refunds go to <DE89370400440532013000>.""",
+    "email": """Reach me via <kim (at) example (dot) net>. | Mail <lee at example dot com> for a copy.
+        | <pat.doe[at]example[dot]org> is the maintainer.""",
+    "ip": "Blocked <2001:db8:85a3::8a2e:370:7334> again. | Login from <2001:db8::ff00:42>",
+}
+IMPERSONAL = """Read our Privacy Policy and the Terms Of Use. | New York is larger than San Jose.
+    | The Middle Ages ended.
+    | Contact Customer Support for help. | She studied at George Mason University. | Model AB1234567 is sold out.
+    | The treaty was signed on March 12, 1984. | Machine Learning changes little. | Flight 212-555-0147 is late."""
+
 
 def digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
@@ -79,6 +109,48 @@ def test_fresh_examples_are_found_with_high_precision_and_recall(spark, model):
     assert len(found & marked) > 0.95 * max(len(found), len(marked - certain))
 
 
+def test_each_kind_is_found_in_sentences_from_another_hand(spark, model):
+    cases = [(kind, text.strip()) for kind, texts in {**MARKED, None: IMPERSONAL}.items() for text in texts.split("|")]
+    rows = sorted(find_pii(frame(spark, enumerate(re.sub("[<>]", "", text) for _, text in cases)), model).collect())
+    found = Counter(
+        kind
+        for (kind, text), row in zip(cases, rows)
+        if kind and (kind, text.index("<"), text.index(">") - 1) in [span[:3] for span in row.spans]
+    )
+    recall = {kind: found[kind] / (texts.count("|") + 1) for kind, texts in MARKED.items()}
+    assert min(recall.values()) >= 0.6 and sum(recall.values()) >= 0.85 * len(recall), recall
+    assert [row.redacted for (kind, _), row in zip(cases, rows) if row.spans and not kind] == []
+
+
+def test_selection_among_overlapping_candidates_equals_checking_all_pairs(spark, model):
+    sentences = [example["text"] for example in pii_examples.seed_examples(seed=2)[::20]]
+    sentences += ["Call +1 415-555-0123 now.", "Dear Anna Maria Vogt,", *REDACTIONS] * 5
+    docs = frame(spark, [(seed, " ".join(random.Random(seed).sample(sentences, 8))) for seed in range(150)])
+    described = f"transform({candidates()}, span -> (span AS span, {features('span')} AS numbers))"
+    found, nested = dict(find_pii(docs, model).select("doc_id", "spans").collect()), 0
+    for doc_id, proposed in docs.selectExpr("doc_id", described).collect():
+        margins = boosting.margins(model.trees, np.array([numbers for _, numbers in proposed]))
+        chances = boosting.sigmoid(model.slope * margins + model.offset)
+        passed = sorted(
+            (span.start, -span.end, not span.certain, span.kind)
+            for (span, _), chance in zip(proposed, chances)
+            if span.certain or chance >= model.thresholds[span.kind]
+        )
+        expected = [
+            (KINDS[kind], start, -back)
+            for at, (start, back, doubtful, kind) in enumerate(passed)
+            if not doubtful or all(other[1] > back for other in passed[:at])
+        ]
+        assert [span[:3] for span in found[doc_id]] == expected
+        nested += len(passed) - len(expected)
+    assert nested > 5
+
+
+def test_there_is_no_model_without_candidates(spark):
+    with pytest.raises(ValueError, match="no candidate"):
+        fit_pii_model(spark.createDataFrame([(None, None), ("", [])], EXAMPLE_SCHEMA))
+
+
 def test_certain_spans_equal_plain_regular_expressions(spark, tmp_path, sample_texts):
     parts = [*"@@...  -+(_aé😀\n\x01", "1", "25", "256", "0007", "1.2.", "4242", "4242424242424242", "b.c", "+49 30 "]
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(2000)] + list(sample_texts.values())
