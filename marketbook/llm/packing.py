@@ -152,7 +152,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` of the pieces in order."""
-    content = placed.groupBy("sequence_id").agg(*named(pieces="sort_array(collect_list(struct(offset, doc_id, ids)))"))
+    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` of the pieces in order.
+
+    A piece with a null in one of these columns is left out, and one that repeats counts once. Other columns are
+    ignored, and no pieces give no sequences.
+    """
+    placed = placed.select("sequence_id", "offset", "doc_id", "ids").dropna()
+    in_order = "array_distinct(sort_array(collect_list(struct(offset, doc_id, ids))))"
+    content = placed.groupBy("sequence_id").agg(*named(pieces=in_order))
     ids = "aggregate(pieces.ids, CAST('' AS binary), (joined, more) -> concat(joined, more))"
     return content.select("sequence_id", *named(ids=ids, doc_ids="pieces.doc_id", offsets="pieces.offset"))

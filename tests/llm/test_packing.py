@@ -118,6 +118,13 @@ def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     assert one == other and assert_gapless(one, 50) and {(row.rank, row.row) for row in one} == {("extra", "extra")}
 
 
+def test_incomplete_and_repeated_pieces_add_nothing_to_a_sequence(spark):
+    rows = [(0, 1, 8, b"bbbb"), (0, 0, 7, b"aaaa"), (0, 0, 7, b"aaaa"), (0, 2, 9, None), (None, 0, 9, b"cccc")]
+    placed = spark.createDataFrame(rows, "sequence_id bigint, offset bigint, doc_id bigint, ids binary")
+    assert assemble_sequences(placed).collect() == [(0, b"aaaabbbb", [7, 8], [0, 1])]
+    assert assemble_sequences(placed.limit(0)).collect() == []
+
+
 def test_no_documents_give_no_pieces(no_docs):
     assert queries.packing_plan(no_docs).collect() == []
 

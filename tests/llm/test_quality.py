@@ -1,11 +1,13 @@
-"""Line rules by example, and the counts against plain Python."""
+"""Line rules by example, and the counts and verdicts against plain Python."""
 
+import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 from marketbook.llm import queries
 from marketbook.llm.__main__ import main
-from marketbook.llm.quality import LINE_RULES, clean_lines
+from marketbook.llm.quality import BOILERPLATE, LINE_RULES, NAVIGATION, clean_lines
 from tests.llm.documents import ODD_ROWS, folder_of, frame, prose
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,6 +33,39 @@ def counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def is_junk(line: str) -> bool:
+    words = re.findall(WORD, line)
+    symbols, capitals, small = (len(re.findall(kind, line)) for kind in ("[#*$%&|<>]", "[A-Z]", "[a-z]"))
+    bars, echoes = len(re.findall(r"\s[|>»›·•/](\s|$)", line)), sum(one == other for one, other in pairwise(words))
+    return bool(words) and any(
+        [
+            not re.search(r"""[.!?…]["'”’»)\]]*(\s|$)|[。！？।؟]""", line),
+            symbols >= 3 and symbols > 0.1 * len("".join(words)),
+            capitals >= 10 and capitals > 0.6 * (capitals + small),
+            bars >= 2 and len(words) - bars <= 4 * (bars + 1),
+            len(words) <= 4 and re.sub(r"(?a)^\W+|\W+$", "", line.lower()) in NAVIGATION,
+            len(words) <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE),
+            echoes >= 3 and echoes > len(words) / 2,
+        ]
+    )
+
+
+def verdict(text: str) -> tuple[str, bool]:
+    lines = text.split("\n")
+    firsts = [line for at, line in enumerate(lines) if not line.strip() or line not in lines[:at]]
+    clean = "\n".join(line for line in firsts if not is_junk(line))
+    (_, chars, *_, failed), clean_chars = counts(text), counts(clean)[1]
+    return clean, not failed and (chars - clean_chars) / chars <= 0.4
+
+
+def test_clean_texts_and_verdicts_equal_judging_line_by_line(spark, sample_texts):
+    lines = [*BAD_LINES.values(), "", "Read more...", *(prose(seed, seed) for seed in range(3, 12))]
+    texts = ["\n".join(random.Random(seed).choices(lines, k=9)) for seed in range(500)] + list(sample_texts.values())
+    rows = sorted(clean_lines(frame(spark, enumerate(texts))).collect())
+    assert [(row.clean_text, row.kept) for row in rows] == list(map(verdict, texts))
+    assert min(Counter(row.kept for row in rows[:500] if not row.base_failed).values()) > 50
+
+
 def test_each_rule_removes_its_line_and_no_other(spark):
     good = f"{prose(1, 5)}\n\n{prose(2, 40)}"
     rows = clean_lines(frame(spark, enumerate(f"{good}\n{BAD_LINES[rule]}" for rule in LINE_RULES))).collect()

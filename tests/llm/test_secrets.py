@@ -1,4 +1,4 @@
-"""Strong patterns against plain regular expressions, and weak parts by example.
+"""Strong patterns against plain regular expressions, and weak parts by example and against comparing all pairs.
 
 Every credential here is made up for the test.
 """
@@ -56,6 +56,27 @@ def strong_spans(text: str) -> list[str]:
     return [span for _, _, span in sorted(found)]
 
 
+def test_linking_equals_comparing_every_part_with_every_other(spark):
+    parts = [("user=", "robin", "identifier"), ("pwd=", "hunter2", "secret"), ("host=", "db.example.com", "endpoint")]
+    parts += [("", ACCESS_KEY, "access"), ("", RANDOM_WORD, "secret")]
+    gaps = {" ": 0, ";\n": 0, " " * 25: 0, " " * 36: 0, "\n\n": 1, "\n[next]\n": 1, "\n---\n": 1}
+
+    def document(chance: random.Random) -> tuple[str, list[tuple]]:
+        text, scope, placed, spans = "", 0, [], []
+        for (lead, value, kind), gap in zip(chance.choices(parts, k=8), chance.choices(list(gaps), k=8)):
+            placed.append((kind, len(text + lead), len(text + lead + value), scope))
+            text, scope = text + lead + value + gap, scope + gaps[gap]
+        for kind, start, end, scope in placed:
+            near = [other for other in placed if other[3] == scope and max(other[1] - end, start - other[2]) <= 40]
+            linked = any((other[0] == "secret") != (kind == "secret") for other in near)
+            spans += [(kind, start, end, linked)] * (linked or kind == "access")
+        return text, spans
+
+    texts, expected = zip(*(document(random.Random(seed)) for seed in range(500)))
+    rows = sorted(find_secrets(frame(spark, enumerate(texts)), reach=40).collect())
+    assert tuple(list(map(tuple, row.spans)) for row in rows) == expected
+
+
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
     texts = list(LINKING)
     for row in find_secrets(frame(spark, enumerate(texts))).collect():
