@@ -12,7 +12,7 @@ from marketbook.functions.json_text import last_per_key, parse_json
 from marketbook.functions.sql import assign, assign_once, let, named, one_of
 from marketbook.functions.tags import format_tags
 from marketbook.operators.catalog import encode_market_times, summarize_tokens
-from marketbook.operators.flat import CELLS, clean_nulls, nested_to_json, unpack_cells
+from marketbook.operators.flat import CELLS, clean_nulls, nested_to_json, pack_cells, unpack_cells
 from marketbook.operators.ordered import with_ordinal
 
 ABSENT = "N/A"
@@ -113,20 +113,38 @@ def record_keys(records: DataFrame) -> list[str]:
     return sorted(row[0] for row in records.selectExpr("explode(map_keys(fields))").distinct().collect())
 
 
-def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+def column_names(keys: Iterable[str], taken: Iterable[str] = (), reserved: Collection[str] = ()) -> dict[str, str]:
     """A column name for each key: the key itself, if a table that has the columns `taken` can hold it.
 
-    Spark does not tell names apart by case, and names that start with an underscore are kept for bookkeeping. Such
-    keys get a suffix that depends on the key alone, so that every load picks the same column.
+    Spark does not tell names apart by case, and `reserved` names and those that start with an underscore are kept for
+    bookkeeping. Such keys get a suffix that depends on the key alone, so that every load picks the same column.
     """
     owners = {name.lower(): name for name in taken}
     names = {}
     for key in keys:
-        fits = key[:1] not in ("", "_") and owners.setdefault(key.lower(), key) == key
-        names[key] = key if fits else f"{key}_{zlib.crc32(key.encode()):08x}"
+        fits = key[:1] not in ("", "_") and key.lower() not in reserved and owners.setdefault(key.lower(), key) == key
+        names[key] = key if fits else _with_suffix(key)
     return names
 
 
+def _with_suffix(key: str) -> str:
+    return f"{key}_{zlib.crc32(key.encode()):08x}"
+
+
+def key_of(column: str) -> str:
+    """The key to which `column_names` gave this column."""
+    stem = column.rpartition("_")[0]
+    return stem if _with_suffix(stem) == column else column
+
+
+def list_fields(rows: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
+    """Replace the columns with one text: their non-null values as `key=value` in order of key, separated by `|`."""
+    ordered = sorted(columns, key=key_of)
+    keys = F.from_json(F.lit(json.dumps([f"{key_of(column)}=" for column in ordered])), "array<string>")
+    listed = F.array_join(F.zip_with(keys, CELLS, lambda key, value: F.concat(key, value)), "|")
+    return pack_cells(rows, ordered).withColumn(name, listed).drop(CELLS)
+
+
 def with_cells(records: DataFrame, keys: Collection[str], absent: str = "NULL") -> DataFrame:
     """Replace `fields` with the list `CELLS`: the value of each of the keys, or `absent` where a record lacks it.
 

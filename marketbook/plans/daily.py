@@ -1,26 +1,18 @@
 """The daily job: landed feeds into the raw tables, then all derived tables anew."""
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.defaults import WANTED_TAGS
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.extract import extract_books, extract_catalog, extract_spot
-from marketbook.plans.load import load_books, load_markets, load_spot
+from marketbook.plans.load import MarketFields, load_books, load_markets, load_spot
 from marketbook.plans.market_data import MarketData
 from marketbook.plans.refresh import refresh_tables
 from marketbook.session import with_settings
 
 
-class MarketFields(NamedTuple):
-    """More `columns` for the raw market table, and their `cells` by each entry's `page_id` and `position` as text."""
-
-    columns: Sequence[str]
-    cells: DataFrame
-
-
 def staging_folder(warehouse: str) -> str:
     """Where a warehouse's feeds are staged."""
     return f"{warehouse}/staging"
@@ -39,16 +31,9 @@ def daily_run(
     to resume after a stop is to run the job again.
     """
     session, staging = with_settings(spark), staging_folder(warehouse)
-
-    def load_catalog() -> None:
-        staged = extract_catalog(session, landing, staging)
-        if more_fields:
-            staged = staged.join(more_fields.cells, ["page_id", "position"], "left")
-        load_markets(staged, warehouse, added=more_fields.columns if more_fields else ())
-
     concurrently(
         spark,
-        load_catalog,
+        lambda: load_markets(extract_catalog(session, landing, staging), warehouse, more_fields=more_fields),
         lambda: load_books(extract_books(session, landing, staging, tags), warehouse),
         lambda: load_spot(extract_spot(session, landing, staging), warehouse),
     )

@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
+from marketbook.functions.sql import named
 from marketbook.operators import ragged
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.load import MARKET_RULE, Load, load
+from marketbook.plans.market_data import MarketData
 from marketbook.sources.landed import read_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import TableSpec, store_result
@@ -49,7 +51,7 @@ def new_columns(records: DataFrame, warehouse: str) -> dict[str, str]:
     table = MARKETS_RAW.at(records.sparkSession, warehouse)
     table.finish_change()
     unknown = [key for key in ragged.record_keys(records) if key not in schemas.MARKETS_RAW]
-    return ragged.column_names(unknown, table.stored_columns())
+    return ragged.column_names(unknown, table.stored_columns(), [MARKETS_RAW.partitioning.column])
 
 
 def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[Load, dict[str, str]]:
@@ -62,3 +64,18 @@ def load_new_fields(spark: SparkSession, landing: str, warehouse: str) -> tuple[
     columns = new_columns(records, warehouse)
     rule = replace(MARKET_RULE, delivery=ragged.RECORD_DELIVERY)
     return load(ragged.flatten_records(records, columns), warehouse, rule, added=list(columns.values())), columns
+
+
+def market_overview(data: MarketData) -> DataFrame:
+    """For each market of a warehouse, the values of its `new_fields` and how much the derived tables hold of it."""
+    table = MARKETS_RAW.at(data.spark, data.folder)
+    added = [name for name in table.stored_columns() if name not in MARKETS_RAW.columns]
+    markets = ragged.list_fields(table.read(columns=schemas.as_text(["question_id", *added])), added, "new_fields")
+    totals = (
+        (data.levels, named(n_levels="count(*)")),
+        (data.quotes, named(n_quotes="count(*)", last_quoted="max(retrieve_time)")),
+        (data.arbitrage, named(n_flagged="count_if(is_arbitrage = 1)")),
+    )
+    for rows, aggregates in totals:
+        markets = markets.join(rows.groupBy("question_id").agg(*aggregates), "question_id", "left")
+    return markets.select("question_id", "new_fields", "n_levels", "n_quotes", "n_flagged", "last_quoted").fillna(0)

@@ -1,12 +1,13 @@
 """From folders of JSON Lines responses to the warehouse, in one run or as they land.
 
-The landing folder has a subfolder per feed: `catalog`, `book` and `spot`. Where two lines disagree and their pulls do
-not decide, the later one counts: that of the file which landed later, or whose name sorts later, or further down in it.
-Usable lines are parsed into typed feeds, which the ordinary jobs then load.
+The landing folder has a subfolder per feed, `catalog`, `book` and `spot`, with files at any depth. Lines of any other
+folder are set aside. Where two lines disagree and their pulls do not decide, the later one counts: that which a later
+run took in, or whose file's path sorts later, or which stands further down in it.
 """
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,70 +16,76 @@ from marketbook.defaults import WANTED_TAGS
 from marketbook.functions.sql import assign_once, named
 from marketbook.operators import ragged
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.daily import MarketFields, daily_run
+from marketbook.plans.daily import daily_run
 from marketbook.plans.intake import new_columns
+from marketbook.plans.load import MarketFields
 from marketbook.plans.market_data import MarketData
-from marketbook.sources import json_lines
+from marketbook.plans.refresh import refresh_if_stale
+from marketbook.sources import landed_lines
+from marketbook.sources.landed_lines import BY_LANDING_DAY, LANDED_FILE
 from marketbook.sources.scratch import pin, scratch_folder
-from marketbook.sources.table import Partitioning, TableSpec
-from marketbook.streaming.ingest import ingest_snapshots
-from marketbook.streaming.runner import CATCH_UP, follow
+from marketbook.sources.table import TableSpec
+from marketbook.streaming.ingest import fold_depth, fold_pages, fold_responses
+from marketbook.streaming.runner import CATCH_UP, Pace, follow
 
 log = logging.getLogger(__name__)
 
 # What was wrong with, or new in, each landed file. Taking a file in again replaces its rows.
-_BY_FILE = Partitioning("landed_file", "file_number")
-BAD_LINES = TableSpec(
-    "bad_lines", {"file_number": "bigint", **schemas.FEEDS["landed_json"], "reason": "string"}, _BY_FILE
-)
+BAD_LINES = TableSpec("bad_lines", {**LANDED_FILE, **schemas.FEEDS["landed_json"], "reason": "string"}, BY_LANDING_DAY)
 UNDECLARED_FIELDS = TableSpec(
     "undeclared_fields",
     {
-        "file_number": "bigint",
+        **LANDED_FILE,
         **schemas.as_text(("feed", "place", "field")),
         "n_objects": "bigint",
         "first_line_id": "bigint",
         "json_types": "string",
     },
-    _BY_FILE,
+    BY_LANDING_DAY,
 )
 
 
 def _report(rows: DataFrame, warehouse: str, spec: TableSpec, subject: str) -> None:
     """Store findings in place of earlier ones on the same files, and warn of them."""
     table, rows = spec.at(rows.sparkSession, warehouse), pin(rows.select(*spec.columns))
-    if touched := table.partitions_of(rows):
-        table.replace_partitions(rows, touched)
+    table.finish_change()
+    if days := table.partitions_of(rows):
+        table.replace_partitions(table.read(days).join(rows, list(LANDED_FILE), "left_anti").unionByName(rows), days)
         count, example = rows.select(*named(count="count(*)", example=f"min({subject})")).first()
         log.warning("%d findings went to %s, such as %r", count, table.path, example)
 
 
-def parse_lines(lines: DataFrame, warehouse: str, typed_landing: str) -> DataFrame:
-    """Add the usable ones of some numbered lines to the typed feeds in a folder, and return them.
+def usable_lines(lines: DataFrame, warehouse: str) -> DataFrame:
+    """Number the lines of some landed files, and return those that a load can use.
 
     The others go unchanged, with their reason, to the warehouse's table `bad_lines`. Keys that the declared schemas
     lack are listed in its table `undeclared_fields`.
     """
-    lines = pin(ragged.with_reason(lines))
+    lines = landed_lines.number_lines(ragged.with_reason(lines), warehouse)
     usable = lines.where("reason IS NULL")
-
-    def store_feeds() -> None:
-        for feed, typed_feed in schemas.LINE_FEEDS.items():
-            (number, _), *fields = schemas.FEEDS[typed_feed].items()
-            document = f"from_json(line, '{schemas.struct_of(dict(fields))}')"
-            parsed = assign_once(usable.where(f"feed = '{feed}'"), document=document)
-            typed = parsed.selectExpr(f"line_id AS {number}", "document.*")
-            typed.write.mode("append").parquet(f"{typed_landing}/{typed_feed}.parquet")
-
     concurrently(
         lines.sparkSession,
-        store_feeds,
         lambda: _report(lines.where("reason IS NOT NULL"), warehouse, BAD_LINES, "reason"),
-        lambda: _report(ragged.undeclared_fields(usable, ["file_number"]), warehouse, UNDECLARED_FIELDS, "field"),
+        lambda: _report(ragged.undeclared_fields(usable, list(LANDED_FILE)), warehouse, UNDECLARED_FIELDS, "field"),
     )
     return usable
 
 
+def _typed(usable: DataFrame, feed: str) -> DataFrame:
+    """The lines of one feed as rows of its typed form, which their `line_id` numbers."""
+    (number, _), *fields = schemas.FEEDS[schemas.LINE_FEEDS[feed]].items()
+    document = f"from_json(line, '{schemas.struct_of(dict(fields))}')"
+    parsed = assign_once(usable.where(f"feed = '{feed}'"), document=document)
+    return parsed.selectExpr(f"line_id AS {number}", "document.*")
+
+
+def _new_fields(usable: DataFrame, warehouse: str) -> MarketFields:
+    """The values of the market keys that the raw market table does not declare."""
+    records = pin(ragged.catalog_records(usable).where("fields['question_id'] != ''").drop("record"))
+    columns, entries = new_columns(records, warehouse), records.withColumnRenamed("line_id", "page_id")
+    return MarketFields(list(columns.values()), ragged.with_cells(entries, columns))
+
+
 def load_json_feeds(
     spark: SparkSession, landing: str, warehouse: str, tags: Iterable[str] = WANTED_TAGS, keep_new_fields: bool = False
 ) -> MarketData:
@@ -87,17 +94,34 @@ def load_json_feeds(
     With `keep_new_fields`, the raw market table gets a text column for each market key that it lacks. The way to resume
     after a stop is to run the job again.
     """
-    json_lines.register_files(spark, landing, warehouse)
-    lines = json_lines.with_origin(spark.read.text(json_lines.feed_folders(landing), lineSep="\n"))
-    typed_landing = scratch_folder(spark, "typed-feeds")
-    usable = parse_lines(json_lines.number_lines(lines, warehouse), warehouse, typed_landing)
-    if not keep_new_fields:
-        return daily_run(spark, typed_landing, warehouse, tags)
-    records = pin(ragged.catalog_records(usable).where("fields['question_id'] != ''").drop("record"))
-    entries = records.selectExpr("string(line_id) AS page_id", "string(position) AS position", "fields")
-    columns = new_columns(records, warehouse)
-    fields = MarketFields(list(columns.values()), ragged.with_cells(entries, columns))
-    return daily_run(spark, typed_landing, warehouse, tags, fields)
+    usable, typed = usable_lines(landed_lines.read_lines(spark, landing), warehouse), scratch_folder(spark, "feeds")
+    writers = {name: _typed(usable, feed).write for feed, name in schemas.LINE_FEEDS.items()}
+    concurrently(spark, *(partial(writer.parquet, f"{typed}/{name}.parquet") for name, writer in writers.items()))
+    return daily_run(spark, typed, warehouse, tags, _new_fields(usable, warehouse) if keep_new_fields else None)
+
+
+def fold_lines(lines: DataFrame, warehouse: str, tags: Iterable[str], keep_new_fields: bool) -> None:
+    """Load a batch of landed files into the raw tables, the catalog first. Doing so again changes nothing."""
+    usable = usable_lines(lines, warehouse)
+
+    def venue_feeds() -> None:
+        more_fields = _new_fields(usable, warehouse) if keep_new_fields else None
+        fold_pages(pin(_typed(usable, "catalog")), warehouse, tags, more_fields)
+        fold_responses(pin(_typed(usable, "book")), warehouse)
+
+    concurrently(lines.sparkSession, venue_feeds, lambda: fold_depth(pin(_typed(usable, "spot")), warehouse))
+
+
+def _line_stream(spark: SparkSession, landing: str, warehouse: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of the files that the warehouse has not taken in yet.
+
+    Spark fills batches by the age of files and not by their paths. So if there are to be several, all waiting files are
+    numbered first, and the order of their lines does not depend on the cuts.
+    """
+    if files_per_batch:
+        waiting = landed_lines.stream_lines(spark, landing)
+        follow(waiting, warehouse, "json_files", landed_lines.register_files, CATCH_UP)
+    return landed_lines.stream_lines(spark, landing, files_per_batch)
 
 
 def ingest_json_feeds(
@@ -106,21 +130,29 @@ def ingest_json_feeds(
     warehouse: str,
     tags: Iterable[str] = WANTED_TAGS,
     files_per_batch: int | None = None,
+    keep_new_fields: bool = False,
 ) -> None:
-    """Fold the files that have landed since the last call into the raw tables, as `ingest_snapshots` does, then stop.
+    """Fold the files that have landed since the last call into the raw tables, like `ingest_snapshots`, and stop."""
+    fold = partial(fold_lines, tags=tuple(tags), keep_new_fields=keep_new_fields)
+    follow(_line_stream(spark, landing, warehouse, files_per_batch), warehouse, "json_lines", fold, CATCH_UP)
+
 
-    A batch that is replayed adds its typed rows again under the same numbers, which makes them repeated deliveries.
+def stream_warehouse(
+    spark: SparkSession, landing: str, warehouse: str, tags: Iterable[str] = WANTED_TAGS, pace: Pace = CATCH_UP
+) -> MarketData:
+    """Keep all nine tables current as files land, and return them. New market keys become columns.
+
+    A job that keeps running rebuilds the derived tables after every batch, and one that only catches up does so once at
+    its end. A restart reads only new files, and completes a rebuild that was cut short even if there are none.
     """
-    typed_landing = f"{warehouse}/typed_feeds"
+    wanted_tags = tuple(tags)
 
-    def parse(lines: DataFrame, folder: str) -> None:
-        json_lines.register_files(lines.sparkSession, landing, folder)
-        parse_lines(json_lines.number_lines(lines, folder), folder, typed_landing)
+    def fold(lines: DataFrame, folder: str) -> None:
+        fold_lines(lines, folder, wanted_tags, keep_new_fields=True)
+        if pace.every:
+            refresh_if_stale(spark, folder)
 
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = json_lines.with_origin(reader.text(json_lines.feed_folders(landing), lineSep="\n"))
-    follow(lines, warehouse, "json_lines", parse, CATCH_UP)
-    if json_lines.LANDED_FILES.at(spark, warehouse).exists():
-        ingest_snapshots(spark, typed_landing, warehouse, tags)
+    if pace.every:
+        refresh_if_stale(spark, warehouse)
+    follow(_line_stream(spark, landing, warehouse, pace.files_per_batch), warehouse, "json_lines", fold, pace)
+    return refresh_if_stale(spark, warehouse)

@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from marketbook.operators.catalog import ENTRY_ORDER
 from marketbook.operators.flat import CELLS, pack_cells, unpack_cells
 from marketbook.plans.concurrent import concurrently
 from marketbook.session import with_settings
+from marketbook.sources import listing_log
 from marketbook.sources.table import Table, TableSpec
 from marketbook.sources.warehouse import BOOKS_RAW, DELIVERY, MARKETS_RAW, SPOT_RAW, mark_stale
 
@@ -41,6 +44,13 @@ BOOK_RULE = LoadRule(BOOKS_RAW, merge.BOOK_KEY, ("retrieve_time", "response_id")
 SPOT_RULE = LoadRule(SPOT_RAW, merge.SPOT_KEY, ("depth_id", "position"), unchanged=("retrieve_time", "price"))
 
 
+class MarketFields(NamedTuple):
+    """More `columns` for the raw market table, and their `cells` by each entry's `page_id` and `position`."""
+
+    columns: Sequence[str]
+    cells: DataFrame
+
+
 @dataclass(frozen=True)
 class Load:
     """What a load did. It can be read until the table changes again."""
@@ -64,6 +74,8 @@ def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: Tab
         raise FileExistsError(f"{table.path} already holds rows, which an import would replace.")
     mark_stale(spark, warehouse)
     table.replace(spec.at(with_settings(spark), source).scan())
+    if spec is MARKETS_RAW:
+        listing_log.restart(spark, warehouse)
 
 
 def _as_raw_rows(rows: DataFrame, rule: LoadRule) -> DataFrame:
@@ -74,6 +86,11 @@ def _as_raw_rows(rows: DataFrame, rule: LoadRule) -> DataFrame:
     return rows.selectExpr(*texts, f"array({numbers}) AS {DELIVERY}")
 
 
+def _relisted(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The markets that are new or have another token list than before."""
+    return merged.select("question_id", "tokens").subtract(stored.select("question_id", "tokens"))
+
+
 def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False, added: Sequence[str] = ()) -> Load:
     """Upsert flat rows into a raw table, creating it on first use. Loading the same rows again changes nothing.
 
@@ -104,7 +121,8 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
     merged = merge.upsert(stored, batch, rule.keys, [DELIVERY], keep_stored_if, rule.unchanged)
     widen = partial(unpack_cells, names=undeclared)
     mark_stale(spark, warehouse)
-    return Load(table, partitions, table.replace_partitions(merged, partitions, [merge.ACTION], widen))
+    with listing_log.recording(_relisted(stored, merged), warehouse) if rule.table is MARKETS_RAW else nullcontext():
+        return Load(table, partitions, table.replace_partitions(merged, partitions, [merge.ACTION], widen))
 
 
 def warn_of_overflows(staged_markets: DataFrame) -> None:
@@ -116,9 +134,14 @@ def warn_of_overflows(staged_markets: DataFrame) -> None:
         log.warning("%s has %d values beyond 64 bits, up to %s", finding.column_name, finding.n_over, finding.max_value)
 
 
-def load_markets(staged: DataFrame, warehouse: str, any_order: bool = False, added: Sequence[str] = ()) -> Load:
-    """Give each staged market its newest row. Markets that left the feed stay."""
-    steps = (lambda: load(staged, warehouse, MARKET_RULE, any_order, added), lambda: warn_of_overflows(staged))
+def load_markets(
+    staged: DataFrame, warehouse: str, any_order: bool = False, more_fields: MarketFields | None = None
+) -> Load:
+    """Give each staged market its newest row, noting changes in the `listing_log`. Markets that left the feed stay."""
+    rows, added = staged, ()
+    if more_fields:
+        rows, added = staged.join(more_fields.cells, ["page_id", "position"], "left"), more_fields.columns
+    steps = (lambda: load(rows, warehouse, MARKET_RULE, any_order, added), lambda: warn_of_overflows(staged))
     return concurrently(staged.sparkSession, *steps)[0]
 
 

@@ -102,6 +102,13 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
     return MarketData(spark, warehouse)
 
 
+def refresh_if_stale(spark: SparkSession, warehouse: str) -> MarketData:
+    """Rebuild the derived tables if a load has outdated them or a rebuild was cut short, once the raw tables exist."""
+    loaded = all(spec.at(spark, warehouse).exists() for spec in tables.RAW_TABLES)
+    current = all(tables.is_current(spark, warehouse, spec) for spec in tables.DERIVED_TABLES)
+    return refresh_tables(spark, warehouse) if loaded and not current else MarketData(spark, warehouse)
+
+
 def query_tables(spark: SparkSession, warehouse: str, statement: str, raw_folder: str | None = None) -> DataFrame:
     """Answer a SQL statement over the three raw and six derived tables, which become temporary views by their names.
 

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen() if system.isFile(location) else 0
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to the path."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and ages of the files at or below the path."""
+    system, location = _resolve(spark, path)
+    found, digest = system.listFiles(location, True), 0
+    while found.hasNext():
+        file = found.next()
+        facts = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+        digest ^= int.from_bytes(hashlib.sha256(facts.encode()).digest())
+    return f"{digest:x}"
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
     system, location = _resolve(spark, folder)

@@ -15,12 +15,13 @@ from marketbook.operators.arbitrage import MARKET_SNAPSHOT, binary_legs
 from marketbook.operators.joins import key_set
 from marketbook.operators.ordered import newest_rows, over, with_previous
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, RESPONSE_ORDER, best_prices
+from marketbook.operators.typed import type_markets
 from marketbook.plans.market_data import MarketData
-from marketbook.plans.refresh import replace_table
+from marketbook.sources import files, listing_log
 from marketbook.sources.landed import spread_responses, stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning, TableSpec
-from marketbook.sources.warehouse import BY_PULL_DAY, is_current, mark_stale
+from marketbook.sources.warehouse import BY_PULL_DAY
 from marketbook.streaming.runner import CATCH_UP, Pace, follow, keep_newest
 
 SMALLEST_JUMP = 0.05
@@ -111,24 +112,41 @@ def arbitrage_alerts(asks: DataFrame, legs: DataFrame) -> DataFrame:
     return assign(cheap, profit_pct="(1 - (first_ask + second_ask)) * 100")
 
 
+def _current_legs(checked: DataFrame, warehouse: str, since: str, until: str) -> DataFrame:
+    """The `binary_legs` of all markets, pinned. If the listing log tells which have changed, only those are parsed."""
+    data = MarketData(checked.sparkSession, warehouse)
+    logged = listing_log.changes(data.spark, warehouse, since, until)
+    if logged is None:
+        return pin(binary_legs(data.markets))
+    relisted = key_set(logged)
+    markets = type_markets(pin(data.markets_raw.join(relisted, "question_id", "left_semi")))
+    return pin(checked.join(relisted, "question_id", "left_anti").unionByName(binary_legs(markets)))
+
+
 def update_alerts(spark: SparkSession, store: str, warehouse: str, touched: Iterable[str] = ()) -> None:
-    """Find the alerts again on the touched days, and on those with asks for a token whose listing has changed."""
-    asks, checked = PULL_ASKS.at(spark, store), CHECKED_LEGS.at(spark, store)
+    """Find the alerts again on the touched days, and on those with asks for a token whose listing has changed.
+
+    The store notes how far it has followed the warehouse's listing log. While that has not grown, no market is read.
+    """
+    asks, checked, note = PULL_ASKS.at(spark, store), CHECKED_LEGS.at(spark, store), f"{store}/_status/listing_log"
     if not asks.exists():
         return
-    legs = pin(binary_legs(MarketData(spark, warehouse).markets))
-    relisted, days = True, asks.partitions()
-    if is_current(spark, store, CHECKED_LEGS):
-        changes = legs.unionByName(checked.read()).groupBy(*legs.columns).count().where("count = 1")
-        tokens = key_set(changes.select("token_id"))
-        relisted = not tokens.isEmpty()
-        days = asks.partitions_of(asks.read().join(tokens, "token_id", "left_semi")) if relisted else []
-    if days := {*days, *touched}:
-        if relisted:
-            mark_stale(spark, store, [CHECKED_LEGS])
+    since, until = files.read_note(spark, note), listing_log.position(spark, warehouse)
+    legs, days = checked.read(), set(touched)
+    if since != until:
+        legs = _current_legs(legs, warehouse, since, until)
+        if not since:
+            days.update(asks.partitions())
+        else:
+            changes = legs.unionByName(checked.read()).groupBy(*legs.columns).count().where("count = 1")
+            if not (tokens := key_set(changes.select("token_id"))).isEmpty():
+                days.update(asks.partitions_of(asks.read().join(tokens, "token_id", "left_semi")))
+        files.write_note(spark, note, "")
+    if days:
         ALERTS.at(spark, store).replace_partitions(arbitrage_alerts(asks.read(days), legs), days)
-    if relisted:
-        replace_table(legs, store, CHECKED_LEGS)
+    if since != until:
+        checked.replace(legs)
+        files.write_note(spark, note, until)
 
 
 def stream_arbitrage_alerts(
@@ -137,7 +155,7 @@ def stream_arbitrage_alerts(
     """Keep and return a table of the pulls in which both tokens of a binary market cost under a dollar together.
 
     The two books may arrive in different batches, and a newer response of the same pull can withdraw an alert. Each
-    start and each batch reads the warehouse's markets anew, so a market that is loaded after its books gets its alerts.
+    start and each batch looks for changed listings, so a market that is loaded after its books gets its alerts.
     """
 
     def update(prices: DataFrame, folder: str) -> None:

@@ -12,7 +12,7 @@ from marketbook.operators.joins import splittable
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.plans.concurrent import concurrently
-from marketbook.plans.load import load_books, load_markets, load_spot
+from marketbook.plans.load import MarketFields, load_books, load_markets, load_spot
 from marketbook.sources.landed import stream_feed
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import TableSpec
@@ -25,12 +25,15 @@ WANTED_TOKENS = TableSpec("wanted_tokens", {"retrieve_time": "bigint", "token_id
 HELD_RESPONSES = TableSpec("held_responses", schemas.FEEDS["token_books"], BY_PULL_DAY)
 
 
-def fold_pages(pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TAGS) -> None:
+def fold_pages(
+    pages: DataFrame, warehouse: str, tags: Iterable[str] = WANTED_TAGS, more_fields: MarketFields | None = None
+) -> None:
     """Load a batch of catalog pages, note whose books they want, and load and release the held responses for those."""
     spark, entries = pages.sparkSession, market_entries(pages)
 
     def load_entries() -> None:
-        load_markets(pin(flatten_markets(filter_unexpired(entries))), warehouse, any_order=True)
+        markets = pin(flatten_markets(filter_unexpired(entries)))
+        load_markets(markets, warehouse, any_order=True, more_fields=more_fields)
 
     def note_wanted() -> None:
         wanted = splittable(open_token_ids(entries, tags))

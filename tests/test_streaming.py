@@ -11,6 +11,7 @@ from marketbook.operators.audits import daily_totals
 from marketbook.operators.flat import join_lists
 from marketbook.plans.market_data import MarketData
 from marketbook.queries.crosscheck import sql_for
+from marketbook.sources.landed import read_feed
 from marketbook.sources.table import Table
 from marketbook.streaming import books, ingest, runner, spot
 from tests.compare import assert_same_rows, run_sql
@@ -132,6 +133,28 @@ def test_a_market_that_is_loaded_after_its_books_gets_its_alert(spark, tmp_path)
     assert [alerts_with(), alerts_with(raw_market("q", {"y": "Yes", "n": "No"})), alerts_with()] == [0, 1, 0]
 
 
+def test_alerts_parse_only_the_markets_that_the_listing_log_names(spark, tmp_path, monkeypatch):
+    def load(*markets: dict) -> None:
+        landed = write_tables(tmp_path / f"pages-{len(markets)}", catalog_pages=[page(len(markets), MONDAY, *markets)])
+        ingest.fold_pages(read_feed(spark, landed, "catalog_pages"), warehouse)
+
+    def count_and_parse(markets):
+        parsed.append(markets.count())
+        return binary_legs(markets)
+
+    def alerts_after(*arrivals: dict) -> set[tuple]:
+        landing = land(tmp_path / "landing", token_books=arrivals)
+        return table(books.stream_arbitrage_alerts(spark, landing, str(tmp_path / "store"), warehouse)[["question_id"]])
+
+    warehouse, parsed, binary_legs = str(tmp_path / "warehouse"), [], books.binary_legs
+    monkeypatch.setattr(books, "binary_legs", count_and_parse)
+    load(entry("q", "y", "n"), entry("r", "a", "b"))
+    assert alerts_after(*(response(number, MONDAY, token, 0.2, 0.3) for number, token in enumerate("yac"))) == set()
+    assert alerts_after(response(5, MONDAY, "n", 0.2, 0.3)) == {("q",)} and parsed == [2]
+    load(entry("q", "y", "n", question="Reworded?"), entry("r", "a", "b"), entry("r", "a", "c"))
+    assert alerts_after(response(6, MONDAY, "z", 0.2, 0.3)) == {("q",), ("r",)} and parsed == [2, 1]
+
+
 @pytest.mark.parametrize("stream", [books.stream_latest_quotes, books.stream_price_jumps, books.stream_distinct_books])
 def test_a_batch_on_time_leaves_settled_days_unread_and_unwritten(spark, tmp_path, monkeypatch, stream):
     def arrival(day: int, token: str) -> dict:
