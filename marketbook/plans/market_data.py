@@ -183,9 +183,10 @@ class MarketData:
 
     def _picked_books(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The books that `pick` keeps without looking at their ladders. The others are never parsed."""
-        self.warn_of_far_book_times("retrieve_time")
         if self.is_stored(warehouse.BOOKS):
             return pick(self.books)
+        # The refresh that stores typed books counts these in passing, so only raw ones need a look.
+        self.warn_of_far_book_times("retrieve_time")
         return type_ladders(pick(type_book_columns(self.books_raw)))
 
     def _newest(self, spec: TableSpec, n: int) -> DataFrame:
