@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators import audits, typed
 from marketbook.operators.flat import join_lists, nested_to_json
-from marketbook.plans import refresh
+from marketbook.plans import refresh, validate
 from marketbook.plans.market_data import MarketData
 from marketbook.session import with_settings
 from marketbook.sources.scratch import scratch_folder
@@ -82,6 +82,13 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.daily_totals(stored.tables(*(spec.name for spec in DERIVED_TABLES)))
 
 
+def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the six derived tables, and count the rows that break their unique keys and sanity rules."""
+    warehouse = scratch_folder(spark, "warehouse")
+    refresh.refresh_tables(spark, warehouse, raw_folder=data_dir)
+    return validate.validate_warehouse(spark, warehouse)
+
+
 def query_tables(spark: SparkSession, data_dir: str, statement: str = QUOTES_BY_RISK_KIND) -> DataFrame:
     """Store the derived tables and answer SQL over all nine. By default, compare exclusive markets with the others."""
     warehouse = scratch_folder(spark, "warehouse")
