@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import queries
 from marketbook.defaults import ASSET, PAIR, WANTED_TAGS, report_time
-from marketbook.plans import daily, dashboard, incremental, intake, json_feeds, load, refresh
+from marketbook.plans import daily, dashboard, incremental, intake, json_feeds, load, refresh, validate
 from marketbook.session import build_session
 from marketbook.sources.warehouse import RAW_TABLES
 from marketbook.streaming import books, ingest, spot
@@ -53,9 +53,17 @@ def run_daily(spark: SparkSession, landing: str, warehouse: str, json: bool, kee
         daily.daily_run(spark, landing, warehouse, **options)
 
 
-def run_ingest(spark: SparkSession, landing: str, warehouse: str, json: bool, **options) -> None:
+def run_ingest(spark: SparkSession, landing: str, warehouse: str, json: bool, keep_new_fields: bool, **options) -> None:
     """Fold the files that have landed since the last call into the raw tables."""
-    (json_feeds.ingest_json_feeds if json else ingest.ingest_snapshots)(spark, landing, warehouse, **options)
+    if json or keep_new_fields:
+        json_feeds.ingest_json_feeds(spark, landing, warehouse, keep_new_fields=keep_new_fields, **options)
+    else:
+        ingest.ingest_snapshots(spark, landing, warehouse, **options)
+
+
+def run_follow(spark: SparkSession, landing: str, warehouse: str, tags: Sequence[str], **pace) -> None:
+    """Load newly landed JSON Lines, keep new market keys as columns, and rebuild the derived tables."""
+    json_feeds.stream_warehouse(spark, landing, warehouse, tags, Pace(**pace))
 
 
 def run_stream(spark: SparkSession, table: str, landing: str, store: str, **pace) -> None:
@@ -84,8 +92,10 @@ def _moment(text: str) -> datetime:
 COMMANDS = {
     "import-raw": (import_raw, "source warehouse", "start a warehouse from existing raw tables"),
     "daily-run": (run_daily, "landing warehouse --tags --json --keep-new-fields", "load the feeds, rebuild the rest"),
-    "ingest": (run_ingest, "landing warehouse --tags --json --files-per-batch", "load only newly landed files"),
+    "ingest": (run_ingest, "landing warehouse --tags --json --keep-new-fields --files-per-batch", "load new files"),
+    "follow": (run_follow, "landing warehouse --tags --files-per-batch --every", "keep all tables current from JSON"),
     "refresh": (refresh.refresh_tables, "warehouse", "rebuild the derived tables"),
+    "validate": (validate.validate_warehouse, "warehouse --output", "check the keys of the derived tables"),
     "update-quotes": (incremental.incremental_price_tracker, "landing warehouse --tags", "load and update the quotes"),
     "quarantine": (intake.quarantine_bad_lines, "landing target", "sort JSON lines into usable and unusable ones"),
     "load-new-fields": (intake.load_new_fields, "landing warehouse", "load catalog lines that have gained fields"),

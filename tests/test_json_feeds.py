@@ -1,13 +1,19 @@
 """From JSON Lines files to the warehouse. The corrupt lines are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
+import pytest
+
 from marketbook import cli
-from marketbook.plans import intake, json_feeds
+from marketbook.plans import intake, json_feeds, refresh
 from marketbook.plans.market_data import MarketData
 from marketbook.queries import feeds
+from marketbook.session import with_settings
+from marketbook.sources import landed_lines
 from marketbook.sources import warehouse as tables
+from marketbook.streaming.runner import Pace
 from tests.folders import depth, entry, page, response, write_tables
 
 MONDAY = 1750032000
@@ -20,7 +26,7 @@ def line(document: dict, **more) -> str:
 
 def land_lines(folder: Path, name: str, **feeds_lines: list[str]) -> str:
     for feed, lines in feeds_lines.items():
-        (folder / feed).mkdir(parents=True, exist_ok=True)
+        (folder / feed / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / feed / name).write_text("\n".join(lines))
     return str(folder)
 
@@ -69,6 +75,50 @@ def test_lines_reach_the_arbitrage_table_alike_in_one_run_in_two_and_as_a_stream
     assert "undeclared_fields.parquet, such as 'desk'" in caplog.text
 
 
+def test_lines_are_numbered_by_path_and_place_without_a_look_at_earlier_days(spark, tmp_path):
+    def numbered(folder: Path) -> list[tuple]:
+        lines = landed_lines.read_lines(with_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), str(folder))
+        return sorted(landed_lines.number_lines(lines, warehouse).select("line_id", "feed", "line").collect())
+
+    warehouse, many = str(tmp_path / "warehouse"), [f"line {number}" for number in range(200)]
+    land_lines(tmp_path / "old", "date=2025-06-19/b.jsonl", book=many[150:], **{"feed=spot": ["x"]})
+    land_lines(tmp_path / "old", "2025-06-18/deep/z.jsonl", book=many[:150])
+    (tmp_path / "old" / "stray.jsonl").write_text("y")
+    for file in (tmp_path / "old").rglob("*.jsonl"):
+        os.utime(file, (MONDAY, MONDAY))
+    expected = [(number, "book", text) for number, text in enumerate(many)] + [(200, "spot", "x"), (201, "", "y")]
+    assert numbered(tmp_path / "old") == numbered(tmp_path / "old") == expected
+
+    for part in Path(warehouse).glob("landed_files.parquet/*=2025-06-16/part-*"):
+        part.write_text("deliberately corrupted for the test, so that reading it would fail")
+    land_lines(tmp_path / "new", "a.jsonl", book=["z"])
+    assert numbered(tmp_path / "new") == [(202, "book", "z")]
+
+
+def test_the_warehouse_follows_nested_files_gains_columns_and_completes_a_stopped_refresh(spark, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise KeyboardInterrupt
+
+    folder, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
+    final = entry("q", "y", "n", desk=None, end_month=[1], _flag=True)
+    land_lines(folder, "day=2/a.jsonl", catalog=[line(page(0, MONDAY, final))])
+    # The file that sorts last is the oldest, so it comes in the first batch and must win all the same.
+    os.utime(folder / "catalog/day=2/a.jsonl", (MONDAY, MONDAY))
+    land_lines(folder, "day=1/b.jsonl", catalog=SECOND["catalog"], book=FIRST["book"] + SECOND["book"], trades=["{}"])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "store_levels", stop)
+        json_feeds.stream_warehouse(spark, str(folder), warehouse, pace=Pace(files_per_batch=1))
+
+    monkeypatch.setattr(json_feeds, "fold_lines", stop)
+    cli.main(["follow", str(folder), warehouse])
+    data = MarketData(spark, warehouse)
+    assert all(map(data.is_stored, tables.DERIVED_TABLES))
+    overview = sorted(row[:5] for row in intake.market_overview(data).collect())
+    assert overview == [("q", "_flag=True|end_month=[1]", 4, 2, 1), ("r", "", 0, 0, 0)]
+    bad = json_feeds.BAD_LINES.at(spark, warehouse).read().select("feed", "reason").collect()
+    assert sorted(bad) == [("book", "corrupt"), ("trades", "unknown_feed")]
+
+
 def test_undeclared_keys_are_told_apart_by_place_case_and_kind(spark, tmp_path):
     markets = [{"Tags": 1, "tokens": [{"fee": None}, {"fee": [1]}], "rewards": {"rate": 1}}, {"Tags": "1"}, '{"x": 1}']
     usable = json.dumps({"retrieve_time": 1, "data": markets, "é": {}, "hash": True})
