@@ -22,6 +22,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen() if system.isFile(location) else 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that it means the same wherever it is used."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to the path."""
     system, location = _resolve(spark, path)
