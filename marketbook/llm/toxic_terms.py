@@ -19,6 +19,12 @@ USES = "array<struct<word: string, term: string, edits: int, setting: bigint>>"
 # How much a term counts in each kind of context, where plain use counts 1.
 QUOTED, REPORTED, NEGATED, LITERAL, ADDRESSED = 0.2, 0.4, 0.4, 0.5, 2.0
 
+# What a spelling gains if a text uses it more than once without an excuse.
+REPEATED = 0.5
+
+# A learned term may also occur by chance, but less so in a short text. In one of this length it counts 1.5 times.
+SHORT_TEXT_CHARS = 1000
+
 # A typo seldom changes the first letter of a word.
 OTHER_INITIAL = 0.3
 
@@ -128,6 +134,12 @@ class TermFinder:
         same_initial = any(reading[0] == term[0] for reading in _readings(word))
         return self._familiar.get(word, 1.0) * (1.0 if same_initial else OTHER_INITIAL) if edits else 1.0
 
+    def _hit(self, spelling: tuple[str, str, int], contexts: Sequence[float], brevity: float) -> tuple:
+        """The spelling with one context score for all its uses in a text, and its credit."""
+        overall = max(contexts) + REPEATED * (sum(context >= 1 for context in contexts) > 1)
+        is_learned = self._lexicon[spelling[1]] == english.LEARNED
+        return *spelling, overall * (1 + is_learned * brevity), self._credit(*spelling)
+
     def _occurrences(self, texts: pa.Array) -> Iterator[tuple[int, tuple, tuple]]:
         """The row and spelling of each use of a term, and the tokens before it, its own and those after it."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
@@ -149,13 +161,14 @@ class TermFinder:
         return pa.array(map(sorted, found), pa.list_(pa.struct({**_SPELLING, "setting": pa.int64()})))
 
     def hits(self, texts: pa.Array) -> pa.Array:
-        """For each text, its `HITS`: the distinct spellings of terms, each with its highest context score there."""
+        """For each text, its `HITS`: the distinct spellings of terms, each with the context score of all its uses."""
         found: list[dict] = [{} for _ in range(len(texts))]
         # Words of violence are common, and without a reader to aim them at their context need not be read.
         has_reader = pc.match_substring_regex(texts, _READER, ignore_case=True).to_pylist()
         for row, spelling, setting in self._occurrences(texts):
             kind = self._lexicon[spelling[1]]
             if (has_reader[row] or kind != english.VIOLENCE) and (context := context_score(kind, *setting)):
-                found[row][spelling] = max(context, found[row].get(spelling, 0.0))
-        hits = [[(*key, context, self._credit(*key)) for key, context in sorted(own.items())] for own in found]
+                found[row].setdefault(spelling, []).append(context)
+        brevity = (SHORT_TEXT_CHARS / (SHORT_TEXT_CHARS + pc.utf8_length(texts).to_numpy())).tolist()
+        hits = [[self._hit(key, own[key], short) for key in sorted(own)] for own, short in zip(found, brevity)]
         return pa.array(hits, pa.list_(pa.struct({**_SPELLING, "context": pa.float64(), "credit": pa.float64()})))

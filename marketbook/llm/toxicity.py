@@ -36,8 +36,8 @@ _PRIORS = {
 }
 _BASE_PRIOR = 0.02
 
-# Labels that happen to lack a word's harmless sense must not make it abuse on its own, nor a typo of any word.
-_DOUBTFUL_CEILING = 1.0
+# Labels that happen to lack harmless uses must not make one slight, one typo or one denied insult pass the threshold.
+_DOUBTFUL_CEILING, _INSULT_CEILING = 1.0, 2.5
 _PRIOR_EXAMPLES = 0.5
 _FIT_ROUNDS = 300
 
@@ -85,7 +85,7 @@ def _fit_weights(prior: ToxicityModel, examples: Sequence[tuple[bool, Sequence]]
 
     weights = start = np.concatenate([[prior.base], *prior.weights.values()])
     ceilings = np.full(len(start), _DOUBTFUL_CEILING)
-    ceilings[[0, *(first[term] for term, kind in prior.lexicon.items() if kind in (INSULT, LEARNED))]] = np.inf
+    ceilings[[0, *(first[term] for term, kind in prior.lexicon.items() if kind in (INSULT, LEARNED))]] = _INSULT_CEILING
     exposure = _PRIOR_EXAMPLES + np.bincount(column, context, len(start))
     for _ in range(_FIT_ROUNDS):
         chance = -np.expm1(-np.bincount(row, context * weights[column], len(toxic)))
@@ -108,7 +108,9 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = stored(texts.selectExpr("make_valid_utf8(coalesce(text, '')) AS text", "toxic").distinct(), "examples")
 
-    extended = {**lexicon, **dict.fromkeys(learn_terms(examples, lexicon), LEARNED)}
+    # A word of violence is mostly harmless, so its mere presence does not explain why an example is toxic.
+    learned = learn_terms(examples, [term for term, kind in lexicon.items() if kind != VIOLENCE])
+    extended = {**lexicon, **{term: LEARNED for term in learned if term not in lexicon}}
     prior = untrained_model(lexicon)._replace(
         lexicon=extended,
         weights={term: _PRIORS[kind] for term, kind in extended.items()},

@@ -114,8 +114,8 @@ def test_scores_equal_comparing_every_word_with_every_term(spark):
             for term in lexicon:
                 if (edits := distance(word, term)) <= edit_budget(term):
                     credit = model.familiar.get(word, 1) * (1 if word[0] == term[0] else 0.3)
-                    context = max(settings[setting] for used, setting in uses if used == word)
-                    total += model.weights[term][edits] * context * credit
+                    *_, second, first = sorted([0, *(settings[setting] for used, setting in uses if used == word)])
+                    total += model.weights[term][edits] * (first + 0.5 * (second >= 1)) * credit
         return 1 - math.exp(-total)
 
     chance = random.Random(1)
@@ -129,7 +129,7 @@ def test_labels_teach_a_stem_but_not_the_words_of_a_much_copied_insult(spark):
     def insult(seed: int) -> str:
         return " ".join("gronx" + ending for ending in random.Random(seed).sample(["a", "el", "ig", "ot", "um"], 2))
 
-    toxic = [f"{prose(seed, 30)} {insult(seed)}" for seed in range(20)]
+    toxic = [f"die {prose(seed, 30)} die {insult(seed)}" for seed in range(20)]
     toxic += [f"{reworded(prose(99, 30), 1, seed)} {insult(0)}" for seed in range(60)]
     texts = toxic + [f"{prose(seed, 30)} trash" for seed in range(100, 300)]
     labels = labels_of(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
