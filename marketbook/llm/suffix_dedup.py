@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from marketbook.functions.sql import assign, named
 from marketbook.llm import anchors, suffix_levels
 from marketbook.llm.arrays import binaries, bounds_of, byte_lengths, lists, ranges, rows_of, sliced, structs, utf8
-from marketbook.llm.corpus import one_per_id
+from marketbook.llm.blocks import JOIN_IN_PLACE, join_blocks, write_blocks
+from marketbook.llm.corpus import constant_rows, one_per_id
 from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys
 from marketbook.llm.suffix_levels import PAGE, RUN
-from marketbook.llm.suffix_matches import merge_within, repeated_spans
-from marketbook.operators.joins import key_set, splittable
+from marketbook.llm.suffix_matches import SPAN, merge_within, repeated_spans, wanted_by_document
+from marketbook.operators.joins import lookup_table, splittable
 from marketbook.session import JOB_SETTINGS, with_settings
 from marketbook.sources import files
-from marketbook.sources.scratch import pin, scratch_folder
+from marketbook.sources.scratch import scratch_folder
 
 MIN_BYTES = 50
 BATCHES = 3
@@ -35,10 +36,10 @@ BATCHES = 3
 # The suffixes of an anchor that occurs this often are spread over all shards, so that it cannot swell one.
 HOT_ANCHOR = 8192
 
-_SPANS = "array<struct<start: int, end: int>>"
+_MOST_BUCKETS = 100_000
 _TEXTS = "doc_id bigint, text string, size int, digest binary"
-_REMOVALS = f"doc_id bigint, removed {_SPANS}"
-_SETTINGS = JOB_SETTINGS | {
+_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
+_SETTINGS = JOB_SETTINGS | JOIN_IN_PLACE | {
     "spark.sql.parquet.compression.codec": "zstd",
     # A page of a level is one large row, so few are read and passed on at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
@@ -48,26 +49,21 @@ _SETTINGS = JOB_SETTINGS | {
 }
 
 
-def _spans_of(column: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """The row, start and end of each span."""
-    rows = rows_of(bounds_of(column.value_lengths().fill_null(0).to_numpy()))
-    return rows, *(field.to_numpy() for field in column.flatten().flatten())
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row, start, end = merge_within(*_spans_of(batch["spans"]))
-        removed = lists(structs(start=start, end=end), np.searchsorted(row, np.arange(len(batch) + 1)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed})
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
-        (data, bounds), (row, start, end) = utf8(batch["text"]), _spans_of(batch["removed"])
+        data, bounds = utf8(batch["text"])
+        rows = rows_of(bounds_of(batch["spans"].value_lengths().fill_null(0).to_numpy()))
+        row, start, end = merge_within(rows, *(field.to_numpy() for field in batch["spans"].flatten().flatten()))
+        spans = np.searchsorted(row, np.arange(len(bounds)))
         kept = np.delete(data, ranges(bounds[row] + start, end - start))
-        lost_before = bounds_of(end - start)[np.searchsorted(row, np.arange(len(bounds)))]
-        columns = {"doc_id": batch["doc_id"], "n_bytes": byte_lengths(batch["text"]), "removed": batch["removed"]}
-        yield pa.record_batch({**columns, "kept": binaries(kept, bounds - lost_before)})
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_bytes": byte_lengths(batch["text"]),
+                "removed": lists(structs(start=start, end=end), spans),
+                "kept": binaries(kept, bounds - bounds_of(end - start)[spans]),
+            }
+        )
 
 
 class SuffixIndex:
@@ -81,8 +77,8 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, folder: str, min_bytes: int = MIN_BYTES):
         if not anchors.MIN_WIDTH <= min_bytes <= anchors.MAX_WIDTH:
             raise ValueError(f"min_bytes must be from {anchors.MIN_WIDTH} to {anchors.MAX_WIDTH}.")
-        self._spark, self._session = spark, with_settings(spark, _SETTINGS)
-        self._folder, self._width = folder, min_bytes
+        self._spark, self._width = with_settings(spark, _SETTINGS), min_bytes
+        self._folder = files.qualified(spark, folder)
         if self._state()["min_bytes"] != min_bytes:
             raise ValueError(f"The index in {folder} was made for {self._state()['min_bytes']} bytes.")
 
@@ -90,13 +86,18 @@ class SuffixIndex:
         for name in reversed(files.visible_names(self._spark, f"{self._folder}/notes")):
             if note := files.read_note(self._spark, f"{self._folder}/notes/{name}"):
                 return json.loads(note)
-        return {"min_bytes": self._width, "last_id": None, "batches": [], "levels": []}
+        buckets = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
+        return {"min_bytes": self._width, "buckets": buckets, "last_id": None, "batches": [], "levels": []}
 
-    def _read(self, spark: SparkSession, names: Sequence[str], part: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(*(f"{self._folder}/{name}/{part}" for name in names))
+    def _read(self, names: Sequence[str], part: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{name}/{part}" for name in names))
 
     def _pages(self, level: str, role: str) -> DataFrame:
-        return self._read(self._session, [level], "", f"n bigint, {PAGE}, role string").where(F.col("role") == role)
+        return self._read([level], "", f"n bigint, {PAGE}, role string").where(F.col("role") == role)
+
+    def _with_texts(self, facts: DataFrame, batches: Sequence[str], buckets: int, how: str) -> DataFrame:
+        joined = (join_blocks(facts, f"{self._folder}/{batch}/texts", buckets, how) for batch in batches)
+        return reduce(DataFrame.union, joined)
 
     def levels(self) -> list[dict]:
         """The `folder` of each level with its numbers of `batches` and `suffixes`, the oldest and largest first."""
@@ -107,47 +108,37 @@ class SuffixIndex:
         used = {"notes", *self._state()["batches"], *(level["folder"] for level in self.levels())}
         return [f"{self._folder}/{name}" for name in files.visible_names(self._spark, self._folder) if name not in used]
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch whose ids all exceed those added before, and return it as `remove_repeated_passages` would.
+    def add(self, docs: DataFrame) -> None:
+        """Index a batch whose ids all exceed those added before, and store the spans that its documents lose.
 
-        A call reads all levels once, and the old texts once to compare what matches, so batches should be large. An
-        empty batch changes nothing.
+        A call reads all levels once, and the old texts once to compare what matches, so batches should be large. No
+        text is shuffled. An empty batch changes nothing.
         """
-        return self._cleaned(self._ingest(docs))
-
-    def cleaned(self) -> DataFrame:
-        """All documents added so far, as `remove_repeated_passages` returns them."""
-        return self._cleaned(self._state()["batches"])
-
-    def _ingest(self, docs: DataFrame) -> list[str]:
-        """Store, match and index a batch, and return its folder unless it is empty."""
         state, batch = self._state(), f"batch-{uuid.uuid4().hex}"
+        batches = [*state["batches"], batch]
         measured = assign(one_per_id(docs), size="octet_length(text)", digest="unhex(sha2(text, 256))")
-        measured.write.parquet(f"{self._folder}/{batch}/texts", compression="zstd")
-        new, known = (self._read(self._session, [*old, batch], "texts", _TEXTS) for old in ([], state["batches"]))
+        write_blocks(measured, f"{self._folder}/{batch}/texts", state["buckets"])
+        new, known = self._read([batch], "texts", _TEXTS), self._read(batches, "texts", _TEXTS)
         first_id, last_id, size = new.selectExpr("min(doc_id)", "max(doc_id)", "sum(size)").first()
         if first_id is None:
-            return []
+            return
         if state["batches"] and first_id <= state["last_id"]:
             raise ValueError(f"The ids of a new batch must exceed {state['last_id']}, but they start at {first_id}.")
 
         # A whole copy loses everything and can be nobody's first source, so it is not indexed.
         originals = known.groupBy("digest").agg(*named(original="min(doc_id)", n="count(*)")).where("n > 1")
         copies = new.join(splittable(originals), "digest").where(f"doc_id > original AND size >= {self._width:d}")
-        copies = pin(copies.selectExpr("doc_id", "0 AS start", "size AS end"))
-        distinct = new.select("doc_id", "text").join(key_set(copies.select("doc_id")), "doc_id", "left_anti")
+        copies = lookup_table(copies.selectExpr("doc_id", "0 AS start", "size AS end"))
+        distinct = new.select("doc_id", "text").join(copies, "doc_id", "left_anti")
         levels, hot = self._grow(state["levels"], distinct, size)
 
         shared = self._pages(levels[-1]["folder"], "shared")
-        n_shared = shared.agg(F.sum("n")).first()[0] or 0
-        spans = repeated_spans(shared, known.select("doc_id", "text"), self._width, hot, n_shared)
-        spans = spans.where(F.col("doc_id") >= first_id).unionByName(copies).repartition("doc_id")
-        removals = spans.groupBy("doc_id").agg(*named(spans="collect_list((start, end))")).mapInArrow(_merge, _REMOVALS)
-        removals.write.parquet(f"{self._folder}/{batch}/removals")
+        marked = self._with_texts(wanted_by_document(shared), batches, state["buckets"], "inner")
+        spans = repeated_spans(marked, self._width, hot, shared.agg(F.sum("n")).first()[0] or 0)
+        spans.where(F.col("doc_id") >= first_id).unionByName(copies).write.parquet(f"{self._folder}/{batch}/spans")
 
-        state |= {"last_id": last_id, "batches": [*state["batches"], batch], "levels": levels}
-        files.write_note(self._spark, f"{self._folder}/notes/{len(state['batches']):09d}.json", json.dumps(state))
-        return [batch]
+        state |= {"last_id": last_id, "batches": batches, "levels": levels}
+        files.write_note(self._spark, f"{self._folder}/notes/{len(batches):09d}.json", json.dumps(state))
 
     def _grow(self, levels: list[dict], texts: DataFrame, size: int) -> tuple[list[dict], Frequencies]:
         """Scan new texts against the levels, and return the levels as they then are, and the anchors that were hot."""
@@ -166,19 +157,21 @@ class SuffixIndex:
             runs = runs.union(pages.mapInArrow(partial(suffix_levels.deal_pages, number, hot, shards), RUN))
 
         folder, scan = f"level-{uuid.uuid4().hex}", partial(suffix_levels.merge_scan, len(levels), first_merged, hot)
-        in_order = runs.repartition("shard").sortWithinPartitions("shard", "level")
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        in_order = runs.repartitionById(partitions, "shard").sortWithinPartitions("shard", "level")
         pages = in_order.mapInArrow(scan, f"role string, n bigint, {PAGE}")
         pages.write.partitionBy("role").parquet(f"{self._folder}/{folder}")
         suffixes = self._pages(folder, "level").agg(F.sum("n")).first()[0] or 0
         return [*levels[:first_merged], {"folder": folder, "batches": batches, "suffixes": suffixes}], hot
 
-    def _cleaned(self, batches: Sequence[str]) -> DataFrame:
-        texts = self._read(self._spark, batches, "texts", _TEXTS)
-        removals = self._read(self._spark, batches, "removals", _REMOVALS)
-        losers = key_set(removals.select("doc_id"))
-        cut = texts.select("doc_id", "text").join(losers, "doc_id", "left_semi").join(removals, "doc_id")
-        whole = texts.join(losers, "doc_id", "left_anti").selectExpr("doc_id", "size", "array()", "binary(text)")
-        return cut.mapInArrow(_cut, f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary").union(whole)
+    def cleaned(self, first_batch: int = 0) -> DataFrame:
+        """The documents from this batch on, such as -1 for the last, as `remove_repeated_passages` returns them."""
+        state = self._state()
+        if not (batches := state["batches"][first_batch:]):
+            return constant_rows(self._spark, [], _RESULT)
+        spans = self._read(batches, "spans", SPAN).repartition("doc_id").groupBy("doc_id")
+        spans = spans.agg(*named(spans="collect_list((start, end))"))
+        return self._with_texts(spans, batches, state["buckets"], "left").mapInArrow(_cut, _RESULT)
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:

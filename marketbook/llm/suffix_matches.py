@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketbook.functions.sql import named
 from marketbook.llm import anchors
@@ -33,6 +34,7 @@ from marketbook.llm.arrays import (
 from marketbook.llm.occurrences import Frequencies
 from marketbook.llm.suffix_levels import Suffixes, stored_suffixes
 
+SPAN = "doc_id bigint, start int, end int"
 WINDOWS_PER_SHARD = 1 << 19
 
 _WINDOWS_AT_ONCE = 1 << 17
@@ -136,16 +138,21 @@ def _matches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield _repeated_spans(width, table[start:end].combine_chunks().to_batches()[0])
 
 
-def repeated_spans(pages: DataFrame, texts: DataFrame, width: int, hot: Frequencies, n_suffixes: int) -> DataFrame:
-    """The `doc_id`, `start` and `end` of spans that cover the windows of these suffixes which a smaller id has too."""
+def wanted_by_document(pages: DataFrame) -> DataFrame:
+    """The `keys` and `offsets` that these pages have for each `doc_id`."""
     wanted = pages.mapInArrow(_by_document, "doc_id bigint, keys array<bigint>, offsets array<int>")
     gathered = named(keys="flatten(collect_list(keys))", offsets="flatten(collect_list(offsets))")
-    # The sort makes a task that is run again cut the same batches.
-    marked = texts.join(wanted.repartition("doc_id").groupBy("doc_id").agg(*gathered).hint("merge"), "doc_id")
-    marked = marked.sortWithinPartitions("doc_id")
+    return wanted.repartition("doc_id").groupBy("doc_id").agg(*gathered)
 
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(8 * partitions, n_suffixes * (width // 3) // WINDOWS_PER_SHARD)
+
+def repeated_spans(marked: DataFrame, width: int, hot: Frequencies, n_suffixes: int) -> DataFrame:
+    """The `doc_id`, `start` and `end` of spans that cover the wanted windows which a smaller id has too.
+
+    `marked` has the rows of `wanted_by_document` with their `text`, in order of id within each task. That order also
+    makes a task that is run again cut the same batches.
+    """
+    partitions = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = partitions * (n_suffixes * (width // 3) // (partitions * WINDOWS_PER_SHARD) + 1)
     fragments = marked.mapInArrow(partial(_fragments, width, hot, shards), _FRAGMENT)
-    in_order = fragments.repartition("shard").sortWithinPartitions("shard")
-    return in_order.mapInArrow(partial(_matches, width), "doc_id bigint, start int, end int")
+    in_order = fragments.repartitionById(partitions, F.expr(f"int(shard % {partitions})")).sortWithinPartitions("shard")
+    return in_order.mapInArrow(partial(_matches, width), SPAN)

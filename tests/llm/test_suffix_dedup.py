@@ -42,15 +42,15 @@ def test_batches_added_in_separate_calls_equal_one_run_and_merge_like_a_binary_c
     for number, sizes in enumerate([[1], [2], [2, 1], [4]]):
         index, ids = SuffixIndex(spark, str(tmp_path)), range(20 * number, 20 * number + 20)
         before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
-        added = index.add(frame(spark, [(doc_id, texts[doc_id]) for doc_id in ids]))
-        assert outcome(added) == {doc_id: expected[doc_id] for doc_id in ids}
+        index.add(frame(spark, [(doc_id, texts[doc_id]) for doc_id in ids]))
+        assert outcome(index.cleaned(-1)) == {doc_id: expected[doc_id] for doc_id in ids}
         assert [level["batches"] for level in index.levels()] == sizes
         assert all(path.stat().st_mtime_ns == written for path, written in before.items())
         folders.append([level["folder"] for level in index.levels()])
 
     assert outcome(index.cleaned()) == expected and folders[2][0] == folders[1][0]
     assert index.levels()[0]["suffixes"] < sum(size for size, _, _ in expected.values()) / 10
-    assert index.unused_folders() == sorted(f"{tmp_path}/{name}" for name in {*folders[0], *folders[2]})
+    assert index.unused_folders() == sorted(f"file:{tmp_path}/{name}" for name in {*folders[0], *folders[2]})
     with pytest.raises(ValueError, match="must exceed 79"):
         index.add(frame(spark, [(79, "again")]))
     with pytest.raises(ValueError, match="made for 50"):
@@ -59,15 +59,18 @@ def test_batches_added_in_separate_calls_equal_one_run_and_merge_like_a_binary_c
 
 def test_a_batch_whose_note_was_cut_short_can_be_added_again(spark, tmp_path, monkeypatch):
     def stop(spark, path: str, text: str) -> None:
-        Path(path).parent.mkdir()
-        Path(path).write_text(text[:20])
+        (tmp_path / "notes").mkdir()
+        (tmp_path / "notes" / Path(path).name).write_text(text[:20])
         raise KeyboardInterrupt
 
     texts = {1: prose(1, 30), 2: f"Again: {prose(1, 30)}"}
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(suffix_dedup.files, "write_note", stop)
         SuffixIndex(spark, str(tmp_path)).add(frame(spark, texts.items()))
-    assert outcome(SuffixIndex(spark, str(tmp_path)).add(frame(spark, texts.items()))) == brute_force(texts)
+    SuffixIndex(spark, str(tmp_path)).add(frame(spark, texts.items()))
+    cleaned = SuffixIndex(spark, str(tmp_path)).cleaned()
+    assert outcome(cleaned) == brute_force(texts)
+    assert "Bucketed: true" in cleaned._jdf.queryExecution().executedPlan().toString()
 
 
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
