@@ -255,9 +255,10 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, least_similarity: f
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Each row's `doc_id`, with the sorted `families` confirmed under that id and the likeliest of them as `license`.
+    """Each row's `doc_id`, with the sorted `families` confirmed under that id and the first named as `license`.
 
-    At a tie, that is the first by name. `license` is `unknown` for a document that names only other licences, and
+    A licence's own text opens with its name and may mention others later. Within a paragraph the likeliest family comes
+    first, and at a tie the first by name. `license` is `unknown` for a document that names only other licences, and
     `none` for one that names none, such as a null or empty one. `probability` is that of a confirmed `license`, and
     otherwise null. `required` lists the families that the document's SPDX tags impose whichever choice one makes.
 
@@ -266,7 +267,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, least_similarity: float
     """
     known = f"FILTER (WHERE family != '{UNKNOWN}')"
     totals = named(
-        best=f"min((-round(probability, 6) AS doubt, family)) {known}",
+        best=f"min((place, -round(probability, 6) AS doubt, family)) {known}",
         families=f"collect_set(family) {known}",
         required="collect_set(family) FILTER (WHERE required)",
     )

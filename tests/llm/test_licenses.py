@@ -30,6 +30,7 @@ UNSEEN = {
     "© 2031 Example Press. All Rights Reserved.": "proprietary",
     "Licensed under the Frobnicator Community License, Version 7.": "unknown",
     "He finally got his license after studying at MIT.": "unknown",
+    "Mozilla Public License Version 2.0\n\nIt may be combined with the GNU Affero General Public License.": "mpl",
     "Children have rights too.": "none",
     "The weather was fine.": "none",
 }
