@@ -42,12 +42,12 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 def fit_pii_model(examples: DataFrame, precision: float = PRECISION, max_examples: int = MAX_EXAMPLES) -> PiiModel:
     """Train on at most `max_examples` candidates of texts whose personal data is marked, as in `EXAMPLE_SCHEMA`.
 
-    A candidate is right if it equals a marked span. A third of the texts, chosen by hash, is held out from the trees to
-    calibrate them and to set the thresholds. Null and empty texts have no candidates, null spans mark nothing, and
-    repeated rows each count. It is an error if no candidate is left to train on.
+    A candidate is right if it lies within a marked span of its kind. A third of the texts, chosen by hash, is held out
+    from the trees to calibrate them and to set the thresholds. Null and empty texts have no candidates, null spans mark
+    nothing, and repeated rows each count. It is an error if no candidate is left to train on.
     """
     proposed = examples.selectExpr("xxhash64(text) AS draw", "spans", f"explode({candidates()}) AS candidate")
-    same = f"span.kind = {_KIND_NAMES}[candidate.kind] AND span.start = candidate.start AND span.end = candidate.end"
+    same = f"span.kind = {_KIND_NAMES}[candidate.kind] AND span.start <= candidate.start AND span.end >= candidate.end"
     labelled = proposed.where("NOT candidate.certain").selectExpr(
         "draw", "candidate.kind", f"coalesce(exists(spans, span -> {same}), false) AS label", features("candidate")
     )

@@ -17,7 +17,7 @@ CUES = {
     "phone": "phone|telephone|tel|call|mobile|cell|fax|text|reach",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|transfer|bank",
-    "birth_date": "born|birth|birthday|dob",
+    "birth_date": r"born|birth|birthday|d\.?o\.?b",
     "address": "lives?|address|home|ship|deliver",
     "passport": "passport|travel document",
     "name": "named?|dear|signed|sincerely|regards|patient|author|contact|written by|i am|attn",
@@ -115,12 +115,12 @@ GENERATORS = (
         r"[0-9](?<![0-9]{2})[0-9]{0,4}(?: [A-Z][a-z]{1,20}){1,3} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way)\b",
     ),
     Generator("birth_date", rf"{_MONTH}\.? \d\d?(?:st|nd|rd|th)?,? \d{{4}}(?!\d)"),
-    Generator("passport", r"[A-Z0-9](?<!\w.)[A-Z0-9]{2,5}?[0-9]{4,7}+(?!\w)", "length(value) BETWEEN 8 AND 9"),
+    Generator("passport", r"[A-Z0-9](?<!\w.)(?=[A-Z]{0,3}[0-9])[A-Z0-9]{7,8}+(?!\w)"),
     # The first word of a capitalised run may only open the sentence, so its last two and last three are proposed.
     *(
         Generator(
             "name",
-            rf"\p{{Lu}}(?<![\p{{L}}\x27’-].){_NAME_REST}{_NAME_PART * parts}(?! ?\p{{Lu}}\p{{Ll}}|\p{{L}})",
+            rf"\p{{Lu}}(?<![\p{{L}}\x27’-].){_NAME_REST}{_NAME_PART * parts}(?!{_NAME_PART}|\p{{L}})",
             f"split_part(split_part(value, ' ', 1), '-', 1) IN {GIVEN_NAMES}",
             trigger="has_capitals",
         )
