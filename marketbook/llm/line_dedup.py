@@ -34,6 +34,11 @@ def _cuts(radius: int) -> str:
     return let("found", let("rolling", rolling, natural), f"flatten(transform(found, (cut, place) -> {forced}))")
 
 
+def _stretch(values: str, first: str, last: str) -> str:
+    """The elements from one place to another, in that direction, as far as they exist. `slice` would copy them all."""
+    return f"array_compact(transform(sequence({first}, {last}), line -> get({values}, line)))"
+
+
 def hash_lines(docs: DataFrame) -> DataFrame:
     """For each row with an id and several lines, its `text_hash`, the `hashes` of its lines, and which are `filled`."""
     texts = docs.select("doc_id", "text").where(r"doc_id IS NOT NULL AND contains(text, '\n')")
@@ -56,10 +61,10 @@ def line_chunks(hashed: DataFrame, radius: int = 1) -> DataFrame:
     spans = "transform(sequence(1, size(cuts) - 1), place -> (cuts[place - 1] AS start, cuts[place] AS end))"
     cuttings = f"transform(sequence(1, {CUTTINGS}), cutting -> {let('cuts', _cuts(radius), spans)})"
     start, end, margin = "span.start", "span.end", (MOST_LINES + 1) * radius + 1
-    multi_line = f"size(array_remove(slice(filled, {start} + 1, {end} - {start}), false)) > 1"
-    chunk = f"""({start}, {end}, xxhash64(slice(hashes, {start} + 1, {end} - {start})) AS hash,
-        reverse(slice(hashes, greatest({start} - {margin}, 0) + 1, least({start}, {margin}))) AS before,
-        slice(hashes, {end} + 1, {margin}) AS after)"""
+    multi_line = f"size(array_remove({_stretch('filled', start, f'{end} - 1')}, false)) > 1"
+    chunk = f"""({start}, {end}, xxhash64({_stretch("hashes", start, f"{end} - 1")}) AS hash,
+        {_stretch("hashes", f"{start} - 1", f"greatest({start} - {margin}, -1)")} AS before,
+        {_stretch("hashes", end, f"least({end} + {margin} - 1, size(hashes))")} AS after)"""
     chunks = f"transform(filter(array_distinct(flatten({cuttings})), span -> {multi_line}), span -> {chunk})"
     return hashed.selectExpr(*_ROW, f"inline({chunks})")
 

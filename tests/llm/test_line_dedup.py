@@ -74,6 +74,11 @@ def test_a_long_run_of_equal_lines_is_cut_down_to_its_first_chunk(spark):
     assert result == brute_force(texts) and 2 <= result[1].count("same") <= 16 and result[2] == "top 2\nbottom 2"
 
 
+def test_a_text_of_very_many_lines_is_chunked_whole(spark):
+    docs = frame(spark, [(1, "\n".join(map(str, range(200_000))))])
+    assert line_chunks(hash_lines(docs)).selectExpr("max(end)", "max(size(before))").first() == (200_000, 10)
+
+
 def test_lines_whose_hashes_collide_stay(spark, monkeypatch):
     def all_alike(docs):
         return hash_lines(docs).selectExpr("doc_id", "text_hash", "transform(hashes, hash -> 0L) AS hashes", "filled")
