@@ -39,12 +39,16 @@ from marketbook.llm.jaccard_index import candidate_families
 from marketbook.llm.occurrences import Frequencies, bucket_count, frequent_keys, shared_keys
 from marketbook.llm.shingles import shingle_sets
 from marketbook.operators.groups import EDGES_PER_CHUNK, connected_components
-from marketbook.operators.joins import key_set, splittable
+from marketbook.operators.joins import key_set, lookup_table, splittable
 from marketbook.sources.scratch import pin
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
+# A family whose partners have at most so many bundles and members in all is compared with them directly. Indexing a
+# member takes about as long as comparing it with that many.
+FEW_BUNDLES, FEW_MEMBERS = 64, 4096
+
 _HOT_SHINGLE = 8192
 _HINTS = 6
 _PAIR = ["family", "other_family"]
@@ -108,26 +112,53 @@ def _proposed_pivots(sets: DataFrame, percent: int) -> DataFrame:
     return both.groupBy("set_id").agg(*named(pivot_id="if(any(set_id = pivot_id), set_id, max(pivot_id))"))
 
 
+def _as_families(members: DataFrame, *keys: str) -> DataFrame:
+    """Make a `family` of the members with equal keys, named after one and cut into bundles (`part` of `parts`)."""
+    families = members.groupBy(*keys).agg(*named(family="min(set_id)", parts=bundles_needed()))
+    part = "if(set_id = pivot_id, 0, pmod(xxhash64(set_id), parts))"
+    return pin(assign(members.join(lookup_table(families), list(keys)), part=part))
+
+
+def _regrouped(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs and their members, after each family is split into its largest node and the rest."""
+    involved = key_set(pairs.selectExpr("explode(array(family, other_family)) AS family"))
+    members = members.join(involved, "family", "left_semi").withColumnRenamed("family", "origin").drop("parts")
+    crowds = members.groupBy("origin", "node").count().groupBy("origin").agg(*named(crowd="max((count, node)).node"))
+    members = assign(members.join(lookup_table(crowds), "origin"), in_crowd="node = crowd")
+    members = _as_families(members, "origin", "in_crowd")
+    halves = key_set(members.select("origin", "family"))
+    pairs = pairs.toDF("origin", "other_origin").join(halves, "origin").join(as_other(halves), "other_origin")
+    return pairs.where("origin != other_origin OR family <= other_family").select(*_PAIR), members
+
+
 def _larger_first(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of families that may have a link between different nodes, and whether one of the two is `large`.
+    """The pairs of families that may have a link between different nodes.
 
-    The one with more bundles becomes `family`.
+    The one with more bundles becomes `family`, and is `large` if it has several. `guest` has the other's numbers of
+    bundles and of members.
     """
-    summary = named(parts="max(parts)", size="min(size)", reach="max(reach)", low="min(node)", high="max(node)")
-    families = splittable(members.groupBy("family").agg(*summary))
+    extent = "(max(parts) AS parts, count(*) AS members, family) AS extent"
+    summary = named(size="min(size)", reach="max(reach)", low="min(node)", high="max(node)")
+    families = lookup_table(members.groupBy("family").agg(F.expr(extent), *summary))
     possible = pairs.join(families, "family").join(as_other(families), "other_family").where(_IN_REACH)
-    turned = named(
-        family="if(parts >= other_parts, family, other_family)",
-        other_family="if(parts >= other_parts, other_family, family)",
-        large="greatest(parts, other_parts) > 1",
-    )
-    return pin(possible.where("least(low, other_low) < greatest(high, other_high)").select(*turned))
+    apart = possible.where("least(low, other_low) < greatest(high, other_high)")
+    turned = apart.select(*named(host="greatest(extent, other_extent)", guest="least(extent, other_extent)"))
+    return pin(turned.selectExpr("host.family", "guest.family AS other_family", "host.parts > 1 AS large", "guest"))
+
+
+def _busy_hosts(pairs: DataFrame) -> DataFrame:
+    """The large families with so many guests that comparing each member with all would cost more than an index."""
+    guests = pairs.where("large").groupBy("family").agg(*named(parts="sum(guest.parts)", members="sum(guest.members)"))
+    return lookup_table(guests.where(f"parts > {FEW_BUNDLES} OR members > {FEW_MEMBERS}").select("family"))
 
 
 def _tiles(pairs: DataFrame, bundles: DataFrame, other_bundles: DataFrame) -> DataFrame:
-    """The first bundle of each `family` with the other bundles of its `other_family`, if their sizes allow a link."""
+    """The `part` and `other_part` of each two bundles of the paired families whose sizes allow a link.
+
+    Bundles are paired by number before they are fetched, so that the tiles of a large family go to many tasks.
+    """
     ones, others = (some.select("family", "part", "size", "reach") for some in (bundles, other_bundles))
-    tiles = pairs.join(ones.where("part = 0"), "family").join(as_other(others), "other_family")
+    tiles = pairs.join(ones, "family").join(as_other(others), "other_family")
     return tiles.where(_IN_REACH).select(*_PAIR, "part", "other_part")
 
 
@@ -135,7 +166,7 @@ def _groups(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` of the edges."""
     edges = pin(edges.distinct())
     # Components take the fewer passes the more edges each task sees, up to the chunk that it can hold.
-    return splittable(pin(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1))))
+    return lookup_table(connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1)))
 
 
 def _contracted(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -179,16 +210,13 @@ class JaccardJoin:
         """Each pivot's families, by `kind`: the sets `linked` with it, itself included, and those that come close.
 
         Of the latter, those that could only be linked with a smaller set are `apart`: no two of them are linked. The
-        rest are `loose`. A family is named after a member, and is cut into as many bundles (`part`) as its size takes.
+        rest are `loose`.
         """
         paired = proposals.join(self._texts, "set_id").join(self._texts.toDF("pivot_id", "pivot"), "pivot_id")
         members = paired.mapInArrow(partial(differences, self._width, self._percent), DIFFERENCE)
         kind = "CASE WHEN linked THEN 'linked' WHEN reach < size THEN 'apart' ELSE 'loose' END"
         members = pin(assign(members.join(self._sizes, "set_id").where("size(changed) < size"), kind=kind))
-        families = members.groupBy("pivot_id", "kind").agg(*named(family="min(set_id)", parts=bundles_needed()))
-        members = members.join(splittable(families), ["pivot_id", "kind"])
-        part = "if(set_id = pivot_id, 0, pmod(xxhash64(set_id), parts))"
-        return pin(assign(members, part=part, node="if(linked, family, set_id)"))
+        return assign(_as_families(members, "pivot_id", "kind"), node="if(linked, family, set_id)")
 
     def _pairs(self, *kinds: str) -> DataFrame:
         """The candidate pairs of families, and each family of these kinds with itself."""
@@ -234,21 +262,30 @@ class JaccardJoin:
         """Groups of nodes, then of those groups and so on, until they connect the same sets as all links do.
 
         At first a `linked` family is one node, and so is any other set. Comparing the first bundles finishes the small
-        families and connects what is densely linked in the large ones. What is still apart then goes to the index of
+        families and connects what is densely linked in the large ones. If much is still apart, it goes to the index of
         differences, whose long lists are in turn contracted by their first lanes before the others are compared.
         """
         members = self._everyone(self._pairs("loose"))
         pairs, bundles = _larger_first(self._pairs("loose"), members), self._bundles(members)
-        tiles = _tiles(pairs, bundles, bundles.where("part = 0 OR NOT linked"))
+        tiles = _tiles(pairs, bundles.where("part = 0"), bundles.where("part = 0 OR NOT linked"))
         yield (groups := _groups(self._compare(tiles, bundles, spanning_edges, EDGE)))
 
-        members = _contracted(members, groups)
-        unsettled = _larger_first(pairs.where("large").select(*_PAIR), members)
-        if not unsettled.isEmpty():
-            lists = self._shortlists(unsettled, members)
-            yield (groups := _groups(compare_lists(lists, self._percent, spanning_edges, EDGE, first_lanes_only=True)))
-            if not (unfinished := pin(_contracted(long_lists(lists), groups))).isEmpty():
-                yield _groups(compare_lists(unfinished, self._percent, spanning_edges, EDGE))
+        if (large := pairs.where("large").select(*_PAIR)).isEmpty():
+            return
+        large, members = _regrouped(large, _contracted(members, groups))
+        if (unsettled := _larger_first(large, members)).isEmpty():
+            return
+        busy, bundles = _busy_hosts(unsettled), self._bundles(members)
+        tiles = _tiles(unsettled.join(busy, "family", "left_anti"), bundles, bundles)
+        edges = self._compare(tiles, bundles, spanning_edges, EDGE)
+        if busy.isEmpty():
+            yield _groups(edges)
+            return
+        lists = self._shortlists(unsettled.join(busy, "family", "left_semi"), members)
+        edges = edges.union(compare_lists(lists, self._percent, spanning_edges, EDGE, first_lanes_only=True))
+        yield (groups := _groups(edges))
+        if not (unfinished := pin(_contracted(long_lists(lists), groups))).isEmpty():
+            yield _groups(compare_lists(unfinished, self._percent, spanning_edges, EDGE))
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `set_id`: the least id of the documents with the same set."""

@@ -16,11 +16,12 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, named
 from marketbook.llm.corpus import stored
 from marketbook.llm.jaccard_answers import as_other, compare_lanes, of_numbers
-from marketbook.operators.joins import splittable
+from marketbook.operators.joins import lookup_table, splittable
 from marketbook.operators.ordered import EARLIER_ROWS, over
 from marketbook.sources.scratch import pin
 
@@ -87,7 +88,7 @@ def _postings(entries: DataFrame, percent: int) -> DataFrame:
     """Each entry once more for every phrase on which it can next agree with a partner, on a list under its `parent`."""
     read = entries.selectExpr("*", "posexplode(rest) AS (place, next)")
     return read.selectExpr(
-        "list_id AS parent",
+        "(list_id AS list_id, n AS n, work AS work) AS parent",
         "next.phrase IS NULL AS ended",
         "xxhash64(list_id, next.phrase) AS list_id",
         *_ENTRY,
@@ -98,15 +99,14 @@ def _postings(entries: DataFrame, percent: int) -> DataFrame:
     ).where("reach >= least_need")
 
 
-def _worth_splitting(lists: DataFrame, sublists: DataFrame) -> DataFrame:
-    """The lists with `split`: whether their sublists halve the work.
+def _better_whole(sublists: DataFrame) -> DataFrame:
+    """The parent lists whose sublists would not halve the work.
 
-    A long list is also split if nearly all of it passes into one sublist, since the phrase after that may divide it.
+    A long list is split all the same if nearly all of it passes into one sublist, since the next phrase may divide it.
     """
-    after = sublists.selectExpr("parent AS list_id", "work", "ended").groupBy("list_id")
-    after = after.agg(*named(left="sum(work)", largest="max(if(ended, 0, work))"))
-    gains = f"left IS NULL OR 2 * left <= work OR n > {_SHORT_LIST} AND 8 * (left - largest) <= work"
-    return lists.join(after, "list_id", "left").selectExpr("list_id", f"{gains} AS split")
+    after = sublists.groupBy("parent").agg(*named(left="sum(work)", largest="max(if(ended, 0, work))"))
+    gains = f"2 * left <= parent.work OR parent.n > {_SHORT_LIST} AND 8 * (left - largest) <= parent.work"
+    return lookup_table(after.where(f"NOT ({gains})").selectExpr("parent.list_id AS whole"))
 
 
 def shortlists(members: DataFrame, percent: int) -> DataFrame:
@@ -116,21 +116,21 @@ def shortlists(members: DataFrame, percent: int) -> DataFrame:
     An entry of a list adds its `need` and `reach`.
     """
     entries, finished = pin(_entries(members, percent)), []
-    lists = pin(_workloads(entries))
+    lists = _workloads(entries)
     for depth in range(MAX_SPLITS + 1):
-        entries = pin(entries.join(splittable(lists.select("list_id", "least_need")), "list_id"))
-        if depth == MAX_SPLITS or lists.isEmpty():
+        entries = pin(entries.join(lookup_table(lists), "list_id"))
+        if depth == MAX_SPLITS or entries.isEmpty():
             break
         postings = _postings(entries, percent)
         sublists = pin(_workloads(postings, "parent", "ended"))
-        choices = pin(_worth_splitting(lists, sublists))
-        finished.append(entries.join(splittable(choices.where("NOT split")), "list_id", "left_semi"))
-        lists = sublists.join(choices.where("split").selectExpr("list_id AS parent"), "parent", "left_semi")
+        whole = _better_whole(sublists)
+        finished.append(entries.join(whole, F.expr("list_id = whole"), "left_semi"))
+        lists = sublists.join(whole, F.expr("parent.list_id = whole"), "left_anti").drop("parent", "ended")
         unread = "slice(rest, least(place + 2, size(rest)), size(rest)) AS rest"
         entries = postings.selectExpr("list_id", *_ENTRY, "reach", unread)
 
     # Members that agree on many phrases meet on many lists, and lists of the same members become one.
-    entries = reduce(DataFrame.unionByName, finished, entries).drop("rest")
+    entries = pin(reduce(DataFrame.unionByName, finished, entries).drop("rest"))
     names = entries.groupBy("list_id").agg(*named(name="bit_xor(xxhash64(host, set_id))"))
     merged = entries.join(splittable(names), "list_id").groupBy("name", *_ENTRY).agg(*named(reach="max(reach)"))
     return stored(merged.withColumnRenamed("name", "list_id").join(members.drop("node"), _MEMBER), "shortlists")

@@ -44,6 +44,7 @@ def tangled_texts() -> dict[int, str]:
 def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, split):
     if split:
         monkeypatch.setattr(jaccard_differences, "SHINGLES_PER_BUNDLE", 2000)
+        monkeypatch.setattr(jaccard, "FEW_MEMBERS", 15)
         monkeypatch.setattr(jaccard, "_HOT_SHINGLE", 40)
         monkeypatch.setattr(occurrences, "_KEYS_PER_BUCKET", 500)
         monkeypatch.setattr(jaccard_index, "POSTINGS_PER_LIST", 5)
@@ -63,8 +64,9 @@ def test_the_sample_is_grouped_like_all_pairs(spark, sample_dir, sample_texts):
     assert sorted(map(tuple, queries.jaccard_join(spark, sample_dir).collect())) == sorted(brute_force(sample_texts)[1])
 
 
-@pytest.mark.parametrize("changes", [2, 5], ids=["all linked", "few linked"])
-def test_a_large_group_of_near_copies_gives_fewer_candidates_than_documents(spark, changes):
+@pytest.mark.parametrize(("changes", "few"), [(2, 4096), (5, 4096), (5, 9)], ids=["linked", "few linked", "indexed"])
+def test_a_large_group_of_near_copies_gives_fewer_candidates_than_documents(spark, monkeypatch, changes, few):
+    monkeypatch.setattr(jaccard, "FEW_MEMBERS", few)
     texts = {seed: reworded(prose(1, 200), changes, seed) for seed in range(700)}
     join = JaccardJoin(frame(spark, texts.items()))
     assert join._candidates.count() < len(texts)
@@ -101,7 +103,7 @@ def pair_counts(monkeypatch) -> list[int]:
 
 def test_template_pages_meet_only_if_enough_of_their_fields_agree(spark, pair_counts):
     chance, template = random.Random(1), prose(1, 200).split()
-    pages = [[f"field{field}value{chance.randrange(200)}" for field in range(8)] for _ in range(4000)]
+    pages = [[f"field{field}value{chance.randrange(200)}" for field in range(8)] for _ in range(6000)]
     texts = [" ".join(page[at // 25] if at % 25 == 12 else word for at, word in enumerate(template)) for page in pages]
 
     # Of 196 shingles, 156 are the template's and five belong to each field, so a link takes three equal fields.
