@@ -27,9 +27,12 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines, drop the documents that consisted of them, and bring `n_chars` up to date."""
+    """Remove repeated runs of lines, drop the documents that consisted of them, and bring `n_chars` up to date.
+
+    Near copies keep the lines of their original, so that the next stage still knows them and drops them whole.
+    """
     lost = f"lost_{uuid.uuid4().hex}"
-    cleaned = remove_repeated_chunks(docs, count_as=lost).where(f"{lost} = 0 OR text != ''")
+    cleaned = remove_repeated_chunks(docs, count_as=lost, spare_near_copies=True).where(f"{lost} = 0 OR text != ''")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(F.col(lost) > 0, length).otherwise(F.col("n_chars")))

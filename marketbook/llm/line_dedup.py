@@ -7,12 +7,16 @@ repeated chunk over the equal lines next to it. Each text is cut several times,
 block too is likely to hold a whole chunk. Matches are found on hashes alone, and then confirmed byte by byte.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.functions.sql import assign, assign_once, let, named, quoted
 from marketbook.llm.corpus import stored
+from marketbook.llm.jaccard import MIN_PERCENT, SHINGLE_WORDS
 from marketbook.operators.joins import key_set, splittable
+from marketbook.operators.ordered import newest_rows
 
 # Where the hash offers no cut, as in a run of equal lines, a chunk ends after so many lines per unit of the radius.
 MOST_LINES = 8
@@ -40,11 +44,12 @@ def _stretch(values: str, first: str, last: str) -> str:
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
-    """For each row with an id and several lines, its `text_hash`, the `hashes` of its lines, and which are `filled`."""
+    """Per row with an id and several lines, its `text_hash` and `size`, its lines' `hashes`, and which are `filled`."""
     texts = docs.select("doc_id", "text").where(r"doc_id IS NOT NULL AND contains(text, '\n')")
     return assign_once(texts, lines=_LINES).selectExpr(
         "doc_id",
         "xxhash64(text) AS text_hash",
+        "octet_length(text) AS size",
         "transform(lines, line -> xxhash64(line)) AS hashes",
         r"transform(lines, line -> line RLIKE r'[^ \t\r]') AS filled",
     )
@@ -58,15 +63,17 @@ def line_chunks(hashed: DataFrame, radius: int = 1) -> DataFrame:
     """
     if radius < 1:
         raise ValueError("The radius must be at least 1.")
-    spans = "transform(sequence(1, size(cuts) - 1), place -> (cuts[place - 1] AS start, cuts[place] AS end))"
+    # A span is packed into one number, since Spark finds distinct structs by comparing all pairs.
+    unit = f"{MOST_LINES * radius + 1:d}L"
+    spans = f"transform(sequence(1, size(cuts) - 1), at -> cuts[at - 1] * {unit} + cuts[at] - cuts[at - 1])"
     cuttings = f"transform(sequence(1, {CUTTINGS}), cutting -> {let('cuts', _cuts(radius), spans)})"
-    start, end, margin = "span.start", "span.end", (MOST_LINES + 1) * radius + 1
+    start, end, margin = f"int(span DIV {unit})", f"int(span DIV {unit} + span % {unit})", (MOST_LINES + 1) * radius + 1
     multi_line = f"size(array_remove({_stretch('filled', start, f'{end} - 1')}, false)) > 1"
-    chunk = f"""({start}, {end}, xxhash64({_stretch("hashes", start, f"{end} - 1")}) AS hash,
+    chunk = f"""({start} AS start, {end} AS end, xxhash64({_stretch("hashes", start, f"{end} - 1")}) AS hash,
         {_stretch("hashes", f"{start} - 1", f"greatest({start} - {margin}, -1)")} AS before,
         {_stretch("hashes", end, f"least({end} + {margin} - 1, size(hashes))")} AS after)"""
     chunks = f"transform(filter(array_distinct(flatten({cuttings})), span -> {multi_line}), span -> {chunk})"
-    return hashed.selectExpr(*_ROW, f"inline({chunks})")
+    return hashed.selectExpr(*_ROW, "size", f"inline({chunks})")
 
 
 def _agreeing(side: str) -> str:
@@ -76,54 +83,86 @@ def _agreeing(side: str) -> str:
 
 
 def _claims(chunks: DataFrame) -> DataFrame:
-    """Each `line` of a repeated, extended chunk, with the row of the chunk's first occurrence and the line there."""
+    """Each `line` of a repeated, extended chunk, with the row of the chunk's first occurrence and the line there.
+
+    The two texts are `comparable` if they differ but have about the same size.
+    """
     repeated = key_set(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = stored(chunks.join(repeated, "hash", "left_semi"), "chunks")
     position = "(doc_id, text_hash, start)"
-    firsts = suspects.groupBy("hash").agg(*named(first=f"min(({position} AS at, before, after))"))
+    firsts = suspects.groupBy("hash").agg(*named(first=f"min(({position} AS at, size, before, after))"))
     later = suspects.join(splittable(firsts), "hash").where(f"{position} != first.at")
     lines = assign(later, line=f"explode(sequence(start - {_agreeing('before')}, end - 1 + {_agreeing('after')}))")
     source = named(source_id="first.at.doc_id", source_hash="first.at.text_hash", shift="first.at.start - start")
-    return stored(lines.select(*_ROW, "line", *source).distinct(), "claims")
+    comparable = "text_hash != first.at.text_hash AND least(size, first.size) > 0.7 * greatest(size, first.size)"
+    return stored(lines.select(*_ROW, "line", *source, *named(comparable=comparable)).distinct(), "claims")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
 
 
-def repeated_lines(docs: DataFrame, radius: int = 1) -> DataFrame:
+def _shingles() -> str:
+    """The hashes of the distinct word shingles of `text`, as the Jaccard join defines them."""
+    words = rf"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), r'[^ \t-\r]+', 0)"
+    shingle = ", ".join(f"get(words, at + {step})" for step in range(SHINGLE_WORDS))
+    starts = f"sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))"
+    return let("words", words, f"array_distinct(transform({starts}, at -> xxhash64({shingle})))")
+
+
+def _near_copies(claims: DataFrame, shingled: DataFrame) -> DataFrame:
+    """The pairs of a row and its source that the Jaccard join would link."""
+    pairs = claims.where("comparable").select(*_ROW, *_SOURCE).distinct()
+    both = pairs.join(shingled, _ROW).join(shingled.toDF(*_SOURCE, "others"), _SOURCE)
+    shared, sizes = "size(array_intersect(shingles, others))", "(size(shingles) + size(others))"
+    return both.where(f"{100 + MIN_PERCENT}L * {shared} >= {MIN_PERCENT}L * {sizes}").select(*_ROW, *_SOURCE)
+
+
+def repeated_lines(docs: DataFrame, radius: int = 1, spare_near_copies: bool = False) -> DataFrame:
     """Per `doc_id` and `text_hash`, the numbers from 0 of the lines that are `gone` since they repeat earlier ones.
 
     Only the lines of a match are fetched and shuffled, and a match counts only if all of them are equal byte for byte.
     """
     claims = assign(_claims(line_chunks(stored(hash_lines(docs), "line-hashes"), radius)), source_line="line + shift")
-    ends = claims.select(*_ROW, "line").union(claims.select(*_SOURCE, "source_line"))
-    wanted = ends.groupBy(*_ROW).agg(*named(wanted="collect_set(line)"))
+    ends = claims.select(*_ROW, "line", "comparable").union(claims.select(*_SOURCE, "source_line", "comparable"))
+    wanted = ends.groupBy(*_ROW).agg(*named(wanted="collect_set(line)", comparable="any(comparable)"))
     texts = _keyed(docs).select(*_ROW, "row.text").join(key_set(ends.select(*_ROW)), _ROW, "left_semi")
-    picked = let("lines", _LINES, "transform(wanted, line -> (line AS line, lines[line] AS content))")
-    lines = stored(texts.join(wanted, _ROW).selectExpr(*_ROW, f"inline({picked})").distinct(), "lines")
+    needed = named(
+        picked=let("lines", _LINES, "transform(wanted, line -> (line AS line, lines[line] AS content))"),
+        shingles=f"if({spare_near_copies} AND comparable, {_shingles()}, NULL)",
+    )
+    fetched = stored(newest_rows(texts, _ROW, _ROW).join(wanted, _ROW).select(*_ROW, *needed), "lines")
 
+    lines = fetched.selectExpr(*_ROW, "inline(picked)")
     sources = lines.toDF(*_SOURCE, "source_line", "source_content")
     compared = claims.join(sources, [*_SOURCE, "source_line"]).join(lines, [*_ROW, "line"])
     verdict = named(equal="every(content = source_content)", lines="collect_list(line)")
     matches = compared.groupBy(*_ROW, *_SOURCE, "shift").agg(*verdict).where("equal")
+    if spare_near_copies:
+        near = _near_copies(claims, fetched.select(*_ROW, "shingles").dropna())
+        matches = matches.join(near, [*_ROW, *_SOURCE], "left_anti")
     return stored(matches.groupBy(*_ROW).agg(*named(gone="array_distinct(flatten(collect_list(lines)))")), "removals")
 
 
-def remove_repeated_chunks(docs: DataFrame, radius: int = 1, count_as: str | None = None) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, radius: int = 1, count_as: str | None = None, spare_near_copies: bool = False
+) -> DataFrame:
     """The rows, with all their columns, without the multi-line chunks of `text` that occur earlier in the corpus.
 
     The occurrence with the least `doc_id`, and there the first, stays. A later one goes together with the lines next to
     it that the first has too. A chunk needs two lines that are not blank, so a lone line always stays. With `count_as`,
     a new column of that name counts the lines that each row lost; a name that is taken is refused.
 
+    An edited copy that lost its unedited lines would no longer pass for a copy. If `drop_near_duplicates` is to follow,
+    pass `spare_near_copies`: a text then keeps what it shares with one to which that step will link it.
+
     A text that loses everything becomes empty. Null and empty texts, and rows without an id, are left as they are, and
     a text of any length is chunked whole. Rows that are equal in id and text are treated alike; rows that share only
     the id are ordered by a hash of their text. An empty table stays empty.
     """
     if count_as and count_as.lower() in map(str.lower, docs.columns):
         raise ValueError(f"The documents already have a column {count_as}.")
-    removals = repeated_lines(docs, radius)
+    removals = repeated_lines(docs, radius, spare_near_copies)
     rows, losers = _keyed(docs), key_set(removals.select(*_ROW))
     cut = rows.join(losers, _ROW, "left_semi").join(removals, _ROW)
     rows = cut.unionByName(rows.join(losers, _ROW, "left_anti"), allowMissingColumns=True)

@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 import xxhash
 
+from marketbook.functions.sql import assign
 from marketbook.llm import line_dedup, queries
 from marketbook.llm.line_dedup import hash_lines, line_chunks, remove_repeated_chunks
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, frame, pairs_of, prose, runs_python
@@ -81,7 +82,7 @@ def test_a_text_of_very_many_lines_is_chunked_whole(spark):
 
 def test_lines_whose_hashes_collide_stay(spark, monkeypatch):
     def all_alike(docs):
-        return hash_lines(docs).selectExpr("doc_id", "text_hash", "transform(hashes, hash -> 0L) AS hashes", "filled")
+        return assign(hash_lines(docs), hashes="transform(hashes, hash -> 0L)")
 
     monkeypatch.setattr(line_dedup, "hash_lines", all_alike)
     rows = [(1, "a\nb"), (2, "a\nc"), (3, "a\nb")]

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from marketbook.llm.corpus import stored
-from tests.llm.documents import ODD_ROWS, by_id, folder_of, pairs_of, prose, reworded
+from tests.llm.documents import ODD_ROWS, by_id, folder_of, frame, pairs_of, prose, reworded
 
 LEAK = prose(50, 30)
 
@@ -43,6 +43,15 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path, side_tables):
     assert sorted(packed.collect()) == sorted(corpus_pipeline.pack(spark, docs, side_tables).collect())
 
 
+def test_line_dedup_leaves_near_copies_for_the_join_to_drop_whole(spark, side_tables):
+    lines = [prose(seed, 12) for seed in range(100, 130)]
+    edited, rewritten = [*lines[:9], prose(1, 12), *lines[10:]], lines[:15] + [prose(seed, 12) for seed in range(2, 17)]
+    docs = frame(spark, enumerate(map("\n".join, [lines, edited, rewritten, lines])))
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stored(stage(spark, docs, side_tables), name)
+    assert pairs_of(docs) == [(0, "\n".join(lines)), (2, "\n".join(rewritten[15:]))]
+
+
 @pytest.mark.parametrize(("table", "rows"), [("odd_docs", ODD_ROWS), ("no_docs", [])], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, request, side_tables, table, rows):
     docs = request.getfixturevalue(table)
