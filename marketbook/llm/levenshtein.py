@@ -3,6 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from marketbook.llm.arrays import bounds_of, utf8
+
 ANY_ENDING = "*"
 
 _MOST_STATES = 100_000
@@ -88,3 +94,24 @@ class LexiconAutomaton:
             if state is None:
                 return None
         return state.match
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        """Which of the words have a `match`. All are read side by side, and each distinct move is looked up once."""
+        if len(self._states) > _MOST_STATES:
+            self._restart()
+        letters = np.frombuffer(utf8(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        bounds, accepted = bounds_of(pc.utf8_length(words).to_numpy()), np.zeros(len(words), bool)
+        word, at, number, states = np.arange(len(words)), bounds[:-1], np.zeros(len(words), np.int64), [self._start]
+        while len(word):
+            ended = at == bounds[word + 1]
+            accepted[word[ended]] = np.array([bool(state and state.match) for state in states])[number[ended]]
+            going = ~ended & np.array([state is not None for state in states])[number]
+            moves = pa.array(number[going] << 32 | letters[at[going]]).dictionary_encode()
+            reached, targets = {}, []
+            for move in moves.dictionary.to_numpy().tolist():
+                state, letter = states[move >> 32], chr(move & 0xFFFFFFFF)
+                target = state.moves[letter] if letter in state.moves else self._move(state, letter)
+                targets.append(reached.setdefault(target, len(reached)))
+            word, at, states = word[going], at[going] + 1, list(reached)
+            number = np.array(targets, np.int64)[moves.indices.to_numpy()]
+        return accepted

@@ -1,6 +1,7 @@
 """Finding the terms of a lexicon in text, however they are spelled, and weighing each by the words around it."""
 
 import re
+import string
 import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -41,6 +42,8 @@ _LOOKALIKES = str.maketrans("асеіјорѕху", "aceijopsxy")
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[._-][^\W_]){3,}(?![^\W_])")
 _READER = r"y[o0]u|\bu\b|urself"
+_LATIN = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_NOT_PLAIN = "|".join([f"[^{_LATIN}]", *(3 * letter for letter in _LATIN)])
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _SENTENCE_END, _CLAUSE_END = re.compile(r"[.!?]\W{0,3}(?:\s|$)"), re.compile(r"[.!?,;:]\W{0,3}(?:\s|$)")
 _OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(:])["'`](?!\s))(?:[^"'`“”«»’]|\b['’]\b)*$""")
@@ -123,12 +126,19 @@ class TermFinder:
         return None if term is None or edits and word in english.EVERYDAY else (word, self._terms[term], edits)
 
     def _spellings(self, token: str) -> tuple:
+        if token in self._known:
+            return self._known[token]
         if len(self._known) > _REMEMBERED_TOKENS:
             self._known.clear()
         words = [token] if token.isalpha() else words_of(token)
         self._known[token] = found = tuple(filter(None, map(self._match, words)))
         return found
 
+    def _suspects(self, tokens: pa.Array) -> np.ndarray:
+        """Which tokens may spell a term. Most are one plain word with one reading, which the automaton alone clears."""
+        words = pc.utf8_trim(tokens, string.punctuation)
+        return self._automaton.accepts(words) | np.asarray(pc.match_substring_regex(words, _NOT_PLAIN))
+
     def _credit(self, word: str, term: str, edits: int) -> float:
         """The chance that the word is meant as the term."""
         same_initial = any(reading[0] == term[0] for reading in _readings(word))
@@ -145,8 +155,10 @@ class TermFinder:
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
         tokens, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         distinct, codes = tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy()
-        spellings = [self._known[token] if token in self._known else self._spellings(token) for token in distinct]
-        places = np.flatnonzero(np.fromiter(map(bool, spellings), bool, len(spellings))[codes])
+        suspect = self._suspects(tokens.dictionary)
+        spellings = {code: self._spellings(distinct[code]) for code in np.flatnonzero(suspect).tolist()}
+        suspect[list(spellings)] = list(map(bool, spellings.values()))
+        places = np.flatnonzero(suspect[codes])
         for place, row in zip(places.tolist(), (np.searchsorted(bounds, places, "right") - 1).tolist()):
             before = distinct[codes[max(place - _QUOTE_WINDOW, bounds[row]) : place]]
             after = distinct[codes[place + 1 : min(place + 1 + _QUOTE_WINDOW, bounds[row + 1])]]

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,7 @@ def test_the_automaton_finds_the_nearest_term_within_its_budget(terms, words):
             edits = min(distance(word, term.replace("*", word[cut:] or "c")) for cut in range(len(word) + 1))
             near += [(edits, number)] * (edits <= edit_budget(term))
         assert automaton.match(word) == min(near, default=None)
+    assert automaton.accepts(pa.array(words)).tolist() == [bool(automaton.match(word)) for word in words]
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
