@@ -3,6 +3,8 @@
 Ragged data is a flat array with `bounds`: row `i` owns `flat[bounds[i]:bounds[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,11 +70,20 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep the peak of every allocator."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], *texts: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that the named columns hold about `most` bytes. A text is never cut."""
     for batch in batches:
+        release_memory()
         for rows in portions(sum(byte_lengths(batch[name]) for name in texts), most):
             yield batch[rows]
+    release_memory()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -88,6 +99,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         last_key = keys[-1]
     if waiting:
         yield pa.Table.from_batches(waiting)
+    release_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbook.llm.arrays import SLICE_BYTES, byte_lengths, portions
+from marketbook.llm.arrays import SLICE_BYTES, sliced
 from marketbook.operators.joins import key_set
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.spread import spread
@@ -53,7 +53,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, most: in
 
     @F.arrow_udf(result_type)
     def examine(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].fill_null("")) for rows in portions(byte_lengths(texts), most)])
+        parts = sliced([pa.record_batch({"text": texts})], "text", most=most)
+        return pa.concat_arrays([compute(part["text"].fill_null("")) for part in parts])
 
     return examine(F.make_valid_utf8("text"))
 
