@@ -12,7 +12,8 @@ WITH keyed(table_name, parts) AS (
 verdicts(table_name, rule, failed) AS (
     SELECT table_name, 'null_key', list_count(parts) < len(parts) FROM keyed
     UNION ALL
-    SELECT table_name, 'repeated_key', list_count(parts) = len(parts) AND count(*) OVER (PARTITION BY table_name, parts) > 1
+    SELECT table_name, 'repeated_key',
+        list_count(parts) = len(parts) AND count(*) OVER (PARTITION BY table_name, parts) > 1
     FROM keyed
     UNION ALL
     SELECT 'markets', 'shared_condition', count(condition_id) OVER (PARTITION BY condition_id) > 1 FROM typed_markets
