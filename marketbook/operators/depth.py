@@ -5,39 +5,49 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.functions.ladders import total
+from marketbook.functions.ladders import offered, total
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import DAY, period_number
 from marketbook.operators.history import KNOWN_SIDE, TOKEN_SNAPSHOT
-from marketbook.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, over, with_previous
+from marketbook.operators.ordered import EARLIER_ROWS, over, with_previous
 
 BOOK_SIDE = [*TOKEN_SNAPSHOT, "side"]
 ORDER_SIZES = (100, 1000, 10000)
 TRACKED_SIZES = 10_000
 
-_OUTWARDS = over(BOOK_SIDE, ["distance"], ROWS_SO_FAR)
 
-
-def _offered_levels(pulled_books: DataFrame) -> DataFrame:
-    """One row per ladder entry with a positive size. `distance` grows from the best price outwards on either side."""
-    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
-    return assign(entries.where("size > 0"), distance="IF(side = 'bid', -price, price)")
+def _offered_sides(pulled_books: DataFrame) -> DataFrame:
+    """One row per book side that offers anything, with its `levels` from the best price outwards, one per price."""
+    sides = assign(pulled_books.where("array_max(map_values(orderbook)) > 0"), side="lower(side)")
+    # Rows share a side only through other spellings of the same side or time, so there are few to merge.
+    merged = f"""aggregate(collect_list({offered("orderbook")}), cast(map() AS map<double, double>),
+        (so_far, next) -> IF(cardinality(so_far) = 0, next,
+                             map_zip_with(so_far, next, (price, one, other) -> coalesce(one + other, one, other))))"""
+    rising = f"cast(sort_array(map_entries({merged})) AS array<struct<price: double, shares: double>>)"
+    ladders = sides.groupBy(*BOOK_SIDE).agg(*named(rising=rising))
+    return ladders.selectExpr(*BOOK_SIDE, "IF(side = 'bid', reverse(rising), rising) AS levels")
 
 
 def depth_curve(pulled_books: DataFrame) -> DataFrame:
     """The levels of each book in `newest_books`, numbered and summed from the best price outwards.
 
-    Levels without a positive size are left out. Each window is one ladder, and needs no shuffle of its own.
+    Levels without a positive size are left out. A ladder is summed within its row, so no task holds a row per level.
     """
-    levels = _offered_levels(pulled_books).groupBy(*BOOK_SIDE, "price", "distance").agg(*named(shares="sum(size)"))
-    return levels.selectExpr(
-        *BOOK_SIDE,
-        f"row_number() {_OUTWARDS} AS level",
-        "price",
-        "shares",
-        f"sum(shares) {_OUTWARDS} AS cum_shares",
-        f"sum(price * shares) {_OUTWARDS} AS cum_notional",
-    )
+    curve = """aggregate(levels,
+        cast(array() AS array<struct<price: double, shares: double, cum_shares: double, cum_notional: double>>),
+        (curve, next) -> array_append(curve, named_struct(
+            'price', next.price,
+            'shares', next.shares,
+            'cum_shares', coalesce(get(curve, size(curve) - 1).cum_shares, 0) + next.shares,
+            'cum_notional', coalesce(get(curve, size(curve) - 1).cum_notional, 0) + next.price * next.shares)))"""
+    points = _offered_sides(pulled_books).selectExpr(*BOOK_SIDE, f"posexplode({curve}) AS (index, point)")
+    return points.selectExpr(*BOOK_SIDE, "index + 1 AS level", "point.*")
+
+
+def _offered_levels(pulled_books: DataFrame) -> DataFrame:
+    """One row per ladder entry with a positive size. `distance` grows from the best price outwards on either side."""
+    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
+    return assign(entries.where("size > 0"), distance="IF(side = 'bid', -price, price)")
 
 
 def fill_cost(pulled_books: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.operators import depth, topics
 from marketbook.plans.market_data import MarketData
+from marketbook.session import SMALL_TASKS, with_settings
 from marketbook.sources.scratch import scratch_folder
 from marketbook.sources.table import store_result
 
 
 def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative depth of every book from the best price outwards."""
-    return depth.depth_curve(MarketData(spark, data_dir).pulled_books)
+    return depth.depth_curve(MarketData(with_settings(spark, SMALL_TASKS), data_dir).pulled_books)
 
 
 def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:

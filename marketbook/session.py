@@ -17,6 +17,20 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+MAX_FILES_PER_TASK = 64
+
+# Books take several times their compressed size in memory, so tasks get small pieces that sort without spilling.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
+MARKET_SETTINGS = JOB_SETTINGS | SMALL_TASKS | {
+    # Spark falls back to sorting as soon as this many files are open.
+    "spark.sql.maxConcurrentOutputFileWriters": str(MAX_FILES_PER_TASK + 1),
+}
+
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -51,7 +65,7 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+def with_settings(spark: SparkSession, settings: Mapping[str, str] = MARKET_SETTINGS) -> SparkSession:
     """A session like the given one that has these settings. The given one is never changed."""
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
