@@ -1,11 +1,16 @@
 """Help for Spark's join planning where it cannot see a hot key or a small side by itself."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbook.functions.sql import named
 from marketbook.sources.scratch import pin
 
 MAX_BROADCAST_BYTES = 64 << 20
+SIEVE_WORDS = 1 << 20
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -36,3 +41,53 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def key_set(keys: DataFrame) -> DataFrame:
     """The distinct rows as a `lookup_table`, for semi and anti joins with a long history."""
     return lookup_table(keys.distinct())
+
+
+def _hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _word(hashed: str) -> str:
+    return f"pmod(shiftright({hashed}, 18), {SIEVE_WORDS})"
+
+
+def _bits(hashed: str) -> str:
+    return "(" + " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)) + ")"
+
+
+class Sieve:
+    """A Bloom filter over some keys, which spares most other rows a shuffle. It never exceeds `SIEVE_WORDS` rows.
+
+    It catches all rows that have one of the keys, and some more, so an exact step must follow for what is `caught`.
+    Rows with equal keys always go the same way.
+    """
+
+    def __init__(self, hashes: DataFrame, key: Sequence[str]):
+        words = hashes.groupBy(*named(_word=_word("_hash"))).agg(*named(_bits=f"bit_or({_bits('_hash')})"))
+        self._words = F.broadcast(pin(splittable(words)))
+        self._hit = F.expr(f"_word = {_word(_hash(key))} AND (~_bits & {_bits(_hash(key))}) = 0")
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Sieve":
+        """A sieve for all keys of the rows."""
+        return cls(rows.select(*named(_hash=_hash(key))), key)
+
+    @classmethod
+    def of_repeats(cls, tables: Sequence[DataFrame], key: Sequence[str], more_than: int = 1) -> "Sieve":
+        """A sieve for the keys that occur `more_than` so many times in the tables together."""
+        hashes = reduce(DataFrame.union, (rows.select(*named(_hash=_hash(key))) for rows in tables))
+        return cls(hashes.groupBy("_hash").count().where(f"count > {more_than:d}"), key)
+
+    def caught(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return rows.join(self._words, self._hit, "left_semi")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All other rows. None has one of the keys."""
+        return rows.join(self._words, self._hit, "left_anti")
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` for wide rows of which few repeat. Of the others only a hash of the key is shuffled."""
+    repeats = Sieve.of_repeats([rows], key)
+    return repeats.passed(rows).union(repeats.caught(rows).dropDuplicates(list(key)))

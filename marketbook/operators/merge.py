@@ -1,11 +1,13 @@
 """Keyed upserts, and the rules by which each raw table takes in staged rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from marketbook.functions.casts import to_epoch_seconds, to_finite
 from marketbook.functions.sql import assign, quoted
+from marketbook.operators.joins import Sieve
 from marketbook.operators.ordered import newest_rows
 
 ACTION = "_action"
@@ -56,3 +58,31 @@ def upsert(
         return f"IF({from_stored}, stored.{quoted(name)}, staged.{quoted(name)}) AS {quoted(name)}"
 
     return assign(pairs, **{ACTION: action}).selectExpr(*map(merged, kinds), ACTION)
+
+
+class Merged(NamedTuple):
+    """The rows of an `upsert`: stored ones that are still `in_place` in the tasks that read them, and the `others`."""
+
+    in_place: DataFrame
+    others: DataFrame
+
+
+def upsert_in_place(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    keep_stored_if: str = "false",
+    unchanged: Sequence[str] = (),
+) -> Merged:
+    """An `upsert` that shuffles a row only if another may have its key. It reads the keys of both inputs right away."""
+    batch = batch.where(" AND ".join(f"({key}) IS NOT NULL" for key in keys))
+    shared = Sieve.of_repeats([target, batch], keys)
+    settled = upsert(shared.caught(target), shared.caught(batch), keys, version, keep_stored_if, unchanged)
+
+    def alone(rows: DataFrame, action: str) -> DataFrame:
+        lacking = {name: f"cast(NULL AS {kind})" for name, kind in settled.dtypes if name not in rows.columns}
+        complete = assign(shared.passed(rows), **lacking | {ACTION: repr(action)})
+        return complete.selectExpr(*map(quoted, settled.columns))
+
+    return Merged(alone(target, KEPT), settled.union(alone(batch, INSERTED)))

@@ -6,10 +6,13 @@ from marketbook import schemas
 from marketbook.functions.ladders import highest_price, level_count, lowest_price, offered, total_shares
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import to_timestamp
+from marketbook.operators.joins import Sieve
 from marketbook.operators.levels import LISTING
 
 _QUOTED_BOOK = ("token_id", "market_id", "asset_id", "retrieve_time")
 
+BUSY_SIDES = 10_000
+
 # How the sides that `with_side_quotes` describes pool into one quote.
 POOLED_SIDES = {
     "bid_price": "max(bid_price)",
@@ -36,16 +39,34 @@ def without_empty_levels(books: DataFrame) -> DataFrame:
     return assign(books, orderbook=offered("orderbook"))
 
 
-def top_of_book(books: DataFrame, tokens: DataFrame) -> DataFrame:
+def busy_tokens(books: DataFrame) -> Sieve:
+    """The tokens that have too many book sides to send them all to one task."""
+    return Sieve.of_repeats([books], ["token_id"], more_than=BUSY_SIDES)
+
+
+def _side_quotes(books: DataFrame) -> DataFrame:
+    sides = with_side_quotes(books.where(f"{level_count('orderbook')} > 0"))
+    return assign(sides, retrieve_time=to_timestamp("retrieve_time")).select(*_QUOTED_BOOK, *POOLED_SIDES)
+
+
+def _pooled(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*_QUOTED_BOOK).agg(*named(**POOLED_SIDES))
+
+
+def top_of_book(books: DataFrame, tokens: DataFrame, busy: Sieve | None = None) -> DataFrame:
     """The highest bid, the lowest ask and each side's shares per listing and snapshot, over all its books there.
 
     This equals grouping the level table, without ever making it: ladders are summed within their rows and pooled per
     snapshot before the shuffle, and only then meet the catalog. A token captured all day thus enters the join with one
     row per snapshot like any other. A missing side gives nulls, and a token listed twice counts its shares twice.
+
+    If the `busy_tokens` are given, only their sides are pooled ahead. All others are pooled in the join's own shuffle.
     """
-    sides = with_side_quotes(books.where(f"{level_count('orderbook')} > 0"))
-    sides = assign(sides, retrieve_time=to_timestamp("retrieve_time"))
-    pooled = sides.groupBy(*_QUOTED_BOOK).agg(*named(**POOLED_SIDES))
+    if busy is None:
+        pooled = _pooled(_side_quotes(books))
+    else:
+        sides = _side_quotes(busy.passed(books)).union(_pooled(_side_quotes(busy.caught(books))))
+        pooled, tokens = _pooled(sides.repartition("token_id")), tokens.select(*LISTING).repartition("token_id")
     listings = tokens.groupBy(*LISTING).agg(*named(times_listed="count(*)"))
     quotes = pooled.join(listings, "token_id")
     return assign(quotes, bid_shares="bid_shares * times_listed", ask_shares="ask_shares * times_listed").drop(

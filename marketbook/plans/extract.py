@@ -15,10 +15,11 @@ from marketbook.operators.catalog import (
     market_entries,
     open_token_ids,
 )
-from marketbook.operators.joins import splittable
+from marketbook.operators.joins import Sieve, drop_copies, splittable
 from marketbook.operators.responses import PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.sources.landed import read_catalog_fields, read_feed
+from marketbook.sources.scratch import pin
 from marketbook.sources.staged_csv import read_csv_as_text, write_csv
 
 
@@ -31,7 +32,7 @@ class StagedFile:
 
     def write(self, rows: DataFrame, staging: str) -> DataFrame:
         """Stage the rows in place of the previous ones, and return them as they are read back."""
-        path = write_csv(rows.selectExpr(*self.columns), staging, self.name)
+        path = write_csv(rows.selectExpr(*self.columns), staging, self.name, compression="gzip")
         return read_csv_as_text(rows.sparkSession, path, self.columns)
 
 
@@ -50,15 +51,18 @@ def extract_catalog(spark: SparkSession, landing: str, staging: str, keep_expire
 
     With `keep_expired`, entries that have ended or have no valid end date are staged too, as a backfill needs.
     """
-    entries = market_entries(read_feed(spark, landing, "catalog_pages").dropDuplicates(["page_id"]))
+    entries = market_entries(drop_copies(read_feed(spark, landing, "catalog_pages"), ["page_id"]))
     return STAGED_MARKETS.write(flatten_markets(entries if keep_expired else filter_unexpired(entries)), staging)
 
 
 def extract_books(spark: SparkSession, landing: str, staging: str, tags: Iterable[str] = WANTED_TAGS) -> DataFrame:
     """Stage both ladders of every usable response for a token that was wanted in its pull."""
     responses = read_feed(spark, landing, "token_books")
-    wanted = responses.join(splittable(wanted_tokens(spark, landing, tags)), PULLED_TOKEN, "left_semi")
-    return STAGED_BOOKS.write(flatten_books(wanted.dropDuplicates(["response_id"])), staging)
+    tokens = pin(splittable(wanted_tokens(spark, landing, tags).select(*PULLED_TOKEN)))
+    # An unwanted response counts twice here, so those that pass the sieve are wanted, came once and need no shuffle.
+    doubtful = Sieve.of_repeats([responses, responses.join(tokens, PULLED_TOKEN, "left_anti")], ["response_id"])
+    checked = doubtful.caught(responses).join(tokens, PULLED_TOKEN, "left_semi").dropDuplicates(["response_id"])
+    return STAGED_BOOKS.write(flatten_books(doubtful.passed(responses).unionByName(checked)), staging)
 
 
 def extract_spot(spark: SparkSession, landing: str, staging: str) -> DataFrame:

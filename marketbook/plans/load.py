@@ -17,7 +17,7 @@ from marketbook.operators.flat import CELLS, pack_cells, unpack_cells
 from marketbook.plans.concurrent import concurrently
 from marketbook.session import with_settings
 from marketbook.sources import listing_log
-from marketbook.sources.table import Table, TableSpec
+from marketbook.sources.table import Table, TableSpec, worth_arranging
 from marketbook.sources.warehouse import BOOKS_RAW, DELIVERY, MARKETS_RAW, SPOT_RAW, mark_stale
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,8 @@ def import_raw_table(spark: SparkSession, source: str, warehouse: str, spec: Tab
     if table.partitions():
         raise FileExistsError(f"{table.path} already holds rows, which an import would replace.")
     mark_stale(spark, warehouse)
-    table.replace(spec.at(with_settings(spark), source).scan())
+    rows = spec.at(with_settings(spark), source).scan()
+    table.replace(rows, arranged=not spec.partitioning.needs_arranging(rows))
     if spec is MARKETS_RAW:
         listing_log.restart(spark, warehouse)
 
@@ -86,9 +87,16 @@ def _as_raw_rows(rows: DataFrame, rule: LoadRule) -> DataFrame:
     return rows.selectExpr(*texts, f"array({numbers}) AS {DELIVERY}")
 
 
-def _relisted(stored: DataFrame, merged: DataFrame) -> DataFrame:
-    """The markets that are new or have another token list than before."""
-    return merged.select("question_id", "tokens").subtract(stored.select("question_id", "tokens"))
+def _relisted(stored: DataFrame, batch: DataFrame, keep_stored_if: str) -> DataFrame:
+    """The markets that the batch adds or gives another token list. Lists are compared by digest."""
+
+    def listed(rows: DataFrame) -> DataFrame:
+        tokens = "tokens" if "tokens" in rows.columns else "string(NULL)"
+        return rows.selectExpr("question_id", f"unhex(sha2({tokens}, 256)) AS tokens", DELIVERY)
+
+    keep = f"{keep_stored_if} OR stored.tokens <=> staged.tokens"
+    merged = merge.upsert(listed(stored), listed(batch), merge.MARKET_KEY, [DELIVERY], keep)
+    return merged.where(f"{merge.ACTION} != '{merge.KEPT}'").select("question_id").distinct()
 
 
 def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = False, added: Sequence[str] = ()) -> Load:
@@ -108,7 +116,8 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
         replaced = table.read().join(batch.select(*rule.keys), list(rule.keys), "left_semi")
         declared = [name for name in batch.columns if name in rule.table.columns]
         versions = batch.select(*declared).unionByName(replaced, allowMissingColumns=True)
-    partitions = table.partitions_of(versions)
+    sizes = table.partition_sizes(versions)
+    partitions = sorted(sizes)
     stored = table.read(partitions, table.stored_columns() if rule.widens else None)
     undeclared = [name for name in dict.fromkeys([*added, *stored.columns]) if name not in rule.table.columns]
     if undeclared:
@@ -118,11 +127,17 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
     keep_stored_if = rule.keep_stored_if
     if any_order:
         keep_stored_if += f" OR stored.{DELIVERY} > staged.{DELIVERY}"
-    merged = merge.upsert(stored, batch, rule.keys, [DELIVERY], keep_stored_if, rule.unchanged)
+    merged = merge.upsert_in_place(stored, batch, rule.keys, [DELIVERY], keep_stored_if, rule.unchanged)
+    if worth_arranging(sum(sizes.values()), len(partitions)):
+        content = table.arrange_beside(merged.others, merged.in_place)
+    else:
+        content = merged.in_place.union(merged.others)
     widen = partial(unpack_cells, names=undeclared)
     mark_stale(spark, warehouse)
-    with listing_log.recording(_relisted(stored, merged), warehouse) if rule.table is MARKETS_RAW else nullcontext():
-        return Load(table, partitions, table.replace_partitions(merged, partitions, [merge.ACTION], widen))
+    logged = rule.table is MARKETS_RAW
+    with listing_log.recording(_relisted(stored, batch, keep_stored_if), warehouse) if logged else nullcontext():
+        rewritten = table.replace_partitions(content, partitions, [merge.ACTION], widen, arranged=True)
+    return Load(table, partitions, rewritten)
 
 
 def warn_of_overflows(staged_markets: DataFrame) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketbook.operators import typed
 from marketbook.operators.joins import fits_broadcast
 from marketbook.operators.levels import LISTING, explode_levels, join_books_by_day, join_books_to_markets
+from marketbook.operators.quotes import busy_tokens, price_tracker, top_of_book
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData, log_far_times, read_raw, ready_to_parse
 from marketbook.session import with_settings
@@ -52,10 +53,14 @@ def replace_table(rows: DataFrame, warehouse: str, spec: TableSpec, arranged: bo
 def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typing) -> dict[str, int]:
     """Replace a typed table, and log and return each column's number of unreadable values, counted in passing."""
     unreadable = Observation()
-    raw = ready_to_parse(read_raw(spark, raw_folder, step.raw), raw_folder, step.raw)
+    scanned = read_raw(spark, raw_folder, step.raw)
+    raw = ready_to_parse(scanned, raw_folder, step.raw)
+    arranged = step.raw.at(spark, raw_folder).is_partitioned()
+    if step.table.partitioning and not arranged:
+        arranged = not step.raw.partitioning.needs_arranging(scanned, shuffled=raw is not scanned)
     rows = step.cast(typed.keep_text(raw, step.readers))
     counted = rows.observe(unreadable, *typed.unreadable_counts(step.readers), *typed.far_time_counts(step.readers))
-    replace_table(counted, warehouse, step.table, arranged=step.raw.at(spark, raw_folder).is_partitioned())
+    replace_table(counted, warehouse, step.table, arranged)
     # Spark drops the observation from a plan that turns out to have no rows.
     observed = unreadable.get if step.table.at(spark, warehouse).has_files() else {}
     log_far_times(observed)
@@ -65,24 +70,38 @@ def store_typed(spark: SparkSession, raw_folder: str, warehouse: str, step: Typi
     return counts
 
 
-def store_levels(data: MarketData, warehouse: str) -> None:
+def gathers_days(data: MarketData) -> bool:
+    """Whether tables made from the books need a shuffle by pull day, or each task can write its share of every day."""
+    return tables.BY_PULL_DAY.needs_arranging(typed.type_book_columns(data.books_raw), shuffled=True)
+
+
+def store_levels(data: MarketData, warehouse: str, gather: bool = True) -> None:
     """Replace the level table, by far the largest, without shuffling a single level.
 
     Stored books already lie by day, and stay there if the token listings are small enough to broadcast. Otherwise one
-    shuffle both joins them and brings them together by day, while their ladders are still nested. In a session
-    `with_settings` the exploded rows are not sorted either.
+    shuffle joins them while their ladders are still nested. With `gather` it also brings them together by day, at the
+    cost of a copy of each listing per day. In a session `with_settings` the exploded rows are not sorted either.
     """
     listings = data.tokens.select(*LISTING)
     if fits_broadcast(listings):
         sides = join_books_to_markets(data.books, F.broadcast(listings))
-        if not data.is_stored(tables.BOOKS):
+        if gather and not data.is_stored(tables.BOOKS):
             sides = tables.LEVELS.at(data.spark, warehouse).arrange(sides)
+    elif not gather:
+        sides = join_books_to_markets(data.books, listings.hint("merge"))
     else:
         by_day = MarketData(with_settings(data.spark, _JOIN_IN_PLACE), data.folder)
         sides = join_books_by_day(by_day.books, by_day.tokens)
     replace_table(explode_levels(sides), warehouse, tables.LEVELS, arranged=True)
 
 
+def store_quotes(data: MarketData, warehouse: str, gather: bool = True) -> None:
+    """Replace the quote table. Without `gather`, a quote is pooled, joined and written after a single shuffle."""
+    busy = None if gather else busy_tokens(data.books if data.is_stored(tables.BOOKS) else data.books_raw)
+    quotes = price_tracker(top_of_book(data.books, data.tokens, busy))
+    replace_table(quotes, warehouse, tables.QUOTES, arranged=not gather)
+
+
 def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None = None) -> MarketData:
     """Rebuild the six derived tables from the raw ones in the warehouse, or in `raw_folder`, and return them.
 
@@ -96,9 +115,10 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
     steps = (MARKET_TYPING, BOOK_TYPING, SPOT_TYPING)
     concurrently(spark, *(partial(store_typed, session, raw_folder or warehouse, warehouse, step) for step in steps))
     from_typed = MarketData(session, warehouse)
-    store_levels(from_typed, warehouse)
-    replace_table(from_typed.quotes, warehouse, tables.QUOTES)
-    replace_table(MarketData(session, warehouse).arbitrage, warehouse, tables.ARBITRAGE)
+    gather = gathers_days(MarketData(session, raw_folder or warehouse))
+    store_levels(from_typed, warehouse, gather)
+    store_quotes(from_typed, warehouse, gather)
+    replace_table(MarketData(session, warehouse).arbitrage, warehouse, tables.ARBITRAGE, arranged=not gather)
     return MarketData(spark, warehouse)
 
 

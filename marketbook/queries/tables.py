@@ -62,7 +62,8 @@ def type_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every price level of every book, with its market's question, outcome and end date."""
     warehouse = scratch_folder(spark, "warehouse")
-    refresh.store_levels(MarketData(with_settings(spark), data_dir), warehouse)
+    data = MarketData(with_settings(spark), data_dir)
+    refresh.store_levels(data, warehouse, refresh.gathers_days(data))
     return join_lists(LEVELS.at(spark, warehouse).read())
 
 

@@ -20,10 +20,11 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Write the rows as the export `name` inside `folder`, in place of the previous one, and return its path."""
     path = f"{folder}/{name}.csv"
-    rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, compression=compression)
     return path
 
 

@@ -11,12 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook import schemas
-from marketbook.functions.sql import assign, quoted
+from marketbook.functions.sql import assign, named, quoted
+from marketbook.session import MAX_FILES_PER_TASK
 from marketbook.sources import files
 
 # Spark's folder name for the partition of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Fewer rows than this cost less to shuffle than to store as a file per task and partition.
+MANY_ROWS = 100_000
+
+# Long decimal and hex ids make up much of each table. Even the fastest Zstandard halves them; Snappy gains nothing.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # Gives rows their final columns. It runs last, so that the steps before a write need not be planned for all of them.
 Widen = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +32,11 @@ def _as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def worth_arranging(n_rows: int, partitions_per_task: int) -> bool:
+    """Whether a shuffle by partition pays before a write: if it is cheap, or if a task would open too many files."""
+    return n_rows < MANY_ROWS or partitions_per_task > MAX_FILES_PER_TASK
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A table's partition column and the expression that computes it from a row."""
@@ -37,6 +49,12 @@ class Partitioning:
         """An expression for the text that names a row's partition. It is never null."""
         return f"coalesce(string({self.expression}), '{NULL_PARTITION}')"
 
+    def needs_arranging(self, rows: DataFrame, shuffled: bool = False) -> bool:
+        """Whether these rows would give too many small files, as they lie or once `shuffled` by another key."""
+        places = rows.select(*named(task="0L" if shuffled else "spark_partition_id()", part=self.name))
+        tasks = places.groupBy("task").agg(*named(n_rows="count(*)", n_files="size(collect_set(part))"))
+        return worth_arranging(*tasks.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(max(n_files), 0)").first())
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -86,6 +104,10 @@ class Table:
         """The partitions in which these rows belong. There is at most one per day or month."""
         return sorted(row[0] for row in rows.selectExpr(self.spec.partitioning.name).distinct().collect())
 
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows belong in each of their `partitions_of`."""
+        return dict(rows.groupBy(*named(part=self.spec.partitioning.name)).count().collect())
+
     def scan(self, columns: schemas.Columns | None = None) -> DataFrame:
         """The whole of a table that must exist, with its partition column if it is stored in partitions."""
         if self._unfinished_change():
@@ -119,28 +141,38 @@ class Table:
         straight from a table that is partitioned alike.
         """
         self.finish_change()
-        self._write(widen(self.spec.with_partition_column(rows) if arranged else self.arrange(rows)), self.path)
+        self._write(widen(self._placed(rows, arranged)), self.path)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that it gets few files. Spark splits a large one over tasks."""
         layout = self.spec.partitioning
         return self.spec.with_partition_column(rows).hint("rebalance", layout.column) if layout else rows
 
+    def arrange_beside(self, rows: DataFrame, in_place: DataFrame) -> DataFrame:
+        """Both as `arranged` rows. Those `in_place` come straight from this table's partitions and are not shuffled."""
+        return in_place.unionByName(self.arrange(rows).drop(self.spec.partitioning.column))
+
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str], remarks: Iterable[str] = (), widen: Widen = _as_they_are
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str],
+        remarks: Iterable[str] = (),
+        widen: Widen = _as_they_are,
+        arranged: bool = False,
     ) -> DataFrame:
         """Make the rows the new content of the given partitions, and return them.
 
         The rows may be read from this table: they are written aside in full before it is touched, so a job that fails
         changes nothing. If the process stops while they are put in place, `finish_change` completes the step; call it
         before reading the rows that a change builds on. The columns named in `remarks` are returned but not stored.
+        See `replace` for `arranged`.
         """
         content = rows.drop(*remarks)
         if not self.exists():
-            self.replace(content, widen=widen)
+            self.replace(content, arranged, widen)
             return widen(rows)
         self.finish_change()
-        self._write(widen(self.arrange(rows)), self._change_path)
+        self._write(widen(self._placed(rows, arranged)), self._change_path)
         change = {"partitions": sorted(partitions), "columns": dict(widen(content).dtypes)}
         files.write_note(self.spark, self._unfinished_note, json.dumps(change))
         self.finish_change()
@@ -159,8 +191,11 @@ class Table:
             self.read([], change["columns"]).write.mode("overwrite").parquet(self._folder(self.path, emptied))
         files.write_note(self.spark, self._unfinished_note, "")
 
+    def _placed(self, rows: DataFrame, arranged: bool) -> DataFrame:
+        return self.spec.with_partition_column(rows) if arranged else self.arrange(rows)
+
     def _write(self, rows: DataFrame, path: str, overwrite: str = "static") -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **_COMPRESSION)
         layout = self.spec.partitioning
         (writer.partitionBy(layout.column) if layout else writer).parquet(path)
 
