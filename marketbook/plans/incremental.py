@@ -14,7 +14,7 @@ from marketbook.defaults import WANTED_TAGS
 from marketbook.functions.casts import to_epoch_seconds
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import epoch_date
-from marketbook.operators.joins import key_set
+from marketbook.operators.joins import Sieve, key_set
 from marketbook.operators.levels import LISTING, explode_tokens
 from marketbook.operators.merge import BOOK_KEY
 from marketbook.operators.quotes import price_tracker, top_of_book
@@ -24,7 +24,7 @@ from marketbook.plans.daily import staging_folder
 from marketbook.plans.extract import extract_books, extract_catalog
 from marketbook.plans.load import load_books, load_markets
 from marketbook.plans.market_data import MarketData
-from marketbook.plans.refresh import replace_table
+from marketbook.plans.refresh import gathers_days, replace_table, store_quotes
 from marketbook.session import with_settings
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Partitioning
@@ -39,7 +39,7 @@ _DESCRIPTION = ("question", "tags", "winner", "market_end_date")
 
 
 class QuoteUpdate(NamedTuple):
-    """The new content of some days of the quote table."""
+    """The new content of some days of the quote table, arranged for writing."""
 
     quotes: DataFrame
     days: list[str]
@@ -59,7 +59,8 @@ def listings_of(staged_markets: DataFrame, warehouse: str) -> DataFrame:
 def days_to_be_loaded(staged_books: DataFrame, warehouse: str) -> DataFrame:
     """The token and pull day of each staged book and of each stored one that it will replace. Ask before the load."""
     table = BOOKS_RAW.at(staged_books.sparkSession, warehouse)
-    replaced = table.read(table.partitions_of(staged_books)).join(staged_books, list(BOOK_KEY), "left_semi")
+    stored = Sieve.of(staged_books, BOOK_KEY).caught(table.read(table.partitions_of(staged_books)))
+    replaced = stored.join(staged_books, list(BOOK_KEY), "left_semi")
     token_day = ["token_id", *named(pull_day=_PULL_DAY_OF_BOOK)]
     return pin(staged_books.select(*token_day).union(replaced.select(*token_day)).distinct())
 
@@ -83,7 +84,10 @@ def listing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def plan_update(warehouse: str, changes: DataFrame, loaded_days: DataFrame) -> QuoteUpdate:
-    """The quotes of the days that a load affects. Only the partitions that hold affected books or quotes are read."""
+    """The quotes of the days that a load affects. Only the partitions that hold affected books or quotes are read.
+
+    Within those, the books and quotes of other tokens are sifted out before any shuffle.
+    """
     spark, changes = loaded_days.sparkSession, key_set(changes)
     wanted = changes.selectExpr("token_id", "string(NULL) AS only_day", "patch IS NULL AS from_books").union(
         loaded_days.selectExpr("token_id", "pull_day", "true")
@@ -91,26 +95,30 @@ def plan_update(warehouse: str, changes: DataFrame, loaded_days: DataFrame) -> Q
     index = BOOK_DAYS.at(spark, warehouse).read()
     found = index.join(assign(wanted, token_hash="xxhash64(token_id)"), "token_hash")
     found = pin(found.where("only_day IS NULL OR only_day = pull_day").select(*_TOKEN_DAY, "book_day", "from_books"))
-    (days, book_days), outdated = concurrently(
+    (days, book_days), outdated, affected = concurrently(
         spark,
         found.selectExpr("collect_set(pull_day)", "collect_set(book_day) FILTER (WHERE from_books)").first,
         lambda: key_set(found.where("from_books").select(*_TOKEN_DAY)),
+        lambda: Sieve.of(found, _TOKEN_DAY),
     )
 
-    stored = assign(QUOTES.at(spark, warehouse).read(days), pull_day=QUOTES.partitioning.name, listing=_IDENTITY)
-    kept = stored.join(outdated, _TOKEN_DAY, "left_anti").join(changes, ["token_id", "listing"], "left")
+    table = QUOTES.at(spark, warehouse)
+    stored = assign(table.read(days), pull_day=QUOTES.partitioning.name)
+    kept = assign(affected.caught(stored).join(outdated, _TOKEN_DAY, "left_anti"), listing=_IDENTITY)
+    kept = kept.join(changes, ["token_id", "listing"], "left")
     quotes = assign(kept, **{name: f"IF(patch IS NULL, {name}, patch.{name})" for name in _DESCRIPTION})
     quotes = quotes.selectExpr(*QUOTES.columns)
     if book_days:
         books = assign(BOOKS_RAW.at(spark, warehouse).read(book_days), pull_day=_PULL_DAY_OF_BOOK)
-        books = type_books(books.join(outdated, _TOKEN_DAY, "left_semi"))
+        books = type_books(affected.caught(books).join(outdated, _TOKEN_DAY, "left_semi"))
         quotes = quotes.unionByName(price_tracker(top_of_book(books, MarketData(spark, warehouse).tokens)))
-    return QuoteUpdate(quotes, days)
+    return QuoteUpdate(table.arrange_beside(quotes, affected.passed(stored).drop("pull_day")), days)
 
 
 def update_quotes(warehouse: str, changes: DataFrame, loaded_days: DataFrame) -> None:
     """Update the stored quotes, which were current until the last load."""
-    QUOTES.at(loaded_days.sparkSession, warehouse).replace_partitions(*plan_update(warehouse, changes, loaded_days))
+    update = plan_update(warehouse, changes, loaded_days)
+    QUOTES.at(loaded_days.sparkSession, warehouse).replace_partitions(*update, arranged=True)
     mark_current(loaded_days.sparkSession, warehouse, QUOTES)
 
 
@@ -141,5 +149,6 @@ def incremental_price_tracker(
         update_quotes(warehouse, listing_changes(old_listings, listings_of(markets, warehouse)), loaded_days)
     else:
         concurrently(spark, *loads)
-        replace_table(MarketData(session, warehouse).quotes, warehouse, QUOTES)
+        data = MarketData(session, warehouse)
+        store_quotes(data, warehouse, gathers_days(data))
     return QUOTES.at(spark, warehouse).read()

@@ -12,7 +12,7 @@ from marketbook.operators.audits import daily_totals
 from marketbook.operators.flat import join_lists
 from marketbook.operators.merge import ACTION
 from marketbook.operators.typed import type_books, type_markets, type_spot, with_ladder_totals
-from marketbook.plans import daily, extract, incremental, intake, load
+from marketbook.plans import daily, extract, incremental, intake, load, refresh
 from marketbook.plans.concurrent import concurrently
 from marketbook.plans.market_data import MarketData
 from marketbook.session import with_settings
@@ -86,10 +86,10 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_price_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quote history, load the landed pulls, and update only the quotes that they affect."""
-    warehouse = scratch_folder(spark, "warehouse")
+    warehouse, given = scratch_folder(spark, "warehouse"), MarketData(with_settings(spark), data_dir)
     concurrently(
         spark,
-        lambda: QUOTES.at(spark, warehouse).replace(MarketData(with_settings(spark), data_dir).quotes),
+        lambda: refresh.store_quotes(given, warehouse, refresh.gathers_days(given)),
         *_imports(spark, data_dir, warehouse, MARKETS_RAW, BOOKS_RAW),
     )
     mark_current(spark, warehouse, QUOTES)

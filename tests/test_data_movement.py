@@ -66,3 +66,9 @@ def test_the_daily_job_compresses_all_it_writes_and_gathers_no_days(spark, tmp_p
     assert {file.suffix for file in warehouse.glob("staging/*/part-*")} == {".gz"}
     stored = warehouse.glob("*.parquet/*=*/part-*")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_an_update_of_the_quotes_leaves_unaffected_ones_unshuffled(spark, awkward_dir, writes):
+    assert_query_matches_its_sql(spark, "incremental_price_tracker", awkward_dir)
+    above_first_scan = writes["quotes"][1].partition("FileScan")[0]
+    assert "Union" in above_first_scan and "Exchange" not in above_first_scan
