@@ -72,3 +72,24 @@ def test_an_update_of_the_quotes_leaves_unaffected_ones_unshuffled(spark, awkwar
     assert_query_matches_its_sql(spark, "incremental_price_tracker", awkward_dir)
     above_first_scan = writes["quotes"][1].partition("FileScan")[0]
     assert "Union" in above_first_scan and "Exchange" not in above_first_scan
+
+
+@pytest.fixture
+def landed_lines(spark, tmp_path) -> tuple[str, str]:
+    """A landing folder with one made-up spot line, and a warehouse that holds a row or two of each kind."""
+    stored = {
+        "markets_raw": [raw_market("q", {"y": "Yes"})],
+        "books_raw": raw_book("y", MONDAY, {0.25: 1}, {0.75: 1}),
+        "spot_raw": raw_spot(MONDAY, {1: 1}, {2: 1}),
+    }
+    cli.import_raw(spark, write_tables(tmp_path / "source", **stored), str(tmp_path / "warehouse"))
+    (tmp_path / "landing/spot").mkdir(parents=True)
+    line = f'{{"retrieve_time": {MONDAY}, "currency_pair": "BTCUSDC", "asks": [["2", "5"], ["3", "7"]]}}'
+    (tmp_path / "landing/spot/pull.jsonl").write_text(line)
+    return str(tmp_path / "landing"), str(tmp_path / "warehouse")
+
+
+def test_loading_lines_gathers_no_days_of_the_history(spark, landed_lines, writes):
+    stored = json_feeds.load_json_feeds(spark, *landed_lines)
+    assert sorted(stored.spot.select("price", "volume").collect()) == [(1, 1), (2, 5), (3, 7)]
+    assert gathered(writes) == {"landed_files"}
