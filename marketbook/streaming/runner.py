@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketbook.operators.ordered import newest_rows
-from marketbook.session import JOB_SETTINGS
+from marketbook.session import MARKET_SETTINGS
 from marketbook.sources.scratch import pin
 from marketbook.sources.table import Table
 
@@ -30,7 +30,7 @@ def follow(stream: DataFrame, store: str, name: str, apply: Callable[[DataFrame,
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         # Batches run in the stream's own copy of the session, so this does not change the caller's.
-        for key, value in JOB_SETTINGS.items():
+        for key, value in MARKET_SETTINGS.items():
             batch.sparkSession.conf.set(key, value)
         apply(batch, store)
 

@@ -93,3 +93,9 @@ def test_loading_lines_gathers_no_days_of_the_history(spark, landed_lines, write
     stored = json_feeds.load_json_feeds(spark, *landed_lines)
     assert sorted(stored.spot.select("price", "volume").collect()) == [(1, 1), (2, 5), (3, 7)]
     assert gathered(writes) == {"landed_files"}
+
+
+def test_streaming_lines_gathers_no_days_of_the_history(spark, landed_lines, writes):
+    stored = json_feeds.stream_warehouse(spark, *landed_lines)
+    assert sorted(stored.spot.select("price", "volume").collect()) == [(1, 1), (2, 5), (3, 7)]
+    assert "arbitrage" in writes and gathered(writes) == {"landed_files", "wanted_tokens", "held_responses"}
