@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import schemas
 from marketbook.operators.validation import RULES
 from marketbook.plans.concurrent import concurrently
+from marketbook.session import with_settings
 from marketbook.sources.table import TableSpec
 from marketbook.sources.warehouse import DERIVED_TABLES, is_current
 
@@ -33,6 +34,7 @@ def validate_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     The tables are read as they are stored and left unchanged. Each failing row goes as JSON, once per rule that it
     breaks, to the warehouse's table `failed_rows`, in place of the findings of the last run.
     """
+    spark = with_settings(spark)
     tables = {spec.name: _as_stored(spark, warehouse, spec) for spec in DERIVED_TABLES}
 
     def failures(name: str, rule: str) -> DataFrame:

@@ -99,3 +99,10 @@ def test_streaming_lines_gathers_no_days_of_the_history(spark, landed_lines, wri
     stored = json_feeds.stream_warehouse(spark, *landed_lines)
     assert sorted(stored.spot.select("price", "volume").collect()) == [(1, 1), (2, 5), (3, 7)]
     assert "arbitrage" in writes and gathered(writes) == {"landed_files", "wanted_tokens", "held_responses"}
+
+
+def test_validation_reads_the_tables_in_small_pieces(spark, landed_lines):
+    refresh.refresh_tables(spark, landed_lines[1])
+    summary = validate.validate_warehouse(spark, landed_lines[1])
+    assert summary.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    assert summary.where("n_failed > 0").collect() == [("arbitrage", "bad_instances", 1, 1)]
