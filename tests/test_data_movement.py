@@ -106,3 +106,11 @@ def test_validation_reads_the_tables_in_small_pieces(spark, landed_lines):
     summary = validate.validate_warehouse(spark, landed_lines[1])
     assert summary.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
     assert summary.where("n_failed > 0").collect() == [("arbitrage", "bad_instances", 1, 1)]
+
+
+def test_a_large_refresh_shuffles_books_only_to_join_them(spark, awkward_dir, tmp_path, writes):
+    stored, derived = refresh.refresh_tables(spark, str(tmp_path), awkward_dir), MarketData(spark, awkward_dir)
+    shuffles = {name: plan.count("Exchange hash") for name, (plan,) in writes.items()}
+    assert shuffles == {"markets": 0, "books": 0, "spot": 0, "levels": 2, "quotes": 3, "arbitrage": 1}
+    for name in ("levels", "quotes", "arbitrage"):
+        assert_same_rows(join_lists(getattr(stored, name)), join_lists(getattr(derived, name)))
