@@ -114,3 +114,8 @@ def test_a_large_refresh_shuffles_books_only_to_join_them(spark, awkward_dir, tm
     assert shuffles == {"markets": 0, "books": 0, "spot": 0, "levels": 2, "quotes": 3, "arbitrage": 1}
     for name in ("levels", "quotes", "arbitrage"):
         assert_same_rows(join_lists(getattr(stored, name)), join_lists(getattr(derived, name)))
+
+
+def test_sql_reads_tables_that_were_written_without_gathering_days(spark, awkward_dir, writes):
+    assert_query_matches_its_sql(spark, "query_tables", awkward_dir)
+    assert len(writes) == 6 and not gathered(writes)
