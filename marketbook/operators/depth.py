@@ -9,7 +9,7 @@ from marketbook.functions.ladders import offered, total
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import DAY, period_number
 from marketbook.operators.history import KNOWN_SIDE, TOKEN_SNAPSHOT
-from marketbook.operators.ordered import EARLIER_ROWS, over, with_previous
+from marketbook.operators.ordered import with_previous
 
 BOOK_SIDE = [*TOKEN_SNAPSHOT, "side"]
 ORDER_SIZES = (100, 1000, 10000)
@@ -44,12 +44,6 @@ def depth_curve(pulled_books: DataFrame) -> DataFrame:
     return points.selectExpr(*BOOK_SIDE, "index + 1 AS level", "point.*")
 
 
-def _offered_levels(pulled_books: DataFrame) -> DataFrame:
-    """One row per ladder entry with a positive size. `distance` grows from the best price outwards on either side."""
-    entries = pulled_books.selectExpr(*TOKEN_SNAPSHOT, "lower(side) AS side", "explode(orderbook) AS (price, size)")
-    return assign(entries.where("size > 0"), distance="IF(side = 'bid', -price, price)")
-
-
 def fill_cost(pulled_books: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES) -> DataFrame:
     """What an order of each size gets from each side of the `newest_books`, taking levels until it is full.
 
@@ -57,20 +51,24 @@ def fill_cost(pulled_books: DataFrame, order_sizes: Iterable[int] = ORDER_SIZES)
     """
 
     def fill(order_size: int) -> str:
-        full = f"({order_size} - 0.0000005D)"
-        taken, touched = f"least(size, {order_size} - ahead)", f"FILTER (WHERE ahead < {full})"
-        return f"""named_struct(
-            'order_size', {order_size},
-            'filled', sum({taken}) {touched},
-            'avg_price', sum({taken} * price) {touched} / sum({taken}) {touched},
-            'best_price', min_by(price, distance),
-            'worst_price', max_by(price, distance) {touched},
-            'complete', sum(size) >= {full})"""
-
-    ahead = f"coalesce(sum(size) {over(BOOK_SIDE, ['distance'], EARLIER_ROWS)}, 0)"
-    levels = assign(_offered_levels(pulled_books), ahead=ahead)
+        full, taken = f"({order_size} - 0.0000005D)", f"least(next.shares, {order_size} - so_far.ahead)"
+        return f"""aggregate(levels,
+            named_struct('ahead', 0D, 'filled', double(NULL), 'cost', 0D, 'worst_price', double(NULL)),
+            (so_far, next) -> IF(so_far.ahead >= {full}, so_far, named_struct(
+                'ahead', so_far.ahead + next.shares,
+                'filled', coalesce(so_far.filled, 0) + {taken},
+                'cost', so_far.cost + {taken} * next.price,
+                'worst_price', next.price)),
+            done -> named_struct(
+                'order_size', {order_size},
+                'filled', done.filled,
+                'avg_price', done.cost / done.filled,
+                'best_price', levels[0].price,
+                'worst_price', done.worst_price,
+                'complete', done.ahead >= {full}))"""
+
     fills = ", ".join(fill(int(order_size)) for order_size in order_sizes)
-    return levels.groupBy(*BOOK_SIDE).agg(*named(fills=f"array({fills})")).selectExpr(*BOOK_SIDE, "inline(fills)")
+    return _offered_sides(pulled_books).selectExpr(*BOOK_SIDE, f"inline(array({fills}))")
 
 
 def book_level_changes(books: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buying or selling 100, 1,000 or 10,000 shares would really cost in each book."""
-    return depth.fill_cost(MarketData(spark, data_dir).pulled_books)
+    return depth.fill_cost(MarketData(with_settings(spark, SMALL_TASKS), data_dir).pulled_books)
 
 
 def approx_common_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

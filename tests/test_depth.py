@@ -33,3 +33,13 @@ def test_the_curve_pools_spellings_of_a_side_without_buffering_levels(spark, boo
 def test_results_keep_the_callers_timestamp_encoding(spark, books_dir, query):
     setting = "spark.sql.parquet.outputTimestampType"
     assert query(with_settings(spark, {setting: "INT96"}), books_dir).sparkSession.conf.get(setting) == "INT96"
+
+
+def test_orders_are_filled_without_buffering_levels(spark, books_dir):
+    fills = liquidity.fill_cost(spark, books_dir)
+    assert not buffers_exploded_rows(fills)
+    assert sorted(fills.drop("token_id", "retrieve_time").collect()) == [
+        ("bid", 100, 100, 0.35, 0.5, 0.25, True),
+        ("bid", 1000, 108, 36 / 108, 0.5, 0.125, False),
+        ("bid", 10000, 108, 36 / 108, 0.5, 0.125, False),
+    ]
