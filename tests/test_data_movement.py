@@ -119,3 +119,8 @@ def test_a_large_refresh_shuffles_books_only_to_join_them(spark, awkward_dir, tm
 def test_sql_reads_tables_that_were_written_without_gathering_days(spark, awkward_dir, writes):
     assert_query_matches_its_sql(spark, "query_tables", awkward_dir)
     assert len(writes) == 6 and not gathered(writes)
+
+
+def test_ingesting_gathers_no_days_of_the_raw_tables(spark, awkward_dir, writes):
+    assert_query_matches_its_sql(spark, "ingest_snapshots", awkward_dir)
+    assert gathered(writes) == {"wanted_tokens", "held_responses"}
