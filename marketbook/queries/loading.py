@@ -30,7 +30,7 @@ def _imports(spark: SparkSession, data_dir: str, warehouse: str, *specs: TableSp
 
 def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec, stage: Callable, upsert: Callable) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
-    staging = partial(stage, spark, data_dir, daily.staging_folder(warehouse))
+    staging = partial(stage, with_settings(spark), data_dir, daily.staging_folder(warehouse))
     staged, _ = concurrently(spark, staging, *_imports(spark, data_dir, warehouse, spec))
     return upsert(staged, warehouse).merged_table()
 

@@ -124,3 +124,9 @@ def test_sql_reads_tables_that_were_written_without_gathering_days(spark, awkwar
 def test_ingesting_gathers_no_days_of_the_raw_tables(spark, awkward_dir, writes):
     assert_query_matches_its_sql(spark, "ingest_snapshots", awkward_dir)
     assert gathered(writes) == {"wanted_tokens", "held_responses"}
+
+
+def test_loading_books_leaves_unmatched_ones_unshuffled(spark, awkward_dir, writes):
+    assert_query_matches_its_sql(spark, "load_books", awkward_dir)
+    assert not gathered(writes)
+    assert not any("Exchange" in plan.partition("FileScan")[0] for plan in writes["books_raw"])
