@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketbook import schemas
+from marketbook.functions.ids import pack_ids, unpack_ids
 from marketbook.functions.ladders import highest_price, level_count, lowest_price, offered, total_shares
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import to_timestamp
@@ -53,6 +54,12 @@ def _pooled(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*_QUOTED_BOOK).agg(*named(**POOLED_SIDES))
 
 
+def _listed(pooled: DataFrame, tokens: DataFrame) -> DataFrame:
+    listings = tokens.groupBy(*LISTING).agg(*named(times_listed="count(*)"))
+    shares = {name: f"{name} * times_listed" for name in ("bid_shares", "ask_shares")}
+    return assign(pooled.join(listings, "token_id"), **shares).drop("times_listed")
+
+
 def top_of_book(books: DataFrame, tokens: DataFrame, busy: Sieve | None = None) -> DataFrame:
     """The highest bid, the lowest ask and each side's shares per listing and snapshot, over all its books there.
 
@@ -60,18 +67,14 @@ def top_of_book(books: DataFrame, tokens: DataFrame, busy: Sieve | None = None)
     snapshot before the shuffle, and only then meet the catalog. A token captured all day thus enters the join with one
     row per snapshot like any other. A missing side gives nulls, and a token listed twice counts its shares twice.
 
-    If the `busy_tokens` are given, only their sides are pooled ahead. All others are pooled in the join's own shuffle.
+    If the `busy_tokens` are given, only their sides are pooled ahead. All others are pooled in the join's own shuffle,
+    which they go through with their ids packed.
     """
     if busy is None:
-        pooled = _pooled(_side_quotes(books))
-    else:
-        sides = _side_quotes(busy.passed(books)).union(_pooled(_side_quotes(busy.caught(books))))
-        pooled, tokens = _pooled(sides.repartition("token_id")), tokens.select(*LISTING).repartition("token_id")
-    listings = tokens.groupBy(*LISTING).agg(*named(times_listed="count(*)"))
-    quotes = pooled.join(listings, "token_id")
-    return assign(quotes, bid_shares="bid_shares * times_listed", ask_shares="ask_shares * times_listed").drop(
-        "times_listed"
-    )
+        return _listed(_pooled(_side_quotes(books)), tokens)
+    usual, many = (pack_ids(_side_quotes(rows)) for rows in (busy.passed(books), busy.caught(books)))
+    pooled = _pooled(usual.union(_pooled(many)).repartition("token_id"))
+    return unpack_ids(_listed(pooled, pack_ids(tokens.select(*LISTING)).repartition("token_id")))
 
 
 def price_tracker(tops: DataFrame) -> DataFrame:

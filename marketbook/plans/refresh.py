@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketbook.functions.ids import pack_ids, unpack_ids
 from marketbook.operators import typed
 from marketbook.operators.joins import fits_broadcast
 from marketbook.operators.levels import LISTING, explode_levels, join_books_by_day, join_books_to_markets
@@ -79,8 +80,8 @@ def store_levels(data: MarketData, warehouse: str, gather: bool = True) -> None:
     """Replace the level table, by far the largest, without shuffling a single level.
 
     Stored books already lie by day, and stay there if the token listings are small enough to broadcast. Otherwise one
-    shuffle joins them while their ladders are still nested. With `gather` it also brings them together by day, at the
-    cost of a copy of each listing per day. In a session `with_settings` the exploded rows are not sorted either.
+    shuffle joins them, with their ids packed and their ladders still nested. With `gather` it also brings them together
+    by day, at the cost of a copy of each listing per day. In a session `with_settings` no level is sorted either.
     """
     listings = data.tokens.select(*LISTING)
     if fits_broadcast(listings):
@@ -88,10 +89,10 @@ def store_levels(data: MarketData, warehouse: str, gather: bool = True) -> None:
         if gather and not data.is_stored(tables.BOOKS):
             sides = tables.LEVELS.at(data.spark, warehouse).arrange(sides)
     elif not gather:
-        sides = join_books_to_markets(data.books, listings.hint("merge"))
+        sides = unpack_ids(join_books_to_markets(pack_ids(data.books), pack_ids(listings).hint("merge")))
     else:
         by_day = MarketData(with_settings(data.spark, _JOIN_IN_PLACE), data.folder)
-        sides = join_books_by_day(by_day.books, by_day.tokens)
+        sides = unpack_ids(join_books_by_day(pack_ids(by_day.books), pack_ids(by_day.tokens)))
     replace_table(explode_levels(sides), warehouse, tables.LEVELS, arranged=True)
 
 
