@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from marketbook.functions.casts import to_epoch_seconds
+from marketbook.functions.ids import packed
 from marketbook.functions.ladders import highest_price, lowest_price, total_shares
 from marketbook.functions.sql import assign, named
 from marketbook.functions.times import HOUR, epoch_date, market_time, period_number, to_timestamp, utc_date
@@ -52,7 +53,7 @@ def daily_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def facts(name: str) -> DataFrame:
         day, key, amount = _TOTALS[name]
-        return tables[name].select(*named(table_name=repr(name), day=day, id=key, amount=f"double({amount})"))
+        return tables[name].select(*named(table_name=repr(name), day=day, id=packed(key), amount=f"double({amount})"))
 
     days = reduce(DataFrame.unionByName, map(facts, tables)).groupBy("table_name", "day")
     return days.agg(*named(n_rows="count(*)", n_ids="count(DISTINCT id)", amount="coalesce(sum(amount), 0D)"))

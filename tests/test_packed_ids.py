@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 
 from marketbook.functions import ids
-from marketbook.operators import joins
+from marketbook.operators import audits, joins
 from marketbook.operators.flat import join_lists
 from marketbook.plans import refresh
 from marketbook.plans.market_data import MarketData
@@ -79,3 +79,12 @@ def test_quotes_are_pooled_with_their_ids_packed(data, tmp_path, id_types):
     refresh.store_quotes(data, str(tmp_path), gather=False)
     assert id_types == {"binary"}
     assert_stored_as_derived(data, tmp_path, warehouse.QUOTES)
+
+
+def test_daily_totals_count_packed_ids_exactly(spark):
+    names = LONG_IDS + ODD_IDS
+    levels = [(name, MONDAY, 0.5) for name in [*names, *names, None]]
+    spot = spark.createDataFrame(levels, "currency_pair string, retrieve_time bigint, volume double")
+    totals = audits.daily_totals({"spot": spot})
+    assert set(shuffled_ids(totals._jdf.queryExecution().executedPlan())) == {"binary"}
+    assert totals.select("n_rows", "n_ids", "amount").collect() == [(len(levels), len(names), len(levels) / 2)]
