@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbook.functions.ids import pack_ids, unpack_ids
 from marketbook.operators import typed
+from marketbook.operators.arbitrage import arbitrage_table
 from marketbook.operators.joins import fits_broadcast
 from marketbook.operators.levels import LISTING, explode_levels, join_books_by_day, join_books_to_markets
 from marketbook.operators.quotes import busy_tokens, price_tracker, top_of_book
@@ -103,6 +104,12 @@ def store_quotes(data: MarketData, warehouse: str, gather: bool = True) -> None:
     replace_table(quotes, warehouse, tables.QUOTES, arranged=not gather)
 
 
+def store_arbitrage(data: MarketData, warehouse: str, gather: bool = True) -> None:
+    """Replace the arbitrage table. The quotes of a market meet with their ids packed."""
+    pairs = unpack_ids(arbitrage_table(pack_ids(data.quotes)))
+    replace_table(pairs, warehouse, tables.ARBITRAGE, arranged=not gather)
+
+
 def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None = None) -> MarketData:
     """Rebuild the six derived tables from the raw ones in the warehouse, or in `raw_folder`, and return them.
 
@@ -119,7 +126,7 @@ def refresh_tables(spark: SparkSession, warehouse: str, raw_folder: str | None =
     gather = gathers_days(MarketData(session, raw_folder or warehouse))
     store_levels(from_typed, warehouse, gather)
     store_quotes(from_typed, warehouse, gather)
-    replace_table(MarketData(session, warehouse).arbitrage, warehouse, tables.ARBITRAGE, arranged=not gather)
+    store_arbitrage(MarketData(session, warehouse), warehouse, gather)
     return MarketData(spark, warehouse)
 
 

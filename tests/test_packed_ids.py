@@ -88,3 +88,11 @@ def test_daily_totals_count_packed_ids_exactly(spark):
     totals = audits.daily_totals({"spot": spot})
     assert set(shuffled_ids(totals._jdf.queryExecution().executedPlan())) == {"binary"}
     assert totals.select("n_rows", "n_ids", "amount").collect() == [(len(levels), len(names), len(levels) / 2)]
+
+
+def test_outcomes_are_paired_with_their_ids_packed(spark, data, tmp_path, id_types):
+    refresh.store_quotes(data, str(tmp_path))
+    id_types.clear()
+    refresh.store_arbitrage(MarketData(spark, str(tmp_path)), str(tmp_path), gather=False)
+    assert id_types == {"binary"}
+    assert_stored_as_derived(data, tmp_path, warehouse.ARBITRAGE)
