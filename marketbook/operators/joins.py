@@ -87,6 +87,18 @@ class Sieve:
         return rows.join(self._words, self._hit, "left_anti")
 
 
+def split_by_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A semi and an anti join for wide rows of which most have a `known` key. Of those only the key is shuffled.
+
+    The key columns must have the same types on both sides.
+    """
+    columns = list(key)
+    unknown = Sieve.of(rows.select(*columns).join(known, columns, "left_anti"), key)
+    doubtful, lookalikes = unknown.caught(rows), unknown.caught(known)
+    matched = unknown.passed(rows).unionByName(doubtful.join(lookalikes, columns, "left_semi"))
+    return matched, doubtful.join(lookalikes, columns, "left_anti")
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`dropDuplicates` for wide rows of which few repeat. Of the others only a hash of the key is shuffled."""
     repeats = Sieve.of_repeats([rows], key)

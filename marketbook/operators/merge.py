@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from marketbook.functions.casts import to_epoch_seconds, to_finite
-from marketbook.functions.sql import assign, quoted
+from marketbook.functions.sql import assign, named, quoted
 from marketbook.operators.joins import Sieve
 from marketbook.operators.ordered import newest_rows
 
@@ -60,6 +60,15 @@ def upsert(
     return assign(pairs, **{ACTION: action}).selectExpr(*map(merged, kinds), ACTION)
 
 
+def thin_out_versions(batch: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The batch without most of the rows that a greater `version` of their key beats. Only these columns are shuffled.
+
+    Every row that can win an `upsert` stays, so that gives the same result.
+    """
+    newest = batch.groupBy(*keys).agg(*named(**{version: f"max({version})"}))
+    return Sieve.of(newest, [*keys, version]).caught(batch)
+
+
 class Merged(NamedTuple):
     """The rows of an `upsert`: stored ones that are still `in_place` in the tasks that read them, and the `others`."""
 

@@ -28,6 +28,7 @@ class LoadRule:
     """How a raw table takes in rows. `delivery` names the numbers that order them; see `merge.upsert` for the rest.
 
     If a row `moves`, a new version of it may belong in another partition, and the old one is looked up by its key.
+    If it is `resent` with every pull, a batch holds many versions of it, and the outdated ones are not shuffled.
     """
 
     table: TableSpec
@@ -37,9 +38,10 @@ class LoadRule:
     unchanged: tuple[str, ...] = ()
     widens: bool = False
     moves: bool = False
+    resent: bool = False
 
 
-MARKET_RULE = LoadRule(MARKETS_RAW, merge.MARKET_KEY, ENTRY_ORDER, widens=True, moves=True)
+MARKET_RULE = LoadRule(MARKETS_RAW, merge.MARKET_KEY, ENTRY_ORDER, widens=True, moves=True, resent=True)
 BOOK_RULE = LoadRule(BOOKS_RAW, merge.BOOK_KEY, ("retrieve_time", "response_id"), merge.STORED_BOOK_IS_NEWER)
 SPOT_RULE = LoadRule(SPOT_RAW, merge.SPOT_KEY, ("depth_id", "position"), unchanged=("retrieve_time", "price"))
 
@@ -116,6 +118,8 @@ def load(rows: DataFrame, warehouse: str, rule: LoadRule, any_order: bool = Fals
         replaced = table.read().join(batch.select(*rule.keys), list(rule.keys), "left_semi")
         declared = [name for name in batch.columns if name in rule.table.columns]
         versions = batch.select(*declared).unionByName(replaced, allowMissingColumns=True)
+    if rule.resent:
+        batch = merge.thin_out_versions(batch, rule.keys, DELIVERY)
     sizes = table.partition_sizes(versions)
     partitions = sorted(sizes)
     stored = table.read(partitions, table.stored_columns() if rule.widens else None)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbook import schemas
 from marketbook.defaults import WANTED_TAGS
 from marketbook.operators.catalog import filter_unexpired, flatten_markets, market_entries, open_token_ids
-from marketbook.operators.joins import splittable
+from marketbook.operators.joins import split_by_keys, splittable
 from marketbook.operators.responses import ANSWERED, PULLED_TOKEN, flatten_books
 from marketbook.operators.spot import depth_levels
 from marketbook.plans.concurrent import concurrently
@@ -41,7 +41,7 @@ def fold_pages(
         held = HELD_RESPONSES.at(spark, warehouse)
         held.finish_change()
         if days := set(days) & set(held.partitions()):
-            _load_wanted(held.read(days), wanted, warehouse)
+            _load_responses(held.read(days).join(wanted, PULLED_TOKEN, "left_semi"), warehouse)
             held.replace_partitions(held.read(days).join(wanted, PULLED_TOKEN, "left_anti"), days)
 
     concurrently(spark, load_entries, note_wanted)
@@ -52,10 +52,10 @@ def fold_responses(responses: DataFrame, warehouse: str) -> None:
     spark = responses.sparkSession
     table = WANTED_TOKENS.at(spark, warehouse)
     wanted = table.read(table.partitions_of(responses))
-    unasked = responses.where(ANSWERED).join(wanted, PULLED_TOKEN, "left_anti")
+    asked, unasked = split_by_keys(responses.where(ANSWERED), wanted, PULLED_TOKEN)
     concurrently(
         spark,
-        lambda: _load_wanted(responses, wanted, warehouse),
+        lambda: _load_responses(asked, warehouse),
         lambda: keep_newest(HELD_RESPONSES.at(spark, warehouse), unasked, ["response_id"]),
     )
 
@@ -65,8 +65,8 @@ def fold_depth(responses: DataFrame, warehouse: str) -> None:
     load_spot(depth_levels(responses), warehouse, any_order=True)
 
 
-def _load_wanted(responses: DataFrame, wanted: DataFrame, warehouse: str) -> None:
-    load_books(pin(flatten_books(responses.join(wanted, PULLED_TOKEN, "left_semi"))), warehouse, any_order=True)
+def _load_responses(responses: DataFrame, warehouse: str) -> None:
+    load_books(pin(flatten_books(responses)), warehouse, any_order=True)
 
 
 def ingest_snapshots(

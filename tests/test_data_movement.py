@@ -9,7 +9,9 @@ from marketbook.operators.flat import join_lists
 from marketbook.plans import daily, json_feeds, refresh, validate
 from marketbook.plans.market_data import MarketData
 from marketbook.queries.crosscheck import sql_for
+from marketbook.session import with_settings
 from marketbook.sources import table
+from marketbook.streaming import ingest
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import entry, page, raw_book, raw_market, raw_spot, response, write_tables
 
@@ -130,3 +132,45 @@ def test_loading_books_leaves_unmatched_ones_unshuffled(spark, awkward_dir, writ
     assert_query_matches_its_sql(spark, "load_books", awkward_dir)
     assert not gathered(writes)
     assert not any("Exchange" in plan.partition("FileScan")[0] for plan in writes["books_raw"])
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_splitting_by_keys_is_exact_however_full_its_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(200).selectExpr("nullif(id % 190, 7) AS key", "id AS value")
+    known = spark.range(20, 300).selectExpr("nullif(20 + id % 250, 90) AS key")
+    matched, unmatched = joins.split_by_keys(rows, known, ["key"])
+    assert_same_rows(matched, rows.join(known, "key", "left_semi"))
+    assert_same_rows(unmatched, rows.join(known, "key", "left_anti"))
+
+
+def test_ingesting_leaves_wanted_responses_unshuffled(spark, tmp_path, monkeypatch):
+    plans, flatten = [], ingest.flatten_books
+
+    def note_and_flatten(responses):
+        plans.append(responses._jdf.queryExecution().executedPlan().toString())
+        return flatten(responses)
+
+    monkeypatch.setattr(ingest, "flatten_books", note_and_flatten)
+    books = [response(1, MONDAY, "y", 0.2, 0.3), response(2, MONDAY, "unasked", 0.2, 0.3)]
+    landing = write_tables(tmp_path / "landing", catalog_pages=[page(1, MONDAY, entry("q", "y"))], token_books=books)
+    warehouse = str(tmp_path / "warehouse")
+    ingest.ingest_snapshots(with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), landing, warehouse)
+    assert ["Exchange" in plan.partition("Scan")[0] for plan in plans] == [False]
+    assert MarketData(spark, warehouse).books_raw.select("token_id").collect() == [("y",), ("y",)]
+    assert ingest.HELD_RESPONSES.at(spark, warehouse).read().select("token_id").collect() == [("unasked",)]
+
+
+def test_outdated_versions_of_a_market_do_not_reach_the_upsert(spark, tmp_path, monkeypatch):
+    sizes, upsert = [], merge.upsert_in_place
+
+    def count_and_upsert(target, batch, *rules):
+        sizes.append(batch.count())
+        return upsert(target, batch, *rules)
+
+    monkeypatch.setattr(merge, "upsert_in_place", count_and_upsert)
+    pages = [page(9 - pull, MONDAY + pull, entry("q", "y", question=f"wording {pull}")) for pull in range(5)]
+    landing, warehouse = write_tables(tmp_path / "landing", catalog_pages=pages), str(tmp_path / "warehouse")
+    ingest.fold_pages(spark.read.parquet(f"{landing}/catalog_pages.parquet"), warehouse)
+    assert sizes == [1]
+    assert MarketData(spark, warehouse).markets_raw.select("question").collect() == [("wording 4",)]
